@@ -27,7 +27,7 @@ _FILLER = (
 # Hour, minute, second and half of the day. Fractions and zones are dropped: starts are local times.
 _TIME = (
     r"(?:(?<=\d)t|(?<![\d:+]))(\d\d?)(?=[:uh]\d\d|\s*[ap]\.?m\b)(?:[:uh](\d\d))?"
-    r"(?::(\d\d)(?:[.,]\d+)?)?(?:\s*([ap])\.?m\b)?"
+    r"(?::(\d\d)(?:[.,]\d+)?)?(?:\s*([ap])\.?m\b\.?)?"
     r"(?:\s*(?:z|utc|gmt|ces?t)\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?"
 )
 _COMPACT_TIME = r"^\s*(\d{8})[t _]?(\d\d)(\d\d)(\d\d)"

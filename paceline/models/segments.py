@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.sql import literal
+from paceline.functions.sql import any_of, literal
 from paceline.models.fitting import with_features
 from paceline.operators.frames import derive, summarise
 from paceline.rules import CATEGORIES
@@ -42,7 +42,8 @@ def athlete_segments(sessions: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless there are two different points.
+    if not profiles.selectExpr(any_of(f"min({name}) < max({name})" for name in _SHARES)).first()[0]:
         return derive(profiles, segment="0")
     points = with_features(profiles, list(_SHARES))
     k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=1)

@@ -11,7 +11,7 @@ from paceline.sources.filesystem import Location
 from paceline.sources.store import MANIFESTS, published
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """The name and layout of an input table."""
 

@@ -1,0 +1,14 @@
+"""The library's ready-made queries, by name."""
+
+from __future__ import annotations
+
+import inspect
+
+from paceline.queries import estimates, ingest, insights, jobs, preparation, reports, streams
+
+QUERIES = {
+    name: function
+    for module in (preparation, reports, ingest, insights, jobs, streams, estimates)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

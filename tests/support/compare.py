@@ -18,7 +18,7 @@ def duck(data_dir: str | Path, sql: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def expected(data_dir: str | Path, name: str) -> pa.Table:
