@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from paceline.functions.sql import literal
+from paceline.functions.sql import let, literal
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
@@ -43,7 +43,7 @@ def strict_json(body: str, data_type: str) -> str:
         concat('{{"body":', {body}, ',"closed":true}}'),
         {literal(f"body {data_type}, closed boolean")},
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    return f"get(filter(array({envelope}), envelope -> envelope.closed), 0).body"
+    return let("envelope", envelope, "IF(envelope.closed, envelope.body, NULL)")
 
 
 def page_outcome(status: str, body: str, records: str) -> str:
@@ -59,8 +59,7 @@ def page_outcome(status: str, body: str, records: str) -> str:
 def detail_calories(status: str, body: str) -> str:
     """The calories in a successful detail response, 0 if it has none; null for any other."""
     detail = strict_json(body, "struct<calories: double>")
-    calories = f"""transform(array({detail}),
-        detail -> IF(detail IS NULL, NULL, coalesce(detail.calories, 0D)))[0]"""
+    calories = let("detail", detail, "IF(detail IS NULL, NULL, coalesce(detail.calories, 0D))")
     return f"IF({status} = {HTTP_OK}, {calories}, NULL)"
 
 

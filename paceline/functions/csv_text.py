@@ -16,7 +16,8 @@ _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # While splitting, a quote that is never closed runs to the end of the text.
 _FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+{_BARE}'
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-_RECORD = rf"(?:^\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Most records have no quote, and are taken whole rather than field by field.
+_RECORD = rf'(?:^\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 
 
 def records(text: str) -> str:
@@ -25,9 +26,18 @@ def records(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The fields of a record, still quoted."""
-    quoted = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')})"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+    """The values of a record's fields, without their quoting."""
+    raw = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')})"
+    inner = rewrite("field", f'^"({_INSIDE_QUOTES})"', "$1")
+    value = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
+    unquoted = f"transform({raw}, field -> {value})"
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def has_more_fields(record: str, count: str) -> str:
+    """Whether the record has more than ``count`` fields. It is only split if it has the commas."""
+    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
+    return f"({commas} >= {count} AND array_size({fields(record)}) > {count})"
 
 
 def quotes_are_closed(record: str) -> str:
@@ -35,15 +45,6 @@ def quotes_are_closed(record: str) -> str:
     return matches(record, rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
-def unquote(field: str) -> str:
-    """The value of a field; null if it is empty."""
-    inner = rewrite(field, f'^"({_INSIDE_QUOTES})"', "$1")
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
-        ELSE {field} END"""
-
-
 def quote(value: str) -> str:
     """A text as a field, quoted only if it has to be."""
     needs_quotes = matches(value, r'[",\r\n]')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from paceline.functions.sql import literal, lookup
-from paceline.functions.text import extract, matches, rewrite
+from paceline.functions.text import from_groups, matches, rewrite, strip
 
 
 def _numbered(names: str) -> dict[str, int]:
@@ -19,20 +19,27 @@ ENGLISH_MONTHS = _numbered("jan feb mar apr may jun jul aug sep oct nov dec")
 KNOWN_MONTHS = {**DUTCH_MONTHS, **ENGLISH_MONTHS, "maa": 3}
 
 YEAR = r"(?!0000)\d{4}"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DUTCH = rf"^\s*+0*(\d\d?)\s++(\S{{1,3}})\S*+\s++({YEAR})(?:\s++({_CLOCK}))?(?!\S)"
-_ISO = rf"^\s*+({YEAR}-\d\d-\d\d)(?:([ T]{_CLOCK})Z?)?\s*+\z"
+_ISO = rf"^\s*+{YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\dZ?)?\s*+\z"
+_DUTCH = (
+    rf"(?s)^\s*+0*(?<day>\d\d?)\s++(?<month>\S{{1,3}})\S*+\s++(?<year>{YEAR})"
+    r"(?:\s++(?<clock>(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d))?(?!\S).*+"
+)
 _ENGLISH = (
-    rf"(?i)^\s*+([a-z]{{3}}) (\d\d?), ({YEAR}), (0?[1-9]|1[0-2])(:\d\d:\d\d) ([ap])m\s*+\z"
+    rf"(?i)^\s*+(?<month>[a-z]{{3}}) (?<day>\d\d?), (?<year>{YEAR}), "
+    r"(?<hour>0?[1-9]|1[0-2])(?<rest>:\d\d:\d\d) (?<half>[ap])m\s*+\z"
+)
+_NUMERIC = (
+    rf"^\s*+(?<first>\d\d?)[-/](?<second>\d\d?)[-/](?<year>{YEAR})"
+    r"(?: (?<clock>\d\d:\d\d(?::\d\d)?))?\s*+\z"
 )
-_NUMERIC = rf"^\s*+(\d\d?)[-/](\d\d?)[-/]({YEAR})( \d\d:\d\d(?::\d\d)?)?\s*+\z"
 
 _NOON = "'12:00:00'"
 
 
-def time_if_matches(text: str, pattern: str, iso_text: str) -> str:
-    """Cast ``iso_text`` only where the text has the right shape: a failing cast is slow."""
-    return f"IF({matches(text, pattern)}, try_cast({iso_text} AS TIMESTAMP_NTZ), NULL)"
+def local_time(year: str, month: str, day: str, clock: str) -> str:
+    """The time with these parts, or null if there is none. An empty ``clock`` is midnight."""
+    text = f"concat({year}, '-', {month}, '-', {day}, ' ', {clock})"
+    return f"try_cast({text} AS TIMESTAMP_NTZ)"
 
 
 def date_words(text: str) -> str:
@@ -51,39 +58,34 @@ def dutch_date(
 
     The time is noon, unless ``keep_time`` is set and a time follows the year.
     """
-    day, name, year, clock = (extract(words, _DUTCH, group) for group in (1, 2, 3, 4))
-    month = lookup(name, months, literal(unknown_month))
-    time = f"coalesce(nullif({clock}, ''), {_NOON})" if keep_time else _NOON
-    return time_if_matches(words, _DUTCH, f"concat({year}, '-', {month}, '-', {day}, ' ', {time})")
+    month = lookup("found.month", months, literal(unknown_month))
+    clock = f"IF(found.clock = '', {_NOON}, found.clock)" if keep_time else _NOON
+    return from_groups(words, _DUTCH, local_time("found.year", month, "found.day", clock))
 
 
 def iso_date(text: str) -> str:
     """``2024-03-05``, with an optional time. A closing ``Z`` is ignored."""
-    return time_if_matches(text, _ISO, rewrite(text, _ISO, "$1$2"))
+    return f"IF({matches(text, _ISO)}, try_cast(rtrim('Z', {strip(text)}) AS TIMESTAMP_NTZ), NULL)"
 
 
 def english_date(text: str) -> str:
     """``Mar 5, 2024, 7:30:00 PM``."""
-    name, day, year, hour, rest, half = (extract(text, _ENGLISH, group) for group in range(1, 7))
-    month = lookup(f"lower({name})", ENGLISH_MONTHS)
-    hour = f"try_cast({hour} AS INT) % 12 + IF({half} IN ('p', 'P'), 12, 0)"
-    iso_text = f"concat({year}, '-', {month}, '-', {day}, ' ', {hour}, {rest})"
-    return time_if_matches(text, _ENGLISH, iso_text)
+    month = lookup("lower(found.month)", ENGLISH_MONTHS)
+    clock = "concat(int(found.hour) % 12 + IF(found.half IN ('p', 'P'), 12, 0), found.rest)"
+    return from_groups(text, _ENGLISH, local_time("found.year", month, "found.day", clock))
 
 
 def numeric_date(text: str, *, day_first: bool = False) -> str:
     """``3-5-2024`` or ``3/5/2024``, with an optional time.
 
-    The numbers are read the other way around if the preferred order gives no date.
+    A number above 12 can only be the day; ``day_first`` settles the other cases.
     """
-    layouts = ["$3-$1-$2$4", "$3-$2-$1$4"]
-    if day_first:
-        layouts.reverse()
-    readings = (time_if_matches(text, _NUMERIC, rewrite(text, _NUMERIC, iso)) for iso in layouts)
-    return f"coalesce({', '.join(readings)})"
+    is_day_first = "int(found.second) <= 12" if day_first else "int(found.first) > 12"
+    month = f"IF({is_day_first}, found.second, found.first)"
+    day = f"IF({is_day_first}, found.first, found.second)"
+    return from_groups(text, _NUMERIC, local_time("found.year", month, day, "found.clock"))
 
 
 def day_first_vote(text: str) -> str:
     """For a numeric date: 1 if only day-first can read it, -1 if only month-first can, else 0."""
-    first, second = (f"try_cast({extract(text, _NUMERIC, group)} AS INT)" for group in (1, 2))
-    return f"(IF({first} > 12, 1, 0) - IF({second} > 12, 1, 0))"
+    return from_groups(text, _NUMERIC, "int(int(found.first) > 12) - int(int(found.second) > 12)")

@@ -6,17 +6,15 @@ layouts. Nothing is guessed: a text without a complete, real date stays null.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from paceline.functions.dates import KNOWN_MONTHS, YEAR, time_if_matches
+from paceline.functions.dates import KNOWN_MONTHS, YEAR, local_time
 from paceline.functions.periods import from_clock_seconds
-from paceline.functions.sql import first_match, lookup
-from paceline.functions.text import extract, matches, rewrite
+from paceline.functions.sql import lookup
+from paceline.functions.text import from_groups, rewrite
 
 # Dutch and English month names, in full or abbreviated.
-_MONTH = (
-    r"(jan(?:uar[iy])?|feb(?:ruar[iy])?|mrt|maart|mar(?:ch)?|apr(?:il)?|mei|may|jun[ie]?|jul[iy]?"
-    r"|aug(?:ust(?:us)?)?|sep(?:t(?:ember)?)?|o[ck]t(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+_MONTH_NAME = (
+    r"(?<month>jan(?:uar[iy])?|feb(?:ruar[iy])?|mrt|maart|mar(?:ch)?|apr(?:il)?|mei|may|jun[ie]?"
+    r"|jul[iy]?|aug(?:ust(?:us)?)?|sep(?:t(?:ember)?)?|o[ck]t(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
 # Words that add nothing to a date: weekdays, prepositions and ordinal endings.
 _FILLER = (
@@ -24,35 +22,28 @@ _FILLER = (
     r"|(?:mon|tues|wednes|thurs|fri|satur|sun)day|mon|tue|wed|thu|fri|sat|sun"
     r"|om|op|uur|at|on|of|the)\b|(?<=\d)(?:ste|de|e|st|nd|rd|th)\b"
 )
-# Hour, minute, second and half of the day. Fractions and zones are dropped: starts are local times.
+# Fractions and zones are dropped, because starts are whole seconds on the local clock.
 _TIME = (
-    r"(?:(?<=\d)t|(?<![\d:+]))(\d\d?)(?=[:uh]\d\d|\s*[ap]\.?m\b)(?:[:uh](\d\d))?"
-    r"(?::(\d\d)(?:[.,]\d+)?)?(?:\s*([ap])\.?m\b\.?)?"
+    r"(?:(?<=\d)t|(?<![\d:+]))(?<hour>\d\d?)(?=[:uh]\d\d|\s*[ap]\.?m\b)(?:[:uh](?<minute>\d\d))?"
+    r"(?::(?<second>\d\d)(?:[.,]\d+)?)?(?:\s*(?<half>[ap])\.?m\b\.?)?"
     r"(?:\s*(?:z|utc|gmt|ces?t)\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?"
 )
 _COMPACT_TIME = r"^\s*(\d{8})[t _]?(\d\d)(\d\d)(\d\d)"
 # Seconds or milliseconds since 1970, for the years 2001 to 2033.
-_EPOCH = r"^\s*(1\d{9})(?:\d{3}|\.\d+)?\s*\z"
-_ANY_YEAR = rf"({YEAR}|\d\d)"
+_EPOCH = r"^\s*(?<seconds>1\d{9})(?:\d{3}|\.\d+)?\s*\z"
 _FIRST_SHORT_YEAR_OF_1900S = 69
 
-
-class _Layout(NamedTuple):
-    """A pattern for the date part, and the order of its (y)ear, (m)onth and (d)ay groups."""
-
-    pattern: str
-    order: str
-
-
+_DAY, _MONTH = r"(?<day>\d\d?)", r"(?<month>\d\d?)"
+_FULL_YEAR, _ANY_YEAR = f"(?<year>{YEAR})", rf"(?<year>{YEAR}|\d\d)"
 # Numbers are read day-first, as is usual in Dutch, unless only month-first gives a date.
 _LAYOUTS = {
-    "year_first": _Layout(rf"^({YEAR}) (\d\d?) (\d\d?)\z", "ymd"),
-    "compact": _Layout(r"^((?:19|20)\d\d)(\d\d)(\d\d)\z", "ymd"),
-    "day_month_name": _Layout(rf"^(\d\d?) ?{_MONTH} ?{_ANY_YEAR}\z", "dmy"),
-    "month_name_day": _Layout(rf"^{_MONTH} ?(\d\d?) {_ANY_YEAR}\z", "mdy"),
-    "year_month_name": _Layout(rf"^({YEAR}) ?{_MONTH} ?(\d\d?)\z", "ymd"),
-    "day_first": _Layout(rf"^(\d\d?) (\d\d?) {_ANY_YEAR}\z", "dmy"),
-    "month_first": _Layout(rf"^(\d\d?) (\d\d?) {_ANY_YEAR}\z", "mdy"),
+    "year_first": f"{_FULL_YEAR} {_MONTH} {_DAY}",
+    "compact": r"(?<year>(?:19|20)\d\d)(?<month>\d\d)(?<day>\d\d)",
+    "day_month_name": f"{_DAY} ?{_MONTH_NAME} ?{_ANY_YEAR}",
+    "month_name_day": f"{_MONTH_NAME} ?{_DAY} {_ANY_YEAR}",
+    "year_month_name": f"{_FULL_YEAR} ?{_MONTH_NAME} ?{_DAY}",
+    "day_first": f"{_DAY} {_MONTH} {_ANY_YEAR}",
+    "month_first": f"{_MONTH} {_DAY} {_ANY_YEAR}",
 }
 
 
@@ -63,15 +54,13 @@ def normalise(text: str) -> str:
 
 
 def time_part(normalised: str) -> str:
-    """The time of day as ``H:m:s``; midnight if the text has none."""
-    hour, minute, second = (
-        f"CAST(concat('0', {extract(normalised, _TIME, group)}) AS INT)" for group in (1, 2, 3)
-    )
-    half = extract(normalised, _TIME, 4)
-    shift = first_match(
-        [(f"{half} = 'p' AND {hour} < 12", "12"), (f"{half} = 'a' AND {hour} = 12", "-12")], "0"
-    )
-    return f"concat({hour} + {shift}, ':', {minute}, ':', {second})"
+    """The time of day as ``H:mm:ss``; empty if the text has none."""
+    hour = """CASE found.half
+        WHEN 'a' THEN int(found.hour) % 12
+        WHEN 'p' THEN int(found.hour) % 12 + 12
+        ELSE int(found.hour) END"""
+    clock = f"concat_ws(':', {hour}, lpad(found.minute, 2, '0'), lpad(found.second, 2, '0'))"
+    return f"coalesce({from_groups(normalised, f'^.*?{_TIME}.*', clock)}, '')"
 
 
 def date_part(normalised: str) -> str:
@@ -83,22 +72,13 @@ def date_part(normalised: str) -> str:
 
 def readings(normalised: str, date: str, time: str) -> dict[str, str]:
     """The start time by each layout, most trusted first; null where a layout does not fit."""
-    seconds = f"try_cast({extract(normalised, _EPOCH)} AS BIGINT)"
+    year = f"""CASE
+        WHEN length(found.year) = 4 THEN found.year
+        WHEN int(found.year) >= {_FIRST_SHORT_YEAR_OF_1900S} THEN concat('19', found.year)
+        ELSE concat('20', found.year) END"""
+    month = lookup("left(found.month, 3)", KNOWN_MONTHS, "int(found.month)")
+    start = local_time(year, month, "found.day", time)
     return {
-        **{name: _read(layout, date, time) for name, layout in _LAYOUTS.items()},
-        "epoch": f"IF({matches(normalised, _EPOCH)}, {from_clock_seconds(seconds)}, NULL)",
+        **{name: from_groups(date, rf"^{layout}\z", start) for name, layout in _LAYOUTS.items()},
+        "epoch": from_groups(normalised, _EPOCH, from_clock_seconds("bigint(found.seconds)")),
     }
-
-
-def _read(layout: _Layout, date: str, time: str) -> str:
-    year, month, day = (
-        extract(date, layout.pattern, layout.order.index(part) + 1) for part in "ymd"
-    )
-    century = first_match(
-        [(f"length({year}) = 4", "''"), (f"{year} >= '{_FIRST_SHORT_YEAR_OF_1900S}'", "'19'")],
-        "'20'",
-    )
-    if _MONTH in layout.pattern:
-        month = lookup(f"left({month}, 3)", KNOWN_MONTHS)
-    iso_text = f"concat({century}, {year}, '-', {month}, '-', {day}, ' ', {time})"
-    return time_if_matches(date, layout.pattern, iso_text)

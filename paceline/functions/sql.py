@@ -57,3 +57,8 @@ def lookup(key: str, table: Mapping[str, Value], otherwise: str = "NULL") -> str
     if not table:
         return otherwise
     return f"coalesce(try_element_at(map({literals(chain(*table.items()))}), {key}), {otherwise})"
+
+
+def let(name: str, value: str, result: str) -> str:
+    """``result``, in which ``name`` stands for a costly ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"

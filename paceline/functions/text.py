@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from paceline.functions.sql import first_match, literal
+import re
+import string
 
-_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_ASCII_SPACE = r"\s"
-_UNICODE_SPACE = r"\p{IsWhite_Space}"
+from paceline.functions.sql import let, literal
+
+_NUMBER = r"^\s*+[+-]?(?:\d++{point}?\d*+|{point}\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# The last white-space character in Unicode is the ideographic space, U+3000.
+_UNICODE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def matches(text: str, pattern: str) -> str:
@@ -24,16 +27,27 @@ def rewrite(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
+def from_groups(text: str, pattern: str, result: str) -> str:
+    """``result`` if the pattern matches the whole text, else null.
+
+    In ``result``, ``found.x`` is the group ``(?<x>...)``; it is empty if it took no part in the
+    match. The groups are taken in a single match, and must not hold a semicolon.
+    """
+    names = re.findall(r"\(\?<(\w+)>", pattern)
+    listed = rewrite(text, pattern, ";".join(f"${{{name}}}" for name in names))
+    named = ", ".join(f"'{name}', pieces[{position}]" for position, name in enumerate(names))
+    groups = let("pieces", f"split({listed}, ';')", f"named_struct({named})")
+    return f"IF({matches(text, pattern)}, {let('found', groups, result)}, NULL)"
+
+
 def strip(text: str, *, unicode: bool = False) -> str:
     """The text without white space at its ends. Spark's own ``trim`` only removes spaces."""
-    space = _UNICODE_SPACE if unicode else _ASCII_SPACE
-    return rewrite(text, rf"^{space}++|(?<!{space}){space}++\z", "")
+    return f"btrim({text}, {literal(_UNICODE_SPACE if unicode else string.whitespace)})"
 
 
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only ASCII white space."""
-    has_content = matches(text, r"\S")
-    return f"({text} IS NULL OR NOT {has_content})"
+    return f"({text} IS NULL OR {strip(text)} = '')"
 
 
 def to_number(text: str, *, decimal_comma: bool = False) -> str:
@@ -41,10 +55,10 @@ def to_number(text: str, *, decimal_comma: bool = False) -> str:
 
     A plain cast would also accept ``NaN``, ``Infinity`` and Java's ``5d``.
     """
-    if decimal_comma:
-        text = f"replace({text}, ',', '.')"
-    number = f"try_cast({text} AS DOUBLE)"
-    return first_match([(f"NOT {matches(text, _NUMBER)}", "NULL"), (is_finite(number), number)])
+    is_number = matches(text, _NUMBER.format(point="[.,]" if decimal_comma else r"\."))
+    dotted = f"replace({text}, ',', '.')" if decimal_comma else text
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return f"nanvl(IF({is_number}, double({dotted}), NULL) % double('Infinity'), NULL)"
 
 
 def is_finite(number: str) -> str:

@@ -7,18 +7,19 @@ equipment are not in the log; each athlete's mean error on the training rows sta
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from paceline.functions.periods import SECONDS_PER_HOUR
 from paceline.functions.sports import IMPLIED_KMH
-from paceline.functions.sql import literal, one_of
-from paceline.models.fitting import clamp, fit_linear, time_split
-from paceline.operators.frames import derive
+from paceline.functions.sql import literal, lookup, one_of
+from paceline.models.fitting import clamp, fit_linear, on_grid, time_split
+from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import with_athlete_sums
 from paceline.rules import RIDE_TYPES, SESSION_TYPES
+from paceline.sources.scratch import materialize
 
 # Used only when there is nothing to learn from.
 _TYPICAL_KCAL_PER_HOUR = 450
@@ -28,8 +29,9 @@ _TYPICAL_WATTS = 170
 _PRIOR_SESSIONS = 3
 _LARGEST_FACTOR = 20
 
-_HAS_PULSE = "coalesce(heart_rate BETWEEN 40 AND 220, false)"
-_PULSE_FEATURES = (_HAS_PULSE, f"IF({_HAS_PULSE}, ln(heart_rate / 125), 0)")
+# The heart rate in whole beats, or 0 without a believable one.
+_PULSE = "IF(heart_rate BETWEEN 40 AND 220, rint(heart_rate), 0)"
+_PULSE_FEATURES = ("pulse > 0", "IF(pulse > 0, ln(pulse / 125), 0)")
 
 
 def estimate_calories(sessions: DataFrame, test_from: date) -> DataFrame:
@@ -37,14 +39,19 @@ def estimate_calories(sessions: DataFrame, test_from: date) -> DataFrame:
     timed = derive(
         sessions.where("moving_s > 0"),
         split=time_split("calories > 0", test_from),
-        plain_type="lower(trim(activity_type))",
-        pace=f"log1p({clamp(IMPLIED_KMH, 0, 60)})",
         hours=f"moving_s / {SECONDS_PER_HOUR}",
     )
-    types = [f"plain_type <=> {literal(name.lower())}" for name in SESSION_TYPES]
-    paces = [f"IF({is_type}, pace, 0)" for is_type in types]
-    features = [*types, *paces, "pace", *_PULSE_FEATURES]
-    hourly = _estimate(timed, features, "try_divide(calories, hours)", _TYPICAL_KCAL_PER_HOUR)
+    sports = {name.lower(): number for number, name in enumerate(SESSION_TYPES, start=1)}
+    inputs = {
+        "sport": lookup("lower(trim(activity_type))", sports, "0"),
+        "pace": on_grid(f"log1p({IMPLIED_KMH})", 0, 4, 0.05),
+        "pulse": _PULSE,
+    }
+    levels = [f"sport = {number}" for number in sports.values()]
+    slopes = [f"IF({is_sport}, pace, 0)" for is_sport in levels]
+    features = [*levels, *slopes, "pace", *_PULSE_FEATURES]
+    per_hour = "try_divide(calories, hours)"
+    hourly = _estimate(timed, inputs, features, per_hour, _TYPICAL_KCAL_PER_HOUR)
     return derive(hourly, predicted_kcal=clamp("estimate * hours", 1e-3, 1e9)).selectExpr(
         "athlete_id",
         "src_order",
@@ -60,25 +67,34 @@ def estimate_watts(sessions: DataFrame, test_from: date) -> DataFrame:
     rides = derive(
         sessions.where(f"distance_km > 0 AND moving_s > 0 AND {is_ride}"),
         split=time_split("watts > 0", test_from),
-        pace=f"ln({clamp(IMPLIED_KMH, 5, 60)} / 25)",
-        climb=clamp("try_divide(elevation_m, moving_s)", 0, 0.5),
-        outdoors=f"int(activity_type = {literal(RIDE_TYPES[0])})",
     )
+    inputs = {
+        "outdoors": f"int(activity_type = {literal(RIDE_TYPES[0])})",
+        "pace": on_grid(f"ln({IMPLIED_KMH} / 25)", -1.5, 1, 0.025),
+        "climb": on_grid("try_divide(elevation_m, moving_s)", 0, 0.5, 0.01),
+        "pulse": _PULSE,
+    }
     terms = ["pace", "pace * pace", "climb", "climb * pace", "outdoors", "outdoors * pace"]
-    return _estimate(rides, [*terms, *_PULSE_FEATURES], "watts", _TYPICAL_WATTS).selectExpr(
+    return _estimate(rides, inputs, [*terms, *_PULSE_FEATURES], "watts", _TYPICAL_WATTS).selectExpr(
         "athlete_id", "src_order", "split", "watts", "estimate AS predicted_watts"
     )
 
 
-def _estimate(rows: DataFrame, features: Sequence[str], target: str, typical: float) -> DataFrame:
-    """Add a positive ``estimate`` of ``target``, learned from the rows whose split is ``train``."""
+def _estimate(
+    rows: DataFrame, inputs: Mapping[str, str], features: Sequence[str], target: str, typical: float
+) -> DataFrame:
+    """Add a positive ``estimate`` of ``target``, learned from the rows whose split is ``train``.
+
+    ``features`` are expressions over the ``inputs``, each of which takes few values.
+    """
     centre, reach = math.log(typical), math.log(_LARGEST_FACTOR)
 
     def plausible(log_value: str) -> str:
         return clamp(log_value, centre - reach, centre + reach)
 
-    rows = derive(rows, known=f"IF(split = 'train', {plausible(f'ln({target})')}, NULL)")
-    formula = fit_linear(rows.where("split = 'train'"), features, "known", fallback=literal(centre))
+    rows = derive(rows, **inputs, known=f"IF(split = 'train', {plausible(f'ln({target})')}, NULL)")
+    cells = summarise(rows.where("split = 'train'"), list(inputs), mean="avg(known)", n="count(*)")
+    formula = fit_linear(materialize(cells), features, "mean", fallback=literal(centre), weight="n")
     compared = with_athlete_sums(
         derive(rows, general=formula), errors="known - general", examples="int(known IS NOT NULL)"
     )

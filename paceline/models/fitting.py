@@ -25,6 +25,15 @@ def clamp(value: str, low: float, high: float) -> str:
     return f"least(greatest({value}, {literal(low)}), {literal(high)})"
 
 
+def on_grid(value: str, low: float, high: float, step: float) -> str:
+    """The value limited like :func:`clamp` and rounded to a multiple of ``step``.
+
+    Sessions with the same features on a grid can be summed into one weighted example, so that
+    a model is fitted on a table of bounded size and still learns from every row.
+    """
+    return f"(rint({clamp(value, low, high)} / {literal(step)}) * {literal(step)})"
+
+
 def time_split(is_labelled: str, test_from: date) -> str:
     """Labelled rows are ``train`` before ``test_from`` and ``test`` after; others ``unknown``."""
     period = f"IF(date(started_at) < {literal(test_from)}, 'train', 'test')"

@@ -9,25 +9,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from paceline.functions.sports import IMPLIED_KMH
-from paceline.functions.sql import literals
-from paceline.models.fitting import clamp, time_split, with_features
-from paceline.operators.frames import derive
+from paceline.functions.sql import literals, one_of
+from paceline.models.fitting import on_grid, time_split, with_features
+from paceline.operators.frames import derive, summarise
 from paceline.rules import SESSION_TYPES
+from paceline.sources.scratch import materialize
 
 SUSPECT_CONFIDENCE = 0.9
 
-# A missing reading becomes -1, which the tree can split off: having no power meter says a lot.
-_FEATURES = [
-    clamp(value, -1, 1e6)
-    for value in (
-        IMPLIED_KMH,
-        "distance_km",
-        "moving_s",
-        "try_divide(elevation_m, distance_km)",
-        "heart_rate",
-        "watts",
-    )
-]
+# A missing reading takes the lowest value, which the tree can split off.
+_FEATURES = {
+    "pace": on_grid(f"log1p({IMPLIED_KMH})", -0.1, 4.5, 0.1),
+    "length": on_grid("ln(moving_s)", 6, 11, 0.25),
+    "pulse": on_grid("heart_rate", 60, 200, 5),
+    "climbs": "coalesce(elevation_m <> 0, false)",
+    "has_power": "coalesce(watts > 0, false)",
+}
+_TYPES = f"array({literals(SESSION_TYPES)})"
 
 
 def predict_types(sessions: DataFrame, test_from: date) -> DataFrame:
@@ -35,15 +33,12 @@ def predict_types(sessions: DataFrame, test_from: date) -> DataFrame:
 
     A session is ``suspect`` if the model confidently contradicts the type that it was given.
     """
-    types = f"array({literals(SESSION_TYPES)})"
-    numbered = derive(
-        sessions.where("moving_s > 0"), label=f"double(array_position({types}, activity_type) - 1)"
-    ).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(SESSION_TYPES)}})
-    eligible = numbered.where("label >= 0 OR coalesce(activity_type, '') = ''")
-    rows = with_features(derive(eligible, split=time_split("label >= 0", test_from)), _FEATURES)
+    is_labelled = one_of("activity_type", SESSION_TYPES)
+    eligible = sessions.where(f"moving_s > 0 AND ({is_labelled} OR nvl(activity_type, '') = '')")
+    rows = derive(eligible, **_FEATURES, split=time_split(is_labelled, test_from))
     predicted = derive(
         _with_chances(rows),
-        predicted_type=f"{types}[array_position(chances, array_max(chances)) - 1]",
+        predicted_type=f"{_TYPES}[array_position(chances, array_max(chances)) - 1]",
         confidence="array_max(chances)",
     )
     return predicted.selectExpr(
@@ -60,9 +55,16 @@ def predict_types(sessions: DataFrame, test_from: date) -> DataFrame:
 
 def _with_chances(rows: DataFrame) -> DataFrame:
     """Add the chance of each type; they are equal if there is nothing to learn from."""
-    examples = rows.where("split = 'train'")
-    if examples.isEmpty():
+    label = f"double(array_position({_TYPES}, activity_type) - 1)"
+    labelled = derive(rows.where("split = 'train'"), label=label)
+    cells = materialize(summarise(labelled, [*_FEATURES, "label"], sessions="count(*)"))
+    if cells.isEmpty():
         return derive(rows, chances=f"array_repeat(1 / {len(SESSION_TYPES)}, {len(SESSION_TYPES)})")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(SESSION_TYPES)}}
+    examples = with_features(cells.withMetadata("label", classes), list(_FEATURES))
     # Sports fall into ranges of speed and heart rate, which one tree captures in a few passes.
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=1)
-    return tree.fit(examples).transform(rows).withColumn("chances", vector_to_array("probability"))
+    tree = DecisionTreeClassifier(
+        maxDepth=7, maxBins=64, minWeightFractionPerNode=5e-4, weightCol="sessions", seed=1
+    )
+    scored = tree.fit(examples).transform(with_features(rows, list(_FEATURES)))
+    return scored.withColumn("chances", vector_to_array("probability"))

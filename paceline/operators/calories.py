@@ -51,18 +51,14 @@ def landed_details(landed: DataFrame) -> DataFrame:
 
 def calorie_cache(log: DataFrame) -> DataFrame:
     """The known calories per athlete and start time; of several rows the last one counts."""
-    return summarise(
-        log.where("started_at IS NOT NULL AND calories > 0"),
-        ["athlete_id", "started_at"],
-        calories="max_by(calories, src_order)",
-        n_rows="count(*)",
-    )
+    return _last_per_start(log.where("started_at IS NOT NULL AND calories > 0"))
 
 
 def text_calorie_cache(imports: DataFrame) -> DataFrame:
     """:func:`calorie_cache` for CSV records. Only dates written as a refresh writes them count."""
     typed = derive(parse_measures(imports), started_at=iso_date("date_text"))
-    return calorie_cache(where_computed(typed, f"date_text = {clock_text('started_at')}"))
+    usable = where_computed(typed, f"calories > 0 AND date_text = {clock_text('started_at')}")
+    return _last_per_start(usable)
 
 
 def carry_forward_calories(fetched: DataFrame, cache: DataFrame) -> DataFrame:
@@ -154,6 +150,11 @@ def backfill_schedule(
     )
 
 
+def _last_per_start(known: DataFrame) -> DataFrame:
+    start = ["athlete_id", "started_at"]
+    return summarise(known, start, calories="max_by(calories, src_order)", n_rows="count(*)")
+
+
 def _with_details(fetched: DataFrame, details: DataFrame, how: str) -> DataFrame:
     outcomes = details.selectExpr("athlete_id", "activity_id", "outcome", "calories AS detail_kcal")
     return fetched.join(outcomes, ["athlete_id", "activity_id"], how)

@@ -80,12 +80,11 @@ def read_records(files: DataFrame) -> DataFrame:
         "posexplode(IF(verdict = 'ok', records, NULL)) AS (record_no, record)",
     )
     split = derive(records.where("record_no > 0"), fields=csv_text.fields("record"))
-    picked = split.selectExpr(
+    return split.selectExpr(
         "athlete_id",
         f"part_no * {RECORDS_PER_FILE}L + record_no AS src_order",
         *(f"{_first_filled(headers)} AS {field}" for field, headers in _READ.items()),
     )
-    return derive(picked, **{field: csv_text.unquote(field) for field in _READ})
 
 
 def csv_line() -> str:
@@ -96,8 +95,7 @@ def csv_line() -> str:
 
 def _validate(files: DataFrame) -> DataFrame:
     split = derive(files, records=csv_text.records("csv_text"))
-    header_fields = csv_text.fields("get(records, 0)")
-    headed = derive(split, header=f"transform({header_fields}, name -> {csv_text.unquote('name')})")
+    headed = derive(split, header=csv_text.fields("get(records, 0)"))
     checked = derive(
         headed, first_missing=f"get(array_except(array({literals(_REQUIRED_HEADERS)}), header), 0)"
     )
@@ -106,15 +104,13 @@ def _validate(files: DataFrame) -> DataFrame:
         WHEN header IS NULL THEN 'empty'
         WHEN first_missing IS NOT NULL THEN 'missing_column'
         WHEN NOT {csv_text.quotes_are_closed("try_element_at(records, -1)")} THEN 'malformed'
-        WHEN exists(records, record -> array_size({csv_text.fields("record")}) > array_size(header))
+        WHEN exists(records, record -> {csv_text.has_more_fields("record", "array_size(header)")})
             THEN 'malformed'
         ELSE 'ok' END"""
     return derive(checked, verdict=verdict)
 
 
 def _first_filled(headers: tuple[str, ...]) -> str:
-    *preferred, last = (
-        f"try_element_at(fields, positions[{_KNOWN_HEADERS.index(name)}])" for name in headers
-    )
-    unless_empty = (f"""IF({field} IN ('', '""'), NULL, {field})""" for field in preferred)
-    return f"coalesce({', '.join([*unless_empty, last])})"
+    slots = map(_KNOWN_HEADERS.index, headers)
+    filled = (f"nullif(try_element_at(fields, positions[{slot}]), '')" for slot in slots)
+    return f"coalesce({', '.join(filled)})"

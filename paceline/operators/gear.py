@@ -10,6 +10,7 @@ from paceline.operators.frames import derive, summarise, sums, where_computed
 from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.operators.totals import HOURS, YEAR_AND_ALL_TIME
 from paceline.rules import DEFAULT_RULES, WALK, Rules
+from paceline.sources.scratch import materialize
 
 MILESTONE_KM = 500
 
@@ -104,7 +105,8 @@ def gear_milestones(sessions: DataFrame, every_km: int = MILESTONE_KM) -> DataFr
         "athlete_id", "gear", "started_at", "src_order", "distance_km"
     )
     earlier = {"km_before": Total("sum", "distance_km"), "sessions_before": ROWS_BEFORE}
-    counted = running(used, ["athlete_id", "gear"], ["started_at", "src_order"], earlier)
+    in_time = ["started_at", "src_order"]
+    counted = running(materialize(used), ["athlete_id", "gear"], in_time, earlier)
 
     def milestone(km: str) -> str:
         return f"floor(round({km}, 6) / {every_km}) * {every_km}"

@@ -30,14 +30,17 @@ def parse_dates(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Dutch dates always start at noon. Text in no known form gives nulls.
     """
-    worded = derive(imports, _words=dates.date_words("date_text"))
+    # No text fits two forms, so the commonest goes first and spares the others their work.
+    tried = derive(imports, _iso=dates.iso_date("date_text"))
+    others = derive(tried, _other="IF(_iso IS NULL, date_text, NULL)")
+    worded = derive(others, _words=dates.date_words("_other"))
     readings = {
+        "iso": "_iso",
         "dutch": dates.dutch_date("_words", rules.unknown_month),
-        "iso": dates.iso_date("date_text"),
-        "english": dates.english_date("date_text"),
-        "numeric": dates.numeric_date("date_text"),
+        "english": dates.english_date("_other"),
+        "numeric": dates.numeric_date("_other"),
     }
-    return _first_reading(worded, readings).drop("_words")
+    return _first_reading(worded, readings).drop("_iso", "_other", "_words")
 
 
 def parse_measures(imports: DataFrame) -> DataFrame:

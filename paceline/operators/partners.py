@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from paceline.operators.frames import summarise, sums
 from paceline.operators.graphs import connected_components
-from paceline.operators.skew import splittable_join
+from paceline.operators.skew import Total, running, splittable_join
 from paceline.sources.scratch import materialize
 
 LARGEST_SMALL_MEETING = 32
@@ -40,7 +40,7 @@ def training_groups(log: DataFrame, largest_small: int = LARGEST_SMALL_MEETING)
     ``group_id`` is the lowest athlete id in the group. ``largest_small`` only changes how the
     work is done, never the result.
     """
-    attendance = materialize(_attendance(log))
+    attendance = _attendance(log)
     met = _met_in_pairs(attendance.where(f"attendees <= {largest_small}"))
     mass = attendance.where(f"attendees > {largest_small}")
     if mass.isEmpty():
@@ -58,11 +58,17 @@ def training_groups(log: DataFrame, largest_small: int = LARGEST_SMALL_MEETING)
 def _attendance(log: DataFrame) -> DataFrame:
     """One row per athlete and meeting, with its number of ``attendees``."""
     fields = ["started_at", "activity_type", "activity_name"]
-    logged = log.dropna(subset=fields).selectExpr(*fields, "athlete_id").distinct()
-    meetings = summarise(logged, fields, attendees="count(*)").where("attendees > 1")
-    return splittable_join(logged, meetings, fields).selectExpr(
-        f"struct({', '.join(fields)}) AS meeting", "athlete_id", "attendees"
+    logged = log.dropna(subset=fields).selectExpr(
+        f"struct({', '.join(fields)}) AS meeting",
+        f"xxhash64({', '.join(fields)}) AS fingerprint",
+        "athlete_id",
     )
+    # Nearly all sessions are done alone. Two integers per row are enough to rule those out.
+    shared = summarise(logged, ["fingerprint"], is_shared="min(athlete_id) < max(athlete_id)")
+    attended = splittable_join(logged, shared.where("is_shared"), ["fingerprint"], "left_semi")
+    attendees = {"attendees": Total("sum", "1", whole_group=True)}
+    distinct = materialize(attended.drop("fingerprint").distinct())
+    return running(distinct, ["meeting"], ["athlete_id"], attendees)
 
 
 def _met_in_pairs(small: DataFrame) -> DataFrame:

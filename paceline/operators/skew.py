@@ -23,6 +23,8 @@ SLICE_ROWS_SETTING = "spark.paceline.sliceRows"
 
 # Any group outside the largest 10,000 holds less than 0.01% of the rows, and a window handles it.
 _MOST_HOT_GROUPS = 10_000
+# Counting this many of a slice's rows gives its size to within about 3%.
+_ROWS_TO_SEE = 1000
 
 
 def salted_join(
@@ -97,7 +99,7 @@ def running(
     receives the totals of the slices before it. The result is the same either way.
 
     Args:
-        rows: the input.
+        rows: the input. It is read several times, so store it first if it is costly.
         keys: the columns that form a group.
         order: columns that put a group's rows in one definite order, each optionally followed
             by `` DESC``.
@@ -112,9 +114,12 @@ def running(
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sizes = rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint").groupBy("fingerprint").count()
-    hot = sizes.where(f"count > {_slice_rows(rows)}").orderBy(F.desc("count"))
-    return [group.fingerprint for group in hot.take(_MOST_HOT_GROUPS)]
+    """Fingerprints of the largest groups. They only pick a route, so an estimate will do."""
+    slice_rows = _slice_rows(rows)
+    share = min(_ROWS_TO_SEE / slice_rows, 1.0)
+    seen = rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint").sample(share, seed=0)
+    hot = seen.groupBy("fingerprint").count().where(f"count > {slice_rows * share}")
+    return [group.fingerprint for group in hot.orderBy(F.desc("count")).take(_MOST_HOT_GROUPS)]
 
 
 def _windowed(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paceline.operators.fetches import EDITABLE_FIELDS
-from paceline.operators.frames import derive, first_per_key, summarise
+from paceline.operators.frames import derive, first_per_key, summarise, where_computed
 from paceline.operators.skew import ROWS_BEFORE, running, salted_join, splittable_join
+from paceline.sources.scratch import materialize
 from paceline.sources.tables import ACTIVITIES
 
 _SESSION_ID = ["athlete_id", "activity_id"]
@@ -59,7 +60,7 @@ def merge_sessions(log: DataFrame, source: DataFrame) -> DataFrame:
     Unknown calories never replace known ones. A new id is not inserted where the athlete has a
     row without id at the same start time, because that is the same session from a file.
     """
-    source = first_per_key(source, _SESSION_ID, "src_order")
+    source = materialize(first_per_key(source, _SESSION_ID, "src_order"))
     values = [name for name in ACTIVITIES.columns if name not in (*_SESSION_ID, "src_order")]
     incoming = source.selectExpr(*_SESSION_ID, f"struct({', '.join(values)}) AS new")
     updates = {name: f"IF(new IS NULL, {name}, new.{name})" for name in values}
@@ -90,7 +91,7 @@ def match_imports(typed: DataFrame, log: DataFrame) -> DataFrame:
     keys = ["athlete_id", "session"]
     keyed = derive(typed, session=_SAME_SESSION)
     dated = "started_at IS NOT NULL"
-    imported = keyed.where(dated).selectExpr(*keys, "src_order", "false AS is_stored")
+    imported = where_computed(keyed, dated).selectExpr(*keys, "src_order", "false AS is_stored")
     stored = log.where(dated).selectExpr(
         "athlete_id", f"{_SAME_SESSION} AS session", "NULL AS src_order", "true AS is_stored"
     )

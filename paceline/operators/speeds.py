@@ -1,29 +1,22 @@
-"""Checks on speed: its stored unit, its trend over the years and its outliers."""
+"""Checks on speed: its stored unit and its trend over the years."""
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from paceline.functions.sports import IMPLIED_KMH
 from paceline.functions.sql import literal, one_of
-from paceline.functions.text import is_finite
 from paceline.operators.cleaning import LOWEST_MEAN_KMH
 from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import ROWS_BEFORE, Total, running
-from paceline.sources.scratch import materialize
 
 TREND_TYPES = ("Fietsrit", "Wandelen", "Hardlopen")
 FEWEST_TREND_DATES = 10
-CLIP_DEVIATIONS = 3
 
 _MOVED = "distance_km > 0 AND moving_s > 0"
 _NOISE = 1e-9
-_CELLS_PER_UNIT = 2**14
-_TRIM_SCHEMA = "activity_type string, floors array<double>, ceilings array<double>, settled boolean"
 
 
 def speed_unit_audit(sessions: DataFrame) -> DataFrame:
@@ -79,82 +72,3 @@ def speed_trends(sessions: DataFrame, as_of: date) -> DataFrame:
     )
     fitted = lines.where(f"dates >= {FEWEST_TREND_DATES}").drop("dates")
     return derive(fitted, kmh_per_year=f"IF(abs(kmh_per_year) < {_NOISE}, 0D, kmh_per_year)")
-
-
-def speed_outliers(log: DataFrame, cells_per_unit: int = _CELLS_PER_UNIT) -> DataFrame:
-    """The sessions that repeated three-sigma trimming of each type's log speeds removes.
-
-    A type's speeds can be a third of the log, and trimming takes many steps. One scan therefore
-    sums them into a fine histogram, on which steps are exact until a bound falls inside a cell.
-    Only then is the log scanned again, for the types that have not settled.
-    """
-    speeds = log.where(f"activity_type IS NOT NULL AND {_MOVED}").selectExpr(
-        "athlete_id",
-        "src_order",
-        "activity_type",
-        f"{IMPLIED_KMH} AS implied_kmh",
-        f"ln({IMPLIED_KMH}) AS x",
-    )
-    speeds = speeds.where(is_finite("x"))
-    survives = "x BETWEEN element_at(floors, -1) AND element_at(ceilings, -1)"
-
-    trims = materialize(_trim_on_histogram(speeds, cells_per_unit))
-    while not (unsettled := trims.where("NOT settled")).isEmpty():
-        remaining = speeds.join(unsettled, "activity_type").where(survives)
-        further = _trim_on_histogram(remaining, cells_per_unit)
-        trims = materialize(trims.where("settled").unionByName(_continued(unsettled, further)))
-
-    removed = speeds.join(trims, "activity_type").where(f"NOT ({survives})")
-    outside = "zip_with(floors, ceilings, (low, high) -> x NOT BETWEEN low AND high)"
-    return removed.selectExpr(
-        "athlete_id",
-        "src_order",
-        "activity_type",
-        "implied_kmh",
-        f"int(array_position({outside}, true)) AS round_no",
-        "IF(x > element_at(ceilings, -1), 'fast', 'slow') AS side",
-    )
-
-
-def _trim_on_histogram(speeds: DataFrame, cells_per_unit: int) -> DataFrame:
-    cells = summarise(
-        derive(speeds, cell=f"floor(x * {cells_per_unit})"),
-        ["activity_type", "cell"],
-        weight="count(*)",
-        low="min(x)",
-        high="max(x)",
-        centre="avg(x)",
-        spread="var_pop(x)",
-    )
-    return cells.groupBy("activity_type").applyInPandas(_trim_cells, _TRIM_SCHEMA)
-
-
-def _trim_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    """The bounds of one type after each step, for as long as whole cells fall on one side."""
-    activity_type = cells.activity_type.iloc[0]
-    low, high = -np.inf, np.inf
-    floors, ceilings = [], []
-    while True:
-        mean = np.average(cells.centre, weights=cells.weight)
-        variance = np.average(cells.spread + (cells.centre - mean) ** 2, weights=cells.weight)
-        reach = CLIP_DEVIATIONS * np.sqrt(variance) + _NOISE
-        low, high = max(low, mean - reach), min(high, mean + reach)
-        floors.append(low)
-        ceilings.append(high)
-        inside = (cells.low >= low) & (cells.high <= high)
-        outside = (cells.high < low) | (cells.low > high)
-        if inside.all() or not (inside | outside).all():
-            return pd.DataFrame([(activity_type, floors, ceilings, inside.all())])
-        cells = cells[inside]
-
-
-def _continued(earlier: DataFrame, further: DataFrame) -> DataFrame:
-    steps = earlier.alias("earlier").join(further.alias("further"), "activity_type")
-    return steps.selectExpr(
-        "activity_type",
-        """concat(earlier.floors, transform(further.floors,
-            low -> greatest(low, element_at(earlier.floors, -1)))) AS floors""",
-        """concat(earlier.ceilings, transform(further.ceilings,
-            high -> least(high, element_at(earlier.ceilings, -1)))) AS ceilings""",
-        "further.settled",
-    )

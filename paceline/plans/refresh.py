@@ -84,7 +84,7 @@ def merge_keep_history(
     """Like :func:`refresh_snapshot`, but upsert by id, so that history beyond the cap survives."""
     log = ACTIVITIES.read_if_present(spark, previous)
     fetches = _audit(spark, run, rules)
-    source = materialize(_fetched_log(spark, run, fetches, calories.calorie_cache(log), rules))
+    source = _fetched_log(spark, run, fetches, calories.calorie_cache(log), rules)
     merged = snapshots.merge_sessions(log, source)
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: merged, **_verdict_tables(fetches)})

@@ -10,6 +10,7 @@ from paceline.operators import (
     duplicates,
     gear,
     habits,
+    outliers,
     partners,
     population,
     progress,
@@ -64,7 +65,7 @@ def speed_trends(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def speed_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position glitches and wrongly typed sessions, found by their speed."""
-    return speeds.speed_outliers(ACTIVITIES.load(spark, data_dir))
+    return outliers.speed_outliers(ACTIVITIES.load(spark, data_dir))
 
 
 def yearly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

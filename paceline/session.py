@@ -15,11 +15,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a lookup whose partitions turn out to be small, instead of sorting the log to join it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No session is ever too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, which wide parsing stages can otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Compile generated code once for all tables of a job and all batches of a stream.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,9 +10,9 @@ import pytest
 
 from paceline.operators.frames import summarise
 from paceline.operators.graphs import connected_components
+from paceline.operators.outliers import speed_outliers
 from paceline.operators.partners import training_groups
 from paceline.operators.skew import ROWS_BEFORE, Total, running, splittable_join
-from paceline.operators.speeds import speed_outliers
 from paceline.sources.tables import ACTIVITIES
 from tests.support.compare import assert_same_table, expected
 from tests.support.plans import final_plan
