@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from paceline.functions.bodies import ID_ONLY
 from paceline.operators.fetches import EDITABLE_FIELDS, audit_landed, fetched_sessions
 from paceline.operators.frames import summarise
-from paceline.operators.skew import Total, running
+from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.scratch import materialize
 
@@ -52,28 +52,22 @@ def activity_versions(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     ``unlisted``. Failed fetches close nothing.
     """
     session = ["athlete_id", "activity_id"]
-    opened_before = {"opened_before": Total("sum", "IF(state IS NULL, 0, 1)")}
-    changes = running(materialize(_changes(landed, rules)), session, ["position"], opened_before)
-    # Each change ends the version before it, starts a new one, or both.
-    edges = changes.selectExpr(
+    earlier = {"change_no": ROWS_BEFORE, "versions_before": Total("sum", "int(state IS NOT NULL)")}
+    changes = running(materialize(_changes(landed, rules)), session, ["position"], earlier)
+    closings = changes.selectExpr(
         *session,
-        "position.fetched_at",
-        "state",
-        """inline(filter(
-            array(named_struct('version_no', int(opened_before), 'opens', false),
-                  named_struct('version_no', int(opened_before + 1), 'opens', true)),
-            edge -> IF(edge.opens, state IS NOT NULL, was_listed)))""",
+        "change_no - 1 AS change_no",
+        "position.fetched_at AS valid_to",
+        "IF(state IS NULL, 'unlisted', 'edited') AS closed_by",
     )
-    versions = summarise(
-        edges,
-        [*session, "version_no"],
-        state="max(IF(opens, state, NULL))",
-        valid_from="max(IF(opens, fetched_at, NULL))",
-        valid_to="max(IF(opens, NULL, fetched_at))",
-        closed_by="max(IF(opens, NULL, IF(state IS NULL, 'unlisted', 'edited')))",
-    )
-    return versions.selectExpr(
-        *session, "version_no", "state.*", "valid_from", "valid_to", "closed_by"
+    openings = changes.where("state IS NOT NULL")
+    return openings.join(closings, [*session, "change_no"], "left").selectExpr(
+        *session,
+        "int(versions_before + 1) AS version_no",
+        "state.*",
+        "position.fetched_at AS valid_from",
+        "valid_to",
+        "closed_by",
     )
 
 
@@ -104,6 +98,4 @@ def _changes(landed: DataFrame, rules: Rules) -> DataFrame:
         state="min_by(state, IF(fetches_ago = 0, src_order, NULL))",
         earlier="min_by(state, IF(fetches_ago = 1, src_order, NULL))",
     )
-    return compared.where("state IS DISTINCT FROM earlier").selectExpr(
-        "athlete_id", "activity_id", "position", "state", "earlier IS NOT NULL AS was_listed"
-    )
+    return compared.where("state IS DISTINCT FROM earlier").drop("earlier")

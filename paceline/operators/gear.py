@@ -57,6 +57,34 @@ def assign_gear(
     ).drop("own", "is_known")
 
 
+def audit_periods(periods: DataFrame) -> DataFrame:
+    """The hand-kept gear periods that do not work as written, with their ``problem``.
+
+    A period is ``untyped`` or ``empty`` if it can match no session. Among an athlete's other
+    periods for a type, it ``overlaps`` earlier ones or comes ``after_gap``; ``covered_until`` is
+    where those end, and null if they never do.
+    """
+    never = "TIMESTAMP_NTZ '9999-12-31 23:59:59'"
+    unusable = """CASE
+        WHEN activity_type IS NULL THEN 'untyped'
+        WHEN valid_to <= valid_from THEN 'empty' END"""
+    swept = running(
+        derive(periods, unusable=unusable),
+        ["athlete_id", "activity_type"],
+        ["valid_from", "period_id"],
+        {"reach": Total("max", f"IF(unusable IS NULL, coalesce(valid_to, {never}), NULL)")},
+    )
+    problem = """CASE
+        WHEN unusable IS NOT NULL OR reach IS NULL THEN unusable
+        WHEN valid_from IS NULL OR valid_from < reach THEN 'overlaps'
+        WHEN valid_from > reach THEN 'after_gap' END"""
+    return swept.selectExpr(
+        *periods.columns,
+        f"{problem} AS problem",
+        f"IF(unusable IS NULL AND reach < {never}, reach, NULL) AS covered_until",
+    ).where("problem IS NOT NULL")
+
+
 def gear_usage(sessions: DataFrame) -> DataFrame:
     """Distance, hours and main sport of each piece of gear, per year and for the period ``all``.
 
@@ -69,16 +97,20 @@ def gear_usage(sessions: DataFrame) -> DataFrame:
         sessions="count(*)",
         **measures,
     )
-    # From here on an athlete has a few rows per piece of gear, and one shuffle serves all steps.
-    periods = derive(yearly.repartition("athlete_id"), period=YEAR_AND_ALL_TIME)
+    # A piece of gear is down to a few rows per year now, and one shuffle serves both next steps.
+    periods = derive(yearly.repartition("athlete_id", "gear"), period=YEAR_AND_ALL_TIME)
     keys = ["athlete_id", "period", "gear"]
     by_sport = summarise(periods, [*keys, "category"], **sums("sessions"), **measures)
     usage = summarise(
         by_sport, keys, main_category="min_by(category, struct(-sessions, category))", **measures
     )
-    return usage.selectExpr(
+    # A club account lists the gear of all its members.
+    listed = running(
+        materialize(usage), ["athlete_id", "period"], ["src_order"], {"listed_before": ROWS_BEFORE}
+    )
+    return listed.selectExpr(
         *keys,
-        "row_number() OVER (PARTITION BY athlete_id, period ORDER BY src_order) AS list_no",
+        "int(listed_before + 1) AS list_no",
         "distance_km",
         f"{HOURS} AS hours",
         "main_category",

@@ -110,6 +110,24 @@ def match_imports(typed: DataFrame, log: DataFrame) -> DataFrame:
     return matched.drop("session", "first_import", "is_stored")
 
 
+def date_from_log(typed: DataFrame, log: DataFrame) -> DataFrame:
+    """Start times for undated import rows, from stored sessions that are otherwise the same.
+
+    Athlete, type, time and distance must agree, and all such sessions must have the same start.
+    """
+    keys = ["athlete_id", "activity_type", "moving_s", "metres"]
+    metres = "rint(coalesce(distance_km, 0) * 1000)"
+    starts = summarise(
+        derive(log.where("moving_s > 0"), metres=metres),
+        keys,
+        started_at="min(started_at)",
+        last_start="max(started_at)",
+    )
+    undated = derive(where_computed(typed, "started_at IS NULL"), metres=metres).drop("started_at")
+    dated = splittable_join(undated, starts.where("started_at = last_start"), keys)
+    return dated.selectExpr("athlete_id", "src_order", "date_text", "started_at")
+
+
 def number_inserts(matched: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``new_src_order``: inserted rows go after the athlete's last stored row, in order."""
     inserted = matched.where("action = 'inserted'")

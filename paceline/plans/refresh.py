@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,11 @@ from paceline.operators.csv_records import read_records
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_run, fetched_sessions
 from paceline.operators.gear import assign_gear
 from paceline.rules import DEFAULT_RULES, Rules
+from paceline.session import run_together
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, read_log_files, write_log_files
 from paceline.sources.filesystem import Location
 from paceline.sources.scratch import materialize
-from paceline.sources.store import Version, publish, published
+from paceline.sources.store import Version, has_data, publish, published
 from paceline.sources.tables import (
     ACTIVITIES,
     DETAIL_RESPONSES,
@@ -99,15 +101,14 @@ def refresh_csv_logs(
     The logs in ``output`` take precedence over those in ``previous``, both as the source of known
     calories here and for ``read_log_files(spark, previous, output)`` afterwards.
     """
-    locations = [previous] if previous and Location(spark, previous).exists() else []
-    if output not in locations and LOGS in published(spark, output):
-        locations.append(output)
+    locations = [place for place in dict.fromkeys([previous, output]) if has_data(spark, place)]
     fetches = _audit(spark, run, rules)
     cache = calories.text_calorie_cache(read_records(read_log_files(spark, *locations)))
     new_rows = _fetched_log(spark, run, fetches, cache, rules)
     with publish(spark, output) as draft:
         written = write_log_files(new_rows, draft.add_folder(LOGS, keep_earlier=True))
-        draft.replace_all({LOG_INDEX: written, **_verdict_tables(fetches)})
+        index_logs = partial(draft.upsert, LOG_INDEX, written, ["athlete_id"])
+        run_together(spark, [index_logs, partial(draft.replace_all, _verdict_tables(fetches))])
     return draft
 
 

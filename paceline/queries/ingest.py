@@ -51,6 +51,11 @@ def assign_gear_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.selectExpr("athlete_id", "src_order", "gear", "origin", "period_id")
 
 
+def gear_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gear periods that can match nothing, overlap others or leave a gap."""
+    return gear.audit_periods(GEAR_PERIODS.load(spark, data_dir))
+
+
 def detail_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome and calorie value per session, from its latest detail response."""
     return inputs.details(spark, data_dir)

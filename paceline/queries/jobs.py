@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.dates import iso_date
-from paceline.functions.sql import literal
 from paceline.operators.csv_records import read_records
 from paceline.operators.frames import derive
 from paceline.operators.imports import parse_measures
@@ -101,10 +100,7 @@ def athlete_report_pages(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     tables = scratch_path(spark, "report")
     report.yearly_report(spark, ACTIVITIES.path_in(data_dir), tables, as_of)
     site = pages.publish_pages(spark, tables, scratch_path(spark, "pages"))
-    [folder] = site.folders(pages.PAGES)
-    path = f"concat({literal(folder)}, '/', file_name) AS path"
-    index = site.read(pages.PAGE_INDEX)
-    return index.selectExpr("athlete_id", "sheet", "tabs", "log_rows", "size_bytes", path)
+    return site.read(pages.PAGE_INDEX)
 
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators import cleaning, csv_records, imports, rule_tables
+from paceline.operators import cleaning, csv_records, imports, rule_tables, snapshots
 from paceline.queries import inputs
 from paceline.sources.tables import ACTIVITIES, CATEGORY_RULES, IMPORT_ROWS
 
@@ -33,6 +33,12 @@ def rescue_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescued.selectExpr(*_ROW, "date_text", "started_at", "form")
 
 
+def date_imports_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start times for imported records with a hopeless date, from their copy in the stored log."""
+    typed = imports.type_imports(IMPORT_ROWS.load(spark, data_dir))
+    return snapshots.date_from_log(typed, ACTIVITIES.load(spark, data_dir))
+
+
 def repair_import_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported dates that the default rules misread, with their correction."""
     return imports.repair_dates(IMPORT_ROWS.load(spark, data_dir))

@@ -13,7 +13,7 @@ from paceline.operators.skew import splittable_join
 from paceline.sources.filesystem import Location
 from paceline.sources.store import published
 from paceline.sources.tables import CSV_FILES
-from paceline.sources.text_files import write_text_files
+from paceline.sources.text_files import read_text_files, write_text_files
 
 LOGS = "logs"
 LOG_INDEX = "log_index"
@@ -48,7 +48,7 @@ def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
     A location is a folder of CSV logs, the output folder of a job that writes them, or a
     Parquet table of whole files. Where several have a log for an athlete, the last one counts.
     """
-    layers = [layer for location in locations for layer in _layers(spark, location)]
+    layers = [_files_at(spark, location) for location in locations]
     if len(layers) <= 1:
         return layers[0] if layers else _whole_files(spark, None)
     numbered = (derive(layer, layer_no=str(number)) for number, layer in enumerate(layers))
@@ -67,13 +67,14 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _layers(spark: SparkSession, location: str) -> list[DataFrame]:
+def _files_at(spark: SparkSession, location: str) -> DataFrame:
     version = published(spark, location)
     if version.number:
-        return [read_log_folder(spark, folder) for folder in version.folders(LOGS)]
+        files = read_text_files(version.read(LOG_INDEX))
+        return files.selectExpr("athlete_id", "part_no", "text AS csv_text")
     if Location(spark, location).holds("*.csv"):
-        return [read_log_folder(spark, location)]
-    return [_whole_files(spark, location)]
+        return read_log_folder(spark, location)
+    return _whole_files(spark, location)
 
 
 def _whole_files(spark: SparkSession, location: str | None) -> DataFrame:

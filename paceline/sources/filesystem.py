@@ -25,6 +25,11 @@ class Location:
         """Whether a single file is stored here."""
         return self._fs.isFile(self._path)
 
+    def has_files(self) -> bool:
+        """Whether this is a file, a folder that is not empty, or a glob that matches either."""
+        found = self._fs.globStatus(self._path)
+        return bool(found) and (found[0].isFile() or self.holds("*"))
+
     def holds(self, pattern: str) -> bool:
         """Whether anything inside this folder matches the glob."""
         return bool(self._fs.globStatus(self._child(pattern)))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from paceline.session import run_together
 from paceline.sources.filesystem import Location
 
-MANIFESTS = "_versions"
+_MANIFESTS = "_versions"
 
 TableSource = DataFrame | Callable[[], DataFrame]
 
@@ -163,17 +163,31 @@ class Draft(Version):
 def published(spark: SparkSession, output: str) -> Version:
     """The latest complete version in an output folder; it has no tables if there is none."""
     location = Location(spark, output)
-    return Version(spark, location.uri, location.read_last(f"{MANIFESTS}/*.json"))
+    return Version(spark, location.uri, location.read_last(f"{_MANIFESTS}/*.json"))
+
+
+def is_job_output(spark: SparkSession, location: str) -> bool:
+    """Whether a job has published, or has begun to publish, in this folder."""
+    return Location(spark, f"{location}/{_MANIFESTS}").exists()
+
+
+def has_data(spark: SparkSession, location: str | None) -> bool:
+    """False for no location, an absent or empty one, and the output of only failed runs."""
+    if location is None:
+        return False
+    if is_job_output(spark, location):
+        return published(spark, location).number > 0
+    return Location(spark, location).has_files()
 
 
 @contextmanager
 def publish(spark: SparkSession, output: str) -> Iterator[Draft]:
     """Write the next version of an output folder; readers see it once the block has succeeded."""
     location = Location(spark, output)
-    location.make_folder(MANIFESTS)
-    draft = Draft(spark, location.uri, location.read_last(f"{MANIFESTS}/*.json"))
+    location.make_folder(_MANIFESTS)
+    draft = Draft(spark, location.uri, location.read_last(f"{_MANIFESTS}/*.json"))
     yield draft
-    location.write_new(f"{MANIFESTS}/{draft.number:010d}.json", draft.manifest())
+    location.write_new(f"{_MANIFESTS}/{draft.number:010d}.json", draft.manifest())
 
 
 def compact(spark: SparkSession, output: str) -> Version:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.sources.filesystem import Location
-from paceline.sources.store import MANIFESTS, published
+from paceline.sources.store import has_data, is_job_output, published
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,7 +38,7 @@ class Table:
         """
         if location is None:
             return self.empty(spark)
-        if _is_job_output(spark, location):
+        if is_job_output(spark, location):
             rows = published(spark, location).read(self.name)
         else:
             rows = spark.read.parquet(location)
@@ -49,11 +49,7 @@ class Table:
 
     def read_if_present(self, spark: SparkSession, location: str | None) -> DataFrame:
         """Like :meth:`read`, but a table that has not been written yet is empty."""
-        if location is None or not Location(spark, location).exists():
-            return self.empty(spark)
-        if _is_job_output(spark, location) and published(spark, location).number == 0:
-            return self.empty(spark)
-        return self.read(spark, location)
+        return self.read(spark, location if has_data(spark, location) else None)
 
     def stream(
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
@@ -80,10 +76,6 @@ class Table:
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def _is_job_output(spark: SparkSession, location: str) -> bool:
-    return Location(spark, f"{location}/{MANIFESTS}").exists()
-
-
 # The stored log: one row per logged session. (athlete_id, src_order) is unique.
 ACTIVITIES = Table(
     "activities",

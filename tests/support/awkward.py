@@ -37,7 +37,7 @@ _ANCHORS = [
 _NAMES = [None, "", " ", "Rondje", "Favorite", "TRAINING", 'a,"b"\r\nc\\', "café 朝 <b>", "100%"]
 _TYPES = [None, "", "Wandelen", "Wandelen", "Fietsrit", "Fietsrit", "Hardlopen", " TENNIS "]
 _SERVICE_TYPES = ["Walk", "Ride", "VirtualRide", "Run", "ride", ""]
-_GEAR = [None, "", "nan", " nan", "None", " Mos\t", "Mos", "mos", "MERIDA proracer", "Proracer"]
+_GEAR = [None, "", "nan", " nan", "None", "\u00a0Mos\t", "Mos", "mos", "MERIDA proracer", "Proracer"]
 _AMOUNTS = [None, 0.0, -2.5, 0.25, 2.5, 120.5, 250.0, 1250.0]
 _SECONDS = [None, 0.0, -60.0, 59.5, 1800.0, 3600.0, 90000.0]
 _NUMBER_TEXTS = [None, "", " 4,5\t", "1.234,5", "1e2", "1e999", "NaN", "5d", "-", ".5", "3600", "0"]
@@ -147,7 +147,7 @@ def _csv_log(random: Random) -> str | None:
     if random.random() < 0.3:
         columns.pop()
     text = io.StringIO()
-    text.write(random.choice(["", "", "﻿", "\n"]))
+    text.write(random.choice(["", "", "\ufeff", "\n"]))
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, quoting=quoting, lineterminator=random.choice(["\n", "\r\n"]))
     writer.writerow(header for header, _ in columns)

@@ -59,7 +59,9 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] = "src_order") ->
     return [tuple(row) if len(columns) > 1 else row[0] for row in collected]
 
 
-def session(start: str | None = "2024-06-05 07:30", kind: str | None = "Wandelen", **fields) -> Record:
+def session(
+    start: str | None = "2024-06-05 07:30", kind: str | None = "Wandelen", **fields
+) -> Record:
     """A row of the stored log."""
     return {"started_at": start and at(start), "activity_type": kind, **fields}
 
@@ -95,7 +97,9 @@ def detail(activity_id: int, calories: float | None, status: int = 200, **fields
     return {"response_id": activity_id, "activity_id": activity_id, **response, **fields}
 
 
-def landed(fetch_id: int, day: int, pages: list | None, details: list | None = None, **fields) -> Record:
+def landed(
+    fetch_id: int, day: int, pages: list | None, details: list | None = None, **fields
+) -> Record:
     """A complete fetch, made on a day of August 2025."""
     moment = datetime(2025, 8, day)
     return {

@@ -80,8 +80,8 @@ def test_gear_names_are_stripped_renamed_or_hidden(spark):
         "nan": None,
         "None": None,
         " nan ": "nan",
-        " \t": None,
-        " Mos 2\t": "Mos 2",
+        "\u00a0\t": None,
+        "\u00a0Mos 2\t": "Mos 2",
         "my MERIDA proracer": "Trek E-MTB",
         "ProRacer 2": None,
     }

@@ -27,9 +27,9 @@ def export(spark, tmp_path, rows) -> Path:
 def test_each_file_gets_the_first_verdict_that_applies(spark):
     cases = {
         None: ("empty", None),
-        "﻿\r\n\n": ("empty", None),
+        "\ufeff\r\n\n": ("empty", None),
         HEADER_LINE: ("ok", 0),
-        f"﻿\n{HEADER_LINE}\r\nshort\r\n\n \n,": ("ok", 3),
+        f"\ufeff\n{HEADER_LINE}\r\nshort\r\n\n \n,": ("ok", 3),
         f'{HEADER_LINE}a,5" wheel,"x""\n"': ("ok", 1),
         f'{HEADER_LINE}a,"cut""': ("malformed", None),
         f"{HEADER_LINE}{',' * 11}\n": ("malformed", None),
@@ -38,7 +38,8 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
     }
     audit = audit_files(files_of(spark, *cases))
     assert values(audit, "verdict", "n_records", by="athlete_id") == list(cases.values())
-    assert values(audit, "first_missing", by="athlete_id")[-2:] == ["Datum van activiteit", "Afstand"]
+    missing = values(audit, "first_missing", by="athlete_id")
+    assert missing[-2:] == ["Datum van activiteit", "Afstand"]
 
 
 def test_fields_bind_by_header_name(spark):
@@ -57,7 +58,8 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_any_text_survives_an_export_and_other_tools_read_the_same(spark, tmp_path):
     random = Random(0)
-    names = ["".join(random.choices('a ,"\r\n\\\t#é朝﻿', k=random.randint(1, 6))) for _ in range(300)]
+    signs = 'a ,"\r\n\\\t#é朝\N{ZERO WIDTH NO-BREAK SPACE}'
+    names = ["".join(random.choices(signs, k=random.randint(1, 6))) for _ in range(300)]
     folder = export(spark, tmp_path, [session(activity_name=name, gear=name) for name in names])
 
     read_back = read_records(read_log_files(spark, str(folder)))

@@ -1,4 +1,4 @@
-"""Paging, verdicts, gear and calories of fetches. The broken responses are made up for the tests."""
+"""Paging, verdicts, gear and calories. The broken responses are made up for the tests."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ from tests.support.rows import (
 
 
 def fetched_of(spark, *records):
-    return fetches.fetched_sessions(fetches.audit_run(frame(spark, PAGE_RESPONSES, fetch_pages(*records))))
+    pages = frame(spark, PAGE_RESPONSES, fetch_pages(*records))
+    return fetches.fetched_sessions(fetches.audit_run(pages))
 
 
 def details_of(spark, *responses):
@@ -63,13 +64,13 @@ def test_the_history_cap_never_splits_a_page(spark):
     pages = frame(spark, PAGE_RESPONSES, [page(n, [listed(n)] * 200) for n in range(1, 10)])
     assert values(fetches.walk_pages(pages), "is_read", by="page_no") == [True] * 8 + [False]
     sessions = fetches.fetched_sessions(fetches.audit_run(pages))
-    assert values(sessions, "src_order", "activity_id") == [(n + 1, n // 200 + 1) for n in range(1600)]
+    wanted = [(n + 1, n // 200 + 1) for n in range(1600)]
+    assert values(sessions, "src_order", "activity_id") == wanted
 
 
 def test_records_are_converted_to_the_units_and_types_of_the_log(spark):
-    fetched = fetched_of(
-        spark, listed(1, "2024-03-31T02:30:00", type="GravelRide", gear_id=""), listed(2, type="ride")
-    )
+    gravel = listed(1, "2024-03-31T02:30:00", type="GravelRide", gear_id="")
+    fetched = fetched_of(spark, gravel, listed(2, type="ride"))
     assert values(fetched, "activity_type") == ["Fietsrit", "ride"]
     columns = ("started_at", "distance_km", "speed_kmh", "elevation_m", "heart_rate", "gear_id")
     assert values(fetched, *columns)[0] == (at("2024-03-31 02:30"), 5, 4.5, 0, None, None)
@@ -92,7 +93,9 @@ def test_gear_comes_from_periods_then_defaults_then_ids(spark):
         {**period, "period_id": 1, "valid_from": at("2020-06-01")},
     ]
     names = [{"gear_id": "g1", "gear": "Mos"}, {"gear_id": "1", "gear": "Veer"}]
-    assigned = assign_gear(fetched, frame(spark, GEAR_PERIODS, periods), frame(spark, GEAR_NAMES, names))
+    assigned = assign_gear(
+        fetched, frame(spark, GEAR_PERIODS, periods), frame(spark, GEAR_NAMES, names)
+    )
     assert values(assigned, "gear", "origin") == [
         ("Proracer", "default"),
         ("Merida Scultura 5000", "default"),
@@ -155,7 +158,8 @@ def test_versions_are_closed_by_edits_and_absence_but_not_by_failures(spark):
     ]
     rows = [landed(day, day, pages) for day, pages in enumerate(history, start=1)]
     versions = activity_versions(frame(spark, LANDED_FETCHES, rows)).where("activity_id = 1")
-    assert values(versions, "activity_name", "valid_from", "valid_to", "closed_by", by="version_no") == [
+    columns = ("activity_name", "valid_from", "valid_to", "closed_by")
+    assert values(versions, *columns, by="version_no") == [
         ("Rondje", at("2025-08-01"), at("2025-08-04"), "edited"),
         (None, at("2025-08-04"), at("2025-08-05"), "unlisted"),
         ("Rondje", at("2025-08-06"), None, None),

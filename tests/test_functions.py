@@ -39,8 +39,8 @@ def test_empty_tables_match_nothing(spark):
 
 
 def test_strip_removes_no_break_spaces_only_when_asked(spark):
-    padded = ["\t a  b  \n"]
-    assert evaluate(spark, strip("x"), padded) == [" a  b "]
+    padded = ["\t\u00a0a  b\u00a0 \n"]
+    assert evaluate(spark, strip("x"), padded) == ["\u00a0a  b\u00a0"]
     assert evaluate(spark, strip("x", unicode=True), padded) == ["a  b"]
 
 

@@ -25,12 +25,14 @@ def test_each_date_form_is_recognised(spark):
         "13-04-2024 07:05": ("2024-04-13 07:05", "numeric"),
     }
     parsed = imports.parse_dates(imports_of(spark, "date_text", cases))
-    assert values(parsed, "started_at", "form") == [(at(time), form) for time, form in cases.values()]
+    wanted = [(at(time), form) for time, form in cases.values()]
+    assert values(parsed, "started_at", "form") == wanted
 
 
 def test_junk_and_impossible_dates_are_null(spark):
     texts = [None, "", "junk", "31 feb 2025", "5 mrt 24", "0000-01-01", "2024-13-40", "14/14/2022"]
-    texts += ["2024-06-05 24:00:00", "2024-06-05 07:30", "Mar 5, 2024, 13:30:00 PM", "1/2/2024 25:00"]
+    texts += ["2024-06-05 24:00:00", "2024-06-05 07:30"]
+    texts += ["Mar 5, 2024, 13:30:00 PM", "1/2/2024 25:00"]
     parsed = imports.parse_dates(imports_of(spark, "date_text", texts))
     assert set(values(parsed, "started_at", "form")) == {(None, None)}
 
@@ -56,12 +58,13 @@ def test_sensor_readings_get_no_repair_and_stay_null(spark):
 def test_repair_restores_months_and_times(spark):
     texts = ["5 maart 2024", "5 okt. 2024, 07:30:00", "5 xyz 2024", "5 okt 2024 25:00:00"]
     repaired = imports.repair_dates(imports_of(spark, "date_text", texts))
-    assert values(repaired, "new_started_at") == [at("2024-03-05 12:00"), at("2024-10-05 07:30"), None]
+    wanted = [at("2024-03-05 12:00"), at("2024-10-05 07:30"), None]
+    assert values(repaired, "new_started_at") == wanted
 
 
 def test_repair_reads_day_first_only_for_athletes_who_write_so(spark):
     texts = {1: ["3/4/2024", "13/4/2024"], 2: ["3/4/2024", "13/4/2024", "4/13/2024"]}
-    rows = [{"athlete_id": athlete, "date_text": text} for athlete in texts for text in texts[athlete]]
+    rows = [{"athlete_id": n, "date_text": text} for n in texts for text in texts[n]]
     repaired = imports.repair_dates(frame(spark, IMPORT_ROWS, rows))
     assert values(repaired, "athlete_id", "new_started_at") == [(1, at("2024-04-03"))]
 
@@ -71,7 +74,7 @@ def test_rescue_reads_free_forms(spark):
         "dinsdag 5 maart 2024 om 7u30": "2024-03-05 07:30",
         "Tue, March 5th, 2024 at 7pm": "2024-03-05 19:00",
         "Tue Mar 05 12:10:00 a.m. CET 2024": "2024-03-05 00:10",
-        "5 okt 2024": "2024-10-05",
+        "5\u00a0okt\u00a02024": "2024-10-05",
         "05-Mar-24": "2024-03-05",
         "2024-03-05T07:30:15.250+02:00": "2024-03-05 07:30:15",
         "20240305T073015Z": "2024-03-05 07:30:15",
@@ -87,12 +90,16 @@ def test_rescue_round_trips_any_time_in_many_layouts(spark):
     layouts = ["%Y/%m/%d %H:%M", "%A %d %B %Y, %H:%M", "%B %d %Y %I:%M %p", "%d.%m.%y %Hh%M", "%c"]
     layouts += ["%a, %d %b %Y %H:%M:%S +0100", "%Y-%b-%d %H:%M", "%H:%M %d-%m-%Y", "%Y%m%d%H%M%S"]
     random = Random(0)
-    times = [datetime(2018, 1, 1) + timedelta(minutes=random.randrange(4 * 10**6)) for _ in range(450)]
+    minutes = random.sample(range(4_000_000), 450)
+    times = [datetime(2018, 1, 1) + timedelta(minutes=minute) for minute in minutes]
     texts = [time.strftime(random.choice(layouts)) for time in times]
-    assert values(imports.rescue_dates(imports_of(spark, "date_text", texts)), "started_at") == times
+    rescued = imports.rescue_dates(imports_of(spark, "date_text", texts))
+    assert values(rescued, "started_at") == times
 
 
 def test_rescue_invents_nothing_and_leaves_parsed_dates_alone(spark):
-    hopeless = ["gisteren", "########", "30 feb 2024", "maart 2024", "14/14/2022", "2024/03/05 25:00"]
-    rescued = imports.rescue_dates(imports_of(spark, "date_text", [*hopeless, "2024-03-05", " ", None]))
+    hopeless = ["gisteren", "########", "30 feb 2024", "maart 2024"]
+    hopeless += ["14/14/2022", "2024/03/05 25:00"]
+    texts = imports_of(spark, "date_text", [*hopeless, "2024-03-05", " ", None])
+    rescued = imports.rescue_dates(texts)
     assert values(rescued, "date_text", "started_at") == [(text, None) for text in hopeless]

@@ -150,8 +150,9 @@ def test_cleaning_csv_logs_sets_bad_files_and_undated_records_aside(spark, tmp_p
     files = [{"athlete_id": n, "csv_text": text} for n, text in enumerate(texts)]
     version = clean.clean_csv_logs(spark, [land(tmp_path, CSV_FILES, files)], output)
     assert values(version.read(clean.SESSIONS), "src_order") == [2]
-    assert values(version.read(clean.UNDATED), "date_text", "distance_text") == [("gisteren", "5 km")]
-    assert values(version.read(clean.REJECTED_FILES), "verdict", by="athlete_id") == ["missing_column"]
+    undated, rejected = version.read(clean.UNDATED), version.read(clean.REJECTED_FILES)
+    assert values(undated, "date_text", "distance_text") == [("gisteren", "5 km")]
+    assert values(rejected, "verdict", by="athlete_id") == ["missing_column"]
 
 
 def test_backfilling_its_own_output_inserts_nothing(spark, log, tmp_path, output):

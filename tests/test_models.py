@@ -120,9 +120,10 @@ def test_later_sessions_do_not_influence_the_year_end_forecast(spark, small):
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_models_answer_with_hardly_anything_to_learn_from(spark, examples):
     ride = {"kind": "Fietsrit", "distance_km": 30, "moving_s": 3600}
-    earlier = [session("2024-05-01", **ride, watts=100 + n, calories=500 + n) for n in range(examples)]
+    earlier = [session(**ride, watts=100 + n, calories=500 + n) for n in range(examples)]
+    later = [session("2025-05-01", **ride)] * 10
     absurd = session("2025-05-01", "Fietsrit", distance_km=1e300, moving_s=1e-3)
-    sessions = classified_sessions(log_of(spark, *earlier, *[session("2025-05-01", **ride)] * 10, absurd))
+    sessions = classified_sessions(log_of(spark, *earlier, *later, absurd))
     answers = [
         *values(effort.estimate_calories(sessions, TEST_FROM), "predicted_kcal"),
         *values(effort.estimate_watts(sessions, TEST_FROM), "predicted_watts"),

@@ -10,7 +10,8 @@ from paceline.queries import ingest, insights, preparation, reports
 from tests.support.catalog import QUERIES
 from tests.support.plans import final_plan, plan
 
-_READ_ONLY = [module.__name__ for module in (ingest, insights, preparation, reports)]
+_MODULES = [module.__name__ for module in (ingest, insights, preparation, reports)]
+READ_ONLY = [name for name, function in QUERIES.items() if function.__module__ in _MODULES]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def query(spark, data_root):
     return lambda name: QUERIES[name](large, str(data_root / "sf0.001"))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ in _READ_ONLY])
+@pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_join_forced_broadcast_row_udf_or_global_window(query, name):
     text = plan(query(name))
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", text)

@@ -6,7 +6,16 @@ from datetime import date
 
 import pytest
 
-from paceline.operators import duplicates, gear, habits, population, progress, records, streaks, totals
+from paceline.operators import (
+    duplicates,
+    gear,
+    habits,
+    population,
+    progress,
+    records,
+    streaks,
+    totals,
+)
 from paceline.operators.cleaning import classified_sessions
 from paceline.rules import Rules
 from tests.support.rows import at, log_of, session, values
@@ -32,7 +41,8 @@ def test_only_the_running_year_has_its_baseline_cut(spark):
 def test_a_skipped_year_is_an_empty_baseline(spark):
     sessions = active_on(spark, "2018-05-01", "2021-05-01")
     assert set(values(totals.year_over_year(sessions, AS_OF), "baseline", by="year")) == {0}
-    assert values(totals.monthly_year_over_year(sessions), "previous_sessions", by="year") == [0] * 72
+    monthly = totals.monthly_year_over_year(sessions)
+    assert values(monthly, "previous_sessions", by="year") == [0] * 72
 
 
 def test_summation_noise_is_no_decline(spark):
@@ -104,8 +114,8 @@ def test_streaks_lapse_after_one_idle_period(spark, day, lapsed, daily_and_weekl
 def test_a_streak_is_at_risk_until_the_athlete_trains(spark):
     sessions = active_on(spark, "2025-07-30", "2025-07-31", "2025-08-01")
     assert streaks.streaks_at_risk(sessions, AS_OF).isEmpty()
-    at_risk = streaks.streaks_at_risk(sessions, date(2025, 8, 2))
-    assert values(at_risk, "grain", "run_length", "would_set_record", by="grain") == [("day", 3, True)]
+    [at_risk] = streaks.streaks_at_risk(sessions, date(2025, 8, 2)).collect()
+    assert (at_risk.grain, at_risk.run_length, at_risk.would_set_record) == ("day", 3, True)
 
 
 def test_tied_records_go_to_the_earlier_session(spark):
@@ -119,7 +129,8 @@ def test_tied_records_go_to_the_earlier_session(spark):
 def test_equalling_a_record_does_not_break_it(spark):
     rows = [session(f"2024-01-0{day}", distance_km=km) for day, km in enumerate([5, 5, 3, 8], 1)]
     progression = records.record_progression(sessions_of(spark, *rows))
-    assert values(progression, "value", "previous_value", "days_stood") == [(5, None, 3), (8, 5, None)]
+    steps = values(progression, "value", "previous_value", "days_stood")
+    assert steps == [(5, None, 3), (8, 5, None)]
 
 
 def test_ties_share_a_place_and_last_years_place_may_lie_beyond_the_board(strained_spark):

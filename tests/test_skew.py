@@ -22,7 +22,8 @@ from tests.support.rows import land, log_of, session, values
 def test_running_totals_of_hot_groups_equal_brute_force(strained_spark):
     random = Random(0)
     keys = ["hot"] * 60 + [None] * 20 + ["a", "a", "b"]
-    rows = [(key, random.randrange(3), n, random.choice([None, *range(9)])) for n, key in enumerate(keys)]
+    amounts = [None, *range(9)]
+    rows = [(key, random.randrange(3), n, random.choice(amounts)) for n, key in enumerate(keys)]
     totals = {
         "position": ROWS_BEFORE,
         "lowest": Total("min", "value"),

@@ -133,11 +133,12 @@ def refreshed_one_by_one(folder: Path, budget: int) -> list[tuple]:
         logs[row["athlete_id"]].append(row)
     for row in expected(folder, "landed_sessions").sort_by("src_order").to_pylist():
         listings[row["fetch_id"]].append(row)
-    sound = {fetch["fetch_id"]: fetch for fetch in TABLES[LANDED_FETCHES] if listings[fetch["fetch_id"]]}
+    by_id = {fetch["fetch_id"]: fetch for fetch in TABLES[LANDED_FETCHES]}
+    sound = [by_id[fetch_id] for fetch_id in listings]
 
-    for fetch in sorted(sound.values(), key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])):
-        previous = logs[fetch["athlete_id"]]
-        cache = {row["started_at"]: row["calories"] for row in previous if (row["calories"] or 0) > 0}
+    for fetch in sorted(sound, key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])):
+        known = [row for row in logs[fetch["athlete_id"]] if (row["calories"] or 0) > 0]
+        cache = {row["started_at"]: row["calories"] for row in known}
         calls = {call["activity_id"]: call for call in fetch["detail_list"] or [] if call}
         calls_left = budget
         for row in listings[fetch["fetch_id"]]:
@@ -180,10 +181,12 @@ def test_the_continuous_refresh_equals_applying_fetches_in_order(strained_spark,
 
 
 def test_a_late_fetch_passes_its_calories_on_like_a_batch_refresh(spark, tmp_path):
-    log = land(tmp_path, ACTIVITIES, [session("2025-01-01 00:03", calories=30), session(athlete_id=2)])
+    stored = [session("2025-01-01 00:03", calories=30), session(athlete_id=2)]
+    log = land(tmp_path, ACTIVITIES, stored)
     gear = [land(tmp_path, table, TABLES[table]) for table in (GEAR_NAMES, GEAR_PERIODS)]
     early = (fetch_pages(listed(1)), [detail(1, 10)])
-    late = (fetch_pages(listed(1, gear_id="g1"), listed(2, type="Ride"), listed(3)), [detail(2, 20)])
+    all_three = [listed(1, gear_id="g1"), listed(2, type="Ride"), listed(3)]
+    late = (fetch_pages(*all_three), [detail(2, 20)])
     feed = feed_for(tmp_path, LANDED_FETCHES)
 
     def snapshot_after(fetch):
@@ -199,7 +202,7 @@ def test_a_late_fetch_passes_its_calories_on_like_a_batch_refresh(spark, tmp_pat
     previous = log
     for number, (pages, details) in enumerate([early, late]):
         folder = tmp_path / f"run{number}"
-        run = Run(land(folder, PAGE_RESPONSES, pages), land(folder, DETAIL_RESPONSES, details), *gear)
-        batch = refresh_snapshot(spark, run, previous, str(folder / "snapshot"))
+        landings = land(folder, PAGE_RESPONSES, pages), land(folder, DETAIL_RESPONSES, details)
+        batch = refresh_snapshot(spark, Run(*landings, *gear), previous, str(folder / "snapshot"))
         previous = str(folder / "snapshot")
     assert_same_table(final.toArrow(), batch.read(ACTIVITIES.name).toArrow())
