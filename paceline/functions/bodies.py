@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from paceline.functions.sql import let, literal
 
@@ -23,13 +23,16 @@ SESSION_FIELDS = {
     "average_watts": "double",
     "gear_id": "string",
 }
-# Enough to count or identify sessions, and much cheaper to parse and shuffle.
-ID_ONLY = {"id": "bigint"}
+# Spark cannot prune fields out of a parsed page, so jobs that need few ask for just those.
+ALL_FIELDS = tuple(SESSION_FIELDS)
+ID_ONLY = ("id",)
+ID_AND_START = ("id", "start_date_local")
+CORE_FIELDS = (*ID_AND_START, "name", "type", "distance", "moving_time")
 
 
-def listing_type(fields: Mapping[str, str]) -> str:
+def listing_type(fields: Iterable[str]) -> str:
     """The Spark type of a listing page with these fields."""
-    return f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>>"
+    return f"array<struct<{', '.join(f'{name}: {SESSION_FIELDS[name]}' for name in fields)}>>"
 
 
 def strict_json(body: str, data_type: str) -> str:

@@ -98,5 +98,8 @@ def _estimate(
     compared = with_athlete_sums(
         derive(rows, general=formula), errors="known - general", examples="int(known IS NOT NULL)"
     )
-    personal = f"general + coalesce(errors, 0) / (examples + {_PRIOR_SESSIONS})"
+    # A training row's own error is left out, so that its estimate is as honest as any other's.
+    other_errors = "coalesce(errors, 0) - coalesce(known - general, 0)"
+    other_examples = "examples - int(known IS NOT NULL)"
+    personal = f"general + ({other_errors}) / ({other_examples} + {_PRIOR_SESSIONS})"
     return derive(compared, estimate=f"exp({plausible(personal)})")

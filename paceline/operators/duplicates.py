@@ -8,6 +8,9 @@ from paceline.functions.periods import clock_seconds, from_clock_seconds
 from paceline.operators.frames import derive, first_per_key, summarise
 from paceline.operators.skew import Total, running
 
+# Some 3,000 years. One timer glitch beyond that would overflow a timestamp and fail the job.
+_LONGEST_S = 10**11
+
 
 def deduplicate(log: DataFrame) -> DataFrame:
     """The most complete row of each session, with the number of its ``copies``.
@@ -40,7 +43,7 @@ def overlapping_sessions(log: DataFrame) -> DataFrame:
         "src_order",
         "moving_s",
         f"{start} AS start_s",
-        f"{start} + ceil(moving_s) AS end_s",
+        f"{start} + ceil(least(moving_s, {_LONGEST_S})) AS end_s",
     )
     opens_block = "IF(start_s < busy_until, 0, 1)"
     swept = running(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paceline.functions.bodies import ID_ONLY
+from paceline.functions.bodies import CORE_FIELDS, ID_ONLY
 from paceline.operators.fetches import EDITABLE_FIELDS, audit_landed, fetched_sessions
 from paceline.operators.frames import summarise
 from paceline.operators.skew import ROWS_BEFORE, Total, running
@@ -77,7 +77,7 @@ def _changes(landed: DataFrame, rules: Rules) -> DataFrame:
     Each listing is sent to its own fetch and to the next one, where the two meet in an aggregate.
     Unchanged listings, nearly all of them, end there.
     """
-    audited = audit_landed(landed.drop("detail_list").dropDuplicates(["fetch_id"]), rules)
+    audited = audit_landed(landed.dropDuplicates(["fetch_id"]), rules, CORE_FIELDS)
     fetches = materialize(
         audited.selectExpr("athlete_id", "fetch_id", "fetched_at", "verdict", "records")
     ).where("verdict = 'ok'")

@@ -7,12 +7,12 @@ long the athlete's log is, so a fetch is kept as one row, with its sessions in `
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from paceline.functions import bodies
-from paceline.functions.bodies import HTTP_OK, ID_ONLY, SESSION_FIELDS
+from paceline.functions.bodies import ALL_FIELDS, HTTP_OK, ID_ONLY, SESSION_FIELDS
 from paceline.functions.sql import lookup, one_of
 from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import Total, running
@@ -23,8 +23,24 @@ AUDIT_COLUMNS = ("verdict", "pages_read", "n_records", "failed_page")
 # The fields of a session whose change counts as an edit.
 EDITABLE_FIELDS = ("started_at", "activity_name", "activity_type", "distance_km", "moving_s")
 
-
-def parse_pages(responses: DataFrame, fields: Mapping[str, str] = SESSION_FIELDS) -> DataFrame:
+# The column of the log that each listed field gives.
+_LOG_COLUMNS = {
+    "id": "record.id AS activity_id",
+    # The service writes local time with a Z after it.
+    "start_date_local": "try_cast(rtrim('Z', record.start_date_local) AS TIMESTAMP_NTZ) started_at",
+    "name": "record.name AS activity_name",
+    "type": "record.type AS activity_type",
+    "distance": "record.distance / 1000 AS distance_km",
+    "total_elevation_gain": "coalesce(record.total_elevation_gain, 0D) AS elevation_m",
+    "moving_time": "record.moving_time AS moving_s",
+    "average_speed": f"record.average_speed * {KMH_PER_MS} AS speed_kmh",
+    "average_heartrate": "record.average_heartrate AS heart_rate",
+    "average_watts": "record.average_watts AS watts",
+    "gear_id": "nullif(record.gear_id, '') AS gear_id",
+}
+
+
+def parse_pages(responses: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Each landed page's ``records``, and its ``outcome``.
 
     The outcome is ``rows``, ``end``, ``http_error``, ``api_error`` or ``bad_body``.
@@ -51,7 +67,7 @@ def walk_pages(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def audit_run(
-    responses: DataFrame, rules: Rules = DEFAULT_RULES, fields: Mapping[str, str] = SESSION_FIELDS
+    responses: DataFrame, rules: Rules = DEFAULT_RULES, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
     """One fetch per athlete from the pages of a refresh run, with its verdict and records.
 
@@ -67,7 +83,7 @@ def audit_run(
 
 
 def audit_landed(
-    landed: DataFrame, rules: Rules = DEFAULT_RULES, fields: Mapping[str, str] = SESSION_FIELDS
+    landed: DataFrame, rules: Rules = DEFAULT_RULES, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
     """Like :func:`audit_run` for rows that each hold a whole fetch in ``page_list``.
 
@@ -90,30 +106,16 @@ def fetched_sessions(
     """The records of audited fetches as log rows, in the log's units and with translated types.
 
     ``src_order`` counts through the pages of a fetch; a session listed twice stays twice.
-    ``keep`` names further columns of the fetch to repeat on its rows.
+    There is a column for each field that was parsed, and for the fetch's columns in ``keep``.
     """
     # With a plain explode Spark would infer a filter that parses the pages a second time.
     records = fetches.selectExpr(
         "athlete_id", *keep, "posexplode_outer(records) AS (position, record)"
     ).where("position IS NOT NULL")
-    flat = records.selectExpr(
-        "athlete_id",
-        *keep,
-        "position + 1L AS src_order",
-        "record.id AS activity_id",
-        # The service writes local time with a Z after it.
-        "try_cast(rtrim('Z', record.start_date_local) AS TIMESTAMP_NTZ) AS started_at",
-        "record.name AS activity_name",
-        "record.type AS activity_type",
-        "record.distance / 1000 AS distance_km",
-        "coalesce(record.total_elevation_gain, 0D) AS elevation_m",
-        "record.moving_time AS moving_s",
-        f"record.average_speed * {KMH_PER_MS} AS speed_kmh",
-        "record.average_heartrate AS heart_rate",
-        "record.average_watts AS watts",
-        "nullif(record.gear_id, '') AS gear_id",
-    )
-    return translate_types(flat, rules)
+    parsed = records.schema["record"].dataType.names
+    columns = (column for field, column in _LOG_COLUMNS.items() if field in parsed)
+    flat = records.selectExpr("athlete_id", *keep, "position + 1L AS src_order", *columns)
+    return translate_types(flat, rules) if "type" in parsed else flat
 
 
 def translate_types(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -148,12 +150,12 @@ def field_profile(responses: DataFrame) -> DataFrame:
     return derive(shares, is_used=one_of("field_name", SESSION_FIELDS))
 
 
-def _page_records(status: str, body: str, fields: Mapping[str, str]) -> str:
+def _page_records(status: str, body: str, fields: Sequence[str]) -> str:
     records = bodies.strict_json(body, bodies.listing_type(fields))
     return f"IF({status} = {HTTP_OK}, {records}, NULL)"
 
 
-def _walk(fetches: DataFrame, rules: Rules, fields: Mapping[str, str]) -> DataFrame:
+def _walk(fetches: DataFrame, rules: Rules, fields: Sequence[str]) -> DataFrame:
     """Take each fetch's sorted ``pages`` in turn, passing over any that is not the next one."""
     start = f"""named_struct(
         'verdict', string(NULL),

@@ -109,10 +109,11 @@ def _nearest_in_block(block: pd.DataFrame, suggestions: int) -> pd.DataFrame:
     products = matrix @ matrix.T
     cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(suggestions, len(ids) - 1)]
+    wanted = min(suggestions, len(ids) - 1)
+    nearest = np.argpartition(-cosines, wanted, axis=1)[:, :wanted]
     return pd.DataFrame(
         {
-            "athlete_id": np.repeat(ids, nearest.shape[1]),
+            "athlete_id": np.repeat(ids, wanted),
             "other_athlete_id": ids[nearest].ravel(),
             "similarity": np.take_along_axis(cosines, nearest, axis=1).ravel(),
         }

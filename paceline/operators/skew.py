@@ -21,6 +21,10 @@ from paceline.sources.scratch import materialize
 SLICE_ROWS = 50_000
 SLICE_ROWS_SETTING = "spark.paceline.sliceRows"
 
+# The most keys that are broadcast, about 100 MB of ids, and the session setting that changes it.
+BROADCAST_KEYS = 5_000_000
+BROADCAST_KEYS_SETTING = "spark.paceline.broadcastKeys"
+
 # Any group outside the largest 10,000 holds less than 0.01% of the rows, and a window handles it.
 _MOST_HOT_GROUPS = 10_000
 # Counting this many of a slice's rows gives its size to within about 3%.
@@ -63,6 +67,20 @@ def splittable_join(
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def filter_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
+    """Keep or drop the rows whose key occurs in ``other``, which should be a stored table.
+
+    The keys are counted at once. If they are few enough they are broadcast, and the rows are not
+    shuffled at all. Spark's own estimate goes by file sizes and would give up on that far sooner.
+    """
+    keys = other.selectExpr(*on).distinct()
+    if keys.count() <= int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS))):
+        return rows.join(F.broadcast(keys), list(on), how)
+    return splittable_join(rows, keys, on, how)
+
+
 class Total(NamedTuple):
     """An aggregate for :func:`running`, over the rows before a row or over its whole group."""
 

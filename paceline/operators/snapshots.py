@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from paceline.operators.fetches import EDITABLE_FIELDS
 from paceline.operators.frames import derive, first_per_key, summarise, where_computed
-from paceline.operators.skew import ROWS_BEFORE, running, salted_join, splittable_join
+from paceline.operators.skew import ROWS_BEFORE, filter_join, running, salted_join, splittable_join
 from paceline.sources.scratch import materialize
 from paceline.sources.tables import ACTIVITIES
 
@@ -20,8 +20,7 @@ _SAME_SESSION = """struct(
 
 def replace_athletes(log: DataFrame, new_rows: DataFrame, athletes: DataFrame) -> DataFrame:
     """The log with all rows of ``athletes`` exchanged for ``new_rows``."""
-    kept = splittable_join(log, athletes.select("athlete_id"), ["athlete_id"], "left_anti")
-    return kept.unionByName(new_rows)
+    return filter_join(log, athletes, ["athlete_id"], "left_anti").unionByName(new_rows)
 
 
 def snapshot_changes(log: DataFrame, fetched: DataFrame) -> DataFrame:

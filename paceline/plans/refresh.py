@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.functions.bodies import ID_AND_START
 from paceline.operators import calories, snapshots
 from paceline.operators.csv_records import read_records
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_run, fetched_sessions
@@ -116,7 +117,7 @@ def publish_calorie_backlog(
     spark: SparkSession, pages: str, log: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> Version:
     """Publish the sessions whose details a fetcher should ask for next."""
-    fetched = fetched_sessions(audit_run(PAGE_RESPONSES.read(spark, pages), rules), rules)
+    fetched = fetched_sessions(audit_run(PAGE_RESPONSES.read(spark, pages), rules, ID_AND_START))
     cache = calories.calorie_cache(ACTIVITIES.read_if_present(spark, log))
     with publish(spark, output) as draft:
         draft.replace(BACKLOG, calories.calorie_backlog(fetched, cache, rules))

@@ -13,9 +13,15 @@ from paceline.operators import cleaning, gear, habits, progress, records, streak
 from paceline.operators.frames import derive, summarise
 from paceline.plans.clean import load_csv_logs
 from paceline.rules import DEFAULT_RULES, RIDE, WALK, Rules
+from paceline.sources.scratch import materialize
 from paceline.sources.store import TableSource, Version, publish
 from paceline.sources.tables import ACTIVITIES
 
+_REPORTED_COLUMNS = [
+    *(name for name in ACTIVITIES.columns if name not in ("activity_id", "activity_type")),
+    "category",
+]
+
 # The first-place records on a career card, by sport and measure.
 _CAREER_RECORDS = {
     "longest_ride_km": (RIDE, "distance_km"),
@@ -31,11 +37,11 @@ def report_tables(
 ) -> dict[str, TableSource]:
     """How to compute each table of the report, by name.
 
-    Each scans just the few columns that it needs. That costs less than storing a cleaned copy
-    of the whole log for all of them to share.
+    The log is cleaned once and stored. That also brings each athlete's sessions together, so
+    that the aggregates of all twelve tables shrink them well before their shuffles.
     """
-    sessions = cleaning.classified_sessions(log, rules)
-    in_kmh = cleaning.normalize_speed(sessions, rules)
+    cleaned = materialize(cleaning.cleaned_sessions(log, rules).selectExpr(*_REPORTED_COLUMNS))
+    sessions = cleaning.add_calendar(cleaned, rules)
     return {
         "year_over_year": partial(totals.year_over_year, sessions, as_of),
         "category_summary": partial(totals.category_summary, sessions),
@@ -45,7 +51,7 @@ def report_tables(
         "weekday_hour_matrix": partial(habits.weekday_hour_matrix, sessions),
         "gear_usage": partial(gear.gear_usage, sessions),
         "gear_year_vs_lifetime": partial(gear.gear_year_vs_lifetime, sessions),
-        "personal_records": partial(records.personal_records, in_kmh),
+        "personal_records": partial(records.personal_records, sessions),
         "logbook": partial(records.logbook, sessions),
         "longest_streaks": partial(streaks.longest_streaks, sessions),
         "current_streaks": partial(streaks.current_streaks, sessions, as_of, rules),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.functions.bodies import ID_ONLY
+from paceline.functions.bodies import CORE_FIELDS, ID_AND_START, ID_ONLY
 from paceline.operators import calories, fetch_history, fetches, gear, snapshots
 from paceline.queries import inputs
 from paceline.sources.tables import (
@@ -40,14 +40,15 @@ def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_gear_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name behind each fetched session's gear id."""
     gear_names = GEAR_NAMES.load(spark, data_dir)
-    named = gear.resolve_gear_names(inputs.fetched(spark, data_dir), gear_names)
+    named = gear.resolve_gear_names(inputs.fetched(spark, data_dir, ["gear_id"]), gear_names)
     return named.selectExpr("athlete_id", "src_order", "gear_id", "is_known", "gear")
 
 
 def assign_gear_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched session's gear: from the athlete's periods, the default bikes or its id."""
     periods, gear_names = GEAR_PERIODS.load(spark, data_dir), GEAR_NAMES.load(spark, data_dir)
-    assigned = gear.assign_gear(inputs.fetched(spark, data_dir), periods, gear_names)
+    fetched = inputs.fetched(spark, data_dir, ["start_date_local", "type", "gear_id"])
+    assigned = gear.assign_gear(fetched, periods, gear_names)
     return assigned.selectExpr("athlete_id", "src_order", "gear", "origin", "period_id")
 
 
@@ -69,20 +70,21 @@ def calorie_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched session's calories, from the stored log or within the detail budget."""
     cache, details = inputs.known_calories(spark, data_dir), inputs.details(spark, data_dir)
-    enriched = calories.enrich_calories(inputs.fetched(spark, data_dir), cache, details)
+    fetched = inputs.fetched(spark, data_dir, ID_AND_START)
+    enriched = calories.enrich_calories(fetched, cache, details)
     return enriched.selectExpr("athlete_id", "src_order", "activity_id", "calories", "origin")
 
 
 def calorie_backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many refreshes each session waits for its calories, and which never get them."""
     cache, details = inputs.known_calories(spark, data_dir), inputs.details(spark, data_dir)
-    return calories.backfill_schedule(inputs.fetched(spark, data_dir), cache, details)
+    return calories.backfill_schedule(inputs.fetched(spark, data_dir, ID_AND_START), cache, details)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that a refresh would add, edit or remove."""
     log = ACTIVITIES.load(spark, data_dir)
-    return snapshots.snapshot_changes(log, inputs.fetched(spark, data_dir))
+    return snapshots.snapshot_changes(log, inputs.fetched(spark, data_dir, CORE_FIELDS))
 
 
 def athlete_sync_health(spark: SparkSession, data_dir: str) -> DataFrame:

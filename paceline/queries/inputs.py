@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.functions.bodies import ALL_FIELDS
 from paceline.operators import calories, cleaning, fetches
 from paceline.operators.frames import derive
 from paceline.sources.tables import ACTIVITIES, CSV_FILES, DETAIL_RESPONSES, PAGE_RESPONSES
@@ -29,9 +31,10 @@ def with_gear(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.classified_sessions(ACTIVITIES.load(spark, data_dir))
 
 
-def fetched(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetched(spark: SparkSession, data_dir: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The sessions that the sound fetches of the refresh run list."""
-    return fetches.fetched_sessions(fetches.audit_run(PAGE_RESPONSES.load(spark, data_dir)))
+    pages = PAGE_RESPONSES.load(spark, data_dir)
+    return fetches.fetched_sessions(fetches.audit_run(pages, fields=fields))
 
 
 def known_calories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paceline.operators.skew import filter_join
 from paceline.session import run_together
 from paceline.sources.filesystem import Location
 
+# Beyond this many upserts they are folded into one, so that a long-running stream stays fast.
+MOST_PATCHES = 32
+
 _MANIFESTS = "_versions"
 
 TableSource = DataFrame | Callable[[], DataFrame]
@@ -78,18 +82,22 @@ class Version:
         rows = self._scan(StructType.fromJson(entry.schema), entry.folders)
         if not entry.patches:
             return rows
-        layout = StructType.fromJson(entry.schema).add("_version", "long").add("_live", "boolean")
-        patches = self._scan(layout, entry.patches)
-        age = f"rank() OVER (PARTITION BY {', '.join(entry.key)} ORDER BY _version DESC)"
-        newest = patches.selectExpr("*", f"{age} AS _age").where("_age = 1 AND _live")
-        untouched = rows.join(patches.selectExpr(*entry.key), entry.key, "left_anti")
-        return newest.selectExpr(*rows.columns).unionByName(untouched)
+        patches = self._patches(entry)
+        newest = _newest(patches, entry.key) if len(entry.patches) > 1 else patches
+        patched = newest.where("_live").selectExpr(*rows.columns)
+        if not entry.folders:
+            return patched
+        return patched.unionByName(filter_join(rows, patches, entry.key, "left_anti"))
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise FileNotFoundError(f"no table {name!r} has been published in {self._root}")
         return self._entries[name]
 
+    def _patches(self, entry: _Entry) -> DataFrame:
+        layout = StructType.fromJson(entry.schema).add("_version", "long").add("_live", "boolean")
+        return self._scan(layout, entry.patches)
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(schema)
         return reader.parquet(*self._paths(folders)).selectExpr(*schema.names)
@@ -136,10 +144,13 @@ class Draft(Version):
         if cleared is not None:
             markers = cleared.selectExpr(*key, stamp, "false AS _live")
             patch = patch.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(name, patch)
         entry = self._entries.setdefault(name, _Entry(rows.schema.jsonValue()))
-        entry.patches.append(folder)
         entry.key = list(key)
+        if len(entry.patches) < MOST_PATCHES:
+            entry.patches.append(self._write(name, patch))
+        else:
+            folded = _newest(self._patches(entry).unionByName(patch), key)
+            entry.patches = [self._write(name, folded)]
 
     def add_folder(self, name: str, *, keep_earlier: bool = False) -> str:
         """An empty folder for files that are to be published with this version."""
@@ -160,6 +171,11 @@ class Draft(Version):
         return folder
 
 
+def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
+    return patches.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+
+
 def published(spark: SparkSession, output: str) -> Version:
     """The latest complete version in an output folder; it has no tables if there is none."""
     location = Location(spark, output)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paceline.functions.bodies import CORE_FIELDS
 from paceline.functions.periods import SECONDS_PER_HOUR
 from paceline.operators.cleaning import dated_sessions
 from paceline.operators.fetch_history import FETCH_POSITION
@@ -50,7 +51,7 @@ def new_activities(
 ) -> StreamingQuery:
     """Keep one row per session that ``log`` lacks, from the earliest sound fetch that lists it."""
     session = ["athlete_id", "activity_id"]
-    fetches = audit_landed(feed.read(spark, LANDED_FETCHES), rules)
+    fetches = audit_landed(feed.read(spark, LANDED_FETCHES), rules, CORE_FIELDS)
     listed = fetched_sessions(fetches, rules, keep=["fetch_id", "fetched_at"])
     known = ACTIVITIES.read(spark, log).selectExpr(*session).distinct()
     sighting = """struct(
@@ -93,7 +94,8 @@ def yearly_totals(
             ]
             run_together(spark, writes)
 
-    fetches = audit_landed(feed.read(spark, LANDED_FETCHES), rules)
+    summed = ["start_date_local", "distance", "moving_time", "total_elevation_gain"]
+    fetches = audit_landed(feed.read(spark, LANDED_FETCHES), rules, summed)
     return feed.publish_batches(fetches.selectExpr(*FETCH_COLUMNS, "verdict", "records"), write)
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from paceline.operators.skew import SLICE_ROWS_SETTING
+from paceline.operators.skew import BROADCAST_KEYS_SETTING, SLICE_ROWS_SETTING
 from paceline.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -41,6 +41,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small data as large: any five rows are hot, nothing is broadcast."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "4")
+    session.conf.set(BROADCAST_KEYS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")

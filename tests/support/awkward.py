@@ -37,7 +37,8 @@ _ANCHORS = [
 _NAMES = [None, "", " ", "Rondje", "Favorite", "TRAINING", 'a,"b"\r\nc\\', "café 朝 <b>", "100%"]
 _TYPES = [None, "", "Wandelen", "Wandelen", "Fietsrit", "Fietsrit", "Hardlopen", " TENNIS "]
 _SERVICE_TYPES = ["Walk", "Ride", "VirtualRide", "Run", "ride", ""]
-_GEAR = [None, "", "nan", " nan", "None", "\u00a0Mos\t", "Mos", "mos", "MERIDA proracer", "Proracer"]
+_GEAR = [None, "", "nan", " nan", "None", "\u00a0Mos\t", "mos", "MERIDA proracer", "Proracer"]
+_GEAR += ["Mos"] * 3
 _AMOUNTS = [None, 0.0, -2.5, 0.25, 2.5, 120.5, 250.0, 1250.0]
 _SECONDS = [None, 0.0, -60.0, 59.5, 1800.0, 3600.0, 90000.0]
 _NUMBER_TEXTS = [None, "", " 4,5\t", "1.234,5", "1e2", "1e999", "NaN", "5d", "-", ".5", "3600", "0"]

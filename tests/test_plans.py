@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from paceline.operators.skew import BROADCAST_KEYS_SETTING
 from paceline.queries import ingest, insights, preparation, reports
 from tests.support.catalog import QUERIES
 from tests.support.plans import final_plan, plan
@@ -19,6 +20,7 @@ def query(spark, data_root):
     """Queries as they are planned when no table is small enough to broadcast."""
     large = spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set(BROADCAST_KEYS_SETTING, "0")
     return lambda name: QUERIES[name](large, str(data_root / "sf0.001"))
 
 

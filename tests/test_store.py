@@ -40,7 +40,11 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, output):
     assert stored(spark, output) == [(2, "a")]
 
 
-def test_upserts_replace_whole_keys_and_compaction_changes_nothing(spark, output):
+@pytest.mark.parametrize("most_patches", [1, 2])
+def test_upserts_replace_whole_keys_however_they_are_folded(
+    spark, output, monkeypatch, most_patches
+):
+    monkeypatch.setattr("paceline.sources.store.MOST_PATCHES", most_patches)
     with publish(spark, output) as draft:
         draft.replace("t", pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     with publish(spark, output) as draft:
@@ -50,6 +54,7 @@ def test_upserts_replace_whole_keys_and_compaction_changes_nothing(spark, output
         draft.upsert("t", pairs(spark, (4, "h"), (4, "i")), ["key"], cleared)
     wanted = [(1, "e"), (2, "c"), (4, "h"), (4, "i")]
     assert stored(spark, output) == wanted
+    assert len(published(spark, output).folders("t")) == 1 + most_patches
     assert len(compact(spark, output).folders("t")) == 1
     assert stored(spark, output) == wanted
 
