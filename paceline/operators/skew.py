@@ -29,31 +29,28 @@ BROADCAST_KEYS_SETTING = "spark.paceline.broadcastKeys"
 _MOST_HOT_GROUPS = 10_000
 # Counting this many of a slice's rows gives its size to within about 3%.
 _ROWS_TO_SEE = 1000
+_STRETCH = ["athlete_id", "_salt"]
 
 
-def salted_join(
-    log: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join log rows to a lookup on ``athlete_id`` and maybe more, spreading long logs over tasks.
+def salted_join(log: DataFrame, per_athlete: DataFrame) -> DataFrame:
+    """Left-join log rows to a table with a row per athlete, spreading long logs over tasks.
 
     The salt is the stretch of the log that a row lies in. ``src_order`` is unique per athlete, so
     a stretch has a fixed maximum size, and lookup rows are only repeated for long logs.
     """
     salted = _with_salt(log)
-    stretches = salted.selectExpr(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(stretches, [*on, "_salt"], how).drop("_salt")
+    stretches = salted.selectExpr(*_STRETCH).distinct().join(per_athlete, "athlete_id")
+    return salted.join(stretches, _STRETCH, "left").drop("_salt")
 
 
 def with_athlete_sums(log: DataFrame, **values: str) -> DataFrame:
     """Give every log row sums over all rows of its athlete, salted like :func:`salted_join`."""
-    keys = ["athlete_id", "_salt"]
     salted = _with_salt(log)
-    stretches = summarise(salted, keys, **{name: f"sum({sql})" for name, sql in values.items()})
-    totals = derive(
-        stretches, **{name: f"sum({name}) OVER (PARTITION BY athlete_id)" for name in values}
-    )
+    per_stretch = {name: f"sum({sql})" for name, sql in values.items()}
+    per_athlete = {name: f"sum({name}) OVER (PARTITION BY athlete_id)" for name in values}
+    totals = derive(summarise(salted, _STRETCH, **per_stretch), **per_athlete)
     # Hashing the totals per partition spares the much wider log a sort.
-    return salted.join(totals.hint("shuffle_hash"), keys, "left").drop("_salt")
+    return salted.join(totals.hint("shuffle_hash"), _STRETCH, "left").drop("_salt")
 
 
 def splittable_join(

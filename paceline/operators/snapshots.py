@@ -139,5 +139,5 @@ def number_inserts(matched: DataFrame, log: DataFrame) -> DataFrame:
 
 def _with_last_position(rows: DataFrame, log: DataFrame) -> DataFrame:
     last = summarise(log, ["athlete_id"], last_position="max(src_order)")
-    joined = salted_join(rows, last, ["athlete_id"], "left")
+    joined = salted_join(rows, last)
     return derive(joined, last_position="coalesce(last_position, 0)")

@@ -19,6 +19,9 @@ CATEGORIES = (RIDE, PADEL, WALK, OTHER)
 
 KMH_PER_MS = 3.6
 
+# A fetch is held in one row and handled by one task, so the cap cannot be lifted altogether.
+LARGEST_HISTORY_CAP = 50_000
+
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -121,7 +124,7 @@ class Rules:
 
     def __post_init__(self) -> None:
         valid = {
-            "history_cap": self.history_cap >= 1,
+            "history_cap": 1 <= self.history_cap <= LARGEST_HISTORY_CAP,
             "detail_budget": self.detail_budget >= 0,
             "unknown_month": self.unknown_month in (None, *range(1, 13)),
             "speed_unit": self.speed_unit in ("auto", "kmh", "ms"),

@@ -200,6 +200,8 @@ def has_data(spark: SparkSession, location: str | None) -> bool:
 def publish(spark: SparkSession, output: str) -> Iterator[Draft]:
     """Write the next version of an output folder; readers see it once the block has succeeded."""
     location = Location(spark, output)
+    if location.has_files() and not is_job_output(spark, output):
+        raise FileExistsError(f"{output} holds other files, which publishing there would hide")
     location.make_folder(_MANIFESTS)
     draft = Draft(spark, location.uri, location.read_last(f"{_MANIFESTS}/*.json"))
     yield draft

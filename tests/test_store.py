@@ -67,6 +67,13 @@ def test_the_slower_of_two_writers_fails(spark, output):
     assert stored(spark, output) == [(1, "quick")]
 
 
+def test_a_folder_with_other_files_is_not_published_into(spark, output):
+    pairs(spark, (1, "a")).write.parquet(output)
+    with pytest.raises(FileExistsError), publish(spark, output):
+        pass
+    assert spark.read.parquet(output).count() == 1
+
+
 def test_an_unpublished_table_is_reported_by_name(spark, output):
     with pytest.raises(FileNotFoundError, match="no table 't'"):
         stored(spark, output)
