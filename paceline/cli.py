@@ -12,6 +12,7 @@ from typing import Any, get_type_hints
 from pyspark.sql.streaming import StreamingQuery
 
 from paceline.plans import clean, pages, refresh, report, scheduled, upkeep
+from paceline.queries.catalog import QUERIES, publish_query
 from paceline.rules import Rules
 from paceline.session import build_session
 from paceline.sources import store
@@ -36,6 +37,7 @@ JOBS: dict[str, Callable[..., store.Version | StreamingQuery]] = {
     "dedupe": upkeep.dedupe_activities,
     "history": upkeep.publish_activity_versions,
     "summaries": upkeep.publish_daily_summaries,
+    "query": publish_query,
     "compact": store.compact,
     "stream-refresh": refresh_stream,
     "stream-audit": fetches.audit_fetches,
@@ -49,6 +51,32 @@ JOBS: dict[str, Callable[..., store.Version | StreamingQuery]] = {
     "stream-details": responses.pair_details,
 }
 
+_HELP = {
+    "as_of": "the day that the report treats as today",
+    "data_dir": "a folder that holds the inputs as <table>.parquet",
+    "details": "the landed detail responses",
+    "files_per_batch": "the most landed files to take into one batch",
+    "gear_names": "the table of gear ids and their names",
+    "gear_periods": "the table of which gear athletes used when",
+    "imports": "the text records of older exports",
+    "interval": "look for new files this often, such as '5 minutes'; else stop once caught up",
+    "landing": "the folder in which Parquet files arrive",
+    "length": "the length of a window, such as '15 minutes'",
+    "log": "the stored log: Parquet files or the output folder of a job",
+    "logs": "folders or tables of CSV logs; for each athlete the last one counts",
+    "name": f"one of {', '.join(sorted(QUERIES))}",
+    "output": "the folder to publish in",
+    "pages": "the landed listing pages",
+    "previous": "the log to start from; it may be absent, or the output folder itself",
+    "progress": "the folder for the stream's offsets and state",
+    "report": "the output folder of the report",
+    "rows_per_sheet": "the rows after which a list continues on a further sheet",
+    "rules": "settings that differ from the default rules",
+    "slide": "the time between the starts of two windows",
+    "snapshot": "the output folder of the stored log, which is refreshed in place",
+    "start": "the log to begin from on the first run",
+}
+
 
 def _rules_file(path: str) -> Rules:
     try:
@@ -69,7 +97,7 @@ _OPTION_SETTINGS: dict[Any, dict[str, Any]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print where its tables lie. A failure ends with a non-zero exit status."""
+    """Run one job and list what it published. A failure ends with a non-zero exit status."""
     options = build_parser().parse_args(argv)
     job = JOBS[options.job]
     result = job(build_session(options.master), **_arguments(job, options))
@@ -77,7 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.awaitTermination()
         return
     for name in result:
-        print(name, *result.folders(name), sep="\t")
+        size = f"{result.read(name).count()} rows" if result.is_parquet(name) else "files"
+        print(name, size, *result.folders(name), sep="\t")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -107,6 +136,7 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable[..., Any]) ->
             f"--{parameter.name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
             default=parameter.default,
+            help=_HELP[parameter.name],
             **_OPTION_SETTINGS.get(kind, {}),
         )
 

@@ -1,5 +1,7 @@
 """Scalar rules, written with Spark's built-in functions.
 
 Each function takes and returns Spark SQL expression text. The results nest in one another and go
-straight into ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``.
+straight into ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. A whole rule thus reaches
+the JVM in one call, where a tree of ``Column`` objects takes a dozen calls for every node. Values
+from outside only ever enter through :func:`paceline.functions.sql.literal`.
 """

@@ -38,6 +38,8 @@ def assign_gear(
     Where periods overlap the one that began last wins, then the highest ``period_id``.
     """
     moment = ["athlete_id", "activity_type", "started_at"]
+    # A period meets at most one capped fetch, so the work is linear in the number of periods.
+    # An inner join lets Spark split either side, and its matches are reduced before any shuffle.
     covering = (
         fetched.selectExpr(*moment)
         .join(periods, ["athlete_id", "activity_type"])

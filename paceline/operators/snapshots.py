@@ -39,8 +39,8 @@ def snapshot_changes(log: DataFrame, fetched: DataFrame) -> DataFrame:
             differs = f"coalesce(abs(old.{field} - new.{field}) > {_NUMBER_TOLERANCE}, {differs})"
         return f"IF({differs}, '{field}', NULL)"
 
-    athletes = fetched.where("src_order = 1").select("athlete_id")
-    stored = splittable_join(log, athletes, ["athlete_id"], "left_semi")
+    fetched = materialize(fetched)
+    stored = filter_join(log, fetched, ["athlete_id"], "left_semi")
     changed = f"concat_ws(',', {', '.join(map(name_if_changed, EDITABLE_FIELDS))})"
     compared = by_id(stored, "old").join(by_id(fetched, "new"), _SESSION_ID, "full")
     return compared.selectExpr(

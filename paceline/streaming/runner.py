@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,8 @@ from paceline.sources.store import Draft, publish, published
 from paceline.sources.tables import Table
 
 _QUERY_ID = "sql.streaming.queryId"
+# PySpark sets up its callbacks on first use, and two streams that start together would race.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,9 @@ class Feed:
                 draft.marks[mark] = batch_id
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(publish_batch).trigger(**pace)
-        return writer.option("checkpointLocation", self.progress).start()
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.progress)
+        with _STARTING:
+            return writer.foreachBatch(publish_batch).trigger(**pace).start()
 
     def keep_current(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> StreamingQuery:
         """Start the stream, upserting the rows that each batch changes in a running aggregate."""

@@ -31,7 +31,16 @@ def test_a_job_runs_with_the_rules_from_a_file(spark, log, tmp_path, capsys):
     cli.main(["clean", "--log", log, "--output", output, "--rules", str(rules)])
     cleaned = published(spark, output).read(SESSIONS)
     assert values(cleaned, "category", "gear", "speed_kmh") == [("Water", "Bril", 2)]
-    assert capsys.readouterr().out.startswith(f"{SESSIONS}\t")
+    assert capsys.readouterr().out.startswith(f"{SESSIONS}\t1 rows\t")
+
+
+def test_any_query_can_be_published(spark, log, tmp_path):
+    locations = ["--data-dir", str(tmp_path), "--output", str(tmp_path / "out")]
+    cli.main(["query", "--name", "yearly_totals", *locations])
+    totals = published(spark, locations[-1]).read("yearly_totals")
+    assert values(totals, "year", "sessions", by="year") == [(2024, 1)]
+    with pytest.raises(ValueError, match="no query named 'totals'"):
+        cli.main(["query", "--name", "totals", *locations])
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, log, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from paceline.operators import calories, fetches
 from paceline.operators.fetch_history import activity_versions, sync_health
-from paceline.operators.gear import assign_gear
+from paceline.operators.gear import assign_gear, audit_periods
 from paceline.rules import Rules
 from paceline.sources.tables import (
     DETAIL_RESPONSES,
@@ -107,6 +107,22 @@ def test_gear_comes_from_periods_then_defaults_then_ids(spark):
     ]
 
 
+def test_faulty_gear_periods_are_named(spark):
+    years = [(None, 2020), (2020, 2022), (2021, 2021), (2021, 2023), (2024, None), (2025, 2026)]
+    periods = [
+        {
+            "period_id": period_id,
+            "activity_type": "Fietsrit",
+            "valid_from": since and at(f"{since}-01-01"),
+            "valid_to": until and at(f"{until}-01-01"),
+        }
+        for period_id, (since, until) in enumerate(years)
+    ]
+    audit = audit_periods(frame(spark, GEAR_PERIODS, periods))
+    problems = values(audit, "period_id", "problem", by="period_id")
+    assert problems == [(2, "empty"), (3, "overlaps"), (4, "after_gap"), (5, "overlaps")]
+
+
 def test_the_cache_keeps_the_last_positive_value_of_a_start_time(spark):
     log = log_of(spark, *(session(calories=kcal) for kcal in (100, 200, 0)))
     assert values(calories.calorie_cache(log), "calories", "n_rows", by="started_at") == [(200, 2)]

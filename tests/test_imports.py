@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 from random import Random
 
 from paceline.operators import imports
+from paceline.operators.snapshots import date_from_log
 from paceline.rules import Rules
 from paceline.sources.tables import IMPORT_ROWS
-from tests.support.rows import at, frame, imports_of, values
+from tests.support.rows import at, frame, imports_of, log_of, session, values
 
 
 def test_each_date_form_is_recognised(spark):
@@ -103,3 +104,11 @@ def test_rescue_invents_nothing_and_leaves_parsed_dates_alone(spark):
     texts = imports_of(spark, "date_text", [*hopeless, "2024-03-05", " ", None])
     rescued = imports.rescue_dates(texts)
     assert values(rescued, "date_text", "started_at") == [(text, None) for text in hopeless]
+
+
+def test_the_log_dates_an_import_only_if_the_match_is_unambiguous(spark):
+    stored = [("2024-01-01", 600), ("2024-01-01", 600), ("2024-02-01", 900), ("2024-03-01", 900)]
+    log = log_of(spark, *(session(day, moving_s=seconds) for day, seconds in stored))
+    rows = [{"activity_type": "Wandelen", "moving_text": text} for text in ("600", "900", "1200")]
+    typed = imports.type_imports(frame(spark, IMPORT_ROWS, rows))
+    assert values(date_from_log(typed, log), "src_order", "started_at") == [(1, at("2024-01-01"))]

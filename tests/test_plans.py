@@ -8,7 +8,7 @@ import pytest
 
 from paceline.operators.skew import BROADCAST_KEYS_SETTING
 from paceline.queries import ingest, insights, preparation, reports
-from tests.support.catalog import QUERIES
+from paceline.queries.catalog import QUERIES
 from tests.support.plans import final_plan, plan
 
 _MODULES = [module.__name__ for module in (ingest, insights, preparation, reports)]
@@ -62,6 +62,6 @@ def test_records_are_limited_before_the_shuffle(query):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(query("personal_records")))
 
 
-@pytest.mark.parametrize("name", ["fetched_activities", "assign_gear_by_date", "snapshot_changes"])
+@pytest.mark.parametrize("name", ["fetched_activities", "assign_gear_by_date", "enrich_calories"])
 def test_pages_are_parsed_once(query, name):
     assert len(re.findall(r"from_json\(StructField\(body,ArrayType", final_plan(query(name)))) == 1

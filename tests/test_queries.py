@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from paceline.queries.catalog import QUERIES
 from paceline.queries.expected import has_expected_sql
+from tests.support.ahead import computed_ahead
 from tests.support.awkward import awkward_tables
-from tests.support.catalog import QUERIES
 from tests.support.compare import assert_same_table, expected
 from tests.support.rows import land
 
@@ -30,18 +30,11 @@ def folders(spark, data_root, tmp_path_factory) -> dict[str, Path]:
 
 @pytest.fixture(scope="module")
 def result(request, spark, strained_spark, folders) -> Iterator[Callable[[str, str], pa.Table]]:
-    """Results of the selected cases. Tiny queries mostly wait, so several run at a time."""
-
     def compute(tables: str, name: str) -> pa.Table:
         session = strained_spark if tables == "awkward" else spark
         return QUERIES[name](session, str(folders[tables])).toArrow()
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    futures = {case: pool.submit(compute, *case) for case in cases}
-    yield lambda *case: futures[case].result()
-    pool.shutdown(cancel_futures=True)
+    yield from computed_ahead(request, compute, "tables", "name")
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

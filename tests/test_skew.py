@@ -12,7 +12,7 @@ from paceline.operators.frames import summarise
 from paceline.operators.graphs import connected_components
 from paceline.operators.outliers import speed_outliers
 from paceline.operators.partners import training_groups
-from paceline.operators.skew import ROWS_BEFORE, Total, running, splittable_join
+from paceline.operators.skew import ROWS_BEFORE, Total, filter_join, running, splittable_join
 from paceline.sources.tables import ACTIVITIES
 from tests.support.compare import assert_same_table, expected
 from tests.support.plans import final_plan
@@ -59,6 +59,13 @@ def test_spark_can_split_a_hot_key_in_a_join_with_an_aggregate(spark):
     assert "skew=true" in final_plan(splittable_join(rows, sizes, ["key"]))
 
 
+def test_keys_are_broadcast_only_up_to_the_limit(spark, strained_spark):
+    for engine, is_broadcast in [(spark, True), (strained_spark, False)]:
+        kept = filter_join(engine.range(5), engine.range(3), ["id"], "left_anti")
+        assert values(kept, "id", by="id") == [3, 4]
+        assert ("Broadcast" in final_plan(kept)) == is_broadcast
+
+
 def test_long_chains_end_up_in_one_component(strained_spark):
     nodes = list(range(80))
     Random(0).shuffle(nodes)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from random import Random
+from typing import NamedTuple
 
 import pytest
 
@@ -20,10 +22,12 @@ from paceline.sources.tables import (
     IMPORT_ROWS,
     LANDED_FETCHES,
     PAGE_RESPONSES,
+    Table,
 )
 from paceline.streaming import fetches, responses, sessions
 from paceline.streaming.refresh import refresh_stream
 from paceline.streaming.runner import Feed
+from tests.support.ahead import computed_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, expected
 from tests.support.rows import arrow, detail, fetch_pages, land, landed, listed, session, values
@@ -59,59 +63,59 @@ def deliver_in_pieces(spark, folder: Path, streamed, start) -> Version:
     return published(spark, feed.output)
 
 
-@pytest.mark.parametrize(
-    ("statement", "job", "inputs", "streamed", "table"),
-    [
-        ("stream_weekly_totals", sessions.weekly_totals, [ACTIVITIES], 1, sessions.WEEKLY_TOTALS),
-        ("stream_streaks", sessions.daily_streaks, [ACTIVITIES], 1, sessions.DAILY_STREAKS),
-        (
-            "stream_personal_records",
-            sessions.all_time_records,
-            [ACTIVITIES],
-            1,
-            sessions.ALL_TIME_RECORDS,
-        ),
-        ("landed_sessions", fetches.audit_fetches, [LANDED_FETCHES], 1, fetches.RECORDS),
-        (
-            "stream_new_activities",
-            fetches.new_activities,
-            [LANDED_FETCHES, ACTIVITIES],
-            1,
-            fetches.NEW_ACTIVITIES,
-        ),
-        (
-            "stream_report_upkeep",
-            fetches.yearly_totals,
-            [LANDED_FETCHES, ACTIVITIES],
-            1,
-            fetches.YEARLY_TOTALS,
-        ),
-        (
-            "stream_rate_limit_windows",
-            responses.rate_limit_windows,
-            [DETAIL_RESPONSES],
-            1,
-            responses.CALL_WINDOWS,
-        ),
-        (
-            "stream_detail_join",
-            responses.pair_details,
-            [PAGE_RESPONSES, DETAIL_RESPONSES],
-            2,
-            responses.DETAIL_PAIRS,
-        ),
-    ],
-)
-def test_a_disturbed_stream_ends_with_the_batch_result(
-    spark, tmp_path, statement, job, inputs, streamed, table
-):
-    further = [source.path_in(str(tmp_path)) for source in inputs[1:]]
-    output = deliver_in_pieces(
-        spark, tmp_path, inputs[:streamed], lambda feed: job(spark, feed, *further)
-    )
-    wanted = expected(tmp_path, statement)
+class Case(NamedTuple):
+    """A job, the table that it keeps, and the tables that it reads as streams and as fixed."""
+
+    job: Callable
+    table: str
+    streamed: list[Table]
+    fixed: Sequence[Table] = ()
+
+
+# By the name of the SQL statement that gives the final table.
+CASES = {
+    "stream_weekly_totals": Case(sessions.weekly_totals, sessions.WEEKLY_TOTALS, [ACTIVITIES]),
+    "stream_streaks": Case(sessions.daily_streaks, sessions.DAILY_STREAKS, [ACTIVITIES]),
+    "stream_personal_records": Case(
+        sessions.all_time_records, sessions.ALL_TIME_RECORDS, [ACTIVITIES]
+    ),
+    "landed_sessions": Case(fetches.audit_fetches, fetches.RECORDS, [LANDED_FETCHES]),
+    "stream_new_activities": Case(
+        fetches.new_activities, fetches.NEW_ACTIVITIES, [LANDED_FETCHES], [ACTIVITIES]
+    ),
+    "stream_report_upkeep": Case(
+        fetches.yearly_totals, fetches.YEARLY_TOTALS, [LANDED_FETCHES], [ACTIVITIES]
+    ),
+    "stream_rate_limit_windows": Case(
+        responses.rate_limit_windows, responses.CALL_WINDOWS, [DETAIL_RESPONSES]
+    ),
+    "stream_detail_join": Case(
+        responses.pair_details, responses.DETAIL_PAIRS, [PAGE_RESPONSES, DETAIL_RESPONSES]
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def disturbed(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(statement: str) -> tuple[Path, Version]:
+        case, folder = CASES[statement], root / statement
+        _, *further = (table.path_in(str(folder)) for table in (*case.streamed, *case.fixed))
+        return folder, deliver_in_pieces(
+            spark, folder, case.streamed, lambda feed: case.job(spark, feed, *further)
+        )
+
+    yield from computed_ahead(request, run, "statement")
+
+
+@pytest.mark.parametrize("statement", CASES)
+def test_a_disturbed_stream_ends_with_the_batch_result(disturbed, statement):
+    folder, output = disturbed(statement)
+    wanted = expected(folder, statement)
     assert wanted.num_rows > 0
-    assert_same_table(output.read(table).select(wanted.column_names).toArrow(), wanted)
+    final = output.read(CASES[statement].table).select(wanted.column_names)
+    assert_same_table(final.toArrow(), wanted)
 
 
 def test_each_import_row_lands_in_exactly_one_output(spark, tmp_path):
