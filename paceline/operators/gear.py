@@ -135,15 +135,17 @@ def gear_year_vs_lifetime(sessions: DataFrame) -> DataFrame:
 
 def gear_milestones(sessions: DataFrame, every_km: int = MILESTONE_KM) -> DataFrame:
     """The sessions in which a piece of gear passed a further multiple of ``every_km``."""
+    # A long sum of doubles drifts far enough to put a milestone on the wrong session.
+    exact_km = "try_cast(distance_km AS DECIMAL(26, 12)) AS distance_km"
     used = _with_gear(sessions.where("distance_km > 0")).selectExpr(
-        "athlete_id", "gear", "started_at", "src_order", "distance_km"
+        "athlete_id", "gear", "started_at", "src_order", exact_km
     )
     earlier = {"km_before": Total("sum", "distance_km"), "sessions_before": ROWS_BEFORE}
     in_time = ["started_at", "src_order"]
     counted = running(materialize(used), ["athlete_id", "gear"], in_time, earlier)
 
     def milestone(km: str) -> str:
-        return f"floor(round({km}, 6) / {every_km}) * {every_km}"
+        return f"(round({km}, 6) DIV {every_km}) * {every_km}"
 
     odometer = "km_before + distance_km"
     return counted.where(f"{milestone(odometer)} > {milestone('km_before')}").selectExpr(
@@ -152,7 +154,7 @@ def gear_milestones(sessions: DataFrame, every_km: int = MILESTONE_KM) -> DataFr
         "gear",
         "started_at",
         f"{milestone(odometer)} AS milestone_km",
-        f"round({odometer}, 6) AS odometer_km",
+        f"double(round({odometer}, 6)) AS odometer_km",
         "sessions_before + 1 AS sessions_so_far",
     )
 

@@ -95,6 +95,18 @@ def test_one_session_can_pass_several_milestones(spark):
     assert values(milestones, "milestone_km", "sessions_so_far") == [(500, 2), (1500, 3)]
 
 
+def test_a_long_odometer_does_not_drift(spark):
+    sessions = spark.range(1, 625_001).selectExpr(
+        "1 AS athlete_id",
+        "id AS src_order",
+        "TIMESTAMP_NTZ '2024-06-05 07:30:00' AS started_at",
+        "'Mos' AS gear",
+        "40.2632D AS distance_km",
+    )
+    last = values(gear.gear_milestones(sessions), "sessions_so_far", "odometer_km")[-1]
+    assert last == (625_000, 25_164_500)
+
+
 def test_the_earliest_of_equal_streaks_is_the_record(spark):
     sessions = active_on(spark, "2023-12-31", "2024-01-01", "2024-03-05", "2024-03-06")
     longest = values(streaks.longest_streaks(sessions), "run_length", "label", by="grain")
