@@ -67,7 +67,7 @@ def splittable_join(
 def filter_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]
 ) -> DataFrame:
-    """Keep or drop the rows whose key occurs in ``other``, which should be a stored table.
+    """Keep or drop the rows whose key occurs in ``other``, which should be cheap to read.
 
     The keys are counted at once. If they are few enough they are broadcast, and the rows are not
     shuffled at all. Spark's own estimate goes by file sizes and would give up on that far sooner.

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators.cleaning import dated_sessions
-from paceline.operators.skew import filter_join
 from paceline.operators.totals import year_over_year
 from paceline.plans.refresh import ACCEPTED, Run, refresh_snapshot
 from paceline.rules import DEFAULT_RULES, Rules
@@ -54,7 +53,7 @@ def refresh_and_report(
         return publish_year_over_year(spark, snapshot, report, as_of, rules)
 
     athletes = stored.read(ACCEPTED).select("athlete_id")
-    refreshed = filter_join(stored.read(ACTIVITIES.name), athletes, ["athlete_id"], "left_semi")
+    refreshed = stored.read(ACTIVITIES.name, only=athletes)
     with publish(spark, report) as draft:
         comparison = _comparison(refreshed, as_of, rules)
         draft.upsert(YEAR_OVER_YEAR, comparison, ["athlete_id"], cleared=athletes)

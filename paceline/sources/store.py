@@ -76,18 +76,25 @@ class Version:
         """Whether this is a table, and not a set of files such as CSV logs."""
         return self._entry(name).schema is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or ``only`` those with these values in some key columns.
+
+        They are picked at the scan, so that merging upserts does not shuffle all the others.
+        """
+
+        def picked(scan: DataFrame) -> DataFrame:
+            return scan if only is None else filter_join(scan, only, only.columns, "left_semi")
+
         entry = self._entry(name)
         rows = self._scan(StructType.fromJson(entry.schema), entry.folders)
         if not entry.patches:
-            return rows
-        patches = self._patches(entry)
+            return picked(rows)
+        patches = picked(self._patches(entry))
         newest = _newest(patches, entry.key) if len(entry.patches) > 1 else patches
         patched = newest.where("_live").selectExpr(*rows.columns)
         if not entry.folders:
             return patched
-        return patched.unionByName(filter_join(rows, patches, entry.key, "left_anti"))
+        return patched.unionByName(filter_join(picked(rows), patches, entry.key, "left_anti"))
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:

@@ -12,7 +12,8 @@ from paceline.functions.periods import SECONDS_PER_HOUR
 from paceline.operators.cleaning import dated_sessions
 from paceline.operators.fetch_history import FETCH_POSITION
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_landed, fetched_sessions
-from paceline.operators.frames import derive, summarise
+from paceline.operators.frames import derive, first_per_key, summarise
+from paceline.operators.skew import filter_join
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.store import Draft, publish, published
@@ -51,22 +52,31 @@ def new_activities(
 ) -> StreamingQuery:
     """Keep one row per session that ``log`` lacks, from the earliest sound fetch that lists it."""
     session = ["athlete_id", "activity_id"]
+    stored = ACTIVITIES.read(spark, log).selectExpr(*session)
+
+    def write(listed: DataFrame, draft: Draft) -> None:
+        with cached(first_per_key(listed, session, f"struct({FETCH_POSITION}, src_order)")) as seen:
+            known = filter_join(stored, seen, ["athlete_id"], "left_semi").distinct()
+            new = seen.join(known, session, "left_anti")
+            if NEW_ACTIVITIES in draft:
+                fed = draft.read(NEW_ACTIVITIES, only=seen.select("athlete_id")).selectExpr(
+                    *session, "struct(first_seen_at AS fetched_at, fetch_id) AS fed_from"
+                )
+                is_earliest = f"fed_from IS NULL OR {FETCH_POSITION} < fed_from"
+                new = new.join(fed, session, "left").where(is_earliest)
+            entries = new.selectExpr(
+                *session,
+                "fetch_id",
+                "fetched_at AS first_seen_at",
+                "started_at",
+                "activity_type",
+                "distance_km",
+                "datediff(date(fetched_at), date(started_at)) AS days_late",
+            )
+            draft.upsert(NEW_ACTIVITIES, entries, session)
+
     fetches = audit_landed(feed.read(spark, LANDED_FETCHES), rules, CORE_FIELDS)
-    listed = fetched_sessions(fetches, rules, keep=["fetch_id", "fetched_at"])
-    known = ACTIVITIES.read(spark, log).selectExpr(*session).distinct()
-    sighting = """struct(
-        fetch_id,
-        fetched_at AS first_seen_at,
-        started_at,
-        activity_type,
-        distance_km,
-        datediff(date(fetched_at), date(started_at)) AS days_late)"""
-    earliest = summarise(
-        listed.join(known, session, "left_anti"),
-        session,
-        sighting=f"min_by({sighting}, struct({FETCH_POSITION}, src_order))",
-    )
-    return feed.keep_current(earliest.selectExpr(*session, "sighting.*"), NEW_ACTIVITIES, session)
+    return feed.publish_batches(fetched_sessions(fetches, rules, ["fetch_id", "fetched_at"]), write)
 
 
 def yearly_totals(
@@ -115,7 +125,7 @@ def _newer_than_used(sound: DataFrame, draft: Draft) -> DataFrame:
     """Each athlete's latest fetch in this batch, unless a later one has been used before."""
     candidates = sound.selectExpr(*FETCH_COLUMNS, "false AS is_used")
     if FETCHES_USED in draft:
-        used = draft.read(FETCHES_USED).join(candidates, "athlete_id", "left_semi")
+        used = draft.read(FETCHES_USED, only=sound.select("athlete_id"))
         candidates = candidates.unionByName(derive(used, is_used="true"))
     latest = summarise(
         candidates, ["athlete_id"], latest="max(struct(fetched_at, fetch_id, is_used))"

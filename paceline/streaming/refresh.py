@@ -44,23 +44,21 @@ def refresh_stream(
         return ACTIVITIES.conform(assign_gear(sessions, periods, names, rules))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        with cached(audit_landed(_unseen(batch, draft), rules)) as fetches:
-            fetched = fetched_sessions(fetches, rules, keep=["fetch_id", "fetched_at"])
-            entries = calorie_ledger.new_entries(
-                fetched, landed_details(fetches), draft.read(STARTING_CALORIES)
-            )
-            ledger = draft.read(LEDGER) if LEDGER in draft else None
-            with cached(calorie_ledger.replay(entries, ledger, rules.detail_budget)) as replayed:
-                latest = _latest_calories(replayed)
-                rows = with_gear(fetched.join(latest, ["athlete_id", "fetch_id", "src_order"]))
-                rejected = fetches.where("verdict <> 'ok'").select(*FETCH_COLUMNS, *AUDIT_COLUMNS)
-                changed = _add_restated(rows, latest, draft)
-                writes = [
-                    partial(draft.upsert, ACTIVITIES.name, changed, ["athlete_id"]),
-                    partial(draft.upsert, LEDGER, replayed.drop("role"), ["fetch_id"]),
-                    partial(draft.append, QUARANTINE, rejected),
-                ]
-                run_together(spark, writes)
+        with (
+            cached(audit_landed(_unseen(batch, draft), rules)) as fetches,
+            cached(_replay(fetches, draft, rules)) as replayed,
+        ):
+            latest = _latest_calories(replayed)
+            fetched = fetched_sessions(fetches, rules, keep=["fetch_id"])
+            rows = with_gear(fetched.join(latest, ["athlete_id", "fetch_id", "src_order"]))
+            changed = _add_restated(rows, latest, draft)
+            rejected = fetches.where("verdict <> 'ok'").select(*FETCH_COLUMNS, *AUDIT_COLUMNS)
+            writes = [
+                partial(draft.upsert, ACTIVITIES.name, changed, ["athlete_id"]),
+                partial(draft.upsert, LEDGER, replayed.drop("role"), ["athlete_id", "fetch_id"]),
+                partial(draft.append, QUARANTINE, rejected),
+            ]
+            run_together(spark, writes)
 
     return feed.publish_batches(feed.read(spark, LANDED_FETCHES), write)
 
@@ -81,10 +79,22 @@ def _unseen(landed: DataFrame, draft: Draft) -> DataFrame:
     fetches = landed.dropDuplicates(["fetch_id"])
     for name in (LEDGER, QUARANTINE):
         if name in draft:
-            fetches = fetches.join(draft.read(name), "fetch_id", "left_anti")
+            seen = draft.read(name, only=landed.select("fetch_id"))
+            fetches = fetches.join(seen, "fetch_id", "left_anti")
     return fetches
 
 
+def _replay(fetches: DataFrame, draft: Draft, rules: Rules) -> DataFrame:
+    athletes = fetches.select("athlete_id")
+    entries = calorie_ledger.new_entries(
+        fetched_sessions(fetches, rules, keep=["fetch_id", "fetched_at"]),
+        landed_details(fetches),
+        draft.read(STARTING_CALORIES, only=athletes),
+    )
+    ledger = draft.read(LEDGER, only=athletes) if LEDGER in draft else None
+    return calorie_ledger.replay(entries, ledger, rules.detail_budget)
+
+
 def _latest_calories(replayed: DataFrame) -> DataFrame:
     """The calories of each session in every athlete's latest fetch."""
     latest = summarise(
@@ -104,5 +114,5 @@ def _add_restated(rows: DataFrame, latest: DataFrame, draft: Draft) -> DataFrame
     restated = latest.where("role = 'later'")
     if LEDGER not in draft or restated.isEmpty():
         return rows
-    stored = draft.read(ACTIVITIES.name).drop("calories")
+    stored = draft.read(ACTIVITIES.name, only=restated.select("athlete_id")).drop("calories")
     return rows.unionByName(ACTIVITIES.conform(stored.join(restated, ["athlete_id", "src_order"])))

@@ -94,7 +94,8 @@ def all_time_records(
             draft.replace(ALL_TIME_RECORDS, challengers)
             return
         with cached(challengers):
-            holders = draft.read(ALL_TIME_RECORDS).join(challengers, key, "left_semi")
+            lists = draft.read(ALL_TIME_RECORDS, only=challengers.select("athlete_id"))
+            holders = lists.join(challengers, key, "left_semi")
             winners = records.top_values(challengers.unionByName(holders), key)
             draft.upsert(ALL_TIME_RECORDS, winners, key)
 

@@ -6,6 +6,7 @@ import pytest
 
 from paceline.sources.scratch import CHECKPOINT_SETTING, materialize
 from paceline.sources.store import compact, publish, published
+from tests.support.plans import final_plan
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_upserts_replace_whole_keys_however_they_are_folded(
     assert stored(spark, output) == wanted
 
 
+def test_picking_keys_comes_before_the_shuffle_that_merges_upserts(spark, output):
+    for value in "ab":
+        with publish(spark, output) as draft:
+            draft.upsert("t", pairs(spark, (1, value), (2, value)), ["key"])
+    picked = draft.read("t", only=pairs(spark, (1, None)).select("key"))
+    assert [tuple(row) for row in picked.collect()] == [(1, "b")]
+    steps = final_plan(picked)
+    assert steps.index("Exchange hashpartitioning") < steps.index("BroadcastHashJoin")
+
+
 def test_the_slower_of_two_writers_fails(spark, output):
     with pytest.raises(FileExistsError), publish(spark, output) as slow:
         slow.replace("t", pairs(spark, (1, "slow")))
