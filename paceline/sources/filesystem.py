@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +47,16 @@ class Location:
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def short_lived_folder(self, prefix: str) -> Iterator[str]:
+        """Create a new folder in this one that is removed when the block ends."""
+        folder = self._child(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last small file, by name, that matches a glob inside this folder."""
         found = self._fs.globStatus(self._child(pattern))

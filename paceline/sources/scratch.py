@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -17,11 +19,7 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path in a folder that this application made and that is removed when it ends."""
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).make_temporary_folder("paceline")
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,10 +28,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps skip columns, and it tells the planner
     its true size, so that it is broadcast only when it really is small.
     """
+    return _stored_at(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    with Location(spark, _application_folder(spark)).short_lived_folder("batch") as folder:
+        yield _stored_at(rows, f"{folder}/rows")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, shared).make_temporary_folder("paceline")
+    return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -16,9 +16,10 @@ from paceline.operators.frames import derive, first_per_key, summarise
 from paceline.operators.skew import filter_join
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
+from paceline.sources.scratch import staged
 from paceline.sources.store import Draft, publish, published
 from paceline.sources.tables import ACTIVITIES, LANDED_FETCHES
-from paceline.streaming.runner import Feed, cached
+from paceline.streaming.runner import Feed
 
 FETCH_COLUMNS = ("fetch_id", "athlete_id", "fetched_at")
 
@@ -35,7 +36,7 @@ def audit_fetches(spark: SparkSession, feed: Feed, rules: Rules = DEFAULT_RULES)
     landed = feed.read(spark, LANDED_FETCHES).selectExpr(*FETCH_COLUMNS, "page_list")
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as fetches:
+        with staged(batch) as fetches:
             audit = fetches.selectExpr(*FETCH_COLUMNS, *AUDIT_COLUMNS)
             outputs = {
                 ACCEPTED: audit.where("verdict = 'ok'"),
@@ -55,7 +56,7 @@ def new_activities(
     stored = ACTIVITIES.read(spark, log).selectExpr(*session)
 
     def write(listed: DataFrame, draft: Draft) -> None:
-        with cached(first_per_key(listed, session, f"struct({FETCH_POSITION}, src_order)")) as seen:
+        with staged(first_per_key(listed, session, f"struct({FETCH_POSITION}, src_order)")) as seen:
             known = filter_join(stored, seen, ["athlete_id"], "left_semi").distinct()
             new = seen.join(known, session, "left_anti")
             if NEW_ACTIVITIES in draft:
@@ -92,7 +93,7 @@ def yearly_totals(
             first.replace(YEARLY_TOTALS, _totals(stored))
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as fetches:
+        with staged(batch) as fetches:
             newest = _newer_than_used(fetches.where("verdict = 'ok'"), draft)
             chosen = fetches.dropDuplicates(["fetch_id"]).join(newest, "fetch_id", "left_semi")
             sessions = fetched_sessions(chosen, rules, keep=["fetch_id"])

@@ -14,11 +14,12 @@ from paceline.operators.frames import summarise
 from paceline.operators.gear import assign_gear
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
+from paceline.sources.scratch import staged
 from paceline.sources.store import Draft, publish, published
 from paceline.sources.tables import ACTIVITIES, GEAR_NAMES, GEAR_PERIODS, LANDED_FETCHES
 from paceline.streaming import calorie_ledger
 from paceline.streaming.fetches import FETCH_COLUMNS, QUARANTINE
-from paceline.streaming.runner import Feed, cached
+from paceline.streaming.runner import Feed
 
 LEDGER = "calorie_ledger"
 STARTING_CALORIES = "starting_calories"
@@ -45,8 +46,8 @@ def refresh_stream(
 
     def write(batch: DataFrame, draft: Draft) -> None:
         with (
-            cached(audit_landed(_unseen(batch, draft), rules)) as fetches,
-            cached(_replay(fetches, draft, rules)) as replayed,
+            staged(audit_landed(_unseen(batch, draft), rules)) as fetches,
+            staged(_replay(fetches, draft, rules)) as replayed,
         ):
             latest = _latest_calories(replayed)
             fetched = fetched_sessions(fetches, rules, keep=["fetch_id"])

@@ -13,9 +13,10 @@ from paceline.operators.imports import dated_log, undated_records
 from paceline.operators.totals import HOURS
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
+from paceline.sources.scratch import staged
 from paceline.sources.store import Draft
 from paceline.sources.tables import ACTIVITIES, IMPORT_ROWS
-from paceline.streaming.runner import Feed, cached
+from paceline.streaming.runner import Feed
 
 QUARANTINE = "quarantine"
 WEEKLY_TOTALS = "weekly_totals"
@@ -89,11 +90,11 @@ def all_time_records(
     key = records.RECORD_LIST
 
     def write(candidates: DataFrame, draft: Draft) -> None:
-        challengers = records.top_values(candidates, key)
+        best = records.top_values(candidates, key)
         if ALL_TIME_RECORDS not in draft:
-            draft.replace(ALL_TIME_RECORDS, challengers)
+            draft.replace(ALL_TIME_RECORDS, best)
             return
-        with cached(challengers):
+        with staged(best) as challengers:
             lists = draft.read(ALL_TIME_RECORDS, only=challengers.select("athlete_id"))
             holders = lists.join(challengers, key, "left_semi")
             winners = records.top_values(challengers.unionByName(holders), key)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from paceline.sources.scratch import CHECKPOINT_SETTING, materialize
+from paceline.sources.scratch import CHECKPOINT_SETTING, materialize, staged
 from paceline.sources.store import compact, publish, published
 from tests.support.plans import final_plan
 
@@ -96,3 +98,10 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
     files = materialize(session.range(3)).inputFiles()
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
+
+
+def test_staged_rows_are_gone_after_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
