@@ -60,29 +60,11 @@ def merge_sessions(log: DataFrame, source: DataFrame) -> DataFrame:
     row without id at the same start time, because that is the same session from a file.
     """
     source = materialize(first_per_key(source, _SESSION_ID, "src_order"))
-    values = [name for name in ACTIVITIES.columns if name not in (*_SESSION_ID, "src_order")]
-    incoming = source.selectExpr(*_SESSION_ID, f"struct({', '.join(values)}) AS new")
-    updates = {name: f"IF(new IS NULL, {name}, new.{name})" for name in values}
-    updates["calories"] = "IF(new.calories <> 0, new.calories, calories)"
-    stored = derive(
-        splittable_join(log, incoming, _SESSION_ID, "left"),
-        **updates,
-        action="IF(new IS NULL, 'kept', 'updated')",
-    )
-    start = ["athlete_id", "started_at"]
-    known_ids = log.selectExpr(*_SESSION_ID).distinct()
-    starts_without_id = log.where("activity_id IS NULL").selectExpr(*start).distinct()
-    unseen = source.join(known_ids, _SESSION_ID, "left_anti").join(
-        starts_without_id, start, "left_anti"
-    )
-    inserted = derive(
-        _with_last_position(unseen, log),
-        # The history cap bounds the rows that one athlete's fetch can insert.
-        src_order="last_position + row_number() OVER (PARTITION BY athlete_id ORDER BY src_order)",
-        action="'inserted'",
-    )
-    columns = [*ACTIVITIES.columns, "action"]
-    return stored.selectExpr(*columns).unionByName(inserted.selectExpr(*columns))
+    # Only the fetched athletes' rows go through the joins.
+    touched = filter_join(log, source, ["athlete_id"], "left_semi")
+    untouched = filter_join(log, source, ["athlete_id"], "left_anti")
+    merged = _updated(touched, source).unionByName(_inserted(touched, source))
+    return derive(untouched, action="'kept'").unionByName(merged)
 
 
 def match_imports(typed: DataFrame, log: DataFrame) -> DataFrame:
@@ -137,6 +119,28 @@ def number_inserts(matched: DataFrame, log: DataFrame) -> DataFrame:
     return numbered.unionByName(matched.where("action <> 'inserted'"), allowMissingColumns=True)
 
 
+def _updated(log: DataFrame, source: DataFrame) -> DataFrame:
+    values = [name for name in ACTIVITIES.columns if name not in (*_SESSION_ID, "src_order")]
+    incoming = source.selectExpr(*_SESSION_ID, f"struct({', '.join(values)}) AS new")
+    updates = {name: f"IF(new IS NULL, {name}, new.{name})" for name in values}
+    updates["calories"] = "IF(new.calories <> 0, new.calories, calories)"
+    matched = splittable_join(log, incoming, _SESSION_ID, "left")
+    return derive(matched, **updates, action="IF(new IS NULL, 'kept', 'updated')").drop("new")
+
+
+def _inserted(log: DataFrame, source: DataFrame) -> DataFrame:
+    start = ["athlete_id", "started_at"]
+    known_ids = log.selectExpr(*_SESSION_ID).distinct()
+    starts_without_id = log.where("activity_id IS NULL").selectExpr(*start).distinct()
+    new_ids = source.join(known_ids, _SESSION_ID, "left_anti")
+    return derive(
+        _with_last_position(new_ids.join(starts_without_id, start, "left_anti"), log),
+        # The history cap bounds the rows that one athlete's fetch can insert.
+        src_order="last_position + row_number() OVER (PARTITION BY athlete_id ORDER BY src_order)",
+        action="'inserted'",
+    ).drop("last_position")
+
+
 def _with_last_position(rows: DataFrame, log: DataFrame) -> DataFrame:
     last = summarise(log, ["athlete_id"], last_position="max(src_order)")
     joined = salted_join(rows, last)

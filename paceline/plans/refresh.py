@@ -13,6 +13,7 @@ from paceline.operators import calories, snapshots
 from paceline.operators.csv_records import read_records
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_run, fetched_sessions
 from paceline.operators.gear import assign_gear
+from paceline.operators.skew import filter_join
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, read_log_files, write_log_files
@@ -73,7 +74,8 @@ def refresh_snapshot(
     log = ACTIVITIES.read_if_present(spark, previous)
     fetches = _audit(spark, run, rules)
     verdicts = _verdict_tables(fetches)
-    new_rows = _fetched_log(spark, run, fetches, calories.calorie_cache(log), rules)
+    cache = calories.calorie_cache(_of_accepted(log, fetches))
+    new_rows = _fetched_log(spark, run, fetches, cache, rules)
     snapshot = snapshots.replace_athletes(log, new_rows, verdicts[ACCEPTED])
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: snapshot, **verdicts})
@@ -87,8 +89,8 @@ def merge_keep_history(
     """Like :func:`refresh_snapshot`, but upsert by id, so that history beyond the cap survives."""
     log = ACTIVITIES.read_if_present(spark, previous)
     fetches = _audit(spark, run, rules)
-    source = _fetched_log(spark, run, fetches, calories.calorie_cache(log), rules)
-    merged = snapshots.merge_sessions(log, source)
+    cache = calories.calorie_cache(_of_accepted(log, fetches))
+    merged = snapshots.merge_sessions(log, _fetched_log(spark, run, fetches, cache, rules))
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: merged, **_verdict_tables(fetches)})
     return draft
@@ -104,7 +106,8 @@ def refresh_csv_logs(
     """
     locations = [place for place in dict.fromkeys([previous, output]) if has_data(spark, place)]
     fetches = _audit(spark, run, rules)
-    cache = calories.text_calorie_cache(read_records(read_log_files(spark, *locations)))
+    files = _of_accepted(read_log_files(spark, *locations), fetches)
+    cache = calories.text_calorie_cache(read_records(files))
     new_rows = _fetched_log(spark, run, fetches, cache, rules)
     with publish(spark, output) as draft:
         written = write_log_files(new_rows, draft.add_folder(LOGS, keep_earlier=True))
@@ -129,6 +132,11 @@ def _audit(spark: SparkSession, run: Run, rules: Rules) -> DataFrame:
     return materialize(audit_run(PAGE_RESPONSES.read(spark, run.pages), rules))
 
 
+def _of_accepted(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows of the athletes with a sound fetch; no others need to be parsed or shuffled."""
+    return filter_join(rows, fetches.where("verdict = 'ok'"), ["athlete_id"], "left_semi")
+
+
 def _verdict_tables(fetches: DataFrame) -> dict[str, DataFrame]:
     audit = fetches.selectExpr("athlete_id", *AUDIT_COLUMNS)
     return {ACCEPTED: audit.where("verdict = 'ok'"), REJECTED: audit.where("verdict <> 'ok'")}

@@ -10,7 +10,7 @@ from paceline.operators.fetch_history import activity_versions
 from paceline.operators.frames import derive
 from paceline.operators.imports import type_imports
 from paceline.operators.sketches import daily_summaries
-from paceline.operators.skew import ROWS_BEFORE, running
+from paceline.operators.skew import ROWS_BEFORE, filter_join, running
 from paceline.plans.clean import UNDATED
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, write_log_files
@@ -42,8 +42,9 @@ def backfill_from_imports(
     """
     stored = ACTIVITIES.read(spark, log)
     typed = type_imports(IMPORT_ROWS.read(spark, imports), rules)
-    matched = materialize(snapshots.match_imports(typed, stored))
-    numbered = snapshots.number_inserts(matched, stored)
+    of_importers = filter_join(stored, typed, ["athlete_id"], "left_semi")
+    matched = materialize(snapshots.match_imports(typed, of_importers))
+    numbered = snapshots.number_inserts(matched, of_importers)
     inserted = derive(numbered.where("action = 'inserted'"), src_order="new_src_order")
     actions = ["athlete_id", "src_order", "started_at", "action", "new_src_order"]
     with publish(spark, output) as draft:
