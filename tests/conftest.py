@@ -21,10 +21,10 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain more from quick compilation than from thorough.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            # Thousands of tiny jobs leave much generated code and job history behind.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
             # A zone with summer time shows up any step that wrongly depends on the zone.
