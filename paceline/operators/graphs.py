@@ -19,9 +19,11 @@ from paceline.sources.scratch import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``(a, b)`` links to another, and its ``component``'s lowest id."""
-    # A link points from a node to a lower one. Sorting makes a retried task see the same batches.
+    # A link points from a node to a lower one. Ranges divide the links of a hub among tasks, and
+    # sorting makes a retried task see the same batches.
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    batched = links.repartition("parent").sortWithinPartitions("parent", "node")
+    order = ["parent", "node"]
+    batched = materialize(links).repartitionByRange(*order).sortWithinPartitions(*order)
     links = materialize(batched.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
     while not _all_point_at_roots(links):
         links = materialize(_small_star(_large_star(links)))

@@ -125,7 +125,7 @@ def running(
         return _windowed(rows, keys, order, steps)
     is_hot = one_of(_fingerprint(keys), hot_groups)
     ordinary = _windowed(rows.where(f"NOT {is_hot}"), keys, order, steps)
-    return ordinary.unionByName(_sliced(rows.where(is_hot), keys, order, steps))
+    return ordinary.unionByName(sliced_running(rows.where(is_hot), keys, order, *steps))
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -145,9 +145,10 @@ def _windowed(
     return rows
 
 
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Total]]
+def sliced_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Total]
 ) -> DataFrame:
+    """:func:`running` for groups that are all expected to be large. The input is read twice."""
     sorting = [_sort_column(item) for item in (*keys, *order)]
     ordered = rows.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
     # Range bounds come from a sample, so the slices are stored: every later read must see the same.
