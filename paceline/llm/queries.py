@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paceline.llm import hilbert, lines, mixing, quality
-from paceline.llm.settings import LINE_DEDUP, MIX, N_SHARDS
-from paceline.llm.tables import DOCUMENTS
+from paceline.functions.sql import literal
+from paceline.llm import (
+    extraction,
+    hilbert,
+    jaccard,
+    lines,
+    maxent,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    settings,
+    urls,
+)
+from paceline.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
 from paceline.sources.scratch import materialize
 
+_MARKUP = literal(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>")
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, whether it is kept, and its probability of being good."""
@@ -41,7 +56,10 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
     )
     sharded = hilbert.assign_shards(
-        materialize(described), ["source", "lang", "size"], N_SHARDS, ["text_crc32", "doc_id"]
+        materialize(described),
+        dimensions=["source", "lang", "size"],
+        n_shards=settings.N_SHARDS,
+        ties=["text_crc32", "doc_id"],
     )
     return sharded.selectExpr(
         "doc_id",
@@ -57,7 +75,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what it keeps."""
-    cleaned = lines.drop_repeated_lines(DOCUMENTS.load(spark, data_dir), **LINE_DEDUP)
+    cleaned = lines.drop_repeated_lines(DOCUMENTS.load(spark, data_dir), **settings.LINE_DEDUP)
     return cleaned.selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
     )
@@ -65,7 +83,63 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside the target of its source."""
-    planned = mixing.plan_mix(DOCUMENTS.load(spark, data_dir), **MIX)
+    planned = mixing.plan_mix(DOCUMENTS.load(spark, data_dir), **settings.MIX)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's family of near copies, at a Jaccard similarity of 0.75 on five words."""
+    return jaccard.similarity_components(DOCUMENTS.load(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model that a fifth of them was held out from."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    model = maxent.train_language_model(docs.where(f"NOT ({settings.HELD_OUT})"))
+    return maxent.score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{settings.HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.train_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site around it."""
+    return extraction.extract_main_text(PAGES.load(spark, data_dir))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty rows with the largest inner product, for every twentieth embedding."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    queries = vectors.where(settings.IS_SEARCH_QUERY)
+    return neighbours.nearest_neighbours(queries, vectors, settings.N_NEIGHBOURS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the hand-kept rules or else by its path template.
+
+    Templates learn from the rules' verdicts and, where no rule fits, from whether the quality rules
+    reject the page's text. A page without words gives no label.
+    """
+    pages = PAGES.load(spark, data_dir)
+    texts = pages.selectExpr("page_id", "url", f"regexp_replace(html, {_MARKUP}, ' ') AS text")
+    signals = materialize(quality.with_signals(texts).drop("text"))
+    rated = quality.with_verdicts(signals, quality.fit_label_model(signals))
+    labelled = rated.selectExpr("page_id", "url", "IF(n_words > 0, NOT kept, NULL) AS rejected")
+    return urls.judge_urls(labelled, F.col("rejected"), settings.URL_RULES).drop("rejected")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a digest of its ids."""
+    pieces = packing.pack_documents(
+        DOCUMENTS.load(spark, data_dir), settings.tokenizer_file(), **settings.PACKING
+    )
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

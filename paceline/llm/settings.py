@@ -18,7 +18,7 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-PACKING = {"window": 2048, "end_id": 1}
+PACKING = {"window": 2048, "end_id": 1, "route_by": ("lang",)}
 
 
 def tokenizer_file(folder: str | None = None) -> str:
