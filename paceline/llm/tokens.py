@@ -37,6 +37,8 @@ def stretches(texts: pa.Array) -> Words:
     raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[:-2] = _IS_SPACE[raw[:-1]] & _BEGINS_WORD[raw[1:]]
+    # The last byte of a text does not lead the first word of the next one.
+    is_cut[edges - edges[0] - 1] = False
     is_cut[edges - edges[0]] = True
     cuts = np.flatnonzero(is_cut) + edges[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
