@@ -70,7 +70,6 @@ _HELP = {
     "previous": "the log to start from; it may be absent, or the output folder itself",
     "progress": "the folder for the stream's offsets and state",
     "report": "the output folder of the report",
-    "rows_per_sheet": "the rows after which a list continues on a further sheet",
     "rules": "settings that differ from the default rules",
     "slide": "the time between the starts of two windows",
     "snapshot": "the output folder of the stored log, which is refreshed in place",

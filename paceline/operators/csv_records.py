@@ -1,7 +1,7 @@
 """The CSV exchange layout: validating whole files, reading their records and writing lines.
 
-``files`` has one row per file: ``athlete_id``, ``part_no`` and ``csv_text``. Everything here works
-inside that row, so reading any number of logs needs no shuffle.
+``files`` has ``athlete_id``, ``csv_text`` and ``records_before``. A row is a whole file, or a piece
+of a long one with the header in front. Everything here works inside that row, without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from paceline.functions.periods import clock_text
 from paceline.functions.sql import literals
 from paceline.operators.frames import derive
 
-RECORDS_PER_FILE = 50_000
+# A double beyond the range of bigint is a whole number already, and is written out in full.
+_WHOLE_SECONDS = """IF(moving_s IS NULL, NULL,
+    coalesce(string(try_cast(moving_s AS BIGINT)), format_string('%.0f', moving_s)))"""
 
 # The headers of the exchange layout, in file order, with the value that each is written from.
 _WRITTEN = {
@@ -22,7 +24,7 @@ _WRITTEN = {
     "Activiteitstype": csv_text.quote("activity_type"),
     "Afstand": "distance_km",
     "Hoogtemeters": "elevation_m",
-    "Beweegtijd": "try_cast(moving_s AS BIGINT)",
+    "Beweegtijd": _WHOLE_SECONDS,
     "Gemiddelde snelheid": "speed_kmh",
     "Gemiddelde hartslag": "heart_rate",
     "Gemiddeld wattage": "watts",
@@ -50,6 +52,11 @@ _REQUIRED_HEADERS = [names[0] for field, names in _READ.items() if field not in
 _KNOWN_HEADERS = [name for names in _READ.values() for name in names]
 
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """A table with each athlete's complete ``csv_text``, as ``files``."""
+    return files.selectExpr("athlete_id", "0L AS records_before", "csv_text")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Give each file a ``verdict``: ``empty``, ``missing_column``, ``malformed`` or ``ok``.
 
@@ -57,8 +64,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     ``first_missing`` names the lacking column, and ``n_records`` counts a sound file's records.
     """
     return _validate(files).selectExpr(
-        "athlete_id",
-        "part_no",
+        *files.drop("csv_text", "records_before").columns,
         "verdict",
         "IF(verdict = 'ok', array_size(records) - 1L, NULL) AS n_records",
         "first_missing",
@@ -75,14 +81,14 @@ def read_records(files: DataFrame) -> DataFrame:
         name -> nullif(int(array_position(header, name)), 0))"""
     records = derive(_validate(files), positions=positions).selectExpr(
         "athlete_id",
-        "part_no",
+        "records_before",
         "positions",
         "posexplode(IF(verdict = 'ok', records, NULL)) AS (record_no, record)",
     )
     split = derive(records.where("record_no > 0"), fields=csv_text.fields("record"))
     return split.selectExpr(
         "athlete_id",
-        f"part_no * {RECORDS_PER_FILE}L + record_no AS src_order",
+        "records_before + record_no AS src_order",
         *(f"{_first_filled(headers)} AS {field}" for field, headers in _READ.items()),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.bodies import ALL_FIELDS
 from paceline.operators import calories, cleaning, fetches
-from paceline.operators.frames import derive
+from paceline.operators.csv_records import whole_files
 from paceline.sources.tables import ACTIVITIES, CSV_FILES, DETAIL_RESPONSES, PAGE_RESPONSES
 
 # The day that reports treat as today unless told otherwise. The wall clock is never read.
@@ -49,4 +49,4 @@ def details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV logs, each in one piece."""
-    return derive(CSV_FILES.load(spark, data_dir), part_no="0L")
+    return whole_files(CSV_FILES.load(spark, data_dir))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.dates import iso_date
 from paceline.operators.csv_records import read_records
-from paceline.operators.frames import derive
+from paceline.operators.frames import derive, summarise
 from paceline.operators.imports import parse_measures
 from paceline.plans import clean, pages, refresh, report, scheduled, upkeep
 from paceline.plans.refresh import Run
 from paceline.queries.inputs import AS_OF
 from paceline.sources.csv_logs import read_log_files
 from paceline.sources.scratch import scratch_path
-from paceline.sources.store import published
+from paceline.sources.store import Version, published
 from paceline.sources.tables import (
     ACTIVITIES,
     CSV_FILES,
@@ -97,10 +97,15 @@ def career_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_report_pages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Where each athlete's web page was published, with its numbers of tabs and logbook rows."""
-    tables = scratch_path(spark, "report")
-    report.yearly_report(spark, ACTIVITIES.path_in(data_dir), tables, as_of)
-    site = pages.publish_pages(spark, tables, scratch_path(spark, "pages"))
-    return site.read(pages.PAGE_INDEX)
+    site = _site(spark, data_dir, as_of)
+    tabs = site.read(pages.TAB_INDEX)
+    contents = summarise(tabs, ["athlete_id"], tabs="count(*)", log_rows="sum(log_rows)")
+    return site.read(pages.PAGE_INDEX).join(contents, "athlete_id")
+
+
+def report_site_index(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every tab of every published page: whether the page opens on it, and what it lists."""
+    return _site(spark, data_dir, as_of).read(pages.TAB_INDEX)
 
 
 def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +137,12 @@ def activity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.publish_activity_versions(spark, landing, output).read(upkeep.VERSIONS)
 
 
+def _site(spark: SparkSession, data_dir: str, as_of: date) -> Version:
+    tables = scratch_path(spark, "report")
+    report.yearly_report(spark, ACTIVITIES.path_in(data_dir), tables, as_of)
+    return pages.publish_pages(spark, tables, scratch_path(spark, "pages"))
+
+
 def _read_back(spark: SparkSession, output: str) -> DataFrame:
     """Published CSV logs as typed rows, with nothing cleaned or filled in."""
     records = parse_measures(read_records(read_log_files(spark, output)))

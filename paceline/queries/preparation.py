@@ -13,7 +13,7 @@ _ROW = ("athlete_id", "src_order")
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV log has the required columns and a sound structure."""
-    return csv_records.audit_files(inputs.log_files(spark, data_dir)).drop("part_no")
+    return csv_records.audit_files(inputs.log_files(spark, data_dir))
 
 
 def read_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,66 @@
-"""CSV logs as files: ``<athlete_id>.csv``, continued in ``<athlete_id>.<n>.csv`` when long."""
+"""CSV logs as files: exactly one ``<athlete_id>.csv`` per athlete, however long the log is."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.text import extract, joined, matches
-from paceline.operators.csv_records import HEADER_LINE, RECORDS_PER_FILE, csv_line
+from paceline.operators.csv_records import HEADER_LINE, audit_files, csv_line, whole_files
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import splittable_join
+from paceline.operators.skew import Total, splittable_join
 from paceline.sources.filesystem import Location
+from paceline.sources.scratch import materialize
 from paceline.sources.store import published
 from paceline.sources.tables import CSV_FILES
-from paceline.sources.text_files import read_text_files, write_text_files
+from paceline.sources.text_files import PIECE_BYTES, read_text_files, split_after, write_text_files
 
 LOGS = "logs"
 LOG_INDEX = "log_index"
 
-_FILE_NAME = r"/(-?\d+)(?:\.(\d+))?\.csv\z"
+# The most records that one task renders in one row. It never shows in the files.
+RECORDS_PER_PIECE = 10_000
+
+_FILE_NAME = r"/(-?\d+)\.csv\z"
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_RECORD = rb'(?:[^"\n]*+|%s(?:,%s)*+)\n' % (_FIELD, _FIELD)
+_RECORDS = re.compile(rb"(?:\xef\xbb\xbf)?+(?:%s)*+" % _RECORD)
+_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+(?:%s)?" % _RECORD)
 
 
 def write_log_files(log: DataFrame, folder: str) -> DataFrame:
-    """Write each athlete's rows as a CSV log when the returned index of files is computed.
+    """Write each athlete's rows as a CSV log, and return the index of the files.
 
-    ``src_order`` must count from 1 without gaps. A very long log continues in further files,
-    each with its own header, so that no task has to write or read all of it.
+    ``src_order`` must count from 1 without gaps.
     """
-    files = summarise(
+    pieces = summarise(
         log.selectExpr(
             "athlete_id",
-            f"(src_order - 1) DIV {RECORDS_PER_FILE} AS part_no",
+            f"(src_order - 1) DIV {RECORDS_PER_PIECE} AS piece_order",
             "src_order",
             f"{csv_line()} AS line",
         ),
-        ["athlete_id", "part_no"],
-        file_name="concat_ws('.', athlete_id, nullif(part_no, 0), 'csv')",
-        n_records="count(*)",
+        ["athlete_id", "piece_order"],
+        file_name="concat(athlete_id, '.csv')",
+        is_whole=f"max(src_order) < {RECORDS_PER_PIECE}",
         text=joined("line", "src_order"),
     )
-    return write_text_files(files, folder, head=HEADER_LINE)
+    return write_text_files(pieces, folder, head=HEADER_LINE)
 
 
 def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
-    """One row per log file: ``athlete_id``, ``part_no`` (from 0) and ``csv_text``.
+    """The logs as :mod:`paceline.operators.csv_records` takes them, a long file in several rows.
 
     A location is a folder of CSV logs, the output folder of a job that writes them, or a
     Parquet table of whole files. Where several have a log for an athlete, the last one counts.
     """
     layers = [_files_at(spark, location) for location in locations]
     if len(layers) <= 1:
-        return layers[0] if layers else _whole_files(spark, None)
+        return layers[0] if layers else whole_files(CSV_FILES.empty(spark))
     numbered = (derive(layer, layer_no=str(number)) for number, layer in enumerate(layers))
     files = reduce(DataFrame.unionByName, numbered)
     newest = summarise(files, ["athlete_id"], layer_no="max(layer_no)")
@@ -58,24 +68,51 @@ def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The log files in one folder. Files that are not named after an athlete are ignored."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return files.where(matches("path", _FILE_NAME)).selectExpr(
-        f"bigint({extract('path', _FILE_NAME, 1)}) AS athlete_id",
-        f"bigint(concat('0', {extract('path', _FILE_NAME, 2)})) AS part_no",
+    """The logs in one folder. Files that are not named after an athlete are ignored."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    files = listed.where(matches("path", _FILE_NAME)).selectExpr(
+        f"bigint({extract('path', _FILE_NAME)}) AS athlete_id",
+        "path",
+        "length AS size_bytes",
         "string(content) AS csv_text",
     )
+    return _with_long_files(files.where(f"size_bytes <= {PIECE_BYTES}"), files.drop("csv_text"))
 
 
 def _files_at(spark: SparkSession, location: str) -> DataFrame:
     version = published(spark, location)
     if version.number:
-        files = read_text_files(version.read(LOG_INDEX))
-        return files.selectExpr("athlete_id", "part_no", "text AS csv_text")
+        index = version.read(LOG_INDEX)
+        short = read_text_files(index.where(f"size_bytes <= {PIECE_BYTES}"))
+        return _with_long_files(short.withColumnRenamed("text", "csv_text"), index)
     if Location(spark, location).holds("*.csv"):
         return read_log_folder(spark, location)
-    return _whole_files(spark, location)
+    return whole_files(CSV_FILES.read(spark, location))
+
+
+def _with_long_files(short: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the long files in pieces. A damaged one keeps only its first bad piece, as its verdict."""
+    long = index.where(f"size_bytes > {PIECE_BYTES}")
+    if long.isEmpty():
+        return whole_files(short)
+    piece = ["athlete_id", "part_no"]
+    read = read_text_files(long, _split_records).withColumnRenamed("text", "csv_text")
+    pieces = materialize(read.repartition(*piece))
+    totals = {
+        "records_before": Total("sum", "n_records"),
+        "first_bad": Total("min", "IF(verdict = 'ok', NULL, part_no)", whole_group=True),
+    }
+    placed = derive(
+        audit_files(pieces),
+        **{name: total.over(["athlete_id"], ["part_no"]) for name, total in totals.items()},
+    )
+    kept = pieces.join(placed.where("coalesce(first_bad = part_no, true)"), piece)
+    return whole_files(short).unionByName(kept.select("athlete_id", "records_before", "csv_text"))
 
 
-def _whole_files(spark: SparkSession, location: str | None) -> DataFrame:
-    return derive(CSV_FILES.read(spark, location), part_no="0L")
+def _split_records(file: pa.NativeFile) -> Iterator[bytes]:
+    """Cut a file between records, and repeat its header on every piece."""
+    pieces = split_after(file, _RECORDS)
+    yield (first := next(pieces))
+    header = _HEADER.match(first)[0]
+    yield from (header + piece for piece in pieces if piece)

@@ -6,17 +6,17 @@ import csv
 from pathlib import Path
 from random import Random
 
-from paceline.operators.csv_records import HEADER_LINE, RECORDS_PER_FILE, audit_files, read_records
-from paceline.operators.frames import derive
+from paceline.operators.csv_records import HEADER_LINE, audit_files, read_records, whole_files
 from paceline.plans.upkeep import export_snapshot_csv
-from paceline.sources.csv_logs import LOGS, read_log_files
+from paceline.sources.csv_logs import LOGS, RECORDS_PER_PIECE, read_log_files
 from paceline.sources.tables import ACTIVITIES, CSV_FILES
+from paceline.sources.text_files import PIECE_BYTES
 from tests.support.rows import frame, land, session, values
 
 
 def files_of(spark, *texts):
     rows = [{"athlete_id": number, "csv_text": text} for number, text in enumerate(texts)]
-    return derive(frame(spark, CSV_FILES, rows), part_no="0L")
+    return whole_files(frame(spark, CSV_FILES, rows))
 
 
 def export(spark, tmp_path, rows) -> Path:
@@ -80,9 +80,26 @@ def test_export_writes_one_file_per_athlete_in_the_exchange_layout(spark, tmp_pa
     assert (folder / "1.csv").read_text(encoding="utf-8") == HEADER_LINE + lines
 
 
-def test_a_very_long_log_continues_in_further_files(spark, tmp_path):
-    count = RECORDS_PER_FILE + 2
-    folder = export(spark, tmp_path, ({"src_order": 3 * n, "gear": str(n)} for n in range(count)))
-    assert sorted(path.name for path in folder.iterdir()) == ["1.1.csv", "1.csv"]
-    read_back = read_records(read_log_files(spark, str(tmp_path / "out")))
-    assert values(read_back, "src_order", "gear") == [(n + 1, str(n)) for n in range(count)]
+def test_a_time_beyond_bigint_is_written_out_in_full(spark, tmp_path):
+    folder = export(spark, tmp_path, [session(moving_s=-1e20)])
+    assert f",-1{'0' * 20}," in (folder / "1.csv").read_text(encoding="utf-8")
+
+
+def test_a_very_long_log_is_one_file_that_is_read_in_pieces_and_judged_whole(spark, tmp_path):
+    names = [f'{n},\n"é"{" " * 60}' for n in range(120_000)]
+    rows = [{"src_order": 3 * n, "gear": name} for n, name in enumerate(names)]
+    folder = export(spark, tmp_path, [*rows, *[{"athlete_id": 2}] * RECORDS_PER_PIECE])
+    assert sorted(path.name for path in folder.iterdir()) == ["1.csv", "2.csv"]
+    with open(folder / "1.csv", encoding="utf-8", newline="") as file:
+        assert [row["Uitrusting voor activiteit"] for row in csv.DictReader(file)] == names
+
+    for location in (folder, tmp_path / "out"):
+        pieces = read_log_files(spark, str(location)).where("athlete_id = 1")
+        assert pieces.selectExpr("max(octet_length(csv_text))").first()[0] < 1.1 * PIECE_BYTES
+        assert values(read_records(pieces), "src_order", "gear") == list(enumerate(names, 1))
+
+    # Deliberately cut off inside the last quote.
+    (folder / "1.csv").write_bytes((folder / "1.csv").read_bytes()[:-10])
+    damaged = read_log_files(spark, str(tmp_path / "out"))
+    assert values(audit_files(damaged), "verdict", by="athlete_id") == ["malformed", "ok"]
+    assert values(read_records(damaged), "athlete_id") == [2] * RECORDS_PER_PIECE
