@@ -107,10 +107,9 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 def recurrence(pages: Sequence[Sequence[Block]], min_run: int) -> list[list[int]]:
     """For each block of each of a host's pages: :data:`UNIQUE`, ``REPEATED`` or ``SITE_WIDE``."""
     blocks, n_blocks = list(chain(*pages)), [len(page) for page in pages]
-    identities: dict[tuple[str, ...], int] = {}
-    page_ids = [
-        identities.setdefault(tuple(block.text for block in page), len(identities)) for page in pages
-    ]
+    contents = [tuple(block.text for block in page) for page in pages]
+    identities = {content: number for number, content in enumerate(contents)}
+    page_ids = [identities[content] for content in contents]
 
     # A block's tokens are its tag and then its words. The tag is repeated before a short block, so
     # that a whole block is always long enough to count as a repeat.
@@ -186,7 +185,9 @@ def _main_text(page: Sequence[Block], levels: Sequence[int]) -> tuple[str, int]:
     # If even the headline is site-wide, the site consists of copies of this article.
     is_copy = any(page[at].tag == "h1" and levels[at] == SITE_WIDE for at in article)
     tolerated = SITE_WIDE if is_copy else REPEATED
-    unique = {at for at, level in enumerate(levels) if level <= (tolerated if at in body else UNIQUE)}
+    unique = {
+        at for at, level in enumerate(levels) if level <= (tolerated if at in body else UNIQUE)
+    }
 
     allowed = article or [at for at in eligible if at in body or not page[at].mostly_links]
     return " ".join(page[at].text for at in allowed if at in unique), len(page) - len(unique)

@@ -46,7 +46,9 @@ def assign_shards(
     axes = {f"axis_{index}": F.col(name) for index, name in enumerate(dimensions)}
     tie_breakers = {f"tie_{index}": F.col(name) for index, name in enumerate(ties)}
     cells = _quantise(carry(rows, **axes, **tie_breakers), list(axes), bits)
-    ordered, total = numbered(with_curve_index(cells, list(axes), bits), "curve_index", *tie_breakers)
+    ordered, total = numbered(
+        with_curve_index(cells, list(axes), bits), "curve_index", *tie_breakers
+    )
     sharded = derive(ordered, shard=f"int(position * {n_shards} DIV {max(total, 1)})")
     first_position = f"(shard * {total}L + {n_shards - 1}) DIV {n_shards}"
     slotted = derive(sharded, slot=f"position - {first_position}")
@@ -59,7 +61,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each shard's ``n_rows`` and its ``min_`` and ``max_`` of every dimension: what to prune by."""
+    """Each shard's ``n_rows`` and its ``min_`` and ``max_`` of every dimension, to prune by."""
     ends = [
         end(name).alias(f"{end.__name__}_{name}") for name in dimensions for end in (F.min, F.max)
     ]

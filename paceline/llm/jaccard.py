@@ -1,13 +1,13 @@
 """An exact Jaccard self-join on word shingles, by grouped prefix filtering.
 
 Two sets can only be similar if they meet among their rarest shingles, their prefix. Sets with the
-same prefix and size pass or fail every filter together, so they are collapsed into a group; pairs of
-groups are filtered, and only then expanded to their members and verified (Bouros, Ge and Mamoulis,
-"Spatio-textual similarity joins", 2012).
+same prefix and size pass or fail every filter together, so they are collapsed into a group; pairs
+of groups are filtered, and only then expanded to their members and verified (Bouros, Ge and
+Mamoulis, "Spatio-textual similarity joins", 2012).
 
 The result is the connected components, so a pair that is already connected needs no verifying.
-That keeps a huge family of near copies linear: a first sweep tries every group against one pivot per
-prefix bundle, and a second, exhaustive one takes all pairs of groups that are still apart.
+That keeps a huge family of near copies linear: a first sweep tries every group against one pivot
+per prefix bundle, and a second, exhaustive one takes all pairs of groups that are still apart.
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ def _with_first_members(docs: DataFrame, percent: int, width: int) -> DataFrame:
     profiles = materialize(shingle_profiles(docs, width, percent))
     linkable, alone = profiles.where("size(prefix) > 0"), profiles.where("size(prefix) = 0")
     distinct = linkable.drop("doc_id", "row_key").dropDuplicates(["set_id"])
-    sets = materialize(derive(distinct, group_id="xxhash64(n_shingles, prefix)", component="set_id"))
+    sets = materialize(
+        derive(distinct, group_id="xxhash64(n_shingles, prefix)", component="set_id")
+    )
 
     near = connected_components(_verified(_pivot_pairs(sets, percent), sets, "set_id", percent))
     # A cell is the part of a group that lies in one component.
@@ -94,7 +96,7 @@ def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """All pairs of cells in different components that pass the prefix, size and position filters."""
+    """Pairs of cells in different components that pass the prefix, size and position filters."""
     collapsed = summarise(
         cells, ["cell", "component"], size="first(n_shingles)", prefix="first(prefix)"
     )
@@ -134,7 +136,7 @@ def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, key: str, percent: int) -> DataFrame:
-    """Expand pairs ``(a, b)`` of keys to their sets, and link the components of the similar ones."""
+    """Expand pairs ``(a, b)`` of keys to their sets, and link the components of similar ones."""
     for end, name in (("a", "x"), ("b", "y")):
         members = sets.selectExpr(
             f"{key} AS {end}", f"struct(component, n_shingles, shared) AS {name}"

@@ -137,7 +137,9 @@ def _confirmed_drops(suspects: DataFrame, min_documents: int, keep_first: bool)
         n_documents="count(*)",
         first_holder="min(struct(doc_id IS NULL, doc_id, row_key)).row_key",
     )
-    repeats = splittable_join(suspects, counted.where(f"n_documents >= {min_documents}"), ["digest"])
+    repeats = splittable_join(
+        suspects, counted.where(f"n_documents >= {min_documents}"), ["digest"]
+    )
     lines = repeats.selectExpr("*", "posexplode(numbers) AS (occurrence, number)")
     if keep_first:
         lines = lines.where("occurrence > 0 OR row_key <> first_holder")

@@ -155,7 +155,9 @@ def train_language_model(
     if not contexts or n_classes < 2 or hash_rows < 1:
         raise ValueError("give a context or more, two classes or more, and a hashed row or more")
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
-    partial = texts.select("text").mapInArrow(_count_words, "word bigint, ending smallint, n bigint")
+    partial = texts.select("text").mapInArrow(
+        _count_words, "word bigint, ending smallint, n bigint"
+    )
     counts = materialize(summarise(partial, ["word"], ending="min(ending)", n="sum(n)"))
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     is_frequent = f"n >= {-(-n_tokens // most_head_words)}"

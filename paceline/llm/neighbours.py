@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, as a block matrix join on int8 codes.
 
 Queries and candidates are packed into blocks, and every pair of blocks is one tile. A tile's int8
-product estimates all its scores, each with a bound on the quantisation error. A pair survives if its
-upper bound reaches the k-th best lower bound; survivors are scored again in double precision, and
-heaps merge the tiles' lists. As the bounds are rigorous, no neighbour is lost.
+product estimates all its scores, each with a bound on the quantisation error. A pair survives if
+its upper bound reaches the k-th best lower bound; survivors are scored again in double precision,
+and heaps merge the tiles' lists. As the bounds are rigorous, no neighbour is lost.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def nearest_neighbours(
 
     schema = "query_id bigint, ids array<bigint>, scores array<double>"
     per_tile = tiles.select("queries", "candidates").mapInArrow(search, schema)
-    best = per_tile.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, schema)
+    by_query = per_tile.repartition("query_id").sortWithinPartitions("query_id")
+    best = by_query.mapInArrow(merge, schema)
     return best.selectExpr("query_id", "scores", "posexplode(ids) AS (at, vec_id)").selectExpr(
         "query_id", "at + 1 AS rank", "vec_id", "scores[at] AS score"
     )

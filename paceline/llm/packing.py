@@ -1,10 +1,10 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
 Related documents in one window teach a model to use its context (Staniszewski et al., "Structured
-packing in LLM training improves long context utilization", 2023). The corpus is dealt into shards of
-bounded size, each with its own BM25 inverted index. The document that opens a window is the seed;
-the index returns its unused neighbours, best first, and they fill the window. The document that
-overflows is cut, and seeds the next window.
+packing in LLM training improves long context utilization", 2023). The corpus is dealt into shards
+of bounded size, each with its own BM25 inverted index. The document that opens a window is the
+seed; the index returns its unused neighbours, best first, and they fill the window. The document
+that overflows is cut, and seeds the next window.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and the ``lengths`` of its pieces for attention masks."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``lengths`` for attention masks."""
     parts = "sort_array(collect_list(struct(offset, length, ids)))"
     return summarise(pieces, ["sequence_id"], parts=parts).selectExpr(
         "sequence_id",
@@ -189,6 +189,7 @@ def _pieces(rows: pa.Table, stream: np.ndarray, lengths: np.ndarray, window: int
     document = np.searchsorted(document_edges, cuts[:-1], side="right") - 1
     sequence = np.searchsorted(sequence_edges, cuts[:-1], side="right") - 1
     buffers = [None, pa.py_buffer(cuts * 4), pa.py_buffer(stream.astype("<u4", copy=False))]
+    ids = pa.Array.from_buffers(pa.large_binary(), len(document), buffers)
     return pa.table(
         {
             "doc_id": rows["doc_id"].take(document),
@@ -198,6 +199,6 @@ def _pieces(rows: pa.Table, stream: np.ndarray, lengths: np.ndarray, window: int
             "doc_tokens": lengths[document].astype(np.int64),
             "sequence_id": (rows["shard"][0].as_py() << 32) + sequence,
             "offset": cuts[:-1] - sequence_edges[sequence],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(document), buffers).cast(pa.binary()),
+            "ids": ids.cast(pa.binary()),
         }
     )

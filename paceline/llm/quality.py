@@ -135,7 +135,9 @@ def with_verdicts(signals: DataFrame, model: LabelModel, least_quality: float =
 
     A document is kept if it clears :data:`BASE_FAILURE` and its quality is at least the given one.
     """
-    judged = signals.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILURE)})
+    judged = signals.withColumns(
+        {"quality": model.posterior(), "base_failed": F.expr(BASE_FAILURE)}
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_quality))
 
 

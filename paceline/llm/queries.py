@@ -136,10 +136,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a digest of its ids."""
+    """Where each piece of a document lies in the training sequences, with a digest of its ids."""
     pieces = packing.pack_documents(
         DOCUMENTS.load(spark, data_dir), settings.tokenizer_file(), **settings.PACKING
     )
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )

@@ -161,7 +161,9 @@ def _count_bucket(bucket: pa.Table) -> pa.Table:
     bundles, firsts, weights = np.unique(signatures, return_index=True, return_counts=True)
     told = order[ranges(starts[firsts], n_entries[firsts])]
     by_chunk = np.argsort(told)
-    told, bundle_of = told[by_chunk], np.repeat(np.arange(len(bundles)), n_entries[firsts])[by_chunk]
+    told, bundle_of = told[by_chunk], np.repeat(
+        np.arange(len(bundles)), n_entries[firsts]
+    )[by_chunk]
     chunk_starts, lengths = runs(chunks[told])
     answers = _rows(
         _ANSWERS,
@@ -216,8 +218,5 @@ def _profile_chunk(answers: pa.Table, percent: int) -> pa.Table:
 def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A batch with the given columns, and nulls in the others."""
     given = pa.record_batch(columns)
-    filled = [
-        given[field.name].cast(field.type) if field.name in columns else pa.nulls(len(given), field.type)
-        for field in schema
-    ]
-    return pa.record_batch(filled, schema=schema)
+    filled = [given[name] if name in columns else pa.nulls(len(given)) for name in schema.names]
+    return pa.record_batch(filled, schema.names).cast(schema)

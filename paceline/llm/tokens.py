@@ -68,7 +68,9 @@ def load_tokenizer(path: str) -> dict[str, object]:
     }
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = list(map(len, ranks))
-    merger = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merger = tiktoken.Encoding(
+        "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return {"tokenizer": tokenizer, "merger": merger, "token_bytes": token_bytes}
 
 
@@ -104,13 +106,15 @@ def _encode_each(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
-    """Whether texts may be cut into stretches, and merging by lowest id equals the listed merges."""
+    """Whether texts may be cut into stretches, and merging by lowest id equals its merge list."""
     settings = json.loads(tokenizer.to_str())
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if settings["normalizer"] or model["type"] != "BPE" or not wanted.items() <= splitter.items():
         return False
-    if any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+    if any(
+        model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    ):
         return False
     for added in settings["added_tokens"]:
         spans_words = added["lstrip"] or added["rstrip"] or len(added["content"].split()) > 1

@@ -2,9 +2,9 @@
 
 Segments that look like numbers or ids become wildcards at once. The tree is then grown level by
 level: a branch keeps its own name only if enough URLs take it and their labels differ significantly
-from those of its siblings. All other branches merge into ``*`` and pool their evidence further down.
-A template is rejected when its smoothed share of bad labels is high, which judges the unlabelled
-URLs too. Trees are tables of counts, so no task ever holds a host.
+from those of its siblings. All other branches merge into ``*`` and pool their evidence further
+down. A template is rejected when its smoothed share of bad labels is high, which judges the
+unlabelled URLs too. Trees are tables of counts, so no task ever holds a host.
 """
 
 from __future__ import annotations
@@ -102,7 +102,8 @@ def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
     while not (splits := materialize(_splits(shapes, min_support))).isEmpty():
         levels = summarise(splits, ["host", "node"], level="min(level)")
         at_split = derive(
-            splittable_join(shapes, levels, ["host", "node"], "left"), segment="get(segments, level)"
+            splittable_join(shapes, levels, ["host", "node"], "left"),
+            segment="get(segments, level)",
         )
         chosen = at_split.join(splits, ["host", "node", "level", "segment"], "left")
         named = "concat(node, array_repeat('*', level - size(node)), array(segment))"
@@ -120,7 +121,10 @@ def _splits(shapes: DataFrame, min_support: int) -> DataFrame:
         steps.where("level >= settled"), ["host", "node", "level", "segment"], **sums(*_COUNTS)
     )
     nodes = summarise(
-        growing, ["host", "node"], all_labelled="double(sum(n_labelled))", all_bad="double(sum(n_bad))"
+        growing,
+        ["host", "node"],
+        all_labelled="double(sum(n_labelled))",
+        all_bad="double(sum(n_bad))",
     )
     compared = splittable_join(branches.where(f"n_urls >= {min_support}"), nodes, ["host", "node"])
     chi_squared = """try_divide(
@@ -143,4 +147,6 @@ def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:
     purities = splittable_join(templates, hosts, ["host"]).selectExpr(
         "host", "template", f"{smoothed('host_purity')} AS purity"
     )
-    return splittable_join(shapes.select("host", "shape", "template"), purities, ["host", "template"])
+    return splittable_join(
+        shapes.select("host", "shape", "template"), purities, ["host", "template"]
+    )
