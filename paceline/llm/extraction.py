@@ -15,7 +15,8 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, takewhile
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,9 @@ def extract_main_text(
     """Each page's ``page_id``, ``url``, main ``text`` and its length in code points, ``n_chars``.
 
     The text is the kept blocks in page order, joined by one space. Around the page's body, any
-    block that another page repeats is removed. Inside the body only site-wide blocks are, so that
-    quotations and articles published twice survive. ``n_boilerplate`` counts the blocks so removed.
+    block that another page repeats is removed, and ends the text. Inside the body only site-wide
+    blocks are removed, so that quotations and articles published twice survive. ``n_boilerplate``
+    counts the blocks that go for being repeated.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages
     without a host are not compared with each other. Pages with the same visible text count as one.
@@ -166,9 +168,33 @@ def _extract_part(part: pa.Table, min_run: int) -> pa.Table:
 def _main_text(page: Sequence[Block], levels: Sequence[int]) -> tuple[str, int]:
     """The page's text, and the number of blocks that were removed for being repeated."""
     has_main = any(block.in_main and not block.furniture for block in page)
-    eligible = [
+    content = [
         at for at, block in enumerate(page) if not block.furniture and block.in_main == has_main
     ]
+    body = _body(page, levels, content)
+    # If even the headline is site-wide, the site consists of copies of this article.
+    is_copy = any(
+        page[at].tag == "h1" and page[at].article and levels[at] == SITE_WIDE for at in body
+    )
+    tolerated = SITE_WIDE if is_copy else REPEATED
+    covered = {
+        at for at, level in enumerate(levels) if level > (tolerated if at in body else UNIQUE)
+    }
+
+    unique = set(content) - covered
+    kept = unique.intersection(body)
+    loose = {at for at in unique if not page[at].mostly_links}
+    if body and not page[body.start].article:
+        # The body's unique run goes on until boilerplate cuts it off from comments and teasers.
+        kept.update(takewhile(loose.__contains__, reversed(range(body.start))))
+        kept.update(takewhile(loose.__contains__, range(body.stop, len(page))))
+    if not any(page[at].tag == "h1" for at in kept):
+        kept.update([at for at in range(body.start) if at in loose and page[at].tag == "h1"][-1:])
+    return " ".join(page[at].text for at in sorted(kept)), len(covered)
+
+
+def _body(page: Sequence[Block], levels: Sequence[int], content: Sequence[int]) -> range:
+    """The span of the article, or else of the container, that has the most text of its own."""
 
     def heaviest(number_of: Callable[[Block], int], among: Sequence[int]) -> list[int]:
         weights = Counter()
@@ -177,17 +203,14 @@ def _main_text(page: Sequence[Block], levels: Sequence[int]) -> tuple[str, int]:
         best = max(weights, key=weights.get, default=None)
         return [at for at in among if number_of(page[at]) == best]
 
-    # The body is the article, or else the container, that has the most text of its own.
-    article = heaviest(lambda block: block.article, [at for at in eligible if page[at].article])
-    prose = [at for at in eligible if not page[at].mostly_links]
-    core = article or heaviest(lambda block: block.container, prose)
-    body = range(core[0], core[-1] + 1) if core else range(0)
-    # If even the headline is site-wide, the site consists of copies of this article.
-    is_copy = any(page[at].tag == "h1" and levels[at] == SITE_WIDE for at in article)
-    tolerated = SITE_WIDE if is_copy else REPEATED
-    unique = {
-        at for at, level in enumerate(levels) if level <= (tolerated if at in body else UNIQUE)
-    }
-
-    allowed = article or [at for at in eligible if at in body or not page[at].mostly_links]
-    return " ".join(page[at].text for at in allowed if at in unique), len(page) - len(unique)
+    core = heaviest(attrgetter("article"), [at for at in content if page[at].article])
+    if not core:
+        prose = [at for at in content if not page[at].mostly_links]
+        best = heaviest(attrgetter("container"), prose)
+        # A text may go on in further containers of the same kind.
+        kind = attrgetter("family", "tag")
+        kinds = {kind(page[at]) for at in best}
+        sequels = [at for at in prose if kind(page[at]) in kinds and levels[at] == UNIQUE]
+        containers = {page[at].container for at in best + sequels}
+        core = [at for at in prose if page[at].container in containers]
+    return range(core[0], core[-1] + 1) if core else range(0)

@@ -31,9 +31,11 @@ _FURNITURE_WORDS = set(
     "comment comments reply replies".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_PAGE_STATE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert the longest of them.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 
 
 class Block(NamedTuple):
@@ -43,6 +45,8 @@ class Block(NamedTuple):
     tag: str
     container: int
     """The number of the nearest element around it that is more than a paragraph."""
+    family: int
+    """A number that this container shares with its siblings of the same name and class."""
     article: int
     """The number of the ``article`` element around it, or 0."""
     in_main: bool
@@ -54,6 +58,7 @@ class _Element(NamedTuple):
     name: str = ""
     tag: str = ""
     container: int = 0
+    family: int = 0
     article: int = 0
     in_main: bool = False
     furniture: str = ""
@@ -65,8 +70,10 @@ class _Element(NamedTuple):
 def read_blocks(html: str | None) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+    reader.feed(_OVERLONG_REFERENCE.sub("&#0", html or "").removeprefix("\N{BYTE ORDER MARK}"))
+    # What the parser still holds is either text, or markup that the page was cut off in.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_block()
     return reader.blocks
 
@@ -77,6 +84,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_names = [_Element()], Counter()
         self._numbers = count(1)
+        self._families: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -102,10 +110,14 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; some Python versions fail on it."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             around, linked = self._open[-1], 3 * self._link_chars > 2 * len(text)
-            place = around.tag, around.container, around.article, around.in_main
+            place = around.tag, around.container, around.family, around.article, around.in_main
             self.blocks.append(Block(text, *place, bool(around.furniture), linked))
         self._pieces, self._link_chars = [], 0
 
@@ -118,13 +130,17 @@ class _BlockReader(HTMLParser):
                 return
 
     def _element(self, name: str, attributes: dict[str, str | None]) -> _Element:
-        _, tag, container, article, in_main, furniture, in_link, unseen = self._open[-1]
+        _, tag, container, family, article, in_main, furniture, in_link, unseen = self._open[-1]
         role = attributes.get("role") or name
         marked = "" if name in ("html", "body", "main") else _furniture_mark(name, attributes)
         unseen = unseen or name in _UNSEEN or "hidden" in attributes
         unseen = unseen or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
+        if name in _CONTAINERS:
+            kind = container, name, attributes.get("class") or attributes.get("id")
+            container = next(self._numbers)
+            family = self._families.setdefault(kind, container)
         if name in _BLOCKS:
-            tag, container = name, next(self._numbers) if name in _CONTAINERS else container
+            tag = name
             # Some sites wrap the whole page in a form, and an article's header holds its headline.
             wrapped = role == "main" or (role == "article" and furniture == "form")
             furniture = marked if wrapped else furniture or marked
@@ -136,7 +152,7 @@ class _BlockReader(HTMLParser):
         elif marked:
             unseen = True
         in_main, in_link = in_main or role == "main", in_link or "href" in attributes
-        return _Element(name, tag, container, article, in_main, furniture, in_link, unseen)
+        return _Element(name, tag, container, family, article, in_main, furniture, in_link, unseen)
 
 
 def _furniture_mark(name: str, attributes: dict[str, str | None]) -> str:

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paceline.llm import extraction, queries
+from paceline.llm.html_blocks import read_blocks
 from tests.llm.corpus import bag, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -67,6 +68,18 @@ def test_quotations_and_copies_stay_but_site_wide_notices_go(spark):
     assert extract(spark, markup) == [" ".join(own) for own in articles]
 
 
+def test_an_interrupted_text_is_whole_and_unmarked_comments_are_cut_off(spark):
+    articles = [[prose((page, at), 6 + 20 * at) for at in range(4)] for page in range(3)]
+    markup = [
+        f"<h1>{title}</h1><div>Print this page</div>"
+        f"<div><div class=k>{first}</div><div class=k>{second}</div>"
+        f"<div class=ad>{prose(title, 9)}</div><div class=k>{third}</div></div>"
+        f"<div><h3>What readers say</h3><p>{prose(first, 30)}</p></div>"
+        for title, first, second, third in articles
+    ]
+    assert extract(spark, markup) == [" ".join(own) for own in articles]
+
+
 def test_a_site_that_only_has_copies_of_one_article_keeps_it(spark):
     article = f"<article><h1>Title</h1><p>{prose(1)}</p></article>"
     markup = [f"<div class=ad>{prose(at, 9)}</div>{article}" for at in range(8)]
@@ -89,12 +102,21 @@ MARKUP_CASES = {
     "</div></p><p>1 < 2 <unclosed": "1 < 2",
     "<nav>only a menu</nav><article></article>": "",
     "<div>" * 50_000 + "deep": "deep",
+    f"<![bogus[ x ]]>a&#{'9' * 5000};b &amp": "a\N{REPLACEMENT CHARACTER}b &",
+    "cut" + "<a " * 50_000: "cut",
     "plain text": "plain text",
     "": "",
     None: "",
 }
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"<>/!?[]-&#;='\" x1\0", "<p", "<a", "<script", "<div class"])))
+def test_any_tag_soup_gives_trimmed_blocks(fragments):
+    for block in read_blocks("".join(fragments)):
+        assert block.text and block.text == " ".join(block.text.split())
+
+
 def test_markup_decides_what_repetition_cannot(spark):
     assert extract(spark, MARKUP_CASES, "site{}.test") == list(MARKUP_CASES.values())
 
