@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.functions.text import is_blank
 from paceline.llm import jaccard, lines, mixing, packing, quality, settings
 from paceline.llm.tables import DOCUMENTS
+from paceline.operators.frames import where_computed
 from paceline.sources.scratch import materialize
 
 
@@ -21,9 +23,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts and recount ``n_chars``. Every row stays."""
+    """Take boilerplate lines out of the texts; a document that this leaves without a word goes."""
     cleaned = lines.drop_repeated_lines(DOCUMENTS.conform(docs), **settings.LINE_DEDUP)
-    return DOCUMENTS.conform(cleaned.withColumn("n_chars", F.char_length("text")))
+    left = where_computed(cleaned, f"n_dropped = 0 OR NOT {is_blank('text')}")
+    return DOCUMENTS.conform(left.withColumn("n_chars", F.char_length("text")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
