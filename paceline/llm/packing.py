@@ -79,8 +79,9 @@ def pack_documents(
     for lane, size in lanes:
         n_shards[lane] = math.ceil(size / shard_bytes)
     first_shard = f"array({literals(bounds(n_shards).tolist())})"
-    # Rows take turns, which spreads even identical ones. Sorting makes a retried task deal alike.
-    numbered = derive(rows.sortWithinPartitions("row_key"), row_id="monotonically_increasing_id()")
+    # Dealing by row number spreads even identical rows. Sorting makes a retried task deal alike.
+    ordered = rows.sortWithinPartitions("row_key", "lane")
+    numbered = derive(ordered, row_id="monotonically_increasing_id()")
     bounded = derive(numbered, first=f"{first_shard}[lane]", end=f"{first_shard}[lane + 1]")
     dealt = bounded.selectExpr(
         "doc_id", "row_id", "text", "first + pmod(xxhash64(row_id), `end` - first) AS shard"

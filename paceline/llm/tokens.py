@@ -61,10 +61,11 @@ def load_tokenizer(path: str) -> dict[str, object]:
     # Such a vocabulary spells printable bytes as themselves, and the others from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     unprintable = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100))
+    special = tokenizer.get_added_tokens_decoder()
     ranks = {
         token.translate(unprintable).encode("latin-1"): rank
         for token, rank in tokenizer.get_vocab().items()
-        if rank not in tokenizer.get_added_tokens_decoder()
+        if rank not in special
     }
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = list(map(len, ranks))

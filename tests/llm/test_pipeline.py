@@ -45,6 +45,13 @@ def test_a_stage_takes_an_empty_table(spark, name):
     assert STAGES[name](spark, DOCUMENTS.empty(spark), "unused").count() == 0
 
 
+def test_a_document_of_nothing_but_boilerplate_goes(spark):
+    texts = [*["Menu\n "] * 9, "menu\nown text", " "]
+    rows = [(at, text, "en", "a", 99) for at, text in enumerate(texts)]
+    left = STAGES["line_dedup"](spark, spark.createDataFrame(rows, DOCUMENTS.ddl), "unused")
+    assert bag(left, "text", "n_chars") == {("own text", 8): 1, (" ", 1): 1}
+
+
 def test_every_decision_reaches_the_packed_sequences(spark, tmp_path, tokenizer):
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(30)}
     texts = {doc_id: f"{text}\nAll rights reserved" for doc_id, text in clean.items()}
