@@ -2,55 +2,52 @@
 
 Two athletes share a *meeting* if both logged the same start, type and name, and they are partners
 if they share meetings on two dates or more. Only small meetings are ever turned into pairs of
-athletes. Mass events are handled by *crowd*: all athletes who attended exactly the same mass
-events. Members of two crowds are either all partners through those events or none are, so they
-are counted by multiplying sizes.
+athletes. Those who attend mass events get numbered seats in blocks, and each pair of blocks, a
+*tile*, is settled with two bitmaps per seat: who was met on one date, and who on two.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paceline.operators.frames import summarise, sums
+from paceline.operators.frames import derive, summarise, sums
 from paceline.operators.graphs import connected_components
-from paceline.operators.skew import Total, running, splittable_join
+from paceline.operators.skew import ROWS_BEFORE, Total, running, sliced_running, splittable_join
 from paceline.sources.scratch import materialize
 
 LARGEST_SMALL_MEETING = 32
+BLOCK_SEATS = 8192
 
-_DATE_SPAN = {
-    "first_day": "date(min(meeting.started_at))",
-    "last_day": "date(max(meeting.started_at))",
-}
 _TWO_DATES = "first_day < last_day"
+_TILE = ["block_a", "block_b"]
+# Rows whose ``partners`` add up per athlete, and whose links to an ``other`` connect all partners.
+_FINDINGS = "athlete_id bigint, other bigint, partners bigint"
 
 
-class _Partnerships(NamedTuple):
-    """Edges ``(a, b)`` that connect all partners, and ``partners`` counts to sum per athlete."""
-
-    edges: DataFrame
-    counts: DataFrame
-
-
-def training_groups(log: DataFrame, largest_small: int = LARGEST_SMALL_MEETING) -> DataFrame:
+def training_groups(
+    log: DataFrame, largest_small: int = LARGEST_SMALL_MEETING, block_seats: int = BLOCK_SEATS
+) -> DataFrame:
     """Each athlete with a partner: their number of ``partners``, and the group these chain into.
 
-    ``group_id`` is the lowest athlete id in the group. ``largest_small`` only changes how the
-    work is done, never the result.
+    ``group_id`` is the lowest athlete id in the group. ``largest_small`` and ``block_seats`` only
+    change how the work is done, never the result.
     """
     attendance = _attendance(log)
     met = _met_in_pairs(attendance.where(f"attendees <= {largest_small}"))
     mass = attendance.where(f"attendees > {largest_small}")
-    if mass.isEmpty():
-        edges, counts = _from_pairs(materialize(met.where(_TWO_DATES)))
-    else:
-        edges, counts = _with_mass_events(met, mass)
-
+    found = materialize(
+        _from_pairs(met) if mass.isEmpty() else _with_mass_events(met, mass, block_seats)
+    )
+    edges = found.selectExpr("athlete_id AS a", "other AS b")
     members = connected_components(edges).selectExpr("node AS athlete_id", "component AS group_id")
     sizes = summarise(members, ["group_id"], group_size="count(*)")
-    partners = summarise(counts, ["athlete_id"], **sums("partners"))
+    partners = summarise(found, ["athlete_id"], **sums("partners"))
     grouped = splittable_join(members, sizes, ["group_id"]).join(partners, "athlete_id")
     return grouped.selectExpr("athlete_id", "group_id", "group_size", "partners")
 
@@ -74,70 +71,107 @@ def _attendance(log: DataFrame) -> DataFrame:
 def _met_in_pairs(small: DataFrame) -> DataFrame:
     """Pairs ``a < b`` from small meetings, with the first and last day that they met."""
     first, second = (small.selectExpr("meeting", f"athlete_id AS {end}") for end in "ab")
-    return summarise(first.join(second, "meeting").where("a < b"), ["a", "b"], **_DATE_SPAN)
-
-
-def _from_pairs(pairs: DataFrame) -> _Partnerships:
-    counts = pairs.selectExpr("explode(array(a, b)) AS athlete_id", "1L AS partners")
-    return _Partnerships(pairs.select("a", "b"), counts)
+    return summarise(
+        first.join(second, "meeting").where("a < b"),
+        ["a", "b"],
+        first_day="date(min(meeting.started_at))",
+        last_day="date(max(meeting.started_at))",
+    )
 
 
-def _with_mass_events(met: DataFrame, mass: DataFrame) -> _Partnerships:
-    crowds = materialize(_crowds(mass))
-    visits = materialize(mass.join(crowds.where("athlete_id = crowd"), "athlete_id"))
-    for end in "ab":
-        own_crowd = crowds.selectExpr(f"athlete_id AS {end}", f"crowd AS crowd_{end}")
-        met = met.join(own_crowd, end, "left")
-    met = materialize(met)
+def _from_pairs(met: DataFrame) -> DataFrame:
+    both_ways = "stack(2, a, b, b, bigint(NULL)) AS (athlete_id, other)"
+    return met.where(_TWO_DATES).selectExpr(both_ways, "1L AS partners")
 
-    crowd_pair = ["crowd_a", "crowd_b"]
-    asked = _crowds_that_may_bond(visits).unionByName(met.select(*crowd_pair).dropna()).distinct()
-    shared = materialize(_shared_dates(asked, visits))
-    bonds = shared.where(_TWO_DATES)
 
-    # Two athletes may also reach two dates with one small meeting and one mass event.
-    mass_days = shared.selectExpr(*crowd_pair, "first_day AS mass_day", f"{_TWO_DATES} AS bonded")
-    pairs = met.join(mass_days, crowd_pair, "left").where(
-        f"bonded IS NOT TRUE AND ({_TWO_DATES} OR mass_day <> first_day)"
+def _with_mass_events(met: DataFrame, mass: DataFrame, block_seats: int) -> DataFrame:
+    seats = _seats(mass, block_seats)
+    present = materialize(
+        summarise(mass.join(seats, "athlete_id"), ["meeting", "block"], seats="collect_list(seat)")
     )
-    individual = _from_pairs(materialize(pairs))
-
-    sizes = summarise(crowds.selectExpr("crowd AS crowd_b"), ["crowd_b"], members="count(*)")
-    reach = summarise(
-        splittable_join(bonds, sizes, ["crowd_b"]).withColumnRenamed("crowd_a", "crowd"),
-        ["crowd"],
-        partners="sum(members - IF(crowd = crowd_b, 1, 0))",
+    first, second = (
+        present.selectExpr("meeting", f"block AS block_{end}", f"seats AS seats_{end}")
+        for end in "ab"
     )
-    bonded = splittable_join(crowds, reach, ["crowd"])
-    crowd_edges = bonded.select("athlete_id", "crowd").union(bonds.select(crowd_pair))
-    return _Partnerships(
-        individual.edges.union(crowd_edges),
-        individual.counts.unionByName(bonded.select("athlete_id", "partners")),
+    events = first.join(second, "meeting").selectExpr(
+        *_TILE, "seats_a", "seats_b", "date(meeting.started_at) AS day"
     )
 
-
-def _crowds(mass: DataFrame) -> DataFrame:
-    """Each attendee's ``crowd``, named after its lowest athlete id."""
-    # 128 bits of hash stand in for the set of events, which may be too large to collect.
-    events = "struct(bit_xor(xxhash64(1, meeting)), bit_xor(xxhash64(2, meeting)))"
-    attendees = summarise(mass, ["athlete_id"], events=events)
-    names = summarise(attendees, ["events"], crowd="min(athlete_id)")
-    return splittable_join(attendees, names, ["events"]).drop("events")
-
-
-def _crowds_that_may_bond(visits: DataFrame) -> DataFrame:
-    """Pairs of crowds, also of a crowd with itself, that could share two events.
-
-    Of two shared events the smaller is the largest for neither crowd. So every crowd leaves out
-    its largest event, and one huge event makes no pairs at all.
-    """
-    largest = summarise(visits, ["crowd"], meeting="max_by(meeting, struct(attendees, meeting))")
-    lesser = visits.join(largest, ["crowd", "meeting"], "left_anti")
-    first, second = (lesser.selectExpr("meeting", f"crowd AS crowd_{end}") for end in "ab")
-    return first.join(second, "meeting").drop("meeting")
+    # Two athletes may also reach two dates with one small meeting and one mass event.
+    for end in "ab":
+        own = seats.selectExpr(
+            f"athlete_id AS {end}", f"block AS block_{end}", f"seat AS seat_{end}"
+        )
+        met = met.join(own, end, "left")
+    met = materialize(derive(met, both_seated="seat_a IS NOT NULL AND seat_b IS NOT NULL"))
+    encounters = met.where("both_seated").selectExpr(
+        """stack(2,
+            block_a, block_b, array(seat_a), array(seat_b),
+            block_b, block_a, array(seat_b), array(seat_a))""",
+        "explode(array_distinct(array(first_day, last_day)))",
+    )
+    by_day = events.union(encounters).repartition(*_TILE).sortWithinPartitions(*_TILE, "day")
+    return by_day.mapInArrow(_settle_tiles, _FINDINGS).union(
+        _from_pairs(met.where("NOT both_seated"))
+    )
 
 
-def _shared_dates(crowd_pairs: DataFrame, visits: DataFrame) -> DataFrame:
-    first, second = (visits.selectExpr("meeting", f"crowd AS crowd_{end}") for end in "ab")
-    both_attended = crowd_pairs.join(first, "crowd_a").join(second, ["crowd_b", "meeting"])
-    return summarise(both_attended, ["crowd_a", "crowd_b"], **_DATE_SPAN)
+def _seats(mass: DataFrame, block_seats: int) -> DataFrame:
+    """Seat athletes by their largest event, so that an event spans as few blocks as it can."""
+    attendees = summarise(mass, ["athlete_id"], largest="max(struct(attendees, xxhash64(meeting)))")
+    queue = sliced_running(
+        derive(attendees, queue="0"), ["queue"], ["largest", "athlete_id"], {"place": ROWS_BEFORE}
+    )
+    seat = f"struct(int(place % {block_seats}) AS number, athlete_id) AS seat"
+    return materialize(queue.selectExpr("athlete_id", f"place DIV {block_seats} AS block", seat))
+
+
+def _settle_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for _, meetings in groupby(rows, itemgetter(*_TILE)):
+        partners, seated = _partner_bitmaps(meetings)
+        counts = ((athlete, None, bitmap.bit_count()) for athlete, bitmap in partners.items())
+        links = ((athlete, seated[seat], 0) for athlete, seat in _spanning_links(partners))
+        if partners:
+            columns = [pa.array(column, pa.int64()) for column in zip(*chain(counts, links))]
+            yield pa.record_batch(columns, ["athlete_id", "other", "partners"])
+
+
+def _partner_bitmaps(meetings: Iterable[dict]) -> tuple[dict[int, int], dict[int, int]]:
+    """The seats that each athlete of a tile's first block met on two dates, and who sits there."""
+    once, twice, seated = defaultdict(int), defaultdict(int), {}
+    for _, same_day in groupby(meetings, itemgetter("day")):
+        today = defaultdict(int)
+        for meeting in same_day:
+            present = {seat["number"]: seat["athlete_id"] for seat in meeting["seats_b"]}
+            seated |= present
+            bitmap = sum(1 << number for number in present)
+            for seat in meeting["seats_a"]:
+                today[seat["athlete_id"], seat["number"]] |= bitmap
+        for (athlete, number), bitmap in today.items():
+            if seated.get(number) == athlete:
+                bitmap &= ~(1 << number)
+            if again := once[athlete] & bitmap:
+                twice[athlete] |= again
+            once[athlete] |= bitmap
+    return twice, seated
+
+
+def _spanning_links(partners: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """Enough ``(athlete, seat)`` links to connect all partners: one per circle that they touch."""
+    circles: dict[int, int] = {}
+    merged_into: dict[int, int] = {}
+    for athlete, left in partners.items():
+        touched = {}
+        while left:
+            seat = head = left.bit_length() - 1
+            while head in merged_into:
+                head = merged_into[head]
+            if head != seat:
+                merged_into[seat] = head
+            touched[head] = circles.pop(head, 1 << head)
+            left &= ~touched[head]
+            yield athlete, seat
+        largest = max(touched, key=lambda head: touched[head].bit_count())
+        circles[largest] = sum(touched.values())
+        merged_into |= {head: largest for head in touched if head != largest}

@@ -6,6 +6,7 @@ import math
 from datetime import date, timedelta
 from random import Random
 
+import numpy as np
 import pytest
 
 from paceline.operators.frames import summarise
@@ -86,7 +87,7 @@ def test_partners_do_not_depend_on_what_counts_as_a_mass_event(spark, tmp_path,
         for athlete in random.choices(range(45), k=size)
     ]
     log = spark.read.parquet(land(tmp_path, ACTIVITIES, rows))
-    groups = training_groups(log, largest_small).toArrow()
+    groups = training_groups(log, largest_small, block_seats=7).toArrow()
     assert groups.num_rows > 20
     assert_same_table(groups, expected(tmp_path, "training_groups"))
 
@@ -102,6 +103,44 @@ def test_mass_events_are_counted_without_listing_their_pairs(spark):
     assert [tuple(group) for group in groups.collect()] == [(0, members, members - 1)]
 
 
+def random_attendance(spark, athletes: int, events: int, chance: float):
+    """Who attends which event, and the log of that; two events fall on each date."""
+    attends = np.random.default_rng(0).random((athletes, events)) < chance
+    rows = (
+        session(
+            f"2024-06-{event // 2 + 1:02d}", athlete_id=1000 * athlete, activity_name=str(event)
+        )
+        for athlete, event in np.argwhere(attends).tolist()
+    )
+    return attends, log_of(spark, *rows)
+
+
+def partners_of(attends: np.ndarray, athlete: int) -> set[int]:
+    dates = (attends & attends[athlete]).reshape(len(attends), -1, 2).any(axis=2).sum(axis=1)
+    return set(np.flatnonzero(dates >= 2).tolist()) - {athlete}
+
+
+def test_groups_from_varying_attendance_equal_brute_force(spark):
+    attends, log = random_attendance(spark, 900, 60, 0.04)
+    partners = {athlete: partners_of(attends, athlete) for athlete in range(900)}
+    wanted = []
+    for athlete in filter(partners.get, partners):
+        group, reached = set(), {athlete}
+        while reached:
+            group |= reached
+            reached = set().union(*map(partners.get, reached)) - group
+        wanted.append((1000 * athlete, 1000 * min(group), len(group), len(partners[athlete])))
+    assert len({row[1] for row in wanted}) == 8
+    assert sorted(map(tuple, training_groups(log, block_seats=128).collect())) == wanted
+
+
+def test_twenty_thousand_athletes_with_varying_attendance_get_exact_partners(spark):
+    attends, log = random_attendance(spark, 20_000, 20, 0.5)
+    found = dict(training_groups(log).select("athlete_id", "partners").collect())
+    for athlete in range(0, 20_000, 100):
+        assert found.get(1000 * athlete, 0) == len(partners_of(attends, athlete))
+
+
 @pytest.mark.parametrize("cells_per_unit", [2, 2**14])
 def test_outliers_do_not_depend_on_the_histogram(spark, tmp_path, cells_per_unit):
     random = Random(3)
