@@ -62,3 +62,9 @@ def lookup(key: str, table: Mapping[str, Value], otherwise: str = "NULL") -> str
 def let(name: str, value: str, result: str) -> str:
     """``result``, in which ``name`` stands for a costly ``value`` that is computed only once."""
     return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def or_fail(value: str, column: str) -> str:
+    """``value``, or an error naming the log row whose ``column`` was too large to give one."""
+    row = "' of athlete ', athlete_id, ' at src_order ', src_order"
+    return f"coalesce({value}, raise_error(concat('{column} ', {column}, {row}, ' is too large')))"

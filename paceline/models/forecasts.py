@@ -18,7 +18,6 @@ from paceline.sources.scratch import materialize
 LOOKBACK_DAYS = 180
 HORIZON_DAYS = 60
 
-_EARLIER_CUT_OFFS = 12
 # Added to the days between an athlete's first and last session, so that one session has a rhythm.
 _SPAN_PADDING = 14
 # The chance that an athlete still trains falls by a factor e for every five sessions missed.
@@ -28,8 +27,8 @@ _PATIENCE = 5
 def dropout_risk(sessions: DataFrame, cut_off: date) -> DataFrame:
     """The ``risk`` of 60 idle days after ``cut_off``, for athletes active in the half year to it.
 
-    The model learns from earlier cut-offs whose outcome was known by ``cut_off``. ``dropped_out``
-    says what really happened and has no influence on the risk.
+    The model learns from a cut-off every 60 days back through the whole history, whose outcomes
+    were known by ``cut_off``. ``dropped_out`` says what really happened and has no influence.
     """
     cases = materialize(_dropout_cases(sessions, cut_off))
     missed = f"days_idle * recent_days / (active_span + {_SPAN_PADDING})"
@@ -92,17 +91,15 @@ def year_end_distance(sessions: DataFrame, as_of: date, years: Sequence[int] = (
 
 def _dropout_cases(sessions: DataFrame, cut_off: date) -> DataFrame:
     """One row per athlete and cut-off, ``days_back`` before the real one, with recent activity."""
-    furthest = _EARLIER_CUT_OFFS * HORIZON_DAYS
     aged = sessions.selectExpr("athlete_id", f"datediff({literal(cut_off)}, activity_date) AS age")
     days = summarise(
-        aged.where(f"age >= -{HORIZON_DAYS} AND age < {furthest + LOOKBACK_DAYS}"),
-        ["athlete_id", "age"],
-        sessions="count(*)",
-    )
-    replayed = derive(days, days_back=f"explode(sequence(0, {furthest}, {HORIZON_DAYS}))")
-    in_view = derive(replayed, age="age - days_back").where(
-        f"age >= -{HORIZON_DAYS} AND age < {LOOKBACK_DAYS}"
+        aged.where(f"age >= -{HORIZON_DAYS}"), ["athlete_id", "age"], sessions="count(*)"
     )
+    # A day is an outcome for the cut-off before it, and in the half year of the few after it.
+    step = f"int(floor(age / {HORIZON_DAYS})) + 1"
+    steps = f"sequence(greatest({step} - {LOOKBACK_DAYS // HORIZON_DAYS}, 0), {step})"
+    replayed = derive(derive(days, step=f"explode({steps})"), days_back=f"step * {HORIZON_DAYS}")
+    in_view = derive(replayed, age="age - days_back")
     idle = "min(IF(age >= 0, age, NULL))"
     cases = summarise(
         in_view,

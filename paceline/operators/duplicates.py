@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paceline.functions.periods import clock_seconds, from_clock_seconds
+from paceline.functions.sql import or_fail
 from paceline.operators.frames import derive, first_per_key, summarise
-from paceline.operators.skew import Total, running
+from paceline.operators.skew import Total, running, splittable_join
 
-# Some 3,000 years. One timer glitch beyond that would overflow a timestamp and fail the job.
-_LONGEST_S = 10**11
+# The last second that a timestamp can hold.
+_LAST_CLOCK_SECOND = (2**63 - 1) // 10**6
+
+_SESSION = ["athlete_id", "identity"]
+_IDENTITY = """struct(
+    activity_id,
+    IF(activity_id IS NULL, struct(started_at, activity_type, distance_km, moving_s), NULL),
+    IF(activity_id IS NULL AND started_at IS NULL, src_order, NULL))"""
+_PREFERENCE = "struct(started_at IS NULL, -coalesce(calories, 0), src_order)"
 
 
 def deduplicate(log: DataFrame) -> DataFrame:
@@ -18,32 +26,35 @@ def deduplicate(log: DataFrame) -> DataFrame:
     Rows are the same session if they share an id or, lacking one, their start, type, distance and
     time. A dated row is preferred, then the most calories, then the first in the log.
     """
-    identity = """struct(
-        activity_id,
-        IF(activity_id IS NULL, struct(started_at, activity_type, distance_km, moving_s), NULL),
-        IF(activity_id IS NULL AND started_at IS NULL, src_order, NULL))"""
-    survivors = first_per_key(
-        derive(log, identity=identity),
-        ["athlete_id", "identity"],
-        "struct(started_at IS NULL, -coalesce(calories, 0), src_order)",
-        copies="count(*)",
+    identified = derive(log, identity=_IDENTITY)
+    return first_per_key(identified, _SESSION, _PREFERENCE, copies="count(*)").drop("identity")
+
+
+def mark_repeats(log: DataFrame) -> DataFrame:
+    """Add ``repeat_of``: for a row that :func:`deduplicate` drops, the ``src_order`` that stays."""
+    identified = derive(log, identity=_IDENTITY)
+    sessions = summarise(
+        identified, _SESSION, survivor=f"min({_PREFERENCE}).src_order", copies="count(*)"
     )
-    return survivors.drop("identity")
+    marked = splittable_join(identified, sessions.where("copies > 1"), _SESSION, "left")
+    return marked.selectExpr(*log.columns, "nullif(survivor, src_order) AS repeat_of")
 
 
 def overlapping_sessions(log: DataFrame) -> DataFrame:
     """Blocks of an athlete's sessions that overlap in time, directly or through one another.
 
     ``keep_src_order`` is the longest session of the block, and ``double_counted_s`` the time that
-    totals count more than once. Sessions that merely touch do not overlap.
+    totals count more than once. Sessions that merely touch do not overlap. A session that ends
+    later than any timestamp can is an error that names its row.
     """
     start = clock_seconds("started_at")
+    end = f"IF({start} + moving_s <= {_LAST_CLOCK_SECOND}, {start} + ceil(moving_s), NULL)"
     spans = log.where("started_at IS NOT NULL AND moving_s > 0").selectExpr(
         "athlete_id",
         "src_order",
         "moving_s",
         f"{start} AS start_s",
-        f"{start} + ceil(least(moving_s, {_LONGEST_S})) AS end_s",
+        f"{or_fail(end, 'moving_s')} AS end_s",
     )
     opens_block = "IF(start_s < busy_until, 0, 1)"
     swept = running(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paceline.functions.sports import gear_by_date
-from paceline.functions.sql import literal
+from paceline.functions.sql import literal, or_fail
 from paceline.operators.frames import derive, summarise, sums, where_computed
 from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.operators.totals import HOURS, YEAR_AND_ALL_TIME
@@ -38,7 +38,6 @@ def assign_gear(
     Where periods overlap the one that began last wins, then the highest ``period_id``.
     """
     moment = ["athlete_id", "activity_type", "started_at"]
-    # A period meets at most one capped fetch, so the work is linear in the number of periods.
     # An inner join lets Spark split either side, and its matches are reduced before any shuffle.
     covering = (
         fetched.selectExpr(*moment)
@@ -134,11 +133,14 @@ def gear_year_vs_lifetime(sessions: DataFrame) -> DataFrame:
 
 
 def gear_milestones(sessions: DataFrame, every_km: int = MILESTONE_KM) -> DataFrame:
-    """The sessions in which a piece of gear passed a further multiple of ``every_km``."""
+    """The sessions in which a piece of gear passed a further multiple of ``every_km``.
+
+    A distance beyond any bigint milestone is an error that names its row.
+    """
     # A long sum of doubles drifts far enough to put a milestone on the wrong session.
-    exact_km = "try_cast(distance_km AS DECIMAL(26, 12)) AS distance_km"
+    exact_km = or_fail("try_cast(distance_km AS DECIMAL(31, 12))", "distance_km")
     used = _with_gear(sessions.where("distance_km > 0")).selectExpr(
-        "athlete_id", "gear", "started_at", "src_order", exact_km
+        "athlete_id", "gear", "started_at", "src_order", f"{exact_km} AS distance_km"
     )
     earlier = {"km_before": Total("sum", "distance_km"), "sessions_before": ROWS_BEFORE}
     in_time = ["started_at", "src_order"]

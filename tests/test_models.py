@@ -99,6 +99,15 @@ def test_held_out_calories_do_not_influence_predictions(spark, small):
     assert np.allclose(before, after, rtol=1e-9)
 
 
+def test_the_dropout_model_learns_from_the_earliest_years_too(spark, small):
+    sessions = inputs.dated(spark, small)
+    with_all, without = (
+        values(forecasts.dropout_risk(rows, DROPOUT_CUT_OFF), "risk", by="athlete_id")
+        for rows in (sessions, sessions.where("year > 2019"))
+    )
+    assert not np.allclose(with_all, without, rtol=1e-6)
+
+
 def test_later_sessions_do_not_influence_the_dropout_risk(spark, small):
     sessions = inputs.dated(spark, small)
     with_future, without = (
