@@ -91,7 +91,7 @@ def _files_at(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _with_long_files(short: DataFrame, index: DataFrame) -> DataFrame:
-    """Add the long files in pieces. A damaged one keeps only its first bad piece, as its verdict."""
+    """Add the long files in pieces. A damaged one is judged by its first bad piece alone."""
     long = index.where(f"size_bytes > {PIECE_BYTES}")
     if long.isEmpty():
         return whole_files(short)

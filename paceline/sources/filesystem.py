@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -9,6 +10,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def listing_hash(spark: SparkSession, *locations: str) -> int | None:
+    """A hash of the names, sizes and times of all files in the locations."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([*locations])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 class Location:
     """A file or folder, addressed the way ``spark.read`` would address it."""
 
@@ -57,12 +64,22 @@ class Location:
         finally:
             self._fs.delete(folder, True)
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last small file, by name, that matches a glob inside this folder."""
-        found = self._fs.globStatus(self._child(pattern))
-        if not found:
+    def read_last(self, template: str) -> str | None:
+        """The text of the last small file in this folder that the template names for 1, 2, 3...
+
+        It is found by bisection, because a stream leaves too many to list them for every batch.
+        """
+
+        def is_absent(number: int) -> bool:
+            return not self._fs.exists(self._child(template.format(number)))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        if not last:
             return None
-        stream = self._fs.open(found[len(found) - 1].getPath())
+        stream = self._fs.open(self._child(template.format(last)))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

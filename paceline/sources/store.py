@@ -23,14 +23,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paceline.functions.sql import one_of
 from paceline.operators.skew import filter_join
 from paceline.session import run_together
 from paceline.sources.filesystem import Location
 
-# Beyond this many upserts they are folded into one, so that a long-running stream stays fast.
+# Beyond this many upserts or appends they are folded into one, so that a stream stays fast.
 MOST_PATCHES = 32
+# The partitions of a table that is stored by athlete, and the session setting that changes them.
+ATHLETE_BUCKETS = 8
+ATHLETE_BUCKETS_SETTING = "spark.paceline.athleteBuckets"
+# The most athletes whose ids become a filter in the scan; more are picked by a join.
+MOST_PUSHED_ATHLETES = 10_000
 
 _MANIFESTS = "_versions"
+_MANIFEST = _MANIFESTS + "/{:010d}.json"
 
 TableSource = DataFrame | Callable[[], DataFrame]
 
@@ -43,6 +50,32 @@ class _Entry:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    buckets: dict[str, int] = field(default_factory=dict)
+    """The number of partitions of each folder that is stored by athlete."""
+    appends: int = 0
+
+
+class _Picked:
+    """The athletes that a read is restricted to, if any."""
+
+    def __init__(self, only: DataFrame | None = None) -> None:
+        self._only, self._hashes = only, None
+        if only is not None:
+            athletes = only.selectExpr("athlete_id", "xxhash64(athlete_id)").distinct()
+            if len(found := athletes.take(MOST_PUSHED_ATHLETES + 1)) <= MOST_PUSHED_ATHLETES:
+                self._hashes = dict(found)
+
+    def buckets(self, scan: DataFrame, n_buckets: int) -> DataFrame:
+        if self._hashes is None:
+            return scan
+        return scan.where(one_of("_bucket", {value % n_buckets for value in self._hashes.values()}))
+
+    def rows(self, scan: DataFrame) -> DataFrame:
+        if self._only is None:
+            return scan
+        if self._hashes is None:
+            return filter_join(scan, self._only, ["athlete_id"], "left_semi")
+        return scan.where(one_of("athlete_id", self._hashes))
 
 
 class Version:
@@ -77,37 +110,40 @@ class Version:
         return self._entry(name).schema is not None
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or ``only`` those with these values in some key columns.
+        """The current rows of a table, or ``only`` those of the athletes in another one.
 
-        They are picked at the scan, so that merging upserts does not shuffle all the others.
+        Their ids and partitions are filters in the scan, so the rest of a table that is stored by
+        athlete is not read.
         """
-
-        def picked(scan: DataFrame) -> DataFrame:
-            return scan if only is None else filter_join(scan, only, only.columns, "left_semi")
-
-        entry = self._entry(name)
-        rows = self._scan(StructType.fromJson(entry.schema), entry.folders)
+        entry, picked = self._entry(name), _Picked(only)
+        rows = self._scan(entry, entry.folders, picked)
         if not entry.patches:
-            return picked(rows)
-        patches = picked(self._patches(entry))
+            return rows
+        patches = self._scan(entry, entry.patches, picked, _version="long", _live="boolean")
         newest = _newest(patches, entry.key) if len(entry.patches) > 1 else patches
         patched = newest.where("_live").selectExpr(*rows.columns)
         if not entry.folders:
             return patched
-        return patched.unionByName(filter_join(picked(rows), patches, entry.key, "left_anti"))
+        return patched.unionByName(filter_join(rows, patches, entry.key, "left_anti"))
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise FileNotFoundError(f"no table {name!r} has been published in {self._root}")
         return self._entries[name]
 
-    def _patches(self, entry: _Entry) -> DataFrame:
-        layout = StructType.fromJson(entry.schema).add("_version", "long").add("_live", "boolean")
-        return self._scan(layout, entry.patches)
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def _scan(self, entry: _Entry, folders: list[str], picked: _Picked, **extra: str) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
+        for name, kind in extra.items():
+            schema.add(name, kind)
         reader = self._spark.read.schema(schema)
-        return reader.parquet(*self._paths(folders)).selectExpr(*schema.names)
+        rows = reader.parquet(*self._paths([name for name in folders if name not in entry.buckets]))
+        for folder in filter(entry.buckets.__contains__, folders):
+            layout = StructType([*schema]).add("_bucket", "integer")
+            partitioned = self._spark.read.schema(layout).parquet(*self._paths([folder]))
+            rows = rows.unionByName(
+                picked.buckets(partitioned, entry.buckets[folder]).drop("_bucket")
+            )
+        return picked.rows(rows.selectExpr(*schema.names))
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self._root}/{folder}" for folder in folders]
@@ -126,6 +162,12 @@ class Draft(Version):
         folder = self._write(name, rows, partition_by)
         self._entries[name] = _Entry(rows.schema.jsonValue(), [folder])
 
+    def replace_by_athlete(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, stored so that a few athletes' rows are cheap to read."""
+        entry = _Entry(rows.schema.jsonValue())
+        entry.folders = [self._write_by_athlete(name, rows, entry)]
+        self._entries[name] = entry
+
     def replace_all(self, tables: Mapping[str, TableSource]) -> None:
         """Replace several tables, computing and writing them at the same time."""
 
@@ -136,8 +178,17 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is never upserted."""
-        folder = self._write(name, rows)
-        self._entries.setdefault(name, _Entry(rows.schema.jsonValue())).folders.append(folder)
+        entry = self._entries.setdefault(name, _Entry(rows.schema.jsonValue()))
+        entry.appends += 1
+        # Folders are folded like the digits of a counter carry, so a row is rarely rewritten.
+        kept, count = len(entry.folders), entry.appends
+        while count % (MOST_PATCHES + 1) == 0:
+            kept, count = kept - MOST_PATCHES, count // (MOST_PATCHES + 1)
+        if folded := entry.folders[kept:]:
+            rows = self._scan(entry, folded, _Picked()).unionByName(rows)
+            entry.folders[kept:] = [self._write_by_athlete(name, rows, entry)]
+        else:
+            entry.folders.append(self._write(name, rows))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
@@ -156,8 +207,9 @@ class Draft(Version):
         if len(entry.patches) < MOST_PATCHES:
             entry.patches.append(self._write(name, patch))
         else:
-            folded = _newest(self._patches(entry).unionByName(patch), key)
-            entry.patches = [self._write(name, folded)]
+            earlier = self._scan(entry, entry.patches, _Picked(), _version="long", _live="boolean")
+            folded = _newest(earlier.unionByName(patch), key)
+            entry.patches = [self._write_by_athlete(name, folded, entry)]
 
     def add_folder(self, name: str, *, keep_earlier: bool = False) -> str:
         """An empty folder for files that are to be published with this version."""
@@ -177,6 +229,18 @@ class Draft(Version):
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
+    def _write_by_athlete(self, name: str, rows: DataFrame, entry: _Entry) -> str:
+        """Partition by a hash of the athlete and sort by athlete, if the table has athletes."""
+        if "athlete_id" not in rows.columns:
+            return self._write(name, rows)
+        n_buckets = int(self._spark.conf.get(ATHLETE_BUCKETS_SETTING, str(ATHLETE_BUCKETS)))
+        bucketed = rows.selectExpr("*", f"pmod(xxhash64(athlete_id), {n_buckets}) AS _bucket")
+        dealt = bucketed.hint("rebalance", "_bucket")
+        folder = self._write(name, dealt.sortWithinPartitions("_bucket", "athlete_id"), ["_bucket"])
+        in_use = entry.buckets.keys() & {*entry.folders, *entry.patches}
+        entry.buckets = {name: entry.buckets[name] for name in in_use} | {folder: n_buckets}
+        return folder
+
 
 def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
@@ -186,7 +250,7 @@ def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
 def published(spark: SparkSession, output: str) -> Version:
     """The latest complete version in an output folder; it has no tables if there is none."""
     location = Location(spark, output)
-    return Version(spark, location.uri, location.read_last(f"{_MANIFESTS}/*.json"))
+    return Version(spark, location.uri, location.read_last(_MANIFEST))
 
 
 def is_job_output(spark: SparkSession, location: str) -> bool:
@@ -210,9 +274,9 @@ def publish(spark: SparkSession, output: str) -> Iterator[Draft]:
     if location.has_files() and not is_job_output(spark, output):
         raise FileExistsError(f"{output} holds other files, which publishing there would hide")
     location.make_folder(_MANIFESTS)
-    draft = Draft(spark, location.uri, location.read_last(f"{_MANIFESTS}/*.json"))
+    draft = Draft(spark, location.uri, location.read_last(_MANIFEST))
     yield draft
-    location.write_new(f"{_MANIFESTS}/{draft.number:010d}.json", draft.manifest())
+    location.write_new(_MANIFEST.format(draft.number), draft.manifest())
 
 
 def compact(spark: SparkSession, output: str) -> Version:
@@ -220,5 +284,5 @@ def compact(spark: SparkSession, output: str) -> Version:
     with publish(spark, output) as draft:
         for name in draft:
             if draft.is_parquet(name) and len(draft.folders(name)) > 1:
-                draft.replace(name, draft.read(name))
+                draft.replace_by_athlete(name, draft.read(name))
     return draft

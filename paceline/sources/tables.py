@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.sources.filesystem import Location
+from paceline.sources.filesystem import Location, listing_hash
 from paceline.sources.store import has_data, is_job_output, published
 
 
@@ -51,6 +52,15 @@ class Table:
         """Like :meth:`read`, but a table that has not been written yet is empty."""
         return self.read(spark, location if has_data(spark, location) else None)
 
+    def identity(self, spark: SparkSession, location: str | None) -> str:
+        """Names the table's present content: it differs for any other place or version."""
+        if not has_data(spark, location):
+            return "nothing"
+        if is_job_output(spark, location):
+            folders = published(spark, location).folders(self.name)
+            return hashlib.sha256(" ".join(folders).encode()).hexdigest()
+        return f"files {listing_hash(spark, location)}"
+
     def stream(
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:

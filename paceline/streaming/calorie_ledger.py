@@ -75,25 +75,32 @@ def _affected(ledger: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _follow_chains(batches: Iterator[pd.DataFrame], budget: int) -> Iterator[pd.DataFrame]:
-    athlete_id, cache = None, {}
+    earlier = calories = None
     for batch in batches:
         results = []
         for fetch in batch.itertuples():
-            starts = fetch.starts.tolist()
-            if fetch.athlete_id == athlete_id:
-                known = np.array([cache.get(start, np.nan) for start in starts])
+            if earlier and earlier.athlete_id == fetch.athlete_id:
+                known = _inherited(fetch.starts, earlier.starts, calories)
             else:
                 known = fetch.starting_kcal
             if fetch.role == "seed":
                 calories = fetch.calories
             else:
                 calories = _spend_budget(known, fetch.detail_kcal, fetch.limited, budget)
-            athlete_id = fetch.athlete_id
-            cache = {start: kcal for start, kcal in zip(starts, calories.tolist()) if kcal > 0}
+            earlier = fetch
             results.append(calories)
         yield batch.assign(calories=pd.Series(results, dtype=object))[batch.role != "seed"]
 
 
+def _inherited(starts: np.ndarray, earlier_starts: np.ndarray, calories: np.ndarray) -> np.ndarray:
+    """For each start, the last positive calories that the fetch before had for it, or NaN."""
+    # A first entry that matches nothing gives every search something to land on.
+    keys = np.append(-np.inf, earlier_starts[calories > 0])
+    order = np.argsort(keys, kind="stable")
+    last = order[np.searchsorted(keys, starts, "right", order) - 1]
+    return np.where(keys[last] == starts, np.append(np.nan, calories[calories > 0])[last], np.nan)
+
+
 def _spend_budget(
     cached: np.ndarray, detail: np.ndarray, limited: np.ndarray, budget: int
 ) -> np.ndarray:

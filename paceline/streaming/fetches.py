@@ -13,7 +13,6 @@ from paceline.operators.cleaning import dated_sessions
 from paceline.operators.fetch_history import FETCH_POSITION
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_landed, fetched_sessions
 from paceline.operators.frames import derive, first_per_key, summarise
-from paceline.operators.skew import filter_join
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.scratch import staged
@@ -26,6 +25,7 @@ FETCH_COLUMNS = ("fetch_id", "athlete_id", "fetched_at")
 ACCEPTED = "accepted_fetches"
 QUARANTINE = "quarantine"
 RECORDS = "records"
+KNOWN_SESSIONS = "known_sessions"
 NEW_ACTIVITIES = "new_activities"
 YEARLY_TOTALS = "yearly_totals"
 FETCHES_USED = "fetches_used"
@@ -53,12 +53,16 @@ def new_activities(
 ) -> StreamingQuery:
     """Keep one row per session that ``log`` lacks, from the earliest sound fetch that lists it."""
     session = ["athlete_id", "activity_id"]
-    stored = ACTIVITIES.read(spark, log).selectExpr(*session)
+    identity = ACTIVITIES.identity(spark, log)
+    if published(spark, feed.output).marks.get(KNOWN_SESSIONS) != identity:
+        stored = ACTIVITIES.read(spark, log).selectExpr(*session).distinct()
+        with publish(spark, feed.output) as first:
+            first.replace_by_athlete(KNOWN_SESSIONS, stored)
+            first.marks[KNOWN_SESSIONS] = identity
 
     def write(listed: DataFrame, draft: Draft) -> None:
         with staged(first_per_key(listed, session, f"struct({FETCH_POSITION}, src_order)")) as seen:
-            known = filter_join(stored, seen, ["athlete_id"], "left_semi").distinct()
-            new = seen.join(known, session, "left_anti")
+            new = seen.join(draft.read(KNOWN_SESSIONS, only=seen), session, "left_anti")
             if NEW_ACTIVITIES in draft:
                 fed = draft.read(NEW_ACTIVITIES, only=seen.select("athlete_id")).selectExpr(
                     *session, "struct(first_seen_at AS fetched_at, fetch_id) AS fed_from"

@@ -69,19 +69,16 @@ def _publish_start(spark: SparkSession, output: str, start: str | None) -> None:
     if STARTING_CALORIES in published(spark, output):
         return
     with publish(spark, output) as draft:
-        if ACTIVITIES.name in draft:
-            draft.replace(STARTING_CALORIES, calorie_cache(draft.read(ACTIVITIES.name)))
-        else:
-            log = ACTIVITIES.read_if_present(spark, start)
-            draft.replace_all({ACTIVITIES.name: log, STARTING_CALORIES: calorie_cache(log)})
+        log = ACTIVITIES.read_if_present(spark, output if ACTIVITIES.name in draft else start)
+        tables = {ACTIVITIES.name: log, STARTING_CALORIES: calorie_cache(log)}
+        run_together(spark, (partial(draft.replace_by_athlete, *table) for table in tables.items()))
 
 
 def _unseen(landed: DataFrame, draft: Draft) -> DataFrame:
     fetches = landed.dropDuplicates(["fetch_id"])
     for name in (LEDGER, QUARANTINE):
         if name in draft:
-            seen = draft.read(name, only=landed.select("fetch_id"))
-            fetches = fetches.join(seen, "fetch_id", "left_anti")
+            fetches = fetches.join(draft.read(name, only=landed), "fetch_id", "left_anti")
     return fetches
 
 

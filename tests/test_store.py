@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from paceline.sources.scratch import CHECKPOINT_SETTING, materialize, staged
 from paceline.sources.store import compact, publish, published
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, plan
 
 
 @pytest.fixture
@@ -62,14 +63,44 @@ def test_upserts_replace_whole_keys_however_they_are_folded(
     assert stored(spark, output) == wanted
 
 
-def test_picking_keys_comes_before_the_shuffle_that_merges_upserts(spark, output):
+@pytest.mark.parametrize("most_pushed, picking", [(0, "BroadcastHashJoin"), (1, "PushedFilters")])
+def test_picking_athletes_comes_before_the_shuffle_that_merges_upserts(
+    spark, output, monkeypatch, most_pushed, picking
+):
+    monkeypatch.setattr("paceline.sources.store.MOST_PUSHED_ATHLETES", most_pushed)
     for value in "ab":
         with publish(spark, output) as draft:
-            draft.upsert("t", pairs(spark, (1, value), (2, value)), ["key"])
-    picked = draft.read("t", only=pairs(spark, (1, None)).select("key"))
+            rows = pairs(spark, (1, value), (2, value)).toDF("athlete_id", "value")
+            draft.upsert("t", rows, ["athlete_id"])
+    picked = draft.read("t", only=rows.where("athlete_id = 1"))
     assert [tuple(row) for row in picked.collect()] == [(1, "b")]
     steps = final_plan(picked)
-    assert steps.index("Exchange hashpartitioning") < steps.index("BroadcastHashJoin")
+    assert steps.index("Exchange hashpartitioning") < steps.index(picking)
+
+
+def test_a_table_stored_by_athlete_is_read_only_where_the_athletes_are(spark, output):
+    rows = spark.range(-50, 50).toDF("athlete_id")
+    with publish(spark, output) as draft:
+        draft.replace_by_athlete("t", rows)
+        draft.replace_by_athlete("empty", rows.limit(0))
+    picked = draft.read("t", only=rows.where("athlete_id = -7"))
+    assert [tuple(row) for row in picked.collect()] == [(-7,)]
+    steps = plan(picked, "formatted")
+    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d", steps)
+    assert "EqualTo(athlete_id,-7)" in steps
+    assert draft.read("t", only=rows).count() == draft.read("t").count() == 100
+    assert draft.read("empty", only=rows).count() == 0
+
+
+def test_appended_folders_are_folded(spark, output, monkeypatch):
+    monkeypatch.setattr("paceline.sources.store.MOST_PATCHES", 2)
+    n_folders = []
+    for key in range(10):
+        with publish(spark, output) as draft:
+            draft.append("t", pairs(spark, (key, "a")).toDF("athlete_id", "value"))
+        n_folders.append(len(draft.folders("t")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert stored(spark, output) == [(key, "a") for key in range(10)]
 
 
 def test_the_slower_of_two_writers_fails(spark, output):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -30,6 +31,7 @@ from paceline.streaming.runner import Feed
 from tests.support.ahead import computed_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, expected
+from tests.support.plans import plan
 from tests.support.rows import arrow, detail, fetch_pages, land, landed, listed, session, values
 
 TABLES = awkward_tables(seed=3)
@@ -210,3 +212,30 @@ def test_a_late_fetch_passes_its_calories_on_like_a_batch_refresh(spark, tmp_pat
         batch = refresh_snapshot(spark, Run(*landings, *gear), previous, str(folder / "snapshot"))
         previous = str(folder / "snapshot")
     assert_same_table(final.toArrow(), batch.read(ACTIVITIES.name).toArrow())
+
+
+@pytest.mark.parametrize(
+    "job, table", [
+        (refresh_stream, "starting_calories"), (fetches.new_activities, "known_sessions")
+    ]
+)
+def test_a_second_batch_reads_only_its_athletes_partitions(
+    spark, tmp_path, monkeypatch, job, table
+):
+    stored = [session(athlete_id=athlete, activity_id=9, calories=1) for athlete in range(100)]
+    log, feed = land(tmp_path, ACTIVITIES, stored), feed_for(tmp_path, LANDED_FETCHES)
+    land(tmp_path, LANDED_FETCHES, [landed(1, 1, fetch_pages(listed(1)), athlete_id=41)])
+    job(spark, feed, log).awaitTermination()
+
+    scans, read = {}, Version.read
+
+    def recording(version, name, only=None):
+        rows = read(version, name, only)
+        scans[name] = plan(rows, "formatted")
+        return rows
+
+    monkeypatch.setattr(Version, "read", recording)
+    land(tmp_path, LANDED_FETCHES, [landed(2, 2, fetch_pages(listed(2)), athlete_id=42)])
+    job(spark, feed, log).awaitTermination()
+    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d", scans[table])
+    assert len(scans) > 1 and all("EqualTo(athlete_id,42)" in text for text in scans.values())
