@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from paceline.functions.sql import literal, lookup
-from paceline.functions.text import from_groups, matches, rewrite, strip
+from paceline.functions.text import from_groups, matches, plain_spaces, rewrite, strip
 
 
 def _numbered(names: str) -> dict[str, int]:
@@ -19,18 +19,20 @@ ENGLISH_MONTHS = _numbered("jan feb mar apr may jun jul aug sep oct nov dec")
 KNOWN_MONTHS = {**DUTCH_MONTHS, **ENGLISH_MONTHS, "maa": 3}
 
 YEAR = r"(?!0000)\d{4}"
-_ISO = rf"^\s*+{YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\dZ?)?\s*+\z"
+# Any amount of Unicode white space, no-break spaces included.
+PADDING = r"\p{IsWhite_Space}*+"
+_ISO = rf"^{PADDING}{YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\dZ?)?{PADDING}\z"
 _DUTCH = (
     rf"(?s)^\s*+0*(?<day>\d\d?)\s++(?<month>\S{{1,3}})\S*+\s++(?<year>{YEAR})"
     r"(?:\s++(?<clock>(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d))?(?!\S).*+"
 )
 _ENGLISH = (
-    rf"(?i)^\s*+(?<month>[a-z]{{3}}) (?<day>\d\d?), (?<year>{YEAR}), "
-    r"(?<hour>0?[1-9]|1[0-2])(?<rest>:\d\d:\d\d) (?<half>[ap])m\s*+\z"
+    rf"(?i)^{PADDING}(?<month>[a-z]{{3}}) (?<day>\d\d?), (?<year>{YEAR}), "
+    rf"(?<hour>0?[1-9]|1[0-2])(?<rest>:\d\d:\d\d) (?<half>[ap])m{PADDING}\z"
 )
 _NUMERIC = (
-    rf"^\s*+(?<first>\d\d?)[-/](?<second>\d\d?)[-/](?<year>{YEAR})"
-    r"(?: (?<clock>\d\d:\d\d(?::\d\d)?))?\s*+\z"
+    rf"^{PADDING}(?<first>\d\d?)[-/](?<second>\d\d?)[-/](?<year>{YEAR})"
+    rf"(?: (?<clock>\d\d:\d\d(?::\d\d)?))?{PADDING}\z"
 )
 
 _NOON = "'12:00:00'"
@@ -43,8 +45,8 @@ def local_time(year: str, month: str, day: str, clock: str) -> str:
 
 
 def date_words(text: str) -> str:
-    """The text in lower case with only letters, digits, white space and colons left."""
-    return rewrite(f"lower({text})", r"[^a-z0-9\s:]", "")
+    """The text in lower case with only letters, digits, colons and plain spaces left."""
+    return rewrite(plain_spaces(f"lower({text})"), "[^a-z0-9 :]", "")
 
 
 def dutch_date(
@@ -65,7 +67,8 @@ def dutch_date(
 
 def iso_date(text: str) -> str:
     """``2024-03-05``, with an optional time. A closing ``Z`` is ignored."""
-    return f"IF({matches(text, _ISO)}, try_cast(rtrim('Z', {strip(text)}) AS TIMESTAMP_NTZ), NULL)"
+    bare = strip(text, unicode=True)
+    return f"IF({matches(text, _ISO)}, try_cast(rtrim('Z', {bare}) AS TIMESTAMP_NTZ), NULL)"
 
 
 def english_date(text: str) -> str:

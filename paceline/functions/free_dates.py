@@ -9,7 +9,7 @@ from __future__ import annotations
 from paceline.functions.dates import KNOWN_MONTHS, YEAR, local_time
 from paceline.functions.periods import from_clock_seconds
 from paceline.functions.sql import lookup
-from paceline.functions.text import from_groups, rewrite
+from paceline.functions.text import from_groups, matches, plain_spaces, rewrite
 
 # Dutch and English month names, in full or abbreviated.
 _MONTH_NAME = (
@@ -35,30 +35,46 @@ _FIRST_SHORT_YEAR_OF_1900S = 69
 
 _DAY, _MONTH = r"(?<day>\d\d?)", r"(?<month>\d\d?)"
 _FULL_YEAR, _ANY_YEAR = f"(?<year>{YEAR})", rf"(?<year>{YEAR}|\d\d)"
-# Numbers are read day-first, as is usual in Dutch, unless only month-first gives a date.
+# As in the fixed forms, numbers are read month-first unless only day-first gives a date.
 _LAYOUTS = {
     "year_first": f"{_FULL_YEAR} {_MONTH} {_DAY}",
     "compact": r"(?<year>(?:19|20)\d\d)(?<month>\d\d)(?<day>\d\d)",
     "day_month_name": f"{_DAY} ?{_MONTH_NAME} ?{_ANY_YEAR}",
     "month_name_day": f"{_MONTH_NAME} ?{_DAY} {_ANY_YEAR}",
     "year_month_name": f"{_FULL_YEAR} ?{_MONTH_NAME} ?{_DAY}",
-    "day_first": f"{_DAY} {_MONTH} {_ANY_YEAR}",
     "month_first": f"{_MONTH} {_DAY} {_ANY_YEAR}",
+    "day_first": f"{_DAY} {_MONTH} {_ANY_YEAR}",
 }
+_ENGLISH_MONTH = (
+    "(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+)
+# The forms that spreadsheets, calendars and other services commonly write, as they are normalised.
+_COMMON_FORMS = (
+    rf"{YEAR}-\d\d-\d\d \d\d:\d\d",
+    rf"{YEAR}-\d\d-\d\dt\d\d:\d\d:\d\d[+-]\d\d:\d\d",
+    rf"{YEAR}/\d\d/\d\d \d\d:\d\d:\d\d",
+    rf"\d\d?\.\d\d?\.{YEAR} \d\d?:\d\d",
+    rf"{_ENGLISH_MONTH} \d\d?, {YEAR}",
+    rf"[a-z]+day, \d\d?(?:st|nd|rd|th) {_ENGLISH_MONTH} {YEAR} \d\d?:\d\d [ap]m",
+)
 
 
 def normalise(text: str) -> str:
     """The text in lower case, with plain spaces, and colons in a time that had none."""
-    spaced = rewrite(f"lower({text})", r"\p{IsWhite_Space}+", " ")
-    return rewrite(spaced, _COMPACT_TIME, "$1 $2:$3:$4")
+    return rewrite(plain_spaces(f"lower({text})"), _COMPACT_TIME, "$1 $2:$3:$4")
+
+
+def is_common(normalised: str) -> str:
+    """Whether the text is in one of a few widespread forms, such as ``March 5, 2024``."""
+    return matches(normalised, rf"^ ?(?:{'|'.join(_COMMON_FORMS)}) ?\z")
 
 
 def time_part(normalised: str) -> str:
-    """The time of day as ``H:mm:ss``; empty if the text has none."""
-    hour = """CASE found.half
-        WHEN 'a' THEN int(found.hour) % 12
-        WHEN 'p' THEN int(found.hour) % 12 + 12
-        ELSE int(found.hour) END"""
+    """The time of day as ``H:mm:ss``; empty if the text has none, and unreadable if impossible."""
+    hour = """CASE
+        WHEN found.half = '' THEN found.hour
+        WHEN int(found.hour) NOT BETWEEN 1 AND 12 THEN 'impossible'
+        ELSE string(int(found.hour) % 12 + IF(found.half = 'p', 12, 0)) END"""
     clock = f"concat_ws(':', {hour}, lpad(found.minute, 2, '0'), lpad(found.second, 2, '0'))"
     return f"coalesce({from_groups(normalised, f'^.*?{_TIME}.*', clock)}, '')"
 

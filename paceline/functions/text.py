@@ -45,6 +45,11 @@ def strip(text: str, *, unicode: bool = False) -> str:
     return f"btrim({text}, {literal(_UNICODE_SPACE if unicode else string.whitespace)})"
 
 
+def plain_spaces(text: str) -> str:
+    """The text with one plain space for every run of Unicode white space."""
+    return rewrite(text, r"\p{IsWhite_Space}+", " ")
+
+
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only ASCII white space."""
     return f"({text} IS NULL OR {strip(text)} = '')"

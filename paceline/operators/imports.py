@@ -28,7 +28,8 @@ _READINGS = {"heart_rate": "heart_rate_text", "watts": "watts_text"}
 def parse_dates(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``started_at``, and the ``form`` that gave it: dutch, iso, english or numeric.
 
-    Dutch dates always start at noon. Text in no known form gives nulls.
+    Dutch dates always start at noon. With ``rules.lenient_dates`` the form may also be lenient.
+    Text in no known form gives nulls.
     """
     # No text fits two forms, so the commonest goes first and spares the others their work.
     tried = derive(imports, _iso=dates.iso_date("date_text"))
@@ -40,7 +41,18 @@ def parse_dates(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "english": dates.english_date("_other"),
         "numeric": dates.numeric_date("_other"),
     }
-    return _first_reading(worded, readings).drop("_iso", "_other", "_words")
+    fixed = _first_reading(worded, readings).drop("_iso", "_other", "_words")
+    if rules.lenient_dates == "off":
+        return fixed
+    rest = derive(fixed, _fixed="IF(form IS NULL, NULL, struct(started_at, form))")
+    lenient = _read_freely(
+        rest, "IF(form IS NULL, date_text, NULL)", rules.lenient_dates == "common"
+    )
+    return derive(
+        lenient,
+        started_at="coalesce(_fixed.started_at, started_at)",
+        form="IF(started_at IS NULL, _fixed.form, 'lenient')",
+    ).drop("_fixed")
 
 
 def parse_measures(imports: DataFrame) -> DataFrame:
@@ -78,12 +90,7 @@ def rescue_dates(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     junk, impossible dates and relative ones such as "yesterday", which have nothing to go by.
     """
     rejected = undated_records(imports.where(f"NOT {is_blank('date_text')}"), rules)
-    normalised = derive(rejected, _text=free_dates.normalise("date_text"))
-    parts = derive(
-        normalised, _date=free_dates.date_part("_text"), _time=free_dates.time_part("_text")
-    )
-    readings = free_dates.readings("_text", "_date", "_time")
-    return _first_reading(parts, readings).drop("_text", "_date", "_time")
+    return _read_freely(rejected, "date_text")
 
 
 def repair_dates(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -125,6 +132,16 @@ def quality_profile(imports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return per_athlete.selectExpr("athlete_id", f"inline(array({', '.join(tallies)}))")
 
 
+def _read_freely(rows: DataFrame, text: str, only_common: bool = False) -> DataFrame:
+    """Set ``started_at`` and ``form`` by the lenient layouts."""
+    rows = derive(rows, _text=free_dates.normalise(text))
+    if only_common:
+        rows = derive(rows, _text=f"IF({free_dates.is_common('_text')}, _text, NULL)")
+    parts = derive(rows, _date=free_dates.date_part("_text"), _time=free_dates.time_part("_text"))
+    readings = free_dates.readings("_text", "_date", "_time")
+    return _first_reading(parts, readings).drop("_text", "_date", "_time")
+
+
 def _first_reading(rows: DataFrame, readings: Mapping[str, str]) -> DataFrame:
     """Set ``started_at`` to the first reading that is not null, and ``form`` to its name."""
     columns = {form: f"_as_{form}" for form in readings}

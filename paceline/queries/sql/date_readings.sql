@@ -2,10 +2,11 @@
 -- uses: texts
 WITH tokenized AS (
     SELECT *,
-        regexp_replace(date_text, '^\s+|\s+$', '', 'g') AS bare,
+        regexp_replace(date_text, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS bare,
         replace(bare, '/', '-') AS dashed,
         regexp_full_match(dashed, '\d\d?-\d\d?-\d{4}( \d\d:\d\d(:\d\d)?)?') AS is_numeric,
-        regexp_extract_all(regexp_replace(lower(date_text), '[^a-z0-9\s:]', '', 'g'), '\S+')
+        regexp_extract_all(
+            regexp_replace(lower(date_text), '[^a-z0-9:\t-\r\x85\pZ]', '', 'g'), '[a-z0-9:]+')
             AS tokens,
         list_position(split('jan feb mrt apr mei jun jul aug sep okt nov dec', ' '), tokens[2][:3])
             AS dutch_month

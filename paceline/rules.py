@@ -19,9 +19,6 @@ CATEGORIES = (RIDE, PADEL, WALK, OTHER)
 
 KMH_PER_MS = 3.6
 
-# A fetch is held in one row and handled by one task, so the cap cannot be lifted altogether.
-LARGEST_HISTORY_CAP = 50_000
-
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -93,12 +90,15 @@ class Rules:
     """Every setting that changes results.
 
     Attributes:
-        history_cap: paging stops after the page that brings a fetch to this many sessions.
+        history_cap: paging stops after the page that brings a fetch to this many sessions;
+            with None it goes on to the end of the listing.
         detail_budget: successful detail calls that one fetch may use to fill in calories.
         type_names: translation of the service's session types; others stay as they are.
         default_gear: gear by session type and date, applied when sessions are fetched.
         unknown_month: the month that an unknown Dutch month name stands for, or None to
             leave such a session undated.
+        lenient_dates: whether loads also date texts that the fixed forms reject: ``off``, only
+            six ``common`` forms such as ``2024-03-05 07:30``, or ``any`` that can be read.
         categories: ordered keyword rules; a session that matches none is ``Overig``.
         speed_unit: the unit of stored speeds, or ``auto`` to guess it per athlete.
         gear_aliases: renames by keyword, ignoring case; the first match wins.
@@ -109,11 +109,12 @@ class Rules:
             ``minus_one``, or ``zero``.
     """
 
-    history_cap: int = 1500
+    history_cap: int | None = 1500
     detail_budget: int = 80
     type_names: Mapping[str, str] = field(default_factory=TYPE_NAMES.copy)
     default_gear: Sequence[GearRule] = DEFAULT_GEAR
     unknown_month: int | None = 1
+    lenient_dates: Literal["off", "common", "any"] = "off"
     categories: Sequence[CategoryRule] = CATEGORY_RULES
     speed_unit: Literal["auto", "kmh", "ms"] = "auto"
     gear_aliases: Mapping[str, str | None] = field(default_factory=GEAR_ALIASES.copy)
@@ -124,9 +125,10 @@ class Rules:
 
     def __post_init__(self) -> None:
         valid = {
-            "history_cap": 1 <= self.history_cap <= LARGEST_HISTORY_CAP,
+            "history_cap": self.history_cap is None or self.history_cap >= 1,
             "detail_budget": self.detail_budget >= 0,
             "unknown_month": self.unknown_month in (None, *range(1, 13)),
+            "lenient_dates": self.lenient_dates in ("off", "common", "any"),
             "speed_unit": self.speed_unit in ("auto", "kmh", "ms"),
             "first_weekday": self.first_weekday in range(7),
             "zone_bounds": [type(bound) for bound in self.zone_bounds] == [int] * 4,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
+import pytest
+
 from paceline.operators import imports
 from paceline.operators.snapshots import date_from_log
 from paceline.rules import Rules
@@ -16,6 +18,9 @@ def test_each_date_form_is_recognised(spark):
     cases = {
         "5 mrt. 2024, 07:30:00": ("2024-03-05 12:00", "dutch"),
         " 13  MEI 2023 20:53:34": ("2023-05-13 12:00", "dutch"),
+        "7\u00a0okt\u202f2023": ("2023-10-07 12:00", "dutch"),
+        "\u00a02024-06-05\u3000": ("2024-06-05", "iso"),
+        "\u20033/4/2024\u00a0": ("2024-03-04", "numeric"),
         "5 maart 2024": ("2024-01-05 12:00", "dutch"),
         "5 Oct 2024": ("2024-01-05 12:00", "dutch"),
         "2024-06-05": ("2024-06-05", "iso"),
@@ -75,11 +80,12 @@ def test_rescue_reads_free_forms(spark):
         "dinsdag 5 maart 2024 om 7u30": "2024-03-05 07:30",
         "Tue, March 5th, 2024 at 7pm": "2024-03-05 19:00",
         "Tue Mar 05 12:10:00 a.m. CET 2024": "2024-03-05 00:10",
-        "5\u00a0okt\u00a02024": "2024-10-05",
+        "okt\u00a05\u00a02024": "2024-10-05",
         "05-Mar-24": "2024-03-05",
         "2024-03-05T07:30:15.250+02:00": "2024-03-05 07:30:15",
         "20240305T073015Z": "2024-03-05 07:30:15",
-        "05.03.2024 7:30": "2024-03-05 07:30",
+        "5/3/2024 7:30": "2024-05-03 07:30",
+        "15.03.2024 7:30": "2024-03-15 07:30",
         "3/25/99": "1999-03-25",
         "1709623815000": "2024-03-05 07:30:15",
     }
@@ -88,8 +94,8 @@ def test_rescue_reads_free_forms(spark):
 
 
 def test_rescue_round_trips_any_time_in_many_layouts(spark):
-    layouts = ["%Y/%m/%d %H:%M", "%A %d %B %Y, %H:%M", "%B %d %Y %I:%M %p", "%d.%m.%y %Hh%M", "%c"]
-    layouts += ["%a, %d %b %Y %H:%M:%S +0100", "%Y-%b-%d %H:%M", "%H:%M %d-%m-%Y", "%Y%m%d%H%M%S"]
+    layouts = ["%Y/%m/%d %H:%M", "%A %d %B %Y, %H:%M", "%B %d %Y %I:%M %p", "%m.%d.%y %Hh%M", "%c"]
+    layouts += ["%a, %d %b %Y %H:%M:%S +0100", "%Y-%b-%d %H:%M", "%H:%M %m-%d-%Y", "%Y%m%d%H%M%S"]
     random = Random(0)
     minutes = random.sample(range(4_000_000), 450)
     times = [datetime(2018, 1, 1) + timedelta(minutes=minute) for minute in minutes]
@@ -100,12 +106,31 @@ def test_rescue_round_trips_any_time_in_many_layouts(spark):
 
 def test_rescue_invents_nothing_and_leaves_parsed_dates_alone(spark):
     hopeless = ["gisteren", "########", "30 feb 2024", "maart 2024"]
-    hopeless += ["14/14/2022", "2024/03/05 25:00"]
+    hopeless += ["14/14/2022", "2024/03/05 25:00", "2024/03/05 19:30 am", "2024/03/05 0:30 pm"]
     texts = imports_of(spark, "date_text", [*hopeless, "2024-03-05", " ", None])
     rescued = imports.rescue_dates(texts)
     assert values(rescued, "date_text", "started_at") == [(text, None) for text in hopeless]
 
 
+@pytest.mark.parametrize("mode, n_dated", [("off", 1), ("common", 7), ("any", 8)])
+def test_loads_read_free_forms_only_on_request(spark, mode, n_dated):
+    cases = {
+        "3/5/2024 07:30": "2024-03-05 07:30",
+        "2024-03-05 07:30": "2024-03-05 07:30",
+        " MARCH 5, 2024\u00a0": "2024-03-05",
+        "Friday, 5th March 2024 12:30 am": "2024-03-05 00:30",
+        "2024/03/05 07:30:15": "2024-03-05 07:30:15",
+        "3.5.2024 7:30": "2024-03-05 07:30",
+        "2024-03-05T07:30:15-02:00": "2024-03-05 07:30:15",
+        "dinsdag 5 maart 2024": "2024-03-05",
+        "Tuesday, 5th March 2024 19:30 am": None,
+        "February 30, 2024": None,
+    }
+    parsed = imports.parse_dates(imports_of(spark, "date_text", cases), Rules(lenient_dates=mode))
+    dated = zip(map(at, list(cases.values())[:n_dated]), ["numeric", *["lenient"] * 7])
+    assert values(parsed, "started_at", "form") == [*dated, *[(None, None)] * (10 - n_dated)]
+
+
 def test_the_log_dates_an_import_only_if_the_match_is_unambiguous(spark):
     stored = [("2024-01-01", 600), ("2024-01-01", 600), ("2024-02-01", 900), ("2024-03-01", 900)]
     log = log_of(spark, *(session(day, moving_s=seconds) for day, seconds in stored))
