@@ -25,15 +25,20 @@ JOBS: dict[str, Callable[..., store.Version | StreamingQuery]] = {
     "refresh-csv": refresh.refresh_csv_logs,
     "refresh-and-report": scheduled.refresh_and_report,
     "merge": refresh.merge_keep_history,
+    "run-status": refresh.publish_run_status,
     "backlog": refresh.publish_calorie_backlog,
     "clean": clean.clean_snapshot,
     "clean-csv": clean.clean_csv_logs,
     "report": report.yearly_report,
     "report-csv": report.csv_report,
     "career": report.career_report,
+    "report-history": report.replay_report_history,
     "pages": pages.publish_pages,
     "export": upkeep.export_snapshot_csv,
     "backfill": upkeep.backfill_from_imports,
+    "load-imports": upkeep.load_imports,
+    "migrate-csv": upkeep.migrate_csv_logs,
+    "repair": upkeep.repair_snapshot,
     "dedupe": upkeep.dedupe_activities,
     "history": upkeep.publish_activity_versions,
     "summaries": upkeep.publish_daily_summaries,
@@ -50,11 +55,19 @@ JOBS: dict[str, Callable[..., store.Version | StreamingQuery]] = {
     "stream-rate-limits": responses.rate_limit_windows,
     "stream-details": responses.pair_details,
 }
+# The jobs that apply a refresh run, with the option that names where they publish its verdicts.
+_REFRESH_JOBS = {
+    "refresh": "output",
+    "refresh-csv": "output",
+    "merge": "output",
+    "refresh-and-report": "snapshot",
+}
 
 _HELP = {
     "as_of": "the day that the report treats as today",
     "data_dir": "a folder that holds the inputs as <table>.parquet",
     "details": "the landed detail responses",
+    "fail_on_outage": "if no fetch is sound, publish the verdicts and then exit with status 1",
     "files_per_batch": "the most landed files to take into one batch",
     "gear_names": "the table of gear ids and their names",
     "gear_periods": "the table of which gear athletes used when",
@@ -99,13 +112,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and list what it published. A failure ends with a non-zero exit status."""
     options = build_parser().parse_args(argv)
     job = JOBS[options.job]
-    result = job(build_session(options.master), **_arguments(job, options))
+    spark = build_session(options.master)
+    result = job(spark, **_arguments(job, options))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
         return
     for name in result:
         size = f"{result.read(name).count()} rows" if result.is_parquet(name) else "files"
         print(name, size, *result.folders(name), sep="\t")
+    if options.job in _REFRESH_JOBS and options.fail_on_outage:
+        verdicts = store.published(spark, getattr(options, _REFRESH_JOBS[options.job]))
+        if verdicts.read(refresh.ACCEPTED).isEmpty():
+            raise SystemExit(
+                f"no fetch was sound, so nothing was refreshed; see {refresh.REJECTED}"
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,7 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=summary, description=description)
+        _add_options(command, job)
+        if name in _REFRESH_JOBS:
+            command.add_argument(
+                "--fail-on-outage", action="store_true", help=_HELP["fail_on_outage"]
+            )
     return parser
 
 

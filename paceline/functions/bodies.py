@@ -40,13 +40,15 @@ def strict_json(body: str, data_type: str) -> str:
 
     At the top level ``from_json`` ignores trailing text and reads an object as an array of one,
     which would turn an error message into a session. As a field of an envelope that only
-    closes properly after the body has ended, it does neither.
+    closes properly after the body has ended, it does neither. Trailing text could still pose as
+    further fields, but then the body would not also fit in an array as its only element.
     """
     envelope = f"""from_json(
         concat('{{"body":', {body}, ',"closed":true}}'),
         {literal(f"body {data_type}, closed boolean")},
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    return let("envelope", envelope, "IF(envelope.closed, envelope.body, NULL)")
+    is_one_value = f"json_array_length(concat('[', {body}, ']')) = 1"
+    return let("envelope", envelope, f"IF(envelope.closed AND {is_one_value}, envelope.body, NULL)")
 
 
 def page_outcome(status: str, body: str, records: str) -> str:

@@ -1,7 +1,4 @@
-"""Calories for fetched sessions. Listings lack them, and each detail call costs part of a budget.
-
-The windows here run over one fetch, which the history cap keeps small for every athlete.
-"""
+"""Calories for fetched sessions. Listings lack them, and detail calls come out of a budget."""
 
 from __future__ import annotations
 
@@ -12,10 +9,9 @@ from paceline.functions.dates import iso_date
 from paceline.functions.periods import clock_text
 from paceline.operators.frames import derive, summarise, where_computed
 from paceline.operators.imports import parse_measures
+from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.rules import DEFAULT_RULES, Rules
 
-_IN_FETCH_ORDER = "PARTITION BY athlete_id ORDER BY src_order"
-
 
 def parse_details(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its ``calories`` and ``outcome``.
@@ -71,15 +67,16 @@ def calorie_backlog(
     fetched: DataFrame, cache: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each athlete's first sessions without known calories, as many as the budget allows."""
-    queued = fetched.join(cache, ["athlete_id", "started_at"], "left_anti").selectExpr(
+    unknown = fetched.join(cache, ["athlete_id", "started_at"], "left_anti")
+    queued = _in_fetch_order(unknown, rules, ahead=ROWS_BEFORE, pending=Total("sum", "1", True))
+    return queued.where(f"ahead < {rules.detail_budget}").selectExpr(
         "athlete_id",
-        f"row_number() OVER ({_IN_FETCH_ORDER}) AS queue_no",
+        "int(ahead + 1) AS queue_no",
         "src_order",
         "activity_id",
         "started_at",
-        "count(*) OVER (PARTITION BY athlete_id) AS pending",
+        "pending",
     )
-    return queued.where(f"queue_no <= {rules.detail_budget}")
 
 
 def enrich_calories(
@@ -91,20 +88,22 @@ def enrich_calories(
     budget of successes is spent or one call hits the rate limit. The rest get 0.
     """
     joined = _with_details(carry_forward_calories(fetched, cache), details, "left")
-
-    def earlier_calls(outcome: str) -> str:
-        return f"""count_if(cached_kcal IS NULL AND outcome = '{outcome}')
-            OVER ({_IN_FETCH_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-
+    earlier_calls = {
+        f"{outcome}_before": Total(
+            "sum", f"IF(cached_kcal IS NULL AND outcome = '{outcome}', 1, 0)"
+        )
+        for outcome in ("success", "limited")
+    }
     origin = f"""CASE
         WHEN cached_kcal IS NOT NULL THEN 'cache'
-        WHEN {earlier_calls("success")} >= {rules.detail_budget} THEN 'skipped'
-        WHEN {earlier_calls("limited")} > 0 THEN 'skipped'
+        WHEN success_before >= {rules.detail_budget} OR limited_before > 0 THEN 'skipped'
         WHEN outcome = 'success' THEN 'detail'
         ELSE coalesce(outcome, 'failed') END"""
-    calories = "coalesce(cached_kcal, IF(origin = 'detail', detail_kcal, 0D))"
-    filled = derive(derive(joined, origin=origin), calories=calories)
-    return filled.drop("cached_kcal", "outcome", "detail_kcal")
+    judged = derive(_in_fetch_order(joined, rules, **earlier_calls), origin=origin)
+    filled = derive(
+        judged, calories="coalesce(cached_kcal, IF(origin = 'detail', detail_kcal, 0D))"
+    )
+    return filled.drop("cached_kcal", "outcome", "detail_kcal", *earlier_calls)
 
 
 def backfill_schedule(
@@ -150,6 +149,10 @@ def backfill_schedule(
     )
 
 
+def _in_fetch_order(sessions: DataFrame, rules: Rules, **totals: Total) -> DataFrame:
+    return running(sessions, ["athlete_id"], ["src_order"], totals, most_rows=rules.history_cap)
+
+
 def _last_per_start(known: DataFrame) -> DataFrame:
     start = ["athlete_id", "started_at"]
     return summarise(known, start, calories="max_by(calories, src_order)", n_rows="count(*)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from paceline.functions import sports
 from paceline.functions.periods import week_start
 from paceline.functions.sql import literal
-from paceline.operators.frames import derive
+from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import with_athlete_sums
 from paceline.rules import DEFAULT_RULES, KMH_PER_MS, Rules
 
@@ -81,6 +81,13 @@ def normalize_speed(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return derive(sessions, converted=converted, speed_kmh=speed)
 
 
+def speed_conversions(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per athlete, whether :func:`normalize_speed` has their speeds ``converted``."""
+    is_slow = f"sum(speed_kmh) / count(*) < {LOWEST_MEAN_KMH}"
+    converted = is_slow if rules.speed_unit == "auto" else literal(rules.speed_unit == "ms")
+    return summarise(sessions, ["athlete_id"], converted=converted)
+
+
 def assign_zones(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the heart-rate ``zone``."""
     bounds = [literal(bound) for bound in rules.zone_bounds]

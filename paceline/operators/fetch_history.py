@@ -8,8 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paceline.functions.bodies import CORE_FIELDS, ID_ONLY
-from paceline.operators.fetches import EDITABLE_FIELDS, audit_landed, fetched_sessions
-from paceline.operators.frames import summarise
+from paceline.operators.fetches import (
+    AUDIT_COLUMNS,
+    EDITABLE_FIELDS,
+    audit_landed,
+    audit_run,
+    fetched_sessions,
+)
+from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.scratch import materialize
@@ -19,6 +25,48 @@ FETCH_POSITION = "struct(fetched_at, fetch_id)"
 _LATEST_FIRST = ["fetched_at DESC", "fetch_id DESC"]
 
 
+def run_verdicts(
+    responses: DataFrame, landed: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every fetch's verdict, with the ``source`` and ``run_hour`` of the run that it belongs to.
+
+    All of ``responses`` is one ``batch`` run. The ``landing`` fetches of one clock hour are a run.
+    """
+    began = responses.selectExpr("min(fetched_at)").scalar()
+    batch = derive(audit_run(responses, rules), source="'batch'").withColumn("fetched_at", began)
+    landing = audit_landed(landed, rules, ID_ONLY).selectExpr(
+        "athlete_id", *AUDIT_COLUMNS, "'landing' AS source", "fetched_at", "fetch_id"
+    )
+    both = batch.unionByName(landing.dropDuplicates(["fetch_id"]), allowMissingColumns=True)
+    hour = "CAST(date(fetched_at) AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * hour(fetched_at)"
+    return derive(both, run_hour=hour).drop("fetched_at")
+
+
+def run_status(verdicts: DataFrame) -> DataFrame:
+    """One row per run in :func:`run_verdicts`: it has ``failed`` if it refreshed nobody.
+
+    ``failed_in_a_row`` counts the failed runs of its source that end with it.
+    """
+    run = ["source", "run_hour"]
+    alike = summarise(verdicts, [*run, "verdict"], n="count(*)", n_records="sum(n_records)")
+    runs = summarise(
+        alike,
+        run,
+        fetches="sum(n)",
+        ok_fetches="sum(IF(verdict = 'ok', n, 0))",
+        n_records="sum(IF(verdict = 'ok', n_records, 0))",
+        main_failure="min_by(verdict, struct(-n, verdict)) FILTER (WHERE verdict <> 'ok')",
+    )
+    # The calendar bounds the number of runs, so a window over a whole source is small.
+    so_far = "OVER (PARTITION BY source ORDER BY run_hour)"
+    return derive(
+        derive(runs, run_no=f"count(*) {so_far}"),
+        status="CASE ok_fetches WHEN 0 THEN 'failed' WHEN fetches THEN 'ok' ELSE 'partial' END",
+        exit_code="int(ok_fetches = 0)",
+        failed_in_a_row=f"run_no - max(IF(ok_fetches > 0, run_no, 0)) {so_far}",
+    ).drop("run_no")
+
+
 def sync_health(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per athlete: fetch counts, the last verdict, the last success and the failures since.
 

@@ -1,13 +1,14 @@
 """From landed listing pages to a verdict per fetch and the sessions of the sound ones.
 
 A *fetch* is one attempt to list an athlete's history, page by page. Paging stops at an empty page,
-at the first error, or with the page that reaches the history cap. The cap bounds a fetch however
-long the athlete's log is, so a fetch is kept as one row, with its sessions in ``records``.
+at the first error, or with the page that reaches the history cap. The verdict on a run's fetch
+follows from each page's number, outcome and size alone; the records stay with their page.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +16,9 @@ from paceline.functions import bodies
 from paceline.functions.bodies import ALL_FIELDS, HTTP_OK, ID_ONLY, SESSION_FIELDS
 from paceline.functions.sql import lookup, one_of
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import Total, running
+from paceline.operators.skew import Total, filter_join, running
 from paceline.rules import DEFAULT_RULES, KMH_PER_MS, Rules
+from paceline.sources.scratch import materialize
 
 AUDIT_COLUMNS = ("verdict", "pages_read", "n_records", "failed_page")
 
@@ -38,6 +40,23 @@ _LOG_COLUMNS = {
     "average_watts": "record.average_watts AS watts",
     "gear_id": "nullif(record.gear_id, '') AS gear_id",
 }
+_PAGE = ["athlete_id", "page_no"]
+
+
+class RunFetches(NamedTuple):
+    """The :func:`audit_run` of a run, and the :func:`fetched_sessions` of its sound fetches."""
+
+    verdicts: DataFrame
+    sessions: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The verdicts that are ``ok``."""
+        return self.verdicts.where("verdict = 'ok'")
+
+    def of_accepted(self, rows: DataFrame) -> DataFrame:
+        """The rows of the athletes with a sound fetch; no others need to be parsed or shuffled."""
+        return filter_join(rows, self.accepted, ["athlete_id"], "left_semi")
 
 
 def parse_pages(responses: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -52,34 +71,28 @@ def parse_pages(responses: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> Dat
 
 def walk_pages(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct page, with the records before it and whether paging gets to read it."""
-    pages = (
-        parse_pages(responses, ID_ONLY)
-        .selectExpr("athlete_id", "page_no", "outcome", "bigint(array_size(records)) AS n_records")
-        .dropDuplicates(["athlete_id", "page_no"])
-    )
-    earlier = {
-        "records_before": Total("sum", "IF(page_no >= 1, n_records, 0)"),
-        "full_pages_before": Total("sum", "IF(page_no >= 1 AND outcome = 'rows', 1, 0)"),
-    }
-    counted = running(pages, ["athlete_id"], ["page_no"], earlier)
-    is_read = f"page_no = full_pages_before + 1 AND records_before < {rules.history_cap}"
-    return derive(counted, is_read=is_read).drop("full_pages_before")
+    return _walk_pages(_sized_pages(responses, ID_ONLY), rules)
 
 
-def audit_run(
-    responses: DataFrame, rules: Rules = DEFAULT_RULES, fields: Sequence[str] = ALL_FIELDS
-) -> DataFrame:
-    """One fetch per athlete from the pages of a refresh run, with its verdict and records.
+def audit_run(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per athlete in the pages of a refresh run, with the :data:`AUDIT_COLUMNS`.
 
     The verdict is ``ok``, ``empty``, ``incomplete`` (a page never landed) or the outcome of the
-    page that failed. Only ``ok`` fetches have ``records``.
+    page that failed.
     """
-    # Every page that is read holds a record, so none beyond the cap's number can matter.
-    reachable = f"page_no BETWEEN 1 AND {rules.history_cap}"
-    pages = f"sort_array(collect_set(IF({reachable}, struct(page_no, outcome, records), NULL)))"
-    # With this filter stated, later joins infer none of their own and can share one shuffle.
-    parsed = parse_pages(responses.where("athlete_id IS NOT NULL"), fields)
-    return _walk(summarise(parsed, ["athlete_id"], pages=pages), rules, fields)
+    return _verdicts(walk_pages(responses, rules), rules)
+
+
+def read_run(
+    responses: DataFrame, rules: Rules = DEFAULT_RULES, fields: Sequence[str] = ALL_FIELDS
+) -> RunFetches:
+    """The verdicts and sessions of a refresh run. Its pages are parsed now, and stored."""
+    pages = materialize(_sized_pages(responses, fields))
+    walked = _walk_pages(pages, rules)
+    verdicts = _verdicts(walked, rules)
+    read = walked.where("is_read").join(verdicts.where("verdict = 'ok'"), "athlete_id", "left_semi")
+    used = pages.dropDuplicates(_PAGE).join(read.select(*_PAGE, "records_before"), _PAGE)
+    return RunFetches(verdicts, fetched_sessions(used, rules, offset="records_before"))
 
 
 def audit_landed(
@@ -87,7 +100,8 @@ def audit_landed(
 ) -> DataFrame:
     """Like :func:`audit_run` for rows that each hold a whole fetch in ``page_list``.
 
-    Works row by row, on streams too. Of a repeated page the last entry counts.
+    Works row by row, on streams too. Of a repeated page the last entry counts. Only ``ok`` fetches
+    have ``records``.
     """
     records = _page_records("page.http_status", "page.body", fields)
     parsed = derive(landed, listings=f"transform(page_list, page -> {records})")
@@ -101,20 +115,23 @@ def audit_landed(
 
 
 def fetched_sessions(
-    fetches: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+    fetches: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = (), offset: str = "0"
 ) -> DataFrame:
     """The records of audited fetches as log rows, in the log's units and with translated types.
 
-    ``src_order`` counts through the pages of a fetch; a session listed twice stays twice.
+    ``src_order`` counts a row's records on from ``offset``; a session listed twice stays twice.
     There is a column for each field that was parsed, and for the fetch's columns in ``keep``.
     """
     # With a plain explode Spark would infer a filter that parses the pages a second time.
     records = fetches.selectExpr(
-        "athlete_id", *keep, "posexplode_outer(records) AS (position, record)"
+        "athlete_id",
+        *keep,
+        f"{offset} AS before",
+        "posexplode_outer(records) AS (position, record)",
     ).where("position IS NOT NULL")
     parsed = records.schema["record"].dataType.names
     columns = (column for field, column in _LOG_COLUMNS.items() if field in parsed)
-    flat = records.selectExpr("athlete_id", *keep, "position + 1L AS src_order", *columns)
+    flat = records.selectExpr("athlete_id", *keep, "before + position + 1L AS src_order", *columns)
     return translate_types(flat, rules) if "type" in parsed else flat
 
 
@@ -155,32 +172,70 @@ def _page_records(status: str, body: str, fields: Sequence[str]) -> str:
     return f"IF({status} = {HTTP_OK}, {records}, NULL)"
 
 
+def _reaches_cap(n_records: str, rules: Rules) -> str:
+    return "false" if rules.history_cap is None else f"({n_records} >= {rules.history_cap})"
+
+
+def _sized_pages(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    parsed = parse_pages(responses, fields)
+    return parsed.selectExpr(
+        *_PAGE, "outcome", "bigint(array_size(records)) AS n_records", "records"
+    )
+
+
+def _walk_pages(pages: DataFrame, rules: Rules) -> DataFrame:
+    earlier = {
+        "records_before": Total("sum", "IF(page_no >= 1, n_records, 0)"),
+        "full_pages_before": Total("sum", "IF(page_no >= 1 AND outcome = 'rows', 1, 0)"),
+    }
+    distinct = pages.drop("records").dropDuplicates(_PAGE)
+    counted = running(distinct, ["athlete_id"], ["page_no"], earlier)
+    is_read = f"page_no = full_pages_before + 1 AND NOT {_reaches_cap('records_before', rules)}"
+    return derive(counted, is_read=is_read).drop("full_pages_before")
+
+
+def _verdicts(walked: DataFrame, rules: Rules) -> DataFrame:
+    read = summarise(
+        walked,
+        ["athlete_id"],
+        pages_read="count_if(is_read)",
+        n_records="coalesce(sum(n_records) FILTER (WHERE is_read), 0)",
+        last_outcome="max_by(outcome, page_no) FILTER (WHERE is_read)",
+    )
+    return _with_verdict(read, rules).select("athlete_id", *AUDIT_COLUMNS)
+
+
+def _with_verdict(read: DataFrame, rules: Rules) -> DataFrame:
+    """Judge fetches by their ``pages_read``, ``n_records`` and the ``last_outcome`` among those."""
+    verdict = f"""CASE
+        WHEN last_outcome = 'end' THEN IF(n_records > 0, 'ok', 'empty')
+        WHEN last_outcome <> 'rows' THEN last_outcome
+        WHEN {_reaches_cap("n_records", rules)} THEN 'ok'
+        ELSE 'incomplete' END"""
+    failed_page = """int(CASE
+        WHEN verdict = 'incomplete' THEN pages_read + 1
+        WHEN verdict NOT IN ('ok', 'empty') THEN pages_read END)"""
+    return derive(derive(read, verdict=verdict), failed_page=failed_page).drop("last_outcome")
+
+
 def _walk(fetches: DataFrame, rules: Rules, fields: Sequence[str]) -> DataFrame:
     """Take each fetch's sorted ``pages`` in turn, passing over any that is not the next one."""
     start = f"""named_struct(
-        'verdict', string(NULL),
+        'outcome', 'rows',
         'pages_read', 0L,
         'records', CAST(array() AS {bodies.listing_type(fields)}))"""
-    step = f"""named_struct(
-        'verdict', CASE
-            WHEN page.outcome = 'end' THEN IF(walk.pages_read > 0, 'ok', 'empty')
-            WHEN page.outcome <> 'rows' THEN page.outcome
-            WHEN array_size(walk.records) + array_size(page.records) >= {rules.history_cap}
-                THEN 'ok' END,
+    step = """named_struct(
+        'outcome', page.outcome,
         'pages_read', walk.pages_read + 1,
         'records', IF(page.outcome = 'rows', concat(walk.records, page.records), walk.records))"""
-    walked = derive(
-        fetches,
-        walked=f"""aggregate(pages, {start}, (walk, page) ->
-            IF(walk.verdict IS NULL AND page.page_no = walk.pages_read + 1, {step}, walk))""",
-    )
-    return derive(
-        walked,
-        verdict="coalesce(walked.verdict, 'incomplete')",
+    is_read = f"""walk.outcome = 'rows' AND page.page_no = walk.pages_read + 1
+        AND NOT {_reaches_cap("array_size(walk.records)", rules)}"""
+    walk = f"aggregate(pages, {start}, (walk, page) -> IF({is_read}, {step}, walk))"
+    read = derive(
+        derive(fetches, walked=walk),
+        last_outcome="walked.outcome",
         pages_read="walked.pages_read",
         n_records="bigint(array_size(walked.records))",
-        failed_page="""int(CASE
-            WHEN walked.verdict IS NULL THEN walked.pages_read + 1
-            WHEN walked.verdict NOT IN ('ok', 'empty') THEN walked.pages_read END)""",
-        records="IF(walked.verdict = 'ok', walked.records, NULL)",
-    ).drop("pages", "walked")
+    )
+    judged = derive(_with_verdict(read, rules), records="IF(verdict = 'ok', walked.records, NULL)")
+    return judged.drop("pages", "walked")

@@ -105,7 +105,11 @@ ROWS_BEFORE = Total("sum", "1")
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Total]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Mapping[str, Total],
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add running totals per group, like a window that never gives a hot group to one task.
 
@@ -119,8 +123,10 @@ def running(
         order: columns that put a group's rows in one definite order, each optionally followed
             by `` DESC``.
         steps: the new columns by name. A step may use the columns of earlier steps.
+        most_rows: about how large a group can get, if that is known. A low bound saves the count.
     """
-    hot_groups = _hot_groups(rows, keys)
+    may_be_hot = most_rows is None or most_rows > _slice_rows(rows)
+    hot_groups = _hot_groups(rows, keys) if may_be_hot else []
     if not hot_groups:
         return _windowed(rows, keys, order, steps)
     is_hot = one_of(_fingerprint(keys), hot_groups)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paceline.operators.fetches import EDITABLE_FIELDS
+from paceline.operators.fetches import EDITABLE_FIELDS, RunFetches
 from paceline.operators.frames import derive, first_per_key, summarise, where_computed
 from paceline.operators.skew import ROWS_BEFORE, filter_join, running, salted_join, splittable_join
 from paceline.sources.scratch import materialize
@@ -98,8 +98,9 @@ def date_from_log(typed: DataFrame, log: DataFrame) -> DataFrame:
     """
     keys = ["athlete_id", "activity_type", "moving_s", "metres"]
     metres = "rint(coalesce(distance_km, 0) * 1000)"
+    of_importers = filter_join(log.where("moving_s > 0"), typed, ["athlete_id"], "left_semi")
     starts = summarise(
-        derive(log.where("moving_s > 0"), metres=metres),
+        derive(of_importers, metres=metres),
         keys,
         started_at="min(started_at)",
         last_start="max(started_at)",
@@ -109,6 +110,35 @@ def date_from_log(typed: DataFrame, log: DataFrame) -> DataFrame:
     return dated.selectExpr("athlete_id", "src_order", "date_text", "started_at")
 
 
+def link_to_fetched(records: DataFrame, fetches: RunFetches) -> DataFrame:
+    """Give typed CSV records the id and exact start of the one fetched session that they match.
+
+    Date, type and moving time must agree. ``link`` is ``linked``, or says why not: ``undated``,
+    ``not_fetched``, ``unmatched`` or ``ambiguous``.
+    """
+    keys = ["athlete_id", "day", "activity_type", "moving_s"]
+    listed = first_per_key(fetches.sessions, _SESSION_ID, "src_order")
+    candidates = summarise(
+        derive(listed, day="date(started_at)"),
+        keys,
+        candidates="count(*)",
+        found_id="min(activity_id)",
+        found_start="min(started_at)",
+    )
+    judged = salted_join(records, fetches.accepted.select("athlete_id", "verdict"))
+    link = """CASE
+        WHEN started_at IS NULL THEN 'undated'
+        WHEN verdict IS NULL THEN 'not_fetched'
+        WHEN candidates IS NULL THEN 'unmatched'
+        ELSE IF(candidates > 1, 'ambiguous', 'linked') END"""
+    return derive(
+        splittable_join(derive(judged, day="date(started_at)"), candidates, keys, "left"),
+        link=link,
+        activity_id="IF(candidates = 1, found_id, NULL)",
+        started_at="IF(candidates = 1, found_start, started_at)",
+    ).selectExpr(*ACTIVITIES.columns, "link")
+
+
 def number_inserts(matched: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``new_src_order``: inserted rows go after the athlete's last stored row, in order."""
     inserted = matched.where("action = 'inserted'")

@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.bodies import ID_AND_START
-from paceline.operators import calories, snapshots
+from paceline.operators import calories, fetch_history, snapshots
 from paceline.operators.csv_records import read_records
-from paceline.operators.fetches import AUDIT_COLUMNS, audit_run, fetched_sessions
+from paceline.operators.fetches import RunFetches, read_run
 from paceline.operators.gear import assign_gear
-from paceline.operators.skew import filter_join
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, read_log_files, write_log_files
-from paceline.sources.filesystem import Location
+from paceline.sources.filesystem import Location, listing_hash
 from paceline.sources.scratch import materialize
 from paceline.sources.store import Version, has_data, publish, published
 from paceline.sources.tables import (
@@ -25,12 +24,14 @@ from paceline.sources.tables import (
     DETAIL_RESPONSES,
     GEAR_NAMES,
     GEAR_PERIODS,
+    LANDED_FETCHES,
     PAGE_RESPONSES,
 )
 
 ACCEPTED = "accepted_fetches"
 REJECTED = "rejected_fetches"
 BACKLOG = "calorie_backlog"
+RUNS = "runs"
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,7 @@ class Run:
 
     def fingerprint(self, spark: SparkSession, rules: Rules) -> str:
         """Identifies the run by its rules and the names, sizes and times of its files."""
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([location for location in astuple(self) if location])
-        listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        listing = listing_hash(spark, *filter(None, astuple(self)))
         return hashlib.sha256(f"{listing} {rules}".encode()).hexdigest()
 
 
@@ -71,25 +70,30 @@ def refresh_snapshot(
     if in_place and current.marks.get("run") == fingerprint:
         return current
 
-    log = ACTIVITIES.read_if_present(spark, previous)
+    log, source = ACTIVITIES.read_if_present(spark, previous), ACTIVITIES.identity(spark, previous)
     fetches = _audit(spark, run, rules)
     verdicts = _verdict_tables(fetches)
-    cache = calories.calorie_cache(_of_accepted(log, fetches))
+    cache = calories.calorie_cache(fetches.of_accepted(log))
     new_rows = _fetched_log(spark, run, fetches, cache, rules)
     snapshot = snapshots.replace_athletes(log, new_rows, verdicts[ACCEPTED])
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: snapshot, **verdicts})
-        draft.marks["run"] = fingerprint
+        draft.marks |= {"run": fingerprint, "lineage": _lineage(source, draft)}
     return draft
 
 
+def is_refresh_of(snapshot: Version, source: str) -> bool:
+    """Whether a snapshot is the log with this identity, but for its accepted athletes."""
+    return snapshot.marks.get("lineage") == _lineage(source, snapshot)
+
+
 def merge_keep_history(
     spark: SparkSession, run: Run, previous: str | None, output: str, rules: Rules = DEFAULT_RULES
 ) -> Version:
     """Like :func:`refresh_snapshot`, but upsert by id, so that history beyond the cap survives."""
     log = ACTIVITIES.read_if_present(spark, previous)
     fetches = _audit(spark, run, rules)
-    cache = calories.calorie_cache(_of_accepted(log, fetches))
+    cache = calories.calorie_cache(fetches.of_accepted(log))
     merged = snapshots.merge_sessions(log, _fetched_log(spark, run, fetches, cache, rules))
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: merged, **_verdict_tables(fetches)})
@@ -106,7 +110,7 @@ def refresh_csv_logs(
     """
     locations = [place for place in dict.fromkeys([previous, output]) if has_data(spark, place)]
     fetches = _audit(spark, run, rules)
-    files = _of_accepted(read_log_files(spark, *locations), fetches)
+    files = fetches.of_accepted(read_log_files(spark, *locations))
     cache = calories.text_calorie_cache(read_records(files))
     new_rows = _fetched_log(spark, run, fetches, cache, rules)
     with publish(spark, output) as draft:
@@ -120,34 +124,51 @@ def publish_calorie_backlog(
     spark: SparkSession, pages: str, log: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> Version:
     """Publish the sessions whose details a fetcher should ask for next."""
-    fetched = fetched_sessions(audit_run(PAGE_RESPONSES.read(spark, pages), rules, ID_AND_START))
-    cache = calories.calorie_cache(ACTIVITIES.read_if_present(spark, log))
+    fetches = read_run(PAGE_RESPONSES.read(spark, pages), rules, ID_AND_START)
+    cache = calories.calorie_cache(fetches.of_accepted(ACTIVITIES.read_if_present(spark, log)))
+    with publish(spark, output) as draft:
+        draft.replace(BACKLOG, calories.calorie_backlog(fetches.sessions, cache, rules))
+    return draft
+
+
+def publish_run_status(
+    spark: SparkSession,
+    output: str,
+    pages: str | None = None,
+    landing: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> Version:
+    """Publish the outcome of a batch run and of each hour of landed fetches, and the rejections."""
+    responses, landed = PAGE_RESPONSES.read(spark, pages), LANDED_FETCHES.read(spark, landing)
+    verdicts = materialize(fetch_history.run_verdicts(responses, landed, rules))
     with publish(spark, output) as draft:
-        draft.replace(BACKLOG, calories.calorie_backlog(fetched, cache, rules))
+        draft.replace_all(
+            {RUNS: fetch_history.run_status(verdicts), REJECTED: verdicts.where("verdict <> 'ok'")}
+        )
     return draft
 
 
-def _audit(spark: SparkSession, run: Run, rules: Rules) -> DataFrame:
-    """The run's fetches, stored so that their JSON is parsed only once."""
-    return materialize(audit_run(PAGE_RESPONSES.read(spark, run.pages), rules))
+def _lineage(source: str, result: Version) -> str:
+    """It names the result too, so it stops being true when another job rewrites the log."""
+    return f"{source} became {' '.join(result.folders(ACTIVITIES.name))}"
 
 
-def _of_accepted(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The rows of the athletes with a sound fetch; no others need to be parsed or shuffled."""
-    return filter_join(rows, fetches.where("verdict = 'ok'"), ["athlete_id"], "left_semi")
+def _audit(spark: SparkSession, run: Run, rules: Rules) -> RunFetches:
+    """The run's fetches, with the verdicts stored because several steps read them."""
+    fetches = read_run(PAGE_RESPONSES.read(spark, run.pages), rules)
+    return fetches._replace(verdicts=materialize(fetches.verdicts))
 
 
-def _verdict_tables(fetches: DataFrame) -> dict[str, DataFrame]:
-    audit = fetches.selectExpr("athlete_id", *AUDIT_COLUMNS)
-    return {ACCEPTED: audit.where("verdict = 'ok'"), REJECTED: audit.where("verdict <> 'ok'")}
+def _verdict_tables(fetches: RunFetches) -> dict[str, DataFrame]:
+    return {ACCEPTED: fetches.accepted, REJECTED: fetches.verdicts.where("verdict <> 'ok'")}
 
 
 def _fetched_log(
-    spark: SparkSession, run: Run, fetches: DataFrame, cache: DataFrame, rules: Rules
+    spark: SparkSession, run: Run, fetches: RunFetches, cache: DataFrame, rules: Rules
 ) -> DataFrame:
     """The sessions of the sound fetches as complete log rows, with gear and calories."""
     geared = assign_gear(
-        fetched_sessions(fetches, rules),
+        fetches.sessions,
         GEAR_PERIODS.read(spark, run.gear_periods),
         GEAR_NAMES.read(spark, run.gear_names),
         rules,

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.functions.sql import literal
 from paceline.operators import cleaning, gear, habits, progress, records, streaks, totals
 from paceline.operators.frames import derive, summarise
-from paceline.plans.clean import load_csv_logs
+from paceline.operators.report_history import report_history
+from paceline.plans.clean import load_csv_logs, read_cleaned
 from paceline.rules import DEFAULT_RULES, RIDE, WALK, Rules
+from paceline.session import computed_once
 from paceline.sources.scratch import materialize
 from paceline.sources.store import TableSource, Version, publish
 from paceline.sources.tables import ACTIVITIES
 
+REPORT_HISTORY = "report_history"
+
 _REPORTED_COLUMNS = [
     *(name for name in ACTIVITIES.columns if name not in ("activity_id", "activity_type")),
     "category",
@@ -33,15 +37,11 @@ _CAREER_RECORDS = {
 
 
 def report_tables(
-    log: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
+    cleaned: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> dict[str, TableSource]:
-    """How to compute each table of the report, by name.
-
-    The log is cleaned once and stored. That also brings each athlete's sessions together, so
-    that the aggregates of all twelve tables shrink them well before their shuffles.
-    """
-    cleaned = materialize(cleaning.cleaned_sessions(log, rules).selectExpr(*_REPORTED_COLUMNS))
-    sessions = cleaning.add_calendar(cleaned, rules)
+    """How to compute each table of the report from stored, cleaned sessions, by name."""
+    sessions = _with_calendar(cleaned, rules)
+    runs = computed_once(lambda: materialize(streaks.summarise_runs(streaks.streak_runs(sessions))))
     return {
         "year_over_year": partial(totals.year_over_year, sessions, as_of),
         "category_summary": partial(totals.category_summary, sessions),
@@ -53,16 +53,21 @@ def report_tables(
         "gear_year_vs_lifetime": partial(gear.gear_year_vs_lifetime, sessions),
         "personal_records": partial(records.personal_records, sessions),
         "logbook": partial(records.logbook, sessions),
-        "longest_streaks": partial(streaks.longest_streaks, sessions),
-        "current_streaks": partial(streaks.current_streaks, sessions, as_of, rules),
+        "longest_streaks": lambda: streaks.longest_of(runs()),
+        "current_streaks": lambda: streaks.current_of(runs(), as_of, rules),
     }
 
 
 def yearly_report(
     spark: SparkSession, log: str, output: str, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> Version:
-    """Publish all :func:`report_tables` of the stored log, as they stand on ``as_of``."""
-    tables = report_tables(ACTIVITIES.read(spark, log), as_of, rules)
+    """Publish all :func:`report_tables` of the stored log, as they stand on ``as_of``.
+
+    ``log`` may be the output of the cleaning job, whose sessions are then used as they are.
+    """
+    if (cleaned := read_cleaned(spark, log)) is None:
+        cleaned = _clean_once(ACTIVITIES.read(spark, log), rules)
+    tables = report_tables(cleaned, as_of, rules)
     with publish(spark, output) as draft:
         draft.replace_all(tables)
         draft.marks["as_of"] = as_of.isoformat()
@@ -75,7 +80,7 @@ def csv_report(
     """:func:`yearly_report` for CSV logs, with the rejected files and undated records beside it."""
     log, set_aside = load_csv_logs(spark, logs, rules)
     with publish(spark, output) as draft:
-        draft.replace_all({**report_tables(log, as_of, rules), **set_aside})
+        draft.replace_all({**report_tables(_clean_once(log, rules), as_of, rules), **set_aside})
         draft.marks["as_of"] = as_of.isoformat()
     return draft
 
@@ -83,9 +88,16 @@ def csv_report(
 def career_report(
     spark: SparkSession, log: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> Version:
-    """Publish each athlete's active years, lifetime gear totals and all-time records."""
-    sessions = cleaning.classified_sessions(ACTIVITIES.read(spark, log), rules)
-    best = records.personal_records(cleaning.normalize_speed(sessions, rules))
+    """Publish each athlete's active years, lifetime gear totals and all-time records.
+
+    ``log`` may be the output of the cleaning job, whose sessions are then used as they are.
+    """
+    if (cleaned := read_cleaned(spark, log)) is None:
+        sessions = cleaning.classified_sessions(ACTIVITIES.read(spark, log), rules)
+        best = records.personal_records(sessions, cleaning.speed_conversions(sessions, rules))
+    else:
+        sessions = _with_calendar(cleaned, rules)
+        best = records.personal_records(sessions)
     with publish(spark, output) as draft:
         draft.replace_all(
             {
@@ -97,6 +109,18 @@ def career_report(
     return draft
 
 
+def replay_report_history(
+    spark: SparkSession, log: str, output: str, as_of: date, rules: Rules = DEFAULT_RULES
+) -> Version:
+    """Publish the headline figures and streaks that reports would have shown on each past day."""
+    history = report_history(
+        cleaning.dated_sessions(ACTIVITIES.read(spark, log), rules), as_of, rules
+    )
+    with publish(spark, output) as draft:
+        draft.replace(REPORT_HISTORY, history)
+    return draft
+
+
 def report_digest(report: Version, as_of: date) -> DataFrame:
     """One row per athlete and year with key figures from the tables of a published report."""
     weekly = "grain = 'week'"
@@ -166,6 +190,15 @@ def career_cards(report: Version) -> DataFrame:
     return _side_by_side([years, equipment, firsts], ["athlete_id"]).fillna(0, ["gears", "gear_km"])
 
 
+def _clean_once(log: DataFrame, rules: Rules) -> DataFrame:
+    """Cleaning also brings each athlete's sessions together, which helps later aggregates."""
+    return materialize(cleaning.cleaned_sessions(log, rules).selectExpr(*_REPORTED_COLUMNS))
+
+
+def _with_calendar(cleaned: DataFrame, rules: Rules) -> DataFrame:
+    return cleaning.add_calendar(cleaned.selectExpr(*_REPORTED_COLUMNS), rules)
+
+
 def _side_by_side(parts: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     """Join aggregates on their common keys to the first; they are partitioned for it already."""
     return reduce(lambda left, right: left.join(right.hint("shuffle_hash"), keys, "left"), parts)

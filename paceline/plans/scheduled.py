@@ -8,22 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators.cleaning import dated_sessions
 from paceline.operators.totals import year_over_year
-from paceline.plans.refresh import ACCEPTED, Run, refresh_snapshot
+from paceline.plans.refresh import ACCEPTED, Run, is_refresh_of, refresh_snapshot
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.store import Version, publish, published
 from paceline.sources.tables import ACTIVITIES
 
 YEAR_OVER_YEAR = "year_over_year"
 
+# The marks that say which log the published table was computed from, and for which day.
+_SOURCE, _DAY = "year_over_year source", "year_over_year day"
+
 
 def publish_year_over_year(
     spark: SparkSession, log: str, output: str, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> Version:
     """Publish the year-over-year table of a whole stored log."""
+    basis = _basis(spark, log, as_of)
     comparison = _comparison(ACTIVITIES.read(spark, log), as_of, rules)
     with publish(spark, output) as draft:
         draft.replace(YEAR_OVER_YEAR, comparison)
-        draft.marks[YEAR_OVER_YEAR] = _basis(published(spark, log).number, as_of)
+        draft.marks |= basis
     return draft
 
 
@@ -40,16 +44,15 @@ def refresh_and_report(
 
     ``start`` is the log to begin from while ``snapshot`` is still empty. Each stage records what
     it has applied, so a rerun after a stop does only what is left. The table is rebuilt in full
-    if it has missed an earlier refresh, or was made for another day.
+    unless it was made for the same day from the very log that this run refreshed.
     """
     previous = snapshot if ACTIVITIES.name in published(spark, snapshot) else start
     stored = refresh_snapshot(spark, run, previous, snapshot, rules)
 
-    current = published(spark, report)
-    basis = current.marks.get(YEAR_OVER_YEAR)
-    if basis == _basis(stored.number, as_of):
+    current, basis = published(spark, report), _basis(spark, snapshot, as_of)
+    if basis.items() <= current.marks.items():
         return current
-    if basis != _basis(stored.number - 1, as_of):
+    if current.marks.get(_DAY) != basis[_DAY] or not is_refresh_of(stored, current.marks[_SOURCE]):
         return publish_year_over_year(spark, snapshot, report, as_of, rules)
 
     athletes = stored.read(ACCEPTED).select("athlete_id")
@@ -57,7 +60,7 @@ def refresh_and_report(
     with publish(spark, report) as draft:
         comparison = _comparison(refreshed, as_of, rules)
         draft.upsert(YEAR_OVER_YEAR, comparison, ["athlete_id"], cleared=athletes)
-        draft.marks[YEAR_OVER_YEAR] = _basis(stored.number, as_of)
+        draft.marks |= basis
     return draft
 
 
@@ -65,6 +68,5 @@ def _comparison(log: DataFrame, as_of: date, rules: Rules) -> DataFrame:
     return year_over_year(dated_sessions(log, rules), as_of)
 
 
-def _basis(snapshot_number: int, as_of: date) -> str:
-    """What a year-over-year table was computed from."""
-    return f"snapshot {snapshot_number} as of {as_of}"
+def _basis(spark: SparkSession, log: str, as_of: date) -> dict[str, str]:
+    return {_SOURCE: ACTIVITIES.identity(spark, log), _DAY: as_of.isoformat()}

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
 
-from paceline.operators import cleaning, snapshots
+from pyspark.sql import DataFrame, SparkSession
+
+from paceline.functions.bodies import CORE_FIELDS
+from paceline.operators import cleaning, repairs, snapshots
 from paceline.operators.duplicates import deduplicate
 from paceline.operators.fetch_history import activity_versions
+from paceline.operators.fetches import read_run
 from paceline.operators.frames import derive
 from paceline.operators.imports import type_imports
 from paceline.operators.sketches import daily_summaries
 from paceline.operators.skew import ROWS_BEFORE, filter_join, running
-from paceline.plans.clean import UNDATED
+from paceline.plans.clean import REJECTED_FILES, UNDATED, load_csv_logs
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, write_log_files
 from paceline.sources.scratch import materialize
 from paceline.sources.store import Version, publish
-from paceline.sources.tables import ACTIVITIES, IMPORT_ROWS, LANDED_FETCHES
+from paceline.sources.tables import ACTIVITIES, IMPORT_ROWS, LANDED_FETCHES, PAGE_RESPONSES
 
 IMPORT_ACTIONS = "import_actions"
+QUARANTINE = "quarantine"
 VERSIONS = "activity_versions"
 DAILY_SUMMARIES = "daily_summaries"
 
@@ -58,6 +63,52 @@ def backfill_from_imports(
     return draft
 
 
+def load_imports(
+    spark: SparkSession, imports: str, output: str, rules: Rules = DEFAULT_RULES
+) -> Version:
+    """Publish the records of older exports as a log of their own, and set the undated aside."""
+    return publish_imports(IMPORT_ROWS.read(spark, imports), output, rules)
+
+
+def publish_imports(records: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> Version:
+    """:func:`load_imports` for text records at hand. The log shows how each date was read."""
+    typed = materialize(type_imports(records, rules))
+    dated = cleaning.classify(cleaning.drop_undated(typed), rules)
+    log = dated.selectExpr(*ACTIVITIES.columns, "category", "date_text", "form")
+    with publish(records.sparkSession, output) as draft:
+        draft.replace_all(
+            {ACTIVITIES.name: log, UNDATED: IMPORT_ROWS.conform(cleaning.undated(typed))}
+        )
+    return draft
+
+
+def migrate_csv_logs(
+    spark: SparkSession, logs: Sequence[str], pages: str, output: str, rules: Rules = DEFAULT_RULES
+) -> Version:
+    """Publish CSV logs as a stored log, with the ids and exact starts that a refresh run lists.
+
+    Files that cannot be read are listed with their verdict. The logs themselves are not touched.
+    """
+    records, set_aside = load_csv_logs(spark, logs, rules)
+    fetches = read_run(PAGE_RESPONSES.read(spark, pages), rules, CORE_FIELDS)
+    linked = snapshots.link_to_fetched(records, fetches)
+    with publish(spark, output) as draft:
+        draft.replace_all({ACTIVITIES.name: linked, REJECTED_FILES: set_aside[REJECTED_FILES]})
+    return draft
+
+
+def repair_snapshot(spark: SparkSession, log: str, output: str) -> Version:
+    """Publish the log without repeats, undated rows and speed glitches, and with speeds in km/h.
+
+    Every other row goes unchanged to a quarantine, with the ``action`` that put it there.
+    """
+    judged = repairs.judge_rows(ACTIVITIES.read(spark, log))
+    kept = repairs.convert_by_measured_unit(ACTIVITIES.conform(judged.where("action = 'kept'")))
+    with publish(spark, output) as draft:
+        draft.replace_all({ACTIVITIES.name: kept, QUARANTINE: judged.where("action <> 'kept'")})
+    return draft
+
+
 def dedupe_activities(spark: SparkSession, log: str, output: str) -> Version:
     """Publish the log with one row per session; ``copies`` says how many there were."""
     survivors = deduplicate(ACTIVITIES.read(spark, log))

@@ -21,18 +21,27 @@ def has_expected_sql(name: str) -> bool:
 
 def expected_sql(name: str) -> str:
     """The complete statement for a query, with everything that it uses."""
-    tables: dict[str, str] = {}
+    return composed_sql(_read(name))
 
-    def add(alias: str, source: str) -> None:
-        if alias in tables:
-            return
-        text = (_FOLDER / f"{source}.sql").read_text(encoding="utf-8")
+
+def composed_sql(statement: str, **given: str) -> str:
+    """A statement with everything that it uses; ``given`` statements replace those so named."""
+    tables = dict(given)
+
+    def add_used(text: str) -> None:
         for line in _USES.findall(text):
             for used in line.split(", "):
-                used_alias, _, used_source = used.partition("=")
-                add(used_alias, used_source or used_alias)
-        tables[alias] = text
+                alias, _, source = used.partition("=")
+                if alias not in tables:
+                    add_used(definition := _read(source or alias))
+                    tables[alias] = definition
+
+    add_used(statement)
+    definitions = (
+        f"{alias} AS (\n{text})" for alias, text in {**tables, "result": statement}.items()
+    )
+    return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM result"
+
 
-    add(name, name)
-    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

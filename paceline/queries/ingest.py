@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.functions.bodies import CORE_FIELDS, ID_AND_START, ID_ONLY
+from paceline.functions.bodies import CORE_FIELDS
 from paceline.operators import calories, fetch_history, fetches, gear, snapshots
 from paceline.queries import inputs
 from paceline.sources.tables import (
@@ -23,8 +23,7 @@ def fetch_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each athlete's fetch; only ``ok`` may replace a stored log."""
-    audited = fetches.audit_run(PAGE_RESPONSES.load(spark, data_dir), fields=ID_ONLY)
-    return audited.selectExpr("athlete_id", *fetches.AUDIT_COLUMNS)
+    return fetches.audit_run(PAGE_RESPONSES.load(spark, data_dir))
 
 
 def fetched_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,21 +63,18 @@ def detail_calories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calorie_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calories that a refresh need not ask for again, by start time."""
-    return inputs.known_calories(spark, data_dir)
+    return calories.calorie_cache(ACTIVITIES.load(spark, data_dir))
 
 
 def enrich_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched session's calories, from the stored log or within the detail budget."""
-    cache, details = inputs.known_calories(spark, data_dir), inputs.details(spark, data_dir)
-    fetched = inputs.fetched(spark, data_dir, ID_AND_START)
-    enriched = calories.enrich_calories(fetched, cache, details)
+    enriched = calories.enrich_calories(*inputs.calorie_sources(spark, data_dir))
     return enriched.selectExpr("athlete_id", "src_order", "activity_id", "calories", "origin")
 
 
 def calorie_backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many refreshes each session waits for its calories, and which never get them."""
-    cache, details = inputs.known_calories(spark, data_dir), inputs.details(spark, data_dir)
-    return calories.backfill_schedule(inputs.fetched(spark, data_dir, ID_AND_START), cache, details)
+    return calories.backfill_schedule(*inputs.calorie_sources(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

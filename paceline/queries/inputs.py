@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.functions.bodies import ALL_FIELDS
-from paceline.operators import calories, cleaning, fetches
+from paceline.functions.bodies import ALL_FIELDS, ID_AND_START
+from paceline.operators import calories, cleaning
 from paceline.operators.csv_records import whole_files
+from paceline.operators.fetches import RunFetches, read_run
 from paceline.sources.tables import ACTIVITIES, CSV_FILES, DETAIL_RESPONSES, PAGE_RESPONSES
 
 # The day that reports treat as today unless told otherwise. The wall clock is never read.
@@ -31,15 +32,21 @@ def with_gear(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.classified_sessions(ACTIVITIES.load(spark, data_dir))
 
 
+def run(spark: SparkSession, data_dir: str, fields: Sequence[str] = ALL_FIELDS) -> RunFetches:
+    """The fetches of the refresh run."""
+    return read_run(PAGE_RESPONSES.load(spark, data_dir), fields=fields)
+
+
 def fetched(spark: SparkSession, data_dir: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The sessions that the sound fetches of the refresh run list."""
-    pages = PAGE_RESPONSES.load(spark, data_dir)
-    return fetches.fetched_sessions(fetches.audit_run(pages, fields=fields))
+    return run(spark, data_dir, fields).sessions
 
 
-def known_calories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calories that the stored log knows, by start time."""
-    return calories.calorie_cache(ACTIVITIES.load(spark, data_dir))
+def calorie_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fetched sessions, the calories that their athletes' logs know, and the details."""
+    fetches = run(spark, data_dir, ID_AND_START)
+    cache = calories.calorie_cache(fetches.of_accepted(ACTIVITIES.load(spark, data_dir)))
+    return fetches.sessions, cache, details(spark, data_dir)
 
 
 def details(spark: SparkSession, data_dir: str) -> DataFrame:

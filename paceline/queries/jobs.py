@@ -137,6 +137,37 @@ def activity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.publish_activity_versions(spark, landing, output).read(upkeep.VERSIONS)
 
 
+def migrate_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV logs as a stored log, and how each record was linked to a fetched session."""
+    logs, responses = CSV_FILES.path_in(data_dir), PAGE_RESPONSES.path_in(data_dir)
+    stored = upkeep.migrate_csv_logs(spark, [logs], responses, scratch_path(spark, "migrated"))
+    return stored.read(ACTIVITIES.name)
+
+
+def repair_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repairing the stored log does with each row, from the new log and its quarantine."""
+    log, output = ACTIVITIES.path_in(data_dir), scratch_path(spark, "repaired")
+    stored = upkeep.repair_snapshot(spark, log, output)
+    kept = derive(stored.read(ACTIVITIES.name), action="'kept'", repeat_of="bigint(NULL)")
+    return kept.unionByName(derive(stored.read(upkeep.QUARANTINE), converted="false")).selectExpr(
+        *("athlete_id", "src_order", "action", "repeat_of", "converted"),
+        *("activity_id", "started_at", "distance_km", "moving_s", "speed_kmh"),
+    )
+
+
+def replay_report_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The headline figures and streaks that each athlete's report would have shown on each day."""
+    log, output = ACTIVITIES.path_in(data_dir), scratch_path(spark, "history")
+    return report.replay_report_history(spark, log, output, as_of).read(report.REPORT_HISTORY)
+
+
+def refresh_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the refresh run and of each hour of landed fetches, to show outages."""
+    responses, landing = PAGE_RESPONSES.path_in(data_dir), LANDED_FETCHES.path_in(data_dir)
+    stored = refresh.publish_run_status(spark, scratch_path(spark, "runs"), responses, landing)
+    return stored.read(refresh.RUNS)
+
+
 def _site(spark: SparkSession, data_dir: str, as_of: date) -> Version:
     tables = scratch_path(spark, "report")
     report.yearly_report(spark, ACTIVITIES.path_in(data_dir), tables, as_of)

@@ -110,7 +110,8 @@ def current_streaks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three longest and fastest rides and longest walks, per year and all-time."""
-    return records.personal_records(cleaning.normalize_speed(inputs.classified(spark, data_dir)))
+    sessions = inputs.classified(spark, data_dir)
+    return records.personal_records(sessions, cleaning.speed_conversions(sessions))
 
 
 def logbook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
+-- uses: log
 WITH RECURSIVE trimming AS (
     SELECT athlete_id, src_order, activity_type, distance_km * 3600 / moving_s AS implied_kmh,
         0 AS round_no, NULL::VARCHAR AS side
-    FROM activities
+    FROM log
     WHERE activity_type IS NOT NULL AND distance_km > 0 AND moving_s > 0
     UNION ALL
     SELECT athlete_id, src_order, activity_type, implied_kmh, round_no + 1,

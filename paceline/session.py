@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; speed at scale does.
 RECOMMENDED_SETTINGS = {
@@ -43,6 +45,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def computed_once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """For actions that run together: the first to need the rows computes them, the others wait."""
+    lock, remembered = Lock(), cache(compute)
+
+    def rows() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, so that the tail of one leaves no executors idle.
 

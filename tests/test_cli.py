@@ -8,11 +8,12 @@ import pytest
 
 from paceline import cli
 from paceline.plans.clean import SESSIONS
+from paceline.plans.refresh import REJECTED
 from paceline.rules import Rules
 from paceline.sources.store import published
-from paceline.sources.tables import ACTIVITIES
+from paceline.sources.tables import ACTIVITIES, DETAIL_RESPONSES, PAGE_RESPONSES
 from paceline.streaming.sessions import WEEKLY_TOTALS
-from tests.support.rows import land, session, values
+from tests.support.rows import fetch_pages, land, listed, page, session, values
 
 
 @pytest.fixture
@@ -34,6 +35,23 @@ def test_a_job_runs_with_the_rules_from_a_file(spark, log, tmp_path, capsys):
     assert capsys.readouterr().out.startswith(f"{SESSIONS}\t1 rows\t")
 
 
+def test_an_outage_fails_the_refresh_on_request_after_publishing_the_verdicts(spark, log, tmp_path):
+    pages = land(tmp_path, PAGE_RESPONSES, [page(1, None, 401)])
+    output, details = str(tmp_path / "out"), land(tmp_path, DETAIL_RESPONSES, [])
+    command = [
+        "refresh", "--pages", pages, "--details", details, "--previous", log, "--output", output
+    ]
+    with pytest.raises(SystemExit, match="no fetch was sound"):
+        cli.main([*command, "--fail-on-outage"])
+    version = published(spark, output)
+    assert values(version.read(REJECTED), "verdict", by="athlete_id") == ["http_error"]
+    assert values(version.read(ACTIVITIES.name), "activity_type") == ["Zwemmen"]
+
+    cli.main(command)
+    land(tmp_path, PAGE_RESPONSES, fetch_pages(listed(1), athlete_id=2))
+    cli.main([*command, "--fail-on-outage"])
+
+
 def test_any_query_can_be_published(spark, log, tmp_path):
     locations = ["--data-dir", str(tmp_path), "--output", str(tmp_path / "out")]
     cli.main(["query", "--name", "yearly_totals", *locations])

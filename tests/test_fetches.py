@@ -33,7 +33,7 @@ from tests.support.rows import (
 
 def fetched_of(spark, *records):
     pages = frame(spark, PAGE_RESPONSES, fetch_pages(*records))
-    return fetches.fetched_sessions(fetches.audit_run(pages))
+    return fetches.read_run(pages).sessions
 
 
 def details_of(spark, *responses):
@@ -53,21 +53,42 @@ def test_the_first_page_that_stops_paging_gives_the_verdict(spark):
             ([page(1, body)], ("bad_body", 1, 0, 1))
             for body in (None, '{"message": 1', {"a": {"message": 1}}, "[] x", "[]]", "[{'id': 1}]")
         ),
+        *(
+            ([page(1, f'[{{"id":1}}]{rest}')], ("bad_body", 1, 0, 1))
+            for rest in (',"x":1', ',"body":[]', ',"closed":true}', ",[]")
+        ),
     ]
     pages = [{**page, "athlete_id": n} for n, (pages, _) in enumerate(cases) for page in pages]
-    audit = fetches.audit_run(frame(spark, PAGE_RESPONSES, pages))
+    responses = frame(spark, PAGE_RESPONSES, pages)
+    audit = fetches.audit_run(responses)
     assert values(audit, *fetches.AUDIT_COLUMNS, by="athlete_id") == [result for _, result in cases]
-    assert values(fetches.fetched_sessions(audit), "athlete_id") == [0]
+    assert values(fetches.read_run(responses).sessions, "athlete_id") == [0]
 
 
 def test_the_history_cap_never_splits_a_page(spark):
     pages = frame(spark, PAGE_RESPONSES, [page(n, [listed(n)] * 200) for n in range(1, 10)])
     assert values(fetches.walk_pages(pages), "is_read", by="page_no") == [True] * 8 + [False]
-    sessions = fetches.fetched_sessions(fetches.audit_run(pages))
+    sessions = fetches.read_run(pages).sessions
     wanted = [(n + 1, n // 200 + 1) for n in range(1600)]
     assert values(sessions, "src_order", "activity_id") == wanted
 
 
+def test_without_a_cap_a_fetch_of_300_pages_is_read_to_its_end(spark):
+    uncapped = Rules(history_cap=None)
+    pages = [*(page(n, [listed(n)] * 200) for n in range(1, 301)), page(301, [])]
+    pages += [page(n, [listed(n)] * 200, athlete_id=2) for n in range(1, 10)]
+    verdicts, sessions = fetches.read_run(frame(spark, PAGE_RESPONSES, pages), uncapped)
+    audit = values(verdicts, *fetches.AUDIT_COLUMNS, by="athlete_id")
+    assert audit == [("ok", 301, 60_000, None), ("incomplete", 9, 1800, 10)]
+
+    no_cache = calories.calorie_cache(log_of(spark))
+    filled = calories.enrich_calories(
+        sessions, no_cache, details_of(spark, detail(300, 7)), uncapped
+    )
+    wanted = [(n + 1, n // 200 + 1, 7 * (59_800 <= n < 59_880)) for n in range(60_000)]
+    assert values(filled, "src_order", "activity_id", "calories") == wanted
+
+
 def test_records_are_converted_to_the_units_and_types_of_the_log(spark):
     gravel = listed(1, "2024-03-31T02:30:00", type="GravelRide", gear_id="")
     fetched = fetched_of(spark, gravel, listed(2, type="ride"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from itertools import count
+from uuid import uuid4
 
 import pytest
 
-from paceline.operators import records
+from paceline.operators import records, totals
+from paceline.operators.cleaning import dated_sessions
 from paceline.operators.csv_records import HEADER_LINE, read_records
 from paceline.plans import clean, refresh, report, scheduled, upkeep
 from paceline.plans.refresh import Run
@@ -20,6 +24,8 @@ from paceline.sources.tables import (
     IMPORT_ROWS,
     PAGE_RESPONSES,
 )
+from paceline.streaming.runner import Feed
+from paceline.streaming.sessions import type_import_rows
 from tests.support.compare import assert_same_table, expected
 from tests.support.rows import detail, fetch_pages, land, listed, page, session, values
 
@@ -114,6 +120,31 @@ def test_a_stop_between_refresh_and_report_is_finished_by_a_rerun(
     assert len(next_day.folders(scheduled.YEAR_OVER_YEAR)) == 1
 
 
+@pytest.mark.parametrize("start_version, reported", [(1, "start"), (2, "start"), (1, "other")])
+def test_the_report_follows_the_snapshot_whatever_log_it_was_built_on(
+    spark, run, log, tmp_path, output, start_version, reported
+):
+    start, other, snapshot = (str(tmp_path / name) for name in ("start", "other", "snapshot"))
+    for _ in range(start_version):
+        upkeep.dedupe_activities(spark, log, start)
+    upkeep.dedupe_activities(
+        spark, land(tmp_path / "x", ACTIVITIES, [session(athlete_id=8)]), other
+    )
+    scheduled.publish_year_over_year(spark, str(tmp_path / reported), output, AS_OF)
+
+    def rerun_and_compare() -> int:
+        updated = scheduled.refresh_and_report(spark, run, snapshot, output, AS_OF, start=start)
+        wanted = totals.year_over_year(dated_sessions(ACTIVITIES.read(spark, snapshot)), AS_OF)
+        assert_same_table(updated.read(scheduled.YEAR_OVER_YEAR).toArrow(), wanted.toArrow())
+        return len(updated.folders(scheduled.YEAR_OVER_YEAR))
+
+    # A second folder shows that only the refreshed athletes were written.
+    assert rerun_and_compare() == (2 if reported == "start" else 1)
+    upkeep.dedupe_activities(spark, other, snapshot)
+    scheduled.publish_year_over_year(spark, start, output, AS_OF)
+    assert rerun_and_compare() == 1
+
+
 def test_the_report_writes_twelve_tables_and_a_failed_run_leaves_them(
     spark, data_root, log, output, monkeypatch
 ):
@@ -168,3 +199,46 @@ def test_backfilling_its_own_output_inserts_nothing(spark, log, tmp_path, output
     second = upkeep.backfill_from_imports(spark, imports, output, output)
     assert values(second.read(upkeep.IMPORT_ACTIONS), "action") == ["known"] * 3 + ["undated"]
     assert second.read(ACTIVITIES.name).count() == first.read(ACTIVITIES.name).count() == 5
+
+
+def test_reports_from_the_cleaned_table_equal_those_from_the_log(spark, tmp_path):
+    # This athlete's mean speed is still below 10 after its conversion.
+    rows = [
+        session(kind="Fietsrit", speed_kmh=2, gear="Merida"), session("2020-01-01", gear="Lowa")
+    ]
+    log, cleaned = land(tmp_path, ACTIVITIES, rows), str(tmp_path / "cleaned")
+    clean.clean_snapshot(spark, log, cleaned)
+    for job in (partial(report.yearly_report, as_of=AS_OF), report.career_report):
+        direct, later = (
+            job(spark, source, str(tmp_path / uuid4().hex)) for source in (log, cleaned)
+        )
+        assert set(values(later.read("personal_records"), "value")) == {7.2}
+        for name in direct:
+            assert_same_table(later.read(name).toArrow(), direct.read(name).toArrow())
+
+
+def test_lenient_dates_bring_rows_into_every_load(spark, log, tmp_path):
+    texts, lenient = ["March 5, 2024", "gisteren"], Rules(lenient_dates="common")
+    imports = land(tmp_path, IMPORT_ROWS, [{"date_text": text} for text in texts])
+    files = [land(tmp_path, CSV_FILES, [{"csv_text": HEADER_LINE + '"{}"\n{}'.format(*texts)}])]
+    outputs = (str(tmp_path / f"output{number}") for number in count())
+    feed = Feed(imports, next(outputs), next(outputs))
+    type_import_rows(spark, feed, lenient).awaitTermination()
+    loads = [
+        upkeep.load_imports(spark, imports, next(outputs), lenient),
+        upkeep.backfill_from_imports(spark, imports, log, next(outputs), lenient),
+        clean.clean_csv_logs(spark, files, next(outputs), lenient),
+        report.csv_report(spark, files, next(outputs), AS_OF, lenient),
+    ]
+    set_aside = [version.read(clean.UNDATED) for version in loads]
+    set_aside.append(published(spark, feed.output).read("quarantine"))
+    assert [values(rows, "date_text") for rows in set_aside] == [["gisteren"]] * 5
+
+
+def test_a_migrated_log_can_be_refreshed_and_bad_files_stop_nobody(spark, run, tmp_path, output):
+    texts = {2: "a;b", 4: f"{HEADER_LINE}2024-06-05\n"}
+    files = land(tmp_path, CSV_FILES, [{"athlete_id": n, "csv_text": texts[n]} for n in texts])
+    migrated = upkeep.migrate_csv_logs(spark, [files], run.pages, output)
+    assert values(migrated.read(clean.REJECTED_FILES), "athlete_id", by="athlete_id") == [2]
+    refreshed = refresh.refresh_snapshot(spark, run, output, output).read(ACTIVITIES.name)
+    assert values(refreshed, "athlete_id", by=ROW) == [1, 1, 4]

@@ -9,6 +9,7 @@ import pytest
 from paceline.operators.skew import BROADCAST_KEYS_SETTING
 from paceline.queries import ingest, insights, preparation, reports
 from paceline.queries.catalog import QUERIES
+from paceline.sources.scratch import materialize
 from tests.support.plans import final_plan, plan
 
 _MODULES = [module.__name__ for module in (ingest, insights, preparation, reports)]
@@ -38,7 +39,6 @@ def test_no_cross_join_forced_broadcast_row_udf_or_global_window(query, name):
         ("parse_import_dates", 0),
         ("reclassify_with_rules", 0),
         ("clean_gear", 0),
-        ("fetched_activities", 1),
         ("logbook", 1),
         ("overlapping_sessions", 1),
         ("speed_unit_audit", 1),
@@ -58,10 +58,26 @@ def test_filters_and_columns_reach_the_scan(query):
     assert "ReadSchema: struct<athlete_id:bigint,started_at:timestamp_ntz>" in text
 
 
-def test_records_are_limited_before_the_shuffle(query):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(query("personal_records")))
+def test_records_are_limited_before_any_shuffle_of_the_log(query):
+    """Between a scan and the first shuffle above it, the rows are always cut down or aggregated."""
+    branches = plan(query("personal_records")).split("FileScan")[:-1]
+    steps = [branch.rpartition("Exchange")[2] for branch in branches]
+    assert len(steps) == 2
+    assert re.search(r"WindowGroupLimit.*Partial", steps[0]) and "partial_sum" in steps[1]
+
+
+def test_verdicts_shuffle_no_records(query):
+    text = plan(query("fetch_audit"), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", text)
+    assert shuffled and not re.search(r"\b(records|body)#|collect_", " ".join(shuffled))
 
 
 @pytest.mark.parametrize("name", ["fetched_activities", "assign_gear_by_date", "enrich_calories"])
-def test_pages_are_parsed_once(query, name):
-    assert len(re.findall(r"from_json\(StructField\(body,ArrayType", final_plan(query(name)))) == 1
+def test_pages_are_parsed_once(query, name, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "paceline.operators.fetches.materialize",
+        lambda rows: plans.append(plan(rows)) or materialize(rows),
+    )
+    plans.append(final_plan(query(name)))
+    assert len(re.findall(r"from_json\(StructField\(body,ArrayType", " ".join(plans))) == 1
