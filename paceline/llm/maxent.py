@@ -35,7 +35,8 @@ SMOOTHING = 0.5
 # which keeps the weights of rare contexts near zero.
 _STEP = 0.5
 _PRIOR_CURVATURE = 8.0
-_BATCH_TOKENS = 1 << 15
+# Few enough for their probabilities to stay in the processor's cache.
+_BATCH_TOKENS = 1 << 13
 # A task that computes a gradient reads at least this many tokens for each weight.
 _TOKENS_PER_WEIGHT = 2
 _MOST_PENDING_COUNTS = 2_000_000
@@ -146,14 +147,14 @@ def train_language_model(
     Args:
         docs: the training documents.
         contexts: the features, as in :data:`CONTEXTS`.
-        n_classes: the number of classes, and of slots in each; two or more.
+        n_classes: the number of classes, and of slots in each; an even number.
         hash_rows: how many rows of weights each kind of context is hashed into.
         n_steps: the number of gradient steps.
         most_head_words: a word is frequent if it is one token in this many, which bounds the
             number of words that are broadcast.
     """
-    if not contexts or n_classes < 2 or hash_rows < 1:
-        raise ValueError("give a context or more, two classes or more, and a hashed row or more")
+    if not contexts or n_classes < 2 or n_classes % 2 or hash_rows < 1:
+        raise ValueError("give a context, an even number of classes and a hashed row at least")
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
     partial = texts.select("text").mapInArrow(
         _count_words, "word bigint, ending smallint, n bigint"
@@ -251,24 +252,26 @@ def _feature_counts(texts: DataFrame, network: Network) -> np.ndarray:
     """
     shared = texts.sparkSession.sparkContext.broadcast(vars(network))
     n_factors, n_contexts, n_rows, width = network.gains.shape
-    by_outcome = (2, n_factors, n_contexts, width, n_rows)
+    # Outcomes lie in pairs, which NumPy scatters in one step if it sees them as complex numbers.
+    paired = (n_factors, n_contexts, width // 2, n_rows, 2)
 
     def fill(matrix: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         current = Network(**shared.value)
-        observed, expected = matrix.reshape(by_outcome)
+        observed = matrix[0].reshape(n_factors, n_contexts, -1)
+        expected = matrix[1].view(np.complex64).reshape(paired[:-1])
         for tokens in map(_Tokens.of, text_slices(batches)):
             slots = current.head_slots[current.find(tokens.words)][tokens.codes]
             for _, factor, rows, outcomes, chances in current.predictions(tokens, slots):
-                ones = np.ones(len(outcomes), np.float32)
-                for seen, used in zip(observed[factor], rows):
-                    np.add.at(seen.reshape(-1), outcomes * n_rows + used, ones)
-                for outcome, chance in enumerate(np.ascontiguousarray(chances.T, float)):
-                    for due, used in zip(expected[factor], rows):
-                        due[outcome] += np.bincount(used, chance, n_rows)
+                cells = (outcomes >> 1) * 2 * n_rows + (outcomes & 1)
+                pairs = np.ascontiguousarray(chances.view(np.complex64).T)
+                for seen, due, used in zip(observed[factor], expected[factor], rows):
+                    np.add.at(seen, cells + 2 * used, np.ones(len(used), np.float32))
+                    for totals, pair in zip(due, pairs):
+                        np.add.at(totals, used, pair)
 
     counts = fold_matrix(texts, fill, np.add, (2, network.gains.size), np.float32)
     shared.destroy()
-    return np.ascontiguousarray(counts.reshape(by_outcome).swapaxes(-1, -2))
+    return counts.reshape(2, *paired).swapaxes(-3, -2).reshape(2, *network.gains.shape)
 
 
 def _score(network: Network, tokens: _Tokens) -> dict[str, np.ndarray | pa.Array]:
