@@ -13,37 +13,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paceline.operators.frames import summarise
-from paceline.operators.skew import splittable_join
+from paceline.operators.skew import slice_rows, splittable_join
 from paceline.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``(a, b)`` links to another, and its ``component``'s lowest id."""
-    # A link points from a node to a lower one. Ranges divide the links of a hub among tasks, and
-    # sorting makes a retried task see the same batches.
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = links_to_lowest(edges)
+    return links.unionByName(links.selectExpr("component AS node", "component").distinct())
+
+
+def links_to_lowest(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` without the lowest nodes themselves, as a stored table."""
+    # A link points from a node to a lower one.
+    links = materialize(
+        edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    )
+    n_slices = links.count() // slice_rows(links) + 1
+    # Ranges keep a star together, yet divide a hub's links among tasks. One slice needs no shuffle.
     order = ["parent", "node"]
-    batched = materialize(links).repartitionByRange(*order).sortWithinPartitions(*order)
-    links = materialize(batched.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
-    while not _all_point_at_roots(links):
+    sliced = links.repartitionByRange(n_slices, *order) if n_slices > 1 else links.coalesce(1)
+    links = materialize(sliced.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
+    while n_slices > 1 and not _all_point_at_roots(links):
         links = materialize(_small_star(_large_star(links)))
-    roots = links.selectExpr("parent AS node", "parent").distinct()
-    return links.unionByName(roots).withColumnRenamed("parent", "component")
+    return links.withColumnRenamed("parent", "component")
 
 
 def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node to the lowest one it reaches inside its batch, which saves whole steps."""
+    """Link every node to the lowest one it reaches inside its slice, which saves whole steps."""
+    links = np.empty((2, 0), np.int64)
     for batch in batches:
-        ids, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-        first, second = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[first] != root[second]).any():
-            low, high = np.sort([root[first], root[second]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-        linked = ids != ids[root]
-        yield pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
+        links = np.unique(np.hstack([links, [column.to_numpy() for column in batch]]), axis=1)
+    ids, ends = np.unique(links, return_inverse=True)
+    first, second = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while (root[first] != root[second]).any():
+        low, high = np.sort([root[first], root[second]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    linked = ids != ids[root]
+    yield pa.record_batch({"node": ids[linked], "parent": ids[root][linked]})
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
