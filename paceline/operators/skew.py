@@ -21,7 +21,7 @@ from paceline.sources.scratch import materialize
 SLICE_ROWS = 50_000
 SLICE_ROWS_SETTING = "spark.paceline.sliceRows"
 
-# The most keys that are broadcast, about 100 MB of ids, and the session setting that changes it.
+# The most ids or numbers that are broadcast, about 100 MB, and the session setting that changes it.
 BROADCAST_KEYS = 5_000_000
 BROADCAST_KEYS_SETTING = "spark.paceline.broadcastKeys"
 
@@ -44,13 +44,18 @@ def salted_join(log: DataFrame, per_athlete: DataFrame) -> DataFrame:
 
 
 def with_athlete_sums(log: DataFrame, **values: str) -> DataFrame:
-    """Give every log row sums over all rows of its athlete, salted like :func:`salted_join`."""
+    """Give every log row sums over all rows of its athlete.
+
+    The sums are stored and counted at once. If they are few enough they are broadcast, and the log
+    is not shuffled; otherwise the join is salted like :func:`salted_join`.
+    """
     salted = _with_salt(log)
     per_stretch = {name: f"sum({sql})" for name, sql in values.items()}
     per_athlete = {name: f"sum({name}) OVER (PARTITION BY athlete_id)" for name in values}
-    totals = derive(summarise(salted, _STRETCH, **per_stretch), **per_athlete)
+    totals = materialize(derive(summarise(salted, _STRETCH, **per_stretch), **per_athlete))
     # Hashing the totals per partition spares the much wider log a sort.
-    return salted.join(totals.hint("shuffle_hash"), _STRETCH, "left").drop("_salt")
+    strategy = "broadcast" if _fits_broadcast(totals) else "shuffle_hash"
+    return salted.join(totals.hint(strategy), _STRETCH, "left").drop("_salt")
 
 
 def splittable_join(
@@ -73,7 +78,7 @@ def filter_join(
     shuffled at all. Spark's own estimate goes by file sizes and would give up on that far sooner.
     """
     keys = other.selectExpr(*on).distinct()
-    if keys.count() <= int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS))):
+    if _fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), how)
     return splittable_join(rows, keys, on, how)
 
@@ -125,21 +130,23 @@ def running(
         steps: the new columns by name. A step may use the columns of earlier steps.
         most_rows: about how large a group can get, if that is known. A low bound saves the count.
     """
-    may_be_hot = most_rows is None or most_rows > _slice_rows(rows)
+    may_be_hot = most_rows is None or most_rows > slice_rows(rows)
     hot_groups = _hot_groups(rows, keys) if may_be_hot else []
     if not hot_groups:
         return _windowed(rows, keys, order, steps)
     is_hot = one_of(_fingerprint(keys), hot_groups)
     ordinary = _windowed(rows.where(f"NOT {is_hot}"), keys, order, steps)
-    return ordinary.unionByName(sliced_running(rows.where(is_hot), keys, order, *steps))
+    # Slicing reads its input twice, so the hot rows are set apart first.
+    hot = materialize(rows.where(is_hot))
+    return ordinary.unionByName(sliced_running(hot, keys, order, *steps))
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Fingerprints of the largest groups. They only pick a route, so an estimate will do."""
-    slice_rows = _slice_rows(rows)
-    share = min(_ROWS_TO_SEE / slice_rows, 1.0)
+    limit = slice_rows(rows)
+    share = min(_ROWS_TO_SEE / limit, 1.0)
     seen = rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint").sample(share, seed=0)
-    hot = seen.groupBy("fingerprint").count().where(f"count > {slice_rows * share}")
+    hot = seen.groupBy("fingerprint").count().where(f"count > {limit * share}")
     return [group.fingerprint for group in hot.orderBy(F.desc("count")).take(_MOST_HOT_GROUPS)]
 
 
@@ -159,7 +166,7 @@ def sliced_running(
     ordered = rows.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
     # Range bounds come from a sample, so the slices are stored: every later read must see the same.
     rows = materialize(
-        derive(ordered, _slice=f"monotonically_increasing_id() DIV {_slice_rows(rows)}")
+        derive(ordered, _slice=f"monotonically_increasing_id() DIV {slice_rows(rows)}")
     )
     # Unlike plain columns, structs match in a join when they hold nulls.
     rows = derive(rows, _group=f"struct({', '.join(keys)})")
@@ -175,8 +182,13 @@ def sliced_running(
     return rows.drop(*unit)
 
 
+def _fits_broadcast(numbers: DataFrame) -> bool:
+    limit = int(numbers.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
+    return numbers.count() * len(numbers.columns) <= limit
+
+
 def _with_salt(log: DataFrame) -> DataFrame:
-    return derive(log, _salt=f"src_order DIV {_slice_rows(log)}")
+    return derive(log, _salt=f"src_order DIV {slice_rows(log)}")
 
 
 def _fingerprint(keys: Sequence[str]) -> str:
@@ -187,5 +199,6 @@ def _sort_column(item: str) -> Column:
     return F.desc(item.removesuffix(" DESC")) if item.endswith(" DESC") else F.asc(item)
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def slice_rows(rows: DataFrame) -> int:
+    """The most rows that the session lets a task handle as a unit."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))

@@ -13,7 +13,14 @@ from paceline.operators.frames import summarise
 from paceline.operators.graphs import connected_components
 from paceline.operators.outliers import speed_outliers
 from paceline.operators.partners import training_groups
-from paceline.operators.skew import ROWS_BEFORE, Total, filter_join, running, splittable_join
+from paceline.operators.skew import (
+    ROWS_BEFORE,
+    Total,
+    filter_join,
+    running,
+    splittable_join,
+    with_athlete_sums,
+)
 from paceline.sources.tables import ACTIVITIES
 from tests.support.compare import assert_same_table, expected
 from tests.support.plans import final_plan
@@ -67,6 +74,13 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, strained_spark):
         assert ("Broadcast" in final_plan(kept)) == is_broadcast
 
 
+def test_athlete_sums_are_broadcast_only_up_to_the_limit(spark, strained_spark):
+    for engine, is_broadcast in [(spark, True), (strained_spark, False)]:
+        summed = with_athlete_sums(log_of(engine, *[session()] * 9), rows="1")
+        assert values(summed, "rows") == [9] * 9
+        assert ("Exchange hashpartitioning" not in final_plan(summed)) == is_broadcast
+
+
 def test_long_chains_end_up_in_one_component(strained_spark):
     nodes = list(range(80))
     Random(0).shuffle(nodes)
