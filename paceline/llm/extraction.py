@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from paceline.llm.arrays import bounds, count_pairs, ranges, runs
-from paceline.llm.frames import look_up
+from paceline.llm.frames import as_lookup
 from paceline.llm.html_blocks import Block, read_blocks
 from paceline.llm.urls import host_of
 from paceline.llm.words import Words
@@ -73,7 +73,7 @@ def extract_main_text(
     parts = f"greatest(count(*) / {part_pages}, sum(octet_length(html)) / {part_bytes})"
     large_hosts = summarise(hosted, ["host"], n_parts=f"ceil({parts})").where("n_parts > 1")
     dealt = derive(
-        look_up(hosted, large_hosts, ["host"]),
+        hosted.join(as_lookup(large_hosts), "host", "left"),
         part="pmod(xxhash64(page_id, url, html), coalesce(n_parts, 1))",
     )
     parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate, groupby
 
@@ -19,7 +19,7 @@ from paceline.sources.scratch import materialize
 _ROW_BITS = 33
 _SEGMENT_COLUMNS = 1 << 15
 # A lookup row is taken to be this many times as large as a bare key.
-_KEYS_PER_ROW = 10
+_KEYS_PER_ROW = 20
 
 
 def carry(rows: DataFrame, *unnamed: Column, **named: Column) -> DataFrame:
@@ -39,12 +39,16 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.isnull("text"), F.col("text").cast("string"))
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table of short rows, which is counted at once and broadcast only if small."""
-    lookup = materialize(lookup)
+def most_broadcast_rows(rows: DataFrame) -> int:
+    """How many short rows the session allows to be broadcast."""
     most_keys = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
-    is_small = lookup.count() * _KEYS_PER_ROW < most_keys
-    return rows.join(F.broadcast(lookup) if is_small else lookup, list(on), "left")
+    return most_keys // _KEYS_PER_ROW
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and count a table of short rows, and have joins broadcast it only if it is small."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() < most_broadcast_rows(rows) else stored
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
@@ -97,7 +101,9 @@ def fold_matrix(
             yield segment(start, reduce(merge, (cells for _, cells in parts)))
 
     partial = rows.mapInArrow(fill_partition, schema)
-    dealt = partial.repartition("start").sortWithinPartitions("start", "task")
+    number = F.expr(f"int(start DIV {_SEGMENT_COLUMNS})")
+    n_tasks = min(width // _SEGMENT_COLUMNS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = partial.repartitionById(n_tasks, number).sortWithinPartitions("start", "task")
     result = np.zeros(shape, dtype)
     for start, cells in segments(dealt.mapInArrow(merge_segments, schema).toArrow().to_batches()):
         result[:, start : start + _SEGMENT_COLUMNS] = cells

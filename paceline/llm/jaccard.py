@@ -14,16 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from paceline.llm.frames import carry, restore, row_key
-from paceline.llm.shingles import shingle_profiles
+from paceline.llm.frames import as_lookup, carry, restore, row_key
+from paceline.llm.shingles import SKETCH_WORDS, shingle_profiles
 from paceline.operators.frames import derive, summarise
-from paceline.operators.graphs import connected_components
+from paceline.operators.graphs import links_to_lowest
 from paceline.operators.skew import splittable_join
 from paceline.sources.scratch import materialize
 
 # The groups that share a bundle are compared in blocks of about this many.
 BLOCK_GROUPS = 512
 
+_POSTING = "struct(cell, component, size, room, n_shared, ones, zeros)"
+
 
 def similarity_components(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -37,66 +39,81 @@ def similarity_components(docs: DataFrame, percent: int = 75, width: int = 5) ->
     one row, even if repeated. A null id is passed over when the lowest is chosen. No rows give no
     rows, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return _with_first_members(docs, percent, width).selectExpr(
+    profiles = _profiles(docs, percent, width)
+    linked = _with_first_members(profiles, percent).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id"
     )
+    return linked.union(profiles.where("size(prefix) = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """Exactly one row of each of the :func:`similarity_components`, with its columns unchanged.
 
-    That is the row with the lowest ``doc_id``, nulls last. Of rows equal in id and text, one stays.
+    That is the row with the lowest ``doc_id``, nulls last; if that row is repeated, one of them.
+    Rows without words link with nothing, so they all stay.
     """
-    keepers = _with_first_members(docs, percent, width).where("row_key = first.row_key")
-    kept = carry(docs, row_key=row_key()).join(keepers.select("row_key"), "row_key", "left_semi")
-    return restore(kept.dropDuplicates(["row_key"]))
+    members = _with_first_members(_profiles(docs, percent, width), percent)
+    rows = summarise(members, ["row_key"], n="count(*)", is_first="any(row_key = first.row_key)")
+    surplus = as_lookup(rows.where("n > 1 OR NOT is_first"))
+    judged = carry(docs, row_key=row_key()).join(surplus, "row_key", "left")
+    kept = judged.where("is_first IS NULL")
+    if not surplus.where("is_first").isEmpty():
+        kept = kept.union(judged.where("is_first").dropDuplicates(["row_key"]))
+    return restore(kept)
 
 
-def _with_first_members(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Every document with the ``first`` one of its component."""
+def _profiles(docs: DataFrame, percent: int, width: int) -> DataFrame:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
-    profiles = materialize(shingle_profiles(docs, width, percent))
-    linkable, alone = profiles.where("size(prefix) > 0"), profiles.where("size(prefix) = 0")
+    return materialize(shingle_profiles(docs, width, percent))
+
+
+def _with_first_members(profiles: DataFrame, percent: int) -> DataFrame:
+    """Every document that has a prefix, with the ``first`` one of its component."""
+    linkable = profiles.where("size(prefix) > 0")
     distinct = linkable.drop("doc_id", "row_key").dropDuplicates(["set_id"])
     sets = materialize(
         derive(distinct, group_id="xxhash64(n_shingles, prefix)", component="set_id")
     )
 
-    near = connected_components(_verified(_pivot_pairs(sets, percent), sets, "set_id", percent))
+    near = links_to_lowest(
+        _verified(_pivot_pairs(sets, percent), sets, ("group_id", "set_id"), percent)
+    )
     # A cell is the part of a group that lies in one component.
     cells = materialize(derive(_merged(sets, near), cell="xxhash64(group_id, component)"))
-    rest = connected_components(_verified(_open_pairs(cells, percent), cells, "cell", percent))
+    rest = links_to_lowest(_verified(_open_pairs(cells, percent), cells, ("cell", "cell"), percent))
 
     columns = ["doc_id", "row_key", "n_shingles"]
-    itself = "struct(doc_id IS NULL AS unnamed, doc_id, row_key)"
     members = _merged(_merged(linkable.selectExpr(*columns, "set_id AS component"), near), rest)
-    firsts = summarise(members, ["component"], first=f"min({itself})")
-    linked = splittable_join(members, firsts, ["component"]).drop("component")
-    return linked.unionByName(alone.selectExpr(*columns, f"{itself} AS first"))
+    firsts = summarise(members, ["component"], first="min(struct(doc_id IS NULL, doc_id, row_key))")
+    return splittable_join(members, firsts, ["component"])
 
 
 def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pair each set with its group's leader, and each leader with the pivots of its bundles."""
+    """Pair each group with its own leader, and with its bundles' pivots that pass the filters."""
     groups = summarise(
-        sets, ["group_id"], leader="min(set_id)", size="first(n_shingles)", prefix="first(prefix)"
+        sets,
+        ["group_id"],
+        members="count(*)",
+        leader="min(set_id)",
+        size="first(n_shingles)",
+        prefix="first(prefix)",
     )
-    leaders = summarise(sets, ["group_id"], leader="min(set_id)")
-    inside = splittable_join(sets, leaders, ["group_id"]).selectExpr("set_id AS a", "leader AS b")
-    postings = groups.selectExpr("leader", "size", "inline(prefix)")
+    postings = groups.selectExpr("group_id", "members", "leader", "size", "inline(prefix)")
     # The group with the fewest shingles of its own is the likeliest to be similar to all others.
     pivots = summarise(
-        postings, ["bundle"], pivot="max(struct(room / size AS share, leader, size, room))"
-    )
-    hopeful = splittable_join(postings, pivots, ["bundle"]).where(
-        _is_enough("least(room, pivot.room)", "size + pivot.size", percent)
+        sets.selectExpr("set_id", "n_shingles AS size", "inline(prefix)"),
+        ["bundle"],
+        pivot="min(struct(1 - room / size AS own_share, set_id AS leader, size, room))",
     )
-    across = hopeful.selectExpr("leader AS a", "pivot.leader AS b")
-    return inside.union(across).where("a <> b").distinct()
+    is_hopeful = _is_enough("least(room, pivot.room)", "size + pivot.size", percent)
+    others = f"explode(array(leader, IF({is_hopeful}, pivot.leader, leader))) AS b"
+    pairs = splittable_join(postings, pivots, ["bundle"]).selectExpr("group_id AS a", "*", others)
+    return pairs.where("members > 1 OR b <> leader").select("a", "b").distinct()
 
 
 def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs of cells in different components that pass the prefix, size and position filters."""
+    """Pairs of cells in different components that pass the prefix and all further filters."""
     collapsed = summarise(
         cells, ["cell", "component"], size="first(n_shingles)", prefix="first(prefix)"
     )
@@ -113,7 +130,8 @@ def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
         largest="max(struct(n, component)).component",
         n_blocks=f"sum(n) DIV {BLOCK_GROUPS} + 1",
     ).where("is_open")
-    postings = materialize(splittable_join(postings, contested, ["bundle"]))
+    postings = splittable_join(postings, contested, ["bundle"])
+    postings = materialize(postings.join(_cell_sketches(cells), "cell"))
 
     # Only postings outside a bundle's largest component probe it. Early ones probe everything; late
     # ones need only the early postings of the largest component, as other early ones find them.
@@ -121,23 +139,41 @@ def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
         "bundle",
         "early AS wide",
         "explode(sequence(0, n_blocks - 1)) AS block",
-        "struct(cell, component, size, room) AS x",
+        f"{_POSTING} AS x",
     )
     targets = postings.selectExpr(
         "bundle",
         "explode(IF(early AND component = largest, array(true, false), array(true))) AS wide",
         "pmod(cell, n_blocks) AS block",
-        "struct(cell, component, size, room) AS y",
+        f"{_POSTING} AS y",
     )
     met = probes.join(targets, ["bundle", "wide", "block"]).where("x.component <> y.component")
-    hopeful = met.where(_is_enough("least(x.room, y.room)", "x.size + y.size", percent))
+    # Copies of one text that were each edited too much to link pass all but the sketches' bound.
+    differences = " + ".join(
+        f"bit_count(x.ones[{at}] & y.zeros[{at}] | x.zeros[{at}] & y.ones[{at}])"
+        for at in range(SKETCH_WORDS)
+    )
+    most = f"least(x.room, y.room, (x.n_shared + y.n_shared - ({differences})) DIV 2)"
+    hopeful = met.where(_is_enough(most, "x.size + y.size", percent))
     pairs = hopeful.selectExpr("least(x.cell, y.cell) AS a", "greatest(x.cell, y.cell) AS b")
     return pairs.distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, key: str, percent: int) -> DataFrame:
+def _cell_sketches(cells: DataFrame) -> DataFrame:
+    """Each cell's number of shared shingles, and the sketch bits on which all its sets agree."""
+    words = [f"sketch[{at}]" for at in range(SKETCH_WORDS)]
+    return summarise(
+        cells,
+        ["cell"],
+        n_shared="max(prefix[0].room)",
+        ones=f"array({', '.join(f'bit_and({word})' for word in words)})",
+        zeros=f"array({', '.join(f'~bit_or({word})' for word in words)})",
+    )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, keys: tuple[str, str], percent: int) -> DataFrame:
     """Expand pairs ``(a, b)`` of keys to their sets, and link the components of similar ones."""
-    for end, name in (("a", "x"), ("b", "y")):
+    for key, end, name in zip(keys, "ab", "xy"):
         members = sets.selectExpr(
             f"{key} AS {end}", f"struct(component, n_shingles, shared) AS {name}"
         )
@@ -151,7 +187,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, key: str, percent: int) -> Data
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Move rows to the components that theirs were merged into."""
     moves = components.selectExpr("node AS component", "component AS merged")
-    joined = splittable_join(rows, moves, ["component"], "left")
+    joined = rows.join(moves, "component", "left")
     return derive(joined, component="coalesce(merged, component)").drop("merged")
 
 

@@ -38,6 +38,7 @@ from paceline.llm.words import Words, hashes, slices
 CHUNK_BYTES = 4 << 20
 # A bucket counts the shingles of this much text, about a million of them.
 BUCKET_BYTES = 8 << 20
+SKETCH_WORDS = 8
 
 # An entry is the low bits of a shingle's hash above a reference; its bucket supplies the high bits.
 # Low references are texts of the chunk, and those from _FIRST_TEAM on are teams of its texts.
@@ -57,6 +58,7 @@ _PROFILES = pa.schema(
     | {
         "shared": pa.map_(pa.int64(), pa.int64()),
         "prefix": pa.list_(pa.struct({"bundle": pa.int64(), "room": pa.int64()})),
+        "sketch": _LONGS,
     }
 )
 
@@ -67,7 +69,9 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     - ``n_shingles``, the size of its set, and ``set_id``, which equal sets have in common;
     - ``prefix``, the bundles in which a set that is ``percent`` similar must first meet it, each
       with its ``room``: the number of the document's shingles from that bundle on;
-    - ``shared``, the weight of each of its bundles, left empty if the prefix is.
+    - ``shared``, the weight of each of its bundles, left empty if the prefix is;
+    - ``sketch``, a bitmap in which each of those shingles flips one bit, so that two sketches
+      differ in no more bits than their sets differ in shared shingles.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), row_key().alias("row_key"), F.col("text").cast("string")
@@ -211,10 +215,22 @@ def _profile_chunk(answers: pa.Table, percent: int) -> pa.Table:
         **dict(zip(_DOCUMENT, docs.flatten())),
         shared=pa.MapArray.from_arrays(offsets, bundles[matters], weights[matters]),
         prefix=as_lists(prefix, n_prefix),
+        sketch=_sketches(text_of[matters], bundles[matters], weights[matters], len(docs)),
     )
     return pa.Table.from_batches([profiles])
 
 
+def _sketches(
+    text_of: np.ndarray, bundles: np.ndarray, weights: np.ndarray, n_texts: int
+) -> pa.ListArray:
+    # A shingle is known by its bundle and its number there.
+    bits = scramble(ranges(bundles >> 1, weights)) % (64 * SKETCH_WORDS)
+    places = np.repeat(text_of, weights) * SKETCH_WORDS + (bits >> 6).astype(int)
+    sketches = np.zeros(n_texts * SKETCH_WORDS, np.uint64)
+    np.bitwise_xor.at(sketches, places, 1 << (bits & 63))
+    return as_lists(sketches.view(np.int64), np.full(n_texts, SKETCH_WORDS))
+
+
 def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
     """A batch with the given columns, and nulls in the others."""
     given = pa.record_batch(columns)

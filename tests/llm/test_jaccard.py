@@ -58,14 +58,29 @@ def test_the_threshold_is_inclusive_and_chains_connect(spark):
     assert sorted(bag(found)) == [(0, 29, 0), (1, 21, 1), (2, 16, 1), (3, 12, 1)]
 
 
-def test_a_huge_family_needs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, verify = [], jaccard._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs that each sweep sends on to be verified."""
+    counts, verify = [], jaccard._verified
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_copies_that_just_miss_the_threshold_are_not_all_verified(spark, compared):
+    chance, base, texts = random.Random(0), words(prose("base", 200)), []
+    for copy in range(1200):
+        edits = chance.sample(range(200), 5)
+        texts.append(" ".join(f"e{copy}" if at in edits else word for at, word in enumerate(base)))
+    assert bag(jaccard.similarity_components(documents(spark, texts))) == all_pairs(texts)
+    assert sum(compared) < 10 * 1200
+
+
+def test_a_huge_family_needs_about_one_comparison_per_member(spark, compared):
     base, passage = words(prose("base", 150)), prose("passage", 60)
     family = [" ".join([*base[: at % 150], f"e{at}", *base[at % 150 + 1 :]]) for at in range(3000)]
     quoting = [f"{passage} {prose(at, 40)}" for at in range(3000)]
