@@ -4,6 +4,9 @@ Most lines of a corpus occur once. A first pass records every line in a filter o
 and a filter of hashes seen twice. Only lines that the second filter suspects are shuffled, to be
 counted exactly and to have their first occurrence chosen. The filters never miss a repeat, so their
 size decides how much is shuffled and never what is removed.
+
+If few enough lines are confirmed they are broadcast, and the texts are rewritten where they lie.
+Otherwise the texts are joined to the numbers of the lines that they lose.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.arrays import runs, scramble
-from paceline.llm.frames import carry, fold_matrix, restore, row_key
-from paceline.llm.words import hashes, slices, text_slices
+from paceline.llm.frames import carry, fold_matrix, most_broadcast_rows, restore, row_key
+from paceline.llm.words import hashes, measured, slices, text_slices
 from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import splittable_join
 from paceline.sources.scratch import materialize
@@ -62,9 +65,16 @@ def drop_repeated_lines(
     texts = keyed.selectExpr("bigint(carried.doc_id) AS doc_id", "row_key", "text")
     seen_twice = twice_seen_filter(texts, min_chars, most_filter_bytes)
     suspects = materialize(suspected_repeats(texts, seen_twice, min_chars))
-    drops = materialize(_confirmed_drops(suspects, min_documents, keep_first))
-    # Hashing the short lists of line numbers spares the texts a sort.
-    joined = keyed.join(drops.hint("shuffle_hash"), "row_key", "left")
+    first_holder = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
+    counted = summarise(suspects, ["digest"], n_documents="count(*)", first_holder=first_holder)
+    confirmed = counted.where(f"n_documents >= {min_documents}").selectExpr(
+        "digest", f"IF({keep_first}, first_holder, NULL) AS spared"
+    )
+    few = confirmed.limit(most_broadcast_rows(docs)).toArrow()
+    if len(few) < most_broadcast_rows(docs):
+        joined = _drops_in_place(keyed, dict(zip(*few.to_pydict().values())), min_chars)
+    else:
+        joined = _drops_by_join(keyed, suspects, confirmed)
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
     rewritten = derive(
         derive(joined, lines=r"split(coalesce(text, ''), '\n')"),
@@ -108,10 +118,10 @@ def suspected_repeats(docs: DataFrame, seen_twice: np.ndarray, min_chars: int) -
     def suspects_in(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, text_of, numbers = _keys(batch["text"], min_chars)
         suspected = _is_set(shared.value, _probes(keys, len(shared.value))).all(axis=0)
-        keys = keys.filter(suspected).cast(pa.large_binary()).to_pylist()
+        digests = _digests(keys.filter(suspected))
         found: dict[tuple[int, bytes], list[int]] = {}
-        for text, key, number in zip(text_of[suspected], keys, numbers[suspected].tolist()):
-            found.setdefault((text, hashlib.sha256(key).digest()), []).append(number)
+        for text, digest, number in zip(text_of[suspected], digests, numbers[suspected].tolist()):
+            found.setdefault((text, digest), []).append(number)
         holders = batch.drop_columns("text").take(pa.array([text for text, _ in found], pa.int64()))
         return pa.record_batch(
             {
@@ -129,21 +139,40 @@ def suspected_repeats(docs: DataFrame, seen_twice: np.ndarray, min_chars: int) -
     return docs.mapInArrow(find, "doc_id bigint, row_key bigint, digest binary, numbers array<int>")
 
 
-def _confirmed_drops(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
-    """The numbers of the lines that each document loses."""
-    counted = summarise(
-        suspects,
-        ["digest"],
-        n_documents="count(*)",
-        first_holder="min(struct(doc_id IS NULL, doc_id, row_key)).row_key",
-    )
-    repeats = splittable_join(
-        suspects, counted.where(f"n_documents >= {min_documents}"), ["digest"]
+def _drops_in_place(
+    keyed: DataFrame, confirmed: dict[bytes, int | None], min_chars: int
+) -> DataFrame:
+    """Add the numbers of each text's ``dropped`` lines, given whom each repeat is spared for."""
+    shared = keyed.sparkSession.sparkContext.broadcast(confirmed)
+
+    def dropped(texts: pa.Array, row_keys: pa.Array) -> dict[str, pa.Array]:
+        keys, text_of, numbers = _keys(texts, min_chars)
+        holders, drops, spared = row_keys.to_pylist(), [[] for _ in texts], set()
+        for digest, text, number in zip(_digests(keys), text_of.tolist(), numbers.tolist()):
+            if shared.value.get(digest) == holders[text] and (text, digest) not in spared:
+                spared.add((text, digest))
+            elif digest in shared.value:
+                drops[text].append(number)
+        return {"dropped": pa.array([own or None for own in drops], pa.list_(pa.int32()))}
+
+    return keyed.select(
+        "*", measured(F.col("text"), dropped, "dropped array<int>", F.col("row_key"))
     )
+
+
+def _drops_by_join(keyed: DataFrame, suspects: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """:func:`_drops_in_place` for any number of repeats."""
+    repeats = splittable_join(suspects, confirmed, ["digest"])
     lines = repeats.selectExpr("*", "posexplode(numbers) AS (occurrence, number)")
-    if keep_first:
-        lines = lines.where("occurrence > 0 OR row_key <> first_holder")
-    return summarise(lines, ["row_key"], dropped="collect_set(number)")
+    lost = lines.where("occurrence > 0 OR row_key IS DISTINCT FROM spared")
+    drops = materialize(summarise(lost, ["row_key"], dropped="collect_set(number)"))
+    # Hashing the short lists of line numbers spares the texts a sort.
+    return keyed.join(drops.hint("shuffle_hash"), "row_key", "left")
+
+
+def _digests(keys: pa.Array) -> list[bytes]:
+    raw = keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [hashlib.sha256(key).digest() for key in raw]
 
 
 def _keys(texts: pa.Array, min_chars: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:

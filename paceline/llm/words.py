@@ -73,16 +73,19 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def measured(
-    text: Column, measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], fields: str
+    text: Column,
+    measure: Callable[..., Mapping[str, np.ndarray | pa.Array]],
+    fields: str,
+    *further: Column,
 ) -> Column:
     """Columns computed from each text by a vectorised function, for use in ``select``.
 
-    They come out of a generator, because Spark would run a plain function again for every filter
-    on its result.
+    The function gets a bounded stretch of the texts, and of any ``further`` columns. Its results
+    come out of a generator, because Spark would rerun a plain function for every filter on them.
     """
 
-    def measure_batch(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(measure(texts[part])) for part in slices(texts))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def measure_batch(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        parts = (measure(*(column[part] for column in (texts, *others))) for part in slices(texts))
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
-    return F.inline(F.array(F.arrow_udf(measure_batch, fields)(text.cast("string"))))
+    return F.inline(F.array(F.arrow_udf(measure_batch, fields)(text.cast("string"), *further)))

@@ -35,17 +35,17 @@ def plain_dedup(texts, min_documents: int, keep_first: bool, min_chars: int) ->
     "min_documents, keep_first, min_chars, filter_bytes",
     [(2, True, 1, 1 << 20), (3, False, 1, 1 << 20), (2, False, 8, 1 << 20), (2, True, 1, 1)],
 )
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_results_equal_a_plain_count_even_with_a_saturated_filter(
-    strained_spark, min_documents, keep_first, min_chars, filter_bytes
+    request, session, min_documents, keep_first, min_chars, filter_bytes
 ):
     chance = random.Random(4)
     pool = ["", " ", "Menu", " menu\r", "\tMENU ", "É", "é", *(f"line {at}" for at in range(150))]
     texts = [
         *ODD_TEXTS, "own\nown\nown", *("\n".join(chance.choices(pool, k=6)) for _ in range(40))
     ]
-    cleaned = lines.drop_repeated_lines(
-        documents(strained_spark, texts), min_documents, keep_first, min_chars, filter_bytes
-    )
+    docs = documents(request.getfixturevalue(session), texts)
+    cleaned = lines.drop_repeated_lines(docs, min_documents, keep_first, min_chars, filter_bytes)
     assert bag(cleaned) == plain_dedup(texts, min_documents, keep_first, min_chars)
 
 
@@ -59,7 +59,9 @@ def test_few_lines_that_occur_once_are_suspected(spark):
     assert suspects.count() < 200 + 0.02 * 20_000
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark):
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_repeated_rows_null_ids_and_clashing_columns(request, session):
+    spark = request.getfixturevalue(session)
     texts = ["ad\nnull id", "ad\ntwice", "ad\ntwice", "first\nad\nad", "ad\nsame id"]
     docs = with_clashes(documents(spark, texts, [None, 5, 5, 2, 5]), "lines", "dropped", "n_lines")
     cleaned = lines.drop_repeated_lines(docs, min_documents=5)
