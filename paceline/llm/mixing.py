@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.sql import first_match, literal, literals
-from paceline.llm.frames import carry, look_up, numbered, restore, row_key
+from paceline.llm.frames import as_lookup, carry, numbered, restore, row_key
 from paceline.llm.words import measured
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import Total, sliced_running
+from paceline.operators.skew import Total
 from paceline.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# A histogram of this many bins finds where a source's sample ends; only that bin is then sorted.
+_RANK_BINS = 1 << 14
+_WORDS_BEFORE = Total("sum", "size")
+
 
 def plan_mix(
     docs: DataFrame,
@@ -67,18 +71,20 @@ def plan_mix(
         draw=F.xxhash64(row_key(), F.lit(seed)),
     )
     sized = derive(sized, appeal=f"pow(greatest(size, 1), {literal(float(length_preference))})")
-    units = materialize(
-        summarise(sized, ["origin", "draw"], appeal="min(appeal)", size="sum(size)")
-    )
+    units = materialize(sized.drop("carried"))
     sources = summarise(
         units, ["origin"], source_size="sum(size)", appeal_sum="sum(bigint(ceil(appeal * size)))"
     )
     sources = _with_targets(_with_weights(sources, weights), budget, max_copies)
     sources = derive(sources, certain="bigint(coalesce(try_divide(target, source_size), 0))")
-    sources = derive(sources, remainder="target - certain * source_size")
-    last_drawn = _last_drawn(_with_rank(look_up(units, sources, ["origin"])))
-    ranked = _with_rank(look_up(sized, sources.join(last_drawn, "origin", "left"), ["origin"]))
-    copied = derive(ranked, copies="IF(size = 0, 0, certain + IF(rank <= last_drawn, 1, 0))")
+    sources = as_lookup(derive(sources, remainder="target - certain * source_size"))
+    ranked = _with_rank(units.join(sources, "origin")).where("size > 0 AND rank IS NOT NULL")
+    edges = as_lookup(_edge_bins(ranked))
+    ends = as_lookup(_last_drawn(ranked.join(edges, "origin").where("bin = edge")))
+    placed = _with_rank(sized.join(sources, "origin")).join(edges, "origin", "left")
+    is_drawn = f"bin < coalesce(edge, {_RANK_BINS + 1}) OR rank <= last_drawn"
+    copies = f"IF(size = 0, 0, certain + IF({is_drawn}, 1, 0))"
+    copied = derive(placed.join(ends, "origin", "left"), copies=copies)
     return restore(copied, "size", "source_size", "target", "copies")
 
 
@@ -125,21 +131,26 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
-    """Add the Pareto ``rank``; the lowest are drawn first, starting with those that are certain."""
+    """Add the Pareto ``rank`` and its ``bin``. The lowest are drawn; certain documents have 0."""
     chances = derive(
         rows,
         uniform="(shiftrightunsigned(draw, 12) + 0.5D) / pow(2, 52)",
         inclusion="least(1, coalesce(try_divide(remainder * appeal, appeal_sum), 0))",
     )
     odds_ratio = "uniform / (1 - uniform) * (1 - inclusion) / inclusion"
-    return derive(chances, rank=f"IF(inclusion > 0, struct({odds_ratio} AS odds, draw), NULL)")
+    ranked = derive(chances, rank=f"IF(inclusion > 0, struct({odds_ratio} AS odds, draw), NULL)")
+    return derive(ranked, bin=f"floor({_RANK_BINS} - {_RANK_BINS} / (1 + rank.odds))")
 
 
-def _last_drawn(units: DataFrame) -> DataFrame:
-    """The rank at which each source's sample ends."""
-    drawable = units.where("size > 0 AND rank IS NOT NULL")
-    candidates = drawable.select("origin", "rank", "size", "remainder")
-    totalled = sliced_running(candidates, ["origin"], ["rank"], {"before": Total("sum", "size")})
-    return summarise(
-        totalled.where("before + size / 2 < remainder"), ["origin"], last_drawn="max(rank)"
-    )
+def _edge_bins(ranked: DataFrame) -> DataFrame:
+    """Each source's first bin that is not drawn whole, and the ``room`` that is left for it."""
+    bins = summarise(ranked, ["origin", "remainder", "bin"], size="sum(size)")
+    placed = derive(bins, room=f"remainder - {_WORDS_BEFORE.over(['origin'], ['bin'])}")
+    return placed.where("room >= 0 AND room < size").selectExpr("origin", "bin AS edge", "room")
+
+
+def _last_drawn(on_edge: DataFrame) -> DataFrame:
+    """The rank at which each source's sample comes nearest to its target."""
+    tied = summarise(on_edge, ["origin", "room", "rank"], size="sum(size)")
+    placed = derive(tied, before=_WORDS_BEFORE.over(["origin"], ["rank"]))
+    return summarise(placed.where("before + size / 2 < room"), ["origin"], last_drawn="max(rank)")
