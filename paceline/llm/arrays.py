@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 
@@ -39,10 +42,13 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indexes, in order, and how often each pair occurs."""
-    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = first.astype(np.int64)
+    pairs <<= 32
+    pairs |= second
+    pairs.sort()
     starts, counts = runs(pairs)
     pairs = pairs[starts]
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    return pairs >> 32, np.bitwise_and(pairs, 0xFFFFFFFF, out=pairs), counts
 
 
 def bounds(lengths: np.ndarray) -> np.ndarray:
@@ -64,3 +70,10 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def flat(lists: pa.ChunkedArray) -> np.ndarray:
     """The values of all lists in an Arrow column; a null list has none."""
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give back what Arrow freed in the block. It would keep that, and NumPy cannot reuse it."""
+    yield
+    pa.default_memory_pool().release_unused()

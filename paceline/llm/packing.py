@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.sql import literals
-from paceline.llm.arrays import bounds, count_pairs, ranges
+from paceline.llm.arrays import bounds, count_pairs, ranges, returning_memory
 from paceline.llm.frames import row_key
 from paceline.llm.tokens import encode, load_tokenizer, stretches
 from paceline.llm.words import ROW_BYTES, Words
@@ -87,21 +87,9 @@ def pack_documents(
         "doc_id", "row_id", "text", "first + pmod(xxhash64(row_id), `end` - first) AS shard"
     )
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
-        texts = shard["text"].combine_chunks().dictionary_encode()
-        words = stretches(texts.dictionary)
-        ids, lengths = encode(texts.dictionary, words, **shared.value)
-        ids, lengths = np.insert(ids, bounds(lengths)[1:], end_id), lengths + 1
-        text_of = texts.indices.to_numpy()
-        order = list(_fill_order(Bm25Index(words, query_terms), text_of, lengths, window))
-        edges = bounds(lengths)
-        stream = np.concatenate([ids[edges[text] : edges[text + 1]] for text in text_of[order]])
-        packed = shard.drop_columns("text").take(order)
-        return _pieces(packed, stream, lengths[text_of[order]], window)
-
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return dealt.groupBy("shard").applyInArrow(
+        lambda shard: _pack_shard(shard, shared.value, window, end_id, query_terms), _PIECES
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -125,13 +113,15 @@ class Bm25Index:
         # A term of one text leads to no neighbour.
         n_holders[(n_holders == 1) | (pc.binary_length(terms.dictionary).to_numpy() == 0)] = 0
         useful = n_holders[term] > 0
-        term, text, uses = term[useful], text[useful], uses[useful]
+        term, text, uses = (column[useful].astype(np.int32) for column in (term, text, uses))
         rarity = np.log1p((n_texts - n_holders + 0.5) / (n_holders + 0.5))
         damping = _K1 * (1 - _B + _B * words.counts / max(words.counts.mean(), 1))
-        self._weights = rarity[term] * uses * (_K1 + 1) / (uses + damping[text])
+        self._weights = ((_K1 + 1) * rarity)[term]
+        self._weights *= uses
+        self._weights /= damping[text] + uses
         self._terms, self._texts, self._query_terms = term, text, query_terms
         self._n_holders, self._term_starts = n_holders, bounds(n_holders)
-        self._by_text = np.sort(text << 32 | np.arange(len(text))).astype(np.uint32)
+        self._by_text = np.argsort(text.astype(np.min_scalar_type(n_texts)), kind="stable")
         self._text_edges = bounds(np.bincount(text, minlength=n_texts))
 
     def search(self, seed: int, available: np.ndarray) -> list[int]:
@@ -147,6 +137,24 @@ class Bm25Index:
         return found[np.argsort(-scores, kind="stable")].tolist()
 
 
+def _pack_shard(
+    shard: pa.Table, tokenizer: dict, window: int, end_id: int, query_terms: int
+) -> pa.Table:
+    by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("row_id", "ascending")])
+    with returning_memory():
+        texts = shard["text"].take(by_id).combine_chunks().dictionary_encode()
+    with returning_memory():
+        words, text_of = stretches(texts.dictionary), texts.indices.to_numpy()
+    with returning_memory():
+        ids, lengths = encode(texts.dictionary, words, **tokenizer)
+    with returning_memory():
+        order = list(_fill_order(Bm25Index(words, query_terms), text_of, lengths + 1, window))
+    own_ids, end = np.split(ids, bounds(lengths)[1:-1]), np.array([end_id], np.uint32)
+    stream = np.concatenate([part for text in text_of[order] for part in (own_ids[text], end)])
+    packed = shard.drop_columns("text").take(by_id.take(order))
+    return _pieces(packed, stream, lengths[text_of[order]] + 1, window)
+
+
 def _fill_order(
     index: Bm25Index, text_of: np.ndarray, lengths: np.ndarray, window: int
 ) -> Iterator[int]:

@@ -36,8 +36,8 @@ from paceline.llm.frames import row_key
 from paceline.llm.words import Words, hashes, slices
 
 CHUNK_BYTES = 4 << 20
-# A bucket counts the shingles of this much text, about a million of them.
-BUCKET_BYTES = 8 << 20
+# A bucket counts the shingles of this much text, some 600,000 of them.
+BUCKET_BYTES = 4 << 20
 SKETCH_WORDS = 8
 
 # An entry is the low bits of a shingle's hash above a reference; its bucket supplies the high bits.

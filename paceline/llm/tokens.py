@@ -90,8 +90,8 @@ def encode(
     # Merging takes quadratic time in tiktoken, so overlong words go the other way.
     is_plain &= pc.binary_length(words.vocabulary).to_numpy() <= 256
     plain = words.vocabulary.filter(is_plain)
-    joined = "".join(plain.to_numpy(zero_copy_only=False))
-    ids = np.array(merger.encode_ordinary(joined), np.uint32)
+    joined = pc.binary_join(as_lists(plain.cast(pa.string()), [len(plain)]), "")[0].as_py()
+    ids = merger.encode_to_numpy(joined, disallowed_special=())
     edges = np.searchsorted(bounds(token_bytes[ids]), bounds(pc.binary_length(plain).to_numpy()))
     others = _encode_each(words.vocabulary.filter(~is_plain), tokenizer)
     place = np.argsort(np.argsort(~is_plain, kind="stable"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import bounds, runs
+from paceline.llm.arrays import bounds, returning_memory, runs
 
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that empty texts cannot pile up without limit.
@@ -63,7 +63,8 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into stretches of whole texts, each of ``most_bytes`` plus one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
     for start, length in zip(*runs(bounds(sizes)[:-1] // most_bytes)):
-        yield slice(int(start), int(start + length))
+        with returning_memory():
+            yield slice(int(start), int(start + length))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
