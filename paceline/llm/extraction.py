@@ -3,7 +3,8 @@
 A site repeats its template on every page and its articles on few. The token streams of a host's
 pages are concatenated and their suffixes sorted, which puts equal substrings side by side. Long
 substrings that occur in several distinct pages cover the boilerplate, whatever the markup calls it;
-covered blocks are removed and the unique runs stay.
+covered blocks are removed and the unique runs stay. A large host is sorted in parts, whose counts
+are summed before any block is rated.
 
 Repetition cannot see what is unique but unwanted, such as a reader's comment or the menu of a host
 with one page. So what is left is then checked against the markup.
@@ -20,15 +21,18 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from paceline.llm.arrays import bounds, count_pairs, ranges, runs
+from paceline.llm.arrays import as_lists, bounds, count_pairs, flat, ranges, runs, window_hashes
 from paceline.llm.frames import as_lookup
 from paceline.llm.html_blocks import Block, read_blocks
 from paceline.llm.urls import host_of
-from paceline.llm.words import Words
+from paceline.llm.words import Words, hashes
 from paceline.operators.frames import derive, summarise
+from paceline.sources.scratch import materialize
 
 # How widely a block's text recurs on its host.
 UNIQUE, REPEATED, SITE_WIDE = 0, 1, 2
@@ -39,6 +43,9 @@ _COVERED_SHARE = 0.7
 _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.6, 4
 # How much a character counts, by how widely it recurs, when the body of a page is looked for.
 _BODY_WEIGHTS = (1, 0.25, 0.001)
+# Every page counts as having a run with this hash, so its count is the host's number of pages.
+_ANY_PAGE = 0
+_COUNTS = "host string, part bigint, bucket bigint, runs array<bigint>, n_pages array<int>"
 
 
 def extract_main_text(
@@ -58,8 +65,8 @@ def extract_main_text(
     Args:
         pages: rows with ``page_id``, ``url`` and ``html``. They are read twice.
         min_run: the fewest tokens of a repeated substring.
-        part_pages: a host with more pages is dealt at random into parts of about this many, each
-            with its own suffix array. A template repeats in every part.
+        part_pages: a host with more pages is dealt into parts of about this many, each with its
+            own suffix array. That bounds memory; repeats are still counted over the whole host.
         part_bytes: the same for a host with more HTML than this.
     """
     if min(min_run, part_pages, part_bytes) < 1:
@@ -70,17 +77,23 @@ def extract_main_text(
         f"{host_of('url')} AS host",
         "make_valid_utf8(string(html)) AS html",
     )
-    parts = f"greatest(count(*) / {part_pages}, sum(octet_length(html)) / {part_bytes})"
-    large_hosts = summarise(hosted, ["host"], n_parts=f"ceil({parts})").where("n_parts > 1")
-    dealt = derive(
-        hosted.join(as_lookup(large_hosts), "host", "left"),
-        part="pmod(xxhash64(page_id, url, html), coalesce(n_parts, 1))",
+    by_size = f"sum(octet_length(html)) / {part_bytes}"
+    large_hosts = summarise(
+        hosted,
+        ["host"],
+        n_parts=f"ceil(greatest(count(*) / {part_pages}, {by_size}))",
+        n_buckets=f"greatest(ceil({by_size}), 1)",
+    ).where("n_parts > 1")
+    parsed = hosted.mapInArrow(
+        _parse,
+        "page_id bigint, url string, host string, blocks binary, content bigint, layout bigint",
     )
-    parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(
-        _parse, "page_id bigint, url string, host string, part bigint, blocks binary"
-    )
-    extracted = parsed.groupBy("host", "part").applyInArrow(
-        lambda part: _extract_part(part, min_run),
+    stored = materialize(derive(parsed, row="monotonically_increasing_id()"))
+    parts = _deal(stored, as_lookup(large_hosts)).groupBy("host", "part")
+    partial = parts.applyInArrow(lambda part: _count_part(part, min_run), _COUNTS)
+    totals = partial.groupBy("host", "bucket").applyInArrow(_sum_counts, _COUNTS)
+    extracted = parts.cogroup(totals.groupBy("host", "part")).applyInArrow(
+        lambda part, counts: _extract_part(part, counts, min_run),
         "page_id bigint, url string, text string, n_boilerplate bigint",
     )
     return extracted.selectExpr(
@@ -106,37 +119,71 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, intervals
 
 
+class _Stream:
+    """The tokens of some pages, end to end. A run is ``min_run`` successive tokens of one page."""
+
+    def __init__(self, pages: Sequence[Sequence[Block]], min_run: int) -> None:
+        blocks, n_blocks = list(chain(*pages)), [len(page) for page in pages]
+        # A block's tokens are its tag and then its words. The tag is repeated before a short
+        # block, so that a whole block is always long enough to count as a repeat.
+        words = Words.of(pa.array([block.text for block in blocks], pa.string()))
+        tags = pa.array([block.tag for block in blocks], pa.string()).dictionary_encode()
+        lengths = np.maximum(words.counts + 1, min_run)
+        self._tokens = np.repeat(len(words.vocabulary) + tags.indices.to_numpy(), lengths)
+        self._word_places = ranges(bounds(lengths)[1:] - words.counts, words.counts)
+        self._tokens[self._word_places] = words.codes
+        self._words, self._tags, self._min_run = words, tags.dictionary, min_run
+        self._block_edges = bounds(n_blocks)
+        page_edges = bounds(lengths)[self._block_edges]
+        self.page_of = np.repeat(np.arange(len(pages)), np.diff(page_edges))
+        self._starts_run = np.arange(len(self._tokens)) + min_run <= page_edges[1:][self.page_of]
+
+    def intervals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of all runs in suffix order, and for each a number that equal runs share."""
+        order, intervals = suffix_array(self._tokens, self._min_run)
+        within_page = self._starts_run[order]
+        return order[within_page], _interval_numbers(intervals[within_page])
+
+    def starts(self) -> np.ndarray:
+        """The starts of all runs in reading order."""
+        return np.flatnonzero(self._starts_run)
+
+    def run_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each of these runs that is the same in every part."""
+        per_code = np.concatenate([hashes(self._words.vocabulary), ~hashes(self._tags)])
+        return window_hashes(per_code[self._tokens], self._min_run)[starts].view(np.int64)
+
+    def levels(self, starts: np.ndarray, n_pages: np.ndarray, host_pages: int) -> list[list[int]]:
+        """How widely each block of each page recurs, given how many pages have each run."""
+        words, levels = self._words, np.zeros(len(self._words.counts), int)
+        for least_pages in (2, max(_SITE_WIDE_PAGES, math.ceil(_SITE_WIDE_SHARE * host_pages))):
+            covered, repeats = np.zeros(len(self._tokens), bool), starts[n_pages >= least_pages]
+            for shift in range(self._min_run):
+                covered[repeats + shift] = True
+            block_of = words.text_of[covered[self._word_places]]
+            levels += np.bincount(block_of, minlength=len(levels)) >= _COVERED_SHARE * words.counts
+        return [page.tolist() for page in np.split(levels, self._block_edges[1:-1])]
+
+
 def recurrence(pages: Sequence[Sequence[Block]], min_run: int) -> list[list[int]]:
     """For each block of each of a host's pages: :data:`UNIQUE`, ``REPEATED`` or ``SITE_WIDE``."""
-    blocks, n_blocks = list(chain(*pages)), [len(page) for page in pages]
-    contents = [tuple(block.text for block in page) for page in pages]
-    identities = {content: number for number, content in enumerate(contents)}
-    page_ids = [identities[content] for content in contents]
-
-    # A block's tokens are its tag and then its words. The tag is repeated before a short block, so
-    # that a whole block is always long enough to count as a repeat.
-    words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-    tags = pa.array([block.tag for block in blocks], pa.string()).dictionary_encode().indices
-    lengths = np.maximum(words.counts + 1, min_run)
-    tokens = np.repeat(len(words.vocabulary) + tags.to_numpy(), lengths)
-    word_places = ranges(bounds(lengths)[1:] - words.counts, words.counts)
-    tokens[word_places] = words.codes
-
-    order, intervals = suffix_array(tokens, min_run)
-    page_of = np.repeat(np.repeat(page_ids, n_blocks), lengths)
-    page_ends = np.repeat(np.repeat(bounds(lengths)[bounds(n_blocks)[1:]], n_blocks), lengths)
-    within_page = order + min_run <= page_ends[order]
-    starts, intervals = order[within_page], intervals[within_page]
-    n_pages = np.bincount(count_pairs(intervals, page_of[starts])[0])[intervals]
-
-    levels = np.zeros(len(blocks), int)
-    for least_pages in (2, max(_SITE_WIDE_PAGES, math.ceil(_SITE_WIDE_SHARE * len(identities)))):
-        covered, repeats = np.zeros(len(tokens), bool), starts[n_pages >= least_pages]
-        for shift in range(min_run):
-            covered[repeats + shift] = True
-        n_covered = np.bincount(words.text_of[covered[word_places]], minlength=len(blocks))
-        levels += n_covered >= _COVERED_SHARE * words.counts
-    return [page.tolist() for page in np.split(levels, bounds(n_blocks)[1:-1])]
+    contents, page_ids = np.unique([_digest(page, "text") for page in pages], return_inverse=True)
+    stream = _Stream(pages, min_run)
+    starts, intervals = stream.intervals()
+    n_pages = np.bincount(count_pairs(intervals, page_ids[stream.page_of[starts]])[0])
+    return stream.levels(starts, n_pages[intervals], len(contents))
+
+
+def _recurrence_in_part(
+    pages: Sequence[Sequence[Block]], counts: pa.Table, min_run: int
+) -> list[list[int]]:
+    """:func:`recurrence` for some pages of a host, given the host's counts of their repeats."""
+    stream = _Stream(pages, min_run)
+    starts = stream.starts()
+    wanted = np.append(stream.run_hashes(starts), _ANY_PAGE)
+    found = pc.index_in(wanted, pa.array(flat(counts["runs"]), pa.int64()))
+    n_pages = np.append(flat(counts["n_pages"]), 1)[found.fill_null(-1).to_numpy()]
+    return stream.levels(starts, n_pages[:-1], n_pages[-1])
 
 
 def _interval_numbers(ordered: np.ndarray) -> np.ndarray:
@@ -144,22 +191,107 @@ def _interval_numbers(ordered: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(starts)), lengths)
 
 
+def _digest(page: Sequence[Block], *fields: str) -> int:
+    """A signed 64-bit hash of these fields of all blocks. No text or tag holds a line break."""
+    values = "\n".join(getattr(block, field) for block in page for field in fields)
+    return xxhash.xxh3_64_intdigest(values) - (1 << 63)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the HTML by its blocks. Spark's default codec hardly shrinks prose, so zstd does."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        pages = (read_blocks(html.as_py()) for html in batch["html"])
-        packed = [compress(json.dumps(page, ensure_ascii=False).encode()) for page in pages]
-        yield batch.drop_columns("html").append_column("blocks", pa.array(packed, pa.binary()))
+        packed, contents, layouts = [], [], []
+        for html in batch["html"]:
+            page = read_blocks(html.as_py())
+            packed.append(compress(json.dumps(page, ensure_ascii=False).encode()))
+            contents.append(_digest(page, "text"))
+            layouts.append(_digest(page, "tag", "text"))
+        yield (
+            batch.drop_columns("html")
+            .append_column("blocks", pa.array(packed, pa.binary()))
+            .append_column("content", pa.array(contents, pa.int64()))
+            .append_column("layout", pa.array(layouts, pa.int64()))
+        )
+
+
+def _unpack(part: pa.Table) -> list[list[Block]]:
+    unpacked = map(zstandard.ZstdDecompressor().decompress, part["blocks"].to_pylist())
+    return [list(map(Block._make, json.loads(page))) for page in unpacked]
 
 
-def _extract_part(part: pa.Table, min_run: int) -> pa.Table:
-    unpacked = map(zstandard.ZstdDecompressor().decompress, part["blocks"].to_pylist())
-    pages = [list(map(Block._make, json.loads(page))) for page in unpacked]
-    if part["host"][0].as_py():
-        levels = recurrence(pages, min_run)
-    else:
+def _deal(parsed: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    """Give each page its ``part``, and say whether it is ``counted`` there.
+
+    Pages with the same text meet in one part, so that the parts' counts add up. Further copies of
+    the very same tokens add nothing to a count, and are spread over all parts.
+    """
+    keyed = derive(parsed, layout="xxhash64(host, layout)")
+    copied = summarise(keyed, ["layout"], first_row="min(row)", n="count(*)").where("n > 1")
+    joined = keyed.join(as_lookup(copied), "layout", "left").join(large_hosts, "host", "left")
+    return derive(joined, counted="row = coalesce(first_row, row)").selectExpr(
+        "page_id",
+        "url",
+        "host",
+        "pmod(IF(counted, content, xxhash64(row)), coalesce(n_parts, 1)) AS part",
+        "IF(host != '', n_buckets, NULL) AS n_buckets",
+        "counted",
+        "content",
+        "blocks",
+    )
+
+
+def _count_part(part: pa.Table, min_run: int) -> pa.Table:
+    """How many distinct pages of a part have each run. A host in one part has nothing to sum."""
+    n_buckets = part["n_buckets"][0].as_py()
+    counted = part.filter(part["counted"]) if n_buckets else part[:0]
+    contents, page_ids = np.unique(counted["content"].to_numpy(), return_inverse=True)
+    stream = _Stream(_unpack(counted), min_run)
+    starts, intervals = stream.intervals()
+    found = stream.run_hashes(starts[runs(intervals)[0]])
+    n_pages = np.bincount(count_pairs(intervals, page_ids[stream.page_of[starts]])[0])
+    if n_buckets:
+        # Copies that are counted elsewhere still have to ask for the counts of their runs.
+        copies = _Stream(_unpack(part.filter(pc.invert(part["counted"]))), min_run)
+        asked = pc.unique(copies.run_hashes(copies.starts())).to_numpy()
+        found = np.concatenate([found, asked, [_ANY_PAGE]])
+        n_pages = np.concatenate([n_pages, np.zeros_like(asked), [len(contents)]])
+    keys = part.select(["host", "part"])
+    return _count_rows(keys, found, n_pages, bucket=found % (n_buckets or 1))
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    """Tell each part the host's count for those of its runs that several pages have."""
+    found = flat(bucket["runs"])
+    codes = pa.array(found).dictionary_encode().indices.to_numpy()
+    n_pages = np.bincount(codes, flat(bucket["n_pages"]))[codes]
+    parts = np.repeat(bucket["part"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
+    keys, repeated = bucket.select(["host", "bucket"]), n_pages > 1
+    return _count_rows(keys, found[repeated], n_pages[repeated], part=parts[repeated])
+
+
+def _count_rows(
+    keys: pa.Table, found: np.ndarray, n_pages: np.ndarray, **address: np.ndarray
+) -> pa.Table:
+    """Runs and their counts as lists, in one row for each part or bucket that they go to."""
+    ((name, targets),) = address.items()
+    order = np.argsort(targets, kind="stable")
+    starts, lengths = runs(targets[order])
+    columns = {key: pa.repeat(keys[key][0], len(starts)) for key in keys.column_names}
+    columns[name] = targets[order[starts]]
+    columns["runs"] = as_lists(found[order], lengths)
+    columns["n_pages"] = as_lists(n_pages[order].astype(np.int32), lengths)
+    return pa.table(columns).select(["host", "part", "bucket", "runs", "n_pages"])
+
+
+def _extract_part(part: pa.Table, counts: pa.Table, min_run: int) -> pa.Table:
+    pages = _unpack(part)
+    if not part["host"][0].as_py():
         levels = [[UNIQUE] * len(page) for page in pages]
+    elif part["n_buckets"][0].is_valid:
+        levels = _recurrence_in_part(pages, counts, min_run)
+    else:
+        levels = recurrence(pages, min_run)
     texts, removed = zip(*map(_main_text, pages, levels))
     result = {"page_id": part["page_id"], "url": part["url"]}
     return pa.table(result | {"text": texts, "n_boilerplate": removed})

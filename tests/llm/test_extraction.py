@@ -57,6 +57,24 @@ def test_a_hot_host_is_dealt_into_parts_with_the_same_result(strained_spark):
     assert found == [" ".join(own) for own in articles]
 
 
+@pytest.mark.parametrize("limit", [{"part_pages": 4}, {"part_bytes": 15_000}])
+def test_rare_adverts_go_however_a_host_is_dealt(spark, limit):
+    articles = [[prose((page, at), 30) for at in range(3)] for page in range(60)]
+    markup = [unmarked_page(own, prose(at % 30, 15)) for at, own in enumerate(articles)]
+    wanted = [" ".join(own) for own in articles]
+    assert extract(spark, markup, **limit) == extract(spark, markup) == wanted
+
+
+def test_copies_count_once_however_a_host_is_dealt(strained_spark):
+    quote = prose("quote", 20)
+    markup = [
+        unmarked_page([prose((at, 1)), quote * (at < 6), prose((at, 2))], prose(at % 10, 15))
+        for at in range(12)
+    ]
+    markup += [markup[5]] * 30 + [markup[5].replace("p>", "h2>")] * 5 + [None, ""]
+    assert extract(strained_spark, markup, part_pages=3) == extract(strained_spark, markup)
+
+
 def test_quotations_and_copies_stay_but_site_wide_notices_go(spark):
     quote, notice = prose("quote", 60), "Enjoying this? Tell a friend"
     articles = [[prose((page, 1)), prose((page, 2))] for page in range(10)]
