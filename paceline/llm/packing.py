@@ -1,16 +1,18 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
 Related documents in one window teach a model to use its context (Staniszewski et al., "Structured
-packing in LLM training improves long context utilization", 2023). The corpus is dealt into shards
-of bounded size, each with its own BM25 inverted index. The document that opens a window is the
-seed; the index returns its unused neighbours, best first, and they fill the window. The document
-that overflows is cut, and seeds the next window.
+packing in LLM training improves long context utilization", 2023). Texts are linked by the terms
+that they share across the whole corpus, and linked texts are laid into the same shard of bounded
+size. Each shard has a BM25 inverted index, weighted by the whole corpus. The document that opens a
+window is the seed; the index returns its unused neighbours, best first, and they fill the window.
+The document that overflows is cut, and seeds the next window.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.sql import literals
-from paceline.llm.arrays import bounds, count_pairs, ranges, returning_memory
-from paceline.llm.frames import row_key
+from paceline.llm import terms
+from paceline.llm.arrays import bounds, ranges, returning_memory
+from paceline.llm.frames import as_lookup, row_key
 from paceline.llm.tokens import encode, load_tokenizer, stretches
 from paceline.llm.words import ROW_BYTES, Words
+from paceline.operators.graphs import links_to_lowest
 from paceline.operators.frames import derive, summarise
+from paceline.sources.scratch import materialize
 
 # The usual BM25 settings for term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
 # Routing values are hashed into this many lanes, which bounds what is collected about them.
 _LANES = 1024
-_AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]"
+# A bucket counts about as many terms as this many shards hold.
+_SHARDS_PER_BUCKET = 2
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -57,8 +63,12 @@ def pack_documents(
     never retrieved for a window that has it already. Equal scores go to the lower ``doc_id``. No
     rows give none, and other columns are ignored.
 
+    Document frequencies and the mean length are those of all documents, where equal texts on one
+    route count once. A seed's candidates are the texts of its shard. Links gather related texts
+    there from anywhere, but do not promise the best neighbour that the corpus has.
+
     Args:
-        docs: rows with ``doc_id`` and ``text``. They are read twice and shuffled once.
+        docs: rows with ``doc_id`` and ``text``. They are read four times.
         tokenizer_file: a ``tokenizers`` JSON file. Only the submitting machine needs it.
         window: the most ids in a sequence.
         end_id: the id that follows each document.
@@ -74,22 +84,32 @@ def pack_documents(
         F.pmod(F.xxhash64(F.lit(0), *route_by), F.lit(_LANES)).cast("int").alias("lane"),
         row_key().alias("row_key"),
     )
-    lanes = summarise(rows, ["lane"], size=f"sum(octet_length(text) + {ROW_BYTES}L)").collect()
-    n_shards = np.zeros(_LANES, int)
-    for lane, size in lanes:
-        n_shards[lane] = math.ceil(size / shard_bytes)
-    first_shard = f"array({literals(bounds(n_shards).tolist())})"
+    rows = derive(rows, text_id="xxhash64(lane, text)", size=f"octet_length(text) + {ROW_BYTES}L")
+    sizes = materialize(
+        summarise(rows, ["text_id"], lane="min(lane)", size="max(size)", n_copies="count(*)")
+    )
+    n_texts, n_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size * n_copies), 1)").first()
+    n_buckets = math.ceil(n_bytes / (shard_bytes * _SHARDS_PER_BUCKET))
+    links = materialize(
+        terms.strongest_links(_distinct_texts(rows, sizes), n_texts, shard_bytes, n_buckets)
+    )
+    (mean_length,) = links.selectExpr("coalesce(avg(n_words), 0)").first()
+
     # Dealing by row number spreads even identical rows. Sorting makes a retried task deal alike.
     ordered = rows.sortWithinPartitions("row_key", "lane")
     numbered = derive(ordered, row_id="monotonically_increasing_id()")
-    bounded = derive(numbered, first=f"{first_shard}[lane]", end=f"{first_shard}[lane + 1]")
-    dealt = bounded.selectExpr(
-        "doc_id", "row_id", "text", "first + pmod(xxhash64(row_id), `end` - first) AS shard"
-    )
+    placed = numbered.join(as_lookup(_lay_out(sizes, links, shard_bytes)), "text_id", "left")
+    shard_of = f"(start + pmod(xxhash64(row_id), n_copies) * size) DIV {shard_bytes} AS shard"
+    shards = placed.selectExpr("doc_id", "row_id", "text", "n_copies", shard_of).groupBy("shard")
+    asked = shards.applyInArrow(lambda shard: _ask_for_counts(shard, n_buckets), terms.MESSAGES)
+    counts = asked.groupBy("bucket").applyInArrow(terms.answer_counts, terms.MESSAGES)
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
-    return dealt.groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, shared.value, window, end_id, query_terms), _PIECES
-    )
+
+    def pack(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        corpus = Corpus(n_texts, mean_length, terms.read_counts(answers))
+        return _pack_shard(shard, corpus, shared.value, window, end_id, query_terms)
+
+    return shards.cogroup(counts.groupBy("chunk")).applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -102,20 +122,33 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all texts to weigh some of them."""
+
+    n_texts: int
+    mean_length: float
+    n_holders: np.ndarray
+    """How many of all texts hold each term of those to be weighed, in the order of its hash."""
+
+
 class Bm25Index:
-    """An inverted index of the texts of one shard, which any of them can be the query for."""
-
-    def __init__(self, words: Words, query_terms: int) -> None:
-        terms = pc.utf8_lower(pc.ascii_trim(words.vocabulary, _AROUND_TERMS)).dictionary_encode()
-        n_texts, n_terms = len(words.counts), len(terms.dictionary)
-        term, text, uses = count_pairs(terms.indices.to_numpy()[words.codes], words.text_of)
-        n_holders = np.bincount(term, minlength=n_terms)
-        # A term of one text leads to no neighbour.
-        n_holders[(n_holders == 1) | (pc.binary_length(terms.dictionary).to_numpy() == 0)] = 0
-        useful = n_holders[term] > 0
-        term, text, uses = (column[useful].astype(np.int32) for column in (term, text, uses))
-        rarity = np.log1p((n_texts - n_holders + 0.5) / (n_holders + 0.5))
-        damping = _K1 * (1 - _B + _B * words.counts / max(words.counts.mean(), 1))
+    """An inverted index of the texts of one shard, which any of them can be the query for.
+
+    Without a ``corpus``, these texts are taken to be all there are.
+    """
+
+    def __init__(self, words: Words, query_terms: int, corpus: Corpus | None = None) -> None:
+        postings, n_texts = terms.Postings.of(words), len(words.counts)
+        n_holders = np.bincount(postings.term)
+        corpus = corpus or Corpus(n_texts, words.counts.mean(), n_holders)
+        if len(corpus.n_holders) != len(n_holders):
+            raise ValueError("the corpus counts are not those of these texts' terms")
+        rarity = terms.rarity(corpus.n_holders, corpus.n_texts)
+        # A term that only the seed holds here adds to no candidate's score.
+        n_holders = np.where(n_holders > 1, n_holders, 0)
+        useful = n_holders[postings.term] > 0
+        term, text, uses = postings.term[useful], postings.text[useful], postings.uses[useful]
+        damping = _K1 * (1 - _B + _B * words.counts / max(corpus.mean_length, 1))
         self._weights = ((_K1 + 1) * rarity)[term]
         self._weights *= uses
         self._weights /= damping[text] + uses
@@ -129,16 +162,62 @@ class Bm25Index:
         own = self._by_text[self._text_edges[seed] : self._text_edges[seed + 1]]
         if len(own) > self._query_terms:
             own = own[np.argpartition(self._weights[own], -self._query_terms)[-self._query_terms :]]
-        terms = self._terms[own]
-        postings = ranges(self._term_starts[terms], self._n_holders[terms])
+        asked = self._terms[own]
+        postings = ranges(self._term_starts[asked], self._n_holders[asked])
         postings = postings[available[self._texts[postings]]]
         found, text_of = np.unique(self._texts[postings], return_inverse=True)
         scores = np.bincount(text_of, self._weights[postings])
         return found[np.argsort(-scores, kind="stable")].tolist()
 
 
+def _distinct_texts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row for each ``text_id``. Only the texts that have copies need to be compared."""
+    copied = as_lookup(sizes.where("n_copies > 1").select("text_id"))
+    texts = rows.select("text_id", "lane", "text")
+    once = texts.join(copied, "text_id", "left_semi").dropDuplicates(["text_id"])
+    return texts.join(copied, "text_id", "left_anti").unionByName(once)
+
+
+def _lay_out(sizes: DataFrame, links: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each ``text_id``, its ``n_copies``, and the byte where they ``start`` in a line of all rows.
+
+    Texts that links connect lie side by side, so cutting the line into shards parts only a group
+    that lies on a cut. Its firmest links come first, to stay together even if it fills many shards.
+    """
+    groups = links_to_lowest(links.selectExpr("node AS a", "partner AS b"))
+    texts = derive(
+        links.join(groups, "node", "left").join(sizes, "text_id"),
+        component="coalesce(component, node)",
+        size="size * n_copies",
+    )
+    order = ["lane", "component", F.desc("strength"), "text_id"]
+    ranged = texts.repartitionByRange(*order).withColumn("segment", F.spark_partition_id())
+    # Range bounds come from a sample, so the segments are stored: both reads must see the same.
+    stored = materialize(derive(ranged, segment=f"bigint(segment) * {_LANES} + lane"))
+    segments, starts, end, last_lane = [-1], [0], 0, None
+    totals = summarise(stored, ["segment", "lane"], size="sum(size)").collect()
+    for segment, lane, size in sorted(totals):
+        if lane != last_lane:
+            end += -end % shard_bytes
+        segments.append(segment)
+        starts.append(end)
+        end, last_lane = end + size, lane
+    first = f"map_from_arrays(array({literals(segments)}), array({literals(starts)}))[segment]"
+    running = "sum(size) OVER (PARTITION BY segment ORDER BY component, strength DESC, text_id)"
+    return stored.selectExpr("text_id", "n_copies", f"{first} + {running} - size AS start")
+
+
+def _ask_for_counts(shard: pa.Table, n_buckets: int) -> pa.Table:
+    with returning_memory():
+        texts = shard["text"].combine_chunks().dictionary_encode()
+        # The copies of a text count as one together, whichever shards they lie in.
+        shares = np.bincount(texts.indices.to_numpy(), 1 / shard["n_copies"].to_numpy())
+        words = stretches(texts.dictionary)
+    return terms.ask_for_counts(shard["shard"][0].as_py(), words, shares, n_buckets)
+
+
 def _pack_shard(
-    shard: pa.Table, tokenizer: dict, window: int, end_id: int, query_terms: int
+    shard: pa.Table, corpus: Corpus, tokenizer: dict, window: int, end_id: int, query_terms: int
 ) -> pa.Table:
     by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("row_id", "ascending")])
     with returning_memory():
@@ -148,7 +227,8 @@ def _pack_shard(
     with returning_memory():
         ids, lengths = encode(texts.dictionary, words, **tokenizer)
     with returning_memory():
-        order = list(_fill_order(Bm25Index(words, query_terms), text_of, lengths + 1, window))
+        index = Bm25Index(words, query_terms, corpus)
+        order = list(_fill_order(index, text_of, lengths + 1, window))
     own_ids, end = np.split(ids, bounds(lengths)[1:-1]), np.array([end_id], np.uint32)
     stream = np.concatenate([part for text in text_of[order] for part in (own_ids[text], end)])
     packed = shard.drop_columns("text").take(by_id.take(order))

@@ -119,6 +119,28 @@ def test_windows_hold_one_topic_and_no_copies(spark):
     assert np.mean([len(set(own)) == len(own) for own in windows]) > 0.98
 
 
+def test_texts_tied_by_rare_terms_meet_across_many_shards(spark):
+    ties = [" ".join(f"{letter}{pair}" for letter in "uvwxyz") for pair in range(150)]
+    texts = [f"{prose(at, 10)} {tie}" for at, tie in enumerate(ties * 2)]
+    docs = documents(spark, texts)
+    pieces = packing.pack_documents(docs, tokenizer_file(), 128, 1, shard_bytes=4000).collect()
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    n_shards = len(set(shard_of.values()))
+    assert n_shards > 15
+    assert sum(shard_of[at] != shard_of[at + 150] for at in range(150)) < n_shards
+
+
+def test_terms_are_weighed_by_the_whole_corpus(spark):
+    # "plum" is the rarer term in the seed's shard, and "pear" in the corpus, where copies are one.
+    texts = ["plum pear", "plum a", "pear b", "pear c"]
+    texts += [*(f"plum {at}" for at in range(9)), *["pear"] * 40]
+    docs = documents(spark, texts, lang=["en"] * 4 + ["de"] * 49)
+    packed = packing.pack_documents(docs, tokenizer_file(), 64, 1, ["lang"], shard_bytes=1000)
+    pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    firsts = [piece.doc_id for piece in pieces if piece.doc_id < 4 and piece.start == 0]
+    assert firsts == [0, 2, 3, 1]
+
+
 def test_identical_rows_are_spread_over_shards(spark):
     docs = documents(spark, ["same"] * 3000, [1] * 3000)
     pieces = packing.pack_documents(docs, tokenizer_file(), 64, 1, shard_bytes=40_000).collect()
