@@ -36,6 +36,10 @@ _K1, _B = 1.2, 0.75
 _LANES = 1024
 # A bucket counts about as many terms as this many shards hold.
 _SHARDS_PER_BUCKET = 2
+# A term that one text in this many holds is faster to add up as a full row than as postings.
+_COMMON = 8
+# Most windows are full after this many neighbours, so the rest are sorted only on demand.
+_FIRST_FEW = 8
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -49,7 +53,6 @@ def pack_documents(
     end_id: int,
     route_by: Sequence[str] = (),
     shard_bytes: int = 8 << 20,
-    query_terms: int = 24,
 ) -> DataFrame:
     """Tokenise all documents and cut them into pieces that fill sequences of ``window`` ids.
 
@@ -74,10 +77,9 @@ def pack_documents(
         end_id: the id that follows each document.
         route_by: columns, such as a language, whose values should share shards.
         shard_bytes: the amount of text in a shard, and so what a seed can choose from.
-        query_terms: a seed asks with this many of its most telling terms.
     """
-    if min(window, shard_bytes, query_terms) < 1:
-        raise ValueError("window, shard_bytes and query_terms must be at least 1")
+    if min(window, shard_bytes) < 1:
+        raise ValueError("window and shard_bytes must be at least 1")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
@@ -107,7 +109,7 @@ def pack_documents(
 
     def pack(shard: pa.Table, answers: pa.Table) -> pa.Table:
         corpus = Corpus(n_texts, mean_length, terms.read_counts(answers))
-        return _pack_shard(shard, corpus, shared.value, window, end_id, query_terms)
+        return _pack_shard(shard, corpus, shared.value, window, end_id)
 
     return shards.cogroup(counts.groupBy("chunk")).applyInArrow(pack, _PIECES)
 
@@ -137,7 +139,7 @@ class Bm25Index:
     Without a ``corpus``, these texts are taken to be all there are.
     """
 
-    def __init__(self, words: Words, query_terms: int, corpus: Corpus | None = None) -> None:
+    def __init__(self, words: Words, corpus: Corpus | None = None) -> None:
         postings, n_texts = terms.Postings.of(words), len(words.counts)
         n_holders = np.bincount(postings.term)
         corpus = corpus or Corpus(n_texts, words.counts.mean(), n_holders)
@@ -149,25 +151,40 @@ class Bm25Index:
         useful = n_holders[postings.term] > 0
         term, text, uses = postings.term[useful], postings.text[useful], postings.uses[useful]
         damping = _K1 * (1 - _B + _B * words.counts / max(corpus.mean_length, 1))
-        self._weights = ((_K1 + 1) * rarity)[term]
-        self._weights *= uses
-        self._weights /= damping[text] + uses
-        self._terms, self._texts, self._query_terms = term, text, query_terms
+        weights = ((_K1 + 1) * rarity)[term]
+        weights *= uses
+        weights /= damping[text] + uses
+        is_common = n_holders * _COMMON >= n_texts
+        self._row_of = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self._rows, in_row = np.zeros((is_common.sum(), n_texts)), is_common[term]
+        self._rows[self._row_of[term[in_row]], text[in_row]] = weights[in_row]
+        self._texts, self._weights = text, weights
         self._n_holders, self._term_starts = n_holders, bounds(n_holders)
-        self._by_text = np.argsort(text.astype(np.min_scalar_type(n_texts)), kind="stable")
+        self._terms = term[np.argsort(text.astype(np.min_scalar_type(n_texts)), kind="stable")]
         self._text_edges = bounds(np.bincount(text, minlength=n_texts))
 
-    def search(self, seed: int, available: np.ndarray) -> list[int]:
-        """The available texts that share one of the seed's query terms, best first."""
-        own = self._by_text[self._text_edges[seed] : self._text_edges[seed + 1]]
-        if len(own) > self._query_terms:
-            own = own[np.argpartition(self._weights[own], -self._query_terms)[-self._query_terms :]]
-        asked = self._terms[own]
-        postings = ranges(self._term_starts[asked], self._n_holders[asked])
-        postings = postings[available[self._texts[postings]]]
-        found, text_of = np.unique(self._texts[postings], return_inverse=True)
-        scores = np.bincount(text_of, self._weights[postings])
-        return found[np.argsort(-scores, kind="stable")].tolist()
+    def search(self, seed: int, available: np.ndarray) -> Iterator[int]:
+        """The available texts that share any term with the seed, best first by all its terms."""
+        own = self._terms[self._text_edges[seed] : self._text_edges[seed + 1]]
+        if not len(own):
+            return iter(())
+        rows = self._row_of[own]
+        scores, rare = self._rows[rows[rows >= 0]].sum(axis=0), own[rows < 0]
+        postings = ranges(self._term_starts[rare], self._n_holders[rare])
+        scores += np.bincount(self._texts[postings], self._weights[postings], len(scores))
+        return _best_first(scores * available)
+
+
+def _best_first(scores: np.ndarray) -> Iterator[int]:
+    """The places of all positive scores, from the highest down; the lower place wins a tie."""
+    for _ in range(_FIRST_FEW):
+        best = int(scores.argmax())
+        if scores[best] <= 0:
+            return
+        yield best
+        scores[best] = 0
+    found = np.flatnonzero(scores > 0)
+    yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def _distinct_texts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -217,7 +234,7 @@ def _ask_for_counts(shard: pa.Table, n_buckets: int) -> pa.Table:
 
 
 def _pack_shard(
-    shard: pa.Table, corpus: Corpus, tokenizer: dict, window: int, end_id: int, query_terms: int
+    shard: pa.Table, corpus: Corpus, tokenizer: dict, window: int, end_id: int
 ) -> pa.Table:
     by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("row_id", "ascending")])
     with returning_memory():
@@ -227,8 +244,7 @@ def _pack_shard(
     with returning_memory():
         ids, lengths = encode(texts.dictionary, words, **tokenizer)
     with returning_memory():
-        index = Bm25Index(words, query_terms, corpus)
-        order = list(_fill_order(index, text_of, lengths + 1, window))
+        order = list(_fill_order(Bm25Index(words, corpus), text_of, lengths + 1, window))
     own_ids, end = np.split(ids, bounds(lengths)[1:-1]), np.array([end_id], np.uint32)
     stream = np.concatenate([part for text in text_of[order] for part in (own_ids[text], end)])
     packed = shard.drop_columns("text").take(by_id.take(order))

@@ -66,8 +66,9 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert lengths.tolist() == [len(ids), 0]
 
 
-def test_the_index_ranks_like_the_bm25_formula():
-    texts = [prose(seed, 20 + 3 * seed) for seed in range(30)]
+@pytest.mark.parametrize("seed_words", [20, 400])
+def test_the_index_ranks_like_the_bm25_formula(seed_words):
+    texts = [prose(seed, seed_words + 3 * seed) for seed in range(30)]
     bags = [Counter(text.split()) for text in texts]
     mean_length = np.mean([bag.total() for bag in bags])
 
@@ -80,9 +81,15 @@ def test_the_index_ranks_like_the_bm25_formula():
             total += rarity * bag[term] * 2.2 / (bag[term] + damping)
         return total
 
-    index = packing.Bm25Index(tokens.stretches(pa.array(texts)), query_terms=100)
+    index = packing.Bm25Index(tokens.stretches(pa.array(texts)))
     wanted = sorted(range(5, 30), key=lambda at: -score(bags[at]))
-    assert index.search(0, np.arange(30) >= 5) == wanted
+    assert list(index.search(0, np.arange(30) >= 5)) == wanted
+
+
+def test_every_term_of_a_long_seed_finds_its_neighbour():
+    others = [f"term{at}" for at in range(200)]
+    index = packing.Bm25Index(tokens.stretches(pa.array([" ".join(others), *others, "apart"])))
+    assert list(index.search(0, np.arange(202) > 0)) == list(range(1, 201))
 
 
 def test_odd_and_repeated_rows_come_back_whole(spark, tokenizer):
