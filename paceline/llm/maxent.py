@@ -1,7 +1,7 @@
 """A hashed maximum-entropy language model, trained and applied across the cluster.
 
 The model follows Mikolov et al., "Strategies for training large scale neural network language
-models" (2011). N-gram and skip contexts are hashed into a weight table of a fixed size. The softmax
+models" (2011). N-gram and skip contexts are hashed into a table sized to the corpus. The softmax
 is factored: it picks a class, then a slot in that class. Frequent words have a slot of their own,
 and rarer ones divide a slot by their smoothed counts. With all weights at zero, this is exactly the
 unigram model, so training only has to learn what context adds.
@@ -37,8 +37,14 @@ _STEP = 0.5
 _PRIOR_CURVATURE = 8.0
 # Few enough for their probabilities to stay in the processor's cache.
 _BATCH_TOKENS = 1 << 13
-# A task that computes a gradient reads at least this many tokens for each weight.
-_TOKENS_PER_WEIGHT = 2
+# A task that computes a gradient reads about this many tokens for each weight, but only up to a
+# point, so that a large table is not trained by just a few tasks.
+_TOKENS_PER_WEIGHT, _TASK_TOKENS = 2, 1 << 22
+# A kind of context gets a row of weights for this many training tokens, and at least so many rows.
+_TOKENS_PER_ROW, _FEWEST_ROWS = 1 << 10, 1 << 13
+# Training takes a step for each doubling of this many tokens, and at least so many steps. Every
+# step scans the documents, so their number must grow slowly.
+_STEP_TOKENS, _FEWEST_STEPS = 1 << 20, 4
 _MOST_PENDING_COUNTS = 2_000_000
 
 
@@ -134,9 +140,10 @@ def train_language_model(
     docs: DataFrame,
     contexts: Sequence[Sequence[int]] = CONTEXTS,
     n_classes: int = 32,
-    hash_rows: int = 1 << 13,
-    n_steps: int = 4,
+    hash_rows: int | None = None,
+    n_steps: int | None = None,
     most_head_words: int = 1 << 22,
+    most_weight_bytes: int = 32 << 20,
 ) -> LanguageModel:
     """Count the words of all documents, then make one pass of gradient steps over all of them.
 
@@ -148,12 +155,16 @@ def train_language_model(
         docs: the training documents.
         contexts: the features, as in :data:`CONTEXTS`.
         n_classes: the number of classes, and of slots in each; an even number.
-        hash_rows: how many rows of weights each kind of context is hashed into.
-        n_steps: the number of gradient steps.
+        hash_rows: how many rows of weights each kind of context is hashed into. By default one for
+            1,024 training tokens and at least 8,192, as far as ``most_weight_bytes`` allows.
+        n_steps: the number of gradient steps. By default four, and one more for each doubling of
+            the training tokens from 17 million on.
         most_head_words: a word is frequent if it is one token in this many, which bounds the
             number of words that are broadcast.
+        most_weight_bytes: how large the broadcast weights may grow unless ``hash_rows`` is given.
+            A training task holds three times as much.
     """
-    if not contexts or n_classes < 2 or n_classes % 2 or hash_rows < 1:
+    if not contexts or n_classes < 2 or n_classes % 2 or (hash_rows is not None and hash_rows < 1):
         raise ValueError("give a context, an even number of classes and a hashed row at least")
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
     partial = texts.select("text").mapInArrow(
@@ -165,14 +176,21 @@ def train_language_model(
     head, head_counts, head_slots = _assign_slots(counts.where(is_frequent).toArrow(), n_classes**2)
     slot_mass = np.bincount(head_slots, head_counts + SMOOTHING)
     slot_mass[-1] += n_tokens - head_counts.sum() + SMOOTHING * (n_distinct - len(head))
+    if hash_rows is None:
+        row_bytes = 2 * len(contexts) * n_classes * np.dtype(np.float32).itemsize
+        wanted = max(n_tokens // _TOKENS_PER_ROW, _FEWEST_ROWS)
+        hash_rows = min(wanted, max(most_weight_bytes // row_bytes, 1))
+    if n_steps is None:
+        n_steps = max((n_tokens // _STEP_TOKENS).bit_length(), _FEWEST_STEPS)
     gains = np.ones((2, len(contexts), hash_rows, n_classes), np.float32)
     network = Network(
         contexts, head, head_counts, head_slots, slot_mass.reshape(n_classes, -1), gains
     )
 
     curvature = _PRIOR_CURVATURE
+    task_tokens = min(gains.size * _TOKENS_PER_WEIGHT, _TASK_TOKENS)
     for step in range(n_steps):
-        n_tasks = n_tokens // (n_steps * gains.size * _TOKENS_PER_WEIGHT) + 1
+        n_tasks = n_tokens // (n_steps * task_tokens) + 1
         share = texts.where(f"pmod(row_key, {n_steps}) = {step}").select("text").coalesce(n_tasks)
         observed, expected = _feature_counts(share, network)
         curvature = curvature + (observed + expected) / 2

@@ -99,6 +99,21 @@ def test_partitioning_changes_scores_by_rounding_only(spark):
     assert first.network.gains == pytest.approx(second.network.gains, rel=1e-4)
 
 
+def test_the_table_and_the_steps_grow_with_the_corpus(spark, monkeypatch):
+    steps = []
+
+    def no_gradient(share, network):
+        steps.append(share)
+        return network.gains, network.gains
+
+    monkeypatch.setattr(maxent, "_feature_counts", no_gradient)
+    docs = spark.range(17_000).selectExpr("id AS doc_id", "repeat('a ', 1023) AS text")
+    assert maxent.train_language_model(docs).network.gains.shape[2] == 17_000
+    assert len(steps) == 5
+    bounded = maxent.train_language_model(docs.limit(1), most_weight_bytes=1 << 20)
+    assert bounded.network.gains.nbytes == 1 << 20
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = maxent.train_language_model(documents(spark, []), n_steps=1, **SMALL)
     assert maxent.score_documents(documents(spark, []), model).count() == 0
