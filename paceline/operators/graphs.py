@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paceline.operators.frames import summarise
 from paceline.operators.skew import slice_rows, splittable_join
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import Slot, counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,16 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def links_to_lowest(edges: DataFrame) -> DataFrame:
     """:func:`connected_components` without the lowest nodes themselves, as a stored table."""
     # A link points from a node to a lower one.
-    links = materialize(
-        edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    )
-    n_slices = links.count() // slice_rows(links) + 1
+    downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    latest = Slot()
+    links, n_links = counted(downward, latest.store)
+    n_slices = n_links // slice_rows(links) + 1
     # Ranges keep a star together, yet divide a hub's links among tasks. One slice needs no shuffle.
     order = ["parent", "node"]
     sliced = links.repartitionByRange(n_slices, *order) if n_slices > 1 else links.coalesce(1)
-    links = materialize(sliced.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
+    links = latest.store(sliced.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
     while n_slices > 1 and not _all_point_at_roots(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = latest.store(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 

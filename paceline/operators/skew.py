@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.sql import one_of
 from paceline.operators.frames import derive, summarise
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import counted, materialize
 
 # The most rows of one key that are handled as a unit, and the session setting that changes it.
 SLICE_ROWS = 50_000
@@ -25,6 +25,9 @@ SLICE_ROWS_SETTING = "spark.paceline.sliceRows"
 BROADCAST_KEYS = 5_000_000
 BROADCAST_KEYS_SETTING = "spark.paceline.broadcastKeys"
 
+# The most athletes whose ids become a filter in the scan; more are picked by a join.
+MOST_PUSHED_ATHLETES = 10_000
+
 # Any group outside the largest 10,000 holds less than 0.01% of the rows, and a window handles it.
 _MOST_HOT_GROUPS = 10_000
 # Counting this many of a slice's rows gives its size to within about 3%.
@@ -40,22 +43,21 @@ def salted_join(log: DataFrame, per_athlete: DataFrame) -> DataFrame:
     """
     salted = _with_salt(log)
     stretches = salted.selectExpr(*_STRETCH).distinct().join(per_athlete, "athlete_id")
-    return salted.join(stretches, _STRETCH, "left").drop("_salt")
+    # Hashing the lookup rows per partition spares the much wider log a sort.
+    return salted.join(stretches.hint("shuffle_hash"), _STRETCH, "left").drop("_salt")
 
 
 def with_athlete_sums(log: DataFrame, **values: str) -> DataFrame:
     """Give every log row sums over all rows of its athlete.
 
-    The sums are stored and counted at once. If they are few enough they are broadcast, and the log
-    is not shuffled; otherwise the join is salted like :func:`salted_join`.
+    The sums are stored at once, and counted as they are written. If they are few enough they are
+    broadcast, and the log is not shuffled; otherwise this is a :func:`salted_join`.
     """
-    salted = _with_salt(log)
-    per_stretch = {name: f"sum({sql})" for name, sql in values.items()}
-    per_athlete = {name: f"sum({name}) OVER (PARTITION BY athlete_id)" for name in values}
-    totals = materialize(derive(summarise(salted, _STRETCH, **per_stretch), **per_athlete))
-    # Hashing the totals per partition spares the much wider log a sort.
-    strategy = "broadcast" if _fits_broadcast(totals) else "shuffle_hash"
-    return salted.join(totals.hint(strategy), _STRETCH, "left").drop("_salt")
+    sums = {name: f"sum({sql})" for name, sql in values.items()}
+    totals, n_athletes = counted(summarise(log, ["athlete_id"], **sums))
+    if fits_broadcast(totals, n_athletes):
+        return log.join(F.broadcast(totals), "athlete_id", "left")
+    return salted_join(log, totals)
 
 
 def splittable_join(
@@ -78,11 +80,30 @@ def filter_join(
     shuffled at all. Spark's own estimate goes by file sizes and would give up on that far sooner.
     """
     keys = other.selectExpr(*on).distinct()
-    if _fits_broadcast(keys):
+    if fits_broadcast(keys, keys.count()):
         return rows.join(F.broadcast(keys), list(on), how)
     return splittable_join(rows, keys, on, how)
 
 
+def of_athletes(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of the athletes in ``other``. A few ids become a filter that reaches the scan."""
+    athletes = other.select("athlete_id").distinct().take(MOST_PUSHED_ATHLETES + 1)
+    if len(athletes) > MOST_PUSHED_ATHLETES:
+        return filter_join(rows, other, ["athlete_id"], "left_semi")
+    return rows.where(one_of("athlete_id", (athlete for (athlete,) in athletes)))
+
+
+def fits_broadcast(numbers: DataFrame, n_rows: int) -> bool:
+    """Whether the session allows a table of ids and numbers with so many rows to be broadcast."""
+    limit = int(numbers.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
+    return n_rows * len(numbers.columns) <= limit
+
+
+def sized_lookup(numbers: DataFrame, most_rows: int) -> DataFrame:
+    """Have a join broadcast a table if it :func:`fits_broadcast`, or else hash it per partition."""
+    return numbers.hint("broadcast" if fits_broadcast(numbers, most_rows) else "shuffle_hash")
+
+
 class Total(NamedTuple):
     """An aggregate for :func:`running`, over the rows before a row or over its whole group."""
 
@@ -182,11 +203,6 @@ def sliced_running(
     return rows.drop(*unit)
 
 
-def _fits_broadcast(numbers: DataFrame) -> bool:
-    limit = int(numbers.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
-    return numbers.count() * len(numbers.columns) <= limit
-
-
 def _with_salt(log: DataFrame) -> DataFrame:
     return derive(log, _salt=f"src_order DIV {slice_rows(log)}")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,12 @@ def computed_once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     return rows
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one leaves no executors idle.
 
-    Waits for all of them, then raises the first failure.
+    Waits for all of them, then raises the first failure or returns their results.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(action) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,13 @@ def listing_hash(spark: SparkSession, *locations: str) -> int | None:
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this application has made, and the means to remove it before the end."""
+
+    uri: str
+    remove: Callable[[], None]
+
+
 class Location:
     """A file or folder, addressed the way ``spark.read`` would address it."""
 
@@ -47,22 +56,34 @@ class Location:
         """Create this folder, or one inside it."""
         self._fs.mkdirs(self._child(name))
 
-    def make_temporary_folder(self, prefix: str) -> str:
+    def bytes_by_folder(self) -> Counter[str]:
+        """The size of all files below here, by the name of the folder that holds them."""
+        sizes, files = Counter(), self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next()
+            sizes[file.getPath().getParent().getName()] += file.getLen()
+        return sizes
+
+    def make_temporary_folder(self, prefix: str) -> TemporaryFolder:
         """Create a new folder in this one that is removed when the application ends."""
         folder = self._child(f"{prefix}-{uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
-        return folder.toString()
+
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(folder)
+            self._fs.delete(folder, True)
+
+        return TemporaryFolder(folder.toString(), remove)
 
     @contextmanager
     def short_lived_folder(self, prefix: str) -> Iterator[str]:
         """Create a new folder in this one that is removed when the block ends."""
-        folder = self._child(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(folder)
+        folder = self.make_temporary_folder(prefix)
         try:
-            yield folder.toString()
+            yield folder.uri
         finally:
-            self._fs.delete(folder, True)
+            folder.remove()
 
     def read_last(self, template: str) -> str | None:
         """The text of the last small file in this folder that the template names for 1, 2, 3...

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from paceline.sources.filesystem import Location
+from paceline.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,12 +33,57 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def observed(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows, and compute aggregates over them during that write instead of in a job."""
+    observation = Observation()
+    named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return store(rows.observe(observation, *named)), observation.get
+
+
+def counted(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """The stored rows, and their number as :func:`observed`."""
+    stored, seen = observed(rows, store, n_rows="count(*)")
+    return stored, seen["n_rows"]
+
+
+class Slot:
+    """Room for a table that a loop keeps replacing, so that only its latest state takes up disk."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows, which may derive from the table that they then replace."""
+        spark = rows.sparkSession
+        folder = Location(spark, _application_folder(spark)).make_temporary_folder("state")
+        try:
+            stored = _stored_at(rows, f"{folder.uri}/rows")
+        except BaseException:
+            folder.remove()
+            raise
+        self.clear()
+        self._folder = folder
+        return stored
+
+    def clear(self) -> None:
+        """Remove the table. Nothing that derives from it can be computed afterwards."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with Location(spark, _application_folder(spark)).short_lived_folder("batch") as folder:
-        yield _stored_at(rows, f"{folder}/rows")
+    slot = Slot()
+    try:
+        yield slot.store(rows)
+    finally:
+        slot.clear()
 
 
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
@@ -48,7 +95,7 @@ def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).make_temporary_folder("paceline")
+        _application_folders[key] = Location(spark, shared).make_temporary_folder("paceline").uri
     return _application_folders[key]
 
 
