@@ -8,13 +8,15 @@ run leaves the earlier result readable, and a job can read the table that it is
     output/v1-5f0c…/activities/part-….parquet
     output/v2-91ab…/activities/part-….parquet
 
+A table that is updated by key has a folder per bucket. An update rewrites the buckets that it
+touches, and the manifest keeps the folders of the others, so every read is a plain Parquet scan.
 Nothing is ever overwritten or deleted. An output folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -23,18 +25,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paceline.functions.sql import one_of
-from paceline.operators.skew import filter_join
+from paceline.operators.frames import derive
+from paceline.operators.skew import filter_join, of_athletes
 from paceline.session import run_together
+from paceline.sources import buckets
 from paceline.sources.filesystem import Location
-
-# Beyond this many upserts or appends they are folded into one, so that a stream stays fast.
-MOST_PATCHES = 32
-# The partitions of a table that is stored by athlete, and the session setting that changes them.
-ATHLETE_BUCKETS = 8
-ATHLETE_BUCKETS_SETTING = "spark.paceline.athleteBuckets"
-# The most athletes whose ids become a filter in the scan; more are picked by a join.
-MOST_PUSHED_ATHLETES = 10_000
+from paceline.sources.scratch import staged
 
 _MANIFESTS = "_versions"
 _MANIFEST = _MANIFESTS + "/{:010d}.json"
@@ -44,38 +40,12 @@ TableSource = DataFrame | Callable[[], DataFrame]
 
 @dataclass
 class _Entry:
-    """Where a table lies. Rows in ``patches`` replace all earlier rows with the same ``key``."""
+    """Where a table lies. If it is ``bucketed_by`` a column, each bucket has a folder or None."""
 
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    buckets: dict[str, int] = field(default_factory=dict)
-    """The number of partitions of each folder that is stored by athlete."""
-    appends: int = 0
-
-
-class _Picked:
-    """The athletes that a read is restricted to, if any."""
-
-    def __init__(self, only: DataFrame | None = None) -> None:
-        self._only, self._hashes = only, None
-        if only is not None:
-            athletes = only.selectExpr("athlete_id", "xxhash64(athlete_id)").distinct()
-            if len(found := athletes.take(MOST_PUSHED_ATHLETES + 1)) <= MOST_PUSHED_ATHLETES:
-                self._hashes = dict(found)
-
-    def buckets(self, scan: DataFrame, n_buckets: int) -> DataFrame:
-        if self._hashes is None:
-            return scan
-        return scan.where(one_of("_bucket", {value % n_buckets for value in self._hashes.values()}))
-
-    def rows(self, scan: DataFrame) -> DataFrame:
-        if self._only is None:
-            return scan
-        if self._hashes is None:
-            return filter_join(scan, self._only, ["athlete_id"], "left_semi")
-        return scan.where(one_of("athlete_id", self._hashes))
+    folders: list[str | None] = field(default_factory=list)
+    bucketed_by: str | None = None
+    bucket_bytes: list[int] = field(default_factory=list)
 
 
 class Version:
@@ -101,52 +71,45 @@ class Version:
         return iter(sorted(self._entries))
 
     def folders(self, name: str) -> list[str]:
-        """All folders that hold a part of the table, oldest first."""
-        entry = self._entry(name)
-        return self._paths(entry.folders + entry.patches)
+        """All folders that hold a part of the table."""
+        return self._paths(self._entry(name).folders)
 
     def is_parquet(self, name: str) -> bool:
         """Whether this is a table, and not a set of files such as CSV logs."""
         return self._entry(name).schema is not None
 
+    def is_appended(self, name: str) -> bool:
+        """Whether this is a table that has gained folders by appends."""
+        entry = self._entry(name)
+        return self.is_parquet(name) and not entry.bucketed_by and len(entry.folders) > 1
+
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or ``only`` those of the athletes in another one.
 
-        Their ids and partitions are filters in the scan, so the rest of a table that is stored by
-        athlete is not read.
+        Of a table that is bucketed by athlete, only those athletes' buckets are opened.
         """
-        entry, picked = self._entry(name), _Picked(only)
-        rows = self._scan(entry, entry.folders, picked)
-        if not entry.patches:
-            return rows
-        patches = self._scan(entry, entry.patches, picked, _version="long", _live="boolean")
-        newest = _newest(patches, entry.key) if len(entry.patches) > 1 else patches
-        patched = newest.where("_live").selectExpr(*rows.columns)
-        if not entry.folders:
-            return patched
-        return patched.unionByName(filter_join(rows, patches, entry.key, "left_anti"))
+        entry = self._entry(name)
+        parts = range(len(entry.folders))
+        if only is None:
+            return self._scan(entry, parts)
+        if entry.bucketed_by == "athlete_id":
+            parts = buckets.holding(only, "athlete_id", len(parts))
+        return of_athletes(self._scan(entry, parts), only)
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:
             raise FileNotFoundError(f"no table {name!r} has been published in {self._root}")
         return self._entries[name]
 
-    def _scan(self, entry: _Entry, folders: list[str], picked: _Picked, **extra: str) -> DataFrame:
+    def _scan(self, entry: _Entry, parts: Iterable[int]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-        for name, kind in extra.items():
-            schema.add(name, kind)
-        reader = self._spark.read.schema(schema)
-        rows = reader.parquet(*self._paths([name for name in folders if name not in entry.buckets]))
-        for folder in filter(entry.buckets.__contains__, folders):
-            layout = StructType([*schema]).add("_bucket", "integer")
-            partitioned = self._spark.read.schema(layout).parquet(*self._paths([folder]))
-            rows = rows.unionByName(
-                picked.buckets(partitioned, entry.buckets[folder]).drop("_bucket")
-            )
-        return picked.rows(rows.selectExpr(*schema.names))
-
-    def _paths(self, folders: list[str]) -> list[str]:
-        return [f"{self._root}/{folder}" for folder in folders]
+        paths = self._paths(entry.folders[part] for part in parts)
+        # A scan puts partition columns last, so the order of the schema is restored.
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _paths(self, folders: Iterable[str | None]) -> list[str]:
+        return [f"{self._root}/{folder}" for folder in folders if folder]
 
 
 class Draft(Version):
@@ -162,11 +125,15 @@ class Draft(Version):
         folder = self._write(name, rows, partition_by)
         self._entries[name] = _Entry(rows.schema.jsonValue(), [folder])
 
-    def replace_by_athlete(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, stored so that a few athletes' rows are cheap to read."""
-        entry = _Entry(rows.schema.jsonValue())
-        entry.folders = [self._write_by_athlete(name, rows, entry)]
-        self._entries[name] = entry
+    def replace_bucketed(self, name: str, rows: DataFrame, column: str = "athlete_id") -> None:
+        """Make ``rows`` the whole table, so that a few values of the column are cheap to update.
+
+        It is written as one bucket, which shows its size, and then split if it is too large.
+        """
+        folder = self._write(name, rows)
+        size = sum(self._folder_bytes(folder).values())
+        self._entries[name] = _Entry(rows.schema.jsonValue(), [folder], column, [size])
+        self._split_to_size(name)
 
     def replace_all(self, tables: Mapping[str, TableSource]) -> None:
         """Replace several tables, computing and writing them at the same time."""
@@ -177,39 +144,34 @@ class Draft(Version):
         run_together(self._spark, (partial(write, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is never upserted."""
-        entry = self._entries.setdefault(name, _Entry(rows.schema.jsonValue()))
-        entry.appends += 1
-        # Folders are folded like the digits of a counter carry, so a row is rarely rewritten.
-        kept, count = len(entry.folders), entry.appends
-        while count % (MOST_PATCHES + 1) == 0:
-            kept, count = kept - MOST_PATCHES, count // (MOST_PATCHES + 1)
-        if folded := entry.folders[kept:]:
-            rows = self._scan(entry, folded, _Picked()).unionByName(rows)
-            entry.folders[kept:] = [self._write_by_athlete(name, rows, entry)]
-        else:
-            entry.folders.append(self._write(name, rows))
+        """Add rows to a table, in a folder of their own."""
+        earlier = self._entries[name].folders if name in self else []
+        self._entries[name] = _Entry(rows.schema.jsonValue(), [*earlier, self._write(name, rows)])
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
     ) -> None:
-        """Replace all stored rows that share a key with ``rows``, writing only the new ones.
+        """Replace all stored rows that share a key with ``rows``, rewriting only their buckets.
 
-        The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
+        The table is bucketed by the first column of the key. The keys in ``cleared`` lose their
+        stored rows even if ``rows`` has none for them.
         """
-        stamp = f"{self.number}L AS _version"
-        patch = rows.selectExpr("*", stamp, "true AS _live")
-        if cleared is not None:
-            markers = cleared.selectExpr(*key, stamp, "false AS _live")
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        entry = self._entries.setdefault(name, _Entry(rows.schema.jsonValue()))
-        entry.key = list(key)
-        if len(entry.patches) < MOST_PATCHES:
-            entry.patches.append(self._write(name, patch))
-        else:
-            earlier = self._scan(entry, entry.patches, _Picked(), _version="long", _live="boolean")
-            folded = _newest(earlier.unionByName(patch), key)
-            entry.patches = [self._write_by_athlete(name, folded, entry)]
+        if name not in self:
+            self.replace_bucketed(name, rows, key[0])
+            return
+        entry = self._entries[name]
+        with staged(rows) as new:
+            keys = new if cleared is None else new.select(*key).union(cleared.select(*key))
+
+            def updated(stored: DataFrame) -> DataFrame:
+                return filter_join(stored, keys, key, "left_anti").unionByName(new)
+
+            parts = range(len(entry.folders))
+            if entry.bucketed_by != key[0] or len(parts) == 1:
+                self.replace_bucketed(name, updated(self._scan(entry, parts)), key[0])
+            elif touched := buckets.holding(keys, key[0], len(parts)):
+                self._write_buckets(name, updated(self._scan(entry, touched)), touched)
+                self._split_to_size(name)
 
     def add_folder(self, name: str, *, keep_earlier: bool = False) -> str:
         """An empty folder for files that are to be published with this version."""
@@ -229,22 +191,30 @@ class Draft(Version):
         rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
-    def _write_by_athlete(self, name: str, rows: DataFrame, entry: _Entry) -> str:
-        """Partition by a hash of the athlete and sort by athlete, if the table has athletes."""
-        if "athlete_id" not in rows.columns:
-            return self._write(name, rows)
-        n_buckets = int(self._spark.conf.get(ATHLETE_BUCKETS_SETTING, str(ATHLETE_BUCKETS)))
-        bucketed = rows.selectExpr("*", f"pmod(xxhash64(athlete_id), {n_buckets}) AS _bucket")
-        dealt = bucketed.hint("rebalance", "_bucket")
-        folder = self._write(name, dealt.sortWithinPartitions("_bucket", "athlete_id"), ["_bucket"])
-        in_use = entry.buckets.keys() & {*entry.folders, *entry.patches}
-        entry.buckets = {name: entry.buckets[name] for name in in_use} | {folder: n_buckets}
-        return folder
-
-
-def _newest(patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
-    return patches.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
+    def _write_buckets(self, name: str, rows: DataFrame, numbers: Iterable[int]) -> None:
+        """Make ``rows`` the content of these buckets. Several tasks share a large one."""
+        entry = self._entries[name]
+        column, n_buckets = entry.bucketed_by, len(entry.folders)
+        numbered = derive(rows, _bucket=buckets.bucket_of(column, n_buckets))
+        ordered = numbered.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", column)
+        folder = self._write(f"{name}-in-{n_buckets}", ordered, ["_bucket"])
+        written = self._folder_bytes(folder)
+        for number in numbers:
+            part = f"_bucket={number}"
+            entry.folders[number] = f"{folder}/{part}" if part in written else None
+            entry.bucket_bytes[number] = written.get(part, 0)
+
+    def _split_to_size(self, name: str) -> None:
+        entry = self._entries[name]
+        added = range(len(entry.folders), buckets.needed(self._spark, sum(entry.bucket_bytes)))
+        if added:
+            split = buckets.split_to_reach(added.start, added.stop)
+            entry.folders += [None] * len(added)
+            entry.bucket_bytes += [0] * len(added)
+            self._write_buckets(name, self._scan(entry, split), [*split, *added])
+
+    def _folder_bytes(self, folder: str) -> Mapping[str, int]:
+        return Location(self._spark, f"{self._root}/{folder}").bytes_by_folder()
 
 
 def published(spark: SparkSession, output: str) -> Version:
@@ -267,6 +237,19 @@ def has_data(spark: SparkSession, location: str | None) -> bool:
     return Location(spark, location).has_files()
 
 
+def ever_written(
+    spark: SparkSession, output: str, names: Sequence[str], schema: str
+) -> DataFrame | None:
+    """Some columns of these tables in every version and stopped run; None if there is none."""
+    tables = f"v*/{{{','.join(names)}}}{{,-in-*}}"
+    if not Location(spark, output).holds(tables):
+        return None
+    # A stopped write leaves the files of its finished tasks in a folder that scans pass over.
+    places = (tables, f"{tables}/_temporary/*/task_*")
+    paths = [f"{output}/{place}" for place in places if Location(spark, output).holds(place)]
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 @contextmanager
 def publish(spark: SparkSession, output: str) -> Iterator[Draft]:
     """Write the next version of an output folder; readers see it once the block has succeeded."""
@@ -280,9 +263,8 @@ def publish(spark: SparkSession, output: str) -> Iterator[Draft]:
 
 
 def compact(spark: SparkSession, output: str) -> Version:
-    """Rewrite every table that has grown in steps as one folder, to keep reading it fast."""
+    """Rewrite every table that has been appended to as one folder, to keep reading it fast."""
     with publish(spark, output) as draft:
-        for name in draft:
-            if draft.is_parquet(name) and len(draft.folders(name)) > 1:
-                draft.replace_by_athlete(name, draft.read(name))
+        for name in filter(draft.is_appended, draft):
+            draft.replace(name, draft.read(name).hint("rebalance"))
     return draft

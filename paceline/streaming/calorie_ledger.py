@@ -43,7 +43,7 @@ def new_entries(fetched: DataFrame, details: DataFrame, starting_cache: DataFram
         cached_kcal AS starting_kcal,
         calories AS detail_kcal,
         outcome <=> 'limited' AS limited)"""
-    # The history cap bounds the sessions of one fetch.
+    # With or without a history cap, this row is smaller than the one in which its fetch landed.
     entries = summarise(joined, _CHAIN_ORDER, sessions=f"sort_array(collect_list({session}))")
     arrays = (f"sessions.{name}" for name in ("starts", "starting_kcal", "detail_kcal", "limited"))
     return entries.selectExpr(*_CHAIN_ORDER, *arrays, "CAST(NULL AS array<double>) AS calories")

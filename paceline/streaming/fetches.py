@@ -57,7 +57,7 @@ def new_activities(
     if published(spark, feed.output).marks.get(KNOWN_SESSIONS) != identity:
         stored = ACTIVITIES.read(spark, log).selectExpr(*session).distinct()
         with publish(spark, feed.output) as first:
-            first.replace_by_athlete(KNOWN_SESSIONS, stored)
+            first.replace_bucketed(KNOWN_SESSIONS, stored)
             first.marks[KNOWN_SESSIONS] = identity
 
     def write(listed: DataFrame, draft: Draft) -> None:
@@ -94,7 +94,7 @@ def yearly_totals(
     if YEARLY_TOTALS not in published(spark, feed.output):
         stored = derive(dated_sessions(ACTIVITIES.read(spark, log), rules), fetch_id="bigint(NULL)")
         with publish(spark, feed.output) as first:
-            first.replace(YEARLY_TOTALS, _totals(stored))
+            first.replace_bucketed(YEARLY_TOTALS, _totals(stored))
 
     def write(batch: DataFrame, draft: Draft) -> None:
         with staged(batch) as fetches:

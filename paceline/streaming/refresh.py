@@ -11,7 +11,8 @@ from paceline.operators.calories import calorie_cache, landed_details
 from paceline.operators.fetch_history import FETCH_POSITION
 from paceline.operators.fetches import AUDIT_COLUMNS, audit_landed, fetched_sessions
 from paceline.operators.frames import summarise
-from paceline.operators.gear import assign_gear
+from paceline.operators.gear import assign_gear, gear_timeline
+from paceline.operators.skew import of_athletes
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.scratch import staged
@@ -24,6 +25,8 @@ from paceline.streaming.runner import Feed
 LEDGER = "calorie_ledger"
 STARTING_CALORIES = "starting_calories"
 
+_FETCH_KEY = ["athlete_id", "fetch_id"]
+
 
 def refresh_stream(
     spark: SparkSession,
@@ -36,28 +39,31 @@ def refresh_stream(
     """Replace each fetched athlete in the log in the feed's output, which begins as ``start``.
 
     The result equals one batch refresh per fetch, in the order in which the fetches were made,
-    whenever they land. Unsound fetches change nothing and are quarantined with their verdict.
+    whenever they land. Unsound fetches change nothing and are quarantined with their verdict. All
+    tables are bucketed by athlete, so a batch reads and rewrites only its athletes' buckets.
     """
     _publish_start(spark, feed.output, start)
 
-    def with_gear(sessions: DataFrame) -> DataFrame:
-        periods, names = GEAR_PERIODS.read(spark, gear_periods), GEAR_NAMES.read(spark, gear_names)
-        return ACTIVITIES.conform(assign_gear(sessions, periods, names, rules))
+    def with_gear(sessions: DataFrame, timeline: DataFrame) -> DataFrame:
+        names = GEAR_NAMES.read(spark, gear_names)
+        return ACTIVITIES.conform(assign_gear(sessions, timeline, names, rules))
 
     def write(batch: DataFrame, draft: Draft) -> None:
+        periods = GEAR_PERIODS.read(spark, gear_periods)
         with (
             staged(audit_landed(_unseen(batch, draft), rules)) as fetches,
             staged(_replay(fetches, draft, rules)) as replayed,
+            staged(gear_timeline(of_athletes(periods, fetches))) as timeline,
         ):
             latest = _latest_calories(replayed)
             fetched = fetched_sessions(fetches, rules, keep=["fetch_id"])
-            rows = with_gear(fetched.join(latest, ["athlete_id", "fetch_id", "src_order"]))
+            rows = with_gear(fetched.join(latest, [*_FETCH_KEY, "src_order"]), timeline)
             changed = _add_restated(rows, latest, draft)
             rejected = fetches.where("verdict <> 'ok'").select(*FETCH_COLUMNS, *AUDIT_COLUMNS)
             writes = [
                 partial(draft.upsert, ACTIVITIES.name, changed, ["athlete_id"]),
-                partial(draft.upsert, LEDGER, replayed.drop("role"), ["athlete_id", "fetch_id"]),
-                partial(draft.append, QUARANTINE, rejected),
+                partial(draft.upsert, LEDGER, replayed.drop("role"), _FETCH_KEY),
+                partial(draft.upsert, QUARANTINE, rejected, _FETCH_KEY),
             ]
             run_together(spark, writes)
 
@@ -71,7 +77,7 @@ def _publish_start(spark: SparkSession, output: str, start: str | None) -> None:
     with publish(spark, output) as draft:
         log = ACTIVITIES.read_if_present(spark, output if ACTIVITIES.name in draft else start)
         tables = {ACTIVITIES.name: log, STARTING_CALORIES: calorie_cache(log)}
-        run_together(spark, (partial(draft.replace_by_athlete, *table) for table in tables.items()))
+        run_together(spark, (partial(draft.replace_bucketed, *table) for table in tables.items()))
 
 
 def _unseen(landed: DataFrame, draft: Draft) -> DataFrame:

@@ -99,8 +99,21 @@ def test_csv_refresh_reuses_calories_and_leaves_other_logs_alone(spark, run, tmp
     assert (logs / "1.csv").read_text(encoding="utf-8") == earlier
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[set[int]]:
+    """The athletes of each year-over-year comparison that the scheduled job computes."""
+    athletes = []
+
+    def recording(sessions, as_of):
+        athletes.append(set(values(sessions, "athlete_id")))
+        return totals.year_over_year(sessions, as_of)
+
+    monkeypatch.setattr(scheduled, "year_over_year", recording)
+    return athletes
+
+
 def test_a_stop_between_refresh_and_report_is_finished_by_a_rerun(
-    spark, run, log, tmp_path, output, monkeypatch
+    spark, run, log, tmp_path, output, monkeypatch, compared
 ):
     snapshot = str(tmp_path / "snapshot")
     scheduled.publish_year_over_year(spark, log, output, AS_OF)
@@ -113,16 +126,15 @@ def test_a_stop_between_refresh_and_report_is_finished_by_a_rerun(
     assert (published(spark, snapshot).number, updated.number) == (1, 2)
     years = updated.read(scheduled.YEAR_OVER_YEAR).where("measure = 'sessions'")
     assert values(years, "year", "total", by="athlete_id") == [(2025, 2), (2019, 1), (2019, 1)]
-    patch_rows = spark.read.parquet(updated.folders(scheduled.YEAR_OVER_YEAR)[-1])
-    assert set(values(patch_rows, "athlete_id", by="athlete_id")) == {1}
+    assert compared[-1] == {1}
 
-    next_day = scheduled.refresh_and_report(spark, run, snapshot, output, date(2025, 8, 2))
-    assert len(next_day.folders(scheduled.YEAR_OVER_YEAR)) == 1
+    scheduled.refresh_and_report(spark, run, snapshot, output, date(2025, 8, 2))
+    assert len(compared[-1]) == 3
 
 
 @pytest.mark.parametrize("start_version, reported", [(1, "start"), (2, "start"), (1, "other")])
 def test_the_report_follows_the_snapshot_whatever_log_it_was_built_on(
-    spark, run, log, tmp_path, output, start_version, reported
+    spark, run, log, tmp_path, output, compared, start_version, reported
 ):
     start, other, snapshot = (str(tmp_path / name) for name in ("start", "other", "snapshot"))
     for _ in range(start_version):
@@ -132,17 +144,16 @@ def test_the_report_follows_the_snapshot_whatever_log_it_was_built_on(
     )
     scheduled.publish_year_over_year(spark, str(tmp_path / reported), output, AS_OF)
 
-    def rerun_and_compare() -> int:
+    def rerun_and_compare() -> set[int]:
         updated = scheduled.refresh_and_report(spark, run, snapshot, output, AS_OF, start=start)
         wanted = totals.year_over_year(dated_sessions(ACTIVITIES.read(spark, snapshot)), AS_OF)
         assert_same_table(updated.read(scheduled.YEAR_OVER_YEAR).toArrow(), wanted.toArrow())
-        return len(updated.folders(scheduled.YEAR_OVER_YEAR))
+        return compared[-1]
 
-    # A second folder shows that only the refreshed athletes were written.
-    assert rerun_and_compare() == (2 if reported == "start" else 1)
+    assert (rerun_and_compare() == {1}) == (reported == "start")
     upkeep.dedupe_activities(spark, other, snapshot)
     scheduled.publish_year_over_year(spark, start, output, AS_OF)
-    assert rerun_and_compare() == 1
+    assert 8 in rerun_and_compare()
 
 
 def test_the_report_writes_twelve_tables_and_a_failed_run_leaves_them(

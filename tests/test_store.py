@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
-from paceline.sources.scratch import CHECKPOINT_SETTING, materialize, staged
+from paceline.sources import buckets
+from paceline.sources.scratch import CHECKPOINT_SETTING, Slot, counted, materialize, staged
 from paceline.sources.store import compact, publish, published
-from tests.support.plans import final_plan, plan
+from tests.support.plans import plan
 
 
 @pytest.fixture
@@ -44,11 +46,22 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, output):
     assert stored(spark, output) == [(2, "a")]
 
 
-@pytest.mark.parametrize("most_patches", [1, 2])
-def test_upserts_replace_whole_keys_however_they_are_folded(
-    spark, output, monkeypatch, most_patches
-):
-    monkeypatch.setattr("paceline.sources.store.MOST_PATCHES", most_patches)
+@pytest.fixture
+def small_buckets(spark):
+    session = spark.newSession()
+    session.conf.set(buckets.BUCKET_BYTES_SETTING, "16000")
+    return session
+
+
+def logs(spark, athletes, rows_each=80, salt=0):
+    ids = spark.range(athletes.start * rows_each, athletes.stop * rows_each, numPartitions=1)
+    return ids.selectExpr(f"id DIV {rows_each} AS athlete_id", f"xxhash64(id, {salt}) AS value")
+
+
+@pytest.mark.parametrize("bucket_bytes", [buckets.BUCKET_BYTES, 700])
+def test_upserts_replace_whole_keys_however_many_buckets_there_are(spark, output, bucket_bytes):
+    spark = spark.newSession()
+    spark.conf.set(buckets.BUCKET_BYTES_SETTING, str(bucket_bytes))
     with publish(spark, output) as draft:
         draft.replace("t", pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     with publish(spark, output) as draft:
@@ -56,51 +69,67 @@ def test_upserts_replace_whole_keys_however_they_are_folded(
     with publish(spark, output) as draft:
         cleared = pairs(spark, (3, None), (4, None), (5, None))
         draft.upsert("t", pairs(spark, (4, "h"), (4, "i")), ["key"], cleared)
-    wanted = [(1, "e"), (2, "c"), (4, "h"), (4, "i")]
-    assert stored(spark, output) == wanted
-    assert len(published(spark, output).folders("t")) == 1 + most_patches
-    assert len(compact(spark, output).folders("t")) == 1
-    assert stored(spark, output) == wanted
+    with publish(spark, output) as draft:
+        draft.upsert("t", cleared.limit(0), ["key"])
+    assert stored(spark, output) == [(1, "e"), (2, "c"), (4, "h"), (4, "i")]
+    assert not re.search("Exchange|Join|Union", plan(draft.read("t")))
+    assert compact(spark, output).folders("t") == draft.folders("t")
 
 
-@pytest.mark.parametrize("most_pushed, picking", [(0, "BroadcastHashJoin"), (1, "PushedFilters")])
-def test_picking_athletes_comes_before_the_shuffle_that_merges_upserts(
-    spark, output, monkeypatch, most_pushed, picking
-):
-    monkeypatch.setattr("paceline.sources.store.MOST_PUSHED_ATHLETES", most_pushed)
-    for value in "ab":
-        with publish(spark, output) as draft:
-            rows = pairs(spark, (1, value), (2, value)).toDF("athlete_id", "value")
-            draft.upsert("t", rows, ["athlete_id"])
-    picked = draft.read("t", only=rows.where("athlete_id = 1"))
-    assert [tuple(row) for row in picked.collect()] == [(1, "b")]
-    steps = final_plan(picked)
-    assert steps.index("Exchange hashpartitioning") < steps.index(picking)
+def test_further_buckets_take_keys_only_from_those_that_are_split(spark):
+    counts = [1, 2, 3, 4, 5, 11, 12, 16, 17, 70]
+    numbers = (f"{buckets.bucket_of('id', n)} AS of_{n}" for n in counts)
+    placed = spark.range(5000).selectExpr(*numbers).toPandas()
+    for fewer, more in combinations(counts, 2):
+        before, after = placed[f"of_{fewer}"], placed[f"of_{more}"]
+        assert set(after) == set(range(more)) and (after[before != after] >= fewer).all()
+        assert sorted(set(before[before != after])) == buckets.split_to_reach(fewer, more)
 
 
-def test_a_table_stored_by_athlete_is_read_only_where_the_athletes_are(spark, output):
-    rows = spark.range(-50, 50).toDF("athlete_id")
+def test_no_batch_of_one_athlete_rewrites_a_growing_table(small_buckets, output):
+    spark, n_folders = small_buckets, []
+    wanted = logs(spark, range(150))
     with publish(spark, output) as draft:
-        draft.replace_by_athlete("t", rows)
-        draft.replace_by_athlete("empty", rows.limit(0))
-    picked = draft.read("t", only=rows.where("athlete_id = -7"))
-    assert [tuple(row) for row in picked.collect()] == [(-7,)]
-    steps = plan(picked, "formatted")
-    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d", steps)
-    assert "EqualTo(athlete_id,-7)" in steps
-    assert draft.read("t", only=rows).count() == draft.read("t").count() == 100
+        draft.replace_bucketed("t", logs(spark, range(200)))
+    for athlete in range(150, 250):
+        earlier = set(draft.folders("t"))
+        with publish(spark, output) as draft:
+            draft.upsert("t", logs(spark, range(athlete, athlete + 1), salt=1), ["athlete_id"])
+        # The athlete's bucket, and now and then the two halves of one that was split.
+        assert 1 <= len(set(draft.folders("t")) - earlier) <= 3
+        n_folders.append(len(draft.folders("t")))
+    assert 8 <= n_folders[0] < n_folders[-1]
+    wanted = wanted.union(logs(spark, range(150, 250), salt=1))
+    assert stored(spark, output) == sorted(map(tuple, wanted.collect()))
+
+
+@pytest.mark.parametrize(
+    "most_pushed, picking", [(0, "BroadcastHashJoin"), (1, "EqualTo(athlete_id,7)")]
+)
+def test_a_bucketed_table_is_read_only_where_the_athletes_are(
+    small_buckets, output, monkeypatch, most_pushed, picking
+):
+    monkeypatch.setattr("paceline.operators.skew.MOST_PUSHED_ATHLETES", most_pushed)
+    rows = logs(small_buckets, range(100))
+    with publish(small_buckets, output) as draft:
+        draft.replace_bucketed("t", rows)
+        draft.replace_bucketed("empty", rows.limit(0))
+    picked = draft.read("t", only=rows.where("athlete_id = 7"))
+    assert [row.athlete_id for row in picked.collect()] == [7] * 80
+    assert len({Path(file).parent for file in picked.inputFiles()}) == 1 < len(draft.folders("t"))
+    assert picking in plan(picked, "formatted")
+    assert draft.read("t", only=rows).count() == draft.read("t").count() == 8000
     assert draft.read("empty", only=rows).count() == 0
 
 
-def test_appended_folders_are_folded(spark, output, monkeypatch):
-    monkeypatch.setattr("paceline.sources.store.MOST_PATCHES", 2)
-    n_folders = []
-    for key in range(10):
+def test_an_append_rewrites_nothing_until_the_table_is_compacted(spark, output):
+    for key in range(3):
         with publish(spark, output) as draft:
-            draft.append("t", pairs(spark, (key, "a")).toDF("athlete_id", "value"))
-        n_folders.append(len(draft.folders("t")))
-    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert stored(spark, output) == [(key, "a") for key in range(10)]
+            earlier = draft.folders("t") if key else []
+            draft.append("t", pairs(spark, (key, "a")))
+        assert draft.folders("t")[:-1] == earlier
+    assert len(compact(spark, output).folders("t")) == 1
+    assert stored(spark, output) == [(key, "a") for key in range(3)]
 
 
 def test_the_slower_of_two_writers_fails(spark, output):
@@ -136,3 +165,24 @@ def test_staged_rows_are_gone_after_their_block(spark):
         files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
         assert rows.count() == 3 and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_slot_keeps_only_the_latest_state_of_a_loop(spark):
+    slot = Slot()
+    first = slot.store(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    with pytest.raises(Exception, match="stopped"):
+        slot.store(first.selectExpr("bigint(raise_error('stopped')) AS id"))
+    second = slot.store(first.selectExpr("id + 1 AS id"))
+    assert not any(file.exists() for file in files)
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("condition, n_rows", [("true", 5), ("id > 9", 0), ("false", 0)])
+def test_rows_are_counted_by_the_job_that_writes_them(spark, condition, n_rows):
+    context = spark.sparkContext
+    context.setJobGroup(condition, "counting")
+    rows, count = counted(spark.range(5).where(condition))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert count == rows.count() == n_rows
+    assert len(context.statusTracker().getJobIdsForGroup(condition)) == 1

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -14,6 +13,7 @@ import pytest
 
 from paceline.plans.refresh import Run, refresh_snapshot
 from paceline.rules import Rules
+from paceline.sources.buckets import BUCKET_BYTES_SETTING
 from paceline.sources.store import Version, compact, published
 from paceline.sources.tables import (
     ACTIVITIES,
@@ -219,23 +219,28 @@ def test_a_late_fetch_passes_its_calories_on_like_a_batch_refresh(spark, tmp_pat
         (refresh_stream, "starting_calories"), (fetches.new_activities, "known_sessions")
     ]
 )
-def test_a_second_batch_reads_only_its_athletes_partitions(
-    spark, tmp_path, monkeypatch, job, table
-):
-    stored = [session(athlete_id=athlete, activity_id=9, calories=1) for athlete in range(100)]
+def test_a_second_batch_reads_only_its_athletes_buckets(spark, tmp_path, monkeypatch, job, table):
+    spark = spark.newSession()
+    spark.conf.set(BUCKET_BYTES_SETTING, "8000")
+    stored = [session(athlete_id=athlete, activity_id=9, calories=1) for athlete in range(10_000)]
     log, feed = land(tmp_path, ACTIVITIES, stored), feed_for(tmp_path, LANDED_FETCHES)
     land(tmp_path, LANDED_FETCHES, [landed(1, 1, fetch_pages(listed(1)), athlete_id=41)])
     job(spark, feed, log).awaitTermination()
 
-    scans, read = {}, Version.read
+    scans, folders, read, first = {}, {}, Version.read, published(spark, feed.output)
 
     def recording(version, name, only=None):
         rows = read(version, name, only)
         scans[name] = plan(rows, "formatted")
+        folders[name] = {Path(file).parent for file in rows.inputFiles()}
         return rows
 
     monkeypatch.setattr(Version, "read", recording)
     land(tmp_path, LANDED_FETCHES, [landed(2, 2, fetch_pages(listed(2)), athlete_id=42)])
     job(spark, feed, log).awaitTermination()
-    assert re.search(r"PartitionFilters: .*_bucket#\d+ = \d", scans[table])
+    assert len(folders[table]) == 1 < len(first.folders(table))
+    second = published(spark, feed.output)
+    for name in first:
+        kept = set(first.folders(name)) & set(second.folders(name))
+        assert kept or len(first.folders(name)) == 1, f"all of {name} was rewritten"
     assert len(scans) > 1 and all("EqualTo(athlete_id,42)" in text for text in scans.values())
