@@ -9,7 +9,7 @@ from paceline.functions.dates import iso_date
 from paceline.functions.periods import clock_text
 from paceline.operators.frames import derive, summarise, where_computed
 from paceline.operators.imports import parse_measures
-from paceline.operators.skew import ROWS_BEFORE, Total, running
+from paceline.operators.skew import ROWS_BEFORE, Total, running, splittable_join
 from paceline.rules import DEFAULT_RULES, Rules
 
 
@@ -116,36 +116,43 @@ def backfill_schedule(
     """
     unknown = fetched.join(cache, ["athlete_id", "started_at"], "left_anti")
     candidates = _with_details(unknown, details.where("outcome = 'success'"), "inner")
-    queues = summarise(
-        candidates,
-        ["athlete_id"],
-        queue="sort_array(collect_list(struct(src_order, activity_id, detail_kcal)))",
+    budget = rules.detail_budget
+    queued = _in_fetch_order(
+        derive(candidates, is_filled="coalesce(detail_kcal > 0, false)"),
+        rules,
+        ahead=ROWS_BEFORE,
+        blocked_by=Total("sum", "IF(is_filled, 0, 1)"),
     )
-    # A refresh reaches as far down the queue as the budget plus everything filled before it.
-    filled = "scan.filled + IF(entry.detail_kcal > 0, 1, 0)"
-    reach, next_reach = "element_at(scan.reaches, -1)", f"{rules.detail_budget} + {filled}"
-    reaches = f"""aggregate(
-        queue,
-        named_struct('seen', 0, 'filled', 0, 'reaches', array({rules.detail_budget})),
-        (scan, entry) -> IF(scan.seen = {reach}, scan, named_struct(
-            'seen', scan.seen + 1,
-            'filled', {filled},
-            'reaches', IF(scan.seen + 1 = {reach},
-                array_append(scan.reaches, {next_reach}), scan.reaches)))).reaches"""
-    entries = derive(queues, reaches=reaches).selectExpr(
-        "athlete_id", "reaches", "posexplode(queue) AS (ahead, entry)"
+    # Only the first sessions without calories matter, so the budget bounds this list.
+    blockers = summarise(
+        queued.where(f"NOT is_filled AND blocked_by < {budget}"),
+        ["athlete_id"],
+        blockers="sort_array(collect_list(ahead))",
     )
-    first_reached = "array_position(transform(reaches, reach -> ahead < reach), true)"
-    return derive(entries, first_round=f"nullif(int({first_reached}), 0)").selectExpr(
+    # Each refresh gets further by the budget less the blockers that it has passed. That gives the
+    # refreshes from one blocker to the next, and from the last one to the session itself.
+    pace = f"({budget} - passed.blockers)"
+    needed = f"IF(passed.reach > goal, 0, (goal - passed.reach) DIV {pace} + 1)"
+    rounds = f"""aggregate(
+        array_append(slice(coalesce(blockers, array()), 1, int(blocked_by)), ahead),
+        named_struct('rounds', 0L, 'reach', 0L, 'blockers', 0),
+        (passed, goal) -> named_struct(
+            'rounds', passed.rounds + {needed},
+            'reach', passed.reach + {needed} * {pace},
+            'blockers', passed.blockers + 1)).rounds"""
+    return derive(
+        splittable_join(queued, blockers, ["athlete_id"], "left"),
+        first_round=f"IF(blocked_by < {budget}, int({rounds}), NULL)",
+    ).selectExpr(
         "athlete_id",
-        "entry.src_order",
-        "entry.activity_id",
+        "src_order",
+        "activity_id",
         """CASE
             WHEN first_round IS NULL THEN 'starved'
-            WHEN entry.detail_kcal > 0 THEN 'filled'
+            WHEN is_filled THEN 'filled'
             ELSE 'no_calories' END AS state""",
         "first_round",
-        "IF(first_round IS NULL, 0D, greatest(entry.detail_kcal, 0D)) AS calories",
+        "IF(first_round IS NULL, 0D, greatest(detail_kcal, 0D)) AS calories",
     )
 
 

@@ -7,7 +7,7 @@ follows from each page's number, outcome and size alone; the records stay with t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from paceline.functions import bodies
 from paceline.functions.bodies import ALL_FIELDS, HTTP_OK, ID_ONLY, SESSION_FIELDS
 from paceline.functions.sql import lookup, one_of
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import Total, filter_join, running
+from paceline.operators.skew import Total, running, sized_lookup, slice_rows
 from paceline.rules import DEFAULT_RULES, KMH_PER_MS, Rules
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import observed
 
 AUDIT_COLUMNS = ("verdict", "pages_read", "n_records", "failed_page")
 
@@ -48,6 +48,7 @@ class RunFetches(NamedTuple):
 
     verdicts: DataFrame
     sessions: DataFrame
+    n_accepted: int
 
     @property
     def accepted(self) -> DataFrame:
@@ -56,7 +57,15 @@ class RunFetches(NamedTuple):
 
     def of_accepted(self, rows: DataFrame) -> DataFrame:
         """The rows of the athletes with a sound fetch; no others need to be parsed or shuffled."""
-        return filter_join(rows, self.accepted, ["athlete_id"], "left_semi")
+        return self._join(rows, "left_semi")
+
+    def of_others(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`of_accepted` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        athletes = sized_lookup(self.accepted.select("athlete_id"), self.n_accepted)
+        return rows.join(athletes, "athlete_id", how)
 
 
 def parse_pages(responses: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -80,19 +89,33 @@ def audit_run(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     The verdict is ``ok``, ``empty``, ``incomplete`` (a page never landed) or the outcome of the
     page that failed.
     """
-    return _verdicts(walk_pages(responses, rules), rules)
+    return _verdicts(_judge_pages(_sized_pages(responses, ID_ONLY), rules))
 
 
 def read_run(
     responses: DataFrame, rules: Rules = DEFAULT_RULES, fields: Sequence[str] = ALL_FIELDS
 ) -> RunFetches:
-    """The verdicts and sessions of a refresh run. Its pages are parsed now, and stored."""
-    pages = materialize(_sized_pages(responses, fields))
-    walked = _walk_pages(pages, rules)
-    verdicts = _verdicts(walked, rules)
-    read = walked.where("is_read").join(verdicts.where("verdict = 'ok'"), "athlete_id", "left_semi")
-    used = pages.dropDuplicates(_PAGE).join(read.select(*_PAGE, "records_before"), _PAGE)
-    return RunFetches(verdicts, fetched_sessions(used, rules, offset="records_before"))
+    """The verdicts and sessions of a refresh run. Its pages are parsed and walked now, once.
+
+    The walk sees only the sizes of the pages, and picks one copy of each page that counts. The
+    records are joined to that small table, so they cross no shuffle while it can be broadcast.
+    """
+    numbered = derive(_sized_pages(responses, fields), page_id="monotonically_increasing_id()")
+    pages, landed = observed(
+        numbered, n_pages="count(*)", longest="coalesce(1L + max(page_no) - min(page_no), 0)"
+    )
+    # Sizes that fit in one slice are walked without a shuffle.
+    sizes = pages if landed["n_pages"] > slice_rows(pages) else pages.coalesce(1)
+    is_used = "is_read AND verdict = 'ok'"
+    walked, counts = observed(
+        _judge_pages(sizes, rules, landed["longest"]),
+        used=f"count_if({is_used})",
+        accepted=f"count_if({is_used} AND page_no = 1)",
+    )
+    offsets = walked.where(is_used).select("page_id", "records_before")
+    used = pages.join(sized_lookup(offsets, counts["used"]), "page_id")
+    sessions = fetched_sessions(used, rules, offset="records_before")
+    return RunFetches(_verdicts(walked), sessions, counts["accepted"])
 
 
 def audit_landed(
@@ -183,26 +206,43 @@ def _sized_pages(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _walk_pages(pages: DataFrame, rules: Rules) -> DataFrame:
+def _walk_pages(
+    pages: DataFrame, rules: Rules, *further: Mapping[str, Total], most_pages: int | None = None
+) -> DataFrame:
     earlier = {
         "records_before": Total("sum", "IF(page_no >= 1, n_records, 0)"),
         "full_pages_before": Total("sum", "IF(page_no >= 1 AND outcome = 'rows', 1, 0)"),
     }
     distinct = pages.drop("records").dropDuplicates(_PAGE)
-    counted = running(distinct, ["athlete_id"], ["page_no"], earlier)
-    is_read = f"page_no = full_pages_before + 1 AND NOT {_reaches_cap('records_before', rules)}"
-    return derive(counted, is_read=is_read).drop("full_pages_before")
-
-
-def _verdicts(walked: DataFrame, rules: Rules) -> DataFrame:
-    read = summarise(
-        walked,
-        ["athlete_id"],
-        pages_read="count_if(is_read)",
-        n_records="coalesce(sum(n_records) FILTER (WHERE is_read), 0)",
-        last_outcome="max_by(outcome, page_no) FILTER (WHERE is_read)",
+    counted = running(
+        distinct, ["athlete_id"], ["page_no"], earlier, *further, most_rows=most_pages
     )
-    return _with_verdict(read, rules).select("athlete_id", *AUDIT_COLUMNS)
+    return derive(counted, is_read=_is_read(rules)).drop("full_pages_before")
+
+
+def _is_read(rules: Rules) -> str:
+    return f"(page_no = full_pages_before + 1 AND NOT {_reaches_cap('records_before', rules)})"
+
+
+def _judge_pages(pages: DataFrame, rules: Rules, most_pages: int | None = None) -> DataFrame:
+    """The walked pages, each with the verdict on its fetch. One sort serves both."""
+
+    def over_read_pages(function: str, value: str) -> Total:
+        return Total(function, f"IF({_is_read(rules)}, {value}, NULL)", whole_group=True)
+
+    per_fetch = {
+        "first_page": Total("min", "page_no", whole_group=True),
+        "pages_read": over_read_pages("sum", "1"),
+        "records_read": over_read_pages("sum", "n_records"),
+        # Paging stops at the first page without rows, so at most one such page is read.
+        "last_outcome": over_read_pages("max", "nullif(outcome, 'rows')"),
+    }
+    walked = _walk_pages(pages, rules, per_fetch, most_pages=most_pages)
+    return _with_verdict(derive(walked, n_records="records_read"), rules)
+
+
+def _verdicts(judged: DataFrame) -> DataFrame:
+    return judged.where("page_no <=> first_page").select("athlete_id", *AUDIT_COLUMNS)
 
 
 def _with_verdict(read: DataFrame, rules: Rules) -> DataFrame:

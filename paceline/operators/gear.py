@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paceline.functions.sports import gear_by_date
 from paceline.functions.sql import literal, or_fail
 from paceline.operators.frames import derive, summarise, sums, where_computed
+from paceline.operators.intervals import disjoint_spans
 from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.operators.totals import HOURS, YEAR_AND_ALL_TIME
 from paceline.rules import DEFAULT_RULES, WALK, Rules
@@ -14,6 +16,12 @@ from paceline.sources.scratch import materialize
 
 MILESTONE_KM = 500
 
+_OWNER = ["athlete_id", "activity_type"]
+# Times outside all real ones: where an undated session is placed, and the two open bounds.
+_UNDATED = "TIMESTAMP_NTZ '-200001-01-01'"
+_EVER_SINCE = "TIMESTAMP_NTZ '-200000-01-01'"
+_FOR_EVER = "TIMESTAMP_NTZ '+200000-01-01'"
+
 
 def resolve_gear_names(fetched: DataFrame, gear_names: DataFrame) -> DataFrame:
     """Add ``gear``: the name of the session's ``gear_id``, or the id itself unless ``is_known``."""
@@ -30,32 +38,50 @@ def resolve_gear_names(fetched: DataFrame, gear_names: DataFrame) -> DataFrame:
     ).drop("lookup_id", "name", "found")
 
 
+def gear_timeline(periods: DataFrame) -> DataFrame:
+    """The period in force at each time, as spans that do not overlap.
+
+    Where periods overlap, the ``winner`` is the one that began last, then the highest
+    ``period_id``; an earlier one resumes when it ends. Only a period without any bound covers
+    undated sessions.
+    """
+    bounded = periods.where("activity_type IS NOT NULL").selectExpr(
+        *_OWNER,
+        f"coalesce(valid_from, IF(valid_to IS NULL, {_UNDATED}, {_EVER_SINCE})) AS since",
+        f"coalesce(valid_to, {_FOR_EVER}) AS until",
+        "struct(valid_from, period_id, gear) AS winner",
+    )
+    return disjoint_spans(bounded, _OWNER)
+
+
+def stored_timeline(periods: DataFrame) -> DataFrame:
+    """The :func:`gear_timeline`, computed now, so that the planner knows its true size."""
+    return materialize(gear_timeline(periods))
+
+
 def assign_gear(
-    fetched: DataFrame, periods: DataFrame, gear_names: DataFrame, rules: Rules = DEFAULT_RULES
+    fetched: DataFrame, timeline: DataFrame, gear_names: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add ``gear`` and its ``origin``: the athlete's own period, a default, or the gear id.
 
-    Where periods overlap the one that began last wins, then the highest ``period_id``.
+    One range join to the :func:`gear_timeline` gives each session at most one period.
     """
-    moment = ["athlete_id", "activity_type", "started_at"]
-    # An inner join lets Spark split either side, and its matches are reduced before any shuffle.
-    covering = (
-        fetched.selectExpr(*moment)
-        .join(periods, ["athlete_id", "activity_type"])
-        .where("valid_from IS NULL OR valid_from <= started_at")
-        .where("valid_to IS NULL OR started_at < valid_to")
+    spans = timeline.toDF("owner_id", "owner_type", "since", "until", "own")
+    moment = f"coalesce(started_at, {_UNDATED})"
+    is_within = F.expr(
+        f"""athlete_id = owner_id AND activity_type = owner_type
+        AND since <= {moment} AND {moment} < until"""
     )
-    winners = summarise(covering, moment, own="max(struct(valid_from, period_id, gear))")
     default = gear_by_date("activity_type", "started_at", rules.default_gear)
     return derive(
-        resolve_gear_names(fetched, gear_names).join(winners, moment, "left"),
+        resolve_gear_names(fetched, gear_names).join(spans, is_within, "left"),
         gear=f"IF(own IS NOT NULL, own.gear, coalesce({default}, gear))",
         origin=f"""CASE
             WHEN own IS NOT NULL THEN 'period'
             WHEN {default} IS NOT NULL THEN 'default'
             ELSE 'gear_id' END""",
         period_id="own.period_id",
-    ).drop("own", "is_known")
+    ).drop(*spans.columns, "is_known")
 
 
 def audit_periods(periods: DataFrame) -> DataFrame:

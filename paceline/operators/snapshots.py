@@ -1,4 +1,4 @@
-"""Changing the stored log: replacing athletes, merging, backfilling and showing the difference."""
+"""Changing the stored log: merging, backfilling and showing the difference."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from paceline.operators.fetches import EDITABLE_FIELDS, RunFetches
 from paceline.operators.frames import derive, first_per_key, summarise, where_computed
 from paceline.operators.skew import ROWS_BEFORE, filter_join, running, salted_join, splittable_join
+from paceline.rules import DEFAULT_RULES, Rules
 from paceline.sources.scratch import materialize
 from paceline.sources.tables import ACTIVITIES
 
@@ -18,11 +19,6 @@ _SAME_SESSION = """struct(
     date(started_at) AS day, activity_type, coalesce(moving_s, 0D) AS moving_s)"""
 
 
-def replace_athletes(log: DataFrame, new_rows: DataFrame, athletes: DataFrame) -> DataFrame:
-    """The log with all rows of ``athletes`` exchanged for ``new_rows``."""
-    return filter_join(log, athletes, ["athlete_id"], "left_anti").unionByName(new_rows)
-
-
 def snapshot_changes(log: DataFrame, fetched: DataFrame) -> DataFrame:
     """The sessions that a refresh would have ``inserted``, ``updated`` or ``removed``.
 
@@ -53,7 +49,7 @@ def snapshot_changes(log: DataFrame, fetched: DataFrame) -> DataFrame:
     ).where("changed_fields IS DISTINCT FROM ''")
 
 
-def merge_sessions(log: DataFrame, source: DataFrame) -> DataFrame:
+def merge_sessions(log: DataFrame, source: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Upsert fetched log rows by id, deleting nothing. ``action`` says what became of each row.
 
     Unknown calories never replace known ones. A new id is not inserted where the athlete has a
@@ -63,7 +59,7 @@ def merge_sessions(log: DataFrame, source: DataFrame) -> DataFrame:
     # Only the fetched athletes' rows go through the joins.
     touched = filter_join(log, source, ["athlete_id"], "left_semi")
     untouched = filter_join(log, source, ["athlete_id"], "left_anti")
-    merged = _updated(touched, source).unionByName(_inserted(touched, source))
+    merged = _updated(touched, source).unionByName(_inserted(touched, source, rules))
     return derive(untouched, action="'kept'").unionByName(merged)
 
 
@@ -158,17 +154,20 @@ def _updated(log: DataFrame, source: DataFrame) -> DataFrame:
     return derive(matched, **updates, action="IF(new IS NULL, 'kept', 'updated')").drop("new")
 
 
-def _inserted(log: DataFrame, source: DataFrame) -> DataFrame:
+def _inserted(log: DataFrame, source: DataFrame, rules: Rules) -> DataFrame:
     start = ["athlete_id", "started_at"]
     known_ids = log.selectExpr(*_SESSION_ID).distinct()
     starts_without_id = log.where("activity_id IS NULL").selectExpr(*start).distinct()
     new_ids = source.join(known_ids, _SESSION_ID, "left_anti")
+    new = new_ids.join(starts_without_id, start, "left_anti")
+    counted = running(
+        new, ["athlete_id"], ["src_order"], {"ahead": ROWS_BEFORE}, most_rows=rules.history_cap
+    )
     return derive(
-        _with_last_position(new_ids.join(starts_without_id, start, "left_anti"), log),
-        # The history cap bounds the rows that one athlete's fetch can insert.
-        src_order="last_position + row_number() OVER (PARTITION BY athlete_id ORDER BY src_order)",
+        _with_last_position(counted, log),
+        src_order="last_position + ahead + 1",
         action="'inserted'",
-    ).drop("last_position")
+    ).drop("last_position", "ahead")
 
 
 def _with_last_position(rows: DataFrame, log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from paceline.functions.bodies import ID_AND_START
 from paceline.operators import calories, fetch_history, snapshots
 from paceline.operators.csv_records import read_records
 from paceline.operators.fetches import RunFetches, read_run
-from paceline.operators.gear import assign_gear
+from paceline.operators.gear import assign_gear, stored_timeline
 from paceline.rules import DEFAULT_RULES, Rules
 from paceline.session import run_together
 from paceline.sources.csv_logs import LOG_INDEX, LOGS, read_log_files, write_log_files
@@ -71,11 +71,11 @@ def refresh_snapshot(
         return current
 
     log, source = ACTIVITIES.read_if_present(spark, previous), ACTIVITIES.identity(spark, previous)
-    fetches = _audit(spark, run, rules)
+    fetches, timeline = _read(spark, run, rules)
     verdicts = _verdict_tables(fetches)
     cache = calories.calorie_cache(fetches.of_accepted(log))
-    new_rows = _fetched_log(spark, run, fetches, cache, rules)
-    snapshot = snapshots.replace_athletes(log, new_rows, verdicts[ACCEPTED])
+    new_rows = _fetched_log(spark, run, fetches, timeline, cache, rules)
+    snapshot = fetches.of_others(log).unionByName(new_rows)
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: snapshot, **verdicts})
         draft.marks |= {"run": fingerprint, "lineage": _lineage(source, draft)}
@@ -92,9 +92,10 @@ def merge_keep_history(
 ) -> Version:
     """Like :func:`refresh_snapshot`, but upsert by id, so that history beyond the cap survives."""
     log = ACTIVITIES.read_if_present(spark, previous)
-    fetches = _audit(spark, run, rules)
+    fetches, timeline = _read(spark, run, rules)
     cache = calories.calorie_cache(fetches.of_accepted(log))
-    merged = snapshots.merge_sessions(log, _fetched_log(spark, run, fetches, cache, rules))
+    new_rows = _fetched_log(spark, run, fetches, timeline, cache, rules)
+    merged = snapshots.merge_sessions(log, new_rows, rules)
     with publish(spark, output) as draft:
         draft.replace_all({ACTIVITIES.name: merged, **_verdict_tables(fetches)})
     return draft
@@ -109,10 +110,10 @@ def refresh_csv_logs(
     calories here and for ``read_log_files(spark, previous, output)`` afterwards.
     """
     locations = [place for place in dict.fromkeys([previous, output]) if has_data(spark, place)]
-    fetches = _audit(spark, run, rules)
+    fetches, timeline = _read(spark, run, rules)
     files = fetches.of_accepted(read_log_files(spark, *locations))
     cache = calories.text_calorie_cache(read_records(files))
-    new_rows = _fetched_log(spark, run, fetches, cache, rules)
+    new_rows = _fetched_log(spark, run, fetches, timeline, cache, rules)
     with publish(spark, output) as draft:
         written = write_log_files(new_rows, draft.add_folder(LOGS, keep_earlier=True))
         index_logs = partial(draft.upsert, LOG_INDEX, written, ["athlete_id"])
@@ -153,10 +154,11 @@ def _lineage(source: str, result: Version) -> str:
     return f"{source} became {' '.join(result.folders(ACTIVITIES.name))}"
 
 
-def _audit(spark: SparkSession, run: Run, rules: Rules) -> RunFetches:
-    """The run's fetches, with the verdicts stored because several steps read them."""
-    fetches = read_run(PAGE_RESPONSES.read(spark, run.pages), rules)
-    return fetches._replace(verdicts=materialize(fetches.verdicts))
+def _read(spark: SparkSession, run: Run, rules: Rules) -> tuple[RunFetches, DataFrame]:
+    """The run's fetches and its gear timeline, which are worked out side by side."""
+    audit = partial(read_run, PAGE_RESPONSES.read(spark, run.pages), rules)
+    sweep = partial(stored_timeline, GEAR_PERIODS.read(spark, run.gear_periods))
+    return tuple(run_together(spark, [audit, sweep]))
 
 
 def _verdict_tables(fetches: RunFetches) -> dict[str, DataFrame]:
@@ -164,14 +166,14 @@ def _verdict_tables(fetches: RunFetches) -> dict[str, DataFrame]:
 
 
 def _fetched_log(
-    spark: SparkSession, run: Run, fetches: RunFetches, cache: DataFrame, rules: Rules
+    spark: SparkSession,
+    run: Run,
+    fetches: RunFetches,
+    timeline: DataFrame,
+    cache: DataFrame,
+    rules: Rules,
 ) -> DataFrame:
     """The sessions of the sound fetches as complete log rows, with gear and calories."""
-    geared = assign_gear(
-        fetches.sessions,
-        GEAR_PERIODS.read(spark, run.gear_periods),
-        GEAR_NAMES.read(spark, run.gear_names),
-        rules,
-    )
+    geared = assign_gear(fetches.sessions, timeline, GEAR_NAMES.read(spark, run.gear_names), rules)
     details = calories.latest_details(DETAIL_RESPONSES.read(spark, run.details))
     return ACTIVITIES.conform(calories.enrich_calories(geared, cache, details, rules))

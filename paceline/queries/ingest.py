@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.bodies import CORE_FIELDS
 from paceline.operators import calories, fetch_history, fetches, gear, snapshots
 from paceline.queries import inputs
+from paceline.session import run_together
 from paceline.sources.tables import (
     ACTIVITIES,
     GEAR_NAMES,
@@ -45,9 +48,10 @@ def resolve_gear_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_gear_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched session's gear: from the athlete's periods, the default bikes or its id."""
-    periods, gear_names = GEAR_PERIODS.load(spark, data_dir), GEAR_NAMES.load(spark, data_dir)
-    fetched = inputs.fetched(spark, data_dir, ["start_date_local", "type", "gear_id"])
-    assigned = gear.assign_gear(fetched, periods, gear_names)
+    fetch = partial(inputs.fetched, spark, data_dir, ["start_date_local", "type", "gear_id"])
+    sweep = partial(gear.stored_timeline, GEAR_PERIODS.load(spark, data_dir))
+    fetched, timeline = run_together(spark, [fetch, sweep])
+    assigned = gear.assign_gear(fetched, timeline, GEAR_NAMES.load(spark, data_dir))
     return assigned.selectExpr("athlete_id", "src_order", "gear", "origin", "period_id")
 
 

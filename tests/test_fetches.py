@@ -8,7 +8,7 @@ import pytest
 
 from paceline.operators import calories, fetches
 from paceline.operators.fetch_history import activity_versions, sync_health
-from paceline.operators.gear import assign_gear, audit_periods
+from paceline.operators.gear import assign_gear, audit_periods, gear_timeline
 from paceline.rules import Rules
 from paceline.sources.tables import (
     DETAIL_RESPONSES,
@@ -77,7 +77,7 @@ def test_without_a_cap_a_fetch_of_300_pages_is_read_to_its_end(spark):
     uncapped = Rules(history_cap=None)
     pages = [*(page(n, [listed(n)] * 200) for n in range(1, 301)), page(301, [])]
     pages += [page(n, [listed(n)] * 200, athlete_id=2) for n in range(1, 10)]
-    verdicts, sessions = fetches.read_run(frame(spark, PAGE_RESPONSES, pages), uncapped)
+    verdicts, sessions, _ = fetches.read_run(frame(spark, PAGE_RESPONSES, pages), uncapped)
     audit = values(verdicts, *fetches.AUDIT_COLUMNS, by="athlete_id")
     assert audit == [("ok", 301, 60_000, None), ("incomplete", 9, 1800, 10)]
 
@@ -114,9 +114,8 @@ def test_gear_comes_from_periods_then_defaults_then_ids(spark):
         {**period, "period_id": 1, "valid_from": at("2020-06-01")},
     ]
     names = [{"gear_id": "g1", "gear": "Mos"}, {"gear_id": "1", "gear": "Veer"}]
-    assigned = assign_gear(
-        fetched, frame(spark, GEAR_PERIODS, periods), frame(spark, GEAR_NAMES, names)
-    )
+    timeline = gear_timeline(frame(spark, GEAR_PERIODS, periods))
+    assigned = assign_gear(fetched, timeline, frame(spark, GEAR_NAMES, names))
     assert values(assigned, "gear", "origin") == [
         ("Proracer", "default"),
         ("Merida Scultura 5000", "default"),

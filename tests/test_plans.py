@@ -9,7 +9,7 @@ import pytest
 from paceline.operators.skew import BROADCAST_KEYS_SETTING
 from paceline.queries import ingest, insights, preparation, reports
 from paceline.queries.catalog import QUERIES
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import observed
 from tests.support.plans import final_plan, plan
 
 _MODULES = [module.__name__ for module in (ingest, insights, preparation, reports)]
@@ -73,11 +73,20 @@ def test_verdicts_shuffle_no_records(query):
 
 
 @pytest.mark.parametrize("name", ["fetched_activities", "assign_gear_by_date", "enrich_calories"])
-def test_pages_are_parsed_once(query, name, monkeypatch):
+def test_pages_are_parsed_walked_and_read_once(query, name, monkeypatch):
     plans = []
     monkeypatch.setattr(
-        "paceline.operators.fetches.materialize",
-        lambda rows: plans.append(plan(rows)) or materialize(rows),
+        "paceline.operators.fetches.observed",
+        lambda rows, **totals: plans.append(plan(rows)) or observed(rows, **totals),
     )
-    plans.append(final_plan(query(name)))
-    assert len(re.findall(r"from_json\(StructField\(body,ArrayType", " ".join(plans))) == 1
+    plans.append(plan(query(name)))
+    steps = " ".join(plans)
+    assert len(re.findall(r"from_json\(StructField\(body,ArrayType", steps)) == 1
+    assert len(re.findall(r"Window .*\[page_no.*\n.*Sort", steps)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*\brecords#", steps)) == 1
+
+
+@pytest.mark.parametrize("name", ["fetched_activities", "normalize_speed"])
+def test_rows_are_not_shuffled_while_their_lookup_is_counted_small(spark, data_root, name):
+    text = final_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
