@@ -11,7 +11,7 @@ from typing import Any, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
 
-from paceline.plans import clean, pages, refresh, report, scheduled, upkeep
+from paceline.plans import clean, erasure, pages, refresh, report, scheduled, upkeep
 from paceline.queries.catalog import QUERIES, publish_query
 from paceline.rules import Rules
 from paceline.session import build_session
@@ -38,6 +38,8 @@ JOBS: dict[str, Callable[..., store.Version | StreamingQuery]] = {
     "backfill": upkeep.backfill_from_imports,
     "load-imports": upkeep.load_imports,
     "migrate-csv": upkeep.migrate_csv_logs,
+    "salvage-csv": upkeep.salvage_csv_logs,
+    "erase": erasure.erase_revoked_athletes,
     "repair": upkeep.repair_snapshot,
     "dedupe": upkeep.dedupe_activities,
     "history": upkeep.publish_activity_versions,
@@ -65,6 +67,7 @@ _REFRESH_JOBS = {
 
 _HELP = {
     "as_of": "the day that the report treats as today",
+    "damaged": "the folder or table of CSV logs to recover records from",
     "data_dir": "a folder that holds the inputs as <table>.parquet",
     "details": "the landed detail responses",
     "fail_on_outage": "if no fetch is sound, publish the verdicts and then exit with status 1",

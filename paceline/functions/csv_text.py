@@ -8,44 +8,77 @@ keeps matching linear and off the call stack however long a field is.
 
 from __future__ import annotations
 
-from paceline.functions.sql import literal
-from paceline.functions.text import matches, rewrite
+from paceline.functions.sql import let, literal
+from paceline.functions.text import extract, matches, rewrite
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# While splitting, a quote that is never closed runs to the end of the text.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+{_BARE}'
-_CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-# Most records have no quote, and are taken whole rather than field by field.
-_RECORD = rf'(?:^\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
+_BEFORE_HEADER = r"^\uFEFF?+(?:\r?\n)*+"
 
 
-def records(text: str) -> str:
+def records(text: str, separator: str = ",") -> str:
     """The records of a file, without its byte-order mark, line ends and empty lines."""
-    return f"array_remove(regexp_extract_all({text}, {literal(_RECORD)}), '')"
+    record = rf"(?:^\uFEFF)?+{_record(separator)}"
+    return f"array_remove(regexp_extract_all({text}, {literal(record)}), '')"
 
 
-def fields(record: str) -> str:
+def without_header(text: str) -> str:
+    """What follows the first record of a file."""
+    return rewrite(text, _BEFORE_HEADER + _record(","), "")
+
+
+def favours_semicolons(text: str) -> str:
+    """Whether the first line of a file that is not empty holds more semicolons than commas."""
+    first_line = extract(text, rf"{_BEFORE_HEADER}([^\n]*+)")
+    return let("line", first_line, f"{_count('line', ';')} > {_count('line', ',')}")
+
+
+def fields(record: str, separator: str = ",") -> str:
     """The values of a record's fields, without their quoting."""
-    raw = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')})"
+    field = literal(f"{separator}({_field(separator)})")
+    raw = f"regexp_extract_all(concat('{separator}', {record}), {field})"
     inner = rewrite("field", f'^"({_INSIDE_QUOTES})"', "$1")
     value = f"""IF(startswith(field, '"'), replace({inner}, '""', '"'), field)"""
     unquoted = f"transform({raw}, field -> {value})"
-    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, '{separator}'))"""
 
 
 def has_more_fields(record: str, count: str) -> str:
     """Whether the record has more than ``count`` fields. It is only split if it has the commas."""
-    commas = f"octet_length({record}) - octet_length(replace({record}, ','))"
-    return f"({commas} >= {count} AND array_size({fields(record)}) > {count})"
+    return f"({_count(record, ',')} >= {count} AND array_size({fields(record)}) > {count})"
 
 
-def quotes_are_closed(record: str) -> str:
+def quotes_are_closed(record: str, separator: str = ",") -> str:
     """Whether every quoted field of the record ends."""
-    return matches(record, rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    closed = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_bare(separator)}'
+    return matches(record, rf"^{closed}(?:{separator}{closed})*+\z")
 
 
 def quote(value: str) -> str:
     """A text as a field, quoted only if it has to be."""
     needs_quotes = matches(value, r'[",\r\n]')
     return f"""IF({needs_quotes}, concat('"', replace({value}, '"', '""'), '"'), {value})"""
+
+
+def line(values: str) -> str:
+    """An array of texts as one record with its line end. It is never an empty line."""
+    record = f"array_join(transform({values}, value -> {quote('value')}), ',')"
+    return f"""concat(IF({values} = array(''), '""', {record}), '\\n')"""
+
+
+def _bare(separator: str) -> str:
+    return rf"(?:[^{separator}\r\n]++|\r(?!\n))*+"
+
+
+def _field(separator: str) -> str:
+    """While splitting, a quote that is never closed runs to the end of the text."""
+    return rf'(?:"{_INSIDE_QUOTES}(?:"|\z))?+{_bare(separator)}'
+
+
+def _record(separator: str) -> str:
+    """Most records have no quote, and are taken whole rather than field by field."""
+    field = _field(separator)
+    return rf'([^"\r\n]*+|{field}(?:{separator}{field})*+)(?:\r?\n|\z)'
+
+
+def _count(text: str, character: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"

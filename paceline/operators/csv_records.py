@@ -63,7 +63,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     A file is malformed if a quote is never closed or a record has more fields than the header.
     ``first_missing`` names the lacking column, and ``n_records`` counts a sound file's records.
     """
-    return _validate(files).selectExpr(
+    return validate(files).selectExpr(
         *files.drop("csv_text", "records_before").columns,
         "verdict",
         "IF(verdict = 'ok', array_size(records) - 1L, NULL) AS n_records",
@@ -79,7 +79,7 @@ def read_records(files: DataFrame) -> DataFrame:
     # The header is looked up once per file, before its records become rows.
     positions = f"""transform(array({literals(_KNOWN_HEADERS)}),
         name -> nullif(int(array_position(header, name)), 0))"""
-    records = derive(_validate(files), positions=positions).selectExpr(
+    records = derive(validate(files), positions=positions).selectExpr(
         "athlete_id",
         "records_before",
         "positions",
@@ -99,12 +99,16 @@ def csv_line() -> str:
     return f"concat(concat_ws(',', {fields}), '\\n')"
 
 
-def _validate(files: DataFrame) -> DataFrame:
+def first_missing(header: str) -> str:
+    """The first required column that an array of header names lacks, or null."""
+    return f"get(array_except(array({literals(_REQUIRED_HEADERS)}), {header}), 0)"
+
+
+def validate(files: DataFrame) -> DataFrame:
+    """Add each file's ``records``, ``header``, ``first_missing`` column and ``verdict``."""
     split = derive(files, records=csv_text.records("csv_text"))
     headed = derive(split, header=csv_text.fields("get(records, 0)"))
-    checked = derive(
-        headed, first_missing=f"get(array_except(array({literals(_REQUIRED_HEADERS)}), header), 0)"
-    )
+    checked = derive(headed, first_missing=first_missing("header"))
     # A quote that is never closed swallows the rest of the file, so only the last record has one.
     verdict = f"""CASE
         WHEN header IS NULL THEN 'empty'

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paceline.functions.bodies import CORE_FIELDS
-from paceline.operators import cleaning, repairs, snapshots
+from paceline.operators import cleaning, repairs, salvage, snapshots
 from paceline.operators.duplicates import deduplicate
 from paceline.operators.fetch_history import activity_versions
 from paceline.operators.fetches import read_run
@@ -17,13 +18,21 @@ from paceline.operators.sketches import daily_summaries
 from paceline.operators.skew import ROWS_BEFORE, filter_join, running
 from paceline.plans.clean import REJECTED_FILES, UNDATED, load_csv_logs
 from paceline.rules import DEFAULT_RULES, Rules
-from paceline.sources.csv_logs import LOG_INDEX, LOGS, write_log_files
-from paceline.sources.scratch import materialize
+from paceline.sources.csv_logs import (
+    LOG_INDEX,
+    LOGS,
+    RECORDS_PER_PIECE,
+    read_log_pieces,
+    write_log_files,
+    write_log_pieces,
+)
+from paceline.sources.scratch import materialize, staged
 from paceline.sources.store import Version, publish
 from paceline.sources.tables import ACTIVITIES, IMPORT_ROWS, LANDED_FETCHES, PAGE_RESPONSES
 
 IMPORT_ACTIONS = "import_actions"
 QUARANTINE = "quarantine"
+RECORD_OUTCOMES = "record_outcomes"
 VERSIONS = "activity_versions"
 DAILY_SUMMARIES = "daily_summaries"
 
@@ -82,6 +91,30 @@ def publish_imports(records: DataFrame, output: str, rules: Rules = DEFAULT_RULE
     return draft
 
 
+def salvage_csv_logs(spark: SparkSession, damaged: str, output: str) -> Version:
+    """Publish CSV logs that all pass the audit, with every record that can be recovered.
+
+    Sound files are copied unchanged. Of the others, the records that fit their header are written
+    with commas, and the rest are quarantined with their raw text. ``record_outcomes`` says what
+    became of each record. The logs in ``damaged`` stay as they are.
+    """
+    with (
+        staged(salvage.triage(read_log_pieces(spark, damaged))) as files,
+        staged(salvage.judge_records(files)) as judged,
+        staged(salvage.number_records(judged)) as records,
+        publish(spark, output) as draft,
+    ):
+        texts = salvage.repaired_texts(files, records, RECORDS_PER_PIECE)
+        fate = ("athlete_id", "src_order", "outcome")
+        tables = {
+            LOG_INDEX: partial(write_log_pieces, texts, draft.add_folder(LOGS)),
+            RECORD_OUTCOMES: records.select(*fate, "record_no"),
+            QUARANTINE: records.where("record_no IS NULL").select(*fate, "raw_text"),
+        }
+        draft.replace_all(tables)
+    return draft
+
+
 def migrate_csv_logs(
     spark: SparkSession, logs: Sequence[str], pages: str, output: str, rules: Rules = DEFAULT_RULES
 ) -> Version:

@@ -10,7 +10,7 @@ from paceline.functions.dates import iso_date
 from paceline.operators.csv_records import read_records
 from paceline.operators.frames import derive, summarise
 from paceline.operators.imports import parse_measures
-from paceline.plans import clean, pages, refresh, report, scheduled, upkeep
+from paceline.plans import clean, erasure, pages, refresh, report, scheduled, upkeep
 from paceline.plans.refresh import Run
 from paceline.queries.inputs import AS_OF
 from paceline.sources.csv_logs import read_log_files
@@ -144,6 +144,23 @@ def migrate_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read(ACTIVITIES.name)
 
 
+def salvage_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each record of the CSV logs, with its fields as the repaired log has them."""
+    output = scratch_path(spark, "salvaged")
+    stored = upkeep.salvage_csv_logs(spark, CSV_FILES.path_in(data_dir), output)
+    outcomes = stored.read(upkeep.RECORD_OUTCOMES)
+    logged = read_records(read_log_files(spark, output)).withColumnRenamed("src_order", "record_no")
+    kept = outcomes.join(logged, ["athlete_id", "record_no"])
+    lost = stored.read(upkeep.QUARANTINE).drop("raw_text")
+    return lost.unionByName(kept, allowMissingColumns=True)
+
+
+def erase_revoked_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing the athletes who withdrew access: everyone's rows before and after."""
+    stored = erasure.erase_revoked_athletes(spark, data_dir, scratch_path(spark, "erased"))
+    return stored.read(erasure.RECEIPT)
+
+
 def repair_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What repairing the stored log does with each row, from the new log and its quarantine."""
     log, output = ACTIVITIES.path_in(data_dir), scratch_path(spark, "repaired")

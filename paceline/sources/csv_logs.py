@@ -26,10 +26,9 @@ LOG_INDEX = "log_index"
 RECORDS_PER_PIECE = 10_000
 
 _FILE_NAME = r"/(-?\d+)\.csv\z"
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_RECORD = rb'(?:[^"\n]*+|%s(?:,%s)*+)\n' % (_FIELD, _FIELD)
-_RECORDS = re.compile(rb"(?:\xef\xbb\xbf)?+(?:%s)*+" % _RECORD)
-_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+(?:%s)?" % _RECORD)
+_BYTE_ORDER_MARK = rb"(?:\xef\xbb\xbf)?+"
+_BEFORE_HEADER = _BYTE_ORDER_MARK + rb"(?:\r?\n)*+"
+_PIECE = ["athlete_id", "part_no"]
 
 
 def write_log_files(log: DataFrame, folder: str) -> DataFrame:
@@ -45,11 +44,16 @@ def write_log_files(log: DataFrame, folder: str) -> DataFrame:
             f"{csv_line()} AS line",
         ),
         ["athlete_id", "piece_order"],
-        file_name="concat(athlete_id, '.csv')",
         is_whole=f"max(src_order) < {RECORDS_PER_PIECE}",
         text=joined("line", "src_order"),
     )
-    return write_text_files(pieces, folder, head=HEADER_LINE)
+    return write_log_pieces(pieces, folder, head=HEADER_LINE)
+
+
+def write_log_pieces(pieces: DataFrame, folder: str, head: str = "") -> DataFrame:
+    """Join each athlete's pieces of ``text`` into their log, and return the index of the files."""
+    named = derive(pieces, file_name="concat(athlete_id, '.csv')")
+    return write_text_files(named, folder, head=head)
 
 
 def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
@@ -58,7 +62,7 @@ def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
     A location is a folder of CSV logs, the output folder of a job that writes them, or a
     Parquet table of whole files. Where several have a log for an athlete, the last one counts.
     """
-    layers = [_files_at(spark, location) for location in locations]
+    layers = [_as_files(*_texts_at(spark, location)) for location in locations]
     if len(layers) <= 1:
         return layers[0] if layers else whole_files(CSV_FILES.empty(spark))
     numbered = (derive(layer, layer_no=str(number)) for number, layer in enumerate(layers))
@@ -67,37 +71,61 @@ def read_log_files(spark: SparkSession, *locations: str) -> DataFrame:
     return splittable_join(files, newest, ["athlete_id", "layer_no"], "left_semi").drop("layer_no")
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_pieces(spark: SparkSession, location: str) -> DataFrame:
+    """All text of the logs in one location, however damaged they are.
+
+    A row ``is_whole``, or is piece ``part_no`` of a long file, with the header in front. Such a
+    piece ``is_damaged_elsewhere`` if the audit rejects another piece of its file.
+    """
+    short, long = _texts_at(spark, location)
+    whole = derive(short, part_no="0L", is_whole="true", is_damaged_elsewhere="false")
+    if long is None:
+        return whole
+    pieces = derive(long, is_whole="false", is_damaged_elsewhere="first_bad IS NOT NULL")
+    return whole.unionByName(pieces.select(*whole.columns))
+
+
+def _as_files(short: DataFrame, long: DataFrame | None) -> DataFrame:
+    """A damaged long file is judged by its first bad piece alone."""
+    files = whole_files(short)
+    if long is None:
+        return files
+    kept = long.where("coalesce(first_bad = part_no, true)")
+    return files.unionByName(kept.select(*files.columns))
+
+
+def _texts_at(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame | None]:
+    """The files that fit in a row, and the pieces of the others if there are any."""
+    version, is_short = published(spark, location), f"size_bytes <= {PIECE_BYTES}"
+    if LOG_INDEX in version:
+        index = version.read(LOG_INDEX)
+        short = read_text_files(index.where(is_short))
+    elif Location(spark, location).holds("*.csv"):
+        files = _folder_files(spark, location)
+        index, short = files.drop("text"), files.where(is_short)
+    else:
+        return CSV_FILES.read(spark, location), None
+    long = index.where(f"NOT {is_short}")
+    return short.selectExpr("athlete_id", "text AS csv_text"), _in_pieces(long)
+
+
+def _folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """The logs in one folder. Files that are not named after an athlete are ignored."""
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    files = listed.where(matches("path", _FILE_NAME)).selectExpr(
+    return listed.where(matches("path", _FILE_NAME)).selectExpr(
         f"bigint({extract('path', _FILE_NAME)}) AS athlete_id",
         "path",
         "length AS size_bytes",
-        "string(content) AS csv_text",
+        "string(content) AS text",
     )
-    return _with_long_files(files.where(f"size_bytes <= {PIECE_BYTES}"), files.drop("csv_text"))
 
 
-def _files_at(spark: SparkSession, location: str) -> DataFrame:
-    version = published(spark, location)
-    if version.number:
-        index = version.read(LOG_INDEX)
-        short = read_text_files(index.where(f"size_bytes <= {PIECE_BYTES}"))
-        return _with_long_files(short.withColumnRenamed("text", "csv_text"), index)
-    if Location(spark, location).holds("*.csv"):
-        return read_log_folder(spark, location)
-    return whole_files(CSV_FILES.read(spark, location))
-
-
-def _with_long_files(short: DataFrame, index: DataFrame) -> DataFrame:
-    """Add the long files in pieces. A damaged one is judged by its first bad piece alone."""
-    long = index.where(f"size_bytes > {PIECE_BYTES}")
-    if long.isEmpty():
-        return whole_files(short)
-    piece = ["athlete_id", "part_no"]
-    read = read_text_files(long, _split_records).withColumnRenamed("text", "csv_text")
-    pieces = materialize(read.repartition(*piece))
+def _in_pieces(index: DataFrame) -> DataFrame | None:
+    """The pieces of long files, with the ``records_before`` them and their file's ``first_bad``."""
+    if index.isEmpty():
+        return None
+    read = read_text_files(index, _split_records).withColumnRenamed("text", "csv_text")
+    pieces = materialize(read.repartition(*_PIECE))
     totals = {
         "records_before": Total("sum", "n_records"),
         "first_bad": Total("min", "IF(verdict = 'ok', NULL, part_no)", whole_group=True),
@@ -106,13 +134,17 @@ def _with_long_files(short: DataFrame, index: DataFrame) -> DataFrame:
         audit_files(pieces),
         **{name: total.over(["athlete_id"], ["part_no"]) for name, total in totals.items()},
     )
-    kept = pieces.join(placed.where("coalesce(first_bad = part_no, true)"), piece)
-    return whole_files(short).unionByName(kept.select("athlete_id", "records_before", "csv_text"))
+    return pieces.join(placed, _PIECE)
 
 
 def _split_records(file: pa.NativeFile) -> Iterator[bytes]:
-    """Cut a file between records, and repeat its header on every piece."""
-    pieces = split_after(file, _RECORDS)
+    """Cut a file between records, by the separator of its header, and repeat that on each piece."""
+    first_line = re.match(_BEFORE_HEADER + rb"([^\n]*+)", file.read(PIECE_BYTES))[1]
+    file.seek(0)
+    separator = max(b",", b";", key=first_line.count)
+    field = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^%s\n]*+' % separator
+    record = rb'(?:[^"\n]*+|%s(?:%s%s)*+)\n' % (field, separator, field)
+    pieces = split_after(file, re.compile(_BYTE_ORDER_MARK + rb"(?:%s)*+" % record))
     yield (first := next(pieces))
-    header = _HEADER.match(first)[0]
+    header = re.match(_BEFORE_HEADER + rb"(?:%s)?" % record, first)[0]
     yield from (header + piece for piece in pieces if piece)
