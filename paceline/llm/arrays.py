@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +73,56 @@ def flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut values into byte strings of so many each, which Spark moves far faster than lists."""
+    offsets = pa.array(bounds(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, data])
+
+
+def from_binaries(strings: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The bytes of all strings in an Arrow column, end to end, as values of a type."""
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
+    if not len(strings):
+        return np.empty(0, dtype)
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    edges = np.frombuffer(offsets, np.int64)[[strings.offset, strings.offset + len(strings)]]
+    return np.frombuffer(data or b"", np.uint8)[slice(*edges)].view(dtype)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as few bytes. They compress best in a narrow type, with like bytes side by side."""
+    narrow = np.min_scalar_type(min(int(values.min(initial=0)), -int(values.max(initial=0)) - 1))
+    planes = values.astype(narrow).view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of :func:`pack`, as 64-bit integers."""
+    width, planes = packed[0], np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    values = np.stack(np.split(planes, width), axis=1)
+    return values.view(f"i{width}").reshape(-1).astype(np.int64, copy=False)
+
+
+def stable_order(codes: np.ndarray) -> np.ndarray:
+    """The stable argsort of numbers from 0, which NumPy does by radix if their type is narrow."""
+    return np.argsort(codes.astype(np.min_scalar_type(codes.max(initial=0))), kind="stable")
+
+
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join successive arrays into ones that have just reached a size, and then what is left."""
+    pending, n_pending = [], 0
+    for values in arrays:
+        pending.append(values)
+        if (n_pending := n_pending + len(values)) >= size:
+            joined, pending, n_pending = np.concatenate(pending), [], 0
+            yield joined
+    if n_pending:
+        yield np.concatenate(pending)
+
+
 @contextmanager
 def returning_memory() -> Iterator[None]:
     """Give back what Arrow freed in the block. It would keep that, and NumPy cannot reuse it."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import accumulate, groupby
 
@@ -18,8 +18,9 @@ from paceline.sources.scratch import materialize
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 _SEGMENT_COLUMNS = 1 << 15
-# A lookup row is taken to be this many times as large as a bare key.
-_KEYS_PER_ROW = 20
+# The size that a bare key and a lookup row are taken to have.
+_KEY_BYTES, _ROW_BYTES = 8, 160
+_MOST_PENDING_COUNTS = 2_000_000
 
 
 def carry(rows: DataFrame, *unnamed: Column, **named: Column) -> DataFrame:
@@ -39,10 +40,14 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.isnull("text"), F.col("text").cast("string"))
 
 
+def most_broadcast_bytes(rows: DataFrame) -> int:
+    """How large an array the session allows to be broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS))) * _KEY_BYTES
+
+
 def most_broadcast_rows(rows: DataFrame) -> int:
     """How many short rows the session allows to be broadcast."""
-    most_keys = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
-    return most_keys // _KEYS_PER_ROW
+    return most_broadcast_bytes(rows) // _ROW_BYTES
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -65,6 +70,24 @@ def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     return stored.withColumn("position", position), before[-1]
 
 
+def summed_in_task(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up the column ``n`` of a task's tables by their other columns, in bounded memory."""
+
+    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        keys = parts[0].drop_columns("n").column_names
+        by_key = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        return by_key.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+
+    pending = []
+    for part in counts:
+        pending.append(part)
+        if sum(map(len, pending)) >= _MOST_PENDING_COUNTS:
+            yield from summed(pending)
+            pending = []
+    if pending:
+        yield from summed(pending)
+
+
 def fold_matrix(
     rows: DataFrame,
     fill: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None],
