@@ -24,8 +24,8 @@ from paceline.functions.sql import literals
 from paceline.llm import terms
 from paceline.llm.arrays import bounds, ranges, returning_memory
 from paceline.llm.frames import as_lookup, row_key
-from paceline.llm.tokens import encode, load_tokenizer, stretches
-from paceline.llm.words import ROW_BYTES, Words
+from paceline.llm.tokens import encode, load_tokenizer
+from paceline.llm.words import ROW_BYTES, Words, stretches
 from paceline.operators.graphs import links_to_lowest
 from paceline.operators.frames import derive, summarise
 from paceline.sources.scratch import materialize

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from paceline.functions.sql import literal
 from paceline.llm import (
+    bpe,
+    collocations,
     extraction,
     hilbert,
     jaccard,
@@ -15,6 +17,7 @@ from paceline.llm import (
     mixing,
     neighbours,
     packing,
+    periodic,
     quality,
     settings,
     urls,
@@ -149,3 +152,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that keep together most firmly."""
+    return collocations.mine_collocations(DOCUMENTS.load(spark, data_dir), **settings.COLLOCATIONS)
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
+    encoded = bpe.encode_documents(DOCUMENTS.load(spark, data_dir), settings.ranks_file())
+    return bpe.decode_documents(encoded, settings.ranks_file()).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, with digests of all runs and of the collapsed text."""
+    listing = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return periodic.detect_runs(docs, **settings.RUNS).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({listing}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

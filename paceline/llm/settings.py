@@ -18,9 +18,16 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
+COLLOCATIONS = {"min_count": 30, "max_words": 4, "absorbed_percent": 80, "top": 2000}
+RUNS = {"min_length": 6, "min_repeats": 4}
 PACKING = {"window": 2048, "end_id": 1, "route_by": ("lang",)}
 
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The tokenizer that documents are packed with, in the given folder or ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def ranks_file(folder: str | None = None) -> str:
+    """The vocabulary for many languages, in the given folder or ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

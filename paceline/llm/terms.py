@@ -17,8 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from paceline.llm.arrays import bounds, count_pairs, runs, scramble
-from paceline.llm.tokens import stretches
-from paceline.llm.words import Words, hashes, slices
+from paceline.llm.words import Words, hashes, slices, stretches
 from paceline.operators.frames import derive
 
 MESSAGES = "chunk bigint, lane int, bucket bigint, columns array<binary>"

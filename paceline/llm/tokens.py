@@ -17,35 +17,11 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from paceline.llm.arrays import as_lists, bounds
-from paceline.llm.words import Words
+from paceline.llm.words import SPLIT_PATTERN, Words
 
-# How byte-level BPE tokenizers split a text before merging.
-_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Stretches of Latin text, which every version of Unicode splits alike, that hold no special token.
 _PLAIN = r"^[\t-\r ][!-;=-~\x{c0}-\x{24f}][\t-\r -;=-~\x{c0}-\x{24f}]*$"
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# Bytes that begin a word for certain. Those left out may begin a special token or Unicode space.
-_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(b"<\xc2\xe1\xe2\xe3"))
-
-
-def stretches(texts: pa.Array) -> Words:
-    """Cut texts, without losing a byte, before each white space character that leads a word."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
-    is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[:-2] = _IS_SPACE[raw[:-1]] & _BEGINS_WORD[raw[1:]]
-    # The last byte of a text does not lead the first word of the next one.
-    is_cut[edges - edges[0] - 1] = False
-    is_cut[edges - edges[0]] = True
-    cuts = np.flatnonzero(is_cut) + edges[0]
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    encoded, counts = pieces.dictionary_encode(), np.diff(np.searchsorted(cuts, edges))
-    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), text_of, counts)
-
 
 def load_tokenizer(path: str) -> dict[str, object]:
     """Read a ``tokenizers`` file into the keyword arguments of :func:`encode`, fit to broadcast.
@@ -70,7 +46,7 @@ def load_tokenizer(path: str) -> dict[str, object]:
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = list(map(len, ranks))
     merger = tiktoken.Encoding(
-        "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return {"tokenizer": tokenizer, "merger": merger, "token_bytes": token_bytes}
 

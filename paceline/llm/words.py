@@ -21,6 +21,12 @@ from paceline.llm.arrays import bounds, returning_memory, runs
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that empty texts cannot pile up without limit.
 ROW_BYTES = 128
+# How byte-level BPE tokenizers split a text before merging.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Bytes that begin a word for certain. Those left out may begin a special token or Unicode space.
+_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(b"<\xc2\xe1\xe2\xe3"))
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,27 @@ class Words:
         return np.diff(bounds(per_word)[bounds(self.counts)])
 
 
+def stretches(texts: pa.Array) -> Words:
+    """Cut texts, without losing a byte, before each white space character that leads a word.
+
+    No match of :data:`SPLIT_PATTERN` crosses such a cut.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
+    is_cut = np.zeros(len(raw) + 1, bool)
+    is_cut[:-2] = _IS_SPACE[raw[:-1]] & _BEGINS_WORD[raw[1:]]
+    # The last byte of a text does not lead the first word of the next one.
+    is_cut[edges - edges[0] - 1] = False
+    is_cut[edges - edges[0]] = True
+    cuts = np.flatnonzero(is_cut) + edges[0]
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    encoded, counts = pieces.dictionary_encode(), np.diff(np.searchsorted(cuts, edges))
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), text_of, counts)
+
+
 def hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

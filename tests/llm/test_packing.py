@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from paceline.llm import packing, queries, tokens
 from paceline.llm.settings import tokenizer_file
+from paceline.llm.words import stretches
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZé×ß7²'.<漢😀", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
@@ -52,7 +53,7 @@ def assert_no_padding(pieces, window: int) -> None:
 )
 def test_words_are_tokenised_to_the_ids_of_whole_texts(loaded, tokenizer, texts):
     batch = pa.array(["skipped", *texts], pa.string())[1:]
-    ids, lengths = tokens.encode(batch, tokens.stretches(batch), **loaded)
+    ids, lengths = tokens.encode(batch, stretches(batch), **loaded)
     wanted = [plain_ids(tokenizer, text) for text in texts]
     assert "merger" in loaded
     assert (ids.tolist(), lengths.tolist()) == (sum(wanted, []), list(map(len, wanted)))
@@ -61,7 +62,7 @@ def test_words_are_tokenised_to_the_ids_of_whole_texts(loaded, tokenizer, texts)
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = tokenizer_file().replace("byte_bpe_50k", "word_bpe_49k")
     batch = pa.array(["Two  Words", None])
-    ids, lengths = tokens.encode(batch, tokens.stretches(batch), **tokens.load_tokenizer(path))
+    ids, lengths = tokens.encode(batch, stretches(batch), **tokens.load_tokenizer(path))
     assert ids.tolist() == plain_ids(Tokenizer.from_file(path), "Two  Words")
     assert lengths.tolist() == [len(ids), 0]
 
@@ -81,14 +82,14 @@ def test_the_index_ranks_like_the_bm25_formula(seed_words):
             total += rarity * bag[term] * 2.2 / (bag[term] + damping)
         return total
 
-    index = packing.Bm25Index(tokens.stretches(pa.array(texts)))
+    index = packing.Bm25Index(stretches(pa.array(texts)))
     wanted = sorted(range(5, 30), key=lambda at: -score(bags[at]))
     assert list(index.search(0, np.arange(30) >= 5)) == wanted
 
 
 def test_every_term_of_a_long_seed_finds_its_neighbour():
     others = [f"term{at}" for at in range(200)]
-    index = packing.Bm25Index(tokens.stretches(pa.array([" ".join(others), *others, "apart"])))
+    index = packing.Bm25Index(stretches(pa.array([" ".join(others), *others, "apart"])))
     assert list(index.search(0, np.arange(202) > 0)) == list(range(1, 201))
 
 
