@@ -24,13 +24,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to shared storage.
 
     Unlike a checkpoint, a Parquet table lets later steps skip columns, and it tells the planner
     its true size, so that it is broadcast only when it really is small.
     """
-    return _stored_at(rows, scratch_path(rows.sparkSession, "step"))
+    return _stored_at(rows, scratch_path(rows.sparkSession, "step"), compression)
 
 
 def observed(
@@ -86,8 +86,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         slot.clear()
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored_at(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
