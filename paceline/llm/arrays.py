@@ -41,6 +41,11 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values come just before each one."""
+    return np.arange(len(ordered)) - np.repeat(*runs(ordered))
+
+
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indexes, in order, and how often each pair occurs."""
     pairs = first.astype(np.int64)
@@ -86,10 +91,34 @@ def from_binaries(strings: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.nd
         strings = strings.combine_chunks()
     if not len(strings):
         return np.empty(0, dtype)
-    strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
-    edges = np.frombuffer(offsets, np.int64)[[strings.offset, strings.offset + len(strings)]]
-    return np.frombuffer(data or b"", np.uint8)[slice(*edges)].view(dtype)
+    is_large = pa.types.is_large_binary(strings.type) or pa.types.is_large_string(strings.type)
+    edges = np.frombuffer(offsets, np.int64 if is_large else np.int32)[strings.offset :]
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[len(strings)]].view(dtype)
+
+
+def as_varints(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """:func:`as_binaries` for numbers from 0, in seven bits a byte; the eighth says more follow."""
+    widths = np.ones(len(values), np.int64)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >> shift > 0
+    edges = bounds(widths)
+    shifts = 7 * (np.arange(edges[-1]) - np.repeat(edges[:-1], widths))
+    raw = (np.repeat(values, widths) >> shifts).astype(np.uint8) | 0x80
+    raw[edges[1:] - 1] &= 0x7F
+    return as_binaries(raw, np.diff(edges[bounds(lengths)]))
+
+
+def from_varints(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all strings that :func:`as_varints` has made, end to end."""
+    raw = from_binaries(strings, np.uint8)
+    at = np.flatnonzero(raw < 0x80)
+    values = raw[at].astype(np.int64)
+    longer = np.arange(len(at))
+    while len(more := np.flatnonzero(raw[at - 1] >= 0x80)):
+        longer, at = longer[more], at[more] - 1
+        values[longer] = values[longer] << 7 | raw[at] & 0x7F
+    return values
 
 
 def pack(values: np.ndarray) -> bytes:

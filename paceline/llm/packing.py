@@ -1,49 +1,60 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
 Related documents in one window teach a model to use its context (Staniszewski et al., "Structured
-packing in LLM training improves long context utilization", 2023). Texts are linked by the terms
-that they share across the whole corpus, and linked texts are laid into the same shard of bounded
-size. Each shard has a BM25 inverted index, weighted by the whole corpus. The document that opens a
-window is the seed; the index returns its unused neighbours, best first, and they fill the window.
-The document that overflows is cut, and seeds the next window.
+packing in LLM training improves long context utilization", 2023). A document first fills as many
+whole windows as it can. Of the ends that are left, those of the longest documents become seeds,
+just as many as there are windows to fill. Every seed searches all other documents by BM25, and its
+unused neighbours fill its window, best first. Then the windows that still have room search again
+among the documents that are still unused.
+
+All seeds take their turn at once, so several may ask for one document. It goes to the seed for
+which it stands out most. BM25 favours long texts, and they would be all that anybody asks for; so a
+seed also lists the best few of each class of lengths, which it needs once the long ones are gone.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.sql import literals
-from paceline.llm import terms
-from paceline.llm.arrays import bounds, ranges, returning_memory
-from paceline.llm.frames import as_lookup, row_key
+from paceline.functions.sql import literal
+from paceline.llm.arrays import as_binaries, as_lists, bounds
+from paceline.llm.frames import as_lookup
+from paceline.llm.search import TILE_POSTINGS, best_matches
+from paceline.llm.terms import TERM_FIELDS, TermTable, chunk_terms, term_table
 from paceline.llm.tokens import encode, load_tokenizer
-from paceline.llm.words import ROW_BYTES, Words, stretches
-from paceline.operators.graphs import links_to_lowest
+from paceline.llm.words import slices, stretches
 from paceline.operators.frames import derive, summarise
-from paceline.sources.scratch import materialize
-
-# The usual BM25 settings for term saturation and length normalisation.
-_K1, _B = 1.2, 0.75
-# Routing values are hashed into this many lanes, which bounds what is collected about them.
-_LANES = 1024
-# A bucket counts about as many terms as this many shards hold.
-_SHARDS_PER_BUCKET = 2
-# A term that one text in this many holds is faster to add up as a full row than as postings.
-_COMMON = 8
-# Most windows are full after this many neighbours, so the rest are sorted only on demand.
-_FIRST_FEW = 8
-_PIECES = (
-    "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids binary"
-)
+from paceline.operators.skew import ROWS_BEFORE, Total, running, sized_lookup, sliced_running
+from paceline.session import run_together
+from paceline.sources.scratch import counted, materialize, observed
+
+# A seed lists its ten best neighbours, and this many of each band: lengths within half a doubling.
+LISTED_PER_BAND = 4
+# The times that unused documents are offered to the seeds that one search has found for them.
+TURNS_PER_SEARCH = 2
+
+_CHUNK_BYTES = 4 << 20
+# Together these 96 bits tell texts apart.
+_TEXT = ["text_id", "checksum"]
+# All texts shorter than a 32nd of a window share the lowest band.
+_LOWEST_BAND = -11
+# Seeds are chosen among this many classes: by length, and then by hash to split equal lengths.
+_LENGTH_CLASSES, _HASH_CLASSES = 256, 64
+
+
+class _Parts(NamedTuple):
+    """The rows cut into whole windows and ends, their number, and how many ids they hold."""
+
+    rows: DataFrame
+    n_parts: int
+    n_ids: int
 
 
 def pack_documents(
@@ -51,71 +62,60 @@ def pack_documents(
     tokenizer_file: str,
     window: int,
     end_id: int,
-    route_by: Sequence[str] = (),
-    shard_bytes: int = 8 << 20,
+    alike_by: Sequence[str] = (),
+    rest_share: float = 0.02,
+    tile_postings: int = TILE_POSTINGS,
 ) -> DataFrame:
     """Tokenise all documents and cut them into pieces that fill sequences of ``window`` ids.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among that document's ``doc_tokens``,
     its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit
-    integers. Every id lies in exactly one piece. Sequences are full, except that what is left of a
-    shard is cut into sequences whose lengths are powers of two, so nothing needs padding.
+    integers. Its ``role`` is ``whole`` if it is a window by itself, else ``seed``, ``neighbour``,
+    or ``rest`` if retrieval did not place it. Every id lies in exactly one piece. Sequences are
+    full, except for a last few whose lengths are powers of two, so nothing needs padding.
 
-    A null or empty text is just the end id, and a long one spans several sequences. Every row is
-    packed, even if repeated or without an id; ``row_id`` tells such rows apart. A copy of a text is
-    never retrieved for a window that has it already. Equal scores go to the lower ``doc_id``. No
-    rows give none, and other columns are ignored.
+    A null or empty text is just the end id, and a very long one spans several sequences. Every row
+    is packed, even if repeated or without an id; ``row_id`` tells such rows apart. Equal texts count
+    once in BM25, and the n-th copy of a seed only takes n-th copies, so retrieval never brings two
+    into one window. Ties are broken by a hash of the text. No rows give none, and other columns are
+    ignored. What shares a sequence depends neither on partitions nor on the size of tiles.
 
-    Document frequencies and the mean length are those of all documents, where equal texts on one
-    route count once. A seed's candidates are the texts of its shard. Links gather related texts
-    there from anywhere, but do not promise the best neighbour that the corpus has.
+    Every seed is scored against every other document, so that work grows with the square of the
+    corpus. Pack a very large one in parts that belong together, such as topics.
 
     Args:
-        docs: rows with ``doc_id`` and ``text``. They are read four times.
+        docs: rows with ``doc_id`` and ``text``. They are read three times, and split once.
         tokenizer_file: a ``tokenizers`` JSON file. Only the submitting machine needs it.
         window: the most ids in a sequence.
         end_id: the id that follows each document.
-        route_by: columns, such as a language, whose values should share shards.
-        shard_bytes: the amount of text in a shard, and so what a seed can choose from.
+        alike_by: columns, such as a language, whose equal values go with a shared vocabulary. They
+            make the search faster, and never change what it finds.
+        rest_share: searching goes on until the windows have room for at most this share of all ids,
+            or no unused document shares a term with their seeds. What is left then fills the gaps.
+        tile_postings: the size of a task in the search.
     """
-    if min(window, shard_bytes) < 1:
-        raise ValueError("window and shard_bytes must be at least 1")
+    if min(window, tile_postings) < 1:
+        raise ValueError("window and tile_postings must be at least 1")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
-        F.pmod(F.xxhash64(F.lit(0), *route_by), F.lit(_LANES)).cast("int").alias("lane"),
-        row_key().alias("row_key"),
+        F.xxhash64(F.lit(0), *alike_by).alias("lane"),
     )
-    rows = derive(rows, text_id="xxhash64(lane, text)", size=f"octet_length(text) + {ROW_BYTES}L")
-    sizes = materialize(
-        summarise(rows, ["text_id"], lane="min(lane)", size="max(size)", n_copies="count(*)")
+    rows = derive(rows, text_id="xxhash64(text)", checksum="crc32(binary(text))")
+    listed = materialize(rows.select("doc_id", *_TEXT))
+    chunks = materialize(_chunks(_distinct_texts(rows, listed), tokenizer_file, end_id), "zstd")
+    table, parts = run_together(
+        docs.sparkSession, [lambda: term_table(chunks), lambda: _parts(listed, chunks, window)]
     )
-    n_texts, n_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size * n_copies), 1)").first()
-    n_buckets = math.ceil(n_bytes / (shard_bytes * _SHARDS_PER_BUCKET))
-    links = materialize(
-        terms.strongest_links(_distinct_texts(rows, sizes), n_texts, shard_bytes, n_buckets)
-    )
-    (mean_length,) = links.selectExpr("coalesce(avg(n_words), 0)").first()
-
-    # Dealing by row number spreads even identical rows. Sorting makes a retried task deal alike.
-    ordered = rows.sortWithinPartitions("row_key", "lane")
-    numbered = derive(ordered, row_id="monotonically_increasing_id()")
-    placed = numbered.join(as_lookup(_lay_out(sizes, links, shard_bytes)), "text_id", "left")
-    shard_of = f"(start + pmod(xxhash64(row_id), n_copies) * size) DIV {shard_bytes} AS shard"
-    shards = placed.selectExpr("doc_id", "row_id", "text", "n_copies", shard_of).groupBy("shard")
-    asked = shards.applyInArrow(lambda shard: _ask_for_counts(shard, n_buckets), terms.MESSAGES)
-    counts = asked.groupBy("bucket").applyInArrow(terms.answer_counts, terms.MESSAGES)
-    shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
-
-    def pack(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        corpus = Corpus(n_texts, mean_length, terms.read_counts(answers))
-        return _pack_shard(shard, corpus, shared.value, window, end_id)
-
-    return shards.cogroup(counts.groupBy("chunk")).applyInArrow(pack, _PIECES)
+    placements = _fill_windows(parts, table, window, rest_share, tile_postings)
+    return _pieces(reduce(DataFrame.union, placements), parts.rows, chunks)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and its pieces' ``lengths`` for attention masks."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``lengths`` for attention masks.
+
+    No pieces give no sequences.
+    """
     parts = "sort_array(collect_list(struct(offset, length, ids)))"
     return summarise(pieces, ["sequence_id"], parts=parts).selectExpr(
         "sequence_id",
@@ -124,186 +124,177 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-class Corpus(NamedTuple):
-    """What BM25 needs to know of all texts to weigh some of them."""
+def _distinct_texts(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row for each text. Only the texts that have copies are shuffled for that."""
+    copied = as_lookup(listed.groupBy("text_id").count().where("count > 1").select("text_id"))
+    texts = rows.select(*_TEXT, "lane", "text")
+    once = texts.join(copied, "text_id", "left_semi").dropDuplicates(_TEXT)
+    return texts.join(copied, "text_id", "left_anti").unionByName(once)
 
-    n_texts: int
-    mean_length: float
-    n_holders: np.ndarray
-    """How many of all texts hold each term of those to be weighed, in the order of its hash."""
 
+def _chunks(texts: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """A row for every few megabytes of texts, with the ids of each and the terms of all."""
+    shared = texts.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = stretches(chunk["text"])
+        ids, lengths = encode(chunk["text"], words, **shared.value)
+        ended = np.insert(ids.astype("<u4", copy=False), bounds(lengths)[1:], end_id)
+        per_text = {
+            "text_ids": chunk["text_id"],
+            "checksums": chunk["checksum"],
+            "lanes": chunk["lane"],
+            "lengths": lengths.astype(np.int64) + 1,
+            "ids": as_binaries(ended, lengths + 1),
+        }
+        lists = {name: as_lists(values, [len(chunk)]) for name, values in per_text.items()}
+        return pa.record_batch(lists | chunk_terms(words))
 
-class Bm25Index:
-    """An inverted index of the texts of one shard, which any of them can be the query for.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (describe(batch[part]) for part in slices(batch["text"], _CHUNK_BYTES))
 
-    Without a ``corpus``, these texts are taken to be all there are.
-    """
+    numbers = (f"{name} array<bigint>" for name in ("text_ids", "checksums", "lanes", "lengths"))
+    return texts.mapInArrow(split, f"{', '.join(numbers)}, ids array<binary>, {TERM_FIELDS}")
 
-    def __init__(self, words: Words, corpus: Corpus | None = None) -> None:
-        postings, n_texts = terms.Postings.of(words), len(words.counts)
-        n_holders = np.bincount(postings.term)
-        corpus = corpus or Corpus(n_texts, words.counts.mean(), n_holders)
-        if len(corpus.n_holders) != len(n_holders):
-            raise ValueError("the corpus counts are not those of these texts' terms")
-        rarity = terms.rarity(corpus.n_holders, corpus.n_texts)
-        # A term that only the seed holds here adds to no candidate's score.
-        n_holders = np.where(n_holders > 1, n_holders, 0)
-        useful = n_holders[postings.term] > 0
-        term, text, uses = postings.term[useful], postings.text[useful], postings.uses[useful]
-        damping = _K1 * (1 - _B + _B * words.counts / max(corpus.mean_length, 1))
-        weights = ((_K1 + 1) * rarity)[term]
-        weights *= uses
-        weights /= damping[text] + uses
-        is_common = n_holders * _COMMON >= n_texts
-        self._row_of = np.where(is_common, np.cumsum(is_common) - 1, -1)
-        self._rows, in_row = np.zeros((is_common.sum(), n_texts)), is_common[term]
-        self._rows[self._row_of[term[in_row]], text[in_row]] = weights[in_row]
-        self._texts, self._weights = text, weights
-        self._n_holders, self._term_starts = n_holders, bounds(n_holders)
-        self._terms = term[np.argsort(text.astype(np.min_scalar_type(n_texts)), kind="stable")]
-        self._text_edges = bounds(np.bincount(text, minlength=n_texts))
-
-    def search(self, seed: int, available: np.ndarray) -> Iterator[int]:
-        """The available texts that share any term with the seed, best first by all its terms."""
-        own = self._terms[self._text_edges[seed] : self._text_edges[seed + 1]]
-        if not len(own):
-            return iter(())
-        rows = self._row_of[own]
-        scores, rare = self._rows[rows[rows >= 0]].sum(axis=0), own[rows < 0]
-        postings = ranges(self._term_starts[rare], self._n_holders[rare])
-        scores += np.bincount(self._texts[postings], self._weights[postings], len(scores))
-        return _best_first(scores * available)
-
-
-def _best_first(scores: np.ndarray) -> Iterator[int]:
-    """The places of all positive scores, from the highest down; the lower place wins a tie."""
-    for _ in range(_FIRST_FEW):
-        best = int(scores.argmax())
-        if scores[best] <= 0:
-            return
-        yield best
-        scores[best] = 0
-    found = np.flatnonzero(scores > 0)
-    yield from found[np.argsort(-scores[found], kind="stable")].tolist()
-
-
-def _distinct_texts(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One row for each ``text_id``. Only the texts that have copies need to be compared."""
-    copied = as_lookup(sizes.where("n_copies > 1").select("text_id"))
-    texts = rows.select("text_id", "lane", "text")
-    once = texts.join(copied, "text_id", "left_semi").dropDuplicates(["text_id"])
-    return texts.join(copied, "text_id", "left_anti").unionByName(once)
 
+def _per_text(chunks: DataFrame, values: str, name: str) -> DataFrame:
+    zipped = f"inline(arrays_zip(text_ids, checksums, {values}))"
+    return chunks.selectExpr(f"{zipped} AS (text_id, checksum, {name})")
 
-def _lay_out(sizes: DataFrame, links: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each ``text_id``, its ``n_copies``, and the byte where they ``start`` in a line of all rows.
 
-    Texts that links connect lie side by side, so cutting the line into shards parts only a group
-    that lies on a cut. Its firmest links come first, to stay together even if it fills many shards.
+def _parts(listed: DataFrame, chunks: DataFrame, window: int) -> _Parts:
+    """Cut every row into whole windows and an end, and give the ends that are seeds their role."""
+    copies = running(listed, ["text_id"], ["doc_id"], {"copy": ROWS_BEFORE})
+    sized = copies.join(_per_text(chunks, "lengths", "doc_tokens"), _TEXT)
+    cut = derive(
+        derive(sized, row_id="monotonically_increasing_id()"),
+        start=f"explode(sequence(0L, doc_tokens - 1, {window}L))",
+    )
+    length_class = f"least(doc_tokens, {window}) * {_LENGTH_CLASSES} DIV {window}"
+    described = derive(
+        cut,
+        part_id="monotonically_increasing_id()",
+        length=f"least(doc_tokens - start, {window})",
+        standing=f"{length_class} * {_HASH_CLASSES} + checksum % {_HASH_CLASSES}",
+    )
+    parts, totals = observed(described, n_parts="count(*)", n_ids="coalesce(sum(length), 0)")
+    ends = summarise(parts.where(f"length < {window}"), ["standing"], n="count(*)", ids="sum(length)")
+    classes = sorted(ends.collect(), reverse=True)
+    n_windows, lowest = sum(each.ids for each in classes) // window, None
+    for each in classes:
+        if (n_windows := n_windows - each.n) >= 0:
+            lowest = each.standing
+    role = f"""CASE
+        WHEN length = {window} THEN 'whole'
+        WHEN standing >= {literal(lowest)} THEN 'seed' END"""
+    return _Parts(derive(parts, role=role, open="length"), **totals)
+
+
+def _fill_windows(
+    parts: _Parts, table: TermTable, window: int, rest_share: float, tile_postings: int
+) -> Iterator[DataFrame]:
+    """The placements of all ids: the parts that open a window, each turn's neighbours, the rest."""
+    yield _placed(parts.rows.where("role IS NOT NULL"), "role", "length", "part_id", "0L")
+    # What is open of a seed is the room in its window; of any other part, its ids without a place.
+    ends = parts.rows.where(f"length < {window}").selectExpr(
+        *("part_id", "text_id", "copy", "role IS NOT NULL AS is_seed"),
+        f"int(greatest(floor(2 * log2(doc_tokens / {window})), {_LOWEST_BAND})) AS band",
+        f"IF(role IS NULL, length, {window} - length) AS open",
+    )
+    left, at_last_search = {"n_ends": parts.n_parts, "room": parts.n_ids}, None
+    while left != at_last_search and left["room"] > rest_share * parts.n_ids:
+        wanted = sized_lookup(ends.select("text_id", "is_seed", "band").distinct(), left["n_ends"])
+        matches = best_matches(table, wanted, per_band=LISTED_PER_BAND, tile_postings=tile_postings)
+        at_last_search = left
+        for _ in range(TURNS_PER_SEARCH):
+            yield (taken := materialize(_take_neighbours(ends, left["n_ends"], matches, window)))
+            ends, left = observed(
+                _still_open(ends, taken),
+                n_ends="count(*)",
+                room="coalesce(sum(IF(is_seed, open, 0)), 0)",
+            )
+    yield _fill_gaps(ends, window)
+
+
+def _placed(parts: DataFrame, role: str, length: str, sequence: str, offset: str) -> DataFrame:
+    """Placements: the first ``length`` of the last ``open`` ids of a part go into a sequence."""
+    columns = {"role": role, "length": length, "sequence_id": sequence, "offset": offset}
+    return parts.selectExpr("part_id", "open", *(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
+def _take_neighbours(parts: DataFrame, n_parts: int, matches: DataFrame, window: int) -> DataFrame:
+    """Offer each unused part to one window. That takes its offers best first, and cuts the last."""
+    windows = parts.where("is_seed").selectExpr(
+        "text_id AS seed_id", "copy", "part_id AS sequence_id", "open AS room"
+    )
+    unused = parts.where("NOT is_seed").select("text_id", "copy", "part_id", "open")
+    claims = matches.join(sized_lookup(windows, n_parts), "seed_id").join(
+        sized_lookup(unused, n_parts), ["text_id", "copy"]
+    )
+    best_claim = "max(struct(lift, score, seed_id, sequence_id, room))"
+    offers = summarise(claims, ["part_id", "text_id", "open"], claim=best_claim)
+    # The length of its seed's list bounds a window's offers.
+    ahead = Total("sum", "open").over(["sequence_id"], ["score DESC", "text_id"])
+    taken = derive(offers.select("*", "claim.*"), room=f"room - {ahead}").where("room > 0")
+    return _placed(taken, "'neighbour'", "least(open, room)", "sequence_id", f"{window} - room")
+
+
+def _still_open(parts: DataFrame, taken: DataFrame) -> DataFrame:
+    both_sides = taken.selectExpr("explode(array(part_id, sequence_id)) AS part_id", "length")
+    used = summarise(both_sides, ["part_id"], used="sum(length)")
+    left = derive(parts.join(used, "part_id", "left"), open="open - coalesce(used, 0)")
+    return left.where("open > 0").drop("used")
+
+
+def _fill_gaps(parts: DataFrame, window: int) -> DataFrame:
+    """Lay the gaps in one line and the unused ids in another, and match them where they overlap.
+
+    There are never more gaps than ids. Ordering by a hash keeps the copies of a text apart.
     """
-    groups = links_to_lowest(links.selectExpr("node AS a", "partner AS b"))
-    texts = derive(
-        links.join(groups, "node", "left").join(sizes, "text_id"),
-        component="coalesce(component, node)",
-        size="size * n_copies",
+    totals = dict(summarise(parts, ["is_seed"], open="sum(open)").collect())
+    shuffled = derive(parts, turn="xxhash64(text_id, copy)")
+    lined = sliced_running(shuffled, ["is_seed"], ["turn", "part_id"], {"at": Total("sum", "open")})
+    gaps = lined.where("is_seed").selectExpr(
+        "part_id AS sequence_id", "at AS gap_start", "at + open AS gap_end", f"{window}L AS size"
     )
-    order = ["lane", "component", F.desc("strength"), "text_id"]
-    ranged = texts.repartitionByRange(*order).withColumn("segment", F.spark_partition_id())
-    # Range bounds come from a sample, so the segments are stored: both reads must see the same.
-    stored = materialize(derive(ranged, segment=f"bigint(segment) * {_LANES} + lane"))
-    segments, starts, end, last_lane = [-1], [0], 0, None
-    totals = summarise(stored, ["segment", "lane"], size="sum(size)").collect()
-    for segment, lane, size in sorted(totals):
-        if lane != last_lane:
-            end += -end % shard_bytes
-        segments.append(segment)
-        starts.append(end)
-        end, last_lane = end + size, lane
-    first = f"map_from_arrays(array({literals(segments)}), array({literals(starts)}))[segment]"
-    running = "sum(size) OVER (PARTITION BY segment ORDER BY component, strength DESC, text_id)"
-    return stored.selectExpr("text_id", "n_copies", f"{first} + {running} - size AS start")
-
-
-def _ask_for_counts(shard: pa.Table, n_buckets: int) -> pa.Table:
-    with returning_memory():
-        texts = shard["text"].combine_chunks().dictionary_encode()
-        # The copies of a text count as one together, whichever shards they lie in.
-        shares = np.bincount(texts.indices.to_numpy(), 1 / shard["n_copies"].to_numpy())
-        words = stretches(texts.dictionary)
-    return terms.ask_for_counts(shard["shard"][0].as_py(), words, shares, n_buckets)
-
-
-def _pack_shard(
-    shard: pa.Table, corpus: Corpus, tokenizer: dict, window: int, end_id: int
-) -> pa.Table:
-    by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("row_id", "ascending")])
-    with returning_memory():
-        texts = shard["text"].take(by_id).combine_chunks().dictionary_encode()
-    with returning_memory():
-        words, text_of = stretches(texts.dictionary), texts.indices.to_numpy()
-    with returning_memory():
-        ids, lengths = encode(texts.dictionary, words, **tokenizer)
-    with returning_memory():
-        order = list(_fill_order(Bm25Index(words, corpus), text_of, lengths + 1, window))
-    own_ids, end = np.split(ids, bounds(lengths)[1:-1]), np.array([end_id], np.uint32)
-    stream = np.concatenate([part for text in text_of[order] for part in (own_ids[text], end)])
-    packed = shard.drop_columns("text").take(by_id.take(order))
-    return _pieces(packed, stream, lengths[text_of[order]] + 1, window)
-
-
-def _fill_order(
-    index: Bm25Index, text_of: np.ndarray, lengths: np.ndarray, window: int
-) -> Iterator[int]:
-    """The shard's rows in the order in which they fill windows."""
-    waiting: list[list[int]] = [[] for _ in lengths]
-    turns = []
-    for row, text in enumerate(text_of.tolist()):
-        turns.append((len(waiting[text]), text))
-        waiting[text].append(row)
-    n_used = [0] * len(lengths)
-    # Where retrieval finds nothing, texts are taken in order, further copies after all others.
-    fallback = (text for copy, text in sorted(turns) if n_used[text] <= copy)
-    available = np.ones(len(lengths), bool)
-    in_window: list[int] = []
-    neighbours: Iterator[int] = iter(())
-    filled = 0
-    for _ in turns:
-        text = next(neighbours, None)
-        is_seed = text is None
-        if is_seed:
-            text = next(fallback)
-        yield waiting[text][n_used[text]]
-        n_used[text] += 1
-        filled += int(lengths[text])
-        if filled >= window:
-            for earlier in in_window:
-                available[earlier] = n_used[earlier] < len(waiting[earlier])
-            in_window, filled, is_seed = [], filled % window, True
-        in_window.append(text)
-        available[text] = False
-        if is_seed:
-            neighbours = iter(index.search(text, available))
-
-
-def _pieces(rows: pa.Table, stream: np.ndarray, lengths: np.ndarray, window: int) -> pa.Table:
-    """Cut the ids of the rows, laid end to end, wherever a document or a sequence ends."""
-    n_full, rest = divmod(len(stream), window)
-    powers = [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
-    document_edges, sequence_edges = bounds(lengths), bounds([window] * n_full + powers)
-    cuts = np.union1d(document_edges, sequence_edges)
-    document = np.searchsorted(document_edges, cuts[:-1], side="right") - 1
-    sequence = np.searchsorted(sequence_edges, cuts[:-1], side="right") - 1
-    buffers = [None, pa.py_buffer(cuts * 4), pa.py_buffer(stream.astype("<u4", copy=False))]
-    ids = pa.Array.from_buffers(pa.large_binary(), len(document), buffers)
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"].take(document),
-            "row_id": rows["row_id"].take(document),
-            "start": cuts[:-1] - document_edges[document],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[document].astype(np.int64),
-            "sequence_id": (rows["shard"][0].as_py() << 32) + sequence,
-            "offset": cuts[:-1] - sequence_edges[sequence],
-            "ids": ids.cast(pa.binary()),
-        }
+    further = _further_sequences(parts.sparkSession, totals.get(True, 0), totals.get(False, 0), window)
+
+    def with_stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
+        """Nothing is longer than a window, so it lies in one or two stretches of that length."""
+        return derive(rows, stretch=f"explode(sequence({start} DIV {window}, ({end} - 1) DIV {window}))")
+
+    unused = with_stretches(lined.where("NOT is_seed"), "at", "at + open")
+    met = derive(
+        unused.join(with_stretches(gaps.union(further), "gap_start", "gap_end"), "stretch"),
+        first="greatest(at, gap_start)",
+        beyond="least(at + open, gap_end)",
+    )
+    shared = derive(met.where(f"first < beyond AND first DIV {window} = stretch"), open="at + open - first")
+    return _placed(shared, "'rest'", "beyond - first", "sequence_id", "size - (gap_end - first)")
+
+
+def _further_sequences(spark: SparkSession, start: int, end: int, window: int) -> DataFrame:
+    """Empty sequences for the line from ``start`` to ``end``: whole windows, then powers of two."""
+    n_whole, rest = divmod(end - start, window)
+    bit = f"shiftleft(1L, int(id - {n_whole}))"
+    sized = spark.range(n_whole + rest.bit_length()).selectExpr(
+        "id",
+        f"IF(id < {n_whole}, {window}, {rest} & {bit}) AS size",
+        f"{start} + IF(id < {n_whole}, id * {window}, {end - start - rest} + {rest} % {bit}) AS at",
+    )
+    # Their ids count down from the largest, which no part has.
+    return sized.where("size > 0").selectExpr(f"{2**63 - 1} - id", "at", "at + size", "size")
+
+
+def _pieces(placements: DataFrame, parts: DataFrame, chunks: DataFrame) -> DataFrame:
+    ends = parts.selectExpr(
+        "part_id", *_TEXT, "doc_id", "row_id", "doc_tokens", "start + length AS part_end"
+    )
+    located = derive(placements.join(ends, "part_id"), start="part_end - open")
+    pieces, n_pieces = counted(located.drop("part_id", "part_end", "open"))
+    joined = _per_text(chunks, "ids", "ids").join(sized_lookup(pieces, n_pieces), _TEXT)
+    return joined.selectExpr(
+        *("doc_id", "row_id", "start", "length", "doc_tokens", "sequence_id", "offset", "role"),
+        "substring(ids, int(4 * start + 1), int(4 * length)) AS ids",
     )

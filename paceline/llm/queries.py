@@ -151,6 +151,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "role",
     )
 
 

@@ -20,7 +20,7 @@ URL_RULES = {
 }
 COLLOCATIONS = {"min_count": 30, "max_words": 4, "absorbed_percent": 80, "top": 2000}
 RUNS = {"min_length": 6, "min_repeats": 4}
-PACKING = {"window": 2048, "end_id": 1, "route_by": ("lang",)}
+PACKING = {"window": 2048, "end_id": 1, "alike_by": ("lang",)}
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -1,219 +1,151 @@
-"""What the whole corpus knows about a term: how many texts hold it, and which texts it links.
+"""The terms of every text, and what BM25 needs to know of the whole corpus to weigh them.
 
-A bounded chunk of texts sends each of its distinct terms to the bucket that owns the term's hash.
-A bucket thus sees all chunks' counts of its terms, and answers each chunk in the order asked. No
-term is left out, and a common one costs a bucket one entry per chunk, not one per text.
+Texts are split once, in chunks. Each chunk lists its distinct terms, so a common term costs the
+count of holders one row per chunk and not one per text. Terms are then numbered from the commonest
+down, which turns a text into a short run of small steps from one number to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
-
-from paceline.llm.arrays import bounds, count_pairs, runs, scramble
-from paceline.llm.words import Words, hashes, slices, stretches
-from paceline.operators.frames import derive
-
-MESSAGES = "chunk bigint, lane int, bucket bigint, columns array<binary>"
-
-_MESSAGE_FIELDS = pa.schema(
-    {"chunk": "int64", "lane": "int32", "bucket": "int64", "columns": pa.list_(pa.binary())}
+from pyspark.sql import functions as F
+
+from paceline.llm.arrays import (
+    as_lists,
+    as_varints,
+    bounds,
+    count_pairs,
+    from_varints,
+    pack,
+    ranges,
+    stable_order,
+    unpack,
 )
-_AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]"
-_NOBODY = -1
-_LAST_RANK = np.iinfo(np.uint64).max
-
-
-@dataclass(frozen=True)
-class Postings:
-    """How often each of some texts uses each of its terms, by term and then by text."""
-
-    keys: np.ndarray
-    """The sorted 64-bit hashes of the terms, which ``term`` indexes."""
-    term: np.ndarray
-    text: np.ndarray
-    uses: np.ndarray
+from paceline.llm.frames import numbered
+from paceline.llm.words import Words, hashes
+from paceline.operators.frames import derive, summarise
+from paceline.operators.skew import fits_broadcast
+from paceline.sources.scratch import materialize, observed
 
-    @classmethod
-    def of(cls, words: Words) -> Postings:
-        """A term is a word in lower case, without the punctuation around it."""
-        spellings = pc.utf8_lower(pc.ascii_trim(words.vocabulary, _AROUND_TERMS))
-        is_term = pc.binary_length(spellings).to_numpy() > 0
-        term_of = np.zeros(len(spellings), np.int32)
-        keys, term_of[is_term] = np.unique(hashes(spellings.filter(is_term)), return_inverse=True)
-        kept = is_term[words.codes]
-        pairs = count_pairs(term_of[words.codes[kept]], words.text_of[kept])
-        return cls(keys, *(column.astype(np.int32) for column in pairs))
-
-
-def rarity(n_holders: np.ndarray, n_texts: int) -> np.ndarray:
-    """BM25's inverse document frequency."""
-    return np.log1p((n_texts - n_holders + 0.5) / (n_holders + 0.5))
+TERM_FIELDS = "keys array<bigint>, n_holders array<int>, holders binary, uses binary"
+# Weights are whole multiples of one part in this many, so their sums do not depend on the order.
+WEIGHT_UNIT = 256
 
+_AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]"
+# The usual BM25 settings for term saturation and length normalisation.
+_K1, _B = 1.2, 0.75
 
-def strongest_links(texts: DataFrame, n_texts: int, chunk_bytes: int, n_buckets: int) -> DataFrame:
-    """Link each text to the one, anywhere in its lane, that most of its terms' weight points to.
 
-    Every term of a text votes with its rarity for another of its holders, drawn by hash. So a term
-    of two texts always ties them, while the votes of common terms scatter.
+class Bm25(NamedTuple):
+    """Terms with equally many holders have successive ranks, so one entry serves them all.
 
-    Takes distinct rows of ``text_id``, ``lane`` and ``text``. Gives each ``text_id`` its number as
-    a ``node``, its ``partner`` node (itself, if it shares no term), that link's ``strength``, and
-    its ``n_words``.
+    Different counts add up fast: p postings have fewer than the root of 2p entries.
     """
-    # Sorting makes a retried task cut the same chunks.
-    ordered = texts.sortWithinPartitions("lane", "text_id")
-    asked = derive(ordered, node="monotonically_increasing_id()").mapInArrow(
-        lambda batches: _ask_for_links(batches, chunk_bytes, n_buckets), MESSAGES
-    )
-    answers = asked.groupBy("bucket").applyInArrow(_answer_links, MESSAGES)
-    return answers.groupBy("chunk").applyInArrow(
-        lambda chunk: _vote(chunk, n_texts),
-        "text_id bigint, node bigint, partner bigint, strength double, n_words bigint",
-    )
-
 
-def ask_for_counts(chunk: int, words: Words, shares: np.ndarray, n_buckets: int) -> pa.Table:
-    """A chunk's counts of its terms. A text's ``shares`` in all chunks must add up to one."""
-    postings = Postings.of(words)
-    counts = np.bincount(postings.term, shares[postings.text])
-    return _messages(_by_bucket(chunk, 0, n_buckets, postings.keys, counts))
-
-
-def answer_counts(bucket: pa.Table) -> pa.Table:
-    """For each of a bucket's messages, how many texts of the corpus hold each of its terms."""
-    keys = _column(bucket, 0, np.uint64)
-    return _answers(bucket, keys, _count_holders(bucket, np.concatenate(keys)))
-
-
-def read_counts(answers: pa.Table) -> np.ndarray:
-    """The counts that a chunk was answered with, in the order of its ``Postings.keys``."""
-    return np.concatenate([np.empty(0, np.int64), *_column(answers.sort_by("bucket"), 0)])
-
-
-def _ask_for_links(
-    batches: Iterator[pa.RecordBatch], chunk_bytes: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, length in zip(*runs(batch["lane"].to_numpy())):
-            lane = batch.slice(start, length)
-            for part in slices(lane["text"], chunk_bytes):
-                yield from _messages(_describe(lane[part], n_buckets)).to_batches()
-
-
-def _describe(texts: pa.RecordBatch, n_buckets: int) -> Iterator[tuple]:
-    """A chunk's terms with their counts and two holders each. Its first node names the chunk."""
-    chunk, lane = texts["node"][0].as_py(), texts["lane"][0].as_py()
-    words = stretches(texts["text"])
-    postings = Postings.of(words)
-    counts, nodes = np.bincount(postings.term), postings.text.astype(np.int64) + chunk
-    drawn = _draw_two(postings.keys, postings.term, nodes)
-    yield from _by_bucket(chunk, lane, n_buckets, postings.keys, counts.astype(float), *drawn)
-    # The postings travel in a bucket of their own, to meet the answers without the texts.
-    own = [texts["text_id"].to_numpy(), words.counts, counts, np.diff(nodes, prepend=chunk)]
-    yield chunk, lane, -1 - chunk, own
-
-
-def _answer_links(bucket: pa.Table) -> pa.Table:
-    if bucket["bucket"][0].as_py() < 0:
-        return bucket
-    asked = _column(bucket, 0, np.uint64)
-    keys = np.concatenate(asked)
-    first, second = (np.concatenate(_column(bucket, at)) for at in (2, 3))
-    lanes = np.repeat(scramble(bucket["lane"].to_numpy()), list(map(len, asked)))
-    in_lane = pa.array(keys + lanes).dictionary_encode()
-    term, has_two = in_lane.indices.to_numpy(), second != _NOBODY
-    drawn = _draw_two(
-        in_lane.dictionary.to_numpy(),
-        np.append(term, term[has_two]),
-        np.append(first, second[has_two]),
+    mean_length: float
+    first_ranks: np.ndarray
+    rarities: np.ndarray
+
+    def weights(self, ranks: np.ndarray, uses: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What terms used so often add to the scores of texts of such lengths, in units."""
+        rarity = self.rarities[np.searchsorted(self.first_ranks, ranks, "right") - 1]
+        damping = _K1 * (1 - _B + _B * lengths / self.mean_length)
+        units = np.rint(rarity * (_K1 + 1) * uses / (uses + damping) * WEIGHT_UNIT)
+        return np.maximum(units, 1).astype(np.uint16)
+
+
+class TermTable(NamedTuple):
+    """A stored row per text with its ``terms`` and their ``uses``, and the means to weigh them."""
+
+    texts: DataFrame
+    bm25: Bm25
+
+
+def chunk_terms(words: Words) -> dict[str, pa.Array]:
+    """One row of :data:`TERM_FIELDS`. A term is a word in lower case, less the marks around it."""
+    spellings = pc.utf8_lower(pc.ascii_trim(words.vocabulary, _AROUND_TERMS))
+    terms = pc.if_else(pc.equal(spellings, ""), None, spellings).dictionary_encode()
+    term_of = terms.indices.fill_null(-1).to_numpy()[words.codes]
+    term, text, uses = count_pairs(term_of[term_of >= 0], words.text_of[term_of >= 0])
+    n_terms = [len(terms.dictionary)]
+    return {
+        "keys": as_lists(hashes(terms.dictionary).view(np.int64), n_terms),
+        "n_holders": as_lists(np.bincount(term).astype(np.int32), n_terms),
+        "holders": pa.array([pack(np.diff(text, prepend=0))]),
+        "uses": pa.array([pack(uses)]),
+    }
+
+
+def term_table(chunks: DataFrame) -> TermTable:
+    """Count and number the terms of stored chunks, which also list ``text_ids`` and ``lanes``."""
+    listed = chunks.selectExpr("inline(arrays_zip(keys, n_holders)) AS (key, n)")
+    # A term of a single text can add to no score.
+    shared_terms = materialize(summarise(listed, ["key"], n="sum(n)").where("n > 1"))
+    ranking, n_ranked = numbered(shared_terms, F.desc("n"), "key")
+    texts, corpus = observed(
+        _with_ranks(chunks, ranking, n_ranked), n="count(*)", length="coalesce(avg(length), 1)"
     )
-    holder, other = (nodes[term] for nodes in drawn)
-    holder[other == _NOBODY] = _NOBODY
-    # Only the drawn holder itself needs to know of another.
-    other[holder != first] = _NOBODY
-    return _answers(bucket, asked, _count_holders(bucket, keys), holder, other)
-
-
-def _vote(messages: pa.Table, n_texts: int) -> pa.Table:
-    messages, chunk = messages.sort_by("bucket"), messages["chunk"][0].as_py()
-    text_ids, n_words, counts, steps = (_column(messages[:1], at)[0] for at in range(4))
-    n_holders, holder, other = (
-        np.concatenate([np.empty(0, np.int64), *_column(messages[1:], at)]) for at in range(3)
+    steps = summarise(ranking, ["n"], first="min(position)").toArrow().sort_by("first")
+    n_holders = steps["n"].to_numpy()
+    rarities = np.log1p((corpus["n"] - n_holders + 0.5) / (n_holders + 0.5))
+    return TermTable(texts, Bm25(corpus["length"], steps["first"].to_numpy(), rarities))
+
+
+def read_terms(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of the terms in some rows of a term table, and the row that each belongs to."""
+    n_terms = texts["n_terms"].to_numpy()
+    climbed = bounds(from_varints(texts["terms"]))
+    row = np.repeat(np.arange(len(texts)), n_terms)
+    return climbed[1:] - climbed[bounds(n_terms)][row], row
+
+
+def _with_ranks(chunks: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
+    """The ranking is broadcast if it is small enough, and else joined to the chunks' terms."""
+    chunks = chunks.select("text_ids", "lanes", "keys", "n_holders", "holders", "uses")
+    shared = None
+    if fits_broadcast(ranking.select("key"), n_ranked):
+        keys = ranking.select("position", "key").toArrow().sort_by("position")["key"]
+        shared = chunks.sparkSession.sparkContext.broadcast(pd.Index(keys.to_numpy()))
+    else:
+        chunks = materialize(derive(chunks, chunk="monotonically_increasing_id()"))
+        asked = chunks.selectExpr("chunk", "posexplode(keys) AS (at, key)")
+        in_order = "sort_array(collect_list(struct(at, coalesce(position, -1) AS rank))).rank"
+        found = summarise(asked.join(ranking, "key", "left"), ["chunk"], ranks=in_order)
+        chunks = derive(chunks.join(found, "chunk", "left"), keys="coalesce(ranks, array())")
+
+    def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (row for batch in batches for row in batch.to_struct_array()):
+            keys = chunk["keys"].values.to_numpy()
+            yield _texts_of(chunk, shared.value.get_indexer(keys) if shared else keys)
+
+    schema = "text_id bigint, lane bigint, length bigint, n_terms bigint, terms binary, uses binary"
+    return chunks.drop("ranks").mapInArrow(by_text, schema)
+
+
+def _texts_of(chunk: pa.StructScalar, ranks: np.ndarray) -> pa.RecordBatch:
+    text_ids, n_holders = chunk["text_ids"].values, chunk["n_holders"].values.to_numpy()
+    text, uses = np.cumsum(unpack(chunk["holders"].as_py())), unpack(chunk["uses"].as_py())
+    lengths = np.bincount(text, uses, len(text_ids)).astype(np.int64)
+    by_rank = np.argsort(ranks)[np.count_nonzero(ranks < 0) :]
+    postings = ranges(bounds(n_holders)[by_rank], n_holders[by_rank])
+    postings = postings[stable_order(text[postings])]
+    rank, text = np.repeat(ranks, n_holders)[postings], text[postings]
+    steps = np.where(np.diff(text, prepend=-1), rank, np.diff(rank, prepend=0))
+    n_terms = np.bincount(text, minlength=len(text_ids))
+    return pa.record_batch(
+        {
+            "text_id": text_ids,
+            "lane": chunk["lanes"].values,
+            "length": lengths,
+            "n_terms": n_terms,
+            "terms": as_varints(steps, n_terms),
+            "uses": as_varints(uses[postings], n_terms),
+        }
     )
-    term, text = np.repeat(np.arange(len(counts)), counts), np.cumsum(steps)
-    chosen = np.where(holder[term] == text + chunk, other[term], holder[term])
-    term, text, chosen = (column[chosen != _NOBODY] for column in (term, text, chosen))
-    candidates = pa.array(chosen).dictionary_encode()
-    pairs, pair_of = np.unique(text << 32 | candidates.indices.to_numpy(), return_inverse=True)
-    voter, candidate = pairs >> 32, candidates.dictionary.to_numpy()[pairs & 0xFFFFFFFF]
-    # Ties are broken alike from both ends, which keeps groups of linked texts small.
-    votes = np.bincount(pair_of, rarity(n_holders, n_texts)[term])
-    votes = votes + scramble(voter + chunk + candidate) * 2.0**-90
-    nodes, strength = np.arange(len(text_ids)) + chunk, np.zeros(len(text_ids))
-    np.maximum.at(strength, voter, votes)
-    partner, wins = nodes.copy(), votes == strength[voter]
-    partner[voter[wins]] = candidate[wins]
-    links = {"text_id": text_ids, "node": nodes, "partner": partner, "strength": strength}
-    return pa.table(links | {"n_words": n_words})
-
-
-def _draw_two(keys: np.ndarray, term: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
-    """Each term's two holders of lowest hash. The corpus's two are among those of its chunks."""
-    ranks = scramble(keys[term] + nodes.view(np.uint64)) >> 32 << 32
-    ranks |= np.arange(len(nodes), dtype=np.uint64)
-    drawn = []
-    for _ in range(2):
-        lowest = np.full(len(keys), _LAST_RANK, np.uint64)
-        np.minimum.at(lowest, term, ranks)
-        found = lowest != _LAST_RANK
-        places = (lowest[found] & 0xFFFFFFFF).astype(np.int64)
-        drawn.append(np.full(len(keys), _NOBODY))
-        drawn[-1][found], ranks[places] = nodes[places], _LAST_RANK
-    return drawn
-
-
-def _count_holders(bucket: pa.Table, keys: np.ndarray) -> np.ndarray:
-    term = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(term, np.concatenate(_column(bucket, 1, np.float64)))
-    return np.rint(totals).astype(np.int64)[term]
-
-
-def _by_bucket(
-    chunk: int, lane: int, n_buckets: int, keys: np.ndarray, *columns: np.ndarray
-) -> Iterator[tuple]:
-    """Buckets are ranges of hashes, so their answers, in order, line up with the sorted keys."""
-    buckets = (keys >> 32) * n_buckets >> 32
-    for start, length in zip(*runs(buckets)):
-        cut = [column[start : start + length] for column in (keys, *columns)]
-        yield chunk, lane, int(buckets[start]), cut
-
-
-def _answers(bucket: pa.Table, asked: list[np.ndarray], *columns: np.ndarray) -> pa.Table:
-    edges = bounds(list(map(len, asked)))[1:-1]
-    addresses = (bucket[name].to_pylist() for name in ("chunk", "lane", "bucket"))
-    return _messages(zip(*addresses, zip(*(np.split(column, edges) for column in columns))))
-
-
-def _messages(rows: Iterable[tuple]) -> pa.Table:
-    """Rows of :data:`MESSAGES`. Their 64-bit columns compress best with like bytes side by side."""
-    compress, packed = zstandard.ZstdCompressor(level=1).compress, []
-    for *address, columns in rows:
-        planes = [compress(column.view(np.uint8).reshape(-1, 8).T.tobytes()) for column in columns]
-        packed.append(dict(zip(_MESSAGE_FIELDS.names, [*address, planes])))
-    return pa.Table.from_pylist(packed, _MESSAGE_FIELDS)
-
-
-def _column(messages: pa.Table, at: int, dtype: type[np.generic] = np.int64) -> list[np.ndarray]:
-    """One column of each message."""
-    packed = pc.list_element(messages["columns"], at).to_pylist()
-    return [
-        np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(dtype).reshape(-1)
-        for planes in map(zstandard.ZstdDecompressor().decompress, packed)
-    ]

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,14 @@ def lower(text: str | None) -> str:
     return (text or "").translate(_ASCII_LOWER)
 
 
+def spark_hash(*fields: bytes) -> int:
+    """Spark's ``xxhash64`` of values, given as their little-endian or UTF-8 bytes."""
+    hashed = 42
+    for field in fields:
+        hashed = xxhash.xxh64_intdigest(field, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
 def prose(seed: object, n_words: int = 80) -> str:
     """Invented text that looks like language to a word counter."""
     chance = random.Random(str(seed))

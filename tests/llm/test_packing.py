@@ -14,10 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from paceline.llm import packing, queries, tokens
+from paceline.llm import packing, queries, search, tokens
+from paceline.llm.search import best_matches
 from paceline.llm.settings import tokenizer_file
 from paceline.llm.words import stretches
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, spark_hash, with_clashes, words
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZé×ß7²'.<漢😀", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
@@ -67,30 +68,91 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert lengths.tolist() == [len(ids), 0]
 
 
-@pytest.mark.parametrize("seed_words", [20, 400])
-def test_the_index_ranks_like_the_bm25_formula(seed_words):
-    texts = [prose(seed, seed_words + 3 * seed) for seed in range(30)]
-    bags = [Counter(text.split()) for text in texts]
+def plain_weights(texts: list[str]) -> list[dict[str, float]]:
+    """What each term adds to each text's score, by the BM25 formula."""
+    marks = ".,;:!?\"'()[]"
+    bags = [Counter(filter(None, (word.strip(marks).lower() for word in words(text)))) for text in texts]
+    n_holders = Counter(term for bag in bags for term in bag)
+    rarity = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in n_holders.items()}
     mean_length = np.mean([bag.total() for bag in bags])
+    dampings = (1.2 * (0.25 + 0.75 * bag.total() / mean_length) for bag in bags)
+    return [
+        {term: rarity[term] * 2.2 * uses / (uses + damping) for term, uses in bag.items()}
+        for bag, damping in zip(bags, dampings)
+    ]
 
-    def score(bag: Counter) -> float:
-        total = 0.0
-        for term in bags[0]:
-            n_holders = sum(term in other for other in bags)
-            damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
-            rarity = math.log(1 + (30 - n_holders + 0.5) / (n_holders + 0.5))
-            total += rarity * bag[term] * 2.2 / (bag[term] + damping)
-        return total
 
-    index = packing.Bm25Index(stretches(pa.array(texts)))
-    wanted = sorted(range(5, 30), key=lambda at: -score(bags[at]))
-    assert list(index.search(0, np.arange(30) >= 5)) == wanted
+def test_seeds_find_their_ten_best_in_over_a_hundred_index_shards(spark, sample_docs, monkeypatch):
+    texts = list(dict.fromkeys(doc["text"] for doc in sample_docs))
+    searched = []
 
+    def recording(table, wanted, **options):
+        searched.append((wanted.collect(), best_matches(table, wanted, **options)))
+        return searched[-1][1]
 
-def test_every_term_of_a_long_seed_finds_its_neighbour():
-    others = [f"term{at}" for at in range(200)]
-    index = packing.Bm25Index(stretches(pa.array([" ".join(others), *others, "apart"])))
-    assert list(index.search(0, np.arange(202) > 0)) == list(range(1, 201))
+    monkeypatch.setattr(packing, "best_matches", recording)
+    monkeypatch.setattr(search, "_SHARD_TEXTS", 5)
+    docs = documents(spark, texts)
+    packing.pack_documents(docs, tokenizer_file(), 2048, 1, rest_share=0.5, tile_postings=40_000)
+    ((wanted, matches),) = searched
+    weights = dict(zip((spark_hash(text.encode()) for text in texts), plain_weights(texts)))
+    candidates = [row.text_id for row in wanted if not row.is_seed]
+    assert len(candidates) > 100 * 5
+    true_pairs = set()
+    for seed in (row.text_id for row in wanted if row.is_seed):
+        shared = {text: weights[text].keys() & weights[seed].keys() for text in candidates}
+        scores = Counter({text: sum(map(weights[text].get, shared[text])) for text in candidates})
+        true_pairs |= {(seed, text) for text, _ in (+scores).most_common(10)}
+    assert len(true_pairs & set(bag(matches, "seed_id", "text_id"))) > 0.99 * len(true_pairs)
+
+
+def plain_windows(texts: list[str], lengths: list[int], window: int) -> set[tuple]:
+    """Each seed with the neighbours that it takes, and how much of each, until none can be found."""
+    everyone, ids = range(len(texts)), [spark_hash(text.encode()) for text in texts]
+    units = [{term: max(round(256 * add), 1) for term, add in own.items()} for own in plain_weights(texts)]
+    band = [max(math.floor(2 * math.log2(length / window)), -11) for length in lengths]
+    left = {at: lengths[at] % window for at in everyone if lengths[at] % window}
+    standing = {at: (min(lengths[at], window), zlib.crc32(texts[at].encode()) % 64) for at in left}
+    n_windows = sum(left.values()) // window
+    seeds = [at for at in left if sum(other >= standing[at] for other in standing.values()) <= n_windows]
+    windows = {seed: [(seed, left.pop(seed))] for seed in seeds}
+
+    def room(seed: int) -> int:
+        return window - sum(length for _, length in windows[seed])
+
+    def claims_of(seed: int) -> list[tuple]:
+        score = {at: sum(units[at].get(term, 0) for term in units[seed]) for at in left if left[at]}
+        best, claims = sorted(filter(score.get, score), key=lambda at: (-score[at], ids[at])), []
+        for at in best:
+            peers = [other for other in best if band[other] == band[at]][:10]
+            if at in best[:10] + peers[:4]:
+                lift = score[at] * 10 / sum(map(score.get, peers))
+                claims.append((lift, score[at], ids[seed], seed, at))
+        return claims
+
+    while claims := sorted(claim for seed in filter(room, seeds) for claim in claims_of(seed)):
+        for _ in range(2):
+            live = (claim for claim in claims if room(claim[3]) and left[claim[4]])
+            offers = {at: (-score, ids[at], seed, at) for _, score, _, seed, at in live}
+            for *_, seed, at in sorted(offers.values()):
+                if length := min(room(seed), left[at]):
+                    windows[seed].append((at, length))
+                    left[at] -= length
+    return set(map(tuple, windows.values()))
+
+
+@pytest.mark.parametrize("which_spark, tile_postings", [("spark", 10**6), ("strained_spark", 1500)])
+def test_windows_equal_plain_greedy_filling(request, tokenizer, which_spark, tile_postings):
+    texts = [prose(at, 3 + at * at % 70) for at in range(120)]
+    docs = documents(request.getfixturevalue(which_spark), texts, lang=["en", "de", None] * 40)
+    packed = packing.pack_documents(docs, tokenizer_file(), 128, 1, ["lang"], 0, tile_postings)
+    retrieved = packed.where("role IN ('seed', 'neighbour')").collect()
+    found = {
+        tuple((piece.doc_id, piece.length) for piece in own)
+        for own in grouped(retrieved, "sequence_id", "offset")
+    }
+    lengths = [len(plain_ids(tokenizer, text)) + 1 for text in texts]
+    assert found == plain_windows(texts, lengths, 128)
 
 
 def test_odd_and_repeated_rows_come_back_whole(spark, tokenizer):
@@ -99,7 +161,7 @@ def test_odd_and_repeated_rows_come_back_whole(spark, tokenizer):
     docs = with_clashes(
         documents(spark, texts, ids, lang=[None, "en", "de", "", None] * 11), "shard", "lane"
     )
-    packed = packing.pack_documents(docs, tokenizer_file(), 100, 1, ["lang"], shard_bytes=4000)
+    packed = packing.pack_documents(docs, tokenizer_file(), 100, 1, ["lang"], tile_postings=4000)
     pieces, rebuilt = packed.collect(), Counter()
     for own in grouped(pieces, "row_id", "start"):
         joined = np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
@@ -127,36 +189,26 @@ def test_windows_hold_one_topic_and_no_copies(spark):
     assert np.mean([len(set(own)) == len(own) for own in windows]) > 0.98
 
 
-def test_texts_tied_by_rare_terms_meet_across_many_shards(spark):
+def test_texts_tied_by_rare_terms_meet_across_tiles_and_languages(spark):
     ties = [" ".join(f"{letter}{pair}" for letter in "uvwxyz") for pair in range(150)]
-    texts = [f"{prose(at, 10)} {tie}" for at, tie in enumerate(ties * 2)]
-    docs = documents(spark, texts)
-    pieces = packing.pack_documents(docs, tokenizer_file(), 128, 1, shard_bytes=4000).collect()
-    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
-    n_shards = len(set(shard_of.values()))
-    assert n_shards > 15
-    assert sum(shard_of[at] != shard_of[at + 150] for at in range(150)) < n_shards
+    texts = [f"{prose(at, 35 if at < 150 else 10)} {tie}" for at, tie in enumerate(ties * 2)]
+    docs = documents(spark, texts, lang=["en"] * 150 + ["de"] * 150)
+    packed = packing.pack_documents(docs, tokenizer_file(), 128, 1, ["lang"], tile_postings=4000)
+    windows = grouped(packed.collect(), "sequence_id", "offset")
+    firsts = [own[1].doc_id - own[0].doc_id for own in windows if own[0].role == "seed"]
+    assert len(firsts) > 120 and set(firsts) == {150}
 
 
-def test_terms_are_weighed_by_the_whole_corpus(spark):
-    # "plum" is the rarer term in the seed's shard, and "pear" in the corpus, where copies are one.
-    texts = ["plum pear", "plum a", "pear b", "pear c"]
-    texts += [*(f"plum {at}" for at in range(9)), *["pear"] * 40]
-    docs = documents(spark, texts, lang=["en"] * 4 + ["de"] * 49)
-    packed = packing.pack_documents(docs, tokenizer_file(), 64, 1, ["lang"], shard_bytes=1000)
-    pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
-    firsts = [piece.doc_id for piece in pieces if piece.doc_id < 4 and piece.start == 0]
-    assert firsts == [0, 2, 3, 1]
-
-
-def test_identical_rows_are_spread_over_shards(spark):
-    docs = documents(spark, ["same"] * 3000, [1] * 3000)
-    pieces = packing.pack_documents(docs, tokenizer_file(), 64, 1, shard_bytes=40_000).collect()
-    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 400
+def test_identical_rows_are_all_packed(strained_spark):
+    docs = documents(strained_spark, ["same"] * 3000, [1] * 3000)
+    pieces = packing.pack_documents(docs, tokenizer_file(), 64, 1).collect()
+    assert len(grouped(pieces, "row_id", "start")) == 3000
+    assert_no_padding(pieces, 64)
 
 
 def test_no_rows_give_no_rows(spark):
-    assert packing.pack_documents(documents(spark, []), tokenizer_file(), 64, 1).count() == 0
+    pieces = packing.pack_documents(documents(spark, []), tokenizer_file(), 64, 1)
+    assert pieces.count() == packing.assemble_sequences(pieces).count() == 0
 
 
 def test_the_query_places_every_id_once(spark, sample_dir, sample_docs, tokenizer):
@@ -174,3 +226,7 @@ def test_the_query_places_every_id_once(spark, sample_dir, sample_docs, tokenize
         assert piece.doc_tokens == len(own)
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
     assert_no_padding(pieces, 2048)
+    by_role = Counter()
+    for piece in pieces:
+        by_role[piece.role] += piece.length
+    assert by_role["rest"] < 0.1 * by_role["neighbour"]
