@@ -3,11 +3,11 @@
 A site repeats its template on every page and its articles on few. The token streams of a host's
 pages are concatenated and their suffixes sorted, which puts equal substrings side by side. Long
 substrings that occur in several distinct pages cover the boilerplate, whatever the markup calls it;
-covered blocks are removed and the unique runs stay. A large host is sorted in parts, whose counts
-are summed before any block is rated.
+covered blocks are removed, and the article is chosen among the unique runs.
 
-Repetition cannot see what is unique but unwanted, such as a reader's comment or the menu of a host
-with one page. So what is left is then checked against the markup.
+A large host is sorted in parts, whose counts are summed before any block is rated. Nearly all
+substrings occur once, so the parts first compare short fingerprints, at about twelve bits each.
+Only the substrings whose fingerprint is seen twice are then counted by their full hash.
 """
 
 from __future__ import annotations
@@ -15,56 +15,63 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, takewhile
-from operator import attrgetter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from paceline.llm.arrays import as_lists, bounds, count_pairs, flat, ranges, runs, window_hashes
+from paceline.llm.arrays import bounds, count_pairs, pack, runs, unpack, window_hashes
 from paceline.llm.frames import as_lookup
-from paceline.llm.html_blocks import Block, read_blocks
+from paceline.llm.html_blocks import Block, Element, Page, read_page
+from paceline.llm.main_text import UNIQUE, main_text
 from paceline.llm.urls import host_of
 from paceline.llm.words import Words, hashes
 from paceline.operators.frames import derive, summarise
-from paceline.sources.scratch import materialize
-
-# How widely a block's text recurs on its host.
-UNIQUE, REPEATED, SITE_WIDE = 0, 1, 2
 
 # A block is covered when this share of its words lies in repeated substrings.
 _COVERED_SHARE = 0.7
 # Text is site-wide when this share of the host's distinct pages has it, and at least so many.
 _SITE_WIDE_SHARE, _SITE_WIDE_PAGES = 0.6, 4
-# How much a character counts, by how widely it recurs, when the body of a page is looked for.
-_BODY_WEIGHTS = (1, 0.25, 0.001)
 # Every page counts as having a run with this hash, so its count is the host's number of pages.
 _ANY_PAGE = 0
-_COUNTS = "host string, part bigint, bucket bigint, runs array<bigint>, n_pages array<int>"
+_KEY_BITS = 63
+# A host has this many fingerprints for each byte of HTML, so about 3% of runs meet by chance.
+_FINGERPRINTS_PER_BYTE = 4
+_TALLIES = "host string, part bigint, subject string, bucket bigint, steps binary, counts binary"
+_TALLY_FIELDS = pa.schema(
+    {
+        "host": pa.string(),
+        "part": pa.int64(),
+        "subject": pa.string(),
+        "bucket": pa.int64(),
+        "steps": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
 
 
 def extract_main_text(
-    pages: DataFrame, min_run: int = 8, part_pages: int = 256, part_bytes: int = 8 << 20
+    pages: DataFrame, min_run: int = 8, part_pages: int = 768, part_bytes: int = 8 << 20
 ) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text`` and its length in code points, ``n_chars``.
 
     The text is the kept blocks in page order, joined by one space. Around the page's body, any
     block that another page repeats is removed, and ends the text. Inside the body only site-wide
-    blocks are removed, so that quotations and articles published twice survive. ``n_boilerplate``
-    counts the blocks that go for being repeated.
+    blocks are removed, and no subheadings, so that quotations and articles published twice survive.
+    ``n_boilerplate`` counts the repeated blocks that go.
 
-    Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages
-    without a host are not compared with each other. Pages with the same visible text count as one.
-    Every input row gives one row; no rows give none. Other columns are ignored.
+    Null or empty HTML gives an empty text, broken markup is read as far as it goes, and a very long
+    page is read whole. Pages without a host are not compared with each other. Pages with the same
+    visible text count as one, and of equally long bodies the first wins. Every input row gives one
+    row; no rows give none. Other columns are ignored.
 
     Args:
-        pages: rows with ``page_id``, ``url`` and ``html``. They are read twice.
-        min_run: the fewest tokens of a repeated substring.
+        pages: rows with ``page_id``, ``url`` and ``html``. They are read twice and parsed once.
+        min_run: the fewest tokens, words or block-level tags, of a repeated substring.
         part_pages: a host with more pages is dealt into parts of about this many, each with its
             own suffix array. That bounds memory; repeats are still counted over the whole host.
         part_bytes: the same for a host with more HTML than this.
@@ -74,26 +81,34 @@ def extract_main_text(
     hosted = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
-        f"{host_of('url')} AS host",
+        f"make_valid_utf8({host_of('url')}) AS host",
         "make_valid_utf8(string(html)) AS html",
     )
-    by_size = f"sum(octet_length(html)) / {part_bytes}"
+    size = "sum(coalesce(octet_length(html), 0) + 1)"
     large_hosts = summarise(
         hosted,
         ["host"],
-        n_parts=f"ceil(greatest(count(*) / {part_pages}, {by_size}))",
-        n_buckets=f"greatest(ceil({by_size}), 1)",
+        n_parts=f"ceil(greatest(count(*) / {part_pages}, {size} / {part_bytes}))",
+        n_buckets=f"ceil({size} / {part_bytes})",
+        n_fingerprints=f"{size} * {_FINGERPRINTS_PER_BYTE}",
     ).where("n_parts > 1")
     parsed = hosted.mapInArrow(
-        _parse,
-        "page_id bigint, url string, host string, blocks binary, content bigint, layout bigint",
+        _parse, "page_id bigint, url string, host string, page binary, lot bigint"
+    )
+    sized = parsed.join(as_lookup(large_hosts), "host", "left")
+    parts = derive(sized, part="lot % coalesce(n_parts, 1)").drop("lot").groupBy("host", "part")
+
+    def with_totals(tallies: DataFrame) -> PandasCogroupedOps:
+        totals = tallies.groupBy("host", "subject", "bucket").applyInArrow(_sum_tallies, _TALLIES)
+        return parts.cogroup(totals.groupBy("host", "part"))
+
+    # All three passes read the one shuffle of the parts.
+    seen = parts.applyInArrow(lambda part: _fingerprint_part(part, min_run), _TALLIES)
+    counted = with_totals(seen).applyInArrow(
+        lambda part, totals: _count_part(part, totals, min_run), _TALLIES
     )
-    stored = materialize(derive(parsed, row="monotonically_increasing_id()"))
-    parts = _deal(stored, as_lookup(large_hosts)).groupBy("host", "part")
-    partial = parts.applyInArrow(lambda part: _count_part(part, min_run), _COUNTS)
-    totals = partial.groupBy("host", "bucket").applyInArrow(_sum_counts, _COUNTS)
-    extracted = parts.cogroup(totals.groupBy("host", "part")).applyInArrow(
-        lambda part, counts: _extract_part(part, counts, min_run),
+    extracted = with_totals(counted).applyInArrow(
+        lambda part, totals: _extract_part(part, totals, min_run),
         "page_id bigint, url string, text string, n_boilerplate bigint",
     )
     return extracted.selectExpr(
@@ -113,34 +128,43 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         shift = min(known, depth - known)
         ranks = np.zeros(len(tokens) + shift, np.int64)
         ranks[order] = intervals + 1
-        keys = ranks[:-shift] << 32 | ranks[shift:]
-        order = np.argsort(keys)
-        intervals, known = _interval_numbers(keys[order]), known + shift
+        # These keys are in order but within intervals, which a merge sort profits from.
+        keys = intervals << 32 | ranks[order + shift]
+        refined = np.argsort(keys, kind="stable")
+        order, intervals, known = order[refined], _interval_numbers(keys[refined]), known + shift
     return order, intervals
 
 
+def recurrence(pages: Sequence[Page], min_run: int) -> list[list[int]]:
+    """For each block of each of a host's pages: ``UNIQUE``, ``REPEATED`` or ``SITE_WIDE``."""
+    stream = _Stream(pages, min_run)
+    starts, intervals = stream.intervals()
+    n_pages = np.bincount(count_pairs(intervals, stream.content_of[starts])[0])
+    return stream.levels(starts, n_pages[intervals], len(stream.contents))
+
+
 class _Stream:
-    """The tokens of some pages, end to end. A run is ``min_run`` successive tokens of one page."""
-
-    def __init__(self, pages: Sequence[Sequence[Block]], min_run: int) -> None:
-        blocks, n_blocks = list(chain(*pages)), [len(page) for page in pages]
-        # A block's tokens are its tag and then its words. The tag is repeated before a short
-        # block, so that a whole block is always long enough to count as a repeat.
-        words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-        tags = pa.array([block.tag for block in blocks], pa.string()).dictionary_encode()
-        lengths = np.maximum(words.counts + 1, min_run)
-        self._tokens = np.repeat(len(words.vocabulary) + tags.indices.to_numpy(), lengths)
-        self._word_places = ranges(bounds(lengths)[1:] - words.counts, words.counts)
-        self._tokens[self._word_places] = words.codes
-        self._words, self._tags, self._min_run = words, tags.dictionary, min_run
-        self._block_edges = bounds(n_blocks)
-        page_edges = bounds(lengths)[self._block_edges]
-        self.page_of = np.repeat(np.arange(len(pages)), np.diff(page_edges))
-        self._starts_run = np.arange(len(self._tokens)) + min_run <= page_edges[1:][self.page_of]
+    """The tokens of some pages, end to end. A run is ``min_run`` successive tokens of one page.
+
+    Attributes:
+        contents: a key for each distinct visible text.
+        content_of: the place in ``contents`` of each token's page.
+    """
+
+    def __init__(self, pages: Sequence[Page], min_run: int) -> None:
+        blocks = [block for page in pages for block in page.blocks]
+        self._words = Words.of(pa.array([block.markup + block.text for block in blocks], pa.string()))
+        self._n_tags = np.array([block.markup.count(" ") for block in blocks], int)
+        self._min_run, self._block_edges = min_run, bounds([len(page.blocks) for page in pages])
+        edges = bounds(self._words.counts)[self._block_edges]
+        self._starts_run = np.arange(edges[-1]) + min_run <= np.repeat(edges[1:], np.diff(edges))
+        texts = pa.array(["\n".join(block.text for block in page.blocks) for page in pages])
+        self.contents, content = np.unique(_as_keys(hashes(texts)), return_inverse=True)
+        self.content_of = np.repeat(content, np.diff(edges))
 
     def intervals(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts of all runs in suffix order, and for each a number that equal runs share."""
-        order, intervals = suffix_array(self._tokens, self._min_run)
+        order, intervals = suffix_array(self._words.codes, self._min_run)
         within_page = self._starts_run[order]
         return order[within_page], _interval_numbers(intervals[within_page])
 
@@ -148,201 +172,152 @@ class _Stream:
         """The starts of all runs in reading order."""
         return np.flatnonzero(self._starts_run)
 
-    def run_hashes(self, starts: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each of these runs that is the same in every part."""
-        per_code = np.concatenate([hashes(self._words.vocabulary), ~hashes(self._tags)])
-        return window_hashes(per_code[self._tokens], self._min_run)[starts].view(np.int64)
+    def run_keys(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of each of these runs that is the same in every part."""
+        per_token = hashes(self._words.vocabulary)[self._words.codes]
+        return _as_keys(window_hashes(per_token, self._min_run)[starts])
 
     def levels(self, starts: np.ndarray, n_pages: np.ndarray, host_pages: int) -> list[list[int]]:
         """How widely each block of each page recurs, given how many pages have each run."""
-        words, levels = self._words, np.zeros(len(self._words.counts), int)
+        ends, n_words = bounds(self._words.counts)[1:], self._words.counts - self._n_tags
+        levels = np.zeros(len(ends), int)
         for least_pages in (2, max(_SITE_WIDE_PAGES, math.ceil(_SITE_WIDE_SHARE * host_pages))):
-            covered, repeats = np.zeros(len(self._tokens), bool), starts[n_pages >= least_pages]
+            covered, repeats = np.zeros_like(self._starts_run), starts[n_pages >= least_pages]
             for shift in range(self._min_run):
                 covered[repeats + shift] = True
-            block_of = words.text_of[covered[self._word_places]]
-            levels += np.bincount(block_of, minlength=len(levels)) >= _COVERED_SHARE * words.counts
+            before = bounds(covered)
+            levels += before[ends] - before[ends - n_words] >= _COVERED_SHARE * n_words
         return [page.tolist() for page in np.split(levels, self._block_edges[1:-1])]
 
 
-def recurrence(pages: Sequence[Sequence[Block]], min_run: int) -> list[list[int]]:
-    """For each block of each of a host's pages: :data:`UNIQUE`, ``REPEATED`` or ``SITE_WIDE``."""
-    contents, page_ids = np.unique([_digest(page, "text") for page in pages], return_inverse=True)
-    stream = _Stream(pages, min_run)
-    starts, intervals = stream.intervals()
-    n_pages = np.bincount(count_pairs(intervals, page_ids[stream.page_of[starts]])[0])
-    return stream.levels(starts, n_pages[intervals], len(contents))
-
-
-def _recurrence_in_part(
-    pages: Sequence[Sequence[Block]], counts: pa.Table, min_run: int
-) -> list[list[int]]:
-    """:func:`recurrence` for some pages of a host, given the host's counts of their repeats."""
-    stream = _Stream(pages, min_run)
-    starts = stream.starts()
-    wanted = np.append(stream.run_hashes(starts), _ANY_PAGE)
-    found = pc.index_in(wanted, pa.array(flat(counts["runs"]), pa.int64()))
-    n_pages = np.append(flat(counts["n_pages"]), 1)[found.fill_null(-1).to_numpy()]
-    return stream.levels(starts, n_pages[:-1], n_pages[-1])
-
-
 def _interval_numbers(ordered: np.ndarray) -> np.ndarray:
-    starts, lengths = runs(ordered)
-    return np.repeat(np.arange(len(starts)), lengths)
+    return np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
 
 
-def _digest(page: Sequence[Block], *fields: str) -> int:
-    """A signed 64-bit hash of these fields of all blocks. No text or tag holds a line break."""
-    values = "\n".join(getattr(block, field) for block in page for field in fields)
-    return xxhash.xxh3_64_intdigest(values) - (1 << 63)
+def _as_keys(hashed: np.ndarray) -> np.ndarray:
+    return (hashed >> 64 - _KEY_BITS).view(np.int64)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the HTML by its blocks. Spark's default codec hardly shrinks prose, so zstd does."""
+    """Replace the HTML by its page, and draw the ``lot`` that deals it to a part.
+
+    Spark's default codec hardly shrinks prose, so zstd does. Lots depend on the rows alone, but for
+    a count that spreads identical ones, so a retried task deals alike.
+    """
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        packed, contents, layouts = [], [], []
-        for html in batch["html"]:
-            page = read_blocks(html.as_py())
-            packed.append(compress(json.dumps(page, ensure_ascii=False).encode()))
-            contents.append(_digest(page, "text"))
-            layouts.append(_digest(page, "tag", "text"))
+        packed, lots, n_seen = [], [], Counter()
+        for page_id, html in zip(batch["page_id"].to_pylist(), batch["html"]):
+            page = json.dumps(read_page(html.as_py()), ensure_ascii=False, separators=(",", ":"))
+            packed.append(compress(page.encode()))
+            n_seen[row := f"{page_id} {xxhash.xxh3_64_intdigest(packed[-1])}"] += 1
+            lots.append(xxhash.xxh32_intdigest(row) + n_seen[row])
         yield (
             batch.drop_columns("html")
-            .append_column("blocks", pa.array(packed, pa.binary()))
-            .append_column("content", pa.array(contents, pa.int64()))
-            .append_column("layout", pa.array(layouts, pa.int64()))
+            .append_column("page", pa.array(packed, pa.binary()))
+            .append_column("lot", pa.array(lots, pa.int64()))
         )
 
 
-def _unpack(part: pa.Table) -> list[list[Block]]:
-    unpacked = map(zstandard.ZstdDecompressor().decompress, part["blocks"].to_pylist())
-    return [list(map(Block._make, json.loads(page))) for page in unpacked]
+def _pages(part: pa.Table) -> list[Page]:
+    unpacked = map(zstandard.ZstdDecompressor().decompress, part["page"].to_pylist())
+    return [
+        Page(list(map(Block._make, blocks)), list(map(Element._make, elements)))
+        for blocks, elements in map(json.loads, unpacked)
+    ]
 
 
-def _deal(parsed: DataFrame, large_hosts: DataFrame) -> DataFrame:
-    """Give each page its ``part``, and say whether it is ``counted`` there.
+def _has_other_parts(part: pa.Table) -> bool:
+    return part["n_parts"][0].is_valid and part["host"][0].as_py() != ""
 
-    Pages with the same text meet in one part, so that the parts' counts add up. Further copies of
-    the very same tokens add nothing to a count, and are spread over all parts.
-    """
-    keyed = derive(parsed, layout="xxhash64(host, layout)")
-    copied = summarise(keyed, ["layout"], first_row="min(row)", n="count(*)").where("n > 1")
-    joined = keyed.join(as_lookup(copied), "layout", "left").join(large_hosts, "host", "left")
-    return derive(joined, counted="row = coalesce(first_row, row)").selectExpr(
-        "page_id",
-        "url",
-        "host",
-        "pmod(IF(counted, content, xxhash64(row)), coalesce(n_parts, 1)) AS part",
-        "IF(host != '', n_buckets, NULL) AS n_buckets",
-        "counted",
-        "content",
-        "blocks",
-    )
+
+def _fingerprint_part(part: pa.Table, min_run: int) -> pa.Table:
+    """A part's texts, and the fingerprints of its runs. A host in one part has nothing to sum."""
+    if not _has_other_parts(part):
+        return _TALLY_FIELDS.empty_table()
+    stream, n_fingerprints = _Stream(_pages(part), min_run), part["n_fingerprints"][0].as_py()
+    seen, counts = np.unique(stream.run_keys(stream.starts()) % n_fingerprints, return_counts=True)
+    tallies = [
+        *_tallies(part, "texts", stream.contents, np.ones_like(stream.contents)),
+        *_tallies(part, "fingerprints", seen, np.minimum(counts, 2), n_fingerprints),
+    ]
+    return pa.Table.from_pylist(tallies, _TALLY_FIELDS)
 
 
-def _count_part(part: pa.Table, min_run: int) -> pa.Table:
-    """How many distinct pages of a part have each run. A host in one part has nothing to sum."""
-    n_buckets = part["n_buckets"][0].as_py()
-    counted = part.filter(part["counted"]) if n_buckets else part[:0]
-    contents, page_ids = np.unique(counted["content"].to_numpy(), return_inverse=True)
-    stream = _Stream(_unpack(counted), min_run)
+def _count_part(part: pa.Table, totals: pa.Table, min_run: int) -> pa.Table:
+    """How many of a part's pages have each suspected run. A text counts in its first part only."""
+    if not _has_other_parts(part):
+        return _TALLY_FIELDS.empty_table()
+    stream, n_fingerprints = _Stream(_pages(part), min_run), part["n_fingerprints"][0].as_py()
+    is_counted = _totals_of(stream.contents, totals, "texts") == 1
     starts, intervals = stream.intervals()
-    found = stream.run_hashes(starts[runs(intervals)[0]])
-    n_pages = np.bincount(count_pairs(intervals, page_ids[stream.page_of[starts]])[0])
-    if n_buckets:
-        # Copies that are counted elsewhere still have to ask for the counts of their runs.
-        copies = _Stream(_unpack(part.filter(pc.invert(part["counted"]))), min_run)
-        asked = pc.unique(copies.run_hashes(copies.starts())).to_numpy()
-        found = np.concatenate([found, asked, [_ANY_PAGE]])
-        n_pages = np.concatenate([n_pages, np.zeros_like(asked), [len(contents)]])
-    keys = part.select(["host", "part"])
-    return _count_rows(keys, found, n_pages, bucket=found % (n_buckets or 1))
-
-
-def _sum_counts(bucket: pa.Table) -> pa.Table:
-    """Tell each part the host's count for those of its runs that several pages have."""
-    found = flat(bucket["runs"])
-    codes = pa.array(found).dictionary_encode().indices.to_numpy()
-    n_pages = np.bincount(codes, flat(bucket["n_pages"]))[codes]
-    parts = np.repeat(bucket["part"].to_numpy(), pc.list_value_length(bucket["runs"]).to_numpy())
-    keys, repeated = bucket.select(["host", "bucket"]), n_pages > 1
-    return _count_rows(keys, found[repeated], n_pages[repeated], part=parts[repeated])
-
-
-def _count_rows(
-    keys: pa.Table, found: np.ndarray, n_pages: np.ndarray, **address: np.ndarray
-) -> pa.Table:
-    """Runs and their counts as lists, in one row for each part or bucket that they go to."""
-    ((name, targets),) = address.items()
-    order = np.argsort(targets, kind="stable")
-    starts, lengths = runs(targets[order])
-    columns = {key: pa.repeat(keys[key][0], len(starts)) for key in keys.column_names}
-    columns[name] = targets[order[starts]]
-    columns["runs"] = as_lists(found[order], lengths)
-    columns["n_pages"] = as_lists(n_pages[order].astype(np.int32), lengths)
-    return pa.table(columns).select(["host", "part", "bucket", "runs", "n_pages"])
-
-
-def _extract_part(part: pa.Table, counts: pa.Table, min_run: int) -> pa.Table:
-    pages = _unpack(part)
+    interval, content, _ = count_pairs(intervals, stream.content_of[starts])
+    keys = stream.run_keys(starts[runs(intervals)[0]])
+    suspects = np.flatnonzero(_totals_of(keys % n_fingerprints, totals, "fingerprints") > 1)
+    suspects = suspects[np.argsort(keys[suspects])]
+    n_pages = np.bincount(interval[is_counted[content]], minlength=len(keys))[suspects]
+    counts = np.append(_ANY_PAGE, keys[suspects]), np.append(is_counted.sum(), n_pages)
+    return pa.Table.from_pylist(list(_tallies(part, "runs", *counts)), _TALLY_FIELDS)
+
+
+def _extract_part(part: pa.Table, totals: pa.Table, min_run: int) -> pa.Table:
+    pages = _pages(part)
     if not part["host"][0].as_py():
-        levels = [[UNIQUE] * len(page) for page in pages]
-    elif part["n_buckets"][0].is_valid:
-        levels = _recurrence_in_part(pages, counts, min_run)
+        levels = [[UNIQUE] * len(page.blocks) for page in pages]
+    elif _has_other_parts(part):
+        stream = _Stream(pages, min_run)
+        n_pages = _totals_of(np.append(_ANY_PAGE, stream.run_keys(stream.starts())), totals, "runs")
+        levels = stream.levels(stream.starts(), n_pages[1:], n_pages[0])
     else:
         levels = recurrence(pages, min_run)
-    texts, removed = zip(*map(_main_text, pages, levels))
+    texts, removed = zip(*map(main_text, pages, levels))
     result = {"page_id": part["page_id"], "url": part["url"]}
     return pa.table(result | {"text": texts, "n_boilerplate": removed})
 
 
-def _main_text(page: Sequence[Block], levels: Sequence[int]) -> tuple[str, int]:
-    """The page's text, and the number of blocks that were removed for being repeated."""
-    has_main = any(block.in_main and not block.furniture for block in page)
-    content = [
-        at for at, block in enumerate(page) if not block.furniture and block.in_main == has_main
+def _tallies(
+    part: pa.Table, subject: str, keys: np.ndarray, counts: np.ndarray, limit: int = 1 << _KEY_BITS
+) -> Iterator[dict]:
+    """A part's counts of sorted keys below a limit, in a row for each range of keys."""
+    host, number, n_buckets = (part[name][0].as_py() for name in ("host", "part", "n_buckets"))
+    buckets = (keys / limit * n_buckets).astype(int)
+    for start, length in zip(*runs(buckets)):
+        address = {"host": host, "part": number, "subject": subject, "bucket": buckets[start]}
+        yield address | _packed(keys[start : start + length], counts[start : start + length])
+
+
+def _sum_tallies(bucket: pa.Table) -> pa.Table:
+    """Tell each part the host's total of its keys, where that is above one.
+
+    A text's total only runs up to the part that asks, so that it is one in the first that has it.
+    """
+    bucket = bucket.sort_by("part")
+    keys, counts, lengths = _unpacked(bucket)
+    order, totals = np.argsort(keys, kind="stable"), np.empty_like(counts)
+    starts, n_holders = runs(keys[order])
+    totals[order] = np.repeat(np.add.reduceat(counts[order], starts), n_holders)
+    if bucket["subject"][0].as_py() == "texts":
+        totals[order[starts]] = 1
+    per_part = (np.split(values, bounds(lengths)[1:-1]) for values in (keys, totals))
+    addresses = bucket.drop_columns(["steps", "counts"]).to_pylist()
+    answers = [
+        address | _packed(own[total > 1], total[total > 1])
+        for address, own, total in zip(addresses, *per_part)
     ]
-    body = _body(page, levels, content)
-    # If even the headline is site-wide, the site consists of copies of this article.
-    is_copy = any(
-        page[at].tag == "h1" and page[at].article and levels[at] == SITE_WIDE for at in body
-    )
-    tolerated = SITE_WIDE if is_copy else REPEATED
-    covered = {
-        at for at, level in enumerate(levels) if level > (tolerated if at in body else UNIQUE)
-    }
+    return pa.Table.from_pylist(answers, _TALLY_FIELDS)
+
+
+def _totals_of(keys: np.ndarray, totals: pa.Table, subject: str) -> np.ndarray:
+    repeated, counts, _ = _unpacked(totals.filter(pc.equal(totals["subject"], subject)))
+    return np.append(counts, 1)[pc.index_in(keys, pa.array(repeated)).fill_null(-1).to_numpy()]
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    return {"steps": pack(np.diff(keys, prepend=0)), "counts": pack(counts)}
+
 
-    unique = set(content) - covered
-    kept = unique.intersection(body)
-    loose = {at for at in unique if not page[at].mostly_links}
-    if body and not page[body.start].article:
-        # The body's unique run goes on until boilerplate cuts it off from comments and teasers.
-        kept.update(takewhile(loose.__contains__, reversed(range(body.start))))
-        kept.update(takewhile(loose.__contains__, range(body.stop, len(page))))
-    if not any(page[at].tag == "h1" for at in kept):
-        kept.update([at for at in range(body.start) if at in loose and page[at].tag == "h1"][-1:])
-    return " ".join(page[at].text for at in sorted(kept)), len(covered)
-
-
-def _body(page: Sequence[Block], levels: Sequence[int], content: Sequence[int]) -> range:
-    """The span of the article, or else of the container, that has the most text of its own."""
-
-    def heaviest(number_of: Callable[[Block], int], among: Sequence[int]) -> list[int]:
-        weights = Counter()
-        for at in among:
-            weights[number_of(page[at])] += len(page[at].text) * _BODY_WEIGHTS[levels[at]]
-        best = max(weights, key=weights.get, default=None)
-        return [at for at in among if number_of(page[at]) == best]
-
-    core = heaviest(attrgetter("article"), [at for at in content if page[at].article])
-    if not core:
-        prose = [at for at in content if not page[at].mostly_links]
-        best = heaviest(attrgetter("container"), prose)
-        # A text may go on in further containers of the same kind.
-        kind = attrgetter("family", "tag")
-        kinds = {kind(page[at]) for at in best}
-        sequels = [at for at in prose if kind(page[at]) in kinds and levels[at] == UNIQUE]
-        containers = {page[at].container for at in best + sequels}
-        core = [at for at in prose if page[at].container in containers]
-    return range(core[0], core[-1] + 1) if core else range(0)
+def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The keys and the counts of all rows, end to end, and how many each row has."""
+    none, counts = np.empty(0, np.int64), list(map(unpack, tallies["counts"].to_pylist()))
+    keys = [np.cumsum(unpack(steps)) for steps in tallies["steps"].to_pylist()]
+    return np.concatenate([none, *keys]), np.concatenate([none, *counts]), list(map(len, counts))

@@ -1,18 +1,20 @@
-"""Cutting one HTML page into blocks of visible text, each with what the markup says about it."""
+"""Cutting one HTML page into blocks of visible text, and the elements that hold them."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
-from itertools import count
+from html import unescape
 from typing import NamedTuple
 
+# What an element's names say: nothing, that it may be furniture, or that it is.
+PLAIN, DOUBTFUL, FURNITURE = 0, 1, 2
+
 # HTML elements by how they are rendered.
-_UNSEEN = set("script style title template noscript svg iframe select textarea button".split())
+_UNSEEN = set("template noscript svg iframe select button".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | set(
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | set(
     "p pre blockquote address ul ol li dl dt dd figure figcaption hr caption summary legend".split()
 )
 _CONTAINERS = set(
@@ -30,8 +32,22 @@ _FURNITURE_WORDS = set(
     "notice cookie cookies consent newsletter subscribe popup modal dialog "
     "comment comments reply replies".split()
 )
-# Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Words that only place or shape a piece of furniture, as in "site-footer" or "ad-slot".
+_LAYOUT_WORDS = set(
+    "site page main primary top bottom left right inline user reader post posts article articles "
+    "area bar block box buttons container form item links list section slot unit widget wrapper".split()
+)
+
+# A comment, an element whose content is not markup, a tag, or a declaration; any may be cut off.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+        | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)
+        | (/?[a-z][^\s/>]*+)((?:[^=>]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+        | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert the longest of them.
@@ -41,123 +57,141 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 class Block(NamedTuple):
     """A paragraph, heading, cell or other stretch of text that starts on a line of its own."""
 
+    markup: str
+    """The block-level tags since the block before, each followed by a space."""
     text: str
     tag: str
-    container: int
-    """The number of the nearest element around it that is more than a paragraph."""
-    family: int
-    """A number that this container shares with its siblings of the same name and class."""
-    article: int
-    """The number of the ``article`` element around it, or 0."""
-    in_main: bool
-    furniture: bool
+    element: int
     mostly_links: bool
 
 
-class _Element(NamedTuple):
+class Element(NamedTuple):
+    """A container, or a paragraph with a mark. It holds the blocks from ``start`` up to ``stop``."""
+
+    parent: int
+    kind: str
+    """Its name and class, which like siblings share."""
+    role: str
+    mark: int
+    start: int
+    stop: int
+
+
+class Page(NamedTuple):
+    """A page's blocks in order. Its first element holds them all, and parents precede children."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+class _Open(NamedTuple):
+    """An element that has not been closed, and what it passes on to its content."""
+
     name: str = ""
     tag: str = ""
-    container: int = 0
-    family: int = 0
-    article: int = 0
-    in_main: bool = False
-    furniture: str = ""
-    """The name or word that marked this element, or one around it, as furniture."""
+    element: int = 0
+    in_article: bool = False
     in_link: bool = False
     unseen: bool = False
 
 
-def read_blocks(html: str | None) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("&#0", html or "").removeprefix("\N{BYTE ORDER MARK}"))
-    # What the parser still holds is either text, or markup that the page was cut off in.
-    if not reader.rawdata.startswith("<"):
-        reader.close()
-    reader.end_block()
-    return reader.blocks
+def read_page(html: str | None) -> Page:
+    """Read a page leniently, with references decoded and white space collapsed."""
+    reader = _Reader()
+    pieces = _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
+    reader.add_text(pieces[0])
+    for name, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+        if name and name[0] == "/":
+            reader.end_tag(name[1:].lower())
+        elif name:
+            reader.start_tag(name.lower(), attributes)
+        if text:
+            reader.add_text(text)
+    return reader.finish()
 
 
-class _BlockReader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._open_names = [_Element()], Counter()
-        self._numbers = count(1)
-        self._families: dict[tuple, int] = {}
-        self._pieces: list[str] = []
-        self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
+        self._blocks: list[Block] = []
+        self._elements, self._stops = [(0, "", "", PLAIN, 0)], {}
+        self._open, self._open_names = [_Open()], Counter()
+        self._tags, self._pieces, self._link_chars = [], [], 0
+
+    def start_tag(self, name: str, attributes: str) -> None:
+        if name == "br":
             self._pieces.append(" ")
-        elif tag in _BLOCKS:
-            self.end_block()
+        elif name in _BLOCKS:
+            self._end_block(f"<{name}> ")
             self._close("p")
-            if tag in _CLOSED_BY_SIBLING and self._open[-1].tag in _CLOSED_BY_SIBLING:
+            if name in _CLOSED_BY_SIBLING and self._open[-1].tag in _CLOSED_BY_SIBLING:
                 self._close(self._open[-1].tag)
-        if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs)))
-            self._open_names[tag] += 1
+        if name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
+            self._open.append(self._opened(name, attributes))
+            self._open_names[name] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_block()
-        self._close(tag)
+    def end_tag(self, name: str) -> None:
+        if name in _BLOCKS:
+            self._end_block(f"</{name}> ")
+        self._close(name)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text)
+            self._link_chars += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; some Python versions fail on it."""
-        return self.parse_bogus_comment(start, report)
+    def finish(self) -> Page:
+        self._end_block("")
+        stops = (self._stops.get(at, len(self._blocks)) for at in range(len(self._elements)))
+        return Page(self._blocks, [Element(*own, stop) for own, stop in zip(self._elements, stops)])
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+    def _end_block(self, next_tag: str) -> None:
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
             around, linked = self._open[-1], 3 * self._link_chars > 2 * len(text)
-            place = around.tag, around.container, around.family, around.article, around.in_main
-            self.blocks.append(Block(text, *place, bool(around.furniture), linked))
+            self._blocks.append(Block("".join(self._tags), text, around.tag, around.element, linked))
+            self._tags = []
         self._pieces, self._link_chars = [], 0
+        self._tags.append(next_tag)
 
     def _close(self, name: str) -> None:
         """Close the innermost element of this name, if any, and all that were left open in it."""
-        while self._open_names[name]:
-            closed = self._open.pop().name
-            self._open_names[closed] -= 1
-            if closed == name:
+        while self._open_names.get(name):
+            closed = self._open.pop()
+            self._open_names[closed.name] -= 1
+            if closed.element != self._open[-1].element:
+                self._stops[closed.element] = len(self._blocks)
+            if closed.name == name:
                 return
 
-    def _element(self, name: str, attributes: dict[str, str | None]) -> _Element:
-        _, tag, container, family, article, in_main, furniture, in_link, unseen = self._open[-1]
-        role = attributes.get("role") or name
-        marked = "" if name in ("html", "body", "main") else _furniture_mark(name, attributes)
-        unseen = unseen or name in _UNSEEN or "hidden" in attributes
-        unseen = unseen or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
-        if name in _CONTAINERS:
-            kind = container, name, attributes.get("class") or attributes.get("id")
-            container = next(self._numbers)
-            family = self._families.setdefault(kind, container)
-        if name in _BLOCKS:
-            tag = name
-            # Some sites wrap the whole page in a form, and an article's header holds its headline.
-            wrapped = role == "main" or (role == "article" and furniture == "form")
-            furniture = marked if wrapped else furniture or marked
-            if name in _HEADINGS and article and furniture == "header":
-                furniture = ""
+    def _opened(self, name: str, spelled: str) -> _Open:
+        _, tag, element, in_article, in_link, unseen = self._open[-1]
+        found = _ATTRIBUTE.findall(spelled) if spelled and _TELLING.search(spelled) else ()
+        attributes = {key.lower(): value.strip("\"'") for key, value in reversed(found)}
+        mark = FURNITURE if name in _FURNITURE_TAGS else PLAIN
+        if attributes:
+            mark = mark or self._mark(name, attributes)
+            unseen |= "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+        if name in _CONTAINERS or (mark and name in _BLOCKS):
+            role, kind = attributes.get("role", name), f"{name} {attributes.get('class', '')}"
             if role == "article":
                 # An article inside another one is a comment on it.
-                furniture, article = "comment" if article else furniture, article or container
-        elif marked:
-            unseen = True
-        in_main, in_link = in_main or role == "main", in_link or "href" in attributes
-        return _Element(name, tag, container, family, article, in_main, furniture, in_link, unseen)
-
-
-def _furniture_mark(name: str, attributes: dict[str, str | None]) -> str:
-    if name in _FURNITURE_TAGS:
-        return name
-    labels = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    words = map(str.lower, _NAME_WORD.findall(_PAGE_STATE.sub("", labels))) if labels else ()
-    return next((word for word in words if word in _FURNITURE_WORDS), "")
+                mark, in_article = FURNITURE if in_article else mark, True
+            role = role if role in ("article", "main") else ""
+            self._elements.append((element, kind, role, mark, len(self._blocks)))
+            element = len(self._elements) - 1
+        if name in _BLOCKS:
+            return _Open(name, name, element, in_article, in_link, unseen)
+        unseen |= name in _UNSEEN or mark == FURNITURE
+        return _Open(name, tag, element, in_article, in_link or "href" in spelled.lower(), unseen)
+
+    def _mark(self, name: str, attributes: dict[str, str]) -> int:
+        """A name marks furniture if it says nothing else: "related-posts", not "related-work"."""
+        if name in ("html", "body", "main") or self._open_names["pre"] or self._open_names["code"]:
+            return PLAIN
+        # The id of a heading or a word is an anchor, and is named after the text.
+        keys = ("class", "role", "id") if name in _BLOCKS - HEADINGS else ("class", "role")
+        mark = PLAIN
+        for label in " ".join(attributes.get(key, "") for key in keys).split():
+            words = set(map(str.lower, _NAME_WORD.findall(label))) - _LAYOUT_WORDS
+            if not words.isdisjoint(_FURNITURE_WORDS):
+                mark = max(mark, FURNITURE if words <= _FURNITURE_WORDS else DOUBTFUL)
+        return mark

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paceline.llm import extraction, queries
-from paceline.llm.html_blocks import read_blocks
+from paceline.llm.html_blocks import read_page
 from tests.llm.corpus import bag, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -25,6 +26,10 @@ def extract(spark, markup, host: str = "site.test", **options) -> list[str]:
     return [row.text for row in result.orderBy("page_id").collect()]
 
 
+def visible(markup: str) -> str:
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
 def unmarked_page(paragraphs: list[str], advert: str = "") -> str:
     """A layout whose markup gives nothing away."""
     return (
@@ -43,6 +48,58 @@ def test_suffixes_are_sorted_and_grouped_to_the_given_depth(tokens, depth):
     assert list(intervals) == [sorted(set(prefixes)).index(prefix) for prefix in prefixes]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "<p>"]), max_size=20), min_size=1, max_size=9))
+def test_the_cover_equals_a_plain_count_of_repeats(markup):
+    pages = [read_page("".join(fragments)) for fragments in markup]
+    streams = [" ".join(block.markup + block.text for block in page.blocks).split() for page in pages]
+    texts = [tuple(block.text for block in page.blocks) for page in pages]
+
+    def n_pages(run: list[str]) -> int:
+        holds = (any(run == own[at : at + 3] for at in range(len(own))) for own in streams)
+        return len(set(compress(texts, holds)))
+
+    wanted = []
+    for page, stream in zip(pages, streams):
+        counts = [0, 0, *(n_pages(stream[at : at + 3]) for at in range(len(stream) - 2)), 0, 0]
+        widest = iter(map(max, counts, counts[1:], counts[2:]))
+        wanted.append([])
+        for block in page.blocks:
+            n_tags, n_words = len(block.markup.split()), len(block.text.split())
+            own = np.array(list(islice(widest, n_tags, n_tags + n_words)))
+            bars = (2, max(4, 0.6 * len(set(texts))))
+            wanted[-1].append(sum((own >= bar).sum() >= 0.7 * n_words for bar in bars))
+    assert extraction.recurrence(pages, 3) == wanted
+
+
+TEASER = prose("teaser", 200)
+MISLEADING_LAYOUTS = [
+    "<div class='content-sidebar-wrap'><article><h1>{}</h1><p>{}<p>{}</article></div>",
+    "<article class='post comments-open'><h1>{}</h1><p>{}<p>{}</article>",
+    "<div class='site sticky-header'><article><h1>{}</h1><p>{}<p>{}</article></div>",
+    "<div class='site header'><h1>{}</h1><div><p>{}<p>{}</div></div>",
+    "<form><div><h1>{}</h1><p>{}<p>{}</div></form>",
+    f"<div><h1>{{}}</h1><p>{{}}<p>{{}}</div><article><p>{TEASER}</article>",
+    "<article><h2 id='related-work'>{}</h2><section id='social-history'>{}</section>{}</article>",
+    "<article><h2 id='advertising'>{}</h2><p>{}<pre><span class='comment'>{}</span></pre></article>",
+    "<article><h1>{}</h1><h2>Ingredients</h2><p>{}<h2>How to make it at home</h2><p>{}</article>",
+    "<div><div class=lead>{}</div><div class=story><p>{}</div><div class=end>{}</div></div>",
+]
+
+
+def test_no_class_name_or_teaser_overrules_the_unique_runs(spark):
+    articles = {
+        (host, at): layout.format(*(prose((host, at, size), size) for size in (6, 30, 40)))
+        for host, layout in enumerate(MISLEADING_LAYOUTS)
+        for at in range(12)
+    }
+    frame = f"<div>{prose('slogan', 12)}</div>{{}}<div>{prose('small print', 30)}</div>"
+    rows = [(at, f"http://{host}/", frame.format(own)) for (host, at), own in articles.items()]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, PAGES))
+    wanted = (visible(own.replace(TEASER, "")) for own in articles.values())
+    assert bag(found, "text") == Counter(zip(wanted))
+
+
 def test_repetition_alone_removes_a_template_and_rotating_adverts(spark):
     articles = [[prose((page, at), 30) for at in range(3)] for page in range(12)]
     markup = [unmarked_page(own, prose(at % 4, 15)) for at, own in enumerate(articles)]
@@ -131,7 +188,7 @@ MARKUP_CASES = {
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from([*"<>/!?[]-&#;='\" x1\0", "<p", "<a", "<script", "<div class"])))
 def test_any_tag_soup_gives_trimmed_blocks(fragments):
-    for block in read_blocks("".join(fragments)):
+    for block in read_page("".join(fragments)).blocks:
         assert block.text and block.text == " ".join(block.text.split())
 
 
@@ -152,12 +209,30 @@ def test_no_rows_give_no_rows(spark):
     assert extract(spark, []) == []
 
 
+def article(page: str) -> str:
+    return visible(re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+
+
+def test_sample_articles_are_found_without_any_telling_tag_or_class(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.1/pages.parquet"))
+    neutral = r"regexp_replace(html, '<(/?)(article|nav|header|footer|aside|div)[^>]*>', '<$1div>')"
+    wanted = Counter((page.page_id, article(page.html)) for page in pages.collect())
+
+    def missed(url: str, markup: str) -> list[str]:
+        stripped = pages.selectExpr("page_id", f"{url} AS url", f"{markup} AS html")
+        found = extraction.extract_main_text(stripped, part_pages=50)
+        return [text for _, text in wanted - bag(found, "page_id", "text")]
+
+    # An article of a word or two cannot be told from the one-off advert beside it.
+    assert all(len(text) < 40 for text in missed("url", neutral))
+    # Without even the links of the menus, only comparing the pages of a host reveals the frame.
+    unlinked = f"replace({neutral}, 'href', '')"
+    assert len(missed("url", unlinked)) < 0.2 * len(wanted)
+    assert len(missed("NULL", unlinked)) == len(wanted)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_query_returns_the_article_of_every_sample_page(spark, data_root, scale):
-    def article(page: str) -> str:
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
-
     pages = pq.read_table(data_root / scale / "pages.parquet").to_pylist()
     found = bag(queries.page_main_text(spark, str(data_root / scale)), "page_id", "text")
     assert found == Counter((page["page_id"], article(page["html"])) for page in pages)
