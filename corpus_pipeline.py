@@ -23,8 +23,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts; a document that this leaves without a word goes."""
-    cleaned = lines.drop_repeated_lines(DOCUMENTS.conform(docs), **settings.LINE_DEDUP)
+    """Take boilerplate lines out of the texts; a document that this leaves without a word goes.
+
+    A line's first occurrence stays, so that a text with many exact copies is not lost altogether.
+    """
+    least = settings.LINE_DEDUP["min_documents"]
+    cleaned = lines.drop_repeated_lines(DOCUMENTS.conform(docs), least, keep_first=True)
     left = where_computed(cleaned, f"n_dropped = 0 OR NOT {is_blank('text')}")
     return DOCUMENTS.conform(left.withColumn("n_chars", F.char_length("text")))
 

@@ -5,6 +5,10 @@ and a filter of hashes seen twice. Only lines that the second filter suspects ar
 counted exactly and to have their first occurrence chosen. The filters never miss a repeat, so their
 size decides how much is shuffled and never what is removed.
 
+A filter has a bounded size. A corpus with more lines than it holds gets a pair of filters for each
+range of hashes: the lines are written once, by range and without a shuffle, and each range is then
+filtered by itself.
+
 If few enough lines are confirmed they are broadcast, and the texts are rewritten where they lie.
 Otherwise the texts are joined to the numbers of the lines that they lose.
 """
@@ -12,20 +16,22 @@ Otherwise the texts are joined to the numbers of the lines that they lose.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import runs, scramble
+from paceline.llm.arrays import as_lists, runs, scramble
 from paceline.llm.frames import carry, fold_matrix, most_broadcast_rows, restore, row_key
 from paceline.llm.words import hashes, measured, slices, text_slices
 from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import splittable_join
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import materialize, scratch_path
 
 MOST_FILTER_BYTES = 64 << 20
 
@@ -34,6 +40,7 @@ _BITS_PER_LINE = 10
 _PROBES = 5
 # A task that fills filters reads at least this many bytes of text for each byte of a filter.
 _TEXT_PER_FILTER_BYTE = 20
+_SUSPECTS = "doc_id bigint, row_key bigint, hash bigint, digest binary, numbers array<int>"
 
 
 def drop_repeated_lines(
@@ -49,30 +56,31 @@ def drop_repeated_lines(
     space at either end, with A-Z in lower case. The other lines stay exactly as they were.
 
     Every row is a document and stays, even if no line is left or its ``doc_id`` is null or used
-    twice. A null or empty text is one empty line and is returned as it came. Rows equal in id and
-    text each count, and get the same result. Input columns named like the added ones are replaced.
+    twice. A null or empty text is one empty line and is returned as it came. Very long texts and
+    lines are compared whole. Rows equal in id and text each count, and get the same result. No rows
+    give none. Input columns named like the added ones are replaced.
 
     Args:
         docs: rows with ``doc_id`` and ``text``. They are read four times.
         min_documents: a key is repeated when this many documents hold it; two or more.
         keep_first: spare the first line of each repeated key, by ``doc_id`` with nulls last.
         min_chars: keys of fewer code points are never dropped; one or more.
-        most_filter_bytes: the bound on each filter, and so on what is collected and broadcast.
+        most_filter_bytes: the bound on each filter, and so on what is broadcast at once.
     """
     if min_documents < 2 or min_chars < 1:
         raise ValueError("min_documents must be at least 2 and min_chars at least 1")
     keyed = carry(docs, row_key=row_key(), text=F.col("text").cast("string"))
     texts = keyed.selectExpr("bigint(carried.doc_id) AS doc_id", "row_key", "text")
-    seen_twice = twice_seen_filter(texts, min_chars, most_filter_bytes)
-    suspects = materialize(suspected_repeats(texts, seen_twice, min_chars))
+    suspects = suspected_repeats(texts, min_chars, most_filter_bytes)
     first_holder = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
-    counted = summarise(suspects, ["digest"], n_documents="count(*)", first_holder=first_holder)
+    line = ["hash", "digest"]
+    counted = summarise(suspects, line, n_documents="count(*)", first_holder=first_holder)
     confirmed = counted.where(f"n_documents >= {min_documents}").selectExpr(
-        "digest", f"IF({keep_first}, first_holder, NULL) AS spared"
+        *line, f"IF({keep_first}, first_holder, NULL) AS spared"
     )
     few = confirmed.limit(most_broadcast_rows(docs)).toArrow()
     if len(few) < most_broadcast_rows(docs):
-        joined = _drops_in_place(keyed, dict(zip(*few.to_pydict().values())), min_chars)
+        joined = _drops_in_place(keyed, few, min_chars)
     else:
         joined = _drops_by_join(keyed, suspects, confirmed)
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
@@ -86,19 +94,57 @@ def drop_repeated_lines(
     return restore(in_place, "n_lines", "n_dropped")
 
 
-def twice_seen_filter(docs: DataFrame, min_chars: int, most_bytes: int) -> np.ndarray:
-    """The bytes of a Bloom filter that holds every key which occurs more than once."""
-    texts = docs.select("text")
-    n_bytes, n_lines = texts.selectExpr(
+def suspected_repeats(docs: DataFrame, min_chars: int, most_filter_bytes: int) -> DataFrame:
+    """A stored row for each document and key that may recur: its hashes and line ``numbers``."""
+    n_bytes, n_lines = docs.selectExpr(
         "coalesce(sum(octet_length(text)), 0)",
         r"coalesce(sum(octet_length(text) - octet_length(replace(text, '\n')) + 1), 0)",
     ).first()
-    size = min(n_lines * _BITS_PER_LINE // 8 + 1, most_bytes)
+    needed = n_lines * _BITS_PER_LINE // 8 + 1
+    n_ranges, n_tasks = -(-needed // most_filter_bytes), n_bytes // (needed * _TEXT_PER_FILTER_BYTE)
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "suspects")
+    for texts in _by_hash_range(docs, min_chars, n_ranges) if n_ranges > 1 else [docs]:
+        fillers = texts.select("text").coalesce(n_tasks + 1)
+        seen_twice = _twice_seen_filter(fillers, min_chars, -(-needed // n_ranges))
+        shared = spark.sparkContext.broadcast(seen_twice)
+        _suspects(texts, shared, min_chars).write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema(_SUSPECTS).parquet(folder)
+
+
+def _by_hash_range(docs: DataFrame, min_chars: int, n_ranges: int) -> Iterator[DataFrame]:
+    """For each range, the documents with only the keys in it, and their own line ``numbers``."""
+
+    def divide(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, text_of, numbers = _keys(batch["text"], min_chars)
+        shares = text_of * n_ranges + (scramble(~hashes(keys)) % n_ranges).astype(np.int64)
+        order = np.argsort(shares, kind="stable")
+        starts, lengths = runs(shares[order])
+        text, hash_range = np.divmod(shares[order[starts]], n_ranges)
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "row_key": batch["row_key"].take(text),
+                "text": pc.binary_join(as_lists(keys.take(order), lengths), "\n"),
+                "numbers": as_lists(numbers[order].astype(np.int32), lengths),
+                "hash_range": hash_range,
+            }
+        )
+
+    schema = "doc_id bigint, row_key bigint, text string, numbers array<int>, hash_range bigint"
+    folder = scratch_path(docs.sparkSession, "lines")
+    _per_slice(docs, divide, schema).write.partitionBy("hash_range").parquet(folder)
+    stored = docs.sparkSession.read.schema(schema).parquet(folder)
+    return (stored.where(f"hash_range = {number}") for number in range(n_ranges))
+
+
+def _twice_seen_filter(texts: DataFrame, min_chars: int, size: int) -> np.ndarray:
+    """The bytes of a Bloom filter that holds every key which occurs more than once."""
 
     def fill(filters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         once, twice = filters
         for part in text_slices(batches):
-            probed = np.sort(_probes(_keys(part, min_chars)[0], size), axis=None)
+            probed = np.sort(_probes(hashes(_keys(part, min_chars)[0]), size), axis=None)
             starts, uses = runs(probed)
             bits = probed[starts]
             _set(twice, bits[(uses > 1) | _is_set(once, bits)])
@@ -107,51 +153,61 @@ def twice_seen_filter(docs: DataFrame, min_chars: int, most_bytes: int) -> np.nd
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.stack([left[0] | right[0], left[1] | right[1] | (left[0] & right[0])])
 
-    fillers = texts.coalesce(n_bytes // (size * _TEXT_PER_FILTER_BYTE) + 1)
-    return fold_matrix(fillers, fill, merge, (2, size), np.uint8)[1]
-
+    return fold_matrix(texts, fill, merge, (2, size), np.uint8)[1]
 
-def suspected_repeats(docs: DataFrame, seen_twice: np.ndarray, min_chars: int) -> DataFrame:
-    """A row for each document and key that the filter holds: its SHA-256 and line ``numbers``."""
-    shared = docs.sparkSession.sparkContext.broadcast(seen_twice)
 
+def _suspects(docs: DataFrame, seen_twice: Broadcast, min_chars: int) -> DataFrame:
     def suspects_in(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, text_of, numbers = _keys(batch["text"], min_chars)
-        suspected = _is_set(shared.value, _probes(keys, len(shared.value))).all(axis=0)
+        if "numbers" in batch.column_names:
+            numbers = batch["numbers"].flatten().to_numpy()
+        hashed, bloom = hashes(keys), seen_twice.value
+        suspected = _is_set(bloom, _probes(hashed, len(bloom))).all(axis=0)
         digests = _digests(keys.filter(suspected))
         found: dict[tuple[int, bytes], list[int]] = {}
         for text, digest, number in zip(text_of[suspected], digests, numbers[suspected].tolist()):
             found.setdefault((text, digest), []).append(number)
-        holders = batch.drop_columns("text").take(pa.array([text for text, _ in found], pa.int64()))
+        holders = pa.array([text for text, _ in found], pa.int64())
+        hash_of = dict(zip(digests, hashed[suspected].view(np.int64).tolist()))
         return pa.record_batch(
             {
-                "doc_id": holders["doc_id"],
-                "row_key": holders["row_key"],
+                "doc_id": batch["doc_id"].take(holders),
+                "row_key": batch["row_key"].take(holders),
+                "hash": pa.array([hash_of[digest] for _, digest in found], pa.int64()),
                 "digest": pa.array([digest for _, digest in found], pa.binary()),
                 "numbers": pa.array(found.values(), pa.list_(pa.int32())),
             }
         )
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _per_slice(docs, suspects_in, _SUSPECTS)
+
+
+def _per_slice(
+    docs: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (suspects_in(batch[part]) for part in slices(batch["text"]))
+            yield from (convert(batch[part]) for part in slices(batch["text"]))
 
-    return docs.mapInArrow(find, "doc_id bigint, row_key bigint, digest binary, numbers array<int>")
+    return docs.mapInArrow(convert_all, schema)
 
 
-def _drops_in_place(
-    keyed: DataFrame, confirmed: dict[bytes, int | None], min_chars: int
-) -> DataFrame:
+def _drops_in_place(keyed: DataFrame, confirmed: pa.Table, min_chars: int) -> DataFrame:
     """Add the numbers of each text's ``dropped`` lines, given whom each repeat is spared for."""
-    shared = keyed.sparkSession.sparkContext.broadcast(confirmed)
+    spared_for = dict(zip(confirmed["digest"].to_pylist(), confirmed["spared"].to_pylist()))
+    known = pd.Index(confirmed["hash"].to_numpy()).unique()
+    shared = keyed.sparkSession.sparkContext.broadcast((known, spared_for))
 
     def dropped(texts: pa.Array, row_keys: pa.Array) -> dict[str, pa.Array]:
-        keys, text_of, numbers = _keys(texts, min_chars)
+        (known, spared_for), (keys, text_of, numbers) = shared.value, _keys(texts, min_chars)
+        # Only a line with the hash of a repeat is worth a digest.
+        met = np.flatnonzero(known.get_indexer(hashes(keys).view(np.int64)) >= 0)
+        lines = zip(_digests(keys.take(met)), text_of[met].tolist(), numbers[met].tolist())
         holders, drops, spared = row_keys.to_pylist(), [[] for _ in texts], set()
-        for digest, text, number in zip(_digests(keys), text_of.tolist(), numbers.tolist()):
-            if shared.value.get(digest) == holders[text] and (text, digest) not in spared:
+        for digest, text, number in lines:
+            if spared_for.get(digest) == holders[text] and (text, digest) not in spared:
                 spared.add((text, digest))
-            elif digest in shared.value:
+            elif digest in spared_for:
                 drops[text].append(number)
         return {"dropped": pa.array([own or None for own in drops], pa.list_(pa.int32()))}
 
@@ -162,7 +218,7 @@ def _drops_in_place(
 
 def _drops_by_join(keyed: DataFrame, suspects: DataFrame, confirmed: DataFrame) -> DataFrame:
     """:func:`_drops_in_place` for any number of repeats."""
-    repeats = splittable_join(suspects, confirmed, ["digest"])
+    repeats = splittable_join(suspects, confirmed, ["hash", "digest"])
     lines = repeats.selectExpr("*", "posexplode(numbers) AS (occurrence, number)")
     lost = lines.where("occurrence > 0 OR row_key IS DISTINCT FROM spared")
     drops = materialize(summarise(lost, ["row_key"], dropped="collect_set(number)"))
@@ -184,9 +240,8 @@ def _keys(texts: pa.Array, min_chars: int) -> tuple[pa.Array, np.ndarray, np.nda
     return keys.take(chosen), text_of, chosen - lines.offsets.to_numpy()[text_of]
 
 
-def _probes(keys: pa.Array, filter_bytes: int) -> np.ndarray:
-    """The bits that stand for each key, by double hashing, with a column per key."""
-    first = hashes(keys)
+def _probes(first: np.ndarray, filter_bytes: int) -> np.ndarray:
+    """The bits that stand for each hash, by double hashing, with a column per hash."""
     steps = np.arange(_PROBES, dtype=np.uint64)[:, None] * scramble(first)
     return ((first + steps) % (filter_bytes * 8)).astype(np.int64)
 

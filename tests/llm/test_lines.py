@@ -33,10 +33,10 @@ def plain_dedup(texts, min_documents: int, keep_first: bool, min_chars: int) ->
 
 @pytest.mark.parametrize(
     "min_documents, keep_first, min_chars, filter_bytes",
-    [(2, True, 1, 1 << 20), (3, False, 1, 1 << 20), (2, False, 8, 1 << 20), (2, True, 1, 1)],
+    [(2, True, 1, 1 << 20), (3, False, 1, 1 << 20), (2, False, 8, 1 << 20), (2, True, 1, 120)],
 )
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_results_equal_a_plain_count_even_with_a_saturated_filter(
+def test_results_equal_a_plain_count_with_one_filter_or_several(
     request, session, min_documents, keep_first, min_chars, filter_bytes
 ):
     chance = random.Random(4)
@@ -49,12 +49,19 @@ def test_results_equal_a_plain_count_even_with_a_saturated_filter(
     assert bag(cleaned) == plain_dedup(texts, min_documents, keep_first, min_chars)
 
 
-def test_few_lines_that_occur_once_are_suspected(spark):
+def test_a_saturated_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_BITS_PER_LINE", 0)
+    texts = [f"own {at}\npair {at // 2}" for at in range(40)]
+    assert bag(lines.drop_repeated_lines(documents(spark, texts))) == plain_dedup(texts, 2, True, 1)
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 2500], ids=["one filter", "ten times its lines"])
+def test_few_lines_that_occur_once_are_suspected(spark, filter_bytes):
     texts = [
         "\n".join([*(f"{doc} {at}" for at in range(100)), f"pair {doc // 2}"]) for doc in range(200)
     ]
     docs = documents(spark, texts).selectExpr("doc_id", "doc_id AS row_key", "text")
-    suspects = lines.suspected_repeats(docs, lines.twice_seen_filter(docs, 1, 1 << 20), 1)
+    suspects = lines.suspected_repeats(docs, 1, filter_bytes)
     assert suspects.where("numbers = array(100)").count() == 200
     assert suspects.count() < 200 + 0.02 * 20_000
 

@@ -45,18 +45,21 @@ def test_a_stage_takes_an_empty_table(spark, name):
     assert STAGES[name](spark, DOCUMENTS.empty(spark), "unused").count() == 0
 
 
-def test_a_document_of_nothing_but_boilerplate_goes(spark):
+def test_a_document_of_nothing_but_boilerplate_goes_unless_it_is_the_first(spark):
     texts = [*["Menu\n "] * 9, "menu\nown text", " "]
     rows = [(at, text, "en", "a", 99) for at, text in enumerate(texts)]
     left = STAGES["line_dedup"](spark, spark.createDataFrame(rows, DOCUMENTS.ddl), "unused")
-    assert bag(left, "text", "n_chars") == {("own text", 8): 1, (" ", 1): 1}
+    assert bag(left, "text", "n_chars") == {("Menu\n ", 6): 1, ("own text", 8): 1, (" ", 1): 1}
 
 
 def test_every_decision_reaches_the_packed_sequences(spark, tmp_path, tokenizer):
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(30)}
     texts = {doc_id: f"{text}\nAll rights reserved" for doc_id, text in clean.items()}
     # Too short, deliberately corrupted for this test, an exact copy and a near copy.
-    texts |= {40: "hi", 41: prose(41).replace(" ", "### "), 42: clean[0], 43: f"{clean[1]} extra"}
+    texts |= {40: "hi", 41: prose(41).replace(" ", "### "), 42: clean[2], 43: f"{clean[1]} extra"}
+    texts |= dict.fromkeys(range(50, 62), clean[3])
+    # The first document keeps the line that all others lose.
+    clean[0] = texts[0] = f"{prose(0, 97)}\nAll rights reserved"
     rows = [(at, text, "en", "abc"[at % 3], len(text)) for at, text in texts.items()]
     spark.createDataFrame(rows, DOCUMENTS.ddl).write.parquet(DOCUMENTS.path_in(str(tmp_path)))
 
