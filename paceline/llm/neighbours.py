@@ -1,24 +1,31 @@
 """Nearest neighbours by inner product, as a block matrix join on int8 codes.
 
-Queries and candidates are packed into blocks, and every pair of blocks is one tile. A tile's int8
-product estimates all its scores, each with a bound on the quantisation error. A pair survives if
-its upper bound reaches the k-th best lower bound; survivors are scored again in double precision,
-and heaps merge the tiles' lists. As the bounds are rigorous, no neighbour is lost.
+Queries and candidates are packed into blocks of codes, and every pair of blocks is one tile. A tile's
+int8 product estimates all its scores, each with a bound on the quantisation error. A heap merges
+the tiles' lower bounds into one bar per query, the k-th best; a pair survives if its upper bound
+reaches that. Only the survivors meet the original vectors, to be scored in double precision, and a
+second heap picks the nearest. As the bounds are rigorous, no neighbour is lost.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from itertools import groupby
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from paceline.llm.arrays import as_lists, flat, ranges, runs
+from paceline.llm.arrays import as_binaries, as_lists, flat, places_in_runs, runs, stable_order
 from paceline.operators.frames import derive, summarise
+from paceline.session import run_together
+from paceline.sources.scratch import materialize
 
 # The most scores, or components of surviving pairs, that a task holds at once.
 _CELLS_AT_ONCE = 1 << 20
@@ -26,6 +33,18 @@ _CELLS_AT_ONCE = 1 << 20
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 # Added to each vector's error, relative to its length, for the rounding of double arithmetic.
 _ROUNDING = 1e-9
+# All queries may want one block, so its survivors are rescored for this many query blocks at a time.
+_QUERY_BLOCKS_AT_ONCE = 16
+_ROWS_AT_ONCE = 256
+_BLOCK = ["width", "number"]
+_LISTS = "query_id bigint, ids array<bigint>, scores array<double>"
+
+
+class Dealt(NamedTuple):
+    """The usable vectors, each with its ``id``, ``width`` and block ``number``."""
+
+    rows: DataFrame
+    n_blocks: int
 
 
 class _Block(NamedTuple):
@@ -35,7 +54,6 @@ class _Block(NamedTuple):
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
     def quantise(cls, ids: np.ndarray, vectors: np.ndarray) -> _Block:
@@ -43,13 +61,15 @@ class _Block(NamedTuple):
         codes = np.rint(vectors / scales[:, None])
         residue = np.linalg.norm(vectors / scales[:, None] - codes, axis=1)
         errors = (residue + _ROUNDING * np.linalg.norm(codes, axis=1)) * scales
-        return cls(ids, codes.astype(np.int8), scales, errors, vectors)
+        return cls(ids, codes.astype(np.int8), scales, errors)
 
     @classmethod
     def unpack(cls, packed: list[bytes]) -> _Block:
-        kinds = (np.int64, np.int8, float, float, float)
-        ids, codes, scales, errors, vectors = map(np.frombuffer, packed, kinds)
-        return cls(ids, codes.reshape(len(ids), -1), scales, errors, vectors.reshape(len(ids), -1))
+        ids, codes, scales, errors = map(np.frombuffer, packed, (np.int64, np.int8, float, float))
+        return cls(ids, codes.reshape(len(ids), -1), scales, errors)
+
+    def coded_lengths(self) -> np.ndarray:
+        return np.linalg.norm(self.codes.astype(float), axis=1) * self.scales
 
 
 def nearest_neighbours(
@@ -67,95 +87,153 @@ def nearest_neighbours(
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be at least 1")
-    query_blocks, n_query_blocks = _blocks(queries, block_rows)
-    candidate_blocks, n_candidate_blocks = _blocks(candidates, block_rows)
-    rows = query_blocks.selectExpr(
+    asking, indexed = run_together(
+        queries.sparkSession, (partial(deal_into_blocks, rows, block_rows) for rows in (queries, candidates))
+    )
+    # A shift is a bounded set of queries. Each is given just the vectors that it has survivors for.
+    shift = f"pmod(xxhash64(query_id), {asking.n_blocks // _QUERY_BLOCKS_AT_ONCE + 1})"
+    pairs = materialize(derive(surviving_pairs(asking, indexed, k), shift=shift))
+    asked = pairs.join(asking.rows.selectExpr("id AS query_id", "width", "vector"), "query_id")
+    needed = pairs.selectExpr("shift", "explode(ids) AS id").distinct().join(indexed.rows, "id")
+    rescored = (
+        asked.groupBy(*_BLOCK, "shift")
+        .cogroup(needed.groupBy(*_BLOCK, "shift"))
+        .applyInArrow(lambda survivors, block: _rescore(survivors, block, k), _LISTS)
+    )
+
+    def nearest(query_id: int, lists: Iterable[dict]) -> Iterator[dict]:
+        found = ((-score, id_) for own in lists for id_, score in zip(own["ids"], own["scores"]))
+        negated, ids = zip(*heapq.nsmallest(k, found))
+        yield {"query_id": query_id, "ids": ids, "scores": [-score for score in negated]}
+
+    best = _per_query(rescored, nearest, _LISTS)
+    return best.selectExpr("query_id", "scores", "posexplode(ids) AS (at, vec_id)").selectExpr(
+        "query_id", "at + 1 AS rank", "vec_id", "scores[at] AS score"
+    )
+
+
+def surviving_pairs(queries: Dealt, candidates: Dealt, k: int) -> DataFrame:
+    """For each ``query_id`` and block ``number``, the ``ids`` that the codes cannot rule out."""
+    rows = _blocks(queries.rows).selectExpr(
         "width",
         "number AS tile_row",
-        f"explode(sequence(0L, {n_candidate_blocks - 1})) AS tile_column",
+        f"explode(sequence(0L, {candidates.n_blocks - 1})) AS number",
         "block AS queries",
     )
-    columns = candidate_blocks.selectExpr(
-        "width",
-        f"explode(sequence(0L, {n_query_blocks - 1})) AS tile_row",
-        "number AS tile_column",
-        "block AS candidates",
+    columns = _blocks(candidates.rows, most_copies=k + 1).selectExpr(
+        *_BLOCK, f"explode(sequence(0L, {queries.n_blocks - 1})) AS tile_row", "block AS candidates"
     )
-    tiles = rows.join(columns.hint("merge"), ["width", "tile_row", "tile_column"])
+    tiles = rows.join(columns.hint("merge"), [*_BLOCK, "tile_row"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(batch["queries"], batch["candidates"]):
-                yield from _search_tile(*(_Block.unpack(block.as_py()) for block in pair), k)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for query_id, found in groupby(lists, key=lambda row: row[0]):
-            pairs = ((-score, id_) for _, ids, scores in found for id_, score in zip(ids, scores))
-            scores, ids = zip(*heapq.nsmallest(k, pairs))
-            yield _lists([query_id], np.array(ids), -np.array(scores), [len(ids)])
-
-    schema = "query_id bigint, ids array<bigint>, scores array<double>"
-    per_tile = tiles.select("queries", "candidates").mapInArrow(search, schema)
-    by_query = per_tile.repartition("query_id").sortWithinPartitions("query_id")
-    best = by_query.mapInArrow(merge, schema)
-    return best.selectExpr("query_id", "scores", "posexplode(ids) AS (at, vec_id)").selectExpr(
-        "query_id", "at + 1 AS rank", "vec_id", "scores[at] AS score"
+            for number, *pair in zip(*batch.columns):
+                for found in _bound_tile(*(_Block.unpack(block.as_py()) for block in pair), k):
+                    yield found.append_column("number", pa.repeat(number, len(found)))
+
+    def over_the_bar(query_id: int, per_tile: Iterable[dict]) -> Iterator[dict]:
+        best_lower, hopeful = [-math.inf] * k, []
+        for tile in per_tile:
+            for id_, lower, upper in zip(tile["ids"], tile["lower"], tile["upper"]):
+                heapq.heappushpop(best_lower, lower)
+                if upper >= best_lower[0]:
+                    heapq.heappush(hopeful, (upper, tile["number"], id_))
+            while hopeful and hopeful[0][0] < best_lower[0]:
+                heapq.heappop(hopeful)
+        for number, own in groupby(sorted(hopeful, key=itemgetter(1)), itemgetter(1)):
+            yield {"query_id": query_id, "number": number, "ids": [id_ for *_, id_ in own]}
+
+    bounded = tiles.select("number", "queries", "candidates").mapInArrow(
+        bound,
+        "query_id bigint, ids array<bigint>, lower array<double>, upper array<double>, number bigint",
     )
+    return _per_query(bounded, over_the_bar, "query_id bigint, number bigint, ids array<bigint>")
 
 
-def _blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors, packed by ``width`` and block ``number``, and how many numbers exist."""
+def deal_into_blocks(rows: DataFrame, block_rows: int) -> Dealt:
+    """Leave out what takes no part, and deal the rest by id into blocks of about equal size."""
     typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     usable = typed.where(
         "id IS NOT NULL AND exists(vector, x -> x <> 0) "
         "AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
     n_blocks = usable.count() // block_rows + 1
-    dealt = derive(
-        summarise(usable, ["id"], vector="min(vector)"),
-        width="size(vector)",
-        number=f"pmod(xxhash64(id), {n_blocks})",
+    distinct = summarise(usable, ["id"], vector="min(vector)")
+    return Dealt(
+        derive(distinct, width="size(vector)", number=f"pmod(xxhash64(id), {n_blocks})"), n_blocks
     )
+
+
+def _blocks(rows: DataFrame, most_copies: int | None = None) -> DataFrame:
+    """A row of codes for each block. Equal vectors tie, so only the first few can be nearest."""
+
+    def quantised(block: pa.Table) -> pa.Table:
+        ids, vectors = _in_order(block)
+        if most_copies:
+            spelled = as_binaries(vectors.reshape(-1), np.full(len(ids), vectors.shape[1]))
+            kinds = spelled.dictionary_encode().indices.to_numpy()
+            order = stable_order(kinds)
+            kept = order[places_in_runs(kinds[order]) < most_copies]
+            ids, vectors = ids[kept], vectors[kept]
+        packed = [values.tobytes() for values in _Block.quantise(ids, vectors)]
+        return block.select(_BLOCK)[:1].append_column("block", pa.array([packed]))
+
     schema = "width int, number bigint, block array<binary>"
-    return dealt.groupBy("width", "number").applyInArrow(_pack, schema), n_blocks
+    return rows.groupBy(*_BLOCK).applyInArrow(quantised, schema)
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    block = _Block.quantise(rows["id"].to_numpy(), flat(rows["vector"]).reshape(len(rows), -1))
-    packed = [values.tobytes() for values in block]
-    return rows.select(["width", "number"])[:1].append_column("block", pa.array([packed]))
+def _in_order(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    block = block.sort_by("id")
+    return block["id"].to_numpy(), flat(block["vector"]).reshape(len(block), -1)
 
 
-def _search_tile(queries: _Block, candidates: _Block, k: int) -> Iterator[pa.RecordBatch]:
+def _bound_tile(queries: _Block, candidates: _Block, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's pairs that can be among its ``k`` best in this tile, with their bounds."""
     n_candidates, width = candidates.codes.shape
     exact = np.float32 if width <= _EXACT_IN_FLOAT32 else np.float64
-    codes = candidates.codes.T.astype(exact)
-    coded_lengths = np.linalg.norm(candidates.codes.astype(float), axis=1) * candidates.scales
+    codes, coded_lengths = candidates.codes.T.astype(exact), candidates.coded_lengths()
     step = max(_CELLS_AT_ONCE // n_candidates, 1)
     for start in range(0, len(queries.ids), step):
         strip = _Block(*(values[start : start + step] for values in queries))
         estimate = (strip.codes.astype(exact) @ codes) * np.outer(strip.scales, candidates.scales)
         # With primes for the coded vectors, q.x - q'.x' = q.(x - x') + (q - q').x'.
-        bound = np.outer(np.linalg.norm(strip.vectors, axis=1), candidates.errors)
-        bound += np.outer(strip.errors, coded_lengths)
+        error = np.outer(strip.coded_lengths() + strip.errors, candidates.errors)
+        error += np.outer(strip.errors, coded_lengths)
         is_other = strip.ids[:, None] != candidates.ids
-        lower = np.where(is_other, estimate - bound, -np.inf)
+        # A bound that overflows to NaN rules nothing out.
+        lower = np.where(is_other, np.fmax(estimate - error, -np.inf), -np.inf)
+        upper = np.fmin(estimate + error, np.inf)
         place = max(n_candidates - k, 0)
-        bar = np.partition(lower, place, axis=1)[:, [place]]
-        query, candidate = np.nonzero(is_other & ~(estimate + bound < bar))
-
-        scores = np.empty(len(query))
-        for part in np.array_split(np.arange(len(query)), len(query) * width // _CELLS_AT_ONCE + 1):
-            products = strip.vectors[query[part]] * candidates.vectors[candidate[part]]
-            scores[part] = products.sum(axis=1)
-        ids = candidates.ids[candidate]
-        starts, lengths = runs(query)
-        lengths = np.minimum(lengths, k)
-        best = np.lexsort((ids, -scores, query))[ranges(starts, lengths)]
-        yield _lists(strip.ids[query[starts]], ids[best], scores[best], lengths)
-
-
-def _lists(query_ids, ids: np.ndarray, scores: np.ndarray, lengths) -> pa.RecordBatch:
-    lists = {"ids": as_lists(ids, lengths), "scores": as_lists(scores, lengths)}
-    return pa.record_batch({"query_id": query_ids} | lists)
+        kept = np.nonzero(is_other & (upper >= np.partition(lower, place, axis=1)[:, [place]]))
+        starts, lengths = runs(kept[0])
+        found = {"ids": candidates.ids[kept[1]], "lower": lower[kept], "upper": upper[kept]}
+        lists = {name: as_lists(values, lengths) for name, values in found.items()}
+        yield pa.record_batch({"query_id": strip.ids[kept[0][starts]]} | lists)
+
+
+def _rescore(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best among its survivors in one block, by their exact scores."""
+    (block_ids, vectors), ids = _in_order(block), flat(asked["ids"])
+    lengths, width = pc.list_value_length(asked["ids"]).to_numpy(), vectors.shape[1]
+    query, candidate = np.repeat(np.arange(len(asked)), lengths), np.searchsorted(block_ids, ids)
+    query_vectors, scores = flat(asked["vector"]).reshape(-1, width), np.empty(len(ids))
+    for part in np.array_split(np.arange(len(ids)), len(ids) * width // _CELLS_AT_ONCE + 1):
+        scores[part] = (query_vectors[query[part]] * vectors[candidate[part]]).sum(axis=1)
+    best = np.lexsort((ids, -scores, query))[places_in_runs(query) < k]
+    lists = [as_lists(values[best], np.minimum(lengths, k)) for values in (ids, scores)]
+    return pa.table([asked["query_id"], *lists], ["query_id", "ids", "scores"])
+
+
+def _per_query(
+    rows: DataFrame, merge: Callable[[int, Iterable[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Pass each query's rows to a function one by one, so that it need not hold them all."""
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
+        by_query = groupby((row for part in few for row in part.to_pylist()), itemgetter("query_id"))
+        merged = (row for query in by_query for row in merge(*query))
+        while some := list(islice(merged, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return rows.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge_all, schema)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paceline.llm import queries
-from paceline.llm.neighbours import nearest_neighbours
+from paceline.llm.neighbours import deal_into_blocks, nearest_neighbours, surviving_pairs
 from paceline.llm.statements import statement
 from tests.llm.corpus import bag, with_clashes
 from tests.support.compare import assert_same_table, duck
@@ -41,6 +41,18 @@ def test_recall_is_complete_where_int8_cannot_tell_vectors_apart(spark, width, b
     assert [row.score for row in found] == pytest.approx([row[3] for row in wanted], rel=1e-9)
 
 
+def test_the_pairs_that_are_rescored_do_not_grow_with_the_tiles(spark):
+    vectors = np.random.default_rng(0).normal(size=(600, 16))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+
+    def survivors(block_rows: int) -> set:
+        sides = (deal_into_blocks(side, block_rows) for side in (rows.where("vec_id < 30"), rows))
+        return set(bag(surviving_pairs(*sides, 5).selectExpr("query_id", "explode(ids)")))
+
+    in_one_tile = survivors(4096)
+    assert survivors(10) == in_one_tile and len(in_one_tile) < 30 * 2 * 5
+
+
 def test_unusable_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [9.0, 9.0]), (3, [-1.0, 0.0])]
