@@ -2,8 +2,9 @@
 
 Segments that look like numbers or ids become wildcards at once. The tree is then grown level by
 level: a branch keeps its own name only if enough URLs take it and their labels differ significantly
-from those of its siblings. All other branches merge into ``*`` and pool their evidence further
-down. A template is rejected when its smoothed share of bad labels is high, which judges the
+from those of its siblings. All other branches merge into ``*``, and named siblings that cannot be
+told apart merge too, as in ``{casino+2}`` for three of them. Merged branches pool their evidence
+further down. A template is rejected when its smoothed share of bad labels is high, which judges the
 unlabelled URLs too. Trees are tables of counts, so no task ever holds a host.
 """
 
@@ -18,7 +19,7 @@ from paceline.functions.sql import first_match, literal, lookup
 from paceline.llm.frames import carry, restore
 from paceline.operators.frames import derive, summarise, sums
 from paceline.operators.skew import splittable_join
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import Slot, counted
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,6 +27,9 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VARIABLE = literal(r"(?i)\b(?=[a-f]*\d)[0-9a-f]{8,}(?:-[0-9a-f]{4,}){0,4}\b|\d+")
 # The chi-squared statistic from which two shares differ at the 1% level.
 _SIGNIFICANT = 6.63
+# Named siblings are compared in this many bands of their share of bad labels.
+_BANDS = 20
+_FORK = ["host", "node", "level"]
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 
 
@@ -51,14 +55,16 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity`` to each row.
 
     The verdict is ``allow`` or ``block``. A null URL or one without ``://`` has an empty host and
-    path, and is judged like any other. Repeated rows count again. Without any label, all that no
-    rule blocks is allowed. No rows give none. Input columns named like the added ones are replaced.
+    path, and is judged like any other. A very long path is followed to its end. Repeated rows count
+    again. Without any label, all that no rule blocks is allowed. No rows give none. Input columns
+    named like the added ones are replaced.
 
     Args:
         pages: rows with a ``url``. They are read twice and shuffled once, so leave out the HTML.
         is_bad: each row's label; null where there is none.
         rules: verdicts by ``host/path`` prefix. A rule fits its host and all subdomains, and the
-            longest one that fits decides. It also labels the URL, in place of ``is_bad``.
+            longest one that fits decides; of equally long ones, the first in sorted order. It also
+            labels the URL, in place of ``is_bad``.
         reject_from: the purity, or smoothed share of bad labels, from which a template is blocked.
         smoothing: a template's share is drawn to its host's, and that to the share of all hosts,
             with the weight of this many labels.
@@ -98,17 +104,21 @@ def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
     """
     shapes = derive(shapes, segments="slice(split(shape, '/'), 2, length(shape))")
     # A node is the named segments on the way to it. Levels before ``settled`` are decided.
-    shapes = materialize(derive(shapes, node="CAST(array() AS array<string>)", settled="0"))
-    while not (splits := materialize(_splits(shapes, min_support))).isEmpty():
+    tree, tested = Slot(), Slot()
+    shapes = tree.store(derive(shapes, node="CAST(array() AS array<string>)", settled="0"))
+    while True:
+        splits, n_splits = counted(_splits(shapes, min_support), tested.store)
+        if not n_splits:
+            break
         levels = summarise(splits, ["host", "node"], level="min(level)")
         at_split = derive(
             splittable_join(shapes, levels, ["host", "node"], "left"),
             segment="get(segments, level)",
         )
-        chosen = at_split.join(splits, ["host", "node", "level", "segment"], "left")
-        named = "concat(node, array_repeat('*', level - size(node)), array(segment))"
-        moved = derive(chosen, node=f"IF(stands_out, {named}, node)", settled="level + 1")
-        shapes = materialize(moved.select(*shapes.columns))
+        chosen = at_split.join(_merged(splits), [*_FORK, "segment"], "left")
+        named = "concat(node, array_repeat('*', level - size(node)), array(name))"
+        moved = derive(chosen, node=f"IF(name IS NULL, node, {named})", settled="level + 1")
+        shapes = tree.store(moved.select(*shapes.columns))
     wildcards = "array_repeat('*', size(segments) - size(node))"
     return derive(shapes, template=f"array_join(concat(array(''), node, {wildcards}), '/')")
 
@@ -127,14 +137,45 @@ def _splits(shapes: DataFrame, min_support: int) -> DataFrame:
         all_bad="double(sum(n_bad))",
     )
     compared = splittable_join(branches.where(f"n_urls >= {min_support}"), nodes, ["host", "node"])
-    chi_squared = """try_divide(
-        all_labelled * pow(n_bad * all_labelled - n_labelled * all_bad, 2),
-        n_labelled * (all_labelled - n_labelled) * all_bad * (all_labelled - all_bad))"""
-    return compared.where(f"{chi_squared} >= {_SIGNIFICANT}").selectExpr(
-        "host", "node", "level", "segment", "true AS stands_out"
+    stands_out = _differ("n_bad", "n_labelled", "(all_bad - n_bad)", "(all_labelled - n_labelled)")
+    return compared.where(stands_out).selectExpr(
+        *(*_FORK, "segment", "n_labelled", "n_bad"),
+        "n_bad * all_labelled > all_bad * n_labelled AS is_worse",
+        f"n_bad * {_BANDS} DIV n_labelled AS band",
     )
 
 
+def _merged(splits: DataFrame) -> DataFrame:
+    """Each segment's branch ``name``, which it shares with the siblings that resemble it.
+
+    The better and the worse siblings are each put in bands by their share of bad labels, so that a
+    node has few rows however many it has. A band joins the one below unless their shares differ.
+    """
+    side = [*_FORK, "is_worse"]
+    members = {"first": "min(segment)", "size": "count(*)"}
+    bands = summarise(splits, [*side, "band"], **members, **sums("n_labelled", "n_bad"))
+    upwards = f"OVER (PARTITION BY {', '.join(side)} ORDER BY band)"
+    bands = derive(bands, bad_below=f"lag(n_bad) {upwards}", below=f"lag(n_labelled) {upwards}")
+    is_new = _differ("n_bad", "n_labelled", "bad_below", "below")
+    together = f"OVER (PARTITION BY {', '.join(side)}, branch)"
+    branches = derive(
+        derive(bands, branch=f"count_if({is_new}) {upwards}"),
+        first=f"min(first) {together}",
+        size=f"sum(size) {together}",
+    )
+    name = "IF(size = 1, first, concat('{', first, '+', size - 1, '}')) AS name"
+    names = branches.selectExpr(*side, "band", name)
+    return splittable_join(splits, names, [*side, "band"]).select(*_FORK, "segment", "name")
+
+
+def _differ(bad: str, labelled: str, other_bad: str, others: str) -> str:
+    """Whether two shares of bad labels differ significantly, by the chi-squared test."""
+    total, all_bad = f"double({labelled} + {others})", f"double({bad} + {other_bad})"
+    gap = f"double({bad}) * {others} - double({other_bad}) * {labelled}"
+    spread = f"{all_bad} * ({total} - {all_bad}) * {labelled} * {others}"
+    return f"try_divide({total} * pow({gap}, 2), {spread}) >= {_SIGNIFICANT}"
+
+
 def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:
     def smoothed(prior: str) -> str:
         return f"(n_bad + {float(smoothing)}D * {prior}) / (n_labelled + {float(smoothing)}D)"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from paceline.llm import queries
 from paceline.llm.settings import URL_RULES
+from paceline.llm.tables import PAGES
 from paceline.llm.urls import judge_urls
 from tests.llm.corpus import bag, lower, prose, with_clashes
 
@@ -75,6 +78,77 @@ def test_templates_generalise_merge_and_judge_unlabelled_urls(strained_spark):
     assert {row.url: (row.template, row.verdict) for row in judged} == asked
 
 
+def test_of_equally_long_rules_the_first_in_sorted_order_decides(spark):
+    pages = spark.createDataFrame([("http://ab.org/xy/", None)], LABELLED)
+    judged = judge_urls(pages, F.col("bad"), {"org/xy/": "allow", "ab.org/": "block"})
+    assert bag(judged, "rule", "verdict") == {("ab.org/", "block"): 1}
+
+
+def differ(some: list[bool], others: list[bool]) -> bool:
+    share = sum(some + others) / len(some + others)
+    gaps = ((sum(side) - share * len(side)) ** 2 / len(side) for side in (some, others))
+    return bool(others) and 0 < share < 1 and sum(gaps) / (share * (1 - share)) >= 6.63
+
+
+def plain_templates(labels: dict[tuple, bool], node: tuple = (), level: int = 0) -> dict:
+    """One host's template for each path, by growing its tree depth first."""
+    if all(len(path) <= level for path in labels):
+        return {path: "/".join(["", *node, *"*" * (len(path) - len(node))]) for path in labels}
+    bands, branches, share = defaultdict(dict), [], sum(labels.values()) / len(labels)
+    for segment in {path[level] for path in labels}:
+        own = {path: bad for path, bad in labels.items() if path[level] == segment}
+        rest = [bad for path, bad in labels.items() if path not in own]
+        if len(own) >= 5 and differ([*own.values()], rest):
+            n_bad = sum(own.values())
+            bands[n_bad / len(own) > share, n_bad * 20 // len(own)] |= own
+    for below, band in zip([None, *sorted(bands)], sorted(bands)):
+        is_beside = below and below[0] == band[0]
+        if not is_beside or differ([*bands[below].values()], [*bands[band].values()]):
+            branches.append({})
+        branches[-1] |= bands[band]
+    found = {}
+    for branch in branches:
+        first, *others = sorted({path[level] for path in branch})
+        name = f"{{{first}+{len(others)}}}" if others else first
+        found |= plain_templates(branch, (*node, *"*" * (level - len(node)), name), level + 1)
+    unnamed = {path: bad for path, bad in labels.items() if path not in found}
+    return found | plain_templates(unnamed, node, level + 1)
+
+
+def test_templates_and_purities_equal_a_plain_tree(spark):
+    chance = random.Random(0)
+    risks = {"bets": 0.95, "pills": 0.93, "tag": 0.6, "misc": 0.4, "news": 0.03, "blog": 0.05}
+    labels = {}
+    for at in range(1500):
+        section, view = chance.choice([*risks]), chance.choice(["full", "print"])
+        risk = risks[section] + 0.3 * (section in ("news", "blog") and view == "print")
+        labels[section, view, slug(at)] = chance.random() < risk
+    templates, n_bad = plain_templates(labels), sum(labels.values())
+    assert {"/{bets+1}/*/*", "/{blog+1}/print/*"} <= set(templates.values())
+    host_purity = (n_bad + 4 * n_bad / (len(labels) + 1)) / (len(labels) + 4)
+    sizes, bad = Counter(templates.values()), Counter(map(templates.get, filter(labels.get, labels)))
+
+    rows = [("http://a.test/" + "/".join(path), is_bad) for path, is_bad in labels.items()]
+    for row in judge_urls(spark.createDataFrame(rows, LABELLED), F.col("bad")).collect():
+        template = templates[*row.path.split("/")[1:]]
+        purity = (bad[template] + 4 * host_purity) / (sizes[template] + 4)
+        assert (row.template, row.purity) == (template, pytest.approx(purity))
+        assert row.verdict == ("block" if purity >= 0.7 else "allow")
+
+
+def test_the_query_blocks_an_unruled_url_for_the_junk_on_its_template(spark, tmp_path):
+    pages = [(f"http://a.test/news/{slug(at)}", f"<p>{prose(at)}") for at in range(30)]
+    pages += [(f"http://a.test/tag/{slug(at)}", "<p>buy now") for at in range(30)]
+    pages += [("http://a.test/news/unread", None), ("http://a.test/tag/unread", None)]
+    rows = [(at, *page) for at, page in enumerate(pages)]
+    spark.createDataFrame(rows, PAGES.ddl).write.parquet(PAGES.path_in(str(tmp_path)))
+    unread = queries.url_verdicts(spark, str(tmp_path)).where("page_id >= 60")
+    assert bag(unread, "template", "rule", "verdict") == {
+        ("/news/*", None, "allow"): 1,
+        ("/tag/*", None, "block"): 1,
+    }
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], LABELLED), F.col("bad")).count() == 0
 
