@@ -56,12 +56,18 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder per shard, in curve order, for readers to prune by statistics."""
+    """Write a new Parquet folder per shard, in curve order, for readers to prune by statistics.
+
+    No rows give an empty folder.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each shard's ``n_rows`` and its ``min_`` and ``max_`` of every dimension, to prune by."""
+    """Each shard's ``n_rows`` and its ``min_`` and ``max_`` of every dimension, to prune by.
+
+    A shard without rows has no box.
+    """
     ends = [
         end(name).alias(f"{end.__name__}_{name}") for name in dimensions for end in (F.min, F.max)
     ]

@@ -32,12 +32,12 @@ def similarity_components(docs: DataFrame, percent: int = 75, width: int = 5) ->
 
     A document's set is its distinct shingles of ``width`` words, with A-Z in lower case; a shorter
     text is one shingle. Two documents link when their sets' intersection is at least ``percent`` of
-    their union, and ``component_id`` is the lowest id that links lead to. No link is missed, and
-    shingles and sets are told apart by 64-bit hashes.
+    their union, and ``component_id`` is the lowest id that links lead to. No link is missed. Sets
+    are told apart by 64-bit hashes, and shingles by their bucket and 43 further bits of theirs.
 
-    A null text or one without words has no shingles and links with nothing. Every input row gives
-    one row, even if repeated. A null id is passed over when the lowest is chosen. No rows give no
-    rows, and columns other than ``doc_id`` and ``text`` are ignored.
+    A null text or one without words has no shingles and links with nothing; a very long text is
+    compared whole. Every input row gives one row, even if repeated. A null id is passed over when
+    the lowest is chosen. No rows give no rows, and other columns are ignored.
     """
     profiles = _profiles(docs, percent, width)
     linked = _with_first_members(profiles, percent).selectExpr(
@@ -52,13 +52,16 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     That is the row with the lowest ``doc_id``, nulls last; if that row is repeated, one of them.
     Rows without words link with nothing, so they all stay.
     """
-    members = _with_first_members(_profiles(docs, percent, width), percent)
-    rows = summarise(members, ["row_key"], n="count(*)", is_first="any(row_key = first.row_key)")
+    # Unlike plain columns, a struct matches in a join when the id is null.
+    row = "struct(doc_id, row_key)"
+    members = derive(_with_first_members(_profiles(docs, percent, width), percent), row=row)
+    rows = summarise(members, ["row"], n="count(*)", is_first="any(row_key = first.row_key)")
     surplus = as_lookup(rows.where("n > 1 OR NOT is_first"))
-    judged = carry(docs, row_key=row_key()).join(surplus, "row_key", "left")
+    keyed = carry(docs, doc_id=F.col("doc_id").cast("long"), row_key=row_key())
+    judged = derive(keyed, row=row).join(surplus, "row", "left")
     kept = judged.where("is_first IS NULL")
     if not surplus.where("is_first").isEmpty():
-        kept = kept.union(judged.where("is_first").dropDuplicates(["row_key"]))
+        kept = kept.union(judged.where("is_first").dropDuplicates(["row"]))
     return restore(kept)
 
 

@@ -70,3 +70,43 @@ def test_the_query_places_every_document_without_python(spark, sample_dir, sampl
     assert bag(result, "doc_id", "size", "text_crc32") == wanted
     assert_even_runs(result.collect(), 16)
     assert not any(node in plan(result) for node in ("Python", "Arrow", "SinglePartition"))
+
+
+def plain_curve(order: int) -> list[tuple[int, int]]:
+    """The plane curve by its definition: four copies of the one before, the outer two mirrored."""
+    if not order:
+        return [(0, 0)]
+    half, inner = 1 << order - 1, plain_curve(order - 1)
+    return (
+        [(y, x) for x, y in inner]
+        + [(x, y + half) for x, y in inner]
+        + [(x + half, y + half) for x, y in inner]
+        + [(2 * half - 1 - y, half - 1 - x) for x, y in inner]
+    )
+
+
+def test_shards_equal_plain_quantising_sorting_and_cutting(spark):
+    points = np.random.default_rng(3).integers(0, [40, 6], (103, 2)) ** 2
+    middles = [(points < point).sum(axis=0) + (points == point).sum(axis=0) // 2 for point in points]
+    index = [plain_curve(3).index(tuple(middle * 8 // 103)) for middle in middles]
+    in_order = sorted(range(103), key=index.__getitem__)
+    rows = [(at, *point) for at, point in enumerate(points.tolist())]
+    sharded = hilbert.assign_shards(
+        spark.createDataFrame(rows, "doc_id int, x int, y int"), ["x", "y"], 5, bits=3
+    )
+    assert bag(sharded, "doc_id", "curve_index", "shard") == Counter(
+        (at, index[at], place * 5 // 103) for place, at in enumerate(in_order)
+    )
+
+
+def test_no_rows_give_no_boxes_and_no_files(spark, tmp_path):
+    sharded = spark.createDataFrame([], "x int, shard int, slot bigint")
+    hilbert.write_shards(sharded, str(tmp_path / "out"))
+    assert hilbert.shard_boxes(sharded, ["x"]).isEmpty() and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_the_query_takes_a_null_text_as_empty(spark, tmp_path):
+    docs = documents(spark, [None, "", "é"], source=[None] * 3, lang=[None] * 3)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = bag(queries.hilbert_shards(spark, str(tmp_path)), "size", "text_crc32")
+    assert found == {(1, 0): 2, (3, zlib.crc32("é".encode())): 1}

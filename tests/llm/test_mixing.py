@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from paceline.llm import mixing, queries
-from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashes, words
+from tests.llm.corpus import ODD_TEXTS, bag, documents, spark_hash, with_clashes, words
 
 
 def plain_targets(sizes: Counter, budget: float = 1.5, cap: int = 2) -> dict:
@@ -92,3 +93,25 @@ def test_a_budget_beyond_all_caps_takes_every_copy(spark):
 def test_nothing_to_mix(spark, texts):
     plan = mixing.plan_mix(documents(spark, texts, source=["s"] * len(texts)), [1])
     assert bag(plan, "target", "copies") == Counter([(0, 0)] * len(texts))
+
+
+def test_the_drawn_set_equals_plain_pareto_ranks(spark):
+    sizes = np.random.default_rng(2).integers(1, 200, 300).tolist()
+    texts, sources = ["w " * size for size in sizes], ["abc"[at % 3] for at in range(300)]
+    own = {source: range(at, 300, 3) for at, source in enumerate("abc")}
+    totals = Counter({source: sum(sizes[at] for at in own[source]) for source in own})
+    wanted = Counter()
+    for source, target in plain_targets(totals).items():
+        certain, room = divmod(target, totals[source])
+        scale = room / sum(math.ceil(sizes[at] ** 0.25 * sizes[at]) for at in own[source])
+        odds = {}
+        for at in own[source]:
+            row = spark_hash(at.to_bytes(8, "little"), bytes(4), texts[at].encode())
+            uniform = spark_hash(row.to_bytes(8, "little", signed=True), bytes(4)) / 2**64 % 1
+            inclusion = min(scale * sizes[at] ** 0.25, 1)
+            odds[at] = uniform / (1 - uniform) * (1 - inclusion) / (inclusion or math.nan)
+        for at in sorted(odds, key=odds.get):
+            wanted[at, certain + (sizes[at] / 2 < room)] += 1
+            room -= sizes[at]
+    planned = mixing.plan_mix(documents(spark, texts, source=sources), (3, 1, 2), budget=1.5)
+    assert bag(planned, "doc_id", "copies") == wanted

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from paceline.llm import quality, queries
+from paceline.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashes, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -103,3 +106,37 @@ def test_no_rows_give_the_priors_and_no_rows(spark):
     docs = documents(spark, [])
     assert quality.fit_label_model(quality.with_signals(docs)).share_good == pytest.approx(0.8)
     assert quality.keep_good_documents(docs).count() == 0
+
+
+def plain_posteriors(votes: list[list[int]]) -> list[float]:
+    """Expectation-maximisation one document at a time, from priors that count as ten documents."""
+    priors = {-1: 0.5, 1: 0.97}
+    share, accuracy = 0.8, {truth: [prior] * len(votes[0]) for truth, prior in priors.items()}
+
+    def likelihood(own: list[int], truth: int) -> float:
+        cast = ((vote, right) for vote, right in zip(own, accuracy[truth]) if vote)
+        return math.prod(right if vote == truth else 1 - right for vote, right in cast)
+
+    for _ in range(150):
+        joint = [(share * likelihood(own, 1), (1 - share) * likelihood(own, -1)) for own in votes]
+        good = [if_good / (if_good + if_bad) for if_good, if_bad in joint]
+        share = (sum(good) + 8) / (len(votes) + 10)
+        for truth, members in ((1, good), (-1, [1 - chance for chance in good])):
+            accuracy[truth] = [
+                (sum(weight for weight, vote in zip(members, cast) if vote == truth) + 10 * priors[truth])
+                / (sum(weight for weight, vote in zip(members, cast) if vote) + 10)
+                for cast in zip(*votes)
+            ]
+    return good
+
+
+def test_the_verdicts_equal_plain_expectation_maximisation(spark, sample_dir):
+    signals = quality.with_signals(DOCUMENTS.load(spark, sample_dir)).toArrow()
+    ballot = ", ".join(f"if({rule.bad_if}, -1, if({rule.good_if}, 1, 0))" for rule in quality.RULES)
+    votes = duckdb.from_arrow(signals).order("doc_id").project(ballot).fetchall()
+    rows = queries.quality_verdicts(spark, sample_dir).sort("doc_id").collect()
+    wanted = plain_posteriors(votes)
+    assert [row.quality for row in rows] == pytest.approx(wanted, abs=1e-4)
+    assert [row.kept for row in rows] == [
+        chance >= 0.5 and not row.base_failed for chance, row in zip(wanted, rows)
+    ]
