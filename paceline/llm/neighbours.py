@@ -95,9 +95,10 @@ def nearest_neighbours(
     pairs = materialize(derive(surviving_pairs(asking, indexed, k), shift=shift))
     asked = pairs.join(asking.rows.selectExpr("id AS query_id", "width", "vector"), "query_id")
     needed = pairs.selectExpr("shift", "explode(ids) AS id").distinct().join(indexed.rows, "id")
+    # Both sides derive from the pairs, so one needs columns of its own.
     rescored = (
         asked.groupBy(*_BLOCK, "shift")
-        .cogroup(needed.groupBy(*_BLOCK, "shift"))
+        .cogroup(needed.toDF(*needed.columns).groupBy(*_BLOCK, "shift"))
         .applyInArrow(lambda survivors, block: _rescore(survivors, block, k), _LISTS)
     )
 
