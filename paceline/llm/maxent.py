@@ -1,137 +1,135 @@
 """A hashed maximum-entropy language model, trained and applied across the cluster.
 
 The model follows Mikolov et al., "Strategies for training large scale neural network language
-models" (2011). N-gram and skip contexts are hashed into a table sized to the corpus. The softmax
-is factored: it picks a class, then a slot in that class. Frequent words have a slot of their own,
-and rarer ones divide a slot by their smoothed counts. With all weights at zero, this is exactly the
-unigram model, so training only has to learn what context adds.
+models" (2011). N-gram and skip contexts are hashed into a table that grows with the corpus. The
+softmax is factored: it picks a class, then a slot in that class. Frequent words have a slot of their
+own, and rarer ones divide a slot by their smoothed counts. With all weights at zero, this is exactly
+the unigram model, so training only has to learn what context adds.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. They are told apart by
-64-bit hashes.
+64-bit hashes. In a context, a word that is too rare to learn from stands for its ending.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.arrays import as_lists, bounds, count_pairs, scramble
-from paceline.llm.frames import fold_matrix, row_key
-from paceline.llm.words import Words, hashes, measured, text_slices
-from paceline.operators.frames import summarise
-from paceline.sources.scratch import materialize
+from paceline.llm.arrays import as_lists, bounds, count_pairs, pack, scramble, unpack
+from paceline.llm.frames import row_key, summed_in_task
+from paceline.llm.weights import View, Weights
+from paceline.llm.words import Words, hashes, slices, text_slices
+from paceline.operators.frames import derive, summarise
+from paceline.sources.scratch import Slot, materialize, observed, scratch_path
 
 # Each context lists how far back its words lie: a bigram, a trigram and two skip bigrams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
 SMOOTHING = 0.5
 
-# A step divides the gradient by the curvature seen so far. The prior counts as so much curvature,
-# which keeps the weights of rare contexts near zero.
-_STEP = 0.5
-_PRIOR_CURVATURE = 8.0
-# Few enough for their probabilities to stay in the processor's cache.
-_BATCH_TOKENS = 1 << 13
-# A task that computes a gradient reads about this many tokens for each weight, but only up to a
-# point, so that a large table is not trained by just a few tasks.
-_TOKENS_PER_WEIGHT, _TASK_TOKENS = 2, 1 << 22
-# A kind of context gets a row of weights for this many training tokens, and at least so many rows.
-_TOKENS_PER_ROW, _FEWEST_ROWS = 1 << 10, 1 << 13
-# Training takes a step for each doubling of this many tokens, and at least so many steps. Every
-# step scans the documents, so their number must grow slowly.
+# A word is a context by itself from this count on. Other words are known by one of so many endings.
+_CONTEXT_COUNT, _ENDINGS = 256, 1 << 10
+# Each factor has a row per context for this many training tokens, and at least so many rows.
+_TOKENS_PER_ROW, _FEWEST_ROWS = 1 << 11, 1 << 14
+# Training takes a step for each doubling of this many tokens, and at least so many steps.
 _STEP_TOKENS, _FEWEST_STEPS = 1 << 20, 4
-_MOST_PENDING_COUNTS = 2_000_000
+_TASK_TOKENS = 1 << 22
+# Few enough for their probabilities to stay in the processor's cache.
+_BATCH_TOKENS = 1 << 11
+_STREAMS = "n_tokens array<bigint>, symbols binary, slots binary"
 
 
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of several texts."""
+class Lexicon(NamedTuple):
+    """The frequent words, whose number is bounded. Each array ends with the value for any other."""
 
-    words: np.ndarray
-    """The hash of each distinct token."""
-    spellings: pa.Array
-    codes: np.ndarray
-    """Each token's index in ``words``."""
+    head: pd.Index
+    """Their hashes, from the commonest down."""
     counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Tokens:
-        words = Words.of(pc.ascii_lower(texts))
-        # The end token is spelled as the empty string, which is never a word.
-        spellings = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
-        codes = np.insert(words.codes, bounds(words.counts)[1:], len(words.vocabulary))
-        return cls(hashes(spellings).view(np.int64), spellings, codes, words.counts + 1)
-
-    def context_hashes(self, distances: Sequence[int]) -> np.ndarray:
-        """A hash of the words so far back from each token; those before the text count as 0."""
-        starts, stream = bounds(self.counts)[:-1], self.words.view(np.uint64)[self.codes]
-        context = np.zeros(len(stream), np.uint64)
-        for distance in distances:
-            earlier = np.roll(stream, distance)
-            for place in range(distance):
-                earlier[starts[self.counts > place] + place] = 0
-            context = scramble(context + earlier)
-        return context
-
-    def total(self, per_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_token, bounds(self.counts)[:-1])
+    slots: np.ndarray
 
 
-@dataclass(frozen=True)
-class Network:
-    """The part of a model that is broadcast. Its size is bounded by the training options."""
+class Features(NamedTuple):
+    """How tokens address the table of weights, and what the model predicts without them."""
 
     contexts: Sequence[Sequence[int]]
-    head: np.ndarray
-    """The sorted hashes of the frequent words."""
-    head_counts: np.ndarray
-    """Their counts, followed by 0 for any other word."""
-    head_slots: np.ndarray
-    """Their slots, followed by the slot of any other word."""
+    hash_rows: int
     slot_mass: np.ndarray
     """The smoothed count of all words of each slot, with a row per class."""
-    gains: np.ndarray
-    """The exponentials of the weights, by factor, context, hashed row and outcome."""
-
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """Each word's index in ``head_counts`` and ``head_slots``."""
-        if not len(self.head):
-            return np.zeros(len(words), int)
-        nearest = np.searchsorted(self.head, words)
-        return np.where(self.head.take(nearest, mode="clip") == words, nearest, len(self.head))
-
-    def predictions(self, tokens: _Tokens, slots: np.ndarray) -> Iterator[tuple]:
-        """For each batch of tokens and each of the two factors: the batch, the factor, the weight
-        rows in use, the true outcomes, and the probabilities of all outcomes."""
-        _, _, n_rows, width = self.gains.shape
-        hashed = np.stack([tokens.context_hashes(context) for context in self.contexts])
-        shares = (self.slot_mass / self.slot_mass.sum()).astype(np.float32)
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            classes, places = np.divmod(slots[batch], width)
-            contexts = hashed[:, batch].view(np.int64)
-            factors = (
-                ((contexts >> 32) % n_rows, classes, shares.sum(axis=1)),
-                ((contexts + classes) % n_rows, places, shares.take(classes, axis=0)),
-            )
-            for factor, (rows, outcomes, prior) in enumerate(factors):
-                odds = prior * self.gains[factor, 0].take(rows[0], axis=0)
-                for gains, used in zip(self.gains[factor, 1:], rows[1:]):
-                    odds *= gains.take(used, axis=0)
-                odds /= (odds @ np.ones(width, np.float32))[:, None]
-                yield batch, factor, rows, outcomes, odds
+
+    def rows(self, chunk: pa.StructScalar) -> np.ndarray:
+        """The rows of weights that a chunk uses, by factor, context and token."""
+        n_tokens, symbols = chunk["n_tokens"].values.to_numpy(), unpack(chunk["symbols"].as_py())
+        classes = unpack(chunk["slots"].as_py()) // len(self.slot_mass)
+        starts, stream = bounds(n_tokens)[:-1], scramble(symbols)
+        rows = np.empty((2, len(self.contexts), len(stream)), np.int64)
+        for kind, distances in enumerate(self.contexts):
+            context = np.zeros_like(stream)
+            for distance in distances:
+                earlier = np.roll(stream, distance)
+                for place in range(distance):
+                    earlier[starts[n_tokens > place] + place] = 0
+                context = context * 3 + earlier
+            hashed = (context >> 1).view(np.int64)
+            rows[:, kind] = hashed % self.hash_rows, ((hashed >> 8) + classes) % self.hash_rows
+        rows += self.hash_rows * np.arange(rows[..., 0].size).reshape(2, -1, 1)
+        return rows
+
+    def predictions(self, chunk: pa.StructScalar, view: View) -> Iterator[tuple]:
+        """For each factor and batch of tokens: the batch, the rows in use, the true outcomes, and
+        the probabilities of all outcomes."""
+        shares, width = np.float32(self.slot_mass / self.slot_mass.sum()), len(self.slot_mass)
+        classes, places = np.divmod(unpack(chunk["slots"].as_py()), width)
+        for rows, outcomes in zip(view.locate(self.rows(chunk)), (classes, places)):
+            for start in range(0, len(outcomes), _BATCH_TOKENS):
+                batch = slice(start, start + _BATCH_TOKENS)
+                odds = view.gains.take(rows[0, batch], axis=0)
+                for used in rows[1:, batch]:
+                    odds *= view.gains.take(used, axis=0)
+                odds *= shares.sum(axis=1) if outcomes is classes else shares.take(classes[batch], 0)
+                odds *= 1 / (odds @ np.ones(width, np.float32))[:, None]
+                yield batch, rows[:, batch], outcomes[batch], odds
+
+    def counts(self, view: View) -> tuple[np.ndarray, np.ndarray]:
+        """How often each weight's feature fired, and how often the model expected it to."""
+        fired, expected = np.zeros((2, *view.gains.shape), np.float32)
+        # NumPy scatters two outcomes in one step if it sees them as a complex number.
+        pairs, width = expected.view(np.complex64), view.gains.shape[1]
+        in_row = np.tile(np.arange(width // 2), _BATCH_TOKENS)
+        for chunk in view.chunks:
+            for _, rows, outcomes, chances in self.predictions(chunk, view):
+                due = chances.view(np.complex64).reshape(-1)
+                np.add.at(fired.reshape(-1), (rows * width + outcomes).reshape(-1), np.float32(1))
+                for used in rows:
+                    cells = np.repeat(used * (width // 2), width // 2)
+                    cells += in_row[: len(due)]
+                    np.add.at(pairs.reshape(-1), cells, due)
+        return fired, expected
+
+    def context_gains(self, view: View) -> Iterator[pa.RecordBatch]:
+        """For each text, the log10 of how much likelier context makes it than frequency alone."""
+        for chunk in view.chunks:
+            lift = self.slot_mass.sum() / self.slot_mass.reshape(-1)[unpack(chunk["slots"].as_py())]
+            for batch, _, outcomes, chances in self.predictions(chunk, view):
+                lift[batch] *= chances[np.arange(len(outcomes)), outcomes]
+            gains = np.add.reduceat(np.log10(lift), bounds(chunk["n_tokens"].values.to_numpy())[:-1])
+            yield pa.record_batch({"chunk": [chunk["chunk"]], "gains": as_lists(gains, [len(gains)])})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. The counts of rare words grow with the corpus, so they stay in a table."""
+    """A trained model. Its weights and rare words grow with the corpus, so they stay in tables."""
 
-    network: Network
+    lexicon: Lexicon
+    features: Features
+    weights: Weights
     rare_words: DataFrame
     train_tokens: int
 
@@ -143,172 +141,174 @@ def train_language_model(
     hash_rows: int | None = None,
     n_steps: int | None = None,
     most_head_words: int = 1 << 22,
-    most_weight_bytes: int = 32 << 20,
 ) -> LanguageModel:
     """Count the words of all documents, then make one pass of gradient steps over all of them.
 
     Each step sums the log-likelihood gradient over its share of the documents, so the model does
-    not depend on their partitioning beyond rounding. A null text is empty, a repeated row counts
-    again, and no rows give a model that knows no word. Only ``doc_id`` and ``text`` are read.
+    not depend on their partitioning beyond rounding. A null text is empty, a very long one is
+    learned from whole, and a repeated row counts again. No rows give a model that knows no word.
 
     Args:
-        docs: the training documents.
+        docs: rows with ``doc_id`` and ``text``, which are read twice. Other columns are ignored.
         contexts: the features, as in :data:`CONTEXTS`.
         n_classes: the number of classes, and of slots in each; an even number.
         hash_rows: how many rows of weights each kind of context is hashed into. By default one for
-            1,024 training tokens and at least 8,192, as far as ``most_weight_bytes`` allows.
+            2,048 training tokens, and at least 16,384.
         n_steps: the number of gradient steps. By default four, and one more for each doubling of
             the training tokens from 17 million on.
         most_head_words: a word is frequent if it is one token in this many, which bounds the
             number of words that are broadcast.
-        most_weight_bytes: how large the broadcast weights may grow unless ``hash_rows`` is given.
-            A training task holds three times as much.
     """
     if not contexts or n_classes < 2 or n_classes % 2 or (hash_rows is not None and hash_rows < 1):
         raise ValueError("give a context, an even number of classes and a hashed row at least")
+    spark = docs.sparkSession
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
-    partial = texts.select("text").mapInArrow(
-        _count_words, "word bigint, ending smallint, n bigint"
-    )
-    counts = materialize(summarise(partial, ["word"], ending="min(ending)", n="sum(n)"))
-    n_tokens, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    is_frequent = f"n >= {-(-n_tokens // most_head_words)}"
-    head, head_counts, head_slots = _assign_slots(counts.where(is_frequent).toArrow(), n_classes**2)
-    slot_mass = np.bincount(head_slots, head_counts + SMOOTHING)
-    slot_mass[-1] += n_tokens - head_counts.sum() + SMOOTHING * (n_distinct - len(head))
-    if hash_rows is None:
-        row_bytes = 2 * len(contexts) * n_classes * np.dtype(np.float32).itemsize
-        wanted = max(n_tokens // _TOKENS_PER_ROW, _FEWEST_ROWS)
-        hash_rows = min(wanted, max(most_weight_bytes // row_bytes, 1))
-    if n_steps is None:
-        n_steps = max((n_tokens // _STEP_TOKENS).bit_length(), _FEWEST_STEPS)
-    gains = np.ones((2, len(contexts), hash_rows, n_classes), np.float32)
-    network = Network(
-        contexts, head, head_counts, head_slots, slot_mass.reshape(n_classes, -1), gains
+    partial = texts.select("text").mapInArrow(_count_words, "word bigint, ending int, n bigint")
+    counts, seen = observed(
+        summarise(partial, ["word"], ending="min(ending)", n="sum(n)"),
+        tokens="coalesce(sum(n), 0)",
+        words="count(*)",
     )
-
-    curvature = _PRIOR_CURVATURE
-    task_tokens = min(gains.size * _TOKENS_PER_WEIGHT, _TASK_TOKENS)
+    n_tokens, is_frequent = seen["tokens"], f"n >= {-(-seen['tokens'] // most_head_words)}"
+    lexicon = _assign_slots(counts.where(is_frequent).toArrow(), n_classes**2)
+    slot_mass = np.bincount(lexicon.slots, lexicon.counts + SMOOTHING)
+    slot_mass[-1] += n_tokens - lexicon.counts.sum() + SMOOTHING * (seen["words"] - len(lexicon.head))
+    hash_rows = hash_rows or max(n_tokens // _TOKENS_PER_ROW, _FEWEST_ROWS)
+    n_steps = n_steps or max((n_tokens // _STEP_TOKENS).bit_length(), _FEWEST_STEPS)
+    features = Features(contexts, hash_rows, slot_mass.reshape(n_classes, -1))
+
+    streams, latest = _streams_by_step(texts, lexicon, n_steps), Slot()
+    weights = Weights.zeros(spark, 2 * len(contexts) * hash_rows, n_classes)
+    n_tasks = max(math.ceil(n_tokens / n_steps / _TASK_TOKENS), spark.sparkContext.defaultParallelism)
     for step in range(n_steps):
-        n_tasks = n_tokens // (n_steps * task_tokens) + 1
-        share = texts.where(f"pmod(row_key, {n_steps}) = {step}").select("text").coalesce(n_tasks)
-        observed, expected = _feature_counts(share, network)
-        curvature = curvature + (observed + expected) / 2
-        update = _STEP * (observed - expected) / curvature
-        network = replace(network, gains=network.gains * np.exp(update))
-    return LanguageModel(network, counts.where(f"NOT {is_frequent}").select("word", "n"), n_tokens)
+        share = streams.where(f"step = {step}").repartition(n_tasks)
+        weights = weights.stepped(share, features.rows, features.counts, latest.store)
+    rare_words = counts.where(f"NOT {is_frequent}").select("word", "n")
+    return LanguageModel(lexicon, features, weights, rare_words, n_tokens)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    Both scores are the log10 probability of the whole text: under the smoothed unigram counts, and
-    under the model. Every unknown word gets the probability that is set aside for one.
+    Both scores are the log10 probability of the whole text, however long: under the smoothed unigram
+    counts, and under the model. Every unknown word gets the probability that is set aside for one.
 
     A null or empty text is just the end token. Every input row gives one row, even if its id is
     null or repeated; no rows give none. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model.network))
-    scores = measured(
-        F.col("text"),
-        lambda texts: _score(Network(**shared.value), _Tokens.of(texts)),
-        "n_tokens bigint, n_known bigint, base_score double, context_gain double, "
-        "others array<bigint>, uses array<int>",
-    )
-    scored = materialize(
-        docs.select("doc_id", scores).withColumn("row", F.monotonically_increasing_id())
+    shared, features = docs.sparkSession.sparkContext.broadcast(tuple(model.lexicon)), model.features
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            tokens, lexicon = _Tokens.of(part["text"]), Lexicon(*shared.value)
+            per_text = tokens.unigram_figures(lexicon, features.slot_mass.sum())
+            texts = pa.record_batch({"doc_id": part["doc_id"]} | per_text).to_struct_array()
+            yield pa.record_batch(tokens.stream(lexicon) | {"texts": as_lists(texts, [len(texts)])})
+
+    described = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(
+        describe,
+        f"""{_STREAMS}, texts array<struct<doc_id: bigint, n_tokens: bigint, n_known: bigint,
+            base_score: double, others: array<bigint>, uses: array<int>>>""",
     )
+    chunks = materialize(derive(described, chunk="monotonically_increasing_id()"))
+    gains = model.weights.apply(
+        chunks.drop("texts"), features.rows, features.context_gains, "chunk bigint, gains array<double>"
+    ).selectExpr("chunk", "posexplode(gains) AS (at, gain)")
+    scored = chunks.selectExpr("chunk", "posexplode(texts) AS (at, text)").select("chunk", "at", "text.*")
     # Words outside the head were scored as unknown. A join credits those that have a count.
-    others = scored.selectExpr("row", "inline(arrays_zip(others, uses)) AS (word, uses)")
+    others = scored.selectExpr("chunk", "at", "inline(arrays_zip(others, uses)) AS (word, uses)")
     credits = summarise(
         others.join(model.rare_words.hint("shuffle_hash"), "word"),
-        ["row"],
+        ["chunk", "at"],
         n_rare="sum(uses)",
         credit=f"sum(uses * log10(1 + n / {SMOOTHING}D))",
     )
-    return scored.join(credits, "row", "left").selectExpr(
+    return scored.join(gains, ["chunk", "at"]).join(credits, ["chunk", "at"], "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + coalesce(n_rare, 0) AS n_known",
         "base_score + coalesce(credit, 0) AS base_score",
-        "base_score + coalesce(credit, 0) + context_gain AS score",
+        "base_score + coalesce(credit, 0) + gain AS score",
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        by_word = pa.concat_tables(parts).group_by(["word", "ending"], use_threads=False)
-        return by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
-
-    pending = []
-    for tokens in map(_Tokens.of, text_slices(batches)):
-        endings = pc.binary_slice(tokens.spellings.cast(pa.large_binary()), -2).dictionary_encode()
-        ending = hashes(endings.dictionary).astype(np.int16)[endings.indices.to_numpy()]
-        counts = {"word": tokens.words, "ending": ending, "n": np.bincount(tokens.codes)}
-        pending.append(pa.table(counts))
-        if sum(map(len, pending)) >= _MOST_PENDING_COUNTS:
-            yield from summed(pending)
-            pending = []
-    if pending:
-        yield from summed(pending)
-
-
-def _assign_slots(frequent: pa.Table, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The top words get three quarters of the slots; words that end alike share one of the rest."""
-    frequent = frequent.sort_by("word")
-    counts, endings = frequent["n"].to_numpy(), frequent["ending"].to_numpy().astype(int)
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    n_own = (n_slots - 1) * 3 // 4
-    slots = np.where(ranks < n_own, ranks, n_own + endings % (n_slots - 1 - n_own))
-    return frequent["word"].to_numpy(), np.append(counts, 0), np.append(slots, n_slots - 1)
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of several texts."""
 
+    words: np.ndarray
+    """The hash of each distinct token."""
+    endings: np.ndarray
+    codes: np.ndarray
+    """Each token's index in ``words``."""
+    counts: np.ndarray
 
-def _feature_counts(texts: DataFrame, network: Network) -> np.ndarray:
-    """How often each weight's feature fired, and how often the model expected it to.
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Tokens:
+        words = Words.of(pc.ascii_lower(texts))
+        # The end token is spelled as the empty string, which is never a word.
+        spellings = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
+        last_bytes = pc.binary_slice(spellings.cast(pa.large_binary()), -2).dictionary_encode()
+        endings = (hashes(last_bytes.dictionary) % _ENDINGS).astype(np.int32)[last_bytes.indices]
+        codes = np.insert(words.codes, bounds(words.counts)[1:], len(words.vocabulary))
+        return cls(hashes(spellings).view(np.int64), endings, codes, words.counts + 1)
+
+    def stream(self, lexicon: Lexicon) -> dict[str, pa.Array]:
+        """One row with what each token is as a context, and the slot that it is predicted by."""
+        found = lexicon.head.get_indexer(self.words)
+        symbols = np.where(lexicon.counts[found] >= _CONTEXT_COUNT, _ENDINGS + found, self.endings)
+        return {
+            "n_tokens": as_lists(self.counts, [len(self.counts)]),
+            "symbols": pa.array([pack(symbols[self.codes])]),
+            "slots": pa.array([pack(lexicon.slots[found][self.codes])]),
+        }
+
+    def unigram_figures(self, lexicon: Lexicon, total_mass: float) -> dict[str, pa.Array]:
+        """Each text's score by the frequent words' counts, and its other words with their uses."""
+        counts, starts = lexicon.counts[lexicon.head.get_indexer(self.words)], bounds(self.counts)[:-1]
+        is_head, scores = (counts > 0)[self.codes], np.log10((counts + SMOOTHING) / total_mass)
+        text_of = np.repeat(np.arange(len(starts)), self.counts)
+        holder, code, uses = count_pairs(text_of[~is_head], self.codes[~is_head])
+        n_others = np.bincount(holder, minlength=len(starts))
+        return {
+            "n_tokens": pa.array(self.counts),
+            "n_known": pa.array(np.add.reduceat(is_head, starts)),
+            "base_score": pa.array(np.add.reduceat(scores[self.codes], starts)),
+            "others": as_lists(self.words[code], n_others),
+            "uses": as_lists(uses.astype(np.int32), n_others),
+        }
 
-    Their difference is the gradient of the log-likelihood.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(vars(network))
-    n_factors, n_contexts, n_rows, width = network.gains.shape
-    # Outcomes lie in pairs, which NumPy scatters in one step if it sees them as complex numbers.
-    paired = (n_factors, n_contexts, width // 2, n_rows, 2)
-
-    def fill(matrix: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        current = Network(**shared.value)
-        observed = matrix[0].reshape(n_factors, n_contexts, -1)
-        expected = matrix[1].view(np.complex64).reshape(paired[:-1])
-        for tokens in map(_Tokens.of, text_slices(batches)):
-            slots = current.head_slots[current.find(tokens.words)][tokens.codes]
-            for _, factor, rows, outcomes, chances in current.predictions(tokens, slots):
-                cells = (outcomes >> 1) * 2 * n_rows + (outcomes & 1)
-                pairs = np.ascontiguousarray(chances.view(np.complex64).T)
-                for seen, due, used in zip(observed[factor], expected[factor], rows):
-                    np.add.at(seen, cells + 2 * used, np.ones(len(used), np.float32))
-                    for totals, pair in zip(due, pairs):
-                        np.add.at(totals, used, pair)
-
-    counts = fold_matrix(texts, fill, np.add, (2, network.gains.size), np.float32)
-    shared.destroy()
-    return counts.reshape(2, *paired).swapaxes(-3, -2).reshape(2, *network.gains.shape)
-
-
-def _score(network: Network, tokens: _Tokens) -> dict[str, np.ndarray | pa.Array]:
-    found = network.find(tokens.words)
-    counts, slots = network.head_counts[found], network.head_slots[found][tokens.codes]
-    total_mass = network.slot_mass.sum()
-    # How many times likelier the context makes each token's slot than its plain frequency does.
-    lift = total_mass / network.slot_mass.reshape(-1)[slots]
-    for batch, _, _, outcomes, chances in network.predictions(tokens, slots):
-        lift[batch] *= chances[np.arange(len(outcomes)), outcomes]
-    is_head = (counts > 0)[tokens.codes]
-    text_of = np.repeat(np.arange(len(tokens.counts)), tokens.counts)
-    holder, code, uses = count_pairs(text_of[~is_head], tokens.codes[~is_head])
-    n_others = np.bincount(holder, minlength=len(tokens.counts))
-    return {
-        "n_tokens": tokens.counts,
-        "n_known": tokens.total(is_head),
-        "base_score": tokens.total(np.log10((counts + SMOOTHING) / total_mass)[tokens.codes]),
-        "context_gain": tokens.total(np.log10(lift)),
-        "others": as_lists(tokens.words[code], n_others),
-        "uses": as_lists(uses.astype(np.int32), n_others),
-    }
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return summed_in_task(
+        pa.table({"word": tokens.words, "ending": tokens.endings, "n": np.bincount(tokens.codes)})
+        for tokens in map(_Tokens.of, text_slices(batches))
+    )
+
+
+def _assign_slots(frequent: pa.Table, n_slots: int) -> Lexicon:
+    """The top words get three quarters of the slots; words that end alike share one of the rest."""
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    ranks, n_own = np.arange(len(frequent)), (n_slots - 1) * 3 // 4
+    shared = n_own + frequent["ending"].to_numpy() % (n_slots - 1 - n_own)
+    slots = np.append(np.where(ranks < n_own, ranks, shared), n_slots - 1)
+    return Lexicon(pd.Index(frequent["word"].to_numpy()), np.append(frequent["n"], 0), slots)
+
+
+def _streams_by_step(texts: DataFrame, lexicon: Lexicon, n_steps: int) -> DataFrame:
+    """Tokenise the texts once, and store the chunks of each step in a partition of their own."""
+    spark = texts.sparkSession
+    shared, folder = spark.sparkContext.broadcast(tuple(lexicon)), scratch_path(spark, "tokens")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, step in ((batch, step) for batch in batches for step in range(n_steps)):
+            share = batch["text"].filter(batch["row_key"].to_numpy() % n_steps == step)
+            for part in slices(share):
+                stream = _Tokens.of(share[part]).stream(Lexicon(*shared.value))
+                yield pa.record_batch(stream | {"step": [step]})
+
+    streams = derive(
+        texts.mapInArrow(split, f"{_STREAMS}, step bigint"), chunk="monotonically_increasing_id()"
+    )
+    streams.write.partitionBy("step").parquet(folder)
+    return spark.read.schema(streams.schema).parquet(folder)

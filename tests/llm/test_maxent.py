@@ -7,10 +7,15 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
 from paceline.llm import maxent, queries
-from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, with_clashes, words
+from paceline.llm.arrays import scramble
+from paceline.llm.weights import Weights
+from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, spark_hash, with_clashes, words
+from tests.support.plans import plan
 
 SMALL = {"n_classes": 4, "hash_rows": 4096}
 
@@ -49,10 +54,9 @@ def test_the_query_counts_exactly_and_wins_on_held_out_text(spark, sample_dir, s
 @pytest.mark.parametrize("most_head_words", [1, 50])
 def test_odd_rows_and_words_outside_the_broadcast_head(strained_spark, most_head_words):
     training = [*ODD_TEXTS, *map(prose, range(10)), prose(0)]
-    model = maxent.train_language_model(
-        documents(strained_spark, training), most_head_words=most_head_words, n_steps=2, **SMALL
-    )
-    assert len(model.network.head) <= most_head_words
+    docs = with_clashes(documents(strained_spark, training), "step", "chunk", "word", "n")
+    model = maxent.train_language_model(docs, most_head_words=most_head_words, n_steps=2, **SMALL)
+    assert len(model.lexicon.head) <= most_head_words
     texts = dict(enumerate([*ODD_TEXTS, prose("long", 100_000)])) | {None: "ONE new one"}
     ids = [*texts, None, 4]
     docs = documents(strained_spark, [texts[doc_id] for doc_id in ids], ids)
@@ -90,28 +94,83 @@ def test_skip_features_learn_what_bigrams_cannot(spark):
     assert gain([(1,)]) < 0.02 < 0.3 < gain([(3,)])
 
 
+def stored_gains(model: maxent.LanguageModel) -> np.ndarray:
+    segments = model.weights.segments.sort("segment").collect()
+    return np.exp(np.frombuffer(b"".join(row.first for row in segments), np.float32))
+
+
 def test_partitioning_changes_scores_by_rounding_only(spark):
     docs = documents(spark, list(map(prose, range(60))))
     first, second = (
         maxent.train_language_model(docs.repartition(n), n_classes=2, hash_rows=8, n_steps=2)
         for n in (1, 5)
     )
-    assert first.network.gains == pytest.approx(second.network.gains, rel=1e-4)
+    assert stored_gains(first) == pytest.approx(stored_gains(second), rel=1e-4)
+
+
+def plain_scores(texts: list[str], width: int, n_rows: int, n_steps: int) -> list[float]:
+    """Train on the texts and score them, one token and one feature at a time."""
+    counts = Counter(token for text in texts for token in tokens(text))
+    signed = {word: xxhash.xxh3_64_intdigest(word) ^ 1 << 63 for word in counts}
+    ranked = sorted(counts, key=lambda word: (-counts[word], signed[word]))
+    n_own, slot, symbol = (width**2 - 1) * 3 // 4, {}, {}
+    mass = np.append(np.zeros(width**2 - 1), 0.5)
+    for rank, word in enumerate(ranked):
+        ending = xxhash.xxh3_64_intdigest(word[-2:]) % 1024
+        slot[word] = rank if rank < n_own else n_own + ending % (width**2 - 1 - n_own)
+        symbol[word] = scramble(np.array([1024 + rank if counts[word] >= 256 else ending])).item()
+        mass[slot[word]] += counts[word] + 0.5
+    by_class, weights = mass.reshape(width, width), np.zeros((2, 4, n_rows, width))
+
+    def choices(text: str):
+        """For each token and factor: its features, its outcome, and all outcomes' probabilities."""
+        before = [0, 0, 0]
+        for word in tokens(text):
+            contexts = before[-1], 3 * before[-1] + before[-2], before[-2], before[-3]
+            hashed = np.array([context % 2**64 >> 1 for context in contexts])
+            own_class, place = divmod(slot[word], width)
+            for factor, rows, outcome, prior in (
+                (0, hashed, own_class, by_class.sum(axis=1)),
+                (1, (hashed >> 8) + own_class, place, by_class[own_class]),
+            ):
+                features = factor, range(4), rows % n_rows
+                odds = prior * np.exp(weights[features].sum(axis=0))
+                yield features, outcome, odds / odds.sum()
+            before.append(symbol[word])
+
+    curvature = 4
+    for step in range(n_steps):
+        fired, expected = np.zeros((2, *weights.shape))
+        for at, text in enumerate(texts):
+            if spark_hash(at.to_bytes(8, "little"), bytes(4), text.encode()) % n_steps == step:
+                for features, outcome, chances in choices(text):
+                    fired[*features, outcome] += 1
+                    expected[features] += chances
+        curvature += (fired + expected) / 2
+        weights += 0.5 * (fired - expected) / curvature
+    return [
+        sum(math.log10(chances[outcome]) for _, outcome, chances in choices(text))
+        + sum(math.log10((counts[word] + 0.5) / mass[slot[word]]) for word in tokens(text))
+        for text in texts
+    ]
+
+
+@pytest.mark.parametrize("which_spark", ["spark", "strained_spark"], ids=["broadcast", "joined"])
+def test_scores_equal_those_of_a_plain_model(request, which_spark):
+    texts = [f"{prose(at, 30)} {'over and over ' * 4}" for at in range(45)]
+    docs = documents(request.getfixturevalue(which_spark), texts)
+    model = maxent.train_language_model(docs, n_classes=4, hash_rows=1500, n_steps=3)
+    scores = [row.score for row in maxent.score_documents(docs, model).sort("doc_id").collect()]
+    assert scores == pytest.approx(plain_scores(texts, 4, 1500, 3), rel=1e-4)
 
 
 def test_the_table_and_the_steps_grow_with_the_corpus(spark, monkeypatch):
     steps = []
-
-    def no_gradient(share, network):
-        steps.append(share)
-        return network.gains, network.gains
-
-    monkeypatch.setattr(maxent, "_feature_counts", no_gradient)
-    docs = spark.range(17_000).selectExpr("id AS doc_id", "repeat('a ', 1023) AS text")
-    assert maxent.train_language_model(docs).network.gains.shape[2] == 17_000
-    assert len(steps) == 5
-    bounded = maxent.train_language_model(docs.limit(1), most_weight_bytes=1 << 20)
-    assert bounded.network.gains.nbytes == 1 << 20
+    monkeypatch.setattr(Weights, "stepped", lambda table, share, *_: steps.append(share) or table)
+    docs = spark.range(34_000).selectExpr("id AS doc_id", "repeat('a ', 1023) AS text")
+    assert maxent.train_language_model(docs).features.hash_rows == 17_000
+    assert len(steps) == 6
+    assert all("PartitionFilters: [isnotnull(step" in plan(share, "formatted") for share in steps)
 
 
 def test_no_training_rows_and_no_rows_to_score(spark):
