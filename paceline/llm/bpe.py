@@ -31,8 +31,8 @@ from paceline.llm.arrays import as_binaries, as_lists, bounds, from_binaries
 from paceline.llm.frames import carry, restore
 from paceline.llm.words import SPLIT_PATTERN, measured, stretches
 
-# A memo forgets all it holds when its keys, with this much added to each, reach about 40 MB.
-_MEMO_ROOM, _MEMO_ENTRY = 40_000_000, 100
+# A memo forgets all it holds when its keys, with this much added to each, reach about 60 MB.
+_MEMO_ROOM, _MEMO_ENTRY = 60_000_000, 100
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -99,17 +99,16 @@ class Encoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
-            self._automaton.add_word(token, token)
+            self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
         self._split_plain = regex.compile(SPLIT_PATTERN).findall
         self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
-        self._ids, self._piece_ids = _Memo(self._encode_stretch), _Memo(self._encode_piece)
+        self._ids, self._compatible = _Memo(self._encode_stretch), _Memo(self._stay_apart)
         self._shorter, self._merges = _Memo(self._longest_prefix), _Memo(self._merge_steps)
-        self._compatible = _Memo(self._stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words = stretches(texts)
+        words = stretches(texts, at_marks=True)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
         per_word = pa.array(list(map(self._ids.__getitem__, distinct)), pa.binary()).take(words.codes)
         ends = bounds(pc.binary_length(per_word).to_numpy())[bounds(words.counts)]
@@ -117,23 +116,26 @@ class Encoder:
         return as_lists(ids, np.diff(ends) // ids.itemsize)
 
     def _encode_stretch(self, stretch: str) -> bytes:
+        ids = array("i")
+        for piece in self._split(stretch):
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1")
+            tokens = [spelled] if spelled in self._ranks else self._backtrack(spelled)
+            ids.fromlist([self._ranks[token] for token in tokens])
+        return ids.tobytes()
+
+    def _split(self, stretch: str) -> list[str]:
+        if stretch.removeprefix(" ").isalpha():
+            return [stretch]
         # The regex module may know letters that are newer than the Unicode of the tokenizer
         # libraries. Python cannot print those, and they are left to the slower splitter.
         if stretch.isascii() or stretch.strip().isprintable():
-            pieces = self._split_plain(stretch)
-        else:
-            pieces = [piece for piece, _ in self._splitter.pre_tokenize_str(stretch)]
-        return b"".join(map(self._piece_ids.__getitem__, pieces))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1")
-        tokens = [spelled] if spelled in self._ranks else self._backtrack(spelled)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+            return self._split_plain(stretch)
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(stretch)]
 
     def _backtrack(self, piece: str) -> list[str]:
         longest = [""] * (len(piece) + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
+        for last, (reach, token) in self._automaton.iter(piece):
+            longest[last - reach] = token
         compatible, shorter = self._compatible, self._shorter
         tokens, at, token = [""], 0, longest[0]
         while token:

@@ -6,6 +6,7 @@ A null text has no words.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ ROW_BYTES = 128
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Bytes that begin a word for certain. Those left out may begin a special token or Unicode space.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(b"<\xc2\xe1\xe2\xe3"))
 
@@ -59,10 +62,11 @@ class Words:
         return np.diff(bounds(per_word)[bounds(self.counts)])
 
 
-def stretches(texts: pa.Array) -> Words:
+def stretches(texts: pa.Array, at_marks: bool = False) -> Words:
     """Cut texts, without losing a byte, before each white space character that leads a word.
 
-    No match of :data:`SPLIT_PATTERN` crosses such a cut.
+    With ``at_marks`` they are also cut between an ASCII letter and a punctuation mark. No match of
+    :data:`SPLIT_PATTERN` crosses either kind of cut.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -73,6 +77,9 @@ def stretches(texts: pa.Array) -> Words:
     # The last byte of a text does not lead the first word of the next one.
     is_cut[edges - edges[0] - 1] = False
     is_cut[edges - edges[0]] = True
+    if at_marks:
+        marks = np.flatnonzero(_IS_MARK[raw])
+        is_cut[marks[_IS_LETTER[raw[marks - 1]]]] = True
     cuts = np.flatnonzero(is_cut) + edges[0]
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
     encoded, counts = pieces.dictionary_encode(), np.diff(np.searchsorted(cuts, edges))
