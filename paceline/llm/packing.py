@@ -2,10 +2,10 @@
 
 Related documents in one window teach a model to use its context (Staniszewski et al., "Structured
 packing in LLM training improves long context utilization", 2023). A document first fills as many
-whole windows as it can. Of the ends that are left, those of the longest documents become seeds,
-just as many as there are windows to fill. Every seed searches all other documents by BM25, and its
-unused neighbours fill its window, best first. Then the windows that still have room search again
-among the documents that are still unused.
+whole windows as it can. Of the ends that are left, those of the longest documents become seeds.
+Every seed searches all other documents by BM25, and its unused neighbours fill its window, best
+first. Then further seeds are drawn from what is still unused, and search along with those that
+still have room.
 
 All seeds take their turn at once, so several may ask for one document. It goes to the seed for
 which it stands out most. BM25 favours long texts, and they would be all that anybody asks for; so a
@@ -14,16 +14,16 @@ seed also lists the best few of each class of lengths, which it needs once the l
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.sql import literal
+from paceline.functions.sql import literal, one_of
 from paceline.llm.arrays import as_binaries, as_lists, bounds
 from paceline.llm.frames import as_lookup
 from paceline.llm.search import TILE_POSTINGS, best_matches
@@ -37,6 +37,8 @@ from paceline.sources.scratch import counted, materialize, observed
 
 # A seed lists its ten best neighbours, and this many of each band: lengths within half a doubling.
 LISTED_PER_BAND = 4
+# Each search opens this share of the windows to come, so that its seeds have neighbours to spare.
+OPENED_SHARE = 0.6
 # The times that unused documents are offered to the seeds that one search has found for them.
 TURNS_PER_SEARCH = 2
 
@@ -47,14 +49,11 @@ _TEXT = ["text_id", "checksum"]
 _LOWEST_BAND = -11
 # Seeds are chosen among this many classes: by length, and then by hash to split equal lengths.
 _LENGTH_CLASSES, _HASH_CLASSES = 256, 64
-
-
-class _Parts(NamedTuple):
-    """The rows cut into whole windows and ends, their number, and how many ids they hold."""
-
-    rows: DataFrame
-    n_parts: int
-    n_ids: int
+_STOCK = {
+    "n_ends": "count(*)",
+    "room": "coalesce(sum(IF(is_seed, open, 0)), 0)",
+    "unused": "coalesce(sum(IF(is_seed, 0, open)), 0)",
+}
 
 
 def pack_documents(
@@ -63,7 +62,7 @@ def pack_documents(
     window: int,
     end_id: int,
     alike_by: Sequence[str] = (),
-    rest_share: float = 0.02,
+    negligible: float = 0.05,
     tile_postings: int = TILE_POSTINGS,
 ) -> DataFrame:
     """Tokenise all documents and cut them into pieces that fill sequences of ``window`` ids.
@@ -90,8 +89,8 @@ def pack_documents(
         end_id: the id that follows each document.
         alike_by: columns, such as a language, whose equal values go with a shared vocabulary. They
             make the search faster, and never change what it finds.
-        rest_share: searching goes on until the windows have room for at most this share of all ids,
-            or no unused document shares a term with their seeds. What is left then fills the gaps.
+        negligible: searching ends once what is unused, or what the last search has placed, is no
+            more than this share of the ids outside whole windows. The rest then fills the gaps.
         tile_postings: the size of a task in the search.
     """
     if min(window, tile_postings) < 1:
@@ -107,8 +106,8 @@ def pack_documents(
     table, parts = run_together(
         docs.sparkSession, [lambda: term_table(chunks), lambda: _parts(listed, chunks, window)]
     )
-    placements = _fill_windows(parts, table, window, rest_share, tile_postings)
-    return _pieces(reduce(DataFrame.union, placements), parts.rows, chunks)
+    placements = _fill_windows(parts, table, window, negligible, tile_postings)
+    return _pieces(reduce(DataFrame.union, placements), parts, chunks)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -163,64 +162,67 @@ def _per_text(chunks: DataFrame, values: str, name: str) -> DataFrame:
     return chunks.selectExpr(f"{zipped} AS (text_id, checksum, {name})")
 
 
-def _parts(listed: DataFrame, chunks: DataFrame, window: int) -> _Parts:
-    """Cut every row into whole windows and an end, and give the ends that are seeds their role."""
+def _parts(listed: DataFrame, chunks: DataFrame, window: int) -> DataFrame:
+    """Cut every row into whole windows and an end."""
     copies = running(listed, ["text_id"], ["doc_id"], {"copy": ROWS_BEFORE})
     sized = copies.join(_per_text(chunks, "lengths", "doc_tokens"), _TEXT)
     cut = derive(
         derive(sized, row_id="monotonically_increasing_id()"),
         start=f"explode(sequence(0L, doc_tokens - 1, {window}L))",
     )
-    length_class = f"least(doc_tokens, {window}) * {_LENGTH_CLASSES} DIV {window}"
-    described = derive(
-        cut,
-        part_id="monotonically_increasing_id()",
-        length=f"least(doc_tokens - start, {window})",
-        standing=f"{length_class} * {_HASH_CLASSES} + checksum % {_HASH_CLASSES}",
-    )
-    parts, totals = observed(described, n_parts="count(*)", n_ids="coalesce(sum(length), 0)")
-    ends = summarise(parts.where(f"length < {window}"), ["standing"], n="count(*)", ids="sum(length)")
-    classes = sorted(ends.collect(), reverse=True)
-    n_windows, lowest = sum(each.ids for each in classes) // window, None
-    for each in classes:
-        if (n_windows := n_windows - each.n) >= 0:
-            lowest = each.standing
-    role = f"""CASE
-        WHEN length = {window} THEN 'whole'
-        WHEN standing >= {literal(lowest)} THEN 'seed' END"""
-    return _Parts(derive(parts, role=role, open="length"), **totals)
+    length = f"least(doc_tokens - start, {window})"
+    return materialize(derive(cut, part_id="monotonically_increasing_id()", length=length))
 
 
 def _fill_windows(
-    parts: _Parts, table: TermTable, window: int, rest_share: float, tile_postings: int
+    parts: DataFrame, table: TermTable, window: int, negligible: float, tile_postings: int
 ) -> Iterator[DataFrame]:
-    """The placements of all ids: the parts that open a window, each turn's neighbours, the rest."""
-    yield _placed(parts.rows.where("role IS NOT NULL"), "role", "length", "part_id", "0L")
+    """The placements of all ids: whole windows, each search's seeds and neighbours, and the rest."""
     # What is open of a seed is the room in its window; of any other part, its ids without a place.
-    ends = parts.rows.where(f"length < {window}").selectExpr(
-        *("part_id", "text_id", "copy", "role IS NOT NULL AS is_seed"),
+    parts = derive(parts, open="length", is_seed="false")
+    yield _placed(parts.where(f"open = {window}"), "whole", "open", "part_id", "0L")
+    length_class = f"least(doc_tokens, {window}) * {_LENGTH_CLASSES} DIV {window}"
+    ends = parts.where(f"open < {window}").selectExpr(
+        *("part_id", "text_id", "copy", "is_seed", "open"),
         f"int(greatest(floor(2 * log2(doc_tokens / {window})), {_LOWEST_BAND})) AS band",
-        f"IF(role IS NULL, length, {window} - length) AS open",
+        f"{length_class} * {_HASH_CLASSES} + checksum % {_HASH_CLASSES} AS standing",
     )
-    left, at_last_search = {"n_ends": parts.n_parts, "room": parts.n_ids}, None
-    while left != at_last_search and left["room"] > rest_share * parts.n_ids:
+    ends, left = observed(ends, **_STOCK)
+    placed, least = left["unused"], negligible * left["unused"]
+    while min(left["unused"], placed) > least:
+        n_seeds = math.ceil((left["unused"] - left["room"]) // window * OPENED_SHARE)
+        is_drawn, unused_before = _longest_unused(ends, n_seeds), left["unused"]
+        yield _placed(ends.where(is_drawn), "seed", "open", "part_id", "0L")
+        ends = derive(
+            ends, is_seed=f"is_seed OR {is_drawn}", open=f"IF({is_drawn}, {window} - open, open)"
+        )
         wanted = sized_lookup(ends.select("text_id", "is_seed", "band").distinct(), left["n_ends"])
         matches = best_matches(table, wanted, per_band=LISTED_PER_BAND, tile_postings=tile_postings)
-        at_last_search = left
         for _ in range(TURNS_PER_SEARCH):
             yield (taken := materialize(_take_neighbours(ends, left["n_ends"], matches, window)))
-            ends, left = observed(
-                _still_open(ends, taken),
-                n_ends="count(*)",
-                room="coalesce(sum(IF(is_seed, open, 0)), 0)",
-            )
-    yield _fill_gaps(ends, window)
+            ends, left = observed(_still_open(ends, taken), **_STOCK)
+        placed = unused_before - left["unused"]
+    yield _fill_gaps(ends, left["room"], left["unused"], window)
+
+
+def _longest_unused(ends: DataFrame, most: int) -> str:
+    """The condition for at most so many unused ends: whole classes, from the longest texts down."""
+    classes = ends.where("NOT is_seed").groupBy("standing").count().collect()
+    lowest, passed_over, too_large = math.inf, [], []
+    for standing, size in sorted(classes, reverse=True):
+        if size > most:
+            too_large.append(standing)
+        else:
+            lowest, most, passed_over = standing, most - size, too_large.copy()
+    is_passed_over = one_of("standing", passed_over)
+    return f"(NOT is_seed AND standing >= {literal(lowest)} AND NOT {is_passed_over})"
 
 
 def _placed(parts: DataFrame, role: str, length: str, sequence: str, offset: str) -> DataFrame:
     """Placements: the first ``length`` of the last ``open`` ids of a part go into a sequence."""
-    columns = {"role": role, "length": length, "sequence_id": sequence, "offset": offset}
-    return parts.selectExpr("part_id", "open", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    return parts.selectExpr("part_id", "open", literal(role), length, sequence, offset).toDF(
+        "part_id", "open", "role", "length", "sequence_id", "offset"
+    )
 
 
 def _take_neighbours(parts: DataFrame, n_parts: int, matches: DataFrame, window: int) -> DataFrame:
@@ -237,7 +239,7 @@ def _take_neighbours(parts: DataFrame, n_parts: int, matches: DataFrame, window:
     # The length of its seed's list bounds a window's offers.
     ahead = Total("sum", "open").over(["sequence_id"], ["score DESC", "text_id"])
     taken = derive(offers.select("*", "claim.*"), room=f"room - {ahead}").where("room > 0")
-    return _placed(taken, "'neighbour'", "least(open, room)", "sequence_id", f"{window} - room")
+    return _placed(taken, "neighbour", "least(open, room)", "sequence_id", f"{window} - room")
 
 
 def _still_open(parts: DataFrame, taken: DataFrame) -> DataFrame:
@@ -247,18 +249,17 @@ def _still_open(parts: DataFrame, taken: DataFrame) -> DataFrame:
     return left.where("open > 0").drop("used")
 
 
-def _fill_gaps(parts: DataFrame, window: int) -> DataFrame:
+def _fill_gaps(parts: DataFrame, room: int, n_unused: int, window: int) -> DataFrame:
     """Lay the gaps in one line and the unused ids in another, and match them where they overlap.
 
     There are never more gaps than ids. Ordering by a hash keeps the copies of a text apart.
     """
-    totals = dict(summarise(parts, ["is_seed"], open="sum(open)").collect())
     shuffled = derive(parts, turn="xxhash64(text_id, copy)")
     lined = sliced_running(shuffled, ["is_seed"], ["turn", "part_id"], {"at": Total("sum", "open")})
     gaps = lined.where("is_seed").selectExpr(
         "part_id AS sequence_id", "at AS gap_start", "at + open AS gap_end", f"{window}L AS size"
     )
-    further = _further_sequences(parts.sparkSession, totals.get(True, 0), totals.get(False, 0), window)
+    further = _further_sequences(parts.sparkSession, room, n_unused, window)
 
     def with_stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
         """Nothing is longer than a window, so it lies in one or two stretches of that length."""
@@ -271,7 +272,7 @@ def _fill_gaps(parts: DataFrame, window: int) -> DataFrame:
         beyond="least(at + open, gap_end)",
     )
     shared = derive(met.where(f"first < beyond AND first DIV {window} = stretch"), open="at + open - first")
-    return _placed(shared, "'rest'", "beyond - first", "sequence_id", "size - (gap_end - first)")
+    return _placed(shared, "rest", "beyond - first", "sequence_id", "size - (gap_end - first)")
 
 
 def _further_sequences(spark: SparkSession, start: int, end: int, window: int) -> DataFrame:

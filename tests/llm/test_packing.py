@@ -93,7 +93,7 @@ def test_seeds_find_their_ten_best_in_over_a_hundred_index_shards(spark, sample_
     monkeypatch.setattr(packing, "best_matches", recording)
     monkeypatch.setattr(search, "_SHARD_TEXTS", 5)
     docs = documents(spark, texts)
-    packing.pack_documents(docs, tokenizer_file(), 2048, 1, rest_share=0.5, tile_postings=40_000)
+    packing.pack_documents(docs, tokenizer_file(), 2048, 1, negligible=0.99, tile_postings=40_000)
     ((wanted, matches),) = searched
     weights = dict(zip((spark_hash(text.encode()) for text in texts), plain_weights(texts)))
     candidates = [row.text_id for row in wanted if not row.is_seed]
@@ -113,9 +113,7 @@ def plain_windows(texts: list[str], lengths: list[int], window: int) -> set[tupl
     band = [max(math.floor(2 * math.log2(length / window)), -11) for length in lengths]
     left = {at: lengths[at] % window for at in everyone if lengths[at] % window}
     standing = {at: (min(lengths[at], window), zlib.crc32(texts[at].encode()) % 64) for at in left}
-    n_windows = sum(left.values()) // window
-    seeds = [at for at in left if sum(other >= standing[at] for other in standing.values()) <= n_windows]
-    windows = {seed: [(seed, left.pop(seed))] for seed in seeds}
+    windows: dict[int, list[tuple[int, int]]] = {}
 
     def room(seed: int) -> int:
         return window - sum(length for _, length in windows[seed])
@@ -130,7 +128,15 @@ def plain_windows(texts: list[str], lengths: list[int], window: int) -> set[tupl
                 claims.append((lift, score[at], ids[seed], seed, at))
         return claims
 
-    while claims := sorted(claim for seed in filter(room, seeds) for claim in claims_of(seed)):
+    unused_before = None
+    while (unused := sum(left.values())) != unused_before:
+        most, unused_before = math.ceil((unused - sum(map(room, windows))) // window * 0.6), unused
+        for wanted in sorted(set(standing.values()), reverse=True):
+            drawn = [at for at in left if left[at] and standing[at] == wanted]
+            if len(drawn) <= most:
+                windows |= {seed: [(seed, left.pop(seed))] for seed in drawn}
+                most -= len(drawn)
+        claims = sorted(claim for seed in filter(room, windows) for claim in claims_of(seed))
         for _ in range(2):
             live = (claim for claim in claims if room(claim[3]) and left[claim[4]])
             offers = {at: (-score, ids[at], seed, at) for _, score, _, seed, at in live}
@@ -229,4 +235,4 @@ def test_the_query_places_every_id_once(spark, sample_dir, sample_docs, tokenize
     by_role = Counter()
     for piece in pieces:
         by_role[piece.role] += piece.length
-    assert by_role["rest"] < 0.1 * by_role["neighbour"]
+    assert by_role["rest"] < 0.05 * (by_role.total() - by_role["whole"])
