@@ -16,7 +16,7 @@ HTTP_UNAUTHORIZED = 401
 
 
 def revocations(responses: DataFrame, landed: DataFrame) -> DataFrame:
-    """The athletes whose listing the service refuses, with the time that this began, ``revoked_at``.
+    """The athletes whose listing the service refuses, and when that began: ``revoked_at``.
 
     That is their first page with status 401 that is strictly later than all their pages with status
     200. So a later success lifts a refusal, and no other status counts either way.

@@ -37,7 +37,7 @@ def judge_records(triaged: DataFrame) -> DataFrame:
 
     In a sound file it is ``intact``. Otherwise it is ``missing_column`` if the header lacks one
     even when split by its own separator, ``cut_off`` if its quote never closes, ``overlong`` if it
-    has more fields than the header, and else ``salvaged``. A salvaged record has its comma-separated
+    has more fields than the header, and else ``salvaged``. A salvaged record has its rewritten
     ``line`` and ``header_line``; one that is lost has its ``raw_text``.
     """
 

@@ -156,7 +156,7 @@ def salvage_csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_revoked_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipt for erasing the athletes who withdrew access: everyone's rows before and after."""
+    """The receipt for erasing athletes who withdrew access: everyone's rows before and after."""
     stored = erasure.erase_revoked_athletes(spark, data_dir, scratch_path(spark, "erased"))
     return stored.read(erasure.RECEIPT)
 

@@ -58,7 +58,8 @@ def test_no_version_keeps_an_erased_athlete_and_a_stop_publishes_nothing(
     assert not list(published(spark, output))
 
     receipt = erase_revoked_athletes(spark, str(inputs), output).read(RECEIPT)
-    assert values(receipt, "athlete_id", "rows_after", by="athlete_id") == [(1, 0)] * 8 + [(2, 2)] * 8
+    left = values(receipt, "athlete_id", "rows_after", by="athlete_id")
+    assert left == [(1, 0)] * 8 + [(2, 2)] * 8
     for table in PERSONAL_TABLES:
         assert values(table.read(spark, output), "athlete_id", by="athlete_id") == [2, 2]
     assert read_log_files(spark, output).count() == 2

@@ -82,7 +82,7 @@ def test_pages_are_parsed_walked_and_read_once(query, name, monkeypatch):
     plans.append(plan(query(name)))
     steps = " ".join(plans)
     assert len(re.findall(r"from_json\(StructField\(body,ArrayType", steps)) == 1
-    assert len(re.findall(r"Window .*\[page_no.*\n.*Sort", steps)) == 1
+    assert len(re.findall(r"Window .*page_no#\d+ ASC.*unboundedpreceding\$\(\), -1\)", steps)) == 1
     assert len(re.findall(r"FileScan parquet \[[^]]*\brecords#", steps)) == 1
 
 
