@@ -110,7 +110,8 @@ class Encoder:
         """The ids of each text."""
         words = stretches(texts, at_marks=True)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        per_word = pa.array(list(map(self._ids.__getitem__, distinct)), pa.binary()).take(words.codes)
+        per_distinct_word = pa.array(list(map(self._ids.__getitem__, distinct)), pa.binary())
+        per_word = per_distinct_word.take(words.codes)
         ends = bounds(pc.binary_length(per_word).to_numpy())[bounds(words.counts)]
         ids = from_binaries(per_word, np.int32)
         return as_lists(ids, np.diff(ends) // ids.itemsize)

@@ -153,7 +153,8 @@ class _Stream:
 
     def __init__(self, pages: Sequence[Page], min_run: int) -> None:
         blocks = [block for page in pages for block in page.blocks]
-        self._words = Words.of(pa.array([block.markup + block.text for block in blocks], pa.string()))
+        tagged = pa.array([block.markup + block.text for block in blocks], pa.string())
+        self._words = Words.of(tagged)
         self._n_tags = np.array([block.markup.count(" ") for block in blocks], int)
         self._min_run, self._block_edges = min_run, bounds([len(page.blocks) for page in pages])
         edges = bounds(self._words.counts)[self._block_edges]

@@ -35,7 +35,8 @@ _FURNITURE_WORDS = set(
 # Words that only place or shape a piece of furniture, as in "site-footer" or "ad-slot".
 _LAYOUT_WORDS = set(
     "site page main primary top bottom left right inline user reader post posts article articles "
-    "area bar block box buttons container form item links list section slot unit widget wrapper".split()
+    "area bar block box buttons container form item links list section slot unit "
+    "widget wrapper".split()
 )
 
 # A comment, an element whose content is not markup, a tag, or a declaration; any may be cut off.
@@ -66,7 +67,7 @@ class Block(NamedTuple):
 
 
 class Element(NamedTuple):
-    """A container, or a paragraph with a mark. It holds the blocks from ``start`` up to ``stop``."""
+    """A container or marked paragraph. It holds the blocks from ``start`` up to ``stop``."""
 
     parent: int
     kind: str
@@ -136,8 +137,9 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text)
-            self._link_chars += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
+            text = unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._open[-1].in_link else 0
 
     def finish(self) -> Page:
         self._end_block("")
@@ -147,7 +149,8 @@ class _Reader:
     def _end_block(self, next_tag: str) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             around, linked = self._open[-1], 3 * self._link_chars > 2 * len(text)
-            self._blocks.append(Block("".join(self._tags), text, around.tag, around.element, linked))
+            markup = "".join(self._tags)
+            self._blocks.append(Block(markup, text, around.tag, around.element, linked))
             self._tags = []
         self._pieces, self._link_chars = [], 0
         self._tags.append(next_tag)
@@ -169,7 +172,8 @@ class _Reader:
         mark = FURNITURE if name in _FURNITURE_TAGS else PLAIN
         if attributes:
             mark = mark or self._mark(name, attributes)
-            unseen |= "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+            is_styled_away = _NOT_DISPLAYED.search(attributes.get("style", ""))
+            unseen |= "hidden" in attributes or bool(is_styled_away)
         if name in _CONTAINERS or (mark and name in _BLOCKS):
             role, kind = attributes.get("role", name), f"{name} {attributes.get('class', '')}"
             if role == "article":

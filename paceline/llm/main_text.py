@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, takewhile
+from itertools import accumulate, compress, count, takewhile
 
 from paceline.llm.html_blocks import DOUBTFUL, FURNITURE, HEADINGS, PLAIN, Page
 
@@ -97,7 +97,8 @@ def _marks_off_the_path(page: Page, core: int) -> list[int]:
         marks.append(PLAIN if at in path else max(element.mark, marks[element.parent]))
         is_header = "header" in element.kind and page.elements[element.parent].role == "article"
         in_own_header.append(
-            at not in path and (is_header if element.parent == core else in_own_header[element.parent])
+            at not in path
+            and (is_header if element.parent == core else in_own_header[element.parent])
         )
     return [
         PLAIN if in_own_header[block.element] and block.tag in HEADINGS else marks[block.element]
@@ -111,7 +112,8 @@ def _with_sequels(page: Page, core: int, loose: set[int]) -> range:
     def kind(at: int) -> tuple:
         return page.blocks[at].tag, *page.elements[page.blocks[at].element][:2]
 
-    prose = [at for at, block in enumerate(page.blocks) if block.tag in HEADINGS or not block.mostly_links]
+    is_prose = (block.tag in HEADINGS or not block.mostly_links for block in page.blocks)
+    prose = list(compress(count(), is_prose))
     kinds = {kind(at) for at in prose if page.blocks[at].element == core}
     containers = {core, *(page.blocks[at].element for at in loose if kind(at) in kinds)}
     own = [at for at in prose if page.blocks[at].element in containers]

@@ -47,7 +47,7 @@ def plan_mix(
     unless there are too many sources to broadcast.
 
     A null source is a source of its own. A null or empty text has size 0 and gets no copies; a very
-    long one is taken whole or not at all. Rows equal in ``doc_id``, ``text`` and ``source`` are drawn
+    long one is never cut. Rows equal in ``doc_id``, ``text`` and ``source`` are drawn
     as one document of their joint size, and a null id is an id like any other. No rows give none.
     Input columns named like the added ones are replaced.
 

@@ -1,6 +1,6 @@
 """Nearest neighbours by inner product, as a block matrix join on int8 codes.
 
-Queries and candidates are packed into blocks of codes, and every pair of blocks is one tile. A tile's
+Queries and candidates are packed into blocks of codes, and every pair of blocks is one tile. Its
 int8 product estimates all its scores, each with a bound on the quantisation error. A heap merges
 the tiles' lower bounds into one bar per query, the k-th best; a pair survives if its upper bound
 reaches that. Only the survivors meet the original vectors, to be scored in double precision, and a
@@ -33,7 +33,7 @@ _CELLS_AT_ONCE = 1 << 20
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 # Added to each vector's error, relative to its length, for the rounding of double arithmetic.
 _ROUNDING = 1e-9
-# All queries may want one block, so its survivors are rescored for this many query blocks at a time.
+# All queries may want one block, so a task rescores it for only this many blocks of them.
 _QUERY_BLOCKS_AT_ONCE = 16
 _ROWS_AT_ONCE = 256
 _BLOCK = ["width", "number"]
@@ -88,7 +88,8 @@ def nearest_neighbours(
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be at least 1")
     asking, indexed = run_together(
-        queries.sparkSession, (partial(deal_into_blocks, rows, block_rows) for rows in (queries, candidates))
+        queries.sparkSession,
+        (partial(deal_into_blocks, rows, block_rows) for rows in (queries, candidates)),
     )
     # A shift is a bounded set of queries. Each is given just the vectors that it has survivors for.
     shift = f"pmod(xxhash64(query_id), {asking.n_blocks // _QUERY_BLOCKS_AT_ONCE + 1})"
@@ -146,7 +147,8 @@ def surviving_pairs(queries: Dealt, candidates: Dealt, k: int) -> DataFrame:
 
     bounded = tiles.select("number", "queries", "candidates").mapInArrow(
         bound,
-        "query_id bigint, ids array<bigint>, lower array<double>, upper array<double>, number bigint",
+        "query_id bigint, ids array<bigint>, lower array<double>, upper array<double>, "
+        "number bigint",
     )
     return _per_query(bounded, over_the_bar, "query_id bigint, number bigint, ids array<bigint>")
 
@@ -232,9 +234,11 @@ def _per_query(
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         few = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
-        by_query = groupby((row for part in few for row in part.to_pylist()), itemgetter("query_id"))
+        each = (row for part in few for row in part.to_pylist())
+        by_query = groupby(each, itemgetter("query_id"))
         merged = (row for query in by_query for row in merge(*query))
         while some := list(islice(merged, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some)
 
-    return rows.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge_all, schema)
+    ordered = rows.repartition("query_id").sortWithinPartitions("query_id")
+    return ordered.mapInArrow(merge_all, schema)

@@ -74,7 +74,7 @@ def pack_documents(
     full, except for a last few whose lengths are powers of two, so nothing needs padding.
 
     A null or empty text is just the end id, and a very long one spans several sequences. Every row
-    is packed, even if repeated or without an id; ``row_id`` tells such rows apart. Equal texts count
+    is packed, even if repeated or without an id; ``row_id`` tells them apart. Equal texts count
     once in BM25, and the n-th copy of a seed only takes n-th copies, so retrieval never brings two
     into one window. Ties are broken by a hash of the text. No rows give none, and other columns are
     ignored. What shares a sequence depends neither on partitions nor on the size of tiles.
@@ -177,7 +177,7 @@ def _parts(listed: DataFrame, chunks: DataFrame, window: int) -> DataFrame:
 def _fill_windows(
     parts: DataFrame, table: TermTable, window: int, negligible: float, tile_postings: int
 ) -> Iterator[DataFrame]:
-    """The placements of all ids: whole windows, each search's seeds and neighbours, and the rest."""
+    """The placements of all ids: whole windows, each search's seeds and neighbours, the rest."""
     # What is open of a seed is the room in its window; of any other part, its ids without a place.
     parts = derive(parts, open="length", is_seed="false")
     yield _placed(parts.where(f"open = {window}"), "whole", "open", "part_id", "0L")
@@ -263,7 +263,8 @@ def _fill_gaps(parts: DataFrame, room: int, n_unused: int, window: int) -> DataF
 
     def with_stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
         """Nothing is longer than a window, so it lies in one or two stretches of that length."""
-        return derive(rows, stretch=f"explode(sequence({start} DIV {window}, ({end} - 1) DIV {window}))")
+        touched = f"sequence({start} DIV {window}, ({end} - 1) DIV {window})"
+        return derive(rows, stretch=f"explode({touched})")
 
     unused = with_stretches(lined.where("NOT is_seed"), "at", "at + open")
     met = derive(
@@ -271,7 +272,8 @@ def _fill_gaps(parts: DataFrame, room: int, n_unused: int, window: int) -> DataF
         first="greatest(at, gap_start)",
         beyond="least(at + open, gap_end)",
     )
-    shared = derive(met.where(f"first < beyond AND first DIV {window} = stretch"), open="at + open - first")
+    overlaps = met.where(f"first < beyond AND first DIV {window} = stretch")
+    shared = derive(overlaps, open="at + open - first")
     return _placed(shared, "rest", "beyond - first", "sequence_id", "size - (gap_end - first)")
 
 

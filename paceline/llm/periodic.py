@@ -33,7 +33,7 @@ _FEW_POSITIONS = 64
 
 
 def detect_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
-    """Add each text's ``n_words``, its ``runs``, the ``strongest`` of them and its ``collapsed`` form.
+    """Add each text's ``n_words``, its ``runs``, the ``strongest`` one and its ``collapsed`` form.
 
     A run has a ``start``, a ``length`` and a smallest ``period``, all in words, and no neighbouring
     word continues that period. Words are compared exactly. Runs may overlap or lie inside each
@@ -77,7 +77,8 @@ def describe_runs(texts: pa.Array, min_length: int, min_repeats: int) -> dict[st
     depth -= np.bincount(first_word + length, minlength=n_words + 1)
     is_kept = np.cumsum(depth)[:-1] == 0
     kept = words.vocabulary.cast(pa.string()).take(words.codes[is_kept])
-    listed = pa.record_batch({"start": first_word - edges[text], "length": length, "period": period})
+    start = first_word - edges[text]
+    listed = pa.record_batch({"start": start, "length": length, "period": period})
     return {
         "n_words": pa.array(words.counts),
         "runs": as_lists(listed.to_struct_array(), np.bincount(text, minlength=len(texts))),
@@ -98,7 +99,8 @@ def _runs_in(tokens: np.ndarray, min_length: int, min_repeats: int) -> Iterator[
 
     # Union by size, with every position pointing straight at the ordered set of its class.
     class_of: list[list[int] | None] = [None] * len(words)
-    for lcp, one, other in zip(*(each[descending].tolist() for each in (lcps, suffixes, predecessors))):
+    edges = zip(*(each[descending].tolist() for each in (lcps, suffixes, predecessors)))
+    for lcp, one, other in edges:
         small, large = class_of[one] or [one], class_of[other] or [other]
         if len(small) > len(large):
             small, large = large, small

@@ -94,9 +94,8 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> PhraseCou
         frequent = frequent_addresses(streams, partial(_addresses, matrix), n_pairs, min_count)
         ranking, n_ranked = numbered(materialize(frequent), F.desc("n"), "key")
         prefix, word = matrix.pair("key")
-        longer.append(
-            ranking.selectExpr("position AS id", f"{prefix} AS prefix_id", f"{word} AS word_id", "n")
-        )
+        pairs = derive(ranking, id="position", prefix_id=prefix, word_id=word)
+        longer.append(pairs.select("id", "prefix_id", "word_id", "n"))
         keyed = partial(_pair_streams, matrix)
         if not n_ranked:
             break

@@ -172,7 +172,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
-    """Each document's strongest periodic run, with digests of all runs and of the collapsed text."""
+    """Each document's strongest periodic run, with digests of all runs and its collapsed text."""
     listing = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
     return periodic.detect_runs(docs, **settings.RUNS).selectExpr(
         "doc_id",

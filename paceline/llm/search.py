@@ -264,4 +264,5 @@ def _merge_hits(found: pa.Table, depth: int, per_band: int) -> pa.Table:
     scores, (starts, lengths) = hits["score"].astype(float), runs(lists)
     lifts = scores * depth / np.repeat(np.add.reduceat(scores, starts), lengths)
     matches = {"seed_id": seed_ids[seed], "text_id": hits["text_id"], "score": scores / WEIGHT_UNIT}
-    return pa.table(matches | {"lift": lifts}).filter((rank < depth) | (places_in_runs(lists) < per_band))
+    is_listed = (rank < depth) | (places_in_runs(lists) < per_band)
+    return pa.table(matches | {"lift": lifts}).filter(is_listed)

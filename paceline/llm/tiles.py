@@ -103,7 +103,8 @@ def frequent_addresses(
         addresses = counts = np.empty(0, np.int64)
         lists = (from_binaries(batch["cells"], _COUNTS) for batch in batches)
         for cells in gathered(lists, _PAIRS_AT_ONCE):
-            addresses, counts = np.append(addresses, cells["address"]), np.append(counts, cells["n"])
+            addresses = np.append(addresses, cells["address"])
+            counts = np.append(counts, cells["n"])
             order = np.argsort(addresses, kind="stable")
             starts, _ = runs(addresses[order])
             addresses, counts = addresses[order[starts]], np.add.reduceat(counts[order], starts)

@@ -23,7 +23,7 @@ FRAGMENTS = [*" \n\t\r\x00\x0b\x1c\x85\xa0aZé×ß7²'.<-漢😀", "  ", "\n\n",
 
 
 def merging(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ from paceline.operators.skew import BROADCAST_KEYS_SETTING
 from tests.llm.corpus import ODD_TEXTS, bag, documents, lower, with_clashes
 from tests.support.compare import assert_same_table, duck
 
-FRAGMENTS = [*"abcdefgh", "É", "é", "😀", "ｚ", "x\xa0y", "New York", "new\tyork city", "la la la la la"]
+FRAGMENTS = [*"abcdefghÉé😀ｚ", "x\xa0y", "New York", "new\tyork city", "la la la la la"]
 
 
 def plain_collocations(texts, langs, min_count: int, max_words: int, top: int) -> Counter:
@@ -53,7 +53,7 @@ def test_dense_and_sparse_tiles_count_like_a_counter(spark):
     left, right = (chance.zipf(1.3, 100_000) % size for size in (1 << 36, 1 << 25))
     left[:30_000] += 256
     addresses, counts = count_addresses(matrix.address(left, right))
-    cells = spark.createDataFrame(list(zip(addresses.tolist(), counts.tolist())), "key long, n long")
+    cells = spark.createDataFrame(zip(addresses.tolist(), counts.tolist()), "key long, n long")
     wanted = Counter(zip(left.tolist(), right.tolist()))
     assert bag(cells.selectExpr(*matrix.pair("key"), "n")) == Counter(
         (*pair, count) for pair, count in wanted.items()
@@ -68,11 +68,12 @@ def test_odd_and_repeated_rows_give_the_plain_result(spark, broadcast_keys, max_
     spark.conf.set(BROADCAST_KEYS_SETTING, str(broadcast_keys))
     gaps = [" "] * 30 + ["  ", *"\t.,;:!?\n\x0b\x0c\r"]
     made_up = [
-        "".join(chance.choice(FRAGMENTS) + chance.choice(gaps) for _ in range(40)) for _ in range(60)
+        "".join(chance.choice(FRAGMENTS) + chance.choice(gaps) for _ in range(40))
+        for _ in range(60)
     ]
     texts = [*made_up, *ODD_TEXTS * 4, "on and on " * 100_000, *["a tie here", "b tie there"] * 12]
     langs = [*chance.choices(["en", None, "und", "", "x y"], k=60), *["en"] * (len(texts) - 60)]
-    docs = with_clashes(documents(spark, texts, [None] * len(texts), lang=langs), "key", "n", "rank")
+    docs = with_clashes(documents(spark, texts, [None] * len(texts), lang=langs), "key", "n")
     wanted = plain_collocations(texts, langs, 3, max_words, top)
     assert len(wanted) > 60
     assert bag(mine_collocations(docs, 3, max_words, top=top)) == wanted

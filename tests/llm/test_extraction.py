@@ -49,10 +49,10 @@ def test_suffixes_are_sorted_and_grouped_to_the_given_depth(tokens, depth):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "<p>"]), max_size=20), min_size=1, max_size=9))
+@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "<p>"]), max_size=20), min_size=1))
 def test_the_cover_equals_a_plain_count_of_repeats(markup):
     pages = [read_page("".join(fragments)) for fragments in markup]
-    streams = [" ".join(block.markup + block.text for block in page.blocks).split() for page in pages]
+    streams = [" ".join(each.markup + each.text for each in page.blocks).split() for page in pages]
     texts = [tuple(block.text for block in page.blocks) for page in pages]
 
     def n_pages(run: list[str]) -> int:
@@ -81,7 +81,7 @@ MISLEADING_LAYOUTS = [
     "<form><div><h1>{}</h1><p>{}<p>{}</div></form>",
     f"<div><h1>{{}}</h1><p>{{}}<p>{{}}</div><article><p>{TEASER}</article>",
     "<article><h2 id='related-work'>{}</h2><section id='social-history'>{}</section>{}</article>",
-    "<article><h2 id='advertising'>{}</h2><p>{}<pre><span class='comment'>{}</span></pre></article>",
+    "<article><h2 id=advertising>{}</h2><p>{}<pre><span class='comment'>{}</span></pre></article>",
     "<article><h1>{}</h1><h2>Ingredients</h2><p>{}<h2>How to make it at home</h2><p>{}</article>",
     "<div><div class=lead>{}</div><div class=story><p>{}</div><div class=end>{}</div></div>",
 ]

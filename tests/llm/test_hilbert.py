@@ -87,7 +87,7 @@ def plain_curve(order: int) -> list[tuple[int, int]]:
 
 def test_shards_equal_plain_quantising_sorting_and_cutting(spark):
     points = np.random.default_rng(3).integers(0, [40, 6], (103, 2)) ** 2
-    middles = [(points < point).sum(axis=0) + (points == point).sum(axis=0) // 2 for point in points]
+    middles = [(points < own).sum(axis=0) + (points == own).sum(axis=0) // 2 for own in points]
     index = [plain_curve(3).index(tuple(middle * 8 // 103)) for middle in middles]
     in_order = sorted(range(103), key=index.__getitem__)
     rows = [(at, *point) for at, point in enumerate(points.tolist())]

@@ -71,9 +71,10 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 def plain_weights(texts: list[str]) -> list[dict[str, float]]:
     """What each term adds to each text's score, by the BM25 formula."""
     marks = ".,;:!?\"'()[]"
-    bags = [Counter(filter(None, (word.strip(marks).lower() for word in words(text)))) for text in texts]
+    terms = ([word.strip(marks).lower() for word in words(text)] for text in texts)
+    bags = [Counter(filter(None, own)) for own in terms]
     n_holders = Counter(term for bag in bags for term in bag)
-    rarity = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in n_holders.items()}
+    rarity = {term: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for term, n in n_holders.items()}
     mean_length = np.mean([bag.total() for bag in bags])
     dampings = (1.2 * (0.25 + 0.75 * bag.total() / mean_length) for bag in bags)
     return [
@@ -107,9 +108,10 @@ def test_seeds_find_their_ten_best_in_over_a_hundred_index_shards(spark, sample_
 
 
 def plain_windows(texts: list[str], lengths: list[int], window: int) -> set[tuple]:
-    """Each seed with the neighbours that it takes, and how much of each, until none can be found."""
+    """Each seed with the neighbours that it takes, and how much of each, until none is found."""
     everyone, ids = range(len(texts)), [spark_hash(text.encode()) for text in texts]
-    units = [{term: max(round(256 * add), 1) for term, add in own.items()} for own in plain_weights(texts)]
+    weights = plain_weights(texts)
+    units = [{term: max(round(256 * add), 1) for term, add in own.items()} for own in weights]
     band = [max(math.floor(2 * math.log2(length / window)), -11) for length in lengths]
     left = {at: lengths[at] % window for at in everyone if lengths[at] % window}
     standing = {at: (min(lengths[at], window), zlib.crc32(texts[at].encode()) % 64) for at in left}

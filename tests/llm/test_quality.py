@@ -123,7 +123,7 @@ def plain_posteriors(votes: list[list[int]]) -> list[float]:
         share = (sum(good) + 8) / (len(votes) + 10)
         for truth, members in ((1, good), (-1, [1 - chance for chance in good])):
             accuracy[truth] = [
-                (sum(weight for weight, vote in zip(members, cast) if vote == truth) + 10 * priors[truth])
+                (np.dot(members, np.equal(cast, truth)) + 10 * priors[truth])
                 / (sum(weight for weight, vote in zip(members, cast) if vote) + 10)
                 for cast in zip(*votes)
             ]

@@ -126,7 +126,8 @@ def test_templates_and_purities_equal_a_plain_tree(spark):
     templates, n_bad = plain_templates(labels), sum(labels.values())
     assert {"/{bets+1}/*/*", "/{blog+1}/print/*"} <= set(templates.values())
     host_purity = (n_bad + 4 * n_bad / (len(labels) + 1)) / (len(labels) + 4)
-    sizes, bad = Counter(templates.values()), Counter(map(templates.get, filter(labels.get, labels)))
+    sizes = Counter(templates.values())
+    bad = Counter(templates[path] for path, is_bad in labels.items() if is_bad)
 
     rows = [("http://a.test/" + "/".join(path), is_bad) for path, is_bad in labels.items()]
     for row in judge_urls(spark.createDataFrame(rows, LABELLED), F.col("bad")).collect():
