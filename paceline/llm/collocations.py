@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paceline.llm.frames import as_lookup, numbered
 from paceline.llm.phrases import PhraseCounts, count_phrases
-from paceline.operators.frames import derive
-from paceline.operators.skew import splittable_join
-from paceline.sources.scratch import counted
+from paceline.operators.frames import derive, summarise
+from paceline.sources.scratch import materialize
 
 SCORE_SCALE = 1_000_000
 
@@ -37,7 +37,7 @@ def mine_collocations(
         docs: rows with ``text`` and ``lang``. They are read twice.
         min_count: the fewest occurrences of a phrase.
         max_words: the most words in a phrase; two or more.
-        absorbed_percent: a phrase is left out if one that is longer, and holds it, accounts for this
+        absorbed_percent: a phrase is left out if a longer one that holds it accounts for this
             share of its occurrences.
         top: the number of phrases to return for each language.
     """
@@ -47,23 +47,21 @@ def mine_collocations(
         "coalesce(string(lang), 'und') AS lang", "coalesce(string(text), '') AS text"
     )
     counts = count_phrases(texts, min_count, max_words)
-    candidates, n_candidates = _candidates(counts)
+    candidates = _candidates(counts)
     dice = f"({2 * SCORE_SCALE} * {_exact('a')}) DIV ({_exact('l')} + rests[cut])"
     cuts = f"transform(firsts, (l, cut) -> struct({dice} AS score, cut, l, rests[cut] AS r))"
     scored = derive(_unabsorbed(candidates, absorbed_percent), weakest=f"array_min({cuts})")
-    # Heats of equal size bound both a heat and the final, even if one language has most phrases.
-    heats = scored.selectExpr(
-        *("lang", "phrase", "a", "weakest.*"),
-        f"pmod(xxhash64(phrase), {math.isqrt(n_candidates // top) + 1}) AS heat",
-    )
-    best = _first(_first(heats, "lang, heat", top), "lang", top)
-    return splittable_join(best, counts.totals, ["lang"]).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
-    )
+    # One sort across the cluster ranks all languages, even if one of them has most phrases.
+    order = ("lang", F.desc("score"), F.desc("a"), "phrase")
+    ranked, _ = numbered(materialize(scored.select("lang", "phrase", "a", "weakest.*")), *order)
+    langs = summarise(ranked, ["lang"], first="min(position)").join(counts.totals, "lang")
+    best = derive(ranked.join(as_lookup(langs), "lang"), rank="position - first + 1")
+    columns = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.where(f"rank <= {top}").select(*columns)
 
 
-def _candidates(counts: PhraseCounts) -> tuple[DataFrame, int]:
-    """The frequent phrases and their number. Each has the counts of the parts of all its cuts.
+def _candidates(counts: PhraseCounts) -> DataFrame:
+    """The frequent phrases, each with the counts of the parts of all its cuts.
 
     A phrase takes those of its ``firsts`` from its prefix, and of its ``rests`` from its suffix.
     """
@@ -73,10 +71,12 @@ def _candidates(counts: PhraseCounts) -> tuple[DataFrame, int]:
         "CAST(array() AS array<bigint>) AS firsts",
         "CAST(array() AS array<bigint>) AS rests",
     )
-    levels, n_candidates = [], 0
+    levels = []
     for level in counts.longer:
         prefixes = shorter.selectExpr(
-            "id AS prefix_id", "suffix_id AS middle_id", "struct(size, lang, phrase, a, firsts) AS p"
+            "id AS prefix_id",
+            "suffix_id AS middle_id",
+            "struct(size, lang, phrase, a, firsts) AS p",
         )
         suffixes = shorter.selectExpr(
             "prefix_id AS middle_id",
@@ -84,7 +84,7 @@ def _candidates(counts: PhraseCounts) -> tuple[DataFrame, int]:
             "struct(id, substring_index(phrase, ' ', -1) AS word, a, rests) AS s",
         )
         joined = level.join(prefixes, "prefix_id").join(suffixes, ["middle_id", "word_id"])
-        shorter, n_phrases = counted(
+        shorter = materialize(
             joined.selectExpr(
                 *("id", "prefix_id", "s.id AS suffix_id", "word_id", "p.size + 1 AS size"),
                 *("p.lang", "concat(p.phrase, ' ', s.word) AS phrase", "n AS a"),
@@ -93,8 +93,7 @@ def _candidates(counts: PhraseCounts) -> tuple[DataFrame, int]:
             )
         )
         levels.append(shorter)
-        n_candidates += n_phrases
-    return reduce(DataFrame.union, levels), n_candidates
+    return reduce(DataFrame.union, levels)
 
 
 def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
@@ -108,11 +107,6 @@ def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
     return candidates.join(absorbed, ["size", "id"], "left_anti")
 
 
-def _first(phrases: DataFrame, group: str, top: int) -> DataFrame:
-    rank = f"bigint(row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase))"
-    return derive(phrases, rank=rank).where(f"rank <= {top}")
-
-
 def _exact(count: str) -> str:
     """A count in a type whose products cannot overflow."""
     return f"CAST({count} AS DECIMAL(20, 0))"
