@@ -2,8 +2,8 @@
 
 The model follows Mikolov et al., "Strategies for training large scale neural network language
 models" (2011). N-gram and skip contexts are hashed into a table that grows with the corpus. The
-softmax is factored: it picks a class, then a slot in that class. Frequent words have a slot of their
-own, and rarer ones divide a slot by their smoothed counts. With all weights at zero, this is exactly
+softmax is factored: it picks a class, then a slot in that class. Frequent words have their own
+slot, and rarer ones divide one by their smoothed counts. With all weights at zero, this is exactly
 the unigram model, so training only has to learn what context adds.
 
 Tokens are the words of a text, with A-Z in lower case, and one end token. They are told apart by
@@ -12,7 +12,6 @@ Tokens are the words of a text, with A-Z in lower case, and one end token. They
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paceline.llm.arrays import as_lists, bounds, count_pairs, pack, scramble, unpack
 from paceline.llm.frames import row_key, summed_in_task
-from paceline.llm.weights import View, Weights
+from paceline.llm.weights import COUNT_UNIT, View, Weights
 from paceline.llm.words import Words, hashes, slices, text_slices
 from paceline.operators.frames import derive, summarise
 from paceline.sources.scratch import Slot, materialize, observed, scratch_path
@@ -44,6 +43,7 @@ _STEP_TOKENS, _FEWEST_STEPS = 1 << 20, 4
 _TASK_TOKENS = 1 << 22
 # Few enough for their probabilities to stay in the processor's cache.
 _BATCH_TOKENS = 1 << 11
+_STRETCH_TOKENS = 3 << 17
 _STREAMS = "n_tokens array<bigint>, symbols binary, slots binary"
 
 
@@ -56,6 +56,26 @@ class Lexicon(NamedTuple):
     slots: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """What one factor of the softmax has to predict for some tokens."""
+
+    tokens: slice
+    rows: np.ndarray
+    outcomes: np.ndarray
+    priors: np.ndarray
+    given: np.ndarray
+    """The row of ``priors`` that applies to each token."""
+
+    def odds(self, gains: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each batch of these tokens, the odds of all outcomes and their sums."""
+        for start in range(0, len(self.outcomes), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            odds = self.priors.take(self.given[batch], axis=0)
+            for used in self.rows[:, batch]:
+                odds *= gains.take(used, axis=0)
+            yield batch, odds, odds @ np.ones(odds.shape[1], np.float32)
+
+
 class Features(NamedTuple):
     """How tokens address the table of weights, and what the model predicts without them."""
 
@@ -67,8 +87,8 @@ class Features(NamedTuple):
     def rows(self, chunk: pa.StructScalar) -> np.ndarray:
         """The rows of weights that a chunk uses, by factor, context and token."""
         n_tokens, symbols = chunk["n_tokens"].values.to_numpy(), unpack(chunk["symbols"].as_py())
-        classes = unpack(chunk["slots"].as_py()) // len(self.slot_mass)
-        starts, stream = bounds(n_tokens)[:-1], scramble(symbols)
+        classes = unpack(chunk["slots"].as_py()).astype(np.uint32) // len(self.slot_mass)
+        starts, stream = bounds(n_tokens)[:-1], scramble(symbols).astype(np.uint32)
         rows = np.empty((2, len(self.contexts), len(stream)), np.int64)
         for kind, distances in enumerate(self.contexts):
             context = np.zeros_like(stream)
@@ -77,50 +97,52 @@ class Features(NamedTuple):
                 for place in range(distance):
                     earlier[starts[n_tokens > place] + place] = 0
                 context = context * 3 + earlier
-            hashed = (context >> 1).view(np.int64)
-            rows[:, kind] = hashed % self.hash_rows, ((hashed >> 8) + classes) % self.hash_rows
-        rows += self.hash_rows * np.arange(rows[..., 0].size).reshape(2, -1, 1)
+            for factor, hashed in enumerate((context, context + classes)):
+                # NumPy divides by a constant several times as fast as it takes a remainder.
+                rows[factor, kind] = hashed - hashed // self.hash_rows * self.hash_rows
+                rows[factor, kind] += (factor * len(self.contexts) + kind) * self.hash_rows
         return rows
 
-    def predictions(self, chunk: pa.StructScalar, view: View) -> Iterator[tuple]:
-        """For each factor and batch of tokens: the batch, the rows in use, the true outcomes, and
-        the probabilities of all outcomes."""
-        shares, width = np.float32(self.slot_mass / self.slot_mass.sum()), len(self.slot_mass)
-        classes, places = np.divmod(unpack(chunk["slots"].as_py()), width)
-        for rows, outcomes in zip(view.locate(self.rows(chunk)), (classes, places)):
-            for start in range(0, len(outcomes), _BATCH_TOKENS):
-                batch = slice(start, start + _BATCH_TOKENS)
-                odds = view.gains.take(rows[0, batch], axis=0)
-                for used in rows[1:, batch]:
-                    odds *= view.gains.take(used, axis=0)
-                odds *= shares.sum(axis=1) if outcomes is classes else shares.take(classes[batch], 0)
-                odds *= 1 / (odds @ np.ones(width, np.float32))[:, None]
-                yield batch, rows[:, batch], outcomes[batch], odds
+    def choices(self, chunk: pa.StructScalar, view: View) -> Iterator[_Choices]:
+        """A chunk's choices of a class, and then of a slot in it, in stretches of bounded size."""
+        shares = np.float32(self.slot_mass / self.slot_mass.sum())
+        slots, rows = unpack(chunk["slots"].as_py()), view.locate(self.rows(chunk))
+        for start in range(0, len(slots), _STRETCH_TOKENS):
+            own = slice(start, start + _STRETCH_TOKENS)
+            classes, places = np.divmod(slots[own], len(shares))
+            yield _Choices(own, rows[0, :, own], classes, shares.sum(axis=1)[None], 0 * classes)
+            yield _Choices(own, rows[1, :, own], places, shares, classes)
 
     def counts(self, view: View) -> tuple[np.ndarray, np.ndarray]:
-        """How often each weight's feature fired, and how often the model expected it to."""
-        fired, expected = np.zeros((2, *view.gains.shape), np.float32)
-        # NumPy scatters two outcomes in one step if it sees them as a complex number.
-        pairs, width = expected.view(np.complex64), view.gains.shape[1]
-        in_row = np.tile(np.arange(width // 2), _BATCH_TOKENS)
-        for chunk in view.chunks:
-            for _, rows, outcomes, chances in self.predictions(chunk, view):
-                due = chances.view(np.complex64).reshape(-1)
-                np.add.at(fired.reshape(-1), (rows * width + outcomes).reshape(-1), np.float32(1))
-                for used in rows:
-                    cells = np.repeat(used * (width // 2), width // 2)
-                    cells += in_row[: len(due)]
-                    np.add.at(pairs.reshape(-1), cells, due)
-        return fired, expected
+        """How often each weight's feature fired, and in units how often the model expected it."""
+        n_rows, width = view.gains.shape
+        fired = np.zeros((n_rows, width), np.uint32)
+        # Two outcomes are scattered in one step, as a complex number. All rows of such a pair lie
+        # together, so that they stay in the processor's cache for a whole stretch.
+        expected = np.zeros((width // 2, n_rows), np.complex64)
+        for choices in (each for chunk in view.chunks for each in self.choices(chunk, view)):
+            due = np.empty((width // 2, len(choices.outcomes)), np.complex64)
+            for batch, odds, sums in choices.odds(view.gains):
+                odds *= (COUNT_UNIT / sums)[:, None]
+                due[:, batch] = odds.view(np.complex64).T
+            for used in choices.rows:
+                np.add.at(fired.ravel(), used * width + choices.outcomes, np.uint32(1))
+                for totals, pair in zip(expected, due):
+                    np.add.at(totals, used, pair)
+        expected = np.ascontiguousarray(expected.T).view(np.float32)
+        return fired, np.rint(expected, out=expected)
 
     def context_gains(self, view: View) -> Iterator[pa.RecordBatch]:
         """For each text, the log10 of how much likelier context makes it than frequency alone."""
         for chunk in view.chunks:
-            lift = self.slot_mass.sum() / self.slot_mass.reshape(-1)[unpack(chunk["slots"].as_py())]
-            for batch, _, outcomes, chances in self.predictions(chunk, view):
-                lift[batch] *= chances[np.arange(len(outcomes)), outcomes]
-            gains = np.add.reduceat(np.log10(lift), bounds(chunk["n_tokens"].values.to_numpy())[:-1])
-            yield pa.record_batch({"chunk": [chunk["chunk"]], "gains": as_lists(gains, [len(gains)])})
+            lift = self.slot_mass.sum() / self.slot_mass.ravel()[unpack(chunk["slots"].as_py())]
+            for choices in self.choices(chunk, view):
+                for batch, odds, sums in choices.odds(view.gains):
+                    chosen = odds[np.arange(len(odds)), choices.outcomes[batch]]
+                    lift[choices.tokens][batch] *= chosen / sums
+            starts = bounds(chunk["n_tokens"].values.to_numpy())[:-1]
+            gains = as_lists(np.add.reduceat(np.log10(lift), starts), [len(starts)])
+            yield pa.record_batch({"chunk": [chunk["chunk"]], "gains": gains})
 
 
 @dataclass(frozen=True)
@@ -172,14 +194,15 @@ def train_language_model(
     n_tokens, is_frequent = seen["tokens"], f"n >= {-(-seen['tokens'] // most_head_words)}"
     lexicon = _assign_slots(counts.where(is_frequent).toArrow(), n_classes**2)
     slot_mass = np.bincount(lexicon.slots, lexicon.counts + SMOOTHING)
-    slot_mass[-1] += n_tokens - lexicon.counts.sum() + SMOOTHING * (seen["words"] - len(lexicon.head))
+    n_rare_words = seen["words"] - len(lexicon.head)
+    slot_mass[-1] += n_tokens - lexicon.counts.sum() + SMOOTHING * n_rare_words
     hash_rows = hash_rows or max(n_tokens // _TOKENS_PER_ROW, _FEWEST_ROWS)
     n_steps = n_steps or max((n_tokens // _STEP_TOKENS).bit_length(), _FEWEST_STEPS)
     features = Features(contexts, hash_rows, slot_mass.reshape(n_classes, -1))
 
     streams, latest = _streams_by_step(texts, lexicon, n_steps), Slot()
     weights = Weights.zeros(spark, 2 * len(contexts) * hash_rows, n_classes)
-    n_tasks = max(math.ceil(n_tokens / n_steps / _TASK_TOKENS), spark.sparkContext.defaultParallelism)
+    n_tasks = max(n_tokens // (n_steps * _TASK_TOKENS), spark.sparkContext.defaultParallelism)
     for step in range(n_steps):
         share = streams.where(f"step = {step}").repartition(n_tasks)
         weights = weights.stepped(share, features.rows, features.counts, latest.store)
@@ -190,13 +213,14 @@ def train_language_model(
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    Both scores are the log10 probability of the whole text, however long: under the smoothed unigram
+    Both scores are the log10 probability of the whole text, however long: under the smoothed word
     counts, and under the model. Every unknown word gets the probability that is set aside for one.
 
     A null or empty text is just the end token. Every input row gives one row, even if its id is
     null or repeated; no rows give none. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared, features = docs.sparkSession.sparkContext.broadcast(tuple(model.lexicon)), model.features
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
+    features = model.features
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -212,9 +236,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     chunks = materialize(derive(described, chunk="monotonically_increasing_id()"))
     gains = model.weights.apply(
-        chunks.drop("texts"), features.rows, features.context_gains, "chunk bigint, gains array<double>"
+        chunks.drop("texts"),
+        features.rows,
+        features.context_gains,
+        "chunk bigint, gains array<double>",
     ).selectExpr("chunk", "posexplode(gains) AS (at, gain)")
-    scored = chunks.selectExpr("chunk", "posexplode(texts) AS (at, text)").select("chunk", "at", "text.*")
+    per_text = chunks.selectExpr("chunk", "posexplode(texts) AS (at, text)")
+    scored = per_text.select("chunk", "at", "text.*")
     # Words outside the head were scored as unknown. A join credits those that have a count.
     others = scored.selectExpr("chunk", "at", "inline(arrays_zip(others, uses)) AS (word, uses)")
     credits = summarise(
@@ -265,7 +293,8 @@ class _Tokens:
 
     def unigram_figures(self, lexicon: Lexicon, total_mass: float) -> dict[str, pa.Array]:
         """Each text's score by the frequent words' counts, and its other words with their uses."""
-        counts, starts = lexicon.counts[lexicon.head.get_indexer(self.words)], bounds(self.counts)[:-1]
+        counts = lexicon.counts[lexicon.head.get_indexer(self.words)]
+        starts = bounds(self.counts)[:-1]
         is_head, scores = (counts > 0)[self.codes], np.log10((counts + SMOOTHING) / total_mass)
         text_of = np.repeat(np.arange(len(starts)), self.counts)
         holder, code, uses = count_pairs(text_of[~is_head], self.codes[~is_head])

@@ -1,4 +1,4 @@
-"""A table of log-linear weights of any size, stored in segments of rows and updated by sparse counts.
+"""A table of log-linear weights of any size, stored in segments and updated by sparse counts.
 
 Tasks send only the rows that they have touched, and each segment adds up its own. A table that is
 small enough is broadcast to the tasks; of a larger one, each chunk is joined to the rows it uses.
@@ -20,8 +20,8 @@ from paceline.llm.frames import most_broadcast_bytes
 from paceline.operators.frames import summarise
 
 _SEGMENT_ROWS = 1 << 12
-# Counts travel as whole multiples of one part in this many, which compress well and add up exactly.
-_COUNT_UNIT = 4096
+# Expected counts are whole multiples of one part in this many, which compress well.
+COUNT_UNIT = 4096
 # A step divides the gradient by the curvature seen so far. The prior counts as so much curvature,
 # which keeps the weights of rare contexts near zero.
 STEP, PRIOR_CURVATURE = 0.5, 4.0
@@ -69,14 +69,14 @@ class Weights:
             shared = chunks.sparkSession.sparkContext.broadcast(self.to_numpy())
 
             def views(batches: Iterator[pa.RecordBatch]) -> Iterator[View]:
-                yield View(_each_row(batches), np.exp(shared.value, dtype=np.float32), None)
+                yield View(_each_row(batches), _exp(shared.value), None)
         else:
             chunks = chunks.join(self._rows_by_chunk(chunks, rows_of), "chunk")
 
             def views(batches: Iterator[pa.RecordBatch]) -> Iterator[View]:
                 for chunk in _each_row(batches):
                     own = from_binaries(chunk["weights"].values, np.float16).reshape(-1, width)
-                    yield View([chunk], np.exp(own, dtype=np.float32), _distinct(rows_of(chunk)))
+                    yield View([chunk], _exp(own), _distinct(rows_of(chunk)))
 
         return chunks.mapInArrow(
             lambda batches: (result for view in views(batches) for result in compute(view)), schema
@@ -94,17 +94,17 @@ class Weights:
 
         def send(view: View) -> Iterator[pa.RecordBatch]:
             observed, expected = count(view)
-            touched = np.flatnonzero(observed @ np.ones(shape[1], observed.dtype))
+            touched = np.flatnonzero(expected @ np.ones(shape[1], expected.dtype))
             for segment, places, at in _by_segment(touched if view.rows is None else view.rows):
-                units = (np.rint(each[touched[at]] * _COUNT_UNIT) for each in (observed, expected))
-                yield _row(segment, 0, places, *map(pack, units))
+                packed = (pack(each.take(touched[at], axis=0)) for each in (observed, expected))
+                yield _row(segment, 0, places, *packed)
 
         def update(segment: int, state: np.ndarray, messages: Iterable) -> Iterator[pa.RecordBatch]:
             counts = np.zeros((2, *shape), np.int64)
             for message, places in messages:
                 for total, name in zip(counts, ("first", "second")):
                     total[places] += unpack(message[name].as_py()).reshape(len(places), -1)
-            (weights, curvature), (observed, expected) = state, counts / _COUNT_UNIT
+            (weights, curvature), observed, expected = state, counts[0], counts[1] / COUNT_UNIT
             curvature += (observed + expected) / 2
             weights += STEP * (observed - expected) / (curvature + PRIOR_CURVATURE)
             yield _row(segment, 0, None, weights.tobytes(), curvature.tobytes())
@@ -163,6 +163,13 @@ class Weights:
         return ordered.mapInArrow(deliver, _SEGMENTS)
 
 
+def _exp(halves: np.ndarray) -> np.ndarray:
+    """There are few enough half-precision numbers to look their exponentials up."""
+    with np.errstate(all="ignore"):
+        table = np.exp(np.arange(1 << 16, dtype=np.uint16).view(np.float16), dtype=np.float32)
+    return table[halves.view(np.uint16)]
+
+
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 

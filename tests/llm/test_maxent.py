@@ -127,11 +127,11 @@ def plain_scores(texts: list[str], width: int, n_rows: int, n_steps: int) -> lis
         before = [0, 0, 0]
         for word in tokens(text):
             contexts = before[-1], 3 * before[-1] + before[-2], before[-2], before[-3]
-            hashed = np.array([context % 2**64 >> 1 for context in contexts])
+            hashed = np.array([context % 2**32 for context in contexts])
             own_class, place = divmod(slot[word], width)
             for factor, rows, outcome, prior in (
                 (0, hashed, own_class, by_class.sum(axis=1)),
-                (1, (hashed >> 8) + own_class, place, by_class[own_class]),
+                (1, hashed + own_class, place, by_class[own_class]),
             ):
                 features = factor, range(4), rows % n_rows
                 odds = prior * np.exp(weights[features].sum(axis=0))
