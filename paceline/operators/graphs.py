@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paceline.operators.frames import summarise
-from paceline.operators.skew import slice_rows, splittable_join
+from paceline.operators.skew import Spread, find_spread, slice_rows, spread_join
 from paceline.sources.scratch import Slot, counted
 
 
@@ -35,7 +35,8 @@ def links_to_lowest(edges: DataFrame) -> DataFrame:
     sliced = links.repartitionByRange(n_slices, *order) if n_slices > 1 else links.coalesce(1)
     links = latest.store(sliced.mapInArrow(_shorten_chains, "node bigint, parent bigint"))
     while n_slices > 1 and not _all_point_at_roots(links):
-        links = latest.store(_small_star(_large_star(links)))
+        hubs, fans = find_spread(links, ["parent"], "node"), find_spread(links, ["node"], "former")
+        links = latest.store(_small_star(_large_star(links, hubs), fans))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -60,16 +61,16 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return summarise(links, ["node"], lowest="min(parent)")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on to the lowest parent of its parent."""
+def _large_star(links: DataFrame, hubs: Spread) -> DataFrame:
+    """Move every link on to the lowest parent of its ``former`` parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = splittable_join(links, grandparents, ["parent"], "left")
-    return moved.selectExpr("node", "coalesce(lowest, parent) AS parent")
+    moved = spread_join(links, grandparents, ["parent"], hubs, how="left")
+    return moved.selectExpr("node", "coalesce(lowest, parent) AS parent", "parent AS former")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, fans: Spread) -> DataFrame:
     """Attach every node and all its other parents to its lowest parent."""
-    joined = splittable_join(links, _lowest_parents(links), ["node"])
+    joined = spread_join(links, _lowest_parents(links), ["node"], fans)
     return joined.selectExpr(
         "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
     ).distinct()

@@ -7,13 +7,14 @@ shuffle. Joins and ordered windows do not; operators use the versions here on ra
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.sql import one_of
+from paceline.functions.sql import first_match, one_of
 from paceline.operators.frames import derive, summarise
 from paceline.sources.scratch import counted, materialize
 
@@ -30,6 +31,8 @@ MOST_PUSHED_ATHLETES = 10_000
 
 # Any group outside the largest 10,000 holds less than 0.01% of the rows, and a window handles it.
 _MOST_HOT_GROUPS = 10_000
+# Enough slices of one key for any cluster. It bounds the copies of a row that matches the key.
+_MOST_SLICES = 1 << 14
 # Counting this many of a slice's rows gives its size to within about 3%.
 _ROWS_TO_SEE = 1000
 _STRETCH = ["athlete_id", "_salt"]
@@ -71,6 +74,67 @@ def splittable_join(
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+class Spread(NamedTuple):
+    """How one side of a :func:`spread_join` deals out the rows of its hot keys."""
+
+    n_slices: Mapping[int, int]
+    """The number of slices by a key's fingerprint, which goes by its values and not their names."""
+    by: str
+    """SQL for what tells a key's rows apart. Its hash picks the slice, so a retry deals alike."""
+
+    def salt(
+        self, rows: DataFrame, other: DataFrame, on: Sequence[str], name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give each of the rows one slice of its key, and copy the other side's to all of them."""
+        keys = defaultdict(list)
+        for fingerprint, n_slices in self.n_slices.items():
+            keys[n_slices].append(fingerprint)
+        cases = [(one_of(_fingerprint(on), listed), str(n)) for n, listed in sorted(keys.items())]
+        ways = f"({first_match(cases, '1')})"
+        return (
+            derive(rows, **{name: f"int(pmod(xxhash64({self.by}), {ways}))"}),
+            derive(other, **{name: f"explode(sequence(0, {ways} - 1))"}),
+        )
+
+
+def find_spread(
+    rows: DataFrame, keys: Sequence[str], by: str, most_rows: int | None = None
+) -> Spread:
+    """Count the keys of a stored table at once, unless ``most_rows`` shows that none is hot."""
+    return Spread(_hot_groups(rows, keys, most_rows), by)
+
+
+def known_spread(counts: DataFrame, keys: Sequence[str], n_rows: str, by: str) -> Spread:
+    """:func:`find_spread` from a table that already has each key's number of rows."""
+    return Spread(_slice_counts(counts.selectExpr(_fingerprint(keys), n_rows)), by)
+
+
+def spread_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread: Spread,
+    other_spread: Spread | None = None,
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """A join in which no task gets much more than a slice of either side of any key.
+
+    Each slice of a hot key meets each slice that the key has on the other side, so only the rows
+    that match a hot key are copied. Adaptive execution goes by compressed bytes, and thus misses a
+    key whose rows are all alike; this goes by rows. A spread never changes the result.
+    """
+    if how == "left" and other_spread:
+        raise ValueError("a left join can only spread its left side")
+    salts = []
+    if spread.n_slices:
+        salts.append("_own_slice")
+        rows, other = spread.salt(rows, other, on, salts[-1])
+    if other_spread and other_spread.n_slices:
+        salts.append("_other_slice")
+        other, rows = other_spread.salt(other, rows, on, salts[-1])
+    return rows.join(other, [*on, *salts], how).drop(*salts)
+
+
 def filter_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]
 ) -> DataFrame:
@@ -151,8 +215,7 @@ def running(
         steps: the new columns by name. A step may use the columns of earlier steps.
         most_rows: about how large a group can get, if that is known. A low bound saves the count.
     """
-    may_be_hot = most_rows is None or most_rows > slice_rows(rows)
-    hot_groups = _hot_groups(rows, keys) if may_be_hot else []
+    hot_groups = list(_hot_groups(rows, keys, most_rows))
     if not hot_groups:
         return _windowed(rows, keys, order, steps)
     is_hot = one_of(_fingerprint(keys), hot_groups)
@@ -162,13 +225,24 @@ def running(
     return ordinary.unionByName(sliced_running(hot, keys, order, *steps))
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the largest groups. They only pick a route, so an estimate will do."""
+def _hot_groups(rows: DataFrame, keys: Sequence[str], most_rows: int | None) -> dict[int, int]:
+    """The :func:`_slice_counts` of the largest groups. They only pick a route, so estimates do."""
     limit = slice_rows(rows)
+    if most_rows is not None and most_rows <= limit:
+        return {}
     share = min(_ROWS_TO_SEE / limit, 1.0)
     seen = rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint").sample(share, seed=0)
-    hot = seen.groupBy("fingerprint").count().where(f"count > {limit * share}")
-    return [group.fingerprint for group in hot.orderBy(F.desc("count")).take(_MOST_HOT_GROUPS)]
+    return _slice_counts(summarise(seen, ["fingerprint"], n=f"bigint(count(*) / {share}D)"))
+
+
+def _slice_counts(sizes: DataFrame) -> dict[int, int]:
+    """From rows of a fingerprint and a size: the power of two of slices that each hot key needs."""
+    limit = slice_rows(sizes)
+    hot = sizes.toDF("fingerprint", "n").where(f"n > {limit}").orderBy(F.desc("n"))
+    return {
+        fingerprint: min(1 << ((n - 1) // limit).bit_length(), _MOST_SLICES)
+        for fingerprint, n in hot.take(_MOST_HOT_GROUPS)
+    }
 
 
 def _windowed(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -15,10 +16,14 @@ from paceline.operators.outliers import speed_outliers
 from paceline.operators.partners import training_groups
 from paceline.operators.skew import (
     ROWS_BEFORE,
+    SLICE_ROWS_SETTING,
     Total,
     filter_join,
+    find_spread,
+    known_spread,
     running,
     splittable_join,
+    spread_join,
     with_athlete_sums,
 )
 from paceline.sources.tables import ACTIVITIES
@@ -56,6 +61,42 @@ def test_running_totals_of_hot_groups_equal_brute_force(strained_spark):
     assert "_slice" in final_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_gives_the_rows_of_a_plain_one(strained_spark, how):
+    own = ["both"] * 30 + ["left"] * 20 + ["unmatched", None] * 9 + ["right", "cold"]
+    others = ["both"] * 11 + ["right"] * 20 + [None] * 9 + ["left", "cold", "unasked"]
+    left = strained_spark.createDataFrame([*enumerate(own), (0, "both")], "n int, key string")
+    right = strained_spark.createDataFrame(list(enumerate(others)), "m int, key string")
+    spread = find_spread(left, ["key"], "n")
+    other_spread = find_spread(right, ["key"], "m") if how == "inner" else None
+    assert sorted(spread.n_slices.values()) == [4, 4, 8, 8]
+    assert spread == known_spread(left.groupBy("key").count(), ["key"], "count", "n")
+    joined = spread_join(left, right, ["key"], spread, other_spread, how)
+    assert joined.columns == ["key", "n", "m"]
+    assert Counter(joined.collect()) == Counter(left.join(right, "key", how).collect())
+
+
+def test_a_spread_join_evens_out_its_tasks_without_adaptive_execution(spark):
+    plain = spark.newSession()
+    plain.conf.set(SLICE_ROWS_SETTING, "500")
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.shuffle.partitions", "20")
+    rows = plain.range(120_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 3000) AS key")
+    lookup = plain.range(3000).toDF("key")
+
+    def largest_task(joined) -> int:
+        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        return max(n_rows for _, n_rows in tasks.collect())
+
+    spread = find_spread(rows, ["key"], "id")
+    assert largest_task(rows.join(lookup, "key")) > 40_000
+    assert largest_task(spread_join(rows, lookup, ["key"], spread)) < 10_000
+    assert not find_spread(rows, ["key"], "id", most_rows=500).n_slices
+    with pytest.raises(ValueError, match="left side"):
+        spread_join(rows, lookup, ["key"], spread, spread, "left")
+
+
 def test_spark_can_split_a_hot_key_in_a_join_with_an_aggregate(spark):
     tight = spark.newSession()
     tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
