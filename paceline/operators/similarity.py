@@ -2,23 +2,29 @@
 
 A profile counts an athlete's sessions in each of the 168 hours of the week. Sorting by a weighted
 min-hash of the profile brings athletes with the same peak hours together. The sorted list is cut
-into blocks of a fixed size, and exact cosines are taken inside a block only. Several independent
-sorts make it unlikely that a close match is missed. The work is linear in the number of athletes,
-even if very many of them have the same profile.
+into blocks of a fixed size, and exact cosines are taken inside a block only. The work of a sort is
+linear in the number of athletes, even if very many of them have the same profile.
+
+One sort misses many close matches, and the more so the more athletes there are. So the search tests
+itself: a few athletes, the probes, are compared with everyone, and independent sorts are added
+until these find the wanted share of the probes' true best matches.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paceline.functions.sql import one_of
 from paceline.operators.frames import derive, summarise
 from paceline.operators.skew import ROWS_BEFORE, running
-from paceline.sources.scratch import materialize
+from paceline.sources.scratch import Slot, counted
 
 SUGGESTIONS = 5
 FEWEST_SESSIONS = 20
@@ -28,43 +34,55 @@ _HASHES_PER_SIGNATURE = 8
 # Cosines are dominated by an athlete's busiest hours, so hashing favours those strongly.
 _PEAK_EMPHASIS = 4
 _SEED = 168
+# A pass holds this many copies of every profile.
+_SORTS_PER_PASS = 8
+# The search gives up on its target after this many passes in a row that find no more true matches.
+_IDLE_PASSES = 3
+
+_log = logging.getLogger(__name__)
 
 _PROFILE_SCHEMA = "athlete_id bigint, hours array<int>, counts array<bigint>"
 
 
 def similar_athletes(
-    sessions: DataFrame, suggestions: int = SUGGESTIONS, sorts: int = 8, block_size: int = 512
+    sessions: DataFrame,
+    suggestions: int = SUGGESTIONS,
+    recall: float = 0.95,
+    n_probes: int = 400,
+    block_size: int = 512,
 ) -> DataFrame:
     """For each athlete with enough sessions, the others with the most similar weekly profile.
 
-    ``similarity`` is the exact cosine; the choice is approximate and improves with ``sorts``.
+    ``similarity`` is the exact cosine; only the choice is approximate.
+
+    Args:
+        sessions: dated sessions.
+        suggestions: how many others each athlete gets.
+        recall: the share of suggestions that must be among the true best. What is reached is
+            logged, as a warning if more sorts stop helping before that.
+        n_probes: on how many athletes that share is measured. Their profiles are broadcast.
+        block_size: the most athletes that are compared with each other in one sort.
     """
     if block_size < 2 * (suggestions + 1):
         raise ValueError("block_size is too small to give every athlete their suggestions")
-
-    def with_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(signatures=list(_signatures(_dense(batch), sorts)))
-
-    def nearest(block: pd.DataFrame) -> pd.DataFrame:
-        return _nearest_in_block(block, suggestions)
-
-    signed_schema = f"{_PROFILE_SCHEMA}, signatures array<bigint>"
-    profiles = materialize(weekly_profiles(sessions).mapInPandas(with_signatures, signed_schema))
-    athletes = max(profiles.count(), 1)
-    entries = profiles.selectExpr(
-        "athlete_id", "hours", "counts", "posexplode(signatures) AS (sort_no, signature)"
-    )
-    ranked = running(entries, ["sort_no"], ["signature", "athlete_id"], {"position": ROWS_BEFORE})
-    blocks = derive(ranked, block=f"position * {math.ceil(athletes / block_size)} DIV {athletes}")
-    candidates = blocks.groupBy("sort_no", "block").applyInPandas(
-        nearest, "athlete_id bigint, other_athlete_id bigint, similarity double"
-    )
-    place = "row_number() OVER (PARTITION BY athlete_id ORDER BY similarity DESC, other_athlete_id)"
-    best = derive(candidates.repartition("athlete_id").distinct(), place=place)
-    return best.where(f"place <= {suggestions}").selectExpr(
-        "athlete_id", "place", "other_athlete_id", "similarity"
-    )
+    if not 0 < recall <= 1 or n_probes < 1:
+        raise ValueError("recall must be above 0 and at most 1, and n_probes at least 1")
+    profiles, n_athletes = counted(weekly_profiles(sessions))
+    if n_athletes <= block_size:
+        return _best(_matches(derive(profiles, sort_no="0", block="0"), suggestions), suggestions)
+
+    bars = _probe_bars(profiles, n_probes, suggestions)
+    signed, chosen, best, reached = Slot(), Slot(), None, [0.0]
+    while reached[-1] < recall and reached.count(reached[-1]) <= _IDLE_PASSES:
+        entries = signed.store(_with_signatures(profiles, _SEED + len(reached)))
+        found = _matches(_blocks(entries, n_athletes, block_size), suggestions)
+        known = found if best is None else found.unionByName(best.drop("place"))
+        best = chosen.store(_best(known, suggestions))
+        reached.append(_share_at_bars(best, bars))
+    signed.clear()
+    level = logging.INFO if reached[-1] >= recall else logging.WARNING
+    _log.log(level, "recall %.3f after %d sorts", reached[-1], _SORTS_PER_PASS * (len(reached) - 1))
+    return best
 
 
 def weekly_profiles(sessions: DataFrame) -> DataFrame:
@@ -83,6 +101,64 @@ def weekly_profiles(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _probe_bars(profiles: DataFrame, n_probes: int, suggestions: int) -> dict[int, float]:
+    """For some athletes drawn by hash, the similarity of the last of their true best matches."""
+    drawn = profiles.orderBy(F.xxhash64("athlete_id")).limit(n_probes).toArrow().to_pandas()
+    ids, probes = drawn.athlete_id.to_numpy(), _dense(drawn)
+
+    def highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        top = np.full((len(ids), suggestions), -np.inf)
+        for batch in batches:
+            cosines = _cosines(probes, ids, _dense(batch), batch.athlete_id.to_numpy())
+            top = np.partition(np.hstack([top, cosines]), -suggestions)[:, -suggestions:]
+        yield pd.DataFrame({"athlete_id": np.repeat(ids, suggestions), "similarity": top.ravel()})
+
+    found = profiles.mapInPandas(highest, "athlete_id bigint, similarity double")
+    place = "row_number() OVER (PARTITION BY athlete_id ORDER BY similarity DESC)"
+    return dict(derive(found, place=place).where(f"place = {suggestions}").drop("place").collect())
+
+
+def _share_at_bars(best: DataFrame, bars: Mapping[int, float]) -> float:
+    """The probes' recall. A match that ties with a true best one is as good."""
+    rows = best.where(one_of("athlete_id", bars)).collect()
+    return sum(row.similarity >= bars[row.athlete_id] for row in rows) / len(rows)
+
+
+def _with_signatures(profiles: DataFrame, seed: int) -> DataFrame:
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(signatures=list(_signatures(_dense(batch), seed)))
+
+    return profiles.mapInPandas(sign, f"{_PROFILE_SCHEMA}, signatures array<bigint>")
+
+
+def _blocks(signed: DataFrame, n_athletes: int, block_size: int) -> DataFrame:
+    """Each profile once per ``sort_no``, with its ``block`` in that sort."""
+    entries = signed.selectExpr(
+        "athlete_id", "hours", "counts", "posexplode(signatures) AS (sort_no, signature)"
+    )
+    order, position = ["signature", "athlete_id"], {"position": ROWS_BEFORE}
+    ranked = running(entries, ["sort_no"], order, position, most_rows=n_athletes)
+    return derive(ranked, block=f"position * {math.ceil(n_athletes / block_size)} DIV {n_athletes}")
+
+
+def _matches(blocks: DataFrame, suggestions: int) -> DataFrame:
+    def nearest(block: pd.DataFrame) -> pd.DataFrame:
+        return _nearest_in_block(block, suggestions)
+
+    return blocks.groupBy("sort_no", "block").applyInPandas(
+        nearest, "athlete_id bigint, other_athlete_id bigint, similarity double"
+    )
+
+
+def _best(matches: DataFrame, suggestions: int) -> DataFrame:
+    place = "row_number() OVER (PARTITION BY athlete_id ORDER BY similarity DESC, other_athlete_id)"
+    placed = derive(matches.repartition("athlete_id").distinct(), place=place)
+    return placed.where(f"place <= {suggestions}").selectExpr(
+        "athlete_id", "place", "other_athlete_id", "similarity"
+    )
+
+
 def _dense(profiles: pd.DataFrame) -> np.ndarray:
     matrix = np.zeros((len(profiles), _WEEK_HOURS))
     for row, hours, counts in zip(matrix, profiles.hours, profiles.counts):
@@ -90,25 +166,32 @@ def _dense(profiles: pd.DataFrame) -> np.ndarray:
     return matrix
 
 
-def _signatures(matrix: np.ndarray, sorts: int) -> np.ndarray:
+def _signatures(matrix: np.ndarray, seed: int) -> np.ndarray:
     """Per profile and sort, several weighted draws of an hour, packed into one integer."""
-    shape = (sorts, _HASHES_PER_SIGNATURE, _WEEK_HOURS)
-    handicaps = np.random.default_rng(_SEED).exponential(size=shape)
+    shape = (_SORTS_PER_PASS, _HASHES_PER_SIGNATURE, _WEEK_HOURS)
+    handicaps = np.random.default_rng(seed).exponential(size=shape)
     weights = matrix**_PEAK_EMPHASIS
-    signatures = np.zeros((len(matrix), sorts), dtype=np.int64)
+    signatures = np.zeros((len(matrix), _SORTS_PER_PASS), dtype=np.int64)
     for signature, draws in zip(signatures.T, handicaps):
         for handicap in draws:
             signature[:] = signature * _WEEK_HOURS + (weights / handicap).argmax(axis=1)
     return signatures
 
 
+def _cosines(
+    own: np.ndarray, own_ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray
+) -> np.ndarray:
+    """Each of some profiles against each of others; minus infinity for an athlete and themself."""
+    # Products of counts are exact, so a pair gets the very same cosine wherever it meets.
+    cosines = own @ others.T / np.sqrt(np.outer((own**2).sum(axis=1), (others**2).sum(axis=1)))
+    cosines[own_ids[:, None] == other_ids] = -np.inf
+    return cosines
+
+
 def _nearest_in_block(block: pd.DataFrame, suggestions: int) -> pd.DataFrame:
     block = block.sort_values("athlete_id")
     matrix, ids = _dense(block), block.athlete_id.to_numpy()
-    # Products of counts are exact, so a pair gets the very same cosine in every block.
-    products = matrix @ matrix.T
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    np.fill_diagonal(cosines, -np.inf)
+    cosines = _cosines(matrix, ids, matrix, ids)
     wanted = min(suggestions, len(ids) - 1)
     nearest = np.argpartition(-cosines, wanted, axis=1)[:, :wanted]
     return pd.DataFrame(

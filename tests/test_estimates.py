@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -82,6 +84,25 @@ def test_suggestions_are_nearly_the_best_even_with_small_blocks(spark, data_dir,
     assert np.allclose(result.similarity, cosines[own, other], rtol=0, atol=1e-9)
     best_possible = -np.sort(-cosines, axis=1)[own, result.place - 1]
     assert (result.similarity >= best_possible - 0.05).mean() >= 0.9
+    assert (result.similarity >= np.sort(cosines, axis=1)[own, -5] - 1e-9).mean() >= 0.93
+
+
+def test_sorts_are_added_until_the_wanted_recall_is_reached(spark, caplog):
+    counts = np.random.default_rng(0).multinomial(24, [1 / 12] * 12, 1500)
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    bars = np.sort(unit @ unit.T, axis=1)[:, -6] - 1e-9
+    athlete, hour = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), 12)
+    log = spark.createDataFrame(pd.DataFrame({"athlete_id": athlete, "weekday": 0, "hour": hour}))
+
+    n_sorts = []
+    for wanted in (0.2, 0.9):
+        with caplog.at_level(logging.INFO, "paceline.operators.similarity"):
+            result = similar_athletes(log, recall=wanted, block_size=64).toPandas()
+        measured, sorts = caplog.records[-1].args
+        true_recall = (result.similarity >= bars[result.athlete_id]).mean()
+        assert measured >= wanted and true_recall == pytest.approx(measured, abs=0.04)
+        n_sorts.append(sorts)
+    assert n_sorts[0] < n_sorts[1]
 
 
 @pytest.mark.parametrize(("athletes", "each"), [(1, 0), (3, 2), (40, 5)])
