@@ -8,6 +8,8 @@ Mamoulis, "Spatio-textual similarity joins", 2012).
 The result is the connected components, so a pair that is already connected needs no verifying.
 That keeps a huge family of near copies linear: a first sweep tries every group against one pivot
 per prefix bundle, and a second, exhaustive one takes all pairs of groups that are still apart.
+Such a family is a hot key of every join here, as a bundle, pivot, group or component, so those keys
+are counted first and their rows dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from paceline.llm.frames import as_lookup, carry, restore, row_key
 from paceline.llm.shingles import SKETCH_WORDS, shingle_profiles
 from paceline.operators.frames import derive, summarise
 from paceline.operators.graphs import links_to_lowest
-from paceline.operators.skew import splittable_join
-from paceline.sources.scratch import materialize
+from paceline.operators.skew import Spread, find_spread, slice_rows, spread_join
+from paceline.sources.scratch import counted, materialize
 
 # The groups that share a bundle are compared in blocks of about this many.
 BLOCK_GROUPS = 512
 
+_MEMBER = "struct(set_id, component, n_shingles, shared)"
 _POSTING = "struct(cell, component, size, room, n_shared, ones, zeros)"
 
 
@@ -40,8 +43,8 @@ def similarity_components(docs: DataFrame, percent: int = 75, width: int = 5) ->
     compared whole. Every input row gives one row, even if repeated. A null id is passed over when
     the lowest is chosen. No rows give no rows, and other columns are ignored.
     """
-    profiles = _profiles(docs, percent, width)
-    linked = _with_first_members(profiles, percent).selectExpr(
+    profiles, n_rows = _profiles(docs, percent, width)
+    linked = _with_first_members(profiles, n_rows, percent).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id"
     )
     return linked.union(profiles.where("size(prefix) = 0").select("doc_id", "n_shingles", "doc_id"))
@@ -55,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     """
     # Unlike plain columns, a struct matches in a join when the id is null.
     row = "struct(doc_id, row_key)"
-    members = derive(_with_first_members(_profiles(docs, percent, width), percent), row=row)
+    members = derive(_with_first_members(*_profiles(docs, percent, width), percent), row=row)
     rows = summarise(members, ["row"], n="count(*)", is_first="any(row_key = first.row_key)")
     surplus = as_lookup(rows.where("n > 1 OR NOT is_first"))
     keyed = carry(docs, doc_id=F.col("doc_id").cast("long"), row_key=row_key())
@@ -66,34 +69,41 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     return restore(kept)
 
 
-def _profiles(docs: DataFrame, percent: int, width: int) -> DataFrame:
+def _profiles(docs: DataFrame, percent: int, width: int) -> tuple[DataFrame, int]:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width at least 1")
-    return materialize(shingle_profiles(docs, width, percent))
+    return counted(shingle_profiles(docs, width, percent))
 
 
-def _with_first_members(profiles: DataFrame, percent: int) -> DataFrame:
+def _with_first_members(profiles: DataFrame, n_rows: int, percent: int) -> DataFrame:
     """Every document that has a prefix, with the ``first`` one of its component."""
     linkable = profiles.where("size(prefix) > 0")
     distinct = linkable.drop("doc_id", "row_key").dropDuplicates(["set_id"])
-    sets = materialize(
+    sets, n_sets = counted(
         derive(distinct, group_id="xxhash64(n_shingles, prefix)", component="set_id")
     )
+    bundles = find_spread(sets.selectExpr("explode(prefix.bundle) AS b"), ["b"], "set_id", n_sets)
 
-    near = links_to_lowest(
-        _verified(_pivot_pairs(sets, percent), sets, ("group_id", "set_id"), percent)
-    )
+    pairs = _pivot_pairs(sets, bundles, percent)
+    near = links_to_lowest(_verified(pairs, sets, n_sets, ("group_id", "set_id"), percent))
     # A cell is the part of a group that lies in one component.
-    cells = materialize(derive(_merged(sets, near), cell="xxhash64(group_id, component)"))
-    rest = links_to_lowest(_verified(_open_pairs(cells, percent), cells, ("cell", "cell"), percent))
-
-    columns = ["doc_id", "row_key", "n_shingles"]
-    members = _merged(_merged(linkable.selectExpr(*columns, "set_id AS component"), near), rest)
+    moved = sets.join(_moves(near), "component", "left")
+    cells = materialize(derive(_arrived(moved), cell="xxhash64(group_id, component)"))
+    pairs = _open_pairs(cells, bundles, percent)
+    rest = links_to_lowest(_verified(pairs, cells, n_sets, ("cell", "cell"), percent))
+
+    placed = cells.select("set_id", "component")
+    families = find_spread(placed, ["component"], "set_id", n_sets)
+    placed = _arrived(spread_join(placed, _moves(rest), ["component"], families, how="left"))
+    rows = linkable.select("doc_id", "row_key", "n_shingles", "set_id")
+    copies = find_spread(rows, ["set_id"], "row_key", n_rows)
+    members = materialize(spread_join(rows, placed, ["set_id"], copies).drop("set_id"))
     firsts = summarise(members, ["component"], first="min(struct(doc_id IS NULL, doc_id, row_key))")
-    return splittable_join(members, firsts, ["component"])
+    components = find_spread(members, ["component"], "row_key", n_rows)
+    return spread_join(members, firsts, ["component"], components)
 
 
-def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
+def _pivot_pairs(sets: DataFrame, bundles: Spread, percent: int) -> DataFrame:
     """Pair each group with its own leader, and with its bundles' pivots that pass the filters."""
     groups = summarise(
         sets,
@@ -112,11 +122,12 @@ def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
     )
     is_hopeful = _is_enough("least(room, pivot.room)", "size + pivot.size", percent)
     others = f"explode(array(leader, IF({is_hopeful}, pivot.leader, leader))) AS b"
-    pairs = splittable_join(postings, pivots, ["bundle"]).selectExpr("group_id AS a", "*", others)
+    met = spread_join(postings, pivots, ["bundle"], bundles._replace(by="group_id"))
+    pairs = met.selectExpr("group_id AS a", "*", others)
     return pairs.where("members > 1 OR b <> leader").select("a", "b").distinct()
 
 
-def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(cells: DataFrame, bundles: Spread, percent: int) -> DataFrame:
     """Pairs of cells in different components that pass the prefix and all further filters."""
     collapsed = summarise(
         cells, ["cell", "component"], size="first(n_shingles)", prefix="first(prefix)"
@@ -134,7 +145,7 @@ def _open_pairs(cells: DataFrame, percent: int) -> DataFrame:
         largest="max(struct(n, component)).component",
         n_blocks=f"sum(n) DIV {BLOCK_GROUPS} + 1",
     ).where("is_open")
-    postings = splittable_join(postings, contested, ["bundle"])
+    postings = spread_join(postings, contested, ["bundle"], bundles._replace(by="cell"))
     postings = materialize(postings.join(_cell_sketches(cells), "cell"))
 
     # Only postings outside a bundle's largest component probe it. Early ones probe everything; late
@@ -175,24 +186,37 @@ def _cell_sketches(cells: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, keys: tuple[str, str], percent: int) -> DataFrame:
+def _verified(
+    pairs: DataFrame, sets: DataFrame, n_sets: int, keys: tuple[str, str], percent: int
+) -> DataFrame:
     """Expand pairs ``(a, b)`` of keys to their sets, and link the components of similar ones."""
-    for key, end, name in zip(keys, "ab", "xy"):
-        members = sets.selectExpr(
-            f"{key} AS {end}", f"struct(component, n_shingles, shared) AS {name}"
-        )
-        pairs = pairs.join(members, end)
+    x, y = (
+        sets.selectExpr(f"{key} AS {end}", f"{_MEMBER} AS {name}")
+        for key, end, name in zip(keys, "ab", "xy")
+    )
+    if n_sets <= slice_rows(sets):
+        # No key meets more sets than there are, so none can be hot.
+        pairs = pairs.join(x, "a").join(y, "b")
+    else:
+        pairs = materialize(pairs)
+        spreads = find_spread(pairs, ["a"], "b"), find_spread(x, ["a"], "x.set_id")
+        # Counting these needs only their ids, so the sets' shingles are not read for it.
+        halves = spread_join(pairs, x, ["a"], *spreads)
+        spreads = find_spread(halves, ["b"], "x.set_id"), find_spread(y, ["b"], "y.set_id")
+        pairs = spread_join(halves, y, ["b"], *spreads)
     common = "map_zip_with(x.shared, y.shared, (bundle, own, other) -> IF(own = other, own, 0))"
     overlap = f"aggregate(map_values({common}), 0L, (total, weight) -> total + weight)"
     similar = pairs.where(_is_enough(overlap, "x.n_shingles + y.n_shingles", percent))
     return similar.selectExpr("x.component AS a", "y.component AS b")
 
 
-def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Move rows to the components that theirs were merged into."""
-    moves = components.selectExpr("node AS component", "component AS merged")
-    joined = rows.join(moves, "component", "left")
-    return derive(joined, component="coalesce(merged, component)").drop("merged")
+def _moves(links: DataFrame) -> DataFrame:
+    return links.selectExpr("node AS component", "component AS merged")
+
+
+def _arrived(rows: DataFrame) -> DataFrame:
+    """Put rows that were joined to :func:`_moves` in the components that theirs merged into."""
+    return derive(rows, component="coalesce(merged, component)").drop("merged")
 
 
 def _is_enough(overlap: str, sizes: str, percent: int) -> str:

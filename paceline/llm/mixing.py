@@ -5,12 +5,13 @@ The rest is a sample without replacement with unequal probabilities: documents a
 odds divided by their inclusion odds (Rosén, "On sampling with probability proportional to size",
 1997), and the sample size is fixed at the number of them that comes nearest to the target.
 
-Sources are only ever handled as a table, so there may be as many as there are web hosts.
+Sources are only ever handled as a table, so there may be as many as there are web hosts. If they
+are too many to broadcast, the documents of each large source are dealt over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.sql import first_match, literal, literals
-from paceline.llm.frames import as_lookup, carry, numbered, restore, row_key
+from paceline.llm.frames import carry, most_broadcast_rows, numbered, restore, row_key
 from paceline.llm.words import measured
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import Total
-from paceline.sources.scratch import materialize
+from paceline.operators.skew import Total, find_spread, spread_join
+from paceline.sources.scratch import counted, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -78,14 +79,15 @@ def plan_mix(
     )
     sources = _with_targets(_with_weights(sources, weights), budget, max_copies)
     sources = derive(sources, certain="bigint(coalesce(try_divide(target, source_size), 0))")
-    sources = as_lookup(derive(sources, remainder="target - certain * source_size"))
-    ranked = _with_rank(units.join(sources, "origin")).where("size > 0 AND rank IS NOT NULL")
-    edges = as_lookup(_edge_bins(ranked))
-    ends = as_lookup(_last_drawn(ranked.join(edges, "origin").where("bin = edge")))
-    placed = _with_rank(sized.join(sources, "origin")).join(edges, "origin", "left")
+    sources, n_sources = counted(derive(sources, remainder="target - certain * source_size"))
+    by_source = _source_join(units, n_sources)
+    ranked = _with_rank(by_source(units, sources)).where("size > 0 AND rank IS NOT NULL")
+    edges = materialize(_edge_bins(ranked))
+    ends = _last_drawn(by_source(ranked, edges).where("bin = edge"))
+    limits = materialize(sources.join(edges, "origin", "left").join(ends, "origin", "left"))
     is_drawn = f"bin < coalesce(edge, {_RANK_BINS + 1}) OR rank <= last_drawn"
     copies = f"IF(size = 0, 0, certain + IF({is_drawn}, 1, 0))"
-    copied = derive(placed.join(ends, "origin", "left"), copies=copies)
+    copied = derive(_with_rank(by_source(sized, limits)), copies=copies)
     return restore(copied, "size", "source_size", "target", "copies")
 
 
@@ -96,6 +98,14 @@ def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFr
     return restore(planned.selectExpr("carried", "explode(array_repeat(0, int(copies)))"))
 
 
+def _source_join(units: DataFrame, n_sources: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The way to join documents to a table with at most one row for each source."""
+    if n_sources < most_broadcast_rows(units):
+        return lambda rows, per_source: rows.join(F.broadcast(per_source), "origin")
+    large = find_spread(units, ["origin"], "draw")
+    return lambda rows, per_source: spread_join(rows, per_source, ["origin"], large)
+
+
 def _count_words(texts: pa.Array) -> dict[str, np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(texts.fill_null(""))
     pieces = pc.list_value_length(pc.ascii_split_whitespace(trimmed)).cast(pa.int64())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paceline.functions.sql import first_match, literal, lookup
 from paceline.llm.frames import carry, restore
 from paceline.operators.frames import derive, summarise, sums
-from paceline.operators.skew import splittable_join
+from paceline.operators.skew import find_spread, known_spread, splittable_join, spread_join
 from paceline.sources.scratch import Slot, counted
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
@@ -78,9 +78,10 @@ def judge_urls(
     urls = derive(urls, ruled=f"string({lookup('rule', rules)})")
     label = "coalesce(ruled = 'block', is_bad)"
     counts = dict(zip(_COUNTS, ["count(*)", f"count({label})", f"count_if({label})"]))
-    shapes = _with_templates(summarise(urls, ["host", "shape"], **counts), min_support)
+    shapes, n_shapes = _with_templates(summarise(urls, ["host", "shape"], **counts), min_support)
+    common = known_spread(shapes, ["host", "shape"], "n_urls", "string(carried.url)")
     judged = derive(
-        splittable_join(urls, _with_purity(shapes, smoothing), ["host", "shape"]),
+        spread_join(urls, _with_purity(shapes, n_shapes, smoothing), ["host", "shape"], common),
         verdict=f"coalesce(ruled, IF(purity >= {literal(float(reject_from))}, 'block', 'allow'))",
     )
     return restore(judged, "host", "path", "rule", "verdict", "template", "purity")
@@ -95,8 +96,8 @@ def _longest_rule(rules: Mapping[str, str]) -> str:
     return f"string({first_match(cases)})"
 
 
-def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
-    """Add each shape's ``template``.
+def _with_templates(shapes: DataFrame, min_support: int) -> tuple[DataFrame, int]:
+    """The shapes, each with its ``template``, and their number.
 
     All segments start as ``*``. Each pass tests every deeper level under every node at once, and
     splits the node at the first level where a branch stands out. The number of passes is thus the
@@ -105,14 +106,16 @@ def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
     shapes = derive(shapes, segments="slice(split(shape, '/'), 2, length(shape))")
     # A node is the named segments on the way to it. Levels before ``settled`` are decided.
     tree, tested = Slot(), Slot()
-    shapes = tree.store(derive(shapes, node="CAST(array() AS array<string>)", settled="0"))
+    roots = derive(shapes, node="CAST(array() AS array<string>)", settled="0")
+    shapes, n_shapes = counted(roots, tree.store)
     while True:
         splits, n_splits = counted(_splits(shapes, min_support), tested.store)
         if not n_splits:
             break
         levels = summarise(splits, ["host", "node"], level="min(level)")
+        crowded = find_spread(shapes, ["host", "node"], "shape", n_shapes)
         at_split = derive(
-            splittable_join(shapes, levels, ["host", "node"], "left"),
+            spread_join(shapes, levels, ["host", "node"], crowded, how="left"),
             segment="get(segments, level)",
         )
         chosen = at_split.join(_merged(splits), [*_FORK, "segment"], "left")
@@ -120,7 +123,8 @@ def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
         moved = derive(chosen, node=f"IF(name IS NULL, node, {named})", settled="level + 1")
         shapes = tree.store(moved.select(*shapes.columns))
     wildcards = "array_repeat('*', size(segments) - size(node))"
-    return derive(shapes, template=f"array_join(concat(array(''), node, {wildcards}), '/')")
+    template = f"array_join(concat(array(''), node, {wildcards}), '/')"
+    return derive(shapes, template=template), n_shapes
 
 
 def _splits(shapes: DataFrame, min_support: int) -> DataFrame:
@@ -176,7 +180,7 @@ def _differ(bad: str, labelled: str, other_bad: str, others: str) -> str:
     return f"try_divide({total} * pow({gap}, 2), {spread}) >= {_SIGNIFICANT}"
 
 
-def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:
+def _with_purity(shapes: DataFrame, n_shapes: int, smoothing: float) -> DataFrame:
     def smoothed(prior: str) -> str:
         return f"(n_bad + {float(smoothing)}D * {prior}) / (n_labelled + {float(smoothing)}D)"
 
@@ -188,6 +192,6 @@ def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:
     purities = splittable_join(templates, hosts, ["host"]).selectExpr(
         "host", "template", f"{smoothed('host_purity')} AS purity"
     )
-    return splittable_join(
-        shapes.select("host", "shape", "template"), purities, ["host", "template"]
-    )
+    key = ["host", "template"]
+    crowded = find_spread(shapes, key, "shape", n_shapes)
+    return spread_join(shapes.select(*key, "shape"), purities, key, crowded)

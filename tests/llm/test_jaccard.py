@@ -50,6 +50,13 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, seed, percent,
     assert bag(found) == all_pairs(texts, percent, width)
 
 
+def test_hot_bundles_pivots_groups_and_components_lose_no_link(strained_spark):
+    base = prose("base", 80)
+    family = [f"{base} ending{at}" for at in range(40)]
+    texts = [*drifting_copies(4, 120), *family, *[family[0]] * 30, *ODD_TEXTS]
+    assert bag(jaccard.similarity_components(documents(strained_spark, texts))) == all_pairs(texts)
+
+
 def test_the_threshold_is_inclusive_and_chains_connect(spark):
     run = [f"w{at}" for at in range(40)]
     # Sets of 12, 16 and 21 shingles chain at 12/16 and 16/21; 21/29 falls short.
