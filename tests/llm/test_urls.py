@@ -23,6 +23,15 @@ def slug(seed: object) -> str:
     return prose(seed, 4).replace(" ", "-")
 
 
+def test_a_hot_host_and_shape_are_judged_like_any_other(strained_spark):
+    rows = [(f"http://a.net/news/{at}", False) for at in range(40)]
+    rows += [(f"http://a.net/casino/{slug(at)}", True if at else None) for at in range(20)]
+    judged = judge_urls(strained_spark.createDataFrame(rows, LABELLED), F.col("bad"))
+    assert bag(judged, "url", "verdict") == Counter(
+        (url, "block" if "casino" in url else "allow") for url, _ in rows
+    )
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     deep = "/x" * 20_000
     cases = {
