@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paceline.functions.sports import gear_by_date
 from paceline.functions.sql import literal, or_fail
 from paceline.operators.frames import derive, summarise, sums, where_computed
-from paceline.operators.intervals import disjoint_spans
+from paceline.operators.intervals import disjoint_spans, with_winner
 from paceline.operators.skew import ROWS_BEFORE, Total, running
 from paceline.operators.totals import HOURS, YEAR_AND_ALL_TIME
 from paceline.rules import DEFAULT_RULES, WALK, Rules
@@ -64,24 +63,19 @@ def assign_gear(
 ) -> DataFrame:
     """Add ``gear`` and its ``origin``: the athlete's own period, a default, or the gear id.
 
-    One range join to the :func:`gear_timeline` gives each session at most one period.
+    A range join to the stored :func:`gear_timeline` gives each session at most one period.
     """
-    spans = timeline.toDF("owner_id", "owner_type", "since", "until", "own")
-    moment = f"coalesce(started_at, {_UNDATED})"
-    is_within = F.expr(
-        f"""athlete_id = owner_id AND activity_type = owner_type
-        AND since <= {moment} AND {moment} < until"""
-    )
+    named = resolve_gear_names(fetched, gear_names)
     default = gear_by_date("activity_type", "started_at", rules.default_gear)
     return derive(
-        resolve_gear_names(fetched, gear_names).join(spans, is_within, "left"),
-        gear=f"IF(own IS NOT NULL, own.gear, coalesce({default}, gear))",
+        with_winner(named, timeline, _OWNER, f"coalesce(started_at, {_UNDATED})"),
+        gear=f"IF(winner IS NOT NULL, winner.gear, coalesce({default}, gear))",
         origin=f"""CASE
-            WHEN own IS NOT NULL THEN 'period'
+            WHEN winner IS NOT NULL THEN 'period'
             WHEN {default} IS NOT NULL THEN 'default'
             ELSE 'gear_id' END""",
-        period_id="own.period_id",
-    ).drop(*spans.columns, "is_known")
+        period_id="winner.period_id",
+    ).drop("winner", "is_known")
 
 
 def audit_periods(periods: DataFrame) -> DataFrame:

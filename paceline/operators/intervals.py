@@ -1,20 +1,25 @@
-"""Resolving overlapping intervals into spans that do not overlap."""
+"""Resolving overlapping intervals into spans that do not overlap, and looking up moments there."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import ROWS_BEFORE, Total, running
+from paceline.operators.skew import ROWS_BEFORE, Total, running, slice_rows
+
+# The most spans that one range join compares a row with.
+_STRETCH_SPANS = 1024
 
 
 def disjoint_spans(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's intervals at all their bounds, and keep the greatest ``winner`` in each span.
 
     Rows going in and out have the keys, ``since``, the exclusive ``until``, and ``winner``, which
-    must tell a key's intervals apart. Empty and reversed intervals cover nothing.
+    must tell a key's intervals apart. Empty and reversed intervals cover nothing. The added number
+    ``span`` rises with time within a key, and may have gaps.
 
     A sweep over the bounds numbers the spans between them, which makes every interval a range of
     numbers. A range claims at most two aligned blocks of each size 1, 2, 4..., and only a block's
@@ -45,4 +50,34 @@ def disjoint_spans(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         [*keys, "span"],
         **{column: f"max({column})" for column in ("since", "until", "winner")},
     )
-    return spans.where("winner IS NOT NULL AND since < until").drop("span")
+    return spans.where("winner IS NOT NULL AND since < until")
+
+
+def with_winner(rows: DataFrame, spans: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
+    """Add the ``winner`` of the span that holds each row's ``moment``, or null if none does.
+
+    The :func:`disjoint_spans` are looked at right away, so they should be stored. Unless a key has
+    very many, this is one range join. Such a join compares a row with all spans of its key, in one
+    task that Spark cannot split. A long timeline is therefore cut into stretches, which are spans
+    themselves: a row first finds its stretch in the same way, and joins on that as a further key.
+    """
+    width = max(min(slice_rows(rows), _STRETCH_SPANS), 2)
+    later = spans.where(f"span >= {width}")
+    if later.isEmpty():
+        return _join_within(rows, spans, keys, moment)
+    stretch = f"span DIV {width}"
+    stretches = summarise(
+        derive(later, span=stretch), [*keys, "span"], since="min(since)", until="max(until)"
+    )
+    found = with_winner(rows, derive(stretches, winner="span"), keys, moment)
+    placed = derive(found, _stretch="coalesce(winner, 0)").drop("winner")
+    joined = _join_within(placed, derive(spans, _stretch=stretch), [*keys, "_stretch"], moment)
+    return joined.drop("_stretch")
+
+
+def _join_within(rows: DataFrame, spans: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
+    renamed = {name: f"_span_{name}" for name in (*keys, "since", "until")}
+    lookup = spans.select(*renamed, "winner").withColumnsRenamed(renamed)
+    same_key = " AND ".join(f"{key} = {renamed[key]}" for key in keys)
+    is_within = F.expr(f"{same_key} AND _span_since <= {moment} AND {moment} < _span_until")
+    return rows.join(lookup, is_within, "left").drop(*renamed.values())

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
 
 from paceline.operators.gear import assign_gear, gear_timeline
-from paceline.operators.intervals import disjoint_spans
+from paceline.operators.intervals import disjoint_spans, with_winner
+from paceline.sources.scratch import materialize
 from paceline.sources.tables import GEAR_NAMES, GEAR_PERIODS
+from tests.support.plans import plan
 from tests.support.rows import at, frame, log_of, session, values
 
 
@@ -26,13 +30,32 @@ def test_every_point_lies_in_one_span_with_its_greatest_interval(request, which_
 
     spark = request.getfixturevalue(which_spark)
     rows = spark.createDataFrame(intervals, "key int, since int, until int, winner int")
+    spans = materialize(disjoint_spans(rows, ["key"]))
     found = [
         ((span.key, point), span.winner)
-        for span in disjoint_spans(rows, ["key"]).collect()
+        for span in spans.collect()
         for point in range(span.since, span.until)
     ]
     assert sorted(found) == sorted(wanted.items())
 
+    asked = [*product([0, 1, 2, 3, None], [*range(-2, 165), None]), (0, 50)]
+    looked_up = with_winner(spark.createDataFrame(asked, "key int, at int"), spans, ["key"], "at")
+    assert Counter(map(tuple, looked_up.collect())) == Counter(
+        (*point, wanted.get(point)) for point in asked
+    )
+
+
+@pytest.mark.parametrize("n_spans, n_joins", [(1000, 1), (300_000, 2)])
+def test_only_a_long_timeline_is_searched_by_stretch(spark, n_spans, n_joins):
+    spans = spark.range(n_spans).selectExpr(
+        "0 AS key", "id AS span", "3 * id AS since", "3 * id + 2 AS until", "id AS winner"
+    )
+    rows = spark.range(3 * n_spans).selectExpr("id DIV 1000000 AS key", "id AS at")
+    found = with_winner(rows, materialize(spans), ["key"], "at")
+    is_right = "winner <=> IF(at % 3 < 2, at DIV 3, NULL)"
+    assert plan(found).count("Join") == n_joins
+    assert tuple(found.selectExpr("count(*)", f"every({is_right})").first()) == (3 * n_spans, True)
+
 
 def test_intervals_nested_sixty_thousand_deep_are_not_compared_in_pairs(spark):
     nested = spark.range(60_000).selectExpr(
