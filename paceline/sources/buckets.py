@@ -13,6 +13,8 @@ BUCKET_BYTES = 16 << 20
 BUCKET_BYTES_SETTING = "spark.paceline.bucketBytes"
 # From this number on the buckets grow instead, which bounds the list of their folders.
 MOST_BUCKETS = 1 << 16
+# About what a value takes up in Parquet, for sizing a table that has not been written yet.
+VALUE_BYTES = 4
 
 
 def needed(spark: SparkSession, table_bytes: int) -> int:

@@ -125,14 +125,23 @@ class Draft(Version):
         folder = self._write(name, rows, partition_by)
         self._entries[name] = _Entry(rows.schema.jsonValue(), [folder])
 
-    def replace_bucketed(self, name: str, rows: DataFrame, column: str = "athlete_id") -> None:
+    def replace_bucketed(
+        self, name: str, rows: DataFrame, column: str = "athlete_id", about_rows: int = 0
+    ) -> None:
         """Make ``rows`` the whole table, so that a few values of the column are cheap to update.
 
-        It is written as one bucket, which shows its size, and then split if it is too large.
+        It is written in the buckets that ``about_rows`` need. That shows its true size, and buckets
+        are then split if they are too few, so a fair estimate saves writing the rows again.
         """
-        folder = self._write(name, rows)
-        size = sum(self._folder_bytes(folder).values())
-        self._entries[name] = _Entry(rows.schema.jsonValue(), [folder], column, [size])
+        schema = rows.schema.jsonValue()
+        count = buckets.needed(self._spark, about_rows * len(rows.columns) * buckets.VALUE_BYTES)
+        if count > 1:
+            self._entries[name] = _Entry(schema, [None] * count, column, [0] * count)
+            self._write_buckets(name, rows, range(count))
+        else:
+            folder = self._write(name, rows)
+            size = sum(self._folder_bytes(folder).values())
+            self._entries[name] = _Entry(schema, [folder], column, [size])
         self._split_to_size(name)
 
     def replace_all(self, tables: Mapping[str, TableSource]) -> None:

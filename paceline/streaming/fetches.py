@@ -55,9 +55,9 @@ def new_activities(
     session = ["athlete_id", "activity_id"]
     identity = ACTIVITIES.identity(spark, log)
     if published(spark, feed.output).marks.get(KNOWN_SESSIONS) != identity:
-        stored = ACTIVITIES.read(spark, log).selectExpr(*session).distinct()
+        stored = ACTIVITIES.read(spark, log).selectExpr(*session)
         with publish(spark, feed.output) as first:
-            first.replace_bucketed(KNOWN_SESSIONS, stored)
+            first.replace_bucketed(KNOWN_SESSIONS, stored.distinct(), about_rows=stored.count())
             first.marks[KNOWN_SESSIONS] = identity
 
     def write(listed: DataFrame, draft: Draft) -> None:

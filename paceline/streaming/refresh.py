@@ -77,7 +77,8 @@ def _publish_start(spark: SparkSession, output: str, start: str | None) -> None:
     with publish(spark, output) as draft:
         log = ACTIVITIES.read_if_present(spark, output if ACTIVITIES.name in draft else start)
         tables = {ACTIVITIES.name: log, STARTING_CALORIES: calorie_cache(log)}
-        run_together(spark, (partial(draft.replace_bucketed, *table) for table in tables.items()))
+        write = partial(draft.replace_bucketed, about_rows=log.count())
+        run_together(spark, (partial(write, *table) for table in tables.items()))
 
 
 def _unseen(landed: DataFrame, draft: Draft) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from paceline.sources import buckets
 from paceline.sources.scratch import CHECKPOINT_SETTING, Slot, counted, materialize, staged
-from paceline.sources.store import compact, publish, published
+from paceline.sources.store import compact, ever_written, publish, published
 from tests.support.plans import plan
 
 
@@ -86,6 +86,22 @@ def test_further_buckets_take_keys_only_from_those_that_are_split(spark):
         assert sorted(set(before[before != after])) == buckets.split_to_reach(fewer, more)
 
 
+@pytest.mark.parametrize("about_rows, times_written", [(0, 2), (2500, 2), (12_000, 1)])
+def test_a_fair_estimate_saves_writing_a_first_load_again(
+    small_buckets, output, about_rows, times_written
+):
+    spark = small_buckets
+    with publish(spark, output) as draft:
+        draft.replace_bucketed("t", logs(spark, range(100)), about_rows=about_rows)
+    assert len(draft.folders("t")) >= 5
+    assert ever_written(spark, output, ["t"], "value bigint").count() == times_written * 8000
+    changed = logs(spark, range(99, 101), salt=1)
+    with publish(spark, output) as draft:
+        draft.upsert("t", changed, ["athlete_id"])
+    wanted = logs(spark, range(99)).union(changed)
+    assert stored(spark, output) == sorted(map(tuple, wanted.collect()))
+
+
 def test_no_batch_of_one_athlete_rewrites_a_growing_table(small_buckets, output):
     spark, n_folders = small_buckets, []
     wanted = logs(spark, range(150))
