@@ -12,6 +12,8 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ _FIELDS = (
     "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, "
     "collapsed string"
 )
-# Up to this many positions are inserted into an ordered set one by one; more are merged at once.
-_FEW_POSITIONS = 64
+# An ordered set is a list of blocks of rising positions. A block that outgrows this size is halved.
+_BLOCK_POSITIONS = 2048
+_OrderedSet = list[list[int]]
+_FIRST = itemgetter(0)
 
 
 def detect_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
@@ -97,16 +101,20 @@ def _runs_in(tokens: np.ndarray, min_length: int, min_repeats: int) -> Iterator[
     lcps = np.fromiter(_common_prefixes(words, suffixes, predecessors), int, len(suffixes))
     descending = np.argsort(-lcps, kind="stable")[: np.count_nonzero(lcps >= least_lcp)]
 
-    # Union by size, with every position pointing straight at the ordered set of its class.
-    class_of: list[list[int] | None] = [None] * len(words)
+    # Union by size, with every position pointing straight at the root of its class.
+    root_of, sizes = memoryview(np.arange(len(words))), [1] * len(words)
+    members: list[_OrderedSet | None] = [None] * len(words)
     edges = zip(*(each[descending].tolist() for each in (lcps, suffixes, predecessors)))
     for lcp, one, other in edges:
-        small, large = class_of[one] or [one], class_of[other] or [other]
-        if len(small) > len(large):
+        small, large = root_of[one], root_of[other]
+        if sizes[small] > sizes[large]:
             small, large = large, small
-        for position in (large[0], *small):
-            class_of[position] = large
-        for start, repeat in _unite(small, large):
+        moved = list(chain(*members[small])) if members[small] else [small]
+        members[small], members[large] = None, members[large] or [[large]]
+        sizes[large] += len(moved)
+        for position in moved:
+            root_of[position] = large
+        for start, repeat in _unite(moved, members[large]):
             period = repeat - start
             is_long = period + lcp >= max(min_length, min_repeats * period)
             if is_long and words[start - 1] != words[repeat - 1]:
@@ -145,19 +153,26 @@ def _common_prefixes(words: list[int], suffixes: np.ndarray, others: np.ndarray)
         yield reach - suffix
 
 
-def _unite(small: list[int], large: list[int]) -> list[tuple[int, int]]:
-    """Move one ordered set into another; return the pairs of positions that become neighbours."""
-    places = [-1, *[bisect(large, position) for position in small], -1]
-    neighbours = []
-    for position, before, place, after in zip(small, places, places[1:], places[2:]):
-        if place not in (0, before):
-            neighbours.append((large[place - 1], position))
-        if place not in (len(large), after):
-            neighbours.append((position, large[place]))
-    if len(small) > _FEW_POSITIONS:
-        large.extend(small)
-        large.sort()
-    else:
-        for inserted, position in enumerate(small):
-            large.insert(places[inserted + 1] + inserted, position)
+def _unite(positions: list[int], blocks: _OrderedSet) -> list[tuple[int, int]]:
+    """Add rising positions to an ordered set; return the new and old ones that become neighbours.
+
+    An insertion moves part of one block only, so a class of any size takes nearly linear time.
+    """
+    neighbours, previous = [], None
+    for position in positions:
+        number = bisect(blocks, position, 1, key=_FIRST) - 1
+        block = blocks[number]
+        place = bisect(block, position)
+        if place and block[place - 1] != previous:
+            neighbours.append((block[place - 1], position))
+        elif neighbours and neighbours[-1][0] == previous:
+            # This position comes between the previous one and its neighbour.
+            neighbours.pop()
+        if place < len(block):
+            neighbours.append((position, block[place]))
+        elif number + 1 < len(blocks):
+            neighbours.append((position, blocks[number + 1][0]))
+        block.insert(place, previous := position)
+        if len(block) > _BLOCK_POSITIONS:
+            blocks[number : number + 1] = block[: len(block) // 2], block[len(block) // 2 :]
     return neighbours

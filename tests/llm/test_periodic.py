@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,10 +46,20 @@ def assert_plain(texts: list[str], min_length: int, min_repeats: int) -> None:
         assert (row["n_words"], row["collapsed"]) == (len(own), plain_collapsed(own, wanted))
 
 
+@pytest.mark.parametrize("block_positions", [2, 2048])
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=3), st.integers(0, 12), st.integers(2, 5))
-def test_nested_and_overlapping_runs_are_all_found(texts, min_length, min_repeats):
-    assert_plain(texts, min_length, min_repeats)
+def test_nested_and_overlapping_runs_are_all_found(block_positions, texts, min_length, min_repeats):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic, "_BLOCK_POSITIONS", block_positions)
+        assert_plain(texts, min_length, min_repeats)
+
+
+def test_two_long_loops_of_one_word_share_a_class_of_many_blocks():
+    described = periodic.describe_runs(pa.array(["a " * 60_000 + "b " + "a " * 50_000]), 6, 4)
+    found = [tuple(run.values()) for run in described["runs"][0].as_py()]
+    assert found == [(0, 60_000, 1), (60_001, 50_000, 1)]
+    assert described["collapsed"].to_pylist() == ["a b a"]
 
 
 def test_a_fibonacci_word_has_runs_at_every_scale():
