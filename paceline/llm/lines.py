@@ -10,7 +10,8 @@ range of hashes: the lines are written once, by range and without a shuffle, and
 filtered by itself.
 
 If few enough lines are confirmed they are broadcast, and the texts are rewritten where they lie.
-Otherwise the texts are joined to the numbers of the lines that they lose.
+Otherwise the texts are joined to the numbers of the lines that they lose, and the holders of a very
+common line are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from paceline.llm.arrays import as_lists, runs, scramble
 from paceline.llm.frames import carry, fold_matrix, most_broadcast_rows, restore, row_key
 from paceline.llm.words import hashes, measured, slices, text_slices
 from paceline.operators.frames import derive, summarise
-from paceline.operators.skew import splittable_join
+from paceline.operators.skew import known_spread, spread_join
 from paceline.sources.scratch import materialize, scratch_path
 
 MOST_FILTER_BYTES = 64 << 20
@@ -40,6 +41,7 @@ _BITS_PER_LINE = 10
 _PROBES = 5
 # A task that fills filters reads at least this many bytes of text for each byte of a filter.
 _TEXT_PER_FILTER_BYTE = 20
+_LINE = ["hash", "digest"]
 _SUSPECTS = "doc_id bigint, row_key bigint, hash bigint, digest binary, numbers array<int>"
 
 
@@ -73,16 +75,15 @@ def drop_repeated_lines(
     texts = keyed.selectExpr("bigint(carried.doc_id) AS doc_id", "row_key", "text")
     suspects = suspected_repeats(texts, min_chars, most_filter_bytes)
     first_holder = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"
-    line = ["hash", "digest"]
-    counted = summarise(suspects, line, n_documents="count(*)", first_holder=first_holder)
+    counted = summarise(suspects, _LINE, n_documents="count(*)", first_holder=first_holder)
     confirmed = counted.where(f"n_documents >= {min_documents}").selectExpr(
-        *line, f"IF({keep_first}, first_holder, NULL) AS spared"
+        *_LINE, "n_documents", f"IF({keep_first}, first_holder, NULL) AS spared"
     )
-    few = confirmed.limit(most_broadcast_rows(docs)).toArrow()
+    few = confirmed.drop("n_documents").limit(most_broadcast_rows(docs)).toArrow()
     if len(few) < most_broadcast_rows(docs):
         joined = _drops_in_place(keyed, few, min_chars)
     else:
-        joined = _drops_by_join(keyed, suspects, confirmed)
+        joined = _drops_by_join(keyed, suspects, materialize(confirmed))
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
     rewritten = derive(
         derive(joined, lines=r"split(coalesce(text, ''), '\n')"),
@@ -218,7 +219,8 @@ def _drops_in_place(keyed: DataFrame, confirmed: pa.Table, min_chars: int) -> Da
 
 def _drops_by_join(keyed: DataFrame, suspects: DataFrame, confirmed: DataFrame) -> DataFrame:
     """:func:`_drops_in_place` for any number of repeats."""
-    repeats = splittable_join(suspects, confirmed, ["hash", "digest"])
+    common = known_spread(confirmed, _LINE, "n_documents", "row_key")
+    repeats = spread_join(suspects, confirmed, _LINE, common)
     lines = repeats.selectExpr("*", "posexplode(numbers) AS (occurrence, number)")
     lost = lines.where("occurrence > 0 OR row_key IS DISTINCT FROM spared")
     drops = materialize(summarise(lost, ["row_key"], dropped="collect_set(number)"))

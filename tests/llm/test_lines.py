@@ -9,6 +9,7 @@ import pytest
 
 from paceline.llm import lines, queries
 from paceline.llm.statements import statement
+from paceline.operators.skew import spread_join
 from tests.llm.corpus import ODD_TEXTS, bag, documents, lower, with_clashes
 from tests.support.compare import assert_same_table, duck
 
@@ -80,6 +81,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(request, session):
     }
 
 
+def test_the_holders_of_a_common_line_are_joined_in_many_tasks(strained_spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        lines, "spread_join", lambda *sides: joins.append(spread_join(*sides)) or joins[-1]
+    )
+    texts = [f"menu\nown {at}" for at in range(120)]
+    cleaned = lines.drop_repeated_lines(documents(strained_spark, texts))
+    assert bag(cleaned) == plain_dedup(texts, 2, True, 1)
+    per_task = bag(joins[0].selectExpr("spark_partition_id()"))
+    assert per_task.total() == 120 and max(per_task.values()) < 70
+
+
 def test_a_text_of_very_many_repeated_lines(spark):
     cleaned = lines.drop_repeated_lines(documents(spark, ["x", "x\n" * 200_000 + "end"]))
     assert bag(cleaned) == {(0, "x", 1, 0): 1, (1, "end", 200_001, 200_000): 1}
