@@ -15,13 +15,15 @@ from tests.support.compare import assert_same_table, duck
 
 
 def all_pairs(texts, percent: int = 75, width: int = 5) -> Counter:
-    sets = []
+    sets, numbers = [], {}
     for found in (words(lower(text)) for text in texts):
         n_shingles = max(len(found) - width + 1, bool(found))
-        sets.append({tuple(found[at : at + width]) for at in range(n_shingles)})
+        own = (tuple(found[at : at + width]) for at in range(n_shingles))
+        sets.append({numbers.setdefault(shingle, len(numbers)) for shingle in own})
     component = list(range(len(texts)))
     for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2):
-        if x and 100 * len(x & y) >= percent * len(x | y):
+        shared = len(x & y)
+        if x and 100 * shared >= percent * (len(x) + len(y) - shared):
             low, high = sorted([component[a], component[b]])
             component = [low if label == high else label for label in component]
     return Counter(zip(range(len(texts)), map(len, sets), component))
