@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -19,6 +20,7 @@ from paceline.llm.search import best_matches
 from paceline.llm.settings import tokenizer_file
 from paceline.llm.words import stretches
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, spark_hash, with_clashes, words
+from tests.support.shuffles import shuffle_files
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aZé×ß7²'.<漢😀", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
@@ -214,6 +216,14 @@ def test_identical_rows_are_all_packed(strained_spark):
     assert_no_padding(pieces, 64)
 
 
+def test_the_steps_of_packing_leave_no_shuffles_on_disk(spark):
+    docs, before = documents(spark, list(map(prose, range(20)))), shuffle_files(spark)
+    packing.pack_documents(docs, tokenizer_file(), 256, 1, negligible=0.99)
+    # Spark removes the files in the background.
+    time.sleep(1)
+    assert not shuffle_files(spark) - before
+
+
 def test_no_rows_give_no_rows(spark):
     pieces = packing.pack_documents(documents(spark, []), tokenizer_file(), 64, 1)
     assert pieces.count() == packing.assemble_sequences(pieces).count() == 0
