@@ -8,6 +8,9 @@ linear in the number of athletes, even if very many of them have the same profil
 One sort misses many close matches, and the more so the more athletes there are. So the search tests
 itself: a few athletes, the probes, are compared with everyone, and independent sorts are added
 until these find the wanted share of the probes' true best matches.
+
+Only ids and signatures are sorted. A profile travels once per sort, packed, to its block, and a
+block only reports matches that reach the athlete's suggestions so far.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ _IDLE_PASSES = 3
 
 _log = logging.getLogger(__name__)
 
-_PROFILE_SCHEMA = "athlete_id bigint, hours array<int>, counts array<bigint>"
+_PROFILE_SCHEMA = "athlete_id bigint, profile binary"
 
 
 def similar_athletes(
@@ -67,15 +70,17 @@ def similar_athletes(
         raise ValueError("block_size is too small to give every athlete their suggestions")
     if not 0 < recall <= 1 or n_probes < 1:
         raise ValueError("recall must be above 0 and at most 1, and n_probes at least 1")
-    profiles, n_athletes = counted(weekly_profiles(sessions))
+    profiles, n_athletes = counted(_packed(weekly_profiles(sessions)))
     if n_athletes <= block_size:
-        return _best(_matches(derive(profiles, sort_no="0", block="0"), suggestions), suggestions)
+        together = derive(_with_bars(profiles, None, suggestions), sort_no="0", block="0")
+        return _best(_matches(together, suggestions), suggestions)
 
     bars = _probe_bars(profiles, n_probes, suggestions)
     signed, chosen, best, reached = Slot(), Slot(), None, [0.0]
     while reached[-1] < recall and reached.count(reached[-1]) <= _IDLE_PASSES:
         entries = signed.store(_with_signatures(profiles, _SEED + len(reached)))
-        found = _matches(_blocks(entries, n_athletes, block_size), suggestions)
+        blocks = _blocks(entries, n_athletes, block_size)
+        found = _matches(_beside(blocks, _with_bars(profiles, best, suggestions)), suggestions)
         known = found if best is None else found.unionByName(best.drop("place"))
         best = chosen.store(_best(known, suggestions))
         reached.append(_share_at_bars(best, bars))
@@ -101,6 +106,36 @@ def weekly_profiles(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _packed(profiles: DataFrame) -> DataFrame:
+    """Each ``profile`` as a bit for every hour, and then the counts of those in use."""
+
+    def profile(hours: np.ndarray, counts: np.ndarray) -> bytes:
+        week = np.zeros(_WEEK_HOURS, np.min_scalar_type(counts.max()))
+        week[hours] = counts
+        return np.packbits(week > 0).tobytes() + week[week > 0].tobytes()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            packed = list(map(profile, batch.hours, batch.counts))
+            yield batch[["athlete_id"]].assign(profile=packed)
+
+    return profiles.mapInPandas(pack, _PROFILE_SCHEMA)
+
+
+def _beside(rows: DataFrame, per_athlete: DataFrame) -> DataFrame:
+    """A left join on ``athlete_id``, in which null is an id like any other."""
+    lookup = per_athlete.withColumnRenamed("athlete_id", "owner").hint("shuffle_hash")
+    return rows.join(lookup, F.expr("athlete_id <=> owner"), "left").drop("owner")
+
+
+def _with_bars(profiles: DataFrame, best: DataFrame | None, suggestions: int) -> DataFrame:
+    """The ``bar`` is the similarity that a match must reach to be of use; null if any is."""
+    if best is None:
+        return derive(profiles, bar="double(NULL)")
+    last = best.where(f"place = {suggestions}")
+    return _beside(profiles, last.selectExpr("athlete_id", "similarity AS bar"))
+
+
 def _probe_bars(profiles: DataFrame, n_probes: int, suggestions: int) -> dict[int, float]:
     """For some athletes drawn by hash, the similarity of the last of their true best matches."""
     drawn = profiles.orderBy(F.xxhash64("athlete_id")).limit(n_probes).toArrow().to_pandas()
@@ -127,19 +162,18 @@ def _share_at_bars(best: DataFrame, bars: Mapping[int, float]) -> float:
 def _with_signatures(profiles: DataFrame, seed: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(signatures=list(_signatures(_dense(batch), seed)))
+            yield batch[["athlete_id"]].assign(signatures=list(_signatures(_dense(batch), seed)))
 
-    return profiles.mapInPandas(sign, f"{_PROFILE_SCHEMA}, signatures array<bigint>")
+    return profiles.mapInPandas(sign, "athlete_id bigint, signatures array<bigint>")
 
 
 def _blocks(signed: DataFrame, n_athletes: int, block_size: int) -> DataFrame:
-    """Each profile once per ``sort_no``, with its ``block`` in that sort."""
-    entries = signed.selectExpr(
-        "athlete_id", "hours", "counts", "posexplode(signatures) AS (sort_no, signature)"
-    )
+    """Each athlete once per ``sort_no``, with their ``block`` in that sort."""
+    entries = signed.selectExpr("athlete_id", "posexplode(signatures) AS (sort_no, signature)")
     order, position = ["signature", "athlete_id"], {"position": ROWS_BEFORE}
     ranked = running(entries, ["sort_no"], order, position, most_rows=n_athletes)
-    return derive(ranked, block=f"position * {math.ceil(n_athletes / block_size)} DIV {n_athletes}")
+    block = f"position * {math.ceil(n_athletes / block_size)} DIV {n_athletes}"
+    return ranked.selectExpr("athlete_id", "sort_no", f"{block} AS block")
 
 
 def _matches(blocks: DataFrame, suggestions: int) -> DataFrame:
@@ -161,8 +195,10 @@ def _best(matches: DataFrame, suggestions: int) -> DataFrame:
 
 def _dense(profiles: pd.DataFrame) -> np.ndarray:
     matrix = np.zeros((len(profiles), _WEEK_HOURS))
-    for row, hours, counts in zip(matrix, profiles.hours, profiles.counts):
-        row[hours] = counts
+    for row, profile in zip(matrix, profiles.profile):
+        marks, counts = profile[: _WEEK_HOURS // 8], profile[_WEEK_HOURS // 8 :]
+        (hours,) = np.unpackbits(np.frombuffer(marks, np.uint8)).nonzero()
+        row[hours] = np.frombuffer(counts, f"u{len(counts) // len(hours)}")
     return matrix
 
 
@@ -194,10 +230,11 @@ def _nearest_in_block(block: pd.DataFrame, suggestions: int) -> pd.DataFrame:
     cosines = _cosines(matrix, ids, matrix, ids)
     wanted = min(suggestions, len(ids) - 1)
     nearest = np.argpartition(-cosines, wanted, axis=1)[:, :wanted]
-    return pd.DataFrame(
+    matches = pd.DataFrame(
         {
             "athlete_id": np.repeat(ids, wanted),
             "other_athlete_id": ids[nearest].ravel(),
             "similarity": np.take_along_axis(cosines, nearest, axis=1).ravel(),
         }
     )
+    return matches[~(matches.similarity < np.repeat(block.bar.to_numpy(), wanted))]

@@ -8,9 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from paceline.operators import similarity
 from paceline.operators.cleaning import dated_sessions
 from paceline.operators.similarity import similar_athletes
 from paceline.operators.sketches import frequent_names
+from paceline.operators.skew import running
 from paceline.queries import estimates, inputs
 from tests.support.compare import expected
 from tests.support.rows import log_of, session
@@ -105,6 +107,24 @@ def test_sorts_are_added_until_the_wanted_recall_is_reached(spark, caplog):
     assert n_sorts[0] < n_sorts[1]
 
 
+def test_sorts_move_no_profiles_and_large_counts_stay_exact(spark, monkeypatch):
+    sorted_columns = set()
+
+    def recording(rows, *arguments, **options):
+        sorted_columns.update(rows.columns)
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(similarity, "running", recording)
+    counts = np.random.default_rng(0).integers(20, 400, (30, 3))
+    athlete, day = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), 3)
+    log = spark.createDataFrame(pd.DataFrame({"athlete_id": athlete, "weekday": day, "hour": 23}))
+    result = similar_athletes(log, block_size=20).toPandas()
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    cosines = (unit @ unit.T)[result.athlete_id, result.other_athlete_id]
+    assert len(result) == 5 * 30 and np.allclose(result.similarity, cosines, rtol=0, atol=1e-9)
+    assert sorted_columns == {"athlete_id", "sort_no", "signature"}
+
+
 @pytest.mark.parametrize(("athletes", "each"), [(1, 0), (3, 2), (40, 5)])
 def test_identical_athletes_get_all_the_suggestions_there_can_be(spark, athletes, each):
     log = log_of(spark, *(session(athlete_id=n % athletes) for n in range(20 * athletes)))
