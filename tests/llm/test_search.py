@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pyarrow as pa
 
+from paceline.llm import search
 from paceline.llm.arrays import as_varints
 from paceline.llm.meetings import lean_transfers, stream_past
 from paceline.llm.search import best_matches
@@ -54,3 +55,38 @@ def test_a_search_in_several_passes_is_exact_and_leaves_no_copies_on_disk(spark)
         best = sorted(range(20, 120), key=lambda text: (-scores[text], text))[:4]
         expected |= {(seed, text, scores[text]) for text in best}
     assert sorted(map(tuple, matches.drop("lift").collect())) == sorted(expected)
+
+
+def term_rows(holds: np.ndarray) -> pa.Table:
+    """Rows of a term table in one lane and band, from a flag for each text and term."""
+    n_terms, zeros = holds.sum(axis=1), np.zeros(len(holds), int)
+    steps = np.concatenate([np.diff(np.flatnonzero(own), prepend=0) for own in holds])
+    texts = {"text_id": np.arange(len(holds)), "lane": zeros, "band": zeros}
+    texts |= {"length": n_terms, "n_terms": n_terms, "terms": as_varints(steps, n_terms)}
+    texts |= {"uses": as_varints(np.ones_like(steps), n_terms), "hits": [b""] * len(holds)}
+    return pa.table(texts)
+
+
+def test_only_rare_terms_are_read_as_postings_and_scores_stay_exact(monkeypatch):
+    chance, shares = np.random.default_rng(0), np.repeat([0.05, 0.01], 100)
+    held, asked = chance.random((2000, 200)) < shares, chance.random((300, 200)) < 4 * shares
+    bm25 = Bm25(6.0, np.array([0, 100]), np.array([3.0, 4.6]))
+    n_lists, add_postings = [], search._Scorer._add_postings
+
+    def counting(scorer, scores, terms, edges):
+        n_lists.append(len(terms))
+        add_postings(scorer, scores, terms, edges)
+
+    monkeypatch.setattr(search._Scorer, "_add_postings", counting)
+    (shard,) = search._index(iter(term_rows(held).to_batches()), bm25)
+    visit = shard.append_column("is_own", pa.array([True])).to_struct_array()
+    seeds = search._search_block(term_rows(asked), visit, depth=3)
+    matches = [row for batch in seeds for row in search._listed(batch, 3, 0).to_pylist()]
+
+    scores = asked.astype(int) @ (held * bm25.weights(np.arange(200), 1, held.sum(1)[:, None])).T
+    assert [(row["seed_id"], row["text_id"], row["score"]) for row in matches] == [
+        (seed, text, own[text] / WEIGHT_UNIT)
+        for seed, own in enumerate(scores)
+        for text in np.argsort(-own, kind="stable")[:3]
+    ]
+    assert sum(n_lists) == asked[:, 100:].sum()
