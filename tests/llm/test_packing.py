@@ -62,6 +62,17 @@ def test_words_are_tokenised_to_the_ids_of_whole_texts(loaded, tokenizer, texts)
     assert (ids.tolist(), lengths.tolist()) == (sum(wanted, []), list(map(len, wanted)))
 
 
+def test_plain_stretches_are_merged_apart_at_their_marked_ends(loaded, tokenizer):
+    letters = [chr(code) for code in (*range(0x21, 0x7F), *range(0xC0, 0x250)) if chr(code) != "<"]
+    plain = [
+        f"{lead}{letter}a{letter}1{letter}'s{letter}{end}"
+        for letter in letters
+        for lead in " \t\n\v\f\r"
+        for end in ("", " ", "\n", " \r\n ")
+    ]
+    assert loaded["merger"].encode("<".join(plain)) == plain_ids(tokenizer, "".join(plain))
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = tokenizer_file().replace("byte_bpe_50k", "word_bpe_49k")
     batch = pa.array(["Two  Words", None])

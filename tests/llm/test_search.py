@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from paceline.llm import search
 from paceline.llm.arrays import as_varints
@@ -90,3 +92,32 @@ def test_only_rare_terms_are_read_as_postings_and_scores_stay_exact(monkeypatch)
         for text in np.argsort(-own, kind="stable")[:3]
     ]
     assert sum(n_lists) == asked[:, 100:].sum()
+
+
+@pytest.mark.parametrize(
+    "bits, n_texts, n_columns",
+    [((17, 18, 18), 30, 10), ((17, 0, 18), 29, 10), ((17, 17, 17), 1, 1), ((18, 18, 18), 30, 30)],
+)
+def test_three_texts_share_a_multiplication_only_while_sums_stay_exact(bits, n_texts, n_columns):
+    chance = np.random.default_rng(0)
+    totals = np.repeat(2 ** np.array(bits) - 1, 10)[:n_texts]
+    weights = chance.multinomial(totals, np.full(100, 0.01)).T
+    asked = chance.random((20, 100)) < np.linspace(0, 1, 20)[:, None]
+    rows = search._Rows(weights.astype(np.uint16))
+    assert rows.cells.shape == (100, n_columns)
+    assert np.array_equal(rows.sums(asked.nonzero()[1], asked.sum(axis=1)), asked @ weights)
+
+
+def test_indexing_takes_little_memory_for_each_posting():
+    held = np.random.default_rng(0).random((4000, 400)) < 0.25
+    texts, bm25 = term_rows(held), Bm25(100.0, np.array([0]), np.array([3.0]))
+    tracemalloc.start()
+    try:
+        shard = search._Shard.of(texts, bm25)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    terms, holders = held.T.nonzero()
+    assert np.array_equal(shard.holders, holders)
+    assert np.array_equal(shard.weights, bm25.weights(terms, 1, held.sum(axis=1)[holders]))
+    assert peak < 45 * len(terms)
